@@ -1,0 +1,135 @@
+"""The command line: one subcommand per job, with the job's parameters as options."""
+
+import argparse
+import collections.abc
+import dataclasses
+import inspect
+import logging
+import re
+import types
+import typing
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.models.neural import TrainingSettings
+from wearline.plans import (
+    accuracy,
+    condition,
+    deliveries,
+    experiments,
+    features,
+    fleet,
+    inference,
+    maintenance,
+    manuals,
+    monitoring,
+    telemetry,
+    training,
+)
+from wearline.session import build_session
+from wearline.sources.scratch import scratch_scope
+from wearline.sources.store import Table
+from wearline.sources.tables import stream_table
+from wearline.streaming.deliveries import RawIngest
+from wearline.streaming.maintenance import SpareStock, WorkOrderIntake
+from wearline.streaming.monitoring import JobHealth, SchedulerLastRun
+from wearline.streaming.telemetry import FleetTriage, LatestReadings, TelemetryMerge
+
+_PLANS = (deliveries, telemetry, features, training, inference, accuracy, condition, fleet, manuals, maintenance, experiments, monitoring)
+_STREAMS = (RawIngest, TelemetryMerge, LatestReadings, FleetTriage, JobHealth, SchedulerLastRun, WorkOrderIntake, SpareStock)
+_TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current content of a table that a job has written."""
+    return Table(spark, path).read()
+
+
+def commands() -> dict[str, Callable]:
+    """Every batch job and streaming job by its subcommand."""
+    batch = {
+        name: job
+        for plan in _PLANS
+        for name, job in vars(plan).items()
+        if inspect.isfunction(job) and job.__module__ == plan.__name__ and _is_job(job)
+    }
+    streams = {"stream" + re.sub("[A-Z]", r"_\g<0>", job.__name__).lower(): job for job in _STREAMS}
+    return {name.replace("_", "-"): job for name, job in {**batch, **streams, "read_table": read_table}.items()}
+
+
+def _is_job(function: Callable) -> bool:
+    return not function.__name__.startswith("_") and inspect.signature(function).return_annotation is DataFrame
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    if isinstance(kind, types.UnionType):
+        kind = typing.get_args(kind)[0]
+    several = typing.get_origin(kind) is collections.abc.Sequence
+    if several:
+        kind = typing.get_args(kind)[0]
+    if kind is datetime:
+        kind, default = _utc_time, "now"
+    required = default is inspect.Parameter.empty
+    hint = None if required or default is None else "default: %(default)s"
+    parser.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+" if several else None, required=required, default=default, help=hint)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="wearline", description="Predictive maintenance for engine fleets on Apache Spark.")
+    subcommands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in commands().items():
+        description = inspect.getdoc(job)
+        command = subcommands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command.set_defaults(job=job)
+        for parameter in _parameters(job):
+            if parameter.annotation is TrainingSettings:
+                for field in _TRAINING_OPTIONS:
+                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+            else:
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        if job in _STREAMS:
+            command.add_argument("--source-dir", required=True, help=f"folder that receives Parquet files of {job.source}")
+            command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+        command.add_argument("--save-result", metavar="PATH", help="store the job's result as a table instead of showing its top")
+    return parser
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run the job that parsed options describe."""
+    arguments = {}
+    for parameter in _parameters(options.job):
+        if parameter.annotation is TrainingSettings:
+            arguments[parameter.name] = TrainingSettings(**{field.name: getattr(options, field.name) for field in _TRAINING_OPTIONS})
+        else:
+            arguments[parameter.name] = getattr(options, parameter.name)
+    if options.job in _STREAMS:
+        stream = stream_table(spark, options.source_dir, options.job.source, options.files_per_batch)
+        return options.job(spark, **arguments).run(stream, options.interval)
+    return options.job(spark, **arguments)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job and remove its scratch data afterwards."""
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wearline").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        result = run(spark, options)
+        if options.save_result:
+            Table(spark, options.save_result).replace(result)
+        else:
+            result.show(truncate=60)

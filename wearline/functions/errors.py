@@ -1,0 +1,31 @@
+"""Aggregates over prediction errors. An error is the predicted minus the actual remaining life.
+
+Each function takes the name of an error column and skips rows where it is null.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Cycles per factor e in the asymmetric score: overestimating life is punished sooner.
+EARLY_SCALE = 13
+LATE_SCALE = 10
+
+
+def mae(error: str = "error") -> Column:
+    """Mean absolute error."""
+    return F.expr(f"avg(abs({error}))")
+
+
+def rmse(error: str = "error") -> Column:
+    """Root of the mean squared error."""
+    return F.expr(f"sqrt(avg({error} * {error}))")
+
+
+def smooth_l1(error: str = "error") -> Column:
+    """Mean of the training loss: quadratic within one cycle, linear beyond."""
+    return F.expr(f"avg(IF(abs({error}) < 1, 0.5D * {error} * {error}, abs({error}) - 0.5D))")
+
+
+def asymmetric_score(error: str = "error") -> Column:
+    """Sum of exponential penalties; never negative, and infinite on overflow."""
+    return F.expr(f"sum(expm1(IF({error} < 0, -{error} / {EARLY_SCALE}, {error} / {LATE_SCALE})))")

@@ -1,0 +1,38 @@
+"""What a predicted remaining life means for operations. All limits are strict and unrounded."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wearline.schema import RUL_CAP
+
+# Remaining cycles below which an engine is critical, and below which it is flagged by default.
+CRITICAL_RUL = 15
+ALERT_THRESHOLD = 30
+
+
+def risk_band(rul: Column, threshold: Column | float = ALERT_THRESHOLD) -> Column:
+    """'critical', 'warning' or 'healthy'. Critical applies even where the threshold is lower."""
+    return F.when(rul < CRITICAL_RUL, "critical").when(rul < threshold, "warning").when(rul.isNotNull(), "healthy")
+
+
+def order_priority(rul: Column) -> Column:
+    """Priority of a work order; 'LOW' occurs only under a threshold above the default."""
+    return F.when(rul < CRITICAL_RUL, "HIGH").when(rul < ALERT_THRESHOLD, "MEDIUM").when(rul.isNotNull(), "LOW")
+
+
+def floor_at_zero(rul: Column) -> Column:
+    """A negative prediction becomes 0; null stays null."""
+    return F.when(rul <= 0, 0.0).otherwise(rul)
+
+
+def gauge_percent(rul: Column) -> Column:
+    """Remaining life as a share of the label cap, between 0 and 100."""
+    return F.when(rul > RUL_CAP, 100.0).otherwise(100 * floor_at_zero(rul) / RUL_CAP)
+
+
+def threshold_reason(rul: Column, threshold: Column | float = ALERT_THRESHOLD) -> Column:
+    """A sentence saying on which side of the threshold the prediction lies."""
+    side = F.when(rul < threshold, "below").otherwise("above")
+    return F.format_string(
+        "Model-predicted RUL %.1f cycles is %s the %.0f-cycle threshold.", rul, side, F.lit(threshold).cast("double")
+    )

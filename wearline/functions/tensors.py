@@ -1,0 +1,53 @@
+"""Conversions between Arrow columns and numpy arrays, for code that runs inside tasks."""
+
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_tensor(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """View a non-empty column of equally shaped, possibly nested lists as one array."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    shape = [len(values)]
+    while pa.types.is_nested(values.type):
+        inner = values.flatten()
+        shape.append(len(inner) // len(values))
+        values = inner
+    return values.to_numpy(zero_copy_only=False).reshape(shape)
+
+
+def from_tensor(tensor: np.ndarray) -> pa.Array:
+    """Turn an array into a column with one row per index of its first axis."""
+    column = pa.array(tensor.ravel())
+    for size in reversed(tensor.shape[1:]):
+        column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, size, dtype=np.int32), column)
+    return column
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1 in double precision; a zero row stays zero."""
+    vectors = vectors.astype(np.float64)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, lengths, out=vectors, where=lengths > 0)
+
+
+def rows_by_value(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
+    """Each distinct value of a column with the indices of the rows that hold it."""
+    encoded = column.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    for code, value in enumerate(encoded.dictionary.to_pylist()):
+        yield value, np.flatnonzero(codes == code)
+
+
+def to_bytes(tensor: np.ndarray) -> bytes:
+    """Serialize an array in the .npy format."""
+    buffer = io.BytesIO()
+    np.save(buffer, tensor, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """Read an array written by `to_bytes`."""
+    return np.load(io.BytesIO(data), allow_pickle=False)

@@ -1,0 +1,23 @@
+"""Text expressions that follow Unicode rather than ASCII."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The look-behind keeps the search for trailing white space linear in the length of the text.
+_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_WORD = r"[\p{L}\p{Nd}_]+"
+
+
+def strip(text: Column | str) -> Column:
+    """The text without leading and trailing white space, line breaks included."""
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+
+
+def or_empty(text: Column | str) -> Column:
+    """The text, or the empty string for null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def words(text: Column | str) -> Column:
+    """The maximal runs of letters, digits and underscores, in their original case."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)

@@ -1,0 +1,21 @@
+"""Expressions on zone-less UTC timestamps that do not depend on the session's time zone."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MILLISECONDS_PER_DAY = 86_400_000
+
+
+def iso_text(timestamp: str) -> Column:
+    """ISO 8601 text with six fraction digits, or with no fraction when it is zero."""
+    text = f"replace(CAST({timestamp} AS string), ' ', 'T')"
+    return F.expr(f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})")
+
+
+def bucket_start(timestamp: str, minutes: int) -> Column:
+    """First instant of the aligned bucket that holds the timestamp; `minutes` must divide a day."""
+    if minutes < 1 or 1440 % minutes:
+        raise ValueError(f"a bucket of {minutes} minutes does not divide a day")
+    minute_of_day = f"(hour({timestamp}) * 60 + minute({timestamp}))"
+    since_midnight = f"make_dt_interval(0, 0, {minute_of_day} - {minute_of_day} % {minutes})"
+    return F.expr(f"CAST(CAST({timestamp} AS date) AS timestamp_ntz) + {since_midnight}")

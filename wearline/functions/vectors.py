@@ -1,0 +1,31 @@
+"""Expressions on numeric array columns."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import finite_sql
+
+
+def array_of(elements: Iterable[str]) -> Column:
+    """An array of SQL expressions, handed to the JVM in one call however many there are."""
+    return F.expr(f"array({', '.join(elements)})")
+
+
+def usable_vector_sql(vector: str, size: int) -> str:
+    """SQL, never null, that tells whether the array holds exactly `size` finite numbers."""
+    return f"coalesce(size({vector}) = {size} AND forall({vector}, x -> {finite_sql('x')}), false)"
+
+
+def is_usable_vector(vector: str, size: int) -> Column:
+    """Whether the array holds exactly `size` finite numbers."""
+    return F.expr(usable_vector_sql(vector, size))
+
+
+def unit_vector(vector: str) -> Column:
+    """The array scaled to length 1 in double precision; an all-zero array stays all zero."""
+    return F.expr(
+        f"""aggregate({vector}, 0D, (total, x) -> total + double(x) * double(x),
+                      total -> transform({vector}, x -> IF(total = 0, 0D, double(x) / sqrt(total))))"""
+    )

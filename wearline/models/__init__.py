@@ -1,0 +1 @@
+"""Remaining-life models and text encoders, with the Spark jobs that fit them."""

@@ -1,0 +1,34 @@
+"""What scoring needs from a remaining-life model."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+
+from wearline.operators.normalization import Normalization
+
+
+@dataclass(frozen=True, eq=False)
+class RulModel(ABC):
+    """A model of one dataset, together with the statistics that its inputs are normalized by."""
+
+    dataset: str
+    file_path: str
+    run_tag: str
+    context_length: int
+    normalization: Normalization
+
+    @abstractmethod
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        """Remaining cycles for each of n normalized windows, given as n x context_length x 24."""
+
+
+def normalizations_of(models: Iterable[RulModel]) -> dict[str, Normalization]:
+    """The models' statistics by dataset."""
+    return {model.dataset: model.normalization for model in models}
+
+
+def longest_context(models: Iterable[RulModel]) -> int:
+    """The most readings that any of the models looks at."""
+    return max((model.context_length for model in models), default=1)

@@ -1,0 +1,79 @@
+"""A text encoder learned from the manuals alone, for sites that have no pretrained one.
+
+Each word of the corpus gets a weight and, by hashing, a signed coordinate. A text's vector is the
+unit-length sum over its words: a sparse random projection of its TF-IDF vector. The vocabulary is a
+table that texts are joined to, so it may grow as large as it likes.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.functions.tensors import from_tensor, unit_rows
+from wearline.operators.skew import lookup
+from wearline.operators.text_search import word_counts
+from wearline.sources.scratch import materialize
+from wearline.sources.store import Table
+
+VECTOR_SIZE = 384
+# A word found in this many documents gets half its weight. Serial numbers and typos say nothing
+# about which texts are alike, yet plain inverse document frequency would favour them most.
+_HALF_WEIGHT_DOCUMENTS = 2
+
+
+@dataclass(frozen=True)
+class CorpusEncoder:
+    """A `vocabulary` of `word`, `coordinate` and signed `weight`."""
+
+    vocabulary: DataFrame
+
+    @classmethod
+    def fit(cls, texts: DataFrame, key: Sequence[str], text: str) -> "CorpusEncoder":
+        """Learn the word weights from a corpus with one row per `key`."""
+        rarity = f"ln(({texts.count()} + 1) / (documents + 0.5D))"
+        confidence = f"documents / (documents + {_HALF_WEIGHT_DOCUMENTS})"
+        vocabulary = (
+            word_counts(texts, key, text)
+            .groupBy("word")
+            .agg(F.count("*").alias("documents"))
+            .where(F.col("word").rlike("[^_]"))
+            .selectExpr(
+                "word",
+                f"int(pmod(xxhash64(word), {VECTOR_SIZE})) AS coordinate",
+                f"IF(xxhash64(word) < 0, -1, 1) * {rarity} * {confidence} AS weight",
+            )
+        )
+        return cls(vocabulary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CorpusEncoder":
+        """Load a saved encoder."""
+        return cls(Table(spark, path).read())
+
+    def save(self, path: str) -> None:
+        """Store the vocabulary, replacing an earlier one."""
+        Table(self.vocabulary.sparkSession, path).replace(self.vocabulary)
+
+    def encode(self, texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
+        """The `key` columns of every row with its `text_vector`; all zero if no word is known."""
+        key = list(key)
+        terms = (
+            lookup(materialize(word_counts(texts, key, text)), self.vocabulary, ["word"], spread_by=key, how="inner")
+            .groupBy(*key)
+            .agg(F.expr("sort_array(collect_list(struct(coordinate, occurrences * weight AS value))) AS terms"))
+        )
+
+        def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                flat, owners = batch["terms"].flatten(), pc.list_parent_indices(batch["terms"]).to_numpy()
+                sums = np.zeros((batch.num_rows, VECTOR_SIZE))
+                np.add.at(sums, (owners, flat.field("coordinate").to_numpy()), flat.field("value").to_numpy())
+                yield batch.select(key).append_column("text_vector", from_tensor(unit_rows(sums).astype(np.float32)))
+
+        keys = texts.select(*key)
+        return keys.join(terms, key, "left").mapInArrow(to_vectors, f"{keys.schema.toDDL()}, text_vector array<float>")

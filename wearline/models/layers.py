@@ -1,0 +1,117 @@
+"""The few network layers that a task needs to compute gradients for its shard of examples."""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+
+Shapes = dict[str, tuple[int, ...]]
+
+
+def dense_shapes(name: str, inputs: int, outputs: int) -> Shapes:
+    """The parameters of a dense layer."""
+    return {f"{name}.weight": (inputs, outputs), f"{name}.bias": (outputs,)}
+
+
+def named_views(flat: np.ndarray, shapes: Shapes) -> dict[str, np.ndarray]:
+    """The parts of a flat parameter vector by name, sharing its memory."""
+    views, start = {}, 0
+    for name, shape in shapes.items():
+        end = start + math.prod(shape)
+        views[name], start = flat[start:end].reshape(shape), end
+    return views
+
+
+class Trace:
+    """One forward pass. Each layer records how to pass a gradient back through it.
+
+    Activations are matrices with one row per example or token. Dropout applies only if `random` is given.
+    """
+
+    def __init__(self, parameters: np.ndarray, shapes: Shapes, random: np.random.Generator | None = None):
+        self._weights = named_views(parameters, shapes)
+        self._random = random
+        self._gradients: dict[str, np.ndarray] = {}
+        self._steps: list[Callable[[np.ndarray], np.ndarray]] = []
+
+    def gradient(self, output_gradient: np.ndarray) -> np.ndarray:
+        """The flat gradient of the parameters, given that of the last layer's output."""
+        _unwind(self._steps, output_gradient)
+        return np.concatenate([self._gradients[name].ravel() for name in self._weights])
+
+    def dense(self, name: str, x: np.ndarray) -> np.ndarray:
+        weight, gradients = self._weights[f"{name}.weight"], self._gradients
+
+        def back(d: np.ndarray) -> np.ndarray:
+            gradients[f"{name}.weight"], gradients[f"{name}.bias"] = x.T @ d, d.sum(axis=0)
+            return d @ weight.T
+
+        self._steps.append(back)
+        return x @ weight + self._weights[f"{name}.bias"]
+
+    def tanh(self, x: np.ndarray) -> np.ndarray:
+        y = np.tanh(x)
+        self._steps.append(lambda d: d * (1 - y * y))
+        return y
+
+    def relu(self, x: np.ndarray) -> np.ndarray:
+        self._steps.append(lambda d: d * (x > 0))
+        return np.maximum(x, 0)
+
+    def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
+        if self._random is None:
+            return x
+        kept = (self._random.random(x.shape, dtype=np.float32) >= rate) * x.dtype.type(1 / (1 - rate))
+        self._steps.append(lambda d: d * kept)
+        return x * kept
+
+    def rms_norm(self, x: np.ndarray) -> np.ndarray:
+        scale = 1 / np.sqrt((x * x).mean(axis=1, keepdims=True) + 1e-5)
+        y = x * scale
+        self._steps.append(lambda d: scale * (d - y * (d * y).mean(axis=1, keepdims=True)))
+        return y
+
+    def add_positions(self, name: str, x: np.ndarray) -> np.ndarray:
+        positions, gradients = self._weights[name], self._gradients
+
+        def back(d: np.ndarray) -> np.ndarray:
+            gradients[name] = d.reshape(-1, *positions.shape).sum(axis=0)
+            return d
+
+        self._steps.append(back)
+        return (x.reshape(-1, *positions.shape) + positions).reshape(x.shape)
+
+    def attention(self, x: np.ndarray, tokens: int, heads: int) -> np.ndarray:
+        """Multi-head attention within each run of `tokens` rows; a row holds its query, key and value."""
+        query, key, value = x.reshape(len(x) // tokens, tokens, 3, heads, -1).transpose(2, 0, 3, 1, 4)
+        scale = 1 / math.sqrt(query.shape[-1])
+        logits = query @ key.mT * scale
+        shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+
+        def back(d: np.ndarray) -> np.ndarray:
+            d = d.reshape(len(x) // tokens, tokens, heads, -1).transpose(0, 2, 1, 3)
+            d_shares = d @ value.mT
+            d_logits = scale * shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True))
+            parts = np.stack([d_logits @ key, d_logits.mT @ query, shares.mT @ d])
+            return parts.transpose(1, 3, 0, 2, 4).reshape(x.shape)
+
+        self._steps.append(back)
+        return (shares @ value).transpose(0, 2, 1, 3).reshape(len(x), -1)
+
+    def mean_of_tokens(self, x: np.ndarray, tokens: int) -> np.ndarray:
+        self._steps.append(lambda d: np.repeat(d / tokens, tokens, axis=0))
+        return x.reshape(-1, tokens, x.shape[1]).mean(axis=1)
+
+    def residual(self, x: np.ndarray, branch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        outer, self._steps = self._steps, []
+        y = x + branch(x)
+        inner, self._steps = self._steps, outer
+        outer.append(lambda d: d + _unwind(inner, d))
+        return y
+
+
+def _unwind(steps: list[Callable[[np.ndarray], np.ndarray]], gradient: np.ndarray) -> np.ndarray:
+    for step in reversed(steps):
+        gradient = step(gradient)
+    return gradient

@@ -1,0 +1,48 @@
+"""The linear window models kept in the checkpoints table."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from wearline.models.base import RulModel
+from wearline.operators import checkpoints as checkpoint_table
+from wearline.operators.bounded import MAX_MODELS, collect_at_most
+from wearline.operators.normalization import Normalization
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel(RulModel):
+    """A bias plus one weight per window position, oldest first, and channel."""
+
+    weights: np.ndarray
+    bias: float
+
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        return windows.reshape(len(windows), -1) @ self.weights.ravel() + self.bias
+
+
+def current_models(checkpoints: DataFrame) -> list[LinearModel]:
+    """The newest valid model of each dataset that has one."""
+    return _load(checkpoint_table.current(checkpoints))
+
+
+def valid_models(checkpoints: DataFrame) -> list[LinearModel]:
+    """Every stored version that passes validation, oldest first within a dataset."""
+    return _load(checkpoint_table.validate(checkpoints).where("valid"))
+
+
+def _load(valid: DataFrame) -> list[LinearModel]:
+    rows = sorted(collect_at_most(valid, MAX_MODELS, "checkpoints"), key=lambda row: (row.dataset, row.run_tag, row.file_path))
+    return [
+        LinearModel(
+            dataset=row.dataset,
+            file_path=row.file_path,
+            run_tag=row.run_tag,
+            context_length=row.context_length,
+            normalization=Normalization.from_lists(row.asDict()),
+            weights=np.array(row.weights),
+            bias=row.bias,
+        )
+        for row in rows
+    ]

@@ -1,0 +1,138 @@
+"""The two network architectures that can be trained on windows of normalized readings."""
+
+import math
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
+import numpy as np
+
+from wearline.models.layers import Shapes, Trace, dense_shapes
+from wearline.schema import CHANNELS, PATCH_LENGTH, PATCH_STRIDE, SENSORS, SETTINGS
+
+# Normalized values are limited to this many deviations, so that one spike cannot dominate a window.
+_INPUT_LIMIT = 5
+
+
+@dataclass(frozen=True)
+class Network(ABC):
+    """Maps a window to `outputs` numbers between -1 and 1."""
+
+    context_length: int
+    outputs: int
+
+    default_learning_rate: ClassVar[float]
+    # Examples that one task learns from before the results of all tasks are averaged.
+    shard_size: ClassVar[int]
+
+    @property
+    @abstractmethod
+    def shapes(self) -> Shapes:
+        """The parameters by name."""
+
+    @abstractmethod
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        """One single-precision input row per window; computed once, not in every epoch."""
+
+    @abstractmethod
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        """The outputs for some input rows."""
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        """Small random matrices and zero biases, as one flat vector."""
+        random = np.random.default_rng(seed)
+        parts = [
+            random.normal(0, 0.5 / math.sqrt(shape[0]), math.prod(shape)) if len(shape) == 2 else np.zeros(shape)
+            for shape in self.shapes.values()
+        ]
+        return np.concatenate(parts, dtype=np.float32)
+
+
+@dataclass(frozen=True)
+class SummaryNetwork(Network):
+    """One hidden layer on each sensor's mean over the last eighth, quarter, half and whole of the window."""
+
+    width: int = 32
+    dropout: float = 0.1
+
+    default_learning_rate: ClassVar[float] = 3e-3
+    shard_size: ClassVar[int] = 4096
+    _SPAN_DIVISORS: ClassVar[tuple[int, ...]] = (8, 4, 2, 1)
+
+    @cached_property
+    def shapes(self) -> Shapes:
+        summaries = len(self._SPAN_DIVISORS) * len(SENSORS)
+        return dense_shapes("hidden", summaries, self.width) | dense_shapes("output", self.width, self.outputs)
+
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        spans = np.ceil(self.context_length / np.array(self._SPAN_DIVISORS))[:, None]
+        averaging = (np.arange(self.context_length, 0, -1) <= spans) / spans
+        summaries = averaging @ windows.clip(-_INPUT_LIMIT, _INPUT_LIMIT)
+        return summaries[:, :, len(SETTINGS) :].reshape(len(windows), -1).astype(np.float32)
+
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        hidden = trace.relu(trace.dense("hidden", trace.dropout(inputs, self.dropout)))
+        return trace.tanh(trace.dense("output", hidden))
+
+
+@dataclass(frozen=True)
+class PatchTransformer(Network):
+    """A transformer encoder over overlapping patches of the window, pooled into a regression head.
+
+    A token is a patch of all 24 channels. That lets the model tell sensors apart and costs a
+    twenty-fourth of giving each channel its own tokens, which makes training on CPUs practical.
+    """
+
+    width: int = 256
+    layers: int = 4
+    heads: int = 8
+    dropout: float = 0.15
+
+    default_learning_rate: ClassVar[float] = 2e-4
+    shard_size: ClassVar[int] = 1024
+
+    def __post_init__(self):
+        if self.context_length < PATCH_LENGTH:
+            raise ValueError(f"the context must hold at least one patch of {PATCH_LENGTH} readings")
+
+    @cached_property
+    def _patch_rows(self) -> np.ndarray:
+        """The window rows of each patch; the last patch ends at the latest reading."""
+        last_start = self.context_length - PATCH_LENGTH
+        return np.arange(last_start % PATCH_STRIDE, last_start + 1, PATCH_STRIDE)[:, None] + np.arange(PATCH_LENGTH)
+
+    @cached_property
+    def shapes(self) -> Shapes:
+        width = self.width
+        shapes = dense_shapes("embed", PATCH_LENGTH * len(CHANNELS), width) | {"positions": (len(self._patch_rows), width)}
+        for layer in range(self.layers):
+            shapes |= dense_shapes(f"{layer}.project", width, 3 * width) | dense_shapes(f"{layer}.merge", width, width)
+            shapes |= dense_shapes(f"{layer}.expand", width, 2 * width) | dense_shapes(f"{layer}.shrink", 2 * width, width)
+        return shapes | dense_shapes("head", width, width // 2) | dense_shapes("output", width // 2, self.outputs)
+
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        return windows.clip(-_INPUT_LIMIT, _INPUT_LIMIT).reshape(len(windows), -1).astype(np.float32)
+
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        patches = inputs.reshape(len(inputs), self.context_length, -1)[:, self._patch_rows]
+        x = trace.add_positions("positions", trace.dense("embed", patches.reshape(-1, PATCH_LENGTH * len(CHANNELS))))
+        for layer in range(self.layers):
+            x = self._encoder_layer(trace, x, layer)
+        pooled = trace.mean_of_tokens(trace.rms_norm(x), len(self._patch_rows))
+        head = trace.dropout(trace.relu(trace.dense("head", pooled)), self.dropout)
+        return trace.tanh(trace.dense("output", head))
+
+    def _encoder_layer(self, trace: Trace, tokens: np.ndarray, layer: int) -> np.ndarray:
+        def attend(x: np.ndarray) -> np.ndarray:
+            attended = trace.attention(trace.dense(f"{layer}.project", trace.rms_norm(x)), len(self._patch_rows), self.heads)
+            return trace.dropout(trace.dense(f"{layer}.merge", attended), self.dropout)
+
+        def feed_forward(x: np.ndarray) -> np.ndarray:
+            expanded = trace.relu(trace.dense(f"{layer}.expand", trace.rms_norm(x)))
+            return trace.dropout(trace.dense(f"{layer}.shrink", expanded), self.dropout)
+
+        return trace.residual(trace.residual(tokens, attend), feed_forward)
+
+
+NETWORKS: dict[str, type[Network]] = {"summary": SummaryNetwork, "patch_transformer": PatchTransformer}

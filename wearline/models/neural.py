@@ -1,0 +1,137 @@
+"""A trainable remaining-life model: its settings, its loss, and what a task does with one shard."""
+
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from wearline.models.base import RulModel
+from wearline.models.layers import Trace
+from wearline.models.networks import NETWORKS, Network
+from wearline.schema import CONTEXT_LENGTH, RUL_CAP, SEED
+
+WEIGHT_DECAY = 5e-5
+# Network outputs in (-1, 1) are stretched a little beyond 0..125, so that both ends can be reached.
+_OUTPUT_CENTER, _OUTPUT_SPAN = RUL_CAP / 2, 0.56 * RUL_CAP
+# The learning rate follows a cosine from its start to this floor, restarting after 20, 40, 80... epochs.
+_FINAL_LEARNING_RATE, _FIRST_PERIOD = 1e-6, 20
+_MAX_GRADIENT_NORM = 1.0
+_MOMENTUM, _SQUARE_MOMENTUM, _EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How to train. With `quantiles` the model learns those quantiles of the remaining life."""
+
+    architecture: str = "summary"
+    context_length: int = CONTEXT_LENGTH
+    epochs: int = 150
+    patience: int = 25
+    batch_size: int = 64
+    lr: float | None = None
+    weight_decay: float = WEIGHT_DECAY
+    seed: int = SEED
+    quantiles: tuple[float, ...] = ()
+
+    def __post_init__(self):
+        if self.architecture not in NETWORKS:
+            raise ValueError(f"the architecture must be one of: {', '.join(NETWORKS)}")
+        if min(self.context_length, self.epochs, self.patience, self.batch_size) < 1:
+            raise ValueError("context length, epochs, patience and batch size must be at least 1")
+
+    @cached_property
+    def network(self) -> Network:
+        """The network that these settings describe."""
+        return NETWORKS[self.architecture](self.context_length, max(1, len(self.quantiles)))
+
+    @property
+    def initial_learning_rate(self) -> float:
+        """`lr`, or what suits the architecture."""
+        return self.lr or self.network.default_learning_rate
+
+    def learning_rate(self, step: int) -> float:
+        """The learning rate of an epoch, counted from 0."""
+        period = _FIRST_PERIOD
+        while step >= period:
+            step, period = step - period, 2 * period
+        decayed = (1 - math.cos(math.pi * step / period)) / 2
+        return self.initial_learning_rate - decayed * (self.initial_learning_rate - _FINAL_LEARNING_RATE)
+
+
+@dataclass(frozen=True, eq=False)
+class NeuralModel(RulModel):
+    """The parameters of the best epoch (from 1), with the metrics of every epoch that was trained."""
+
+    settings: TrainingSettings
+    parameters: np.ndarray
+    best_epoch: int
+    history: list[dict[str, float]]
+
+    @property
+    def best_val_mae(self) -> float:
+        """The validation error of the kept parameters."""
+        return self.history[self.best_epoch - 1]["val_mae"]
+
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        return _central(self.predict_quantiles(windows))
+
+    def predict_quantiles(self, windows: np.ndarray) -> np.ndarray:
+        """All outputs per window, ascending and within 0..125."""
+        network = self.settings.network
+        return _served(_estimates(network, Trace(self.parameters, network.shapes), network.inputs(windows)))
+
+
+def train_on_shard(
+    settings: TrainingSettings, parameters: np.ndarray, examples: np.ndarray, step: int, shard: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One epoch of AdamW over a shard, whose rows end in the target: the new parameters and `error_totals`.
+
+    The outcome depends only on the arguments, so a retried task gives the same result.
+    """
+    network, rate = settings.network, settings.learning_rate(step)
+    random = np.random.default_rng([settings.seed, step, shard])
+    parameters, velocity, energy = parameters.copy(), np.zeros_like(parameters), np.zeros_like(parameters)
+    shuffled, seen = random.permutation(examples), []
+    for count, batch in enumerate(np.array_split(shuffled, math.ceil(len(examples) / settings.batch_size)), start=1):
+        trace = Trace(parameters, network.shapes, random)
+        seen.append(_estimates(network, trace, batch[:, :-1]))
+        gradient = trace.gradient(_loss_slope(seen[-1] - batch[:, -1:], settings.quantiles) * (_OUTPUT_SPAN / len(batch)))
+        gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
+        # Averages with these weights are Adam's moments after bias correction.
+        velocity += (1 - _MOMENTUM) / (1 - _MOMENTUM**count) * (gradient - velocity)
+        energy += (1 - _SQUARE_MOMENTUM) / (1 - _SQUARE_MOMENTUM**count) * (gradient * gradient - energy)
+        parameters -= rate * (velocity / (np.sqrt(energy) + _EPSILON) + settings.weight_decay * parameters)
+    return parameters, _totals(np.concatenate(seen), shuffled[:, -1], settings.quantiles)
+
+
+def error_totals(settings: TrainingSettings, parameters: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """Over a shard: the number of examples and the sums of loss, absolute error and squared error."""
+    network = settings.network
+    estimates = _estimates(network, Trace(parameters, network.shapes), examples[:, :-1])
+    return _totals(estimates, examples[:, -1], settings.quantiles)
+
+
+def _totals(estimates: np.ndarray, targets: np.ndarray, quantiles: tuple[float, ...]) -> np.ndarray:
+    errors = _served(estimates) - targets[:, None]
+    slopes = _loss_slope(errors, quantiles)
+    losses = slopes * errors if quantiles else slopes * (errors - slopes / 2)
+    central = _central(errors)
+    return np.array([len(errors), losses.sum(), np.abs(central).sum(), central @ central])
+
+
+def _loss_slope(errors: np.ndarray, quantiles: tuple[float, ...]) -> np.ndarray:
+    """The derivative of the pinball loss, or of the smooth absolute loss if there are no quantiles."""
+    return (errors > 0) - np.array(quantiles, dtype=errors.dtype) if quantiles else errors.clip(-1, 1)
+
+
+def _estimates(network: Network, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+    return _OUTPUT_CENTER + _OUTPUT_SPAN * network.forward(trace, inputs)
+
+
+def _served(estimates: np.ndarray) -> np.ndarray:
+    return np.sort(estimates.astype(np.float64).clip(0, RUL_CAP), axis=1)
+
+
+def _central(outputs: np.ndarray) -> np.ndarray:
+    return outputs[:, outputs.shape[1] // 2]

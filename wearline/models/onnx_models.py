@@ -1,0 +1,129 @@
+"""Running networks that were trained elsewhere and exported to ONNX.
+
+Needs `onnxruntime` on the executors, and `tokenizers` for the sentence encoder.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.functions.tensors import from_tensor, unit_rows
+from wearline.functions.text import or_empty
+from wearline.models.base import RulModel
+from wearline.sources import files
+
+_BATCH_SIZE = 64
+
+
+def _open_session(graph: bytes):
+    """An inference session on one thread, since Spark already runs a task per core."""
+    try:
+        import onnxruntime
+    except ImportError as error:
+        raise ImportError("running ONNX models needs the onnxruntime package on every executor") from error
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    return onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
+
+
+@dataclass(frozen=True, eq=False)
+class OnnxSequenceModel(RulModel):
+    """A graph from a float tensor of windows x context_length x 24 to one number per window."""
+
+    graph: bytes
+
+    @cached_property
+    def _session(self):
+        return _open_session(self.graph)
+
+    def predict(self, windows: np.ndarray) -> np.ndarray:
+        name = self._session.get_inputs()[0].name
+        batches = np.split(windows.astype(np.float32), range(_BATCH_SIZE, len(windows), _BATCH_SIZE))
+        return np.concatenate([self._session.run(None, {name: batch})[0].ravel() for batch in batches])
+
+
+def load_sequence_models(spark: SparkSession, folder: str, statistics_from: Sequence[RulModel]) -> list[OnnxSequenceModel]:
+    """Load `<dataset>.onnx` for each given model that has one, keeping its context length and statistics."""
+    paths = {model: f"{folder}/{model.dataset}.onnx" for model in statistics_from}
+    return [
+        OnnxSequenceModel(model.dataset, path, model.run_tag, model.context_length, model.normalization, files.read_bytes(spark, path))
+        for model, path in paths.items()
+        if files.exists(spark, path)
+    ]
+
+
+@dataclass(frozen=True)
+class SentenceEncoder:
+    """A pretrained encoder from token ids to one vector per token; a text's vector is their unit-length mean.
+
+    A text longer than `max_tokens` is encoded piece by piece, so all of it counts.
+    """
+
+    graph: bytes
+    tokenizer_json: str
+    max_tokens: int = 256
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SentenceEncoder":
+        """Load a folder with `model.onnx` and `tokenizer.json`, as sentence encoders are usually exported."""
+        return cls(files.read_bytes(spark, f"{folder}/model.onnx"), files.read_bytes(spark, f"{folder}/tokenizer.json").decode())
+
+    def encode(self, texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
+        """The `key` columns of every row with the `text_vector` of its text."""
+        key = list(key)
+
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            session, tokenizer = _open_session(self.graph), self._tokenizer()
+            for batch in batches:
+                vectors = self._vectors(session, tokenizer, batch[text].to_pylist())
+                yield batch.select(key).append_column("text_vector", from_tensor(vectors))
+
+        # Encoding costs far more than reading, so the texts are spread over all cores first.
+        parallelism = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+        spread = texts.select(*key, or_empty(text).alias(text)).repartition(parallelism, *key)
+        return spread.mapInArrow(encode_batches, f"{texts.select(*key).schema.toDDL()}, text_vector array<float>")
+
+    def _tokenizer(self):
+        try:
+            from tokenizers import Tokenizer
+        except ImportError as error:
+            raise ImportError("the sentence encoder needs the tokenizers package on every executor") from error
+        tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    def _pieces(self, tokenizer, text: str) -> list[list[int]]:
+        """The token ids of a text in runs that fit the encoder, each with the tokenizer's special tokens."""
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        encoding.truncate(self.max_tokens - tokenizer.num_special_tokens_to_add(is_pair=False))
+        first = tokenizer.post_process(encoding)
+        return [piece.ids for piece in (first, *first.overflowing)]
+
+    def _vectors(self, session, tokenizer, texts: list[str]) -> np.ndarray:
+        pieces = [(owner, ids) for owner, text in enumerate(texts) for ids in self._pieces(tokenizer, text)]
+        pieces.sort(key=lambda piece: len(piece[1]))
+        piece_sums = np.concatenate(
+            [
+                _token_sums(session, [ids for _, ids in pieces[first : first + _BATCH_SIZE]])
+                for first in range(0, len(pieces), _BATCH_SIZE)
+            ]
+        )
+        sums = np.zeros((len(texts), piece_sums.shape[1]))
+        np.add.at(sums, [owner for owner, _ in pieces], piece_sums)
+        return unit_rows(sums).astype(np.float32)
+
+
+def _token_sums(session, pieces: list[list[int]]) -> np.ndarray:
+    """Run pieces of similar length as one padded batch and add up each one's token vectors."""
+    lengths = np.array([len(ids) for ids in pieces])
+    mask = np.arange(max(1, lengths.max())) < lengths[:, None]
+    input_ids = np.zeros(mask.shape, dtype=np.int64)
+    input_ids[mask] = [token for ids in pieces for token in ids]
+    inputs = {"input_ids": input_ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(input_ids)}
+    tokens = session.run(None, {needed.name: inputs[needed.name] for needed in session.get_inputs()})[0]
+    return (tokens * mask[:, :, None]).sum(axis=1)

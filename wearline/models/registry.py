@@ -1,0 +1,83 @@
+"""Publishing trained models under time-stamped paths and loading them again.
+
+A model's folder holds its parameters and `model.json`. The JSON file is created last and in one
+step; a folder without it is an interrupted attempt and is never served.
+"""
+
+import json
+import uuid
+from dataclasses import asdict
+from datetime import datetime
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+from wearline.functions.tensors import from_bytes, to_bytes
+from wearline.models.neural import NeuralModel, TrainingSettings
+from wearline.operators.normalization import Normalization
+from wearline.sources import files
+
+RUN_TAG_FORMAT = "%Y%m%d_%H%M%S"
+_DESCRIPTION = "model.json"
+
+
+def run_tag_of(run_time: datetime) -> str:
+    """The tag of a run that started at the given UTC time. Tags sort by time."""
+    return run_time.strftime(RUN_TAG_FORMAT)
+
+
+def model_path(dataset: str, run_tag: str) -> str:
+    """Where a dataset's model of a run lies, relative to the storage folder."""
+    name = quote(dataset, safe="")
+    return f"models/{name}/best_model_{name}_{run_tag}"
+
+
+def is_published(spark: SparkSession, storage_dir: str, path: str) -> bool:
+    """Whether a complete model lies at the relative path."""
+    return files.exists(spark, f"{storage_dir}/{path}/{_DESCRIPTION}")
+
+
+def publish(spark: SparkSession, storage_dir: str, model: NeuralModel) -> None:
+    """Store a model with its statistics, settings and history. Other versions are kept."""
+    folder, parameter_file = f"{storage_dir}/{model.file_path}", f"parameters-{uuid.uuid4().hex[:8]}.npy"
+    description = {
+        "dataset": model.dataset,
+        "run_tag": model.run_tag,
+        "settings": asdict(model.settings),
+        "normalization": model.normalization.to_lists(),
+        "parameter_file": parameter_file,
+        "best_epoch": model.best_epoch,
+        "history": model.history,
+    }
+    files.create_file(spark, f"{folder}/{parameter_file}", to_bytes(model.parameters))
+    files.create_file(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description).encode())
+
+
+def load(spark: SparkSession, storage_dir: str, path: str) -> NeuralModel:
+    """Load the model at a relative path, checking its statistics."""
+    folder = f"{storage_dir}/{path}"
+    description = json.loads(files.read_bytes(spark, f"{folder}/{_DESCRIPTION}"))
+    settings = TrainingSettings(**{**description["settings"], "quantiles": tuple(description["settings"]["quantiles"])})
+    return NeuralModel(
+        dataset=description["dataset"],
+        file_path=path,
+        run_tag=description["run_tag"],
+        context_length=settings.context_length,
+        normalization=Normalization.from_lists(description["normalization"]),
+        settings=settings,
+        parameters=from_bytes(files.read_bytes(spark, f"{folder}/{description['parameter_file']}")),
+        best_epoch=description["best_epoch"],
+        history=description["history"],
+    )
+
+
+def latest_models(spark: SparkSession, storage_dir: str) -> list[NeuralModel]:
+    """The newest completely published model of each dataset."""
+    models = []
+    for dataset in files.list_names(spark, f"{storage_dir}/models"):
+        newest_first = reversed(files.list_names(spark, f"{storage_dir}/models/{dataset}"))
+        paths = (f"models/{dataset}/{version}" for version in newest_first)
+        newest = next((path for path in paths if is_published(spark, storage_dir, path)), None)
+        if newest:
+            models.append(load(spark, storage_dir, newest))
+    return models

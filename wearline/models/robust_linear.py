@@ -1,0 +1,95 @@
+"""Linear regression under the smooth absolute loss with weight decay, one model per dataset.
+
+Spark ML's Huber regression also estimates a scale, so it minimizes something else. This is
+iteratively reweighted least squares: a pass sums small normal equations over all examples of all
+datasets. Each pass tries several step lengths at once, which saves most of the passes.
+"""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wearline.functions.tensors import from_bytes, rows_by_value, to_bytes, to_tensor
+from wearline.models.neural import WEIGHT_DECAY
+from wearline.operators.bounded import local_table
+from wearline.operators.partial_sums import Measure, repeated_sums
+from wearline.schema import DATASETS
+from wearline.sources.scratch import materialize
+
+_STEP_LENGTHS = np.array([[1.0], [2.0], [4.0]])
+# Fitting ends when a pass lowers the objective by less than this share of it, plus as much again in absolute terms.
+_TOLERANCE = 5e-6
+_MAX_PASSES = 500
+
+
+@dataclass(frozen=True, eq=False)
+class _Fit:
+    """Weights, intercept last, with how they do and where reweighted least squares would go from them."""
+
+    weights: np.ndarray
+    examples: int
+    objective: float
+    mae: float
+    proposal: np.ndarray
+
+
+def fit_robust_linear(examples: DataFrame, size: int, weight_decay: float = WEIGHT_DECAY) -> DataFrame:
+    """Fit `target` from the `size` values of `x` per `dataset`. The intercept is not decayed."""
+    packed = materialize(examples.select("dataset", "x", "target").mapInArrow(_pack, "dataset string, examples binary"))
+    fits: dict[str, _Fit] = {}
+    with repeated_sums(packed, len(DATASETS) * len(_STEP_LENGTHS) * (size + 2) ** 2) as sum_by_key:
+        datasets = sum_by_key(lambda batch: ((dataset, np.zeros(0)) for dataset in batch["dataset"].to_pylist()))
+        candidates = dict.fromkeys(datasets, np.zeros((1, size + 1)))
+        for _ in range(_MAX_PASSES):
+            if not candidates:
+                break
+            for dataset, totals in sum_by_key(_reweighted_sums(dict(candidates))).items():
+                tried = (_assess(weights, total, weight_decay) for weights, total in zip(candidates.pop(dataset), totals))
+                best = min(tried, key=lambda fit: fit.objective)
+                if dataset not in fits or fits[dataset].objective - best.objective > _TOLERANCE * (1 + best.objective):
+                    candidates[dataset] = best.weights + _STEP_LENGTHS * (best.proposal - best.weights)
+                fits[dataset] = best
+    return local_table(
+        examples.sparkSession,
+        [(name, fit.examples, fit.weights[:-1], fit.weights[-1], fit.objective, fit.mae) for name, fit in sorted(fits.items())],
+        "dataset string, examples bigint, coefficients array<double>, intercept double, objective double, mae double",
+    )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store examples as matrices of x, 1 and the target, so that passes need not convert them again."""
+    for batch in batches:
+        matrix = np.column_stack([to_tensor(batch["x"]), np.ones(batch.num_rows), to_tensor(batch["target"])])
+        for dataset, rows in rows_by_value(batch["dataset"]):
+            yield pa.record_batch({"dataset": [dataset], "examples": [to_bytes(matrix[rows])]})
+
+
+def _reweighted_sums(candidates: Mapping[str, np.ndarray]) -> Measure:
+    """Per candidate: the count, the sums of loss and absolute error, and the reweighted Gram matrix."""
+
+    def sums(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        errors = np.abs(examples @ np.append(weights, -1.0))
+        loss = np.where(errors < 1, errors * errors / 2, errors - 0.5)
+        scaled = examples / np.sqrt(np.maximum(errors, 1))[:, None]
+        return np.append([len(errors), loss.sum(), errors.sum()], scaled.T @ scaled)
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for row in batch.to_pylist():
+            if row["dataset"] in candidates:
+                examples = from_bytes(row["examples"])
+                yield row["dataset"], np.array([sums(examples, weights) for weights in candidates[row["dataset"]]])
+
+    return measure
+
+
+def _assess(weights: np.ndarray, totals: np.ndarray, weight_decay: float) -> _Fit:
+    count = totals[0]
+    gram = totals[3:].reshape(len(weights) + 1, -1) / count
+    decay = np.append(np.full(len(weights) - 1, weight_decay), 0.0)
+    system = gram[:-1, :-1] + np.diag(decay)
+    scale = 1 / np.sqrt(np.maximum(np.diag(system), np.finfo(float).tiny))
+    proposal = scale * np.linalg.lstsq(system * scale * scale[:, None], gram[:-1, -1] * scale)[0]
+    return _Fit(weights, int(count), totals[1] / count + decay @ weights**2 / 2, totals[2] / count, proposal)

@@ -1,0 +1,47 @@
+"""Recording training runs in the layout of the `run_log` table, so the experiment reports can read them."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from wearline.models.neural import NeuralModel
+from wearline.models.registry import RUN_TAG_FORMAT
+from wearline.operators.bounded import local_table
+from wearline.operators.experiments import RUN
+from wearline.schema import TABLES, ddl
+from wearline.sources.store import Table
+
+_PARAMETERS = ("context_length", "batch_size", "epochs", "weight_decay", "patience", "seed")
+_TRIALS_PER_RUN = 1000
+
+
+def record_runs(
+    spark: SparkSession, path: str, models: Sequence[NeuralModel], tests: Mapping[str, Mapping[str, float]], trial: int = 0
+) -> None:
+    """Append each model's parameters, epochs and test metrics, unless the log already has that run.
+
+    A run's id is the digits of its tag followed by three for the `trial`.
+    """
+    log = Table(spark, path)
+    highest = (log.read().agg(F.max("entry_id")).first()[0] or 0) if log.exists else 0
+    rows = []
+    for model in models:
+        logged_at = datetime.strptime(model.run_tag, RUN_TAG_FORMAT)
+        run_id = int(model.run_tag.replace("_", "")) * _TRIALS_PER_RUN + trial
+        for name, step, value in _entries(model, tests.get(model.dataset, {})):
+            rows.append((highest + len(rows) + 1, logged_at, run_id, model.dataset, name, step, float(value)))
+    entries = local_table(spark, rows, ddl(TABLES["run_log"]))
+    if log.exists:
+        entries = entries.join(log.read().select(*RUN).distinct(), list(RUN), "left_anti").select(*entries.columns)
+    log.append(entries.coalesce(1))
+
+
+def _entries(model: NeuralModel, test: Mapping[str, float]) -> Iterator[tuple[str, int | None, float]]:
+    yield from ((name, None, getattr(model.settings, name)) for name in _PARAMETERS)
+    yield "lr", None, model.settings.initial_learning_rate
+    for step, metrics in enumerate(model.history):
+        yield from ((name, step, value) for name, value in metrics.items())
+    final = {"best_epoch": model.best_epoch, "best_val_mae": model.best_val_mae, **test}
+    yield from ((name, 0, value) for name, value in final.items())

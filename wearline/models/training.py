@@ -1,0 +1,201 @@
+"""Data-parallel training of one model per dataset.
+
+Spark cuts the windows and deals them into shards of bounded size by a hash, so a long history is
+spread like any other. An epoch is one Spark job for all datasets: every shard improves the
+current parameters by local gradient steps and the outcomes are averaged (local SGD). Only
+parameters and error sums leave the executors. Shards depend on a dataset's own training windows
+alone, so neither the cluster's size nor other data changes a model.
+"""
+
+import itertools
+import logging
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.tensors import from_bytes, to_bytes, to_tensor
+from wearline.models.neural import NeuralModel, TrainingSettings, error_totals, train_on_shard
+from wearline.models.registry import model_path
+from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
+from wearline.operators.histories import cut_segments, map_windows
+from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.labels import label_readings
+from wearline.operators.normalization import Normalization, normalize
+from wearline.operators.partial_sums import Measure, repeated_sums
+from wearline.operators.regimes import fit_normalization
+from wearline.schema import CHANNELS, ENGINE, READING, require_columns
+
+logger = logging.getLogger(__name__)
+
+_PARTITION_BYTES = 128 << 20
+
+
+def with_roles_and_labels(readings: DataFrame, sidecar: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Label the readings of engines that have a full window, and give each engine its `role`."""
+    long_enough = engine_sizes(readings).where(f"readings >= {settings.context_length}")
+    roles = assign_roles(long_enough, seed=settings.seed).drop("readings")
+    return label_readings(readings, sidecar, facts=roles).select(*READING, "channels", "rul", "rul_capped", "role")
+
+
+def fit_training_statistics(labelled: DataFrame, seed: int) -> dict[str, Normalization]:
+    """Fit regimes and statistics on the role 'train' of every dataset that also has validation engines."""
+    validated = collect_at_most(labelled.where("role = 'val'").select("dataset").distinct(), MAX_MODELS, "datasets")
+    training = labelled.where((F.col("role") == "train") & F.col("dataset").isin([row.dataset for row in validated]))
+    return {dataset: fitted.in_single_precision() for dataset, fitted in fit_normalization(training, seed=seed).items()}
+
+
+def train_models(
+    labelled: DataFrame,
+    normalizations: Mapping[str, Normalization],
+    settings: TrainingSettings,
+    run_tag: str,
+    validate_from: int = 0,
+) -> list[NeuralModel]:
+    """Train until validation has not improved for `patience` epochs, and keep each dataset's best epoch.
+
+    Datasets without both training and validation windows get no model. Validation can be limited
+    to windows that end at reading `validate_from` or later, to compare different context lengths.
+    """
+    require_columns(labelled.columns, [*READING, "channels", "rul_capped", "role"], "training readings")
+    usable = labelled.where(F.col("role").isin("train", "val") & F.col("dataset").isin(list(normalizations)))
+    length = settings.context_length
+    first_end = f"IF(role = 'val', {max(length, validate_from)}, {length})"
+    shard_counts = _shard_counts(usable, first_end, settings.network.shard_size)
+    if not shard_counts:
+        return []
+    start = settings.network.initial_parameters(settings.seed)
+    runs = {dataset: _Run(dataset, settings, start) for dataset, _ in shard_counts}
+    shards = _shards(usable, normalizations, settings, shard_counts, first_end)
+    with repeated_sums(shards, len(runs) * start.size) as sum_by_key:
+        while active := [run for run in runs.values() if not run.stopped]:
+            totals = sum_by_key(_epoch(settings, active[0].epoch, {run.dataset: run.parameters for run in active}))
+            for run in active:
+                run.advance(totals)
+    return [run.best_model(normalizations[dataset], run_tag) for dataset, run in runs.items()]
+
+
+@dataclass
+class _Run:
+    """One dataset's progress. Each Spark job validates the last epoch while it trains the next."""
+
+    dataset: str
+    settings: TrainingSettings
+    parameters: np.ndarray
+    stopped: bool = False
+    best_epoch: int = 0
+    best_parameters: np.ndarray | None = None
+    history: list[dict[str, float]] = field(default_factory=list)
+
+    @property
+    def epoch(self) -> int:
+        return len(self.history)
+
+    def advance(self, totals: Mapping[str, np.ndarray]) -> None:
+        if self.history:
+            self._validate(_metrics("val", totals[f"val:{self.dataset}"]))
+        if not self.stopped:
+            trained = totals[f"train:{self.dataset}"]
+            self.parameters = (totals[f"parameters:{self.dataset}"] / trained[0]).astype(np.float32)
+            self.history.append({"learning_rate": self.settings.learning_rate(self.epoch), **_metrics("train", trained)})
+
+    def _validate(self, metrics: dict[str, float]) -> None:
+        self.history[-1].update(metrics)
+        logger.info("%s epoch %d: %s", self.dataset, self.epoch, self.history[-1])
+        judged_by = "val_loss" if self.settings.quantiles else "val_mae"
+        if metrics[judged_by] < (self.history[self.best_epoch - 1][judged_by] if self.best_epoch else math.inf):
+            self.best_epoch, self.best_parameters = self.epoch, self.parameters
+        self.stopped = self.epoch >= self.settings.epochs or self.epoch - self.best_epoch >= self.settings.patience
+
+    def best_model(self, normalization: Normalization, run_tag: str) -> NeuralModel:
+        if self.best_parameters is None:
+            raise ArithmeticError(f"training on {self.dataset} never reached a finite validation error")
+        return NeuralModel(
+            dataset=self.dataset,
+            file_path=model_path(self.dataset, run_tag),
+            run_tag=run_tag,
+            context_length=self.settings.context_length,
+            normalization=normalization,
+            settings=self.settings,
+            parameters=self.best_parameters,
+            best_epoch=self.best_epoch,
+            history=self.history,
+        )
+
+
+def _metrics(role: str, totals: np.ndarray) -> dict[str, float]:
+    loss, mae, mse = (totals[1:] / totals[0]).tolist()
+    return {f"{role}_loss": loss, f"{role}_mae": mae, f"{role}_rmse": math.sqrt(mse)}
+
+
+def _epoch(settings: TrainingSettings, step: int, parameters: Mapping[str, np.ndarray]) -> Measure:
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for row in batch.to_pylist():
+            dataset, role = row["dataset"], row["role"]
+            if dataset in parameters and role == "val" and step > 0:
+                yield f"val:{dataset}", error_totals(settings, parameters[dataset], from_bytes(row["examples"]))
+            if dataset in parameters and role == "train" and step < settings.epochs:
+                trained, totals = train_on_shard(settings, parameters[dataset], from_bytes(row["examples"]), step, row["shard"])
+                yield f"train:{dataset}", totals
+                yield f"parameters:{dataset}", trained * totals[0]
+
+    return measure
+
+
+def _shard_counts(readings: DataFrame, first_end: str, shard_size: int) -> dict[tuple[str, str], int]:
+    """How many shards each dataset and role needs, for the datasets that have windows in both roles."""
+    windows = (
+        readings.groupBy(*ENGINE, "role")
+        .agg(F.expr(f"greatest(count(*) - {first_end} + 1, 0) AS windows"))
+        .groupBy("dataset", "role")
+        .agg(F.ceil(F.sum("windows") / shard_size).alias("shards"))
+        .where("shards > 0")
+    )
+    counts = {(row.dataset, row.role): row.shards for row in sorted(collect_at_most(windows, 2 * MAX_MODELS, "datasets"))}
+    return {key: shards for key, shards in counts.items() if (key[0], "train") in counts and (key[0], "val") in counts}
+
+
+def _shards(
+    readings: DataFrame,
+    normalizations: Mapping[str, Normalization],
+    settings: TrainingSettings,
+    shard_counts: Mapping[tuple[str, str], int],
+    first_end: str,
+) -> DataFrame:
+    """One row per shard, with its examples packed into a matrix of network inputs and target."""
+    spark, network, length = readings.sparkSession, settings.network, settings.context_length
+    examples = map_windows(
+        cut_segments(readings, length - 1).transform(normalize, normalizations),
+        "features",
+        length,
+        lambda _, windows: [network.inputs(windows)],
+        "inputs array<float>",
+        keep=["role", "position", "rul_capped"],
+    ).where(f"position >= {first_end}")
+    offsets = itertools.accumulate(shard_counts.values(), initial=0)
+    layout = local_table(
+        spark,
+        [(*key, shards, offset) for (key, shards), offset in zip(shard_counts.items(), offsets)],
+        "dataset string, role string, shards int, shards_before int",
+    )
+    total = sum(shard_counts.values())
+    shard_bytes = network.shard_size * network.inputs(np.zeros((1, length, len(CHANNELS)))).nbytes
+    partitions = min(total, max(spark.sparkContext.defaultParallelism, total * shard_bytes // _PARTITION_BYTES))
+    return (
+        examples.join(F.broadcast(layout), ["dataset", "role"])
+        .withColumn("shard", F.expr(f"int(pmod(xxhash64({settings.seed}, unit_nr, end_cycle), shards))"))
+        .selectExpr("shards_before + shard AS shard_id", "dataset", "role", "shard", "unit_nr", "end_cycle", "inputs", "rul_capped")
+        .repartitionById(partitions, "shard_id")
+        .groupBy("shard_id")
+        .applyInArrow(_pack, "dataset string, role string, shard int, examples binary")
+    )
+
+
+def _pack(shard: pa.Table) -> pa.Table:
+    ordered = shard.sort_by([("unit_nr", "ascending"), ("end_cycle", "ascending")])
+    examples = np.column_stack([to_tensor(ordered["inputs"]), to_tensor(ordered["rul_capped"]).astype(np.float32)])
+    return ordered.select(["dataset", "role", "shard"]).slice(0, 1).append_column("examples", pa.array([to_bytes(examples)]))

@@ -1,0 +1,160 @@
+"""Measuring predictions against the true remaining life."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions import errors
+from wearline.functions.numeric import all_finite, bin_start
+from wearline.functions.risk import ALERT_THRESHOLD
+from wearline.operators.labels import cap_rul
+from wearline.operators.ordering import SLICE, number_rows, running_sum, slice_by_range
+from wearline.operators.versions import keep_newest
+from wearline.schema import SERVICE_ENGINE, require_columns
+
+REQUIRED_COLUMNS = ("unit_number", "cycle", "predicted_rul", "actual_rul")
+ERROR_QUANTILES = {"error_p05": 0.05, "error_p50": 0.5, "error_p95": 0.95}
+# An engine's final window is its highest cycle; if that was written twice, the later row.
+_FINAL_ORDER = "struct(cycle, row_no)"
+_BINS_PER_SLICE = 65_536
+
+
+def with_error(predictions: DataFrame) -> DataFrame:
+    """The labelled predictions with their `error`, predicted minus actual."""
+    return predictions.where("actual_rul IS NOT NULL").selectExpr("*", "predicted_rul - actual_rul AS error")
+
+
+def usable_predictions(predictions: DataFrame) -> DataFrame:
+    """The rows of prediction files whose unit, cycle, prediction and label are all finite, with their `error`."""
+    require_columns(predictions.columns, REQUIRED_COLUMNS, "predictions")
+    complete = predictions.where("unit_number IS NOT NULL AND cycle IS NOT NULL")
+    return with_error(complete.where(all_finite("predicted_rul", "actual_rul")))
+
+
+def evaluation(scored: DataFrame, unit: str = "unit_nr") -> DataFrame:
+    """Per dataset: labelled windows, their engines, and MAE, RMSE and loss with every window weighing the same."""
+    return scored.groupBy("dataset").agg(
+        F.count("*").alias("samples"),
+        F.count_distinct(unit).alias("engines"),
+        errors.mae().alias("mae"),
+        errors.rmse().alias("rmse"),
+        errors.smooth_l1().alias("loss"),
+    )
+
+
+def summary(
+    scored: DataFrame, group: Sequence[str] = ("dataset",), unit: str = "unit_number", final_order: str = _FINAL_ORDER
+) -> DataFrame:
+    """MAE, RMSE and asymmetric score over all windows and over each engine's final one, in one pass."""
+    engines = scored.groupBy(unit, *group).agg(
+        F.count("*").alias("engine_windows"),
+        F.expr("sum(abs(error)) AS absolute"),
+        F.expr("sum(error * error) AS squared"),
+        errors.asymmetric_score().alias("score"),
+        F.expr(f"max_by(error, {final_order}) AS final_error"),
+    )
+    return engines.groupBy(*group).agg(
+        F.sum("engine_windows").alias("windows"),
+        F.count("*").alias("engines"),
+        F.expr("sum(absolute) / sum(engine_windows) AS window_mae"),
+        F.expr("sqrt(sum(squared) / sum(engine_windows)) AS window_rmse"),
+        F.sum("score").alias("window_score"),
+        errors.mae("final_error").alias("final_mae"),
+        errors.rmse("final_error").alias("final_rmse"),
+        errors.asymmetric_score("final_error").alias("final_score"),
+    )
+
+
+def engine_errors(usable: DataFrame) -> DataFrame:
+    """Error measures per engine, beside its final window."""
+    engines = usable.groupBy("unit_number", "dataset").agg(
+        F.count("*").alias("windows"),
+        F.avg("error").alias("mean_error"),
+        errors.mae().alias("mae"),
+        errors.rmse().alias("rmse"),
+        errors.smooth_l1().alias("loss"),
+        F.expr(
+            f"""max_by(struct(cycle AS final_cycle, predicted_rul AS final_predicted, actual_rul AS final_actual),
+                       {_FINAL_ORDER}) AS final"""
+        ),
+    )
+    return engines.select("dataset", "unit_number", "windows", "mean_error", "mae", "rmse", "loss", "final.*")
+
+
+def plot_grid(usable: DataFrame, cell: int = 5) -> DataFrame:
+    """Point counts on a grid of actual by predicted life, with each dataset's axis extent and errors."""
+    cells = usable.groupBy(
+        "dataset", bin_start("actual_rul", cell).alias("actual_from"), bin_start("predicted_rul", cell).alias("predicted_from")
+    ).agg(F.count("*").alias("points"))
+    captions = usable.groupBy("dataset").agg(
+        F.expr("max(greatest(actual_rul, predicted_rul)) AS axis_max"), errors.mae().alias("mae"), errors.rmse().alias("rmse")
+    )
+    return cells.join(captions, "dataset")
+
+
+def histogram(usable: DataFrame, width: int = 5) -> DataFrame:
+    """Windows per dataset and error bin, as a count, a share and a cumulative share. No outlier is cut."""
+    bins = usable.groupBy("dataset", bin_start("error", width).alias("error_from")).agg(F.count("*").alias("windows"))
+    sliced = bins.withColumn(SLICE, bin_start("error_from", width * _BINS_PER_SLICE))
+    return running_sum(sliced, ["dataset"], ["error_from"], "windows").selectExpr(
+        "dataset", "error_from", "windows", "windows / group_sum AS share", "running_sum / group_sum AS cumulative_share"
+    )
+
+
+def quantile_bands(usable: DataFrame, width: int = 10) -> DataFrame:
+    """Exact, linearly interpolated error quantiles for each range of predicted life.
+
+    Spark's `percentile` holds a whole group in one task's memory. Here a distributed sort numbers
+    the errors, and only the two neighbours of each quantile are aggregated.
+    """
+    band = ["dataset", "predicted_from"]
+    order = ["error", "row_no"]
+    banded = usable.select("dataset", bin_start("predicted_rul", width).alias("predicted_from"), *order)
+    ranked = number_rows(slice_by_range(banded, band, order), band, order)
+
+    def quantile(level: float) -> str:
+        place = f"({level}D * (group_size - 1))"
+        below, above = (f"max(IF(position - 1 = {side}({place}), error, NULL))" for side in ("floor", "ceil"))
+        return f"IF({below} = {above}, {below}, {below} + ({place} - floor({place})) * ({above} - {below}))"
+
+    bands = ranked.groupBy(*band, "group_size").agg(
+        *[F.expr(quantile(level)).alias(name) for name, level in ERROR_QUANTILES.items()]
+    )
+    return bands.withColumnRenamed("group_size", "windows")
+
+
+def alert_timing(usable: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Per engine: the cycle of its first alert, the cycle at which one was due, and how the two compare."""
+    engine = ["dataset", "unit_number"]
+    windows = keep_newest(usable.select(*engine, "cycle", "row_no", "predicted_rul", "actual_rul"), [*engine, "cycle"], "row_no")
+    alerting = f"IF(predicted_rul < {threshold}, cycle, NULL)"
+    timing = windows.groupBy(*engine).agg(
+        F.expr(f"min({alerting}) AS alert_cycle"),
+        F.expr(f"min_by(actual_rul, {alerting}) AS rul_at_alert"),
+        F.expr(f"min(IF(actual_rul < {threshold}, cycle, NULL)) AS due_cycle"),
+    )
+    return timing.selectExpr(
+        "*",
+        "due_cycle - alert_cycle AS lead_cycles",
+        """CASE WHEN due_cycle >= alert_cycle THEN 'in_time' WHEN due_cycle < alert_cycle THEN 'late'
+                WHEN due_cycle IS NOT NULL THEN 'missed' WHEN alert_cycle IS NOT NULL THEN 'unconfirmed'
+                ELSE 'quiet' END AS outcome""",
+    )
+
+
+def rank_versions(scores: DataFrame, sidecar: DataFrame, current_paths: Sequence[str]) -> DataFrame:
+    """Compare the model versions in a result of `score_latest` by their error on the labelled engines."""
+    labels = sidecar.select(*SERVICE_ENGINE, cap_rul().alias("actual_rul"))
+    best_first = Window.partitionBy("dataset").orderBy(F.round("mae", 6), F.desc("file_path"))
+    return (
+        with_error(scores.join(labels, list(SERVICE_ENGINE)))
+        .groupBy("file_path", "dataset")
+        .agg(
+            F.count("*").alias("engines"),
+            errors.mae().alias("mae"),
+            errors.rmse().alias("rmse"),
+            errors.asymmetric_score().alias("score"),
+        )
+        .withColumns({"is_current": F.col("file_path").isin(list(current_paths)), "mae_rank": F.row_number().over(best_first)})
+    )

@@ -1,0 +1,34 @@
+"""Broadcasts and collects that check the size of what they move."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Most rows of a few short fields that are sent to every executor (tens of megabytes).
+BROADCAST_ROWS = 500_000
+# Most models, and so most datasets, that one job fits or serves at a time.
+MAX_MODELS = 4096
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if they are few; otherwise leave them to a shuffle join."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a model-sized result whole, or fail if it has more than `limit` rows."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}; run the job on fewer datasets at a time")
+    return collected
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Model-sized values as a table that is part of the plan, so using it starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

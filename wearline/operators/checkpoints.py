@@ -1,0 +1,50 @@
+"""Checking the table of published models and choosing the one that serves each dataset."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import finite_sql
+from wearline.functions.vectors import array_of, usable_vector_sql
+from wearline.schema import CHANNELS, SENSORS, SETTINGS, TABLES, require_columns
+
+
+def _matrix_sql(name: str, rows: str, columns: int) -> str:
+    return f"{rows} >= 1 AND size({name}) = {rows} AND forall({name}, line -> {usable_vector_sql('line', columns)})"
+
+
+# What each field must satisfy. A field whose size depends on a faulty one is faulty too.
+_RULES = {
+    "bias": finite_sql("bias"),
+    "context_length": "context_length >= 1",
+    "n_regimes": "n_regimes >= 1",
+    "op_mean": usable_vector_sql("op_mean", len(SETTINGS)),
+    "op_std": usable_vector_sql("op_std", len(SETTINGS)),
+    "regime_centers": _matrix_sql("regime_centers", "n_regimes", len(SETTINGS)),
+    "sensor_means": _matrix_sql("sensor_means", "n_regimes", len(SENSORS)),
+    "sensor_stds": _matrix_sql("sensor_stds", "n_regimes", len(SENSORS)),
+    "weights": _matrix_sql("weights", "context_length", len(CHANNELS)),
+}
+
+
+def validate(checkpoints: DataFrame) -> DataFrame:
+    """Add `valid` and the sorted `faulty_fields`: missing, wrongly sized or not finite."""
+    require_columns(checkpoints.columns, TABLES["checkpoints"], "checkpoints")
+    faulty = F.array_compact(array_of(f"IF({rule}, NULL, '{name}')" for name, rule in sorted(_RULES.items())))
+    return checkpoints.withColumn("faulty_fields", faulty).withColumn("valid", F.expr("size(faulty_fields) = 0"))
+
+
+def current(checkpoints: DataFrame) -> DataFrame:
+    """Each dataset's valid checkpoint with the greatest run tag, then the greatest file path."""
+    newest_first = Window.partitionBy("dataset").orderBy(F.desc("run_tag"), F.desc("file_path"))
+    ranked = validate(checkpoints).where("valid").withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where("rank = 1").select(*checkpoints.columns)
+
+
+def serving_details(checkpoints: DataFrame) -> DataFrame:
+    """The current checkpoints, with the number of `versions` and of newer ones that are invalid."""
+    served = current(checkpoints).select("dataset", "file_path", "run_tag", "context_length", "n_regimes", "val_mae", "val_rmse")
+    return (
+        served.join(checkpoints.selectExpr("dataset", "run_tag AS other_tag"), "dataset")
+        .groupBy(*served.columns)
+        .agg(F.count("*").alias("versions"), F.expr("count_if(other_tag > run_tag) AS newer_invalid"))
+    )

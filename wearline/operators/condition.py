@@ -1,0 +1,143 @@
+"""How sensors behave over time: per engine, across the fleet, and against the training data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import deviation, mean, usable_scale
+from wearline.functions.vectors import array_of
+from wearline.operators.histories import BLOCK, cut_segments, earliest_readings
+from wearline.operators.labels import label_segments
+from wearline.operators.readings import in_service, per_sensor, run_to_failure, sensor_elements, sensors_of
+from wearline.schema import CYCLE, ENGINE, READING, RUL_CAP, SENSORS, SERVICE_ENGINE
+
+SMOOTHING_READINGS = 10
+BASELINE_READINGS = 20
+# A daily mean further than this many training deviations from the training mean has drifted.
+DRIFT_LIMIT = 1
+# Bin edges, in deviations, for the population stability index; and the count added to every bin.
+STABILITY_EDGES = (-2.5, -1.5, -0.5, 0.5, 1.5, 2.5)
+_PSEUDO_COUNT = 0.5
+SENSOR_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+# An estimated quantile is off by at most one in so many ranks.
+_QUANTILE_ACCURACY = 1000
+
+
+def trends(readings: DataFrame, sidecar: DataFrame, span: int = SMOOTHING_READINGS) -> DataFrame:
+    """Each in-service reading's sensors, raw and as a trailing mean, beside the remaining life."""
+    segments = label_segments(cut_segments(in_service(readings), span - 1), sidecar)
+    trailing = segments.window.rowsBetween(1 - span, 0)
+    return (
+        segments.ordered()
+        .withColumn("smoothed", F.array(*[F.expr(f"avg({sensor})").over(trailing) for sensor in sensor_elements()]))
+        .where("NOT lead_in")
+        .select(*SERVICE_ENGINE, CYCLE, F.col("position").alias("sequence_no"), "rul", sensors_of().alias("sensors"), "smoothed")
+    )
+
+
+def wear(normalized: DataFrame, baseline: int = BASELINE_READINGS, span: int = SMOOTHING_READINGS) -> DataFrame:
+    """Per reading, the mean distance of its sensors from the engine's early life, plain and smoothed."""
+    sensors = sensor_elements("features")
+    baselines = (
+        earliest_readings(normalized, baseline)
+        .groupBy(*ENGINE)
+        .agg(array_of(f"avg({sensor})" for sensor in sensors).alias("baseline"))
+    )
+    segments = cut_segments(normalized, span - 1)
+    distance = " + ".join(f"abs({sensor} - baseline[{index}])" for index, sensor in enumerate(sensors))
+    return (
+        segments.rows.join(segments.blocks.join(baselines, list(ENGINE)), [*ENGINE, BLOCK])
+        .selectExpr(*READING, BLOCK, "lead_in", f"({distance}) / {len(SENSORS)} AS health_index")
+        .withColumn("smoothed_index", F.avg("health_index").over(segments.window.rowsBetween(1 - span, 0)))
+        .where("NOT lead_in")
+        .drop(BLOCK, "lead_in")
+    )
+
+
+def degradation(labelled: DataFrame) -> DataFrame:
+    """Mean and deviation of each normalized sensor by capped remaining life, across the fleet.
+
+    Below the cap an engine has one reading per label, and if it reaches the cap it does so with
+    its first reading. Counting just those readings gives the engines without a distinct count.
+    """
+    point = ["dataset", "rul_capped"]
+    rows = labelled.where("rul_capped IS NOT NULL").selectExpr(
+        *point, "features", f"rul_capped < {RUL_CAP} OR {CYCLE} = first_cycle AS new_engine"
+    )
+    return (
+        per_sensor(rows, "features", [*point, "new_engine"])
+        .groupBy("dataset", "sensor_no", "rul_capped")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if("new_engine").alias("engines"),
+            mean("value").alias("mean"),
+            deviation("value").alias("std"),
+        )
+    )
+
+
+def daily_drift(normalized: DataFrame) -> DataFrame:
+    """Per day of receipt, how many training deviations each in-service sensor mean lies from training."""
+    baselines = (
+        per_sensor(run_to_failure(normalized), "features", ["dataset"])
+        .groupBy("dataset", "sensor_no")
+        .agg(mean("value").alias("train_mean"), usable_scale(deviation("value")).alias("train_std"))
+    )
+    received = in_service(normalized).withColumn("received_day", F.col("received_at").cast("date"))
+    days = (
+        per_sensor(received, "features", ["dataset", "received_day"])
+        .groupBy("dataset", "received_day", "sensor_no")
+        .agg(F.count("*").alias("readings"), mean("value").alias("day_mean"))
+    )
+    drifts = days.join(baselines, ["dataset", "sensor_no"]).selectExpr(*days.columns, "(day_mean - train_mean) / train_std AS drift")
+    return drifts.withColumn("drifted", F.abs("drift") > DRIFT_LIMIT)
+
+
+def stability_index(normalized: DataFrame) -> DataFrame:
+    """The population stability index (PSI) of each normalized sensor between training and service."""
+    bins = range(len(STABILITY_EDGES) + 1)
+    bin_of_value = F.expr(" + ".join(f"int(value >= {edge}D)" for edge in STABILITY_EDGES))
+    counts = (
+        per_sensor(normalized.where("split IN ('train', 'test')"), "features", ["dataset", "split"])
+        .groupBy("dataset", "sensor_no", "split", bin_of_value.alias("bin"))
+        .agg(F.count("*").alias("readings"))
+    )
+
+    def total(split: str) -> str:
+        return f"sum(IF(split = '{split}', readings, 0))"
+
+    def share(split: str, index: int) -> str:
+        in_bin = f"sum(IF(split = '{split}' AND bin = {index}, readings, 0))"
+        return f"(({in_bin} + {_PSEUDO_COUNT}D) / ({total(split)} + {_PSEUDO_COUNT * len(bins)}D))"
+
+    shares = [(share("test", index), share("train", index)) for index in bins]
+    return (
+        counts.groupBy("dataset", "sensor_no")
+        .agg(
+            F.expr(f"{total('train')} AS train_readings"),
+            F.expr(f"{total('test')} AS test_readings"),
+            F.expr(" + ".join(f"({test} - {train}) * ln({test} / {train})" for test, train in shares)).alias("psi"),
+        )
+        .where("train_readings > 0 AND test_readings > 0")
+    )
+
+
+def sensor_quantiles(assigned: DataFrame) -> DataFrame:
+    """Estimated quantiles of each raw sensor per dataset, split and regime, from mergeable sketches.
+
+    The sensors are sketched side by side and split into rows afterwards. That keeps the groups few
+    enough for Spark to aggregate them in a hash table instead of sorting the input.
+    """
+    group = ["dataset", "split", "operating_regime"]
+    levels = ", ".join(f"{level}D" for level in SENSOR_QUANTILES.values())
+    sketches = array_of(f"approx_percentile({sensor}, array({levels}), {_QUANTILE_ACCURACY})" for sensor in sensor_elements())
+    return (
+        assigned.groupBy(*group)
+        .agg(F.count("*").alias("readings"), sketches.alias("sensors"))
+        .selectExpr(*group, "readings", "posexplode(sensors) AS (index, quantiles)")
+        .selectExpr(
+            *group,
+            "index + 1 AS sensor_no",
+            "readings",
+            *[f"quantiles[{index}] AS {name}" for index, name in enumerate(SENSOR_QUANTILES)],
+        )
+    )

@@ -1,0 +1,122 @@
+"""Finding the likely cause of wear from the sensors that have moved most."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import deviation, mean, usable_scale
+from wearline.operators.histories import join_engine_facts, latest_readings
+from wearline.operators.readings import per_sensor
+from wearline.schema import CYCLE, SERVICE_ENGINE
+
+# The recent span is a quarter of the history, but between 5 and 20 readings.
+_MIN_RECENT, _MAX_RECENT, _RECENT_DIVISOR = 5, 20, 4
+_MIN_BASELINE_DEVIATION = 1e-6
+_TREND_WEIGHT = 0.5
+TOP_SENSORS = 3
+
+
+class Cause(NamedTuple):
+    """A failure hypothesis, the sensors that point to it, and the words to search manuals for."""
+
+    sensors: tuple[int, ...]
+    hypothesis: str
+    search_phrase: str
+
+
+# In order of precedence: the first cause that lists one of an engine's top sensors applies.
+CAUSES = (
+    Cause(
+        (2, 3, 4, 11),
+        "Suspected core-temperature or turbine-efficiency degradation",
+        "core temperature turbine efficiency degradation",
+    ),
+    Cause((7, 8, 9), "Suspected compressor pressure-performance degradation", "compressor pressure performance degradation"),
+    Cause((12, 13, 14), "Suspected fuel-flow or bypass-flow anomaly", "fuel flow bypass flow anomaly"),
+    Cause(
+        (15, 16, 17, 20, 21),
+        "Suspected rotational-speed or cooling-system degradation",
+        "rotational speed cooling system degradation",
+    ),
+)
+OTHER_CAUSE = Cause((), "Suspected multivariate engine-performance degradation", "multivariate engine degradation")
+
+
+def shift_scores(readings: DataFrame, engines: DataFrame | None = None) -> DataFrame:
+    """Score and rank how far each sensor of each in-service engine has left its earlier history.
+
+    The score is the change of the mean plus half the trend over the recent readings, both in
+    deviations of the baseline. `engines`, if given, limits the work to those engines.
+    """
+    spans = _spans(readings)
+    if engines is not None:
+        spans = spans.join(engines.select(*SERVICE_ENGINE), list(SERVICE_ENGINE), "left_semi")
+    sizes = [*SERVICE_ENGINE, "recent_rows"]
+    marked = join_engine_facts(readings.select(*SERVICE_ENGINE, CYCLE, "channels"), spans, SERVICE_ENGINE)
+    values = per_sensor(marked, "channels", [*sizes, CYCLE, "baseline_to", "recent_from", "recent_to"])
+    in_baseline = f"IF({CYCLE} <= baseline_to, value, NULL)"
+    scale = usable_scale(deviation(in_baseline), _MIN_BASELINE_DEVIATION)
+    shift = mean(f"IF({CYCLE} >= recent_from, value, NULL)") - mean(in_baseline)
+    trend = F.expr(f"max(IF({CYCLE} = recent_to, value, NULL)) - max(IF({CYCLE} = recent_from, value, NULL))")
+    by_score = Window.partitionBy(*SERVICE_ENGINE).orderBy(F.round("score", 6).desc(), "sensor_no")
+    return (
+        values.groupBy(*SERVICE_ENGINE, "sensor_no", "recent_rows")
+        .agg(
+            F.expr(f"count({in_baseline}) AS baseline_rows"),
+            (F.abs(shift) / scale).alias("shift_score"),
+            (F.abs(trend) / scale).alias("trend_score"),
+        )
+        .withColumn("score", F.expr(f"shift_score + {_TREND_WEIGHT}D * trend_score"))
+        .withColumn("sensor_rank", F.row_number().over(by_score))
+    )
+
+
+def _spans(readings: DataFrame) -> DataFrame:
+    """Per engine, where the baseline ends and the recent span lies. They overlap below ten readings.
+
+    The recent span stops growing at 80 readings, so the latest 80 cycles settle both.
+    """
+    latest = latest_readings(readings.select(*SERVICE_ENGINE, CYCLE), _MAX_RECENT * _RECENT_DIVISOR, SERVICE_ENGINE)
+    return (
+        latest.groupBy(*SERVICE_ENGINE)
+        .agg(F.expr(f"sort_array(collect_list({CYCLE}), false) AS cycles"), F.count("*").alias("seen"))
+        .withColumn("recent_rows", F.expr(f"least(seen, greatest({_MIN_RECENT}, seen DIV {_RECENT_DIVISOR}))"))
+        .selectExpr(
+            *SERVICE_ENGINE,
+            "recent_rows",
+            "cycles[0] AS recent_to",
+            "cycles[int(recent_rows) - 1] AS recent_from",
+            "cycles[int(least(recent_rows, seen - recent_rows))] AS baseline_to",
+        )
+    )
+
+
+def root_causes(scores: DataFrame) -> DataFrame:
+    """Per engine of `shift_scores`: `top_sensors`, `hypothesis`, `evidence` and a `query_text` for the manuals."""
+    top = (
+        scores.where(f"sensor_rank <= {TOP_SENSORS}")
+        .groupBy(*SERVICE_ENGINE)
+        .agg(F.expr("sort_array(collect_list(struct(sensor_rank, sensor_no, score))) AS top"))
+    )
+    names = F.expr("transform(top, sensor -> concat('sensor_', sensor.sensor_no))")
+    findings = F.expr(
+        "transform(top, sensor -> format_string('sensor_%d (anomaly score %.2f)', sensor.sensor_no, round(sensor.score, 6)))"
+    )
+    phrase = _by_cause(lambda cause: cause.search_phrase)
+    return top.select(
+        *SERVICE_ENGINE,
+        names.alias("top_sensors"),
+        _by_cause(lambda cause: cause.hypothesis).alias("hypothesis"),
+        F.array_join(findings, ", ").alias("evidence"),
+        F.format_string("turbofan maintenance manual %s evidence %s", phrase, F.array_join(names, ", ")).alias("query_text"),
+    )
+
+
+def _by_cause(text_of: Callable[[Cause], str]) -> Column:
+    text = F.lit(text_of(OTHER_CAUSE))
+    for cause in reversed(CAUSES):
+        points_to_it = F.expr(f"arrays_overlap(top.sensor_no, array({', '.join(map(str, cause.sensors))}))")
+        text = F.when(points_to_it, text_of(cause)).otherwise(text)
+    return text

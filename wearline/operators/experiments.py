@@ -1,0 +1,134 @@
+"""Reading the experiment log. Of entries logged more than once, the highest `entry_id` counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import all_finite, finite_or_null
+from wearline.functions.vectors import array_of
+from wearline.operators.ordering import earlier_minimum, number_rows, slice_by_counter, slice_by_range
+from wearline.operators.versions import keep_newest
+
+RUN = ("dataset", "run_id")
+EPOCH_METRICS = ("train_loss", "val_loss", "val_mae", "val_rmse", "learning_rate")
+PATIENCE_CHOICES = (5, 25)
+# A run has degraded if its test error exceeds the median of so many earlier runs by this factor.
+BASELINE_RUNS = 5
+DEGRADATION_FACTOR = 1.1
+_DEGRADATION_MARGIN = 1e-9
+
+# Orders epochs so that the least one has the lowest validation error and, among equals, came first.
+_CANDIDATE = "IF(val_mae IS NULL, NULL, struct(val_mae AS best_val_mae, epoch AS best_epoch))"
+
+
+def _logged_values(names: Sequence[str]) -> list[Column]:
+    """Aggregates: the last logged value of each name, null if it is absent or not finite."""
+    return [finite_or_null(f"max_by(entry_value, IF(entry_name = '{name}', entry_id, NULL))").alias(name) for name in names]
+
+
+def _epochs(run_log: DataFrame, metrics: Sequence[str] = EPOCH_METRICS) -> DataFrame:
+    entries = run_log.where(F.col("step").isNotNull() & F.col("entry_name").isin(list(metrics)))
+    return entries.groupBy(*RUN, F.expr("step + 1L AS epoch")).agg(*_logged_values(metrics))
+
+
+def curves(run_log: DataFrame) -> DataFrame:
+    """One row per run and epoch, with the best validation error so far and whether this epoch set it."""
+    epochs = _epochs(run_log)
+    return earlier_minimum(slice_by_counter(epochs, "epoch"), RUN, ["epoch"], "val_mae").selectExpr(
+        *epochs.columns,
+        "least(val_mae, earlier_minimum) AS best_val_mae",
+        "coalesce(val_mae < earlier_minimum, val_mae IS NOT NULL) AS improved",
+    )
+
+
+def replay_early_stopping(run_log: DataFrame, patiences: Sequence[int] = PATIENCE_CHOICES) -> DataFrame:
+    """Where each run would stop under each patience, and which epoch it would keep.
+
+    The epochs that fail to beat the same best epoch form a streak. A run stops in the first
+    streak that reaches the patience, so no loop over the epochs is needed.
+    """
+    epochs = _epochs(run_log).selectExpr(*RUN, "epoch", "val_mae", f"{_CANDIDATE} AS candidate")
+    in_streak = Window.partitionBy(*RUN, "earlier_minimum.best_epoch").orderBy("epoch")
+    stops = (
+        earlier_minimum(slice_by_counter(epochs, "epoch"), RUN, ["epoch"], "candidate")
+        .where("val_mae IS NULL OR val_mae >= earlier_minimum.best_val_mae")
+        .withColumn("patience", F.row_number().over(in_streak))
+        .where((F.col("patience") <= max(patiences)) & F.col("patience").isin(list(patiences)))
+        .groupBy(*RUN, "patience")
+        .agg(F.min("epoch").alias("stop_epoch"), F.min_by("earlier_minimum", "epoch").alias("best_at_stop"))
+    )
+    ends = (
+        epochs.groupBy(*RUN)
+        .agg(F.max("epoch").alias("end_epoch"), F.min("candidate").alias("best_at_end"))
+        .withColumn("patience", F.explode(array_of(map(str, patiences))))
+    )
+    outcomes = ends.join(stops, [*RUN, "patience"], "left").selectExpr(
+        *RUN,
+        "patience",
+        "stop_epoch IS NOT NULL AS stopped_early",
+        "coalesce(stop_epoch, end_epoch) AS last_epoch",
+        "IF(stop_epoch IS NULL, best_at_end, best_at_stop) AS best",
+    )
+    return outcomes.select("*", "best.best_epoch", "best.best_val_mae").drop("best")
+
+
+def run_summaries(run_log: DataFrame) -> DataFrame:
+    """Per run that logged parameters or a test: those values, its best epoch, and whether it `finished`."""
+    names = ["context_length", "lr", "test_mae", "test_rmse"]
+    logged = run_log.where(F.col("entry_name").isin(names)).groupBy(*RUN).agg(*_logged_values(names))
+    best = _epochs(run_log, ["val_mae"]).groupBy(*RUN).agg(F.expr(f"min({_CANDIDATE}) AS best")).select(*RUN, "best.*")
+    return logged.join(best, list(RUN), "left").withColumn("finished", F.expr("best_val_mae IS NOT NULL AND test_mae IS NOT NULL"))
+
+
+def best_runs(run_log: DataFrame) -> DataFrame:
+    """Each dataset's finished run with the lowest validation error. Test errors never decide."""
+    shown = "struct(run_id, best_epoch, best_val_mae, test_mae, test_rmse, context_length, lr)"
+    return (
+        run_summaries(run_log)
+        .where("finished")
+        .groupBy("dataset")
+        .agg(F.count("*").alias("finished_runs"), F.expr(f"min_by({shown}, struct(best_val_mae, run_id)) AS best"))
+        .select("dataset", "finished_runs", "best.*")
+    )
+
+
+def compare_configurations(run_log: DataFrame) -> DataFrame:
+    """Runs and their errors per dataset, lookback and learning rate."""
+    return (
+        run_summaries(run_log)
+        .where("context_length IS NOT NULL AND lr IS NOT NULL")
+        .groupBy("dataset", "context_length", "lr")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("finished").alias("finished_runs"),
+            F.expr("avg(best_val_mae) FILTER (WHERE finished) AS mean_val_mae"),
+            F.expr("min(best_val_mae) FILTER (WHERE finished) AS min_val_mae"),
+            F.expr("avg(test_mae) FILTER (WHERE finished) AS mean_test_mae"),
+        )
+    )
+
+
+def degraded_runs(run_log: DataFrame, baseline_runs: int = BASELINE_RUNS, factor: float = DEGRADATION_FACTOR) -> DataFrame:
+    """Compare each run's test error with the median of the runs that finished just before it.
+
+    Runs are numbered by a distributed sort, and each is then handed to the few positions after
+    it, so that a dataset's runs never have to meet in one task.
+    """
+    order = ["finished_at", "run_id"]
+    tests = run_log.where("entry_name = 'test_mae'").selectExpr(
+        *RUN, "entry_id", "logged_at AS finished_at", "entry_value AS test_mae"
+    )
+    runs = keep_newest(tests, RUN, "entry_id").where(all_finite("test_mae")).drop("entry_id")
+    median = "(get(earlier, int((size(earlier) - 1) DIV 2)) + get(earlier, int(size(earlier) DIV 2))) / 2"
+    return (
+        number_rows(slice_by_range(runs, ["dataset"], order), ["dataset"], order)
+        .withColumn("judged", F.expr(f"explode(sequence(position, least(position + {baseline_runs}, group_size)))"))
+        .groupBy("dataset", "judged")
+        .agg(
+            F.expr("max_by(struct(run_id, finished_at, test_mae), position) AS run"),
+            F.expr("sort_array(collect_list(IF(position < judged, test_mae, NULL))) AS earlier"),
+        )
+        .selectExpr("dataset", "run.*", f"{median} AS baseline_mae")
+        .withColumn("degraded", F.expr(f"coalesce(test_mae - {factor}D * baseline_mae > {_DEGRADATION_MARGIN}, false)"))
+    )

@@ -1,0 +1,40 @@
+"""Holding out whole engines for validation."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.operators.ordering import SLICE, number_rows
+from wearline.schema import ENGINE, SEED
+from wearline.sources.scratch import materialize
+
+VALIDATION_PERCENT = 20
+# The leading bits of an engine's draw cut its fleet into 4,096 evenly filled slices.
+_SLICE_BITS = 12
+
+
+def engine_sizes(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
+    """One row per engine with its number of `readings`; stored, because numbering engines reads it twice."""
+    return materialize(readings.groupBy(*engine).agg(F.count("*").alias("readings")))
+
+
+def assign_roles(
+    engines: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED, validation_percent: int = VALIDATION_PERCENT
+) -> DataFrame:
+    """Add a `role` to one row per engine: 'train', 'val' or 'test'. Other splits are dropped.
+
+    Of a fleet's train engines exactly `validation_percent`, rounded up, become 'val', but never
+    all of them. They are those with the lowest seeded hash, so the choice depends only on the set
+    of engines and gives each the same chance.
+    """
+    fleet = [name for name in engine if name != "unit_nr"]
+    drawn = (
+        engines.where("split IN ('train', 'test')")
+        .withColumn("draw", F.xxhash64(F.lit(seed), *engine))
+        .withColumn(SLICE, F.shiftright("draw", 64 - _SLICE_BITS))
+    )
+    held_out = f"least((group_size * {validation_percent} + 99) DIV 100, group_size - 1)"
+    return number_rows(drawn, fleet, ["draw", "unit_nr"]).selectExpr(
+        *engines.columns, f"IF(split = 'train' AND position <= {held_out}, 'val', split) AS role"
+    )

@@ -1,0 +1,72 @@
+"""The spares inventory: loads that replace its rows, and stock checks. Part ids compare exactly."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearline.operators.skew import lookup
+from wearline.operators.tool_calls import calls_to
+from wearline.operators.validation import lacking_values, with_values
+from wearline.operators.versions import keep_newest
+from wearline.schema import TABLES
+
+DEFAULT_MIN_STOCK = 10
+# Failure modes that mention the high pressure compressor need this spare.
+COMPRESSOR_MARK = "HPC"
+COMPRESSOR_BLADE = "HPC-BLADE-001"
+# Orders versions of an inventory row; a row that no load has touched has a null id and comes first.
+LOAD_ORDER = "struct(load_id)"
+
+_REQUIRED_IN_LOAD = ("part_id", "part_name", "quantity")
+
+
+def stock_status() -> Column:
+    """'ADEQUATE' if an inventory row's quantity reaches its minimum, else 'LOW'."""
+    return F.expr(f"IF(quantity >= coalesce(min_stock, {DEFAULT_MIN_STOCK}), 'ADEQUATE', 'LOW') AS stock_status")
+
+
+def opening_stock(spare_stock: DataFrame) -> DataFrame:
+    """Inventory rows in their stored form, before any load."""
+    return spare_stock.selectExpr(*TABLES["spare_stock"], "CAST(NULL AS bigint) AS load_id")
+
+
+def latest_loads(loads: DataFrame) -> DataFrame:
+    """Per part, the valid load with the highest id, as the inventory row that it stands for."""
+    rows = with_values(loads, _REQUIRED_IN_LOAD).fillna({"min_stock": DEFAULT_MIN_STOCK})
+    return keep_newest(rows.select(*TABLES["spare_stock"], "load_id"), ["part_id"], "load_id")
+
+
+def invalid_loads(loads: DataFrame) -> DataFrame:
+    """The loads that lack an id, a name or a quantity."""
+    return lacking_values(loads, _REQUIRED_IN_LOAD)
+
+
+def answer_stock_checks(tool_calls: DataFrame, spare_stock: DataFrame) -> DataFrame:
+    """Look up the part of every stock check."""
+    parts = spare_stock.fillna({"min_stock": DEFAULT_MIN_STOCK}).select(*TABLES["spare_stock"], stock_status())
+    calls = calls_to(tool_calls, "check_parts_inventory", "part_id")
+    return lookup(calls, parts, ["part_id"], spread_by=["call_id"]).selectExpr(
+        "call_id",
+        "part_id",
+        "stock_status IS NOT NULL AS found",
+        "part_name",
+        "quantity",
+        "min_stock",
+        "stock_status = 'ADEQUATE' AS in_stock",
+        "stock_status",
+        "IF(stock_status IS NULL, 'Part not found in inventory', NULL) AS message",
+    )
+
+
+def check_compressor_spares(orders: DataFrame, spare_stock: DataFrame) -> DataFrame:
+    """Keep the stored or proposed orders that concern the compressor and add the stock of its blades."""
+    blades = spare_stock.where(F.col("part_id") == COMPRESSOR_BLADE).select(F.struct("quantity", stock_status()))
+    return (
+        orders.where(F.col("failure_mode_id").rlike(f"(?i){COMPRESSOR_MARK}"))
+        .withColumn("blades", blades.scalar())
+        .selectExpr(
+            *orders.columns,
+            f"'{COMPRESSOR_BLADE}' AS part_id",
+            "blades.quantity",
+            "coalesce(blades.stock_status, 'NOT_FOUND') AS stock_status",
+        )
+    )

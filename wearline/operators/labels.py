@@ -1,0 +1,51 @@
+"""Remaining useful life (RUL) labels.
+
+A train engine failed at its last cycle. A test engine is still running; a sidecar table says how
+many cycles it had left after its last one. Without such a value, or in any other split, the
+label is null.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearline.operators.histories import BLOCK, Segments, block_of_reading, history_blocks
+from wearline.schema import CYCLE, ENGINE, RUL_CAP
+
+
+def cap_rul(rul: str = "rul", cap: int = RUL_CAP) -> Column:
+    """The label, at most `cap`; null stays null."""
+    return F.expr(f"IF({rul} > {cap}, {cap}, {rul})")
+
+
+def label_readings(
+    readings: DataFrame, sidecar: DataFrame, engine: Sequence[str] = ENGINE, facts: DataFrame | None = None
+) -> DataFrame:
+    """Add `rul`, `rul_capped` and the engine's `first_cycle`. The sidecar is keyed like `engine`, without the split.
+
+    `facts`, one row per engine, is joined in the same shuffle; engines that it lacks are dropped.
+    """
+    blocks = history_blocks(readings, engine)
+    if facts is not None:
+        blocks = blocks.join(facts, list(engine))
+    return _label(readings.select("*", block_of_reading()), blocks, sidecar, engine).drop(BLOCK)
+
+
+def label_segments(segments: Segments, sidecar: DataFrame | None = None) -> Segments:
+    """Add the same labels to segments, without another pass or shuffle. Train engines need no sidecar."""
+    return segments.transform(_label, segments.blocks, sidecar, segments.engine)
+
+
+def _label(rows: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine: Sequence[str]) -> DataFrame:
+    unit = [name for name in engine if name != "split"]
+    if sidecar is None:
+        ends = blocks.withColumn("cycles_left", F.lit(None))
+    else:
+        ends = blocks.join(sidecar.selectExpr(*unit, "rul AS cycles_left"), unit, "left")
+    return (
+        rows.join(ends, [*engine, BLOCK])
+        .withColumn("rul", F.expr(f"last_cycle - {CYCLE} + CASE split WHEN 'train' THEN 0 WHEN 'test' THEN cycles_left END"))
+        .withColumn("rul_capped", cap_rul())
+        .drop("last_cycle", "cycles_left")
+    )

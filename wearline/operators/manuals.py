@@ -1,0 +1,56 @@
+"""Maintenance manuals as search documents and as markdown."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.text import or_empty, strip
+from wearline.functions.vectors import is_usable_vector, unit_vector
+from wearline.operators.skew import lookup
+from wearline.operators.versions import keep_newest
+from wearline.sources.scratch import materialize
+
+EMBEDDING_SIZE = 64
+
+# A markdown manual is: "# ", title, blank line, "**ID:** ", id, blank line, content.
+_MARKDOWN_FORMAT = "# %s\n\n**ID:** %s\n\n%s"
+_MARKDOWN_PATTERN = r"(?s)\A# (.*?)\n\n\*\*ID:\*\* (.*?)\n\n(.*)\z"
+
+
+def doc_text() -> Column:
+    """The text that stands for a manual in a search: its title, a colon and its stripped content."""
+    return F.concat(or_empty("title"), F.lit(": "), strip(or_empty("content"))).alias("doc_text")
+
+
+def index_entries(manuals: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """Each entry's search text and, if its embedding is usable, that embedding at unit length."""
+    usable = is_usable_vector("embedding", size)
+    return manuals.select(
+        "*", doc_text(), usable.alias("indexed"), F.when(usable, unit_vector("embedding")).alias("unit_vector")
+    ).drop("embedding")
+
+
+def with_manual_fields(matches: DataFrame, fields: DataFrame, asker: Sequence[str]) -> DataFrame:
+    """Join `fields` to search results by `entry_no`. One popular manual may answer most searches."""
+    return lookup(materialize(matches), fields, ["entry_no"], spread_by=asker, how="inner")
+
+
+def to_markdown(manuals: DataFrame) -> DataFrame:
+    """One markdown document per manual id, from its latest entry. The text is not altered in any way."""
+    latest = keep_newest(manuals.select("id", "entry_no", "title", "content"), ["id"], "entry_no")
+    return latest.select(
+        "id",
+        "entry_no",
+        F.expr("concat(id, '.md') AS file_name"),
+        F.format_string(_MARKDOWN_FORMAT, or_empty("title"), "id", or_empty("content")).alias("markdown"),
+    )
+
+
+def from_markdown(documents: DataFrame) -> DataFrame:
+    """Parse `markdown` back into id, title and content; all three are null if it has another form."""
+
+    def part(group: int) -> Column:
+        return F.get(F.regexp_extract_all("markdown", F.lit(_MARKDOWN_PATTERN), group), 0)
+
+    return documents.select("file_name", part(2).alias("id"), part(1).alias("title"), part(3).alias("content"))

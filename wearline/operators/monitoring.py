@@ -1,0 +1,99 @@
+"""Watching the retraining jobs and their daily schedules.
+
+The bucket aggregations accept a stream as well as a table. Windows by job run over one row per
+calendar day, after the points have been aggregated, so a busy job costs them nothing.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.times import MILLISECONDS_PER_DAY, bucket_start
+
+ATTEMPT_BUCKET_MINUTES = 5
+TRIGGER_BUCKET_MINUTES = 1
+
+
+def _points(monitor_points: DataFrame, resource: str, metric: str) -> DataFrame:
+    return monitor_points.where(f"resource_type = '{resource}' AND metric_type = '{metric}' AND point_value IS NOT NULL")
+
+
+def _attempts(monitor_points: DataFrame, *columns: str) -> DataFrame:
+    """Counts of finished attempts, each point once. A point that is delivered twice is an identical row."""
+    points = _points(monitor_points, "run_job", "completed_task_attempt_count")
+    return points.select("point_id", "ts", "status", "point_value", *columns).distinct()
+
+
+def _triggers(monitor_points: DataFrame) -> DataFrame:
+    return _points(monitor_points, "cloud_scheduler_job", "last_job_run_time")
+
+
+def _bucket(minutes: int) -> Column:
+    return bucket_start("ts", minutes).alias("bucket_start")
+
+
+def _attempts_with(status: str) -> Column:
+    return F.expr(f"sum(IF(status = '{status}', point_value, 0)) AS {status}")
+
+
+def execution_counts(monitor_points: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
+    """Attempts per bucket and status, over all jobs. A null status counts as 'unknown'."""
+    by_status = _attempts(monitor_points).groupBy(_bucket(minutes), F.expr("coalesce(status, 'unknown') AS status"))
+    return by_status.agg(F.sum("point_value").alias("executions"))
+
+
+def job_health(monitor_points: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
+    """Per bucket: all, succeeded, failed and other attempts, and the success rate, null without attempts."""
+    return (
+        _attempts(monitor_points)
+        .groupBy(_bucket(minutes))
+        .agg(F.sum("point_value").alias("attempts"), _attempts_with("succeeded"), _attempts_with("failed"))
+        .selectExpr(
+            "*", "attempts - succeeded - failed AS other_attempts", "try_divide(100D * succeeded, attempts) AS success_percent"
+        )
+    )
+
+
+def last_triggers(monitor_points: DataFrame, minutes: int = TRIGGER_BUCKET_MINUTES) -> DataFrame:
+    """Per schedule and bucket, the greatest reported trigger time in milliseconds since 1970."""
+    return _triggers(monitor_points).groupBy("job_name", _bucket(minutes)).agg(F.max("point_value").alias("last_run_ms"))
+
+
+def failure_days(monitor_points: DataFrame) -> DataFrame:
+    """The days on which a job failed, whether it also succeeded, and for how many days in a row it has not."""
+    by_day = Window.partitionBy("job_name").orderBy("run_day")
+    continues_outage = (F.date_diff("run_day", F.lag("run_day").over(by_day)) == 1) & ~F.lag("recovered").over(by_day)
+    days = (
+        _attempts(monitor_points, "job_name")
+        .groupBy("job_name", F.col("ts").cast("date").alias("run_day"))
+        .agg(_attempts_with("failed"), _attempts_with("succeeded"))
+        .where("failed > 0")
+        .withColumn("recovered", F.col("succeeded") > 0)
+    )
+    return (
+        days.withColumn("outage_start", F.when(continues_outage, None).otherwise(F.col("run_day")))
+        .withColumn("down_since", F.max("outage_start").over(by_day))
+        .selectExpr(*days.columns, "IF(recovered, 0, date_diff(run_day, down_since) + 1) AS days_down")
+    )
+
+
+def missed_days(monitor_points: DataFrame) -> DataFrame:
+    """Stretches of days, from a schedule's first run to the newest measurement of any, without a trigger."""
+    triggers = _triggers(monitor_points)
+    horizon = triggers.selectExpr("unix_date(CAST(max(ts) AS date))").scalar()
+    next_run = F.lead("run_day").over(Window.partitionBy("job_name").orderBy("run_day"))
+    return (
+        triggers.where("point_value >= 0")
+        .selectExpr("job_name", f"point_value DIV {MILLISECONDS_PER_DAY} AS run_day")
+        .distinct()
+        .withColumn("horizon", horizon)
+        .where("run_day <= horizon")
+        .withColumn("last_day", F.coalesce(next_run - 1, F.col("horizon")))
+        .where("last_day > run_day")
+        .selectExpr(
+            "job_name",
+            "date_from_unix_date(int(run_day + 1)) AS first_missed",
+            "date_from_unix_date(int(last_day)) AS last_missed",
+            "int(last_day - run_day) AS missed_days",
+            "last_day = horizon AS ongoing",
+        )
+    )

@@ -1,0 +1,135 @@
+"""Turning raw channels into model inputs.
+
+Sensors depend far more on the operating condition than on wear. So the settings are standardized
+and matched to the nearest regime center, and each sensor is standardized within that regime.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import MIN_DEVIATION, deviation, mean, usable_scale
+from wearline.functions.vectors import array_of
+from wearline.operators.bounded import local_table
+from wearline.operators.readings import per_sensor
+from wearline.schema import SENSORS, SETTINGS, require_columns
+
+NORMALIZATION_SCHEMA = (
+    "op_mean array<double>, op_std array<double>, regime_centers array<array<double>>, "
+    "sensor_means array<array<double>>, sensor_stds array<array<double>>"
+)
+
+
+@dataclass(frozen=True, eq=False)
+class Normalization:
+    """The statistics of one dataset. Centers are in standardized settings; sensor rows go by regime."""
+
+    op_mean: np.ndarray
+    op_std: np.ndarray
+    regime_centers: np.ndarray
+    sensor_means: np.ndarray
+    sensor_stds: np.ndarray
+
+    @classmethod
+    def from_lists(cls, stored: Mapping) -> "Normalization":
+        """Build from nested lists, checking fields, sizes and values. Deviations near 0 become 1."""
+        names = [field.name for field in fields(cls)]
+        require_columns([name for name in stored if stored[name] is not None], names, "normalization statistics")
+        regimes = max(1, len(stored["regime_centers"]))
+        shapes = [(len(SETTINGS),)] * 2 + [(regimes, len(SETTINGS))] + [(regimes, len(SENSORS))] * 2
+        arrays = {name: _checked_array(name, stored[name], shape) for name, shape in zip(names, shapes)}
+        for name in ("op_std", "sensor_stds"):
+            arrays[name] = np.where(arrays[name] < MIN_DEVIATION, 1.0, arrays[name])
+        return cls(**arrays)
+
+    @classmethod
+    def identity(cls) -> "Normalization":
+        """One regime that leaves every value as it is."""
+        settings, sensors = np.zeros(len(SETTINGS)), np.zeros((1, len(SENSORS)))
+        return cls(settings, settings + 1, settings[None], sensors, sensors + 1)
+
+    def to_lists(self) -> dict[str, list]:
+        """The statistics as nested lists, for storage."""
+        return {name: values.tolist() for name, values in vars(self).items()}
+
+    def in_single_precision(self) -> "Normalization":
+        """Rounded so that the order in which a cluster happened to add numbers leaves no trace."""
+        return Normalization(**{name: values.astype(np.float32).astype(float) for name, values in vars(self).items()})
+
+
+def _checked_array(name: str, values, shape: tuple[int, ...]) -> np.ndarray:
+    problem = ValueError(f"{name} must hold {' x '.join(map(str, shape))} finite numbers")
+    try:
+        array = np.array(values, dtype=float)
+    except ValueError:
+        raise problem from None
+    if array.shape != shape or not np.isfinite(array).all():
+        raise problem
+    return array
+
+
+def normalization_table(spark: SparkSession, normalizations: Mapping[str, Normalization]) -> DataFrame:
+    """One row of statistics per dataset."""
+    rows = [(dataset, *statistics.to_lists().values()) for dataset, statistics in normalizations.items()]
+    return local_table(spark, rows, f"dataset string, {NORMALIZATION_SCHEMA}")
+
+
+def normalize(readings: DataFrame, normalizations: Mapping[str, Normalization], key: str = "dataset") -> DataFrame:
+    """Add `operating_regime`, its `squared_distance` and the 24 normalized `features`.
+
+    The `key` column chooses the statistics; readings without any are dropped. Among equally near
+    centers the first wins. The statistics are a few kilobytes each and are broadcast, so nothing is shuffled.
+    """
+    require_columns(readings.columns, [key, "channels"], "readings")
+    regimes = max((len(statistics.regime_centers) for statistics in normalizations.values()), default=1)
+    statistics = local_table(
+        readings.sparkSession,
+        [(name, *_by_regime(normalization, regimes)) for name, normalization in normalizations.items()],
+        f"{key} string, centers array<array<double>>, shifts array<array<double>>, scales array<array<double>>",
+    )
+    axes = range(len(SETTINGS))
+    standardized = [f"(channels[{axis}] - shifts[0][{axis}]) / scales[0][{axis}] AS z{axis}" for axis in axes]
+    distances = array_of(
+        " + ".join(f"pow(z{axis} - centers[{regime}][{axis}], 2)" for axis in axes) for regime in range(regimes)
+    )
+    features = """zip_with(zip_with(channels, shifts[operating_regime], (value, shift) -> value - shift),
+                           scales[operating_regime], (value, scale) -> value / scale)"""
+    return (
+        readings.join(F.broadcast(statistics), key)
+        .selectExpr("*", *standardized)
+        .withColumn("distances", distances)
+        .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS operating_regime")
+        .selectExpr(
+            *readings.columns, "operating_regime", "array_min(distances) AS squared_distance", f"{features} AS features"
+        )
+    )
+
+
+def _by_regime(statistics: Normalization, regimes: int) -> tuple[list, list, list]:
+    """Centers, padded with copies of the first, which never win a tie; and 24 shifts and scales per regime."""
+    centers = statistics.regime_centers.tolist()
+    shifts = [[*statistics.op_mean, *means] for means in statistics.sensor_means]
+    scales = [[*statistics.op_std, *stds] for stds in statistics.sensor_stds]
+    return centers + centers[:1] * (regimes - len(centers)), shifts, scales
+
+
+def setting_statistics(readings: DataFrame) -> DataFrame:
+    """Per dataset and setting: the number of readings, the mean and the usable deviation."""
+    pairs = ", ".join(f"'{name}', channels[{index}]" for index, name in enumerate(SETTINGS))
+    values = readings.selectExpr("dataset", f"stack({len(SETTINGS)}, {pairs}) AS (setting, value)")
+    return _moments(values, "dataset", "setting")
+
+
+def sensor_statistics(assigned: DataFrame) -> DataFrame:
+    """The same for the raw sensors, per dataset, `operating_regime` and sensor."""
+    regime = ["dataset", "operating_regime"]
+    return _moments(per_sensor(assigned, "channels", regime), *regime, "sensor_no")
+
+
+def _moments(values: DataFrame, *group: str) -> DataFrame:
+    return values.groupBy(*group).agg(
+        F.count("*").alias("readings"), mean("value").alias("mean"), usable_scale(deviation("value")).alias("std")
+    )

@@ -1,0 +1,100 @@
+"""Row numbers and running aggregates over groups that are too large for one task.
+
+A plain window sorts a whole group in one task. Here the rows carry a `slice` column that cuts
+each group into ranges of the sort order. Slices are processed side by side, and only their
+totals, one row per slice, are accumulated along the group.
+"""
+
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.sources.scratch import materialize
+
+SLICE = "slice"
+
+
+def slice_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add evenly filled slices for any distribution of keys.
+
+    Spark samples the range bounds anew for each evaluation, so the outcome is stored.
+    """
+    return materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def slice_by_counter(rows: DataFrame, counter: str) -> DataFrame:
+    """Add slices of at most 65,536 rows for a counter, such as a line number, that is unique in its group."""
+    return rows.withColumn(SLICE, F.shiftright(counter, 16))
+
+
+def number_rows(sliced: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`."""
+    slices = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(*group, SLICE)
+        .count()
+        .select(
+            *group,
+            SLICE,
+            (F.sum("count").over(slices.orderBy(SLICE)) - F.col("count")).alias("rows_before"),
+            F.sum("count").over(slices).alias("group_size"),
+        )
+    )
+    return (
+        sliced.join(offsets, [*group, SLICE])
+        .withColumn("position", F.col("rows_before") + _number_in_slice(group, order))
+        .drop("rows_before", SLICE)
+    )
+
+
+def number_all_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` in the whole table, from 1. One count per partition is collected."""
+    sliced = slice_by_range(rows, [], order)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    offsets = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
+    return sliced.withColumn("position", rows_before + _number_in_slice([], order)).drop(SLICE)
+
+
+def running_sum(sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add the `running_sum` of a column up to and including each row, and its `group_sum`."""
+    slices = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(*group, SLICE)
+        .agg(F.sum(value).alias("total"))
+        .select(
+            *group,
+            SLICE,
+            (F.sum("total").over(slices.orderBy(SLICE)) - F.col("total")).alias("sum_before"),
+            F.sum("total").over(slices).alias("group_sum"),
+        )
+    )
+    in_slice = F.sum(value).over(Window.partitionBy(*group, SLICE).orderBy(*order))
+    return (
+        sliced.join(offsets, [*group, SLICE])
+        .withColumn("running_sum", F.col("sum_before") + in_slice)
+        .drop("sum_before", SLICE)
+    )
+
+
+def earlier_minimum(sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add `earlier_minimum`: the least non-null value among the group's earlier rows, if any."""
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*before)
+    carried = (
+        sliced.groupBy(*group, SLICE)
+        .agg(F.min(value).alias("least"))
+        .select(*group, SLICE, F.min("least").over(earlier_slices).alias("carried"))
+    )
+    in_slice = F.min(value).over(Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(*before))
+    return (
+        sliced.join(carried, [*group, SLICE])
+        .withColumn("earlier_minimum", F.least("carried", in_slice))
+        .drop("carried", SLICE)
+    )
+
+
+def _number_in_slice(group: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*group, SLICE).orderBy(*order))

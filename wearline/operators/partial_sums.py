@@ -1,0 +1,69 @@
+"""Repeated passes over a table that each add up a few arrays: the inner loop of model fitting."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from wearline.functions.tensors import from_bytes, to_bytes
+
+Measure = Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]]
+SumByKey = Callable[[Measure], dict[str, np.ndarray]]
+
+# Partial sums are combined on executors, 32 at a time, until at most this much is left to collect.
+_COLLECT_BYTES = 16 << 20
+_FAN_IN = 32
+_PARTIALS = "slot int, key string, total binary"
+
+
+@contextmanager
+def repeated_sums(rows: DataFrame, result_values: int) -> Iterator[SumByKey]:
+    """Cache `rows` and provide a function that sums a measure over all of them.
+
+    A measure turns an Arrow batch into pairs of a key and an array; arrays with equal keys are
+    added in double precision. `result_values` is roughly how many numbers the whole result has.
+    The cache only saves time: partitions of a lost executor are computed again.
+    """
+    cached = rows.persist()
+    try:
+        tasks = cached.rdd.getNumPartitions()
+        yield lambda measure: _sum_by_key(cached, measure, tasks, 8 * result_values)
+    finally:
+        cached.unpersist()
+
+
+def _sum_by_key(rows: DataFrame, measure: Measure, tasks: int, result_bytes: int) -> dict[str, np.ndarray]:
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = TaskContext.get().partitionId()
+        return _as_batches(_add(((slot, key), term) for batch in batches for key, term in measure(batch)))
+
+    partials, slots = rows.mapInArrow(sum_task, _PARTIALS), tasks
+    while slots > 1 and slots * result_bytes > _COLLECT_BYTES:
+        partials = partials.selectExpr(f"int(slot DIV {_FAN_IN}) AS slot", "key", "total")
+        partials = partials.repartition(slots, "slot", "key").mapInArrow(_combine, _PARTIALS)
+        slots = math.ceil(slots / _FAN_IN)
+    return _add((row.key, from_bytes(row.total)) for row in partials.collect())
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    partials = (row for batch in batches for row in batch.to_pylist())
+    return _as_batches(_add(((row["slot"], row["key"]), from_bytes(row["total"])) for row in partials))
+
+
+def _add(terms: Iterable[tuple[object, np.ndarray]]) -> dict:
+    totals = {}
+    for key, term in terms:
+        if key in totals:
+            totals[key] += term
+        else:
+            totals[key] = term.astype(np.float64)
+    return totals
+
+
+def _as_batches(totals: dict[tuple[int, str], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for (slot, key), total in totals.items():
+        yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "key": [key], "total": [to_bytes(total)]})

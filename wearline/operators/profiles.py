@@ -1,0 +1,116 @@
+"""Profiles of telemetry as it was received, repeats and incomplete rows included."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import all_finite
+from wearline.functions.vectors import array_of
+from wearline.operators.ordering import number_rows, slice_by_range
+from wearline.operators.readings import is_complete
+from wearline.schema import CHANNELS, CYCLE, ENGINE, SETTINGS
+
+FLEET = ("dataset", "split")
+# 2^15 registers give distinct counts a standard error of about 0.6%.
+_SKETCH_BITS = 15
+
+
+def setting_columns(columns: Sequence[str]) -> list[str]:
+    """The columns whose name suggests an operating setting."""
+    return [name for name in columns if "setting" in name.lower() or "op" in name.lower()]
+
+
+def _floating(telemetry: DataFrame) -> set[str]:
+    return {name for name, data_type in telemetry.dtypes if data_type in ("double", "float")}
+
+
+def distinct_conditions(telemetry: DataFrame, group: Sequence[str] = FLEET) -> DataFrame:
+    """The distinct combinations of settings per group, with NaN read as null."""
+    floating = _floating(telemetry)
+    settings = [f"nanvl(`{name}`, NULL) AS `{name}`" if name in floating else f"`{name}`" for name in setting_columns(telemetry.columns)]
+    return telemetry.selectExpr(*group, *settings).distinct()
+
+
+def fleet_profile(telemetry: DataFrame) -> DataFrame:
+    """Per dataset and split: rows, engines, channel columns, distinct conditions and null or NaN cells."""
+    floating = _floating(telemetry)
+    missing = [f"count_if(`{name}` IS NULL{f' OR isnan(`{name}`)' if name in floating else ''})" for name in telemetry.columns]
+    sizes = (
+        telemetry.groupBy(*ENGINE)
+        .agg(F.count("*").alias("rows"), F.expr(" + ".join(missing)).alias("missing"))
+        .groupBy(*FLEET)
+        .agg(F.sum("rows").alias("row_count"), F.count("unit_nr").alias("engines"), F.sum("missing").alias("missing_values"))
+    )
+    conditions = distinct_conditions(telemetry).groupBy(*FLEET).agg(F.count("*").alias("distinct_conditions"))
+    return sizes.join(conditions, list(FLEET)).select(
+        *FLEET,
+        "row_count",
+        "engines",
+        F.lit(setting_columns(telemetry.columns)).alias("setting_columns"),
+        F.lit(sum(name.startswith("sensor_") for name in telemetry.columns)).alias("sensor_columns"),
+        "distinct_conditions",
+        "missing_values",
+    )
+
+
+def first_per_dataset(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """A few rows of each dataset, for display."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy(*order)))
+    return ranked.where(f"rank <= {count}").orderBy("dataset", "rank").drop("rank")
+
+
+def missing_cells(telemetry: DataFrame) -> DataFrame:
+    """Null, NaN and infinite cells per dataset, split and column.
+
+    Complete rows, the great majority, are only counted; the others are taken apart cell by cell.
+    """
+    columns = ["unit_nr", CYCLE, *CHANNELS]
+    names = array_of(f"'{name}'" for name in columns)
+    cells = telemetry.where(~is_complete()).select(
+        *FLEET, F.posexplode(array_of(f"double({name})" for name in columns)).alias("index", "value")
+    )
+    faults = cells.groupBy(*FLEET, "index").agg(
+        F.expr("count_if(value IS NULL) AS null_count"),
+        F.expr("count_if(isnan(value)) AS nan_count"),
+        F.expr("count_if(abs(value) = double('inf')) AS infinite_count"),
+    )
+    counts = ["null_count", "nan_count", "infinite_count"]
+    return (
+        telemetry.groupBy(*FLEET)
+        .agg(F.count("*").alias("row_count"))
+        .select("*", F.posexplode(names).alias("index", "column_name"))
+        .join(faults, [*FLEET, "index"], "left")
+        .fillna(0, counts)
+        .selectExpr(*FLEET, "column_name", "row_count", *counts, "(null_count + nan_count) / row_count AS missing_share")
+    )
+
+
+def estimated_conditions(telemetry: DataFrame) -> DataFrame:
+    """Distinct setting triples and engines, estimated by HyperLogLog in one pass with no shuffle of rows."""
+    triple = f"xxhash64({', '.join(f'{name} + 0D' for name in SETTINGS)})"
+    return (
+        telemetry.where(all_finite(*SETTINGS))
+        .groupBy(*FLEET)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg({triple}, {_SKETCH_BITS})) AS conditions"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(unit_nr, {_SKETCH_BITS})) AS engines"),
+        )
+    )
+
+
+def engine_list(telemetry: DataFrame) -> DataFrame:
+    """Every engine that has sent anything, in order, with the extent and gaps of its clean history."""
+    cycles = telemetry.where("unit_nr IS NOT NULL").select(*ENGINE, F.when(is_complete(), F.col(CYCLE)).alias(CYCLE))
+    engines = cycles.groupBy(*ENGINE).agg(
+        F.count_distinct(CYCLE).alias("readings"), F.min(CYCLE).alias("first_cycle"), F.max(CYCLE).alias("latest_cycle")
+    )
+    return number_rows(slice_by_range(engines, FLEET, ["unit_nr"]), FLEET, ["unit_nr"]).selectExpr(
+        *ENGINE,
+        "position AS list_position",
+        "readings",
+        "first_cycle",
+        "latest_cycle",
+        "latest_cycle - first_cycle + 1 - readings AS missing_cycles",
+    )

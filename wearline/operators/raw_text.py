@@ -1,0 +1,139 @@
+"""Parsing the text files that test sites deliver.
+
+A delivery ("drop") holds, per dataset, `train_<dataset>.txt` and `test_<dataset>.txt` with 26
+blank-separated numbers per line (unit, cycle, 24 channels), and `RUL_<dataset>.txt`, whose n-th
+line is the true remaining life of test unit n. All functions take the deliveries line by line:
+`drop_id`, `file_name`, `line_no` and `line_text`.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.operators.ordering import number_rows, slice_by_counter
+from wearline.operators.versions import keep_newest
+from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE
+
+# Units count from 1 in every delivery, so the drop is part of an engine's name.
+DELIVERED_ENGINE = ("drop_id", *ENGINE)
+FILE = ("drop_id", "dataset", "source")
+
+_FIELDS = 2 + len(CHANNELS)
+# Possessive quantifiers keep matching linear on very long lines. Classes are ASCII only.
+_COUNT = r"\d{1,18}+"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_SENSOR_LINE = rf"\A\s*+{_COUNT}\s++{_COUNT}(?:\s++{_DECIMAL}){{{len(CHANNELS)}}}\s*+\z"
+_LABEL_LINE = r"\A\s*+(\d{1,9}+)\s*+\z"
+
+
+def _lines_of(raw_lines: DataFrame, *sources: str) -> DataFrame:
+    """The non-blank lines of the files `<source>_<dataset>.txt`."""
+    names = [f"{source}_{dataset}.txt" for source in sources for dataset in DATASETS]
+    return raw_lines.where(F.col("file_name").isin(names) & F.col("line_text").rlike(r"\S")).selectExpr(
+        "*",
+        "substring_index(file_name, '_', 1) AS source",
+        "substring_index(substring_index(file_name, '_', -1), '.', 1) AS dataset",
+    )
+
+
+def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
+    """Judge each sensor line and add its `status`: 'ok', 'field_count' or 'bad_value'.
+
+    Accepted lines also get `unit_nr`, `time_in_cycles` and `channels`. No line can fail the job.
+    """
+    tokenized = _lines_of(raw_lines, "train", "test").withColumns(
+        {
+            "tokens": F.regexp_extract_all("line_text", F.lit(r"\S+"), 0),
+            "well_formed": F.col("line_text").rlike(_SENSOR_LINE),
+        }
+    )
+    judged = tokenized.withColumn(
+        "numbers", F.expr(f"IF(well_formed, try_cast(slice(tokens, 3, {len(CHANNELS)}) AS array<double>), NULL)")
+    ).withColumn(
+        "status",
+        F.expr(
+            f"""CASE WHEN size(tokens) != {_FIELDS} THEN 'field_count'
+                     WHEN array_min(numbers) > double('-inf') AND array_max(numbers) < double('inf') THEN 'ok'
+                     ELSE 'bad_value' END"""
+        ),
+    )
+    return judged.selectExpr(
+        *FILE,
+        "file_name",
+        "line_no",
+        "line_text",
+        "status",
+        "IF(status = 'ok', try_cast(get(tokens, 0) AS bigint), NULL) AS unit_nr",
+        f"IF(status = 'ok', try_cast(get(tokens, 1) AS bigint), NULL) AS {CYCLE}",
+        "IF(status = 'ok', numbers, NULL) AS channels",
+    )
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The typed rows among parsed lines, repeated cycles included."""
+    return parsed.where("status = 'ok'").select(*FILE, "line_no", "unit_nr", CYCLE, "channels")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The other parsed lines, with their file, text and `reason`."""
+    return parsed.where("status != 'ok'").selectExpr(*FILE, "file_name", "line_no", "line_text", "status AS reason")
+
+
+def delivered_readings(parsed: DataFrame) -> DataFrame:
+    """One reading per delivered engine and cycle; the later line wins. The source file is the `split`."""
+    lines = accepted_lines(parsed).withColumnRenamed("source", "split")
+    return keep_newest(lines, [*DELIVERED_ENGINE, CYCLE], "line_no").drop("line_no")
+
+
+def parse_sidecar_lines(raw_lines: DataFrame) -> DataFrame:
+    """Turn true-life files into `unit_nr` and `rul`.
+
+    Blank lines take no position. An unreadable line gets a null `rul` but keeps its position,
+    so that later units do not shift.
+    """
+    lines = slice_by_counter(_lines_of(raw_lines, "RUL"), "line_no")
+    return number_rows(lines, ["drop_id", "dataset"], ["line_no"]).select(
+        "drop_id",
+        "dataset",
+        F.col("position").alias("unit_nr"),
+        "line_no",
+        F.regexp_extract("line_text", _LABEL_LINE, 1).try_cast("int").alias("rul"),
+    )
+
+
+def audit_deliveries(parsed: DataFrame, sidecar: DataFrame) -> DataFrame:
+    """Per drop and dataset: missing files, rejected lines, and how test engines and labels match up."""
+    rows = parsed.select(*FILE, "status", "unit_nr").unionByName(
+        sidecar.selectExpr("drop_id", "dataset", "'RUL' AS source", "unit_nr", "rul"), allowMissingColumns=True
+    )
+    units = rows.groupBy("drop_id", "dataset", "unit_nr").agg(
+        F.expr("count_if(status = 'ok') AS accepted"),
+        F.expr("count_if(status != 'ok') AS rejected"),
+        F.expr("any(source = 'RUL') AS in_sidecar"),
+        F.expr("any(source = 'test') AS in_test"),
+        F.expr("any(source = 'train') AS in_train"),
+        F.expr("any(source = 'test' AND status = 'ok') AS is_test_engine"),
+        F.expr("any(rul IS NOT NULL) AS labelled"),
+    )
+    audit = units.groupBy("drop_id", "dataset").agg(
+        F.expr(
+            """array_compact(array(IF(any(in_sidecar), NULL, 'RUL'), IF(any(in_test), NULL, 'test'),
+                                   IF(any(in_train), NULL, 'train'))) AS missing_files"""
+        ),
+        F.expr("sum(accepted) AS accepted_lines"),
+        F.expr("sum(rejected) AS rejected_lines"),
+        F.expr("count_if(is_test_engine) AS test_engines"),
+        F.expr("count_if(is_test_engine AND NOT labelled) AS unlabelled_engines"),
+        F.expr("count_if(in_sidecar AND NOT is_test_engine) AS surplus_labels"),
+    )
+    return audit.withColumn("ready", F.expr("size(missing_files) = 0 AND unlabelled_engines = 0"))
+
+
+def ingest_counts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per delivered file: accepted lines, rejected lines by reason, and engines."""
+    lines = accepted.select(*FILE, "unit_nr").unionByName(rejected.select(*FILE, "reason"), allowMissingColumns=True)
+    return lines.groupBy(*FILE).agg(
+        F.expr("count_if(reason IS NULL) AS accepted"),
+        F.expr("count_if(reason = 'field_count') AS field_count_errors"),
+        F.expr("count_if(reason = 'bad_value') AS bad_value_errors"),
+        F.expr("count(DISTINCT unit_nr) AS engines"),
+    )

@@ -1,0 +1,83 @@
+"""From received telemetry rows to readings: one complete row per engine and cycle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import finite_sql
+from wearline.functions.vectors import array_of
+from wearline.operators.versions import keep_newest
+from wearline.schema import CHANNELS, CYCLE, READING, SENSORS, SETTINGS, TABLES, require_columns
+
+# What each column must satisfy for a row to be complete.
+_RULES = {
+    "unit_nr": "unit_nr IS NOT NULL",
+    CYCLE: f"{CYCLE} IS NOT NULL",
+    **{name: finite_sql(name) for name in CHANNELS},
+}
+
+
+def is_complete() -> Column:
+    """Whether a telemetry row names its unit and cycle and has 24 finite channels; never null."""
+    return F.expr(f"({' AND '.join(_RULES.values())}) <=> true")
+
+
+def clean(telemetry: DataFrame) -> DataFrame:
+    """Keep the complete row with the highest `reading_id` per engine and cycle.
+
+    An incomplete correction never displaces a complete row. The 24 values become the array `channels`.
+    """
+    require_columns(telemetry.columns, TABLES["telemetry"], "telemetry")
+    complete = telemetry.where(is_complete())
+    packed = complete.select(*READING, "reading_id", "received_at", array_of(CHANNELS).alias("channels"))
+    return keep_newest(packed, READING, "reading_id")
+
+
+def incomplete_rows(telemetry: DataFrame) -> DataFrame:
+    """The rows that `clean` rejects, with their `offending_columns`."""
+    offending = array_of(f"IF({rule}, NULL, '{name}')" for name, rule in _RULES.items())
+    return telemetry.where(~is_complete()).withColumn("offending_columns", F.array_compact(offending))
+
+
+def in_service(rows: DataFrame) -> DataFrame:
+    """The rows of engines that are still running."""
+    return rows.where("split = 'test'")
+
+
+def run_to_failure(rows: DataFrame) -> DataFrame:
+    """The rows of engines whose history ends in failure; models learn from these."""
+    return rows.where("split = 'train'")
+
+
+def select_engines(rows: DataFrame, dataset: str, units: Sequence[int]) -> DataFrame:
+    """The rows of some engines of one dataset, whose name may be in any case. The filter reaches the scan."""
+    return rows.where((F.col("dataset") == dataset.upper()) & F.col("unit_nr").isin(list(units)))
+
+
+def named_channels(values: str = "channels") -> list[str]:
+    """SQL that spreads a channel array over 24 named columns."""
+    return [f"{values}[{index}] AS {name}" for index, name in enumerate(CHANNELS)]
+
+
+def settings_of(values: str = "channels") -> Column:
+    """The three operating settings of a channel array."""
+    return F.expr(f"slice({values}, 1, {len(SETTINGS)})")
+
+
+def sensors_of(values: str = "channels") -> Column:
+    """The 21 sensors of a channel array."""
+    return F.expr(f"slice({values}, {len(SETTINGS) + 1}, {len(SENSORS)})")
+
+
+def sensor_elements(values: str = "channels") -> list[str]:
+    """SQL for each of the 21 sensors of a channel array."""
+    return [f"{values}[{index}]" for index in range(len(SETTINGS), len(CHANNELS))]
+
+
+def per_sensor(rows: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
+    """One row per sensor of each input row: the `keep` columns, `sensor_no` from 1 and `value`."""
+    exploded = rows.selectExpr(*keep, f"posexplode({values}) AS (channel, value)")
+    return exploded.where(f"channel >= {len(SETTINGS)}").selectExpr(
+        *keep, f"channel - {len(SETTINGS) - 1} AS sensor_no", "value"
+    )

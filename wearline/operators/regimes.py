@@ -1,0 +1,240 @@
+"""Finding operating regimes by k-means on the standardized settings.
+
+All datasets and all random starts advance together, so one Spark job does a Lloyd iteration for
+every one of them. Fitting them one by one with Spark ML would take about eighty times as many jobs.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.tensors import rows_by_value, to_tensor
+from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
+from wearline.operators.normalization import Normalization, normalize, sensor_statistics, setting_statistics
+from wearline.operators.partial_sums import SumByKey, repeated_sums
+from wearline.operators.readings import named_channels
+from wearline.schema import SEED, SENSORS, SETTINGS
+from wearline.sources.scratch import materialize
+
+REGIMES = 6
+STARTS = 20
+# A start has converged once no center would move further than this, in standardized units.
+TOLERANCE = 0.02
+_MAX_ITERATIONS = 300
+# Distinct settings per dataset from which starting centers are drawn. Iterations use all readings.
+_SEEDING_POINTS = 1000
+_POINTS_PER_STEP = 512
+
+
+@dataclass(frozen=True, eq=False)
+class Regimes:
+    """A dataset's setting statistics and centers, with the readings and squared distance per center."""
+
+    op_mean: np.ndarray
+    op_std: np.ndarray
+    centers: np.ndarray
+    readings: np.ndarray
+    costs: np.ndarray
+
+    def without_sensor_scaling(self) -> Normalization:
+        """Statistics that assign these regimes and leave sensors as they are."""
+        zeros = np.zeros((len(self.centers), len(SENSORS)))
+        return Normalization(self.op_mean, self.op_std, self.centers, zeros, zeros + 1)
+
+
+def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = STARTS, seed: int = SEED) -> dict[str, Regimes]:
+    """Per dataset, the cheapest of `starts` k-means++ runs, with centers in ascending order.
+
+    A dataset with fewer distinct settings than `regimes` gets one center for each.
+    """
+    scalings = _setting_scalings(readings)
+    points = _distinct_settings(readings)
+    samples = _seeding_samples(points, scalings, seed)
+    moving = {dataset: _starting_centers(*sample, regimes, starts, seed) for dataset, sample in samples.items()}
+    converged = defaultdict(list)
+    with repeated_sums(points, len(moving) * starts * regimes * 5) as sum_by_key:
+        for iteration in range(1, _MAX_ITERATIONS + 1):
+            if not moving:
+                break
+            still_moving = defaultdict(list)
+            for dataset, totals in _assignment_totals(sum_by_key, scalings, moving).items():
+                scaling = scalings[dataset]
+                for centers, total in zip(moving[dataset], totals):
+                    means, counts = _means(centers, total), total[:, 0]
+                    settled = counts.all() and np.linalg.norm(means - centers, axis=1).max() <= TOLERANCE
+                    if settled or iteration == _MAX_ITERATIONS:
+                        converged[dataset].append(Regimes(scaling.op_mean, scaling.op_std, centers, counts, total[:, 1]))
+                    else:
+                        still_moving[dataset].append(_ascending(_revive_empty(means, counts, samples[dataset][0])))
+            moving = {dataset: np.array(centers) for dataset, centers in still_moving.items()}
+    return {dataset: min(runs, key=lambda run: np.float32(run.costs.sum())) for dataset, runs in sorted(converged.items())}
+
+
+def refine_regimes(readings: DataFrame, deployed: Mapping[str, Normalization], iterations: int) -> dict[str, Regimes]:
+    """Move deployed centers by a fixed number of Lloyd iterations, keeping their order.
+
+    A center without readings stays put. Counts and costs are those of the last assignment.
+    """
+    centers = {dataset: statistics.regime_centers[None] for dataset, statistics in deployed.items()}
+    totals = {}
+    with repeated_sums(_distinct_settings(readings), sum(2 * start.size for start in centers.values())) as sum_by_key:
+        for _ in range(iterations):
+            totals = _assignment_totals(sum_by_key, deployed, centers)
+            centers = {dataset: _means(centers[dataset], total) for dataset, total in totals.items()}
+    return {
+        dataset: Regimes(deployed[dataset].op_mean, deployed[dataset].op_std, centers[dataset][0], *total[0].T[:2])
+        for dataset, total in sorted(totals.items())
+    }
+
+
+def fit_normalization(readings: DataFrame, regimes: int = REGIMES, seed: int = SEED) -> dict[str, Normalization]:
+    """Fit setting statistics, regimes and the sensor statistics within them, per dataset."""
+    fitted = {dataset: found.without_sensor_scaling() for dataset, found in fit_regimes(readings, regimes, seed=seed).items()}
+    moments = sensor_statistics(normalize(readings, fitted))
+    for row in collect_at_most(moments, len(fitted) * regimes * len(SENSORS), "sensor statistics"):
+        fitted[row.dataset].sensor_means[row.operating_regime, row.sensor_no - 1] = row.mean
+        fitted[row.dataset].sensor_stds[row.operating_regime, row.sensor_no - 1] = row.std
+    return fitted
+
+
+def regime_table(spark: SparkSession, regimes: Mapping[str, Regimes]) -> DataFrame:
+    """One row per dataset and center."""
+    rows = [
+        (dataset, index, center.tolist(), int(found.readings[index]), float(found.costs[index]))
+        for dataset, found in regimes.items()
+        for index, center in enumerate(found.centers)
+    ]
+    return local_table(spark, rows, "dataset string, regime_id int, center array<double>, readings bigint, cost double")
+
+
+def movement_table(spark: SparkSession, refined: Mapping[str, Regimes], deployed: Mapping[str, Normalization]) -> DataFrame:
+    """One row per dataset and refined center, with how far it has `moved` from the deployed one."""
+    rows = [
+        (dataset, index, center.tolist(), int(found.readings[index]), math.dist(center, deployed[dataset].regime_centers[index]))
+        for dataset, found in refined.items()
+        for index, center in enumerate(found.centers)
+    ]
+    return local_table(spark, rows, "dataset string, regime_id int, center array<double>, readings bigint, moved double")
+
+
+def _setting_scalings(readings: DataFrame) -> dict[str, Normalization]:
+    moments = defaultdict(list)
+    for row in sorted(collect_at_most(setting_statistics(readings), MAX_MODELS * len(SETTINGS), "setting statistics")):
+        moments[row.dataset].append((row.mean, row.std))
+    return {
+        dataset: replace(Normalization.identity(), op_mean=np.array(pairs)[:, 0], op_std=np.array(pairs)[:, 1])
+        for dataset, pairs in moments.items()
+    }
+
+
+def _distinct_settings(readings: DataFrame) -> DataFrame:
+    """Settings repeat a lot, so iterations run over the distinct ones, weighted by their readings."""
+    settings = readings.selectExpr("dataset", *named_channels()[: len(SETTINGS)])
+    return materialize(settings.groupBy("dataset", *SETTINGS).agg(F.count("*").alias("readings")))
+
+
+def _assignment_totals(
+    sum_by_key: SumByKey, scalings: Mapping[str, Normalization], centers: Mapping[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """One pass over all points: `_totals` for every dataset's starts."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        settings = np.column_stack([to_tensor(batch[name]) for name in SETTINGS])
+        weights = to_tensor(batch["readings"])
+        for dataset, rows in rows_by_value(batch["dataset"]):
+            if dataset in centers:
+                for step in np.array_split(rows, len(rows) // _POINTS_PER_STEP + 1):
+                    points = (settings[step] - scalings[dataset].op_mean) / scalings[dataset].op_std
+                    yield dataset, _totals(points, weights[step], centers[dataset])
+
+    return sum_by_key(measure)
+
+
+def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For centers of shape ... x 3, the distances to all points, of shape ... x points."""
+    return sum((centers[..., axis, None] - points[:, axis]) ** 2 for axis in range(len(SETTINGS)))
+
+
+def _totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Per start and center, over the points nearest to it: weight, squared distance and coordinates."""
+    starts, regimes, _ = centers.shape
+    distances = _squared_distances(points, centers)
+    cells = (distances.argmin(axis=1) + regimes * np.arange(starts)[:, None]).ravel()
+    terms = np.broadcast_arrays(1.0, distances.min(axis=1), *points.T)
+    sums = [np.bincount(cells, (term * weights).ravel(), starts * regimes) for term in terms]
+    return np.stack(sums, axis=-1).reshape(starts, regimes, -1)
+
+
+def _means(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    weights = totals[..., :1]
+    return np.divide(totals[..., 2:], weights, out=centers.copy(), where=weights > 0)
+
+
+def _ascending(centers: np.ndarray) -> np.ndarray:
+    """Sort by coordinates, rounded so that summation noise cannot decide between equal ones."""
+    centers = centers.round(10)
+    return centers[np.lexsort(centers.T[::-1])]
+
+
+def _revive_empty(centers: np.ndarray, counts: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Move each center without readings to the point that is furthest from all centers."""
+    for index in np.flatnonzero(counts == 0):
+        centers[index] = points[_squared_distances(points, centers).min(axis=0).argmax()]
+    return centers
+
+
+def _seeding_samples(
+    points: DataFrame, scalings: Mapping[str, Normalization], seed: int
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per dataset, standardized points and weights that stand in for all readings.
+
+    This is priority sampling with the importance of lightweight coresets (Bachem, Lucic and Krause,
+    2018): frequent and far-off points are the most likely to be kept, so rare regimes are not missed.
+    """
+    scaling_table = local_table(
+        points.sparkSession,
+        [(dataset, scaling.op_mean, scaling.op_std) for dataset, scaling in scalings.items()],
+        "dataset string, op_mean array<double>, op_std array<double>",
+    )
+    coordinates = [f"({name} - op_mean[{axis}]) / op_std[{axis}]" for axis, name in enumerate(SETTINGS)]
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, {', '.join(SETTINGS)}), 11) + 1) / pow(2, 53)"
+    by_priority = Window.partitionBy("dataset").orderBy(F.desc("priority"))
+    sample = (
+        points.join(F.broadcast(scaling_table), "dataset")
+        .selectExpr("*", f"readings * (3 + {' + '.join(f'pow({value}, 2)' for value in coordinates)}) AS importance")
+        .selectExpr(
+            "dataset", f"array({', '.join(coordinates)}) AS point", "readings", "importance", f"importance / ({uniform}) AS priority"
+        )
+        .withColumn("rank", F.row_number().over(by_priority))
+        .where(f"rank <= {_SEEDING_POINTS}")
+        .toArrow()
+        .sort_by("rank")
+    )
+    samples = {}
+    for dataset, indices in rows_by_value(sample["dataset"].combine_chunks()):
+        rows = sample.take(indices)
+        cutoff = to_tensor(rows["priority"]).min() if rows.num_rows == _SEEDING_POINTS else 0.0
+        weights = to_tensor(rows["readings"]) * np.maximum(1.0, cutoff / to_tensor(rows["importance"]))
+        samples[dataset] = to_tensor(rows["point"]), weights
+    return samples
+
+
+def _starting_centers(points: np.ndarray, weights: np.ndarray, regimes: int, starts: int, seed: int) -> np.ndarray:
+    """Draw k-means++ centers from the sample and settle them on it, which saves passes over the table."""
+    random = np.random.default_rng(seed)
+    centers = np.empty((starts, min(regimes, len(np.unique(points.round(10), axis=0))), len(SETTINGS)))
+    for start in centers:
+        for index in range(len(start)):
+            chances = weights * _squared_distances(points, start[:index]).min(axis=0) if index else weights
+            start[index] = points[random.choice(len(points), p=chances / chances.sum())]
+    for _ in range(_MAX_ITERATIONS):
+        previous, centers = centers, _means(centers, _totals(points, weights, centers))
+        if np.array_equal(previous, centers):
+            break
+    return np.unique([_ascending(start) for start in centers], axis=0)

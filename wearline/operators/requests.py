@@ -1,0 +1,140 @@
+"""Answering batches of requests about engines. A bad request gets a status and fails alone."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import finite_or_null
+from wearline.functions.risk import ALERT_THRESHOLD, order_priority, risk_band, threshold_reason
+from wearline.models.base import RulModel
+from wearline.operators.diagnosis import root_causes, shift_scores
+from wearline.operators.histories import latest_readings_to_depth
+from wearline.operators.readings import sensors_of, settings_of
+from wearline.operators.scoring import score_latest
+from wearline.operators.skew import lookup
+from wearline.operators.tool_calls import calls_to
+from wearline.schema import CHANNELS, CYCLE, DATASETS, SENSORS, SERVICE_ENGINE, SETTINGS
+from wearline.sources.scratch import materialize
+
+DEFAULT_DATASET = DATASETS[0]
+DEFAULT_CYCLES = 36
+SUGGESTED_ENGINES = 10
+
+
+def _engine_calls(tool_calls: DataFrame, tool: str, argument: str) -> DataFrame:
+    return calls_to(tool_calls, tool, "dataset", "engine_id", argument).selectExpr(
+        "call_id", f"upper(coalesce(dataset, '{DEFAULT_DATASET}')) AS dataset", "engine_id AS unit_nr", argument
+    )
+
+
+def _unsupported_dataset() -> Column:
+    return F.when(~F.col("dataset").isin(list(DATASETS)), "unsupported_dataset")
+
+
+def answer_triage(tool_calls: DataFrame, readings: DataFrame, models: Sequence[RulModel]) -> DataFrame:
+    """Triage one engine per call, under the call's own threshold.
+
+    However often an engine is asked for, it is scored once and diagnosed at most once.
+    """
+    engine = list(SERVICE_ENGINE)
+    rul, threshold = F.col("predicted_rul"), F.col("threshold")
+    calls = _engine_calls(tool_calls, "triage", "rul_threshold").withColumn(
+        "threshold", F.coalesce(finite_or_null("rul_threshold"), F.lit(float(ALERT_THRESHOLD)))
+    )
+    served = [model for model in models if model.dataset in DATASETS]
+    scores = materialize(score_latest(readings, served).select(*engine, "predicted_rul"))
+    flagged = scores.join(calls.groupBy(*engine).agg(F.max(threshold).alias("threshold")), engine).where(rul < threshold)
+    findings = scores.join(root_causes(shift_scores(readings, flagged)).select(*engine, "hypothesis"), engine, "left")
+    status = (
+        _unsupported_dataset()
+        .when(~F.col("dataset").isin([model.dataset for model in served]), "no_model")
+        .when(rul.isNull(), "engine_not_found")
+        .otherwise("ok")
+    )
+    return (
+        lookup(calls, findings, engine, spread_by=["call_id"])
+        .join(F.broadcast(_lowest_units(scores)), "dataset", "left")
+        .withColumns({"status": status, "anomaly": rul < threshold})
+        .select(
+            "call_id",
+            "dataset",
+            F.col("unit_nr").alias("engine_id"),
+            "status",
+            F.expr("IF(status = 'engine_not_found', coalesce(lowest_units, array()), NULL) AS available_engines"),
+            "predicted_rul",
+            "anomaly",
+            F.when(rul.isNotNull(), threshold_reason(rul, threshold)).alias("reason"),
+            risk_band(rul, threshold).alias("risk_band"),
+            F.expr("IF(anomaly, hypothesis, NULL) AS hypothesis"),
+            F.when(F.col("anomaly"), order_priority(rul)).alias("priority"),
+        )
+    )
+
+
+def _lowest_units(scores: DataFrame) -> DataFrame:
+    """Ten unit numbers for each of the at most four supported datasets."""
+    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("unit_nr")))
+    lowest = ranked.where(f"rank <= {SUGGESTED_ENGINES}")
+    return lowest.groupBy("dataset").agg(F.expr("sort_array(collect_list(unit_nr)) AS lowest_units"))
+
+
+def answer_latest_readings(tool_calls: DataFrame, readings: DataFrame) -> DataFrame:
+    """Give each call its engine's most recent cycles, oldest first.
+
+    No more readings are gathered for an engine than its largest single answer holds.
+    """
+    engine = list(SERVICE_ENGINE)
+    calls = _engine_calls(tool_calls, "get_latest_readings", "num_cycles").fillna({"num_cycles": DEFAULT_CYCLES})
+    answerable = calls.where(F.col("dataset").isin(list(DATASETS))).where("num_cycles >= 1 AND unit_nr IS NOT NULL")
+    questions = materialize(answerable.select(*engine, "num_cycles").distinct())
+    depths = questions.groupBy(*engine).agg(F.max("num_cycles").alias("depth"))
+    reading = F.struct(F.col(CYCLE).alias("cycle"), settings_of().alias("operating_settings"), sensors_of().alias("sensors"))
+    answers = (
+        latest_readings_to_depth(readings.select(*engine, CYCLE, "channels"), depths, engine)
+        .groupBy(*engine)
+        .agg(F.sort_array(F.collect_list(reading)).alias("held"), F.max(CYCLE).alias("latest_cycle"))
+        .join(questions, engine)
+        .withColumn("cycles_returned", F.expr("least(num_cycles, size(held))"))
+        .withColumn("readings", F.expr("slice(held, -cycles_returned, cycles_returned)"))
+        .drop("held")
+    )
+    status = (
+        _unsupported_dataset()
+        .when(F.col("num_cycles") < 1, "bad_request")
+        .when(F.col("latest_cycle").isNull(), "engine_not_found")
+        .otherwise("ok")
+    )
+    return lookup(calls, answers, [*engine, "num_cycles"], spread_by=["call_id"]).select(
+        "call_id",
+        "dataset",
+        F.col("unit_nr").alias("engine_id"),
+        status.alias("status"),
+        "cycles_returned",
+        "latest_cycle",
+        "readings",
+    )
+
+
+def reading_documents(answers: DataFrame) -> DataFrame:
+    """Restate `answer_latest_readings` as self-describing documents, with every value under its name."""
+
+    def listed(names: Sequence[str]) -> str:
+        return f"array({', '.join(map(repr, names))})"
+
+    named = f"""transform(readings, reading -> struct(
+        reading.cycle AS cycle,
+        map_from_arrays({listed(SETTINGS)}, reading.operating_settings) AS operating_settings,
+        map_from_arrays({listed(SENSORS)}, reading.sensors) AS sensors))"""
+    return answers.withColumn("readings", F.expr(named)).selectExpr(
+        "call_id",
+        "dataset",
+        "engine_id",
+        "status",
+        "cycles_returned AS num_cycles",
+        "latest_cycle",
+        f"{listed(CHANNELS)} AS feature_columns",
+        "readings",
+        "element_at(readings, -1).operating_settings AS latest_operating_settings",
+        "element_at(readings, -1).sensors AS latest_sensors",
+    )

@@ -1,0 +1,74 @@
+"""Searching manuals by their wording, with the cosine of TF-IDF vectors."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.text import words
+from wearline.operators.manuals import doc_text
+from wearline.operators.skew import lookup
+from wearline.operators.top_matches import answer_searches, best_per_tile, identify_queries, rank_matches
+from wearline.sources.scratch import materialize
+
+
+def word_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
+    """How often each lower-cased `word` occurs in each whole text."""
+    found = texts.select(*key, F.explode(words(text)).alias("word"))
+    return found.groupBy(*key, F.lower("word").alias("word")).agg(F.count("*").alias("occurrences"))
+
+
+def search_by_words(searches: DataFrame, manuals: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The exact `top_k` best manuals with a positive score for each search's `query_text`.
+
+    Joining queries to documents on the word would pair nearly all of them through common words.
+    Instead, each tile of documents becomes a small inverted index that returns only its best entries.
+    """
+    identified, queries = identify_queries(searches, "query_text")
+    in_documents = materialize(word_counts(manuals.select("entry_no", doc_text()), ["entry_no"], "doc_text"))
+    in_queries = materialize(word_counts(queries, ["query_id", "top_k"], "query_text"))
+    rarities = in_documents.groupBy("word").agg(F.expr(f"ln({manuals.count() + 1} / (count(*) + 1)) AS rarity"))
+    entries = _unit_vectors(in_documents, ["entry_no"], rarities)
+    probes = _unit_vectors(in_queries, ["query_id", "top_k"], rarities)
+    return answer_searches(identified, rank_matches(best_per_tile(probes, entries, _inverted_index, above=0.0)), asker, keep)
+
+
+def _unit_vectors(counts: DataFrame, key: Sequence[str], rarities: DataFrame) -> DataFrame:
+    """Per text, its weighted `terms` and their `length`. Texts with no weight at all are left out."""
+    weighted = lookup(counts, rarities.where("rarity > 0"), ["word"], spread_by=key, how="inner")
+    vectors = (
+        weighted.withColumn("weight", F.expr("occurrences * rarity"))
+        .groupBy(*key)
+        .agg(F.expr("sort_array(collect_list(struct(word, weight))) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length"))
+    )
+    return materialize(vectors.withColumn("cell", F.lit(0)))
+
+
+def _terms(texts: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For every term of the texts: the index of its text, its word, and its weight at unit length."""
+    terms = texts["terms"].combine_chunks()
+    owners, flat = pc.list_parent_indices(terms).to_numpy(), terms.flatten()
+    return owners, flat.field("word"), flat.field("weight").to_numpy() / texts["length"].to_numpy()[owners]
+
+
+def _inverted_index(documents: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    owners, document_words, weights = _terms(documents)
+    encoded = document_words.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    by_word = np.argsort(codes, kind="stable")
+    owners, weights = owners[by_word], weights[by_word]
+    bounds = [0, *np.bincount(codes).cumsum().tolist()]
+    postings = dict(zip(encoded.dictionary.to_pylist(), map(slice, bounds, bounds[1:])))
+
+    def score(queries: pa.Table) -> np.ndarray:
+        scores = np.zeros((queries.num_rows, documents.num_rows))
+        askers, query_words, query_weights = _terms(queries)
+        for asker, word, weight in zip(askers, query_words.to_pylist(), query_weights):
+            if word in postings:
+                scores[asker][owners[postings[word]]] += weight * weights[postings[word]]
+        return scores
+
+    return score

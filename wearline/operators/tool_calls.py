@@ -1,0 +1,16 @@
+"""The log of requests from dashboards and agents."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_TOP_K = 3
+
+
+def calls_to(tool_calls: DataFrame, tool: str, *arguments: str) -> DataFrame:
+    """Each call of one tool once, with the named arguments. A retried call is an identical row."""
+    return tool_calls.where(F.col("tool") == tool).select("call_id", *arguments).distinct()
+
+
+def manual_searches(tool_calls: DataFrame, query: str) -> DataFrame:
+    """The manual searches with their `query` column and `top_k`."""
+    return calls_to(tool_calls, "search_manuals", query, "top_k").fillna({"top_k": DEFAULT_TOP_K})

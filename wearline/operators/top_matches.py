@@ -1,0 +1,105 @@
+"""What all manual searches share: asking each distinct query once, scoring in tiles, and ranking.
+
+Entries are kept in *cells*, and a *probe* sends a query to a cell. A cell's entries and probes are
+cut into tiles of bounded size. A task scores one tile and passes on only each query's best few
+entries, so neither a crowded cell nor a popular one can overload a task or the shuffle.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.tensors import to_tensor
+from wearline.operators.skew import lookup
+from wearline.sources.scratch import materialize
+
+ENTRIES_PER_TILE = 4096
+QUERIES_PER_TILE = 4096
+# Scores that agree to nine decimals are tied, and ties go to the lower entry number.
+SCORE_RESOLUTION = 1e-9
+_QUERIES_PER_STEP = 32
+
+# Given a tile's entries, a scorer returns a function from some queries to their queries x entries scores.
+Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
+
+_MATCHES = "query_id binary, top_k int, entry_no bigint, relevance_score double, rounded_score double"
+
+
+def identify_queries(searches: DataFrame, query: str) -> tuple[DataFrame, DataFrame]:
+    """The searches that want at least one match, with a `query_id`; and each distinct query once.
+
+    The id is a SHA-256 digest of the `query` column. A shared query gets the largest `top_k` asked for.
+    """
+    digest = F.expr(f"unhex(sha2(CAST({query} AS string), 256))")
+    identified = materialize(searches.where(f"top_k >= 1 AND {query} IS NOT NULL").withColumn("query_id", digest))
+    return identified, identified.groupBy("query_id", query).agg(F.max("top_k").alias("top_k"))
+
+
+def answer_searches(identified: DataFrame, ranked: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Hand ranked matches back to the searches, named by the `asker` columns, each up to its own `top_k`."""
+    matches = ranked.select("query_id", "match_rank", "entry_no", "relevance_score")
+    answered = lookup(identified.select(*asker, *keep, "query_id", "top_k"), matches, ["query_id"], asker, "inner")
+    return answered.where("match_rank <= top_k").select(*asker, "match_rank", *keep, "entry_no", "relevance_score")
+
+
+def rank_matches(matches: DataFrame) -> DataFrame:
+    """Keep each query's `top_k` best among the matches of all its tiles, with their `match_rank`."""
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("rounded_score"), "entry_no")
+    return matches.withColumn("match_rank", F.row_number().over(best_first)).where("match_rank <= top_k")
+
+
+def best_per_tile(probes: DataFrame, entries: DataFrame, scorer: Scorer, above: float = -np.inf) -> DataFrame:
+    """Score probes against the entries of their `cell` and keep the `top_k` best of every tile.
+
+    Only scores greater than `above` count. Callers use a bounded number of cells, which bounds
+    the broadcast of how many tiles each cell has.
+    """
+    tiling = F.broadcast(
+        probes.groupBy("cell")
+        .agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("query_tiles"))
+        .join(entries.groupBy("cell").agg(F.ceil(F.count("*") / ENTRIES_PER_TILE).alias("entry_tiles")), "cell")
+    )
+
+    def in_tiles(rows: DataFrame, key: str, own: str, other: str):
+        tiled = rows.join(tiling, "cell").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({key}), {own}_tiles) AS {own}_tile",
+            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        )
+        tile = ["cell", "query_tile", "entry_tile"]
+        return tiled.groupBy(*tile)
+
+    def score_tile(queries: pa.Table, tile_entries: pa.Table) -> pa.Table:
+        return _tile_matches(queries.sort_by("top_k"), tile_entries.sort_by("entry_no"), scorer, above)
+
+    tiles = in_tiles(probes, "query_id", "query", "entry").cogroup(in_tiles(entries, "entry_no", "entry", "query"))
+    return tiles.applyInArrow(score_tile, _MATCHES)
+
+
+def _tile_matches(queries: pa.Table, entries: pa.Table, scorer: Scorer, above: float) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if entries.num_rows:
+        score = scorer(entries)
+        # A fraction of one rounding step, falling with the entry number, makes all keys of a query distinct.
+        tie_break = np.arange(entries.num_rows) / entries.num_rows
+        for first in range(0, queries.num_rows, _QUERIES_PER_STEP):
+            step = queries.slice(first, _QUERIES_PER_STEP)
+            scores = score(step)
+            keys = np.where(scores > above, np.rint(scores / SCORE_RESOLUTION) - tie_break, -np.inf)
+            dropped = max(0, entries.num_rows - to_tensor(step["top_k"]).max())
+            cutoffs = np.partition(keys, dropped, axis=1)[:, dropped, None]
+            rows, columns = np.nonzero((keys >= cutoffs) & (scores > above))
+            found.append((rows + first, columns, scores[rows, columns]))
+    rows, columns, scores = (np.concatenate(parts) for parts in zip(*found))
+    return pa.table(
+        {
+            "query_id": queries["query_id"].take(rows),
+            "top_k": queries["top_k"].take(rows),
+            "entry_no": entries["entry_no"].take(columns),
+            "relevance_score": scores,
+            "rounded_score": np.rint(scores / SCORE_RESOLUTION),
+        }
+    )

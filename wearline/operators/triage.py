@@ -1,0 +1,149 @@
+"""From predictions to maintenance decisions, for a whole fleet at once.
+
+`scores` is always the result of `score_latest` with one model per dataset.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.risk import ALERT_THRESHOLD, gauge_percent, order_priority, risk_band, threshold_reason
+from wearline.functions.vectors import array_of
+from wearline.models.base import RulModel
+from wearline.operators.diagnosis import root_causes, shift_scores
+from wearline.operators.manuals import with_manual_fields
+from wearline.operators.readings import clean, in_service
+from wearline.operators.scoring import score_latest
+from wearline.operators.text_search import search_by_words
+from wearline.schema import CYCLE, SERVICE_ENGINE
+from wearline.sources.scratch import materialize
+
+MANUALS_PER_ENGINE = 2
+# The alert thresholds that planners can choose between.
+THRESHOLD_CHOICES = tuple(range(10, 55, 5))
+
+
+def service_readings(telemetry: DataFrame) -> DataFrame:
+    """The clean readings of engines in service, stored because scoring and diagnosis both read them."""
+    return materialize(clean(in_service(telemetry)).select(*SERVICE_ENGINE, CYCLE, "channels"))
+
+
+def assess(readings: DataFrame, models: Sequence[RulModel], threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Score every engine, then `diagnose_flagged`."""
+    return diagnose_flagged(materialize(score_latest(readings, models)), readings, threshold)
+
+
+def diagnose_flagged(scores: DataFrame, readings: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Add `anomaly` and `risk_band` to the scores, and diagnose and prioritize engines below the threshold.
+
+    `priority` and the columns of `root_causes` are null for the others, whose histories are not examined.
+    """
+    rul = F.col("predicted_rul")
+    scores = scores.withColumn("anomaly", rul < threshold)
+    causes = root_causes(shift_scores(readings, scores.where("anomaly")))
+    return scores.join(causes, list(SERVICE_ENGINE), "left").withColumns(
+        {"risk_band": risk_band(rul, threshold), "priority": F.when(F.col("anomaly"), order_priority(rul))}
+    )
+
+
+def manual_matches(assessed: DataFrame, manuals: DataFrame, top_k: int = MANUALS_PER_ENGINE) -> DataFrame:
+    """The manuals whose wording best fits each flagged engine's hypothesis and sensors."""
+    searches = assessed.where("anomaly").select(*SERVICE_ENGINE, "query_text", F.lit(top_k).alias("top_k"))
+    matches = search_by_words(searches, manuals, SERVICE_ENGINE, keep=["query_text"])
+    return with_manual_fields(matches, manuals.select("entry_no", "id", "title"), SERVICE_ENGINE)
+
+
+def propose_orders(assessed: DataFrame) -> DataFrame:
+    """Draft a work order for each flagged engine. Drafts have id 0 and are not stored."""
+    drafts = assessed.where("anomaly").withColumn("condition", F.format_string("%s. Evidence: %s.", "hypothesis", "evidence"))
+    wording = "PROPOSED WORK ORDER — %s engine %d. Predicted RUL: %.1f cycles. Suspected condition: %s."
+    return drafts.select(
+        "dataset",
+        F.col("unit_nr").alias("engine_id"),
+        F.expr("0L AS work_order_id"),
+        F.lit("PROPOSED").alias("status"),
+        "priority",
+        F.col("condition").alias("failure_mode_id"),
+        F.format_string(wording, "dataset", "unit_nr", "predicted_rul", "condition").alias("description"),
+    )
+
+
+def decide(
+    telemetry: DataFrame, models: Sequence[RulModel], manuals: DataFrame, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """One worded decision per engine in service.
+
+    An engine that cannot be scored gets an `error`, 'no_model' or 'no_readings', and never affects another.
+    """
+    engine = list(SERVICE_ENGINE)
+    assessed = materialize(assess(service_readings(telemetry), models, threshold))
+    manual_ids = (
+        manual_matches(assessed, manuals)
+        .groupBy(*engine)
+        .agg(F.expr("sort_array(collect_list(struct(match_rank, id))).id AS matched_ids"))
+    )
+    has_model = F.col("dataset").isin([model.dataset for model in models])
+    action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
+    reason = threshold_reason(F.col("predicted_rul"), threshold)
+    decision = (
+        F.when(F.col("error").isNotNull(), F.format_string("Prediction failed: %s", "error"))
+        .when(F.col("anomaly"), F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul"))
+        .otherwise(F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason))
+    )
+    return (
+        in_service(telemetry)
+        .where("unit_nr IS NOT NULL")
+        .select(*engine)
+        .distinct()
+        .join(assessed, engine, "left")
+        .join(manual_ids, engine, "left")
+        .withColumn("error", F.when(~has_model, "no_model").when(F.col("predicted_rul").isNull(), "no_readings"))
+        .select(
+            *engine,
+            "predicted_rul",
+            "anomaly",
+            "hypothesis",
+            F.expr("IF(anomaly, coalesce(matched_ids, array()), NULL) AS manual_ids"),
+            "priority",
+            decision.alias("decision"),
+            "error",
+        )
+    )
+
+
+def engine_risks(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Each engine's prediction with its risk band and gauge."""
+    rul = F.col("predicted_rul")
+    return scores.select(
+        *SERVICE_ENGINE,
+        "latest_cycle",
+        "operating_regime",
+        "predicted_rul",
+        risk_band(rul, threshold).alias("risk_band"),
+        gauge_percent(rul).alias("gauge_percent"),
+    )
+
+
+def key_figures(scores: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Per dataset: engines, engines below the threshold, and mean remaining life."""
+    return scores.groupBy("dataset").agg(
+        F.count("*").alias("fleet_engines"),
+        F.count_if(F.col("predicted_rul") < threshold).alias("fleet_high_risk"),
+        F.avg("predicted_rul").alias("fleet_mean_rul"),
+    )
+
+
+def figures_by_threshold(scores: DataFrame, thresholds: Sequence[int] = THRESHOLD_CHOICES) -> DataFrame:
+    """What each alert threshold would mean for the risk bands and order priorities of each dataset."""
+    rul, threshold = F.col("predicted_rul"), F.col("threshold")
+    outcomes = scores.select("dataset", rul, F.explode(array_of(map(str, thresholds))).alias("threshold")).withColumns(
+        {"band": risk_band(rul, threshold), "priority": F.when(rul < threshold, order_priority(rul))}
+    )
+    return outcomes.groupBy("dataset", "threshold").agg(
+        F.count("*").alias("engines"),
+        F.avg(rul).alias("mean_rul"),
+        F.count("priority").alias("high_risk"),
+        *[F.expr(f"count_if(band = '{band}') AS {band}") for band in ("critical", "warning", "healthy")],
+        *[F.expr(f"count_if(priority = '{level.upper()}') AS {level}_orders") for level in ("high", "medium", "low")],
+    )

@@ -1,0 +1,19 @@
+"""Separating rows that have all required values from those that go to a quarantine."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.vectors import array_of
+
+
+def with_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows in which no required column is null."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
+
+
+def lacking_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The other rows, with the names of their `missing_values`."""
+    missing = F.array_compact(array_of(f"IF({name} IS NULL, '{name}', NULL)" for name in required))
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in required)).withColumn("missing_values", missing)

@@ -1,0 +1,156 @@
+"""Nearest manuals by cosine similarity, exact or approximate, without comparing every pair.
+
+The corpus is clustered into cells, each with a centroid and the widest angle of any member. A
+query first probes its nearest cells, which gives a floor for its k-th best score. It then probes
+only those other cells whose geometry still allows a score above that floor.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.tensors import to_tensor, unit_rows
+from wearline.functions.vectors import is_usable_vector
+from wearline.operators.manuals import EMBEDDING_SIZE
+from wearline.operators.partial_sums import repeated_sums
+from wearline.operators.top_matches import answer_searches, best_per_tile, identify_queries, rank_matches
+from wearline.sources.scratch import materialize
+
+ENTRIES_PER_CELL = 256
+MIN_CELLS = 16
+# Bounds the centroids that are collected and sent to tasks.
+MAX_CELLS = 16_384
+# How far a member's offset from its centroid is assumed to point towards the query, as a cosine.
+# 1 is the triangle inequality and misses nothing. In many dimensions offsets are mostly sideways,
+# so a smaller value rules out far more cells and loses few neighbours.
+EXACT, APPROXIMATE = 1.0, 0.5
+
+_CLUSTERING_PASSES = 3
+_VECTORS_PER_STEP = 256
+# Allowance for floating-point error in angles, so that ties with the floor are never ruled out.
+_SLACK = 1e-6
+
+
+@dataclass(frozen=True, eq=False)
+class Cells:
+    """Unit centroids, with the number of entries and the widest member angle of each cell."""
+
+    centroids: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+
+    def nearest(self, cosines: np.ndarray, top_k: np.ndarray) -> np.ndarray:
+        """Mark, per query, the fewest nearest cells that together hold `top_k` entries."""
+        order = np.argsort(-cosines, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        chosen = np.empty(cosines.shape, dtype=bool)
+        np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < top_k[:, None], axis=1)
+        return chosen
+
+    def best_possible(self, cosines: np.ndarray, alignment: float) -> np.ndarray:
+        """Per query and cell, the highest score that a member with the given alignment can have."""
+        sideways = alignment * np.sqrt(np.maximum(1 - cosines**2, 0))
+        return np.hypot(cosines, sideways) * np.cos(np.maximum(np.arctan2(sideways, cosines) - self.radii, 0))
+
+
+def search_by_vector(
+    searches: DataFrame,
+    manuals: DataFrame,
+    asker: Sequence[str],
+    alignment: float = EXACT,
+    size: int = EMBEDDING_SIZE,
+    entries_per_cell: int = ENTRIES_PER_CELL,
+) -> DataFrame:
+    """The `top_k` manuals whose `embedding` is nearest to each search's `query_vector`.
+
+    Vectors without exactly `size` finite values take no part; a zero vector scores 0 with anything.
+    With an `alignment` below 1 a search still gets its full number of matches, with true scores.
+    """
+    identified, queries = identify_queries(searches.where(is_usable_vector("query_vector", size)), "query_vector")
+    queries = queries.withColumnRenamed("query_vector", "vector")
+    corpus = manuals.where(is_usable_vector("embedding", size)).selectExpr("entry_no", "embedding AS vector")
+    entries, cells = cluster(corpus, entries_per_cell)
+    if cells is None:
+        matches = best_per_tile(materialize(queries.withColumn("cell", F.lit(0))), entries, _cosines)
+        return answer_searches(identified, rank_matches(matches), asker)
+
+    def nearest(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        return cells.nearest(cosines, to_tensor(batch["top_k"]))
+
+    def promising(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        return cells.best_possible(cosines, alignment) >= to_tensor(batch["floor"])[:, None] - _SLACK
+
+    first_probes = _probes(queries, cells, nearest)
+    first_matches = materialize(rank_matches(best_per_tile(first_probes, entries, _cosines)).drop("match_rank"))
+    floors = first_matches.groupBy("query_id").agg(F.min("relevance_score").alias("floor"))
+    more_matches = best_per_tile(_probes(queries.join(floors, "query_id"), cells, promising), entries, _cosines)
+    matches = first_matches.unionByName(more_matches).repartition("query_id").dropDuplicates(["query_id", "entry_no"])
+    return answer_searches(identified, rank_matches(matches), asker)
+
+
+def cluster(corpus: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL) -> tuple[DataFrame, Cells | None]:
+    """Give every entry a `cell` by spherical k-means. A corpus too small to gain from it is one cell."""
+    corpus = materialize(corpus.withColumn("cell", F.lit(0)))
+    count = corpus.count()
+    wanted = min(count // entries_per_cell, 4 * math.isqrt(count), MAX_CELLS)
+    if wanted < MIN_CELLS:
+        return corpus, None
+    centroids = _unit(corpus.orderBy(F.xxhash64("entry_no"), "entry_no").limit(wanted).toArrow()["vector"])
+    with repeated_sums(corpus.select("vector"), centroids.size) as sum_by_key:
+        for _ in range(_CLUSTERING_PASSES):
+            # Single precision hides the order of summation, so that reruns build the same cells.
+            centroids = unit_rows(sum_by_key(_member_sums(centroids))["cells"].astype(np.float32))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (step for whole in batches for step in _steps(whole)):
+            cosines = _unit(batch["vector"]) @ centroids.T
+            placed = batch.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
+            yield placed.append_column("cosine", pa.array(cosines.max(axis=1)))
+
+    vectors = corpus.drop("cell")
+    entries = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell int, cosine double"))
+    sizes, radii = np.zeros(wanted, dtype=np.int64), np.zeros(wanted)
+    for cell, members, cosine in entries.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
+        sizes[cell], radii[cell] = members, np.arccos(np.clip(cosine, -1, 1))
+    return entries.drop("cosine"), Cells(centroids, sizes, radii)
+
+
+def _member_sums(centroids: np.ndarray) -> Callable[[pa.RecordBatch], list[tuple[str, np.ndarray]]]:
+    def measure(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
+        sums = np.zeros_like(centroids)
+        for step in _steps(batch):
+            vectors = _unit(step["vector"])
+            np.add.at(sums, (vectors @ centroids.T).argmax(axis=1), vectors)
+        return [("cells", sums)]
+
+    return measure
+
+
+def _probes(queries: DataFrame, cells: Cells, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """One row per query and non-empty cell that `choose` marks, given the cosines to all centroids."""
+    carried = ["query_id", "top_k", "vector"]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (step for whole in batches for step in _steps(whole)):
+            rows, chosen = np.nonzero(choose(_unit(batch["vector"]) @ cells.centroids.T, batch) & (cells.sizes > 0))
+            yield batch.select(carried).take(rows).append_column("cell", pa.array(chosen, pa.int32()))
+
+    return materialize(queries.mapInArrow(route, f"{queries.select(*carried).schema.toDDL()}, cell int"))
+
+
+def _cosines(entries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    vectors = _unit(entries["vector"]).T
+    return lambda queries: _unit(queries["vector"]) @ vectors
+
+
+def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, _VECTORS_PER_STEP) for first in range(0, batch.num_rows, _VECTORS_PER_STEP))
+
+
+def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(to_tensor(vectors))

@@ -1,0 +1,17 @@
+"""Choosing between several versions of the same row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Keep, per key, the row with the highest `version`, an SQL expression that is never null.
+
+    This is an aggregation and not a window, so every task reduces its own copies of a key to one
+    row before the shuffle. Rows with equal key and version must be copies of each other.
+    """
+    newest = [F.expr(f"max_by(`{name}`, {version}) AS `{name}`") for name in rows.columns if name not in key]
+    # Keys run from coarse to fine; leading with the finest lets most sort comparisons end at once.
+    return rows.groupBy(*reversed(key)).agg(*newest).select(*rows.columns)

@@ -1,0 +1,94 @@
+"""Model inputs cut from engine histories. Windows count readings, so gaps in the cycles are ignored."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.vectors import array_of
+from wearline.models.base import RulModel, longest_context
+from wearline.operators.bounded import local_table
+from wearline.operators.histories import Segments, latest_readings, map_windows
+from wearline.operators.normalization import normalize
+from wearline.schema import CHANNELS, CYCLE, PATCH_LENGTH, PATCH_STRIDE, SERVICE_ENGINE
+
+# An engine as seen by one model; `file_path` names the model.
+MODEL_WINDOW = (*SERVICE_ENGINE, "file_path", "context_length")
+
+
+def full_windows(
+    segments: Segments, values: str, length: int, stride: int = 1, keep: Sequence[str] = (), element_type: str = "double"
+) -> DataFrame:
+    """Every full window as `window_values`: `length` rows of 24, oldest first, as double or float."""
+    dtype = {"double": np.float64, "float": np.float32}[element_type]
+    outputs = f"window_values array<array<{element_type}>>"
+    return map_windows(segments, values, length, lambda _, windows: [windows.astype(dtype, copy=False)], outputs, keep, stride)
+
+
+def rolling_features(segments: Segments, length: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Per full window of `features` and channel: mean, population deviation, last value, and last minus first."""
+    outputs = "means array<double>, stds array<double>, lasts array<double>, deltas array<double>"
+    return map_windows(segments, "features", length, _window_statistics, outputs, keep)
+
+
+def _window_statistics(_dataset: str, windows: np.ndarray) -> list[np.ndarray]:
+    # Measuring from the last reading makes the deviation of a constant channel exactly 0.
+    lasts = windows[:, -1]
+    offsets = windows - lasts[:, None]
+    mean_offsets = np.full(windows.shape[1], 1 / windows.shape[1]) @ offsets
+    variances = np.einsum("wtc,wtc->wc", offsets, offsets) / windows.shape[1] - mean_offsets**2
+    return [lasts + mean_offsets, np.sqrt(np.maximum(variances, 0)), lasts, lasts - windows[:, 0]]
+
+
+def latest_window_rows(readings: DataFrame, models: Sequence[RulModel]) -> DataFrame:
+    """The readings in each in-service engine's latest window, normalized, once per model of its dataset."""
+    contexts = local_table(
+        readings.sparkSession,
+        [(model.dataset, model.file_path, model.context_length) for model in models],
+        "dataset string, file_path string, context_length int",
+    )
+    served = readings.where(F.col("dataset").isin([model.dataset for model in models]))
+    latest = latest_readings(served.select(*SERVICE_ENGINE, CYCLE, "channels"), longest_context(models), SERVICE_ENGINE)
+    in_context = latest.join(F.broadcast(contexts), "dataset").where("recency <= context_length")
+    return normalize(in_context, {model.file_path: model.normalization for model in models}, "file_path")
+
+
+def padded_windows(window_rows: DataFrame) -> DataFrame:
+    """Assemble `latest_window_rows` into windows. A short history repeats its first reading in front."""
+    gathered = window_rows.groupBy(*MODEL_WINDOW).agg(
+        F.expr(f"sort_array(collect_list(struct({CYCLE}, operating_regime, features))) AS held")
+    )
+    padded = gathered.selectExpr(
+        *MODEL_WINDOW,
+        "context_length - size(held) AS padded_rows",
+        "concat(array_repeat(held[0], context_length - size(held)), held) AS filled",
+    )
+    return padded.selectExpr(
+        *MODEL_WINDOW,
+        "padded_rows",
+        "element_at(filled, -1).operating_regime AS operating_regime",
+        f"filled.{CYCLE} AS cycles",
+        "filled.features AS window_values",
+    )
+
+
+def patches(windows: DataFrame, length: int = PATCH_LENGTH, stride: int = PATCH_STRIDE) -> DataFrame:
+    """Split `padded_windows` into overlapping patches per channel.
+
+    The last patch ends at the latest reading; the oldest rows are dropped if they do not fit.
+    """
+    start = f"(context_length - {length}) % {stride} + patch_no * {stride}"
+    spans = (
+        windows.where(f"context_length >= {length}")
+        .selectExpr("*", f"explode(sequence(0, int((context_length - {length}) DIV {stride}))) AS patch_no")
+        .selectExpr(
+            *SERVICE_ENGINE,
+            "patch_no",
+            f"cycles[{start} + {length - 1}] AS end_cycle",
+            f"slice(window_values, {start} + 1, {length}) AS span",
+        )
+    )
+    return spans.select("*", F.posexplode(array_of(f"'{name}'" for name in CHANNELS)).alias("index", "channel")).select(
+        *SERVICE_ENGINE, "channel", "patch_no", "end_cycle", array_of(f"span[{row}][index]" for row in range(length)).alias("patch")
+    )

@@ -1,0 +1,78 @@
+"""Creating and looking up work orders.
+
+The stored order table has the columns of `work_orders` plus the `call_id` that asked for an order.
+Functions that create orders take that table and return only what it lacks, so repeating them is safe.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.times import iso_text
+from wearline.operators.ordering import number_all_rows
+from wearline.operators.skew import lookup
+from wearline.operators.tool_calls import calls_to
+from wearline.operators.validation import lacking_values, with_values
+from wearline.schema import TABLES
+
+ORDER_COLUMNS = tuple(TABLES["work_orders"])
+_REQUIRED_ARGUMENTS = ("engine_id", "priority", "description")
+
+
+def as_stored(orders: DataFrame) -> DataFrame:
+    """Orders that no call asked for, with the columns of the stored table."""
+    return orders.selectExpr(*ORDER_COLUMNS, "CAST(NULL AS bigint) AS call_id")
+
+
+def _create_calls(tool_calls: DataFrame) -> DataFrame:
+    return calls_to(tool_calls, "create_work_order", "called_at", *_REQUIRED_ARGUMENTS, "failure_mode_id")
+
+
+def rejected_calls(tool_calls: DataFrame) -> DataFrame:
+    """The create calls that lack a required argument."""
+    return lacking_values(_create_calls(tool_calls), _REQUIRED_ARGUMENTS)
+
+
+def orders_from_calls(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
+    """An open order for each valid create call that has none yet, numbered in the order of the calls."""
+    served = stored.where("call_id IS NOT NULL").select("call_id")
+    calls = with_values(_create_calls(tool_calls), _REQUIRED_ARGUMENTS).join(served, "call_id", "left_anti")
+    return _open_orders(calls.withColumn("created_at", iso_text("called_at")), ["call_id"], stored).select(*ORDER_COLUMNS, "call_id")
+
+
+def orders_from_proposals(proposals: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
+    """An open order for each proposal, unless one with the same engine and description is stored."""
+    identity = ["engine_id", "description"]
+    fresh = proposals.join(stored.select(*identity).distinct(), identity, "left_anti")
+    orders = _open_orders(fresh.withColumn("created_at", F.lit(run_time.isoformat())), ["dataset", "engine_id"], stored)
+    return orders.select("id", "dataset", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at")
+
+
+def _open_orders(drafts: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Give drafts the status 'OPEN' and consecutive ids after the highest stored one."""
+    highest = stored.agg(F.max("id")).first()[0] or 0
+    return number_all_rows(drafts, order).withColumns({"id": F.col("position") + highest, "status": F.lit("OPEN")})
+
+
+def answer_lookups(tool_calls: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each lookup call its order, or an `error`."""
+    calls = calls_to(tool_calls, "get_work_order", "work_order_id")
+    details = ORDER_COLUMNS[1:]
+    entries = orders.selectExpr("id AS work_order_id", *details, "true AS found")
+    return lookup(calls, entries, ["work_order_id"], spread_by=["call_id"]).selectExpr(
+        "call_id", "work_order_id", *details, "IF(found, NULL, 'Work order not found') AS error"
+    )
+
+
+def with_open_orders(engines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each engine's number of open orders and the newest one. Orders name a unit but no dataset."""
+    open_orders = (
+        orders.where("status = 'OPEN'")
+        .groupBy("engine_id")
+        .agg(F.count("*").alias("open_orders"), F.max("id").alias("latest_open_order"))
+    )
+    return engines.join(open_orders, "engine_id", "left").selectExpr(
+        *engines.columns, "coalesce(open_orders, 0) AS open_orders", "latest_open_order"
+    )

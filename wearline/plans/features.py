@@ -1,0 +1,121 @@
+"""Jobs that prepare model input: checkpoints, operating regimes, normalization and windows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.operators import checkpoints, normalization, regimes, windows
+from wearline.operators.histories import cut_segments
+from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.labels import label_readings, label_segments
+from wearline.operators.readings import in_service, run_to_failure, settings_of
+from wearline.plans.inputs import load_normalized, load_readings, serving_models, serving_statistics
+from wearline.schema import CONTEXT_LENGTH, ENGINE, PATCH_LENGTH, PATCH_STRIDE, READING, SEED, NoDataError
+from wearline.sources.scratch import materialize, output_folder
+from wearline.sources.statistics import load_normalizations, load_sensor_statistics, save_normalizations
+from wearline.sources.store import Table
+from wearline.sources.tables import load_table
+
+
+def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every stored model for missing statistics, wrong shapes and unusable numbers."""
+    return checkpoints.validate(load_table(spark, data_dir, "checkpoints")).select("file_path", "dataset", "valid", "faulty_fields")
+
+
+def current_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the model that each dataset is served with: its newest valid checkpoint."""
+    return checkpoints.serving_details(load_table(spark, data_dir, "checkpoints"))
+
+
+def setting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the mean and deviation of each operating setting on the training readings."""
+    return normalization.setting_statistics(run_to_failure(load_readings(spark, data_dir)))
+
+
+def fit_operating_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Cluster each dataset's training settings into six regimes. Centers and statistics are saved as `regimes`."""
+    settings = materialize(run_to_failure(load_readings(spark, data_dir)).select("dataset", settings_of().alias("channels")))
+    found = regimes.fit_regimes(settings, seed=seed)
+    statistics = {dataset: centers.without_sensor_scaling() for dataset, centers in found.items()}
+    save_normalizations(spark, f"{output_folder(spark, output_dir)}/regimes", statistics)
+    return regimes.regime_table(spark, found)
+
+
+def refine_operating_regimes(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """Move the deployed regime centers towards the current readings, keeping their numbers."""
+    deployed = serving_statistics(spark, data_dir)
+    return regimes.movement_table(spark, regimes.refine_regimes(load_readings(spark, data_dir), deployed, iterations), deployed)
+
+
+def assign_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every reading the regime of the nearest center in its dataset's checkpoint."""
+    return load_normalized(spark, data_dir).select(*READING, "operating_regime", "squared_distance")
+
+
+def regime_sensor_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit each sensor's mean and deviation per regime on the training readings; saved as `sensor_statistics`."""
+    path = f"{output_folder(spark, output_dir)}/sensor_statistics"
+    Table(spark, path).replace(normalization.sensor_statistics(run_to_failure(load_normalized(spark, data_dir))))
+    return load_sensor_statistics(spark, path)
+
+
+def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every reading into the 24 model inputs, using its dataset's checkpoint."""
+    return load_normalized(spark, data_dir).select(*READING, "operating_regime", "features")
+
+
+def sliding_windows(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, stride: int = 8) -> DataFrame:
+    """Cut raw, strided windows with their targets, for users who bring their own sequence model."""
+    segments = label_segments(cut_segments(load_readings(spark, data_dir), length - 1), load_table(spark, data_dir, "rul_sidecar"))
+    cut = windows.full_windows(segments, "channels", length, stride, keep=["rul_capped"])
+    return cut.selectExpr(*ENGINE, "end_cycle", "start_cycle", "rul_capped AS target", "window_values")
+
+
+def _latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = windows.latest_window_rows(in_service(load_readings(spark, data_dir)), serving_models(spark, data_dir))
+    return windows.padded_windows(rows)
+
+
+def latest_padded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the normalized window that a model would score now, for every engine in service."""
+    return _latest_windows(spark, data_dir).drop("file_path", "context_length")
+
+
+def window_patches(spark: SparkSession, data_dir: str, length: int = PATCH_LENGTH, stride: int = PATCH_STRIDE) -> DataFrame:
+    """Split each in-service engine's latest window into overlapping patches per channel."""
+    return windows.patches(_latest_windows(spark, data_dir), length, stride)
+
+
+def window_features(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
+    """Compute rolling statistics of all normalized channels, as input for tabular models."""
+    segments = cut_segments(load_readings(spark, data_dir), length - 1)
+    normalized = segments.transform(normalization.normalize, serving_statistics(spark, data_dir))
+    return windows.rolling_features(normalized, length).drop("start_cycle")
+
+
+def build_training_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = CONTEXT_LENGTH, seed: int = SEED
+) -> DataFrame:
+    """Fit statistics on the training engines, normalize every role with them and cut labelled windows.
+
+    Writes the `statistics`, and the full `windows` in single precision by dataset and role.
+    Returns the stored windows without their values, except for those of the last reading.
+    """
+    output_dir = output_folder(spark, output_dir)
+    readings = load_readings(spark, data_dir)
+    roles = assign_roles(engine_sizes(readings), seed=seed)
+    labelled = label_readings(readings, load_table(spark, data_dir, "rul_sidecar"), facts=roles)
+    labelled = materialize(labelled.selectExpr(*READING, "channels", "role", "rul_capped AS target", "readings"))
+
+    fitted = regimes.fit_normalization(labelled.where("role = 'train'"), seed=seed)
+    long_enough = labelled.where((F.col("readings") >= length) & F.col("dataset").isin(list(fitted)))
+    if long_enough.isEmpty():
+        raise NoDataError(f"no window results: no engine of a dataset with training data has {length} complete readings")
+    save_normalizations(spark, f"{output_dir}/statistics", fitted)
+
+    statistics = load_normalizations(spark, f"{output_dir}/statistics")
+    segments = cut_segments(long_enough, length - 1).transform(normalization.normalize, statistics)
+    details = ["role", "target", "operating_regime"]
+    cut = windows.full_windows(segments, "features", length, keep=[*details, "features"], element_type="float")
+    table = Table(spark, f"{output_dir}/windows", partition_by=["dataset", "role"])
+    stored = table.replace(cut.withColumnRenamed("features", "last_features"))
+    return stored.select(*ENGINE, "end_cycle", "start_cycle", *details, "last_features")

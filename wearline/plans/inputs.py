@@ -1,0 +1,46 @@
+"""The inputs that many jobs start from."""
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.models import registry
+from wearline.models.base import RulModel, normalizations_of
+from wearline.models.linear import current_models
+from wearline.operators.normalization import Normalization, normalize
+from wearline.operators.readings import clean
+from wearline.sources.tables import load_table
+
+logger = logging.getLogger(__name__)
+
+# Jobs that date their output never read the clock, so that a call can be repeated exactly. This is
+# the UTC time they assume if given none; the command line passes the current time instead.
+DEFAULT_RUN_TIME = datetime(2025, 3, 31, 2, 0, 0)
+
+
+def load_readings(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """One complete reading per engine and cycle."""
+    return clean(load_table(spark, data_dir, "telemetry", datasets))
+
+
+def serving_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, datasets: Sequence[str] | None = None
+) -> list[RulModel]:
+    """One model per dataset: the latest that training published in `model_dir`, else the current checkpoint."""
+    models = registry.latest_models(spark, model_dir) if model_dir else current_models(load_table(spark, data_dir, "checkpoints"))
+    chosen = [model for model in models if datasets is None or model.dataset in datasets]
+    for model in chosen:
+        logger.info("%s is served by %s", model.dataset, model.file_path)
+    return chosen
+
+
+def serving_statistics(spark: SparkSession, data_dir: str) -> dict[str, Normalization]:
+    """The statistics of each dataset's current checkpoint."""
+    return normalizations_of(serving_models(spark, data_dir))
+
+
+def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of every dataset with a valid checkpoint, with their regime and features."""
+    return normalize(load_readings(spark, data_dir), serving_statistics(spark, data_dir))

@@ -1,0 +1,20 @@
+"""Showing small results in the job log."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+logger = logging.getLogger(__name__)
+
+_SHOWN_ROWS = 200
+
+
+def log_table(title: str, rows: DataFrame, decimals: int | None = None) -> None:
+    """Log the top of a table as aligned text, with doubles rounded to `decimals` if given."""
+
+    def cell(value: object) -> str:
+        return f"{value:.{decimals}f}" if decimals is not None and isinstance(value, float) else str(value)
+
+    lines = [rows.columns, *([cell(value) for value in row] for row in rows.take(_SHOWN_ROWS))]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    logger.info("%s\n%s", title, "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines))

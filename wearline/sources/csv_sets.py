@@ -1,0 +1,84 @@
+"""Reading sets of CSV files with a header that lie in `column=value` folders."""
+
+import csv
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.operators.bounded import collect_at_most
+from wearline.schema import ddl, require_columns
+from wearline.sources.store import Table, partition_folders
+
+_MAX_LAYOUTS = 1000
+
+
+def find_sets(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """The folder of every set by its values of `columns`, in a stored table or in a plain folder."""
+    table = Table(spark, path)
+    roots = [folder.removeprefix(f"{table.path}/") for folder in table.folders] if table.exists else ["."]
+    return {
+        tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[-len(columns) :]): f"{table.path}/{folder}"
+        for folder in partition_folders(spark, table.path, roots, columns)
+    }
+
+
+def read_sets(
+    spark: SparkSession,
+    sets: Mapping[tuple[str, ...], str],
+    columns: Sequence[str],
+    types: Mapping[str, str],
+    required: Iterable[str],
+) -> DataFrame:
+    """Read sets as one table with `columns`, the declared `types`, and a `file_order` that sorts rows as stored.
+
+    A file whose header lacks a required column is rejected; other declared columns become null.
+    Sets may order their columns differently, but the files of one set must agree.
+    """
+    layouts = _layouts(spark, sets, columns, required) if sets else {}
+    empty = spark.range(0).selectExpr(
+        *[f"CAST(NULL AS string) AS {name}" for name in columns],
+        *[f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in types.items()],
+        "CAST(NULL AS struct<file_name: string, file_block_start: bigint, serial: bigint>) AS file_order",
+    )
+    parts = [
+        spark.read.csv(
+            sets[values],
+            ddl({name: types.get(name, "string") for name in header}),
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            escape='"',
+        ).select(
+            *[F.lit(value).alias(name) for name, value in zip(columns, values)],
+            *[name if name in header else F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()],
+            F.expr("struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS serial) AS file_order"),
+        )
+        for values, header in sorted(layouts.items())
+    ]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else empty
+
+
+def _layouts(
+    spark: SparkSession, sets: Mapping[tuple[str, ...], str], columns: Sequence[str], required: Iterable[str]
+) -> dict[tuple[str, ...], list[str]]:
+    """Check the first line of every file, on the executors, and return each set's column names."""
+    headers = (
+        spark.read.text(list(sets.values()), recursiveFileLookup=True)
+        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS serial", "value")
+        .where("start = 0")
+        .groupBy("path")
+        .agg(F.min_by("value", "serial").alias("header"))
+        .groupBy(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"), "header")
+        .agg(F.min("path").alias("path"))
+    )
+    layouts = {}
+    for row in sorted(collect_at_most(headers, len(sets) + _MAX_LAYOUTS, "different CSV headers")):
+        names = next(csv.reader([row.header]), [])
+        require_columns(names, required, unquote(row.path))
+        values = tuple(unquote(unquote(part).partition("=")[2]) for part in row.folder.split("/")[-len(columns) :])
+        if layouts.setdefault(values, names) != names:
+            raise ValueError(f"the files in {unquote(row.folder)} have different headers")
+    return layouts

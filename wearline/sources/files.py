@@ -1,0 +1,92 @@
+"""Listings and small files on whatever file system Spark can reach. Never used for bulk data."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _hadoop_path(spark, path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    draft = _hadoop_path(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+class OwnFolders:
+    """Hands out folders with fresh names, and removes only folders that it handed out."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def new(self, parent: str, prefix: str) -> str:
+        """The path of a folder under `parent` that does not exist yet."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._folders.add(folder)
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Remove the folder if it came from `new`; leave anything else alone."""
+        if folder in self._folders:
+            self._folders.remove(folder)
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+
+    def remove_all(self) -> None:
+        """Remove every folder that came from `new`."""
+        for folder in list(self._folders):
+            self.remove(folder)

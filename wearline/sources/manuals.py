@@ -1,0 +1,84 @@
+"""Manuals on storage: JSON array files for the corpus, and one markdown file per manual."""
+
+import math
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.schema import TABLES, ddl
+from wearline.sources import files
+from wearline.sources.store import Table
+
+_ENTRIES_PER_FILE = 1000
+
+
+def _content_folders(spark: SparkSession, path: str) -> list[str]:
+    """The current folders of a stored table, or the path itself if something else wrote it."""
+    table = Table(spark, path)
+    return table.folders if table.exists else [path]
+
+
+def write_corpus(manuals: DataFrame, path: str) -> None:
+    """Write all columns of all entries as JSON array files of about a thousand entries each."""
+    file_count = max(1, math.ceil(manuals.count() / _ENTRIES_PER_FILE))
+    in_order = "array_sort(collect_list(entry), (a, b) -> int(sign(a.entry_no - b.entry_no)))"
+    arrays = (
+        manuals.select(F.pmod(F.xxhash64("entry_no"), F.lit(file_count)).alias("file_no"), F.struct("*").alias("entry"))
+        .groupBy("file_no")
+        .agg(F.to_json(F.expr(in_order), {"ignoreNullFields": "false"}).alias("value"))
+    )
+    Table(manuals.sparkSession, path).replace_files(arrays.select("value").write.option("maxRecordsPerFile", 1).text)
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON array files with the columns of the manuals table; fields that they lack are null."""
+    return spark.read.json(_content_folders(spark, path), ddl(TABLES["manuals"]), multiLine=True, mode="FAILFAST")
+
+
+def _stored_name(file_name: str) -> str:
+    """Percent-encode a name, so that it can neither leave its folder nor be taken for a hidden file."""
+    encoded = quote(file_name, safe="")
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
+
+
+def write_documents(documents: DataFrame, path: str) -> None:
+    """Write each `markdown` text as a UTF-8 file named `file_name`, replacing an earlier export.
+
+    Spark's writers choose their own file names and end every text with a line feed, so the tasks
+    write these files through Arrow. A retried task writes the same files again.
+    """
+    spark = documents.sparkSession
+
+    def write_into(folder: str) -> None:
+        files.create_file(spark, f"{folder}/_STARTED", b"")
+        uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+
+        def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    with file_system.open_output_stream(f"{root}/{_stored_name(row['file_name'])}", compression=None) as file:
+                        file.write(row["markdown"].encode())
+                yield batch.select(["file_name"])
+
+        documents.select("file_name", "markdown").mapInArrow(write_batches, "file_name string").count()
+
+    Table(spark, path).replace_files(write_into)
+
+
+def read_document(spark: SparkSession, path: str, manual_id: str) -> str:
+    """The markdown of one manual."""
+    return files.read_bytes(spark, f"{_content_folders(spark, path)[0]}/{_stored_name(f'{manual_id}.md')}").decode()
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every `.md` file as one row of `file_name` and `markdown`."""
+    documents = spark.read.load(_content_folders(spark, path), "binaryFile", pathGlobFilter="*.md")
+    name = "substring_index(path, '/', -1)"
+    return documents.selectExpr(
+        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name", "CAST(content AS string) AS markdown"
+    )

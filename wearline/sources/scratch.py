@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import functools
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.sources.files import OwnFolders
+
+_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="wearline-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master == "local" or context.master.startswith("local["):
+        return _single_machine_folder()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Use up the DataFrames built there before that."""
+    folders = OwnFolders(spark)
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folders.remove_all()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path inside the shared folder."""
+    folders = _scope.get() or OwnFolders(spark)
+    return folders.new(f"{shared_folder(spark)}/wearline", purpose)
+
+
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """Where a job writes: the requested folder, or a scratch folder if only its return value is wanted."""
+    return requested or scratch_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from the stored copy.
+
+    This cuts the lineage, lets several branches share one evaluation, and shows the planner the
+    true size, so that it broadcasts the result exactly when that is below the session's limit.
+    """
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

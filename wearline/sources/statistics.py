@@ -1,0 +1,40 @@
+"""Saving fitted statistics and checking them when they are loaded again."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import usable_scale
+from wearline.operators.bounded import MAX_MODELS, collect_at_most
+from wearline.operators.normalization import Normalization, normalization_table
+from wearline.schema import SENSORS, require_columns
+from wearline.sources.store import Table
+
+_SENSOR_COLUMNS = ("dataset", "operating_regime", "sensor_no", "readings", "mean", "std")
+
+
+def save_normalizations(spark: SparkSession, path: str, normalizations: Mapping[str, Normalization]) -> None:
+    """Store one row of statistics per dataset, with the same fields as a checkpoint."""
+    Table(spark, path).replace(normalization_table(spark, normalizations))
+
+
+def load_normalizations(spark: SparkSession, path: str) -> dict[str, Normalization]:
+    """Load stored statistics, rejecting missing fields, wrong sizes and values that are not finite."""
+    rows = collect_at_most(Table(spark, path).read(), MAX_MODELS, "datasets")
+    return {row.dataset: Normalization.from_lists(row.asDict()) for row in rows}
+
+
+def load_sensor_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """Load a stored result of `sensor_statistics`, checking that every regime has each sensor once."""
+    statistics = Table(spark, path).read()
+    require_columns(statistics.columns, _SENSOR_COLUMNS, path)
+    broken = (
+        statistics.groupBy("dataset", "operating_regime")
+        .agg(F.expr(f"sort_array(collect_list(sensor_no)) = sequence(1, {len(SENSORS)}) AS whole"))
+        .where("NOT whole")
+        .first()
+    )
+    if broken:
+        raise ValueError(f"{path}: regime {broken.operating_regime} of {broken.dataset} needs sensors 1 to {len(SENSORS)}, once each")
+    return statistics.withColumn("std", usable_scale(F.col("std"))).select(*_SENSOR_COLUMNS)

@@ -1,0 +1,203 @@
+"""Job outputs that change in one step and survive retries.
+
+Spark writes each change to a fresh `commit=...` folder. A small file in `_commits` then lists the
+folders that make up the table. Readers follow the newest such file, so a job that stops midway
+leaves the old content, never a mix, and replacing a table deletes nothing from earlier runs.
+"""
+
+import json
+import re
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wearline.operators.versions import keep_newest
+from wearline.sources import files
+
+_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"'}, "json": {"ignoreNullFields": "false"}}
+_COMMIT_FILE = re.compile(r"\d+\.json")
+# A folder that this writer has superseded stays readable for so many further commits.
+_GRACE_COMMITS = 8
+# Appended folders are combined once a table has more than this many.
+_MAX_FOLDERS = 12
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    file_format: str = "parquet"
+    schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    batch_id: int = -1
+
+
+class Table:
+    """A stored table with one writer at a time; a second writer fails with `FileExistsError`.
+
+    `file_format` and `partition_by` say how to write. Reading needs only the path.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._file_format = file_format
+        self._partition_by = list(partition_by)
+        self._own = files.OwnFolders(spark)
+        self._superseded: deque[set[str]] = deque()
+        self._commit = self._newest_commit()
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything, even an empty result, has been committed."""
+        return self._commit.number > 0
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold the current content, oldest first."""
+        return self._absolute(self._commit.folders)
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the stream batch with this number is already in the table."""
+        return batch_id is not None and batch_id <= self._commit.batch_id
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self._rows(self._scan(self._commit.folders))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content and return it as stored."""
+        self._publish([self._write(rows)], rows.schema)
+        return self.read()
+
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that `rows` touch, keep the others, and return `rows` as stored."""
+        written = partition_folders(self.spark, self.path, [self._write(rows)], self._partition_by)
+        replaced = {folder.partition("/")[2] for folder in written}
+        earlier = partition_folders(self.spark, self.path, self._commit.folders, self._partition_by)
+        kept = [folder for folder in earlier if folder.partition("/")[2] not in replaced]
+        self._publish(kept + written, rows.schema)
+        return self._rows(self._scan(written))
+
+    def replace_files(self, write: Callable[[str], None]) -> str:
+        """Make the files that `write` puts in a fresh folder the whole content; return that folder."""
+        self._publish([self._fill_folder(write)], None)
+        return self.folders[0]
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. A stream batch that is replayed after a stop is added only once."""
+        if self.has_batch(batch_id):
+            return
+        self._publish([*self._commit.folders, self._write(rows)], rows.schema, batch_id)
+        if len(self._commit.folders) > _MAX_FOLDERS:
+            self._combine_newest_folders()
+
+    def _combine_newest_folders(self) -> None:
+        """Rewrite recent folders as one. A large old folder joins in only when they rival its size."""
+        folders = self._commit.folders
+        sizes = [files.size_in_bytes(self.spark, folder) for folder in self.folders]
+        start = len(folders) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        rows = self._rows(self._scan(folders[start:]))
+        self._publish([*folders[:start], self._write(rows)], rows.schema)
+
+    def _rows(self, scan: DataFrame) -> DataFrame:
+        return scan.drop("commit")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        commit = self._commit
+        schema = StructType.fromJson(commit.schema).add("commit", "string")
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        options = _FORMAT_OPTIONS.get(commit.file_format, {})
+        scan = self.spark.read.load(self._absolute(folders), commit.file_format, schema, basePath=self.path, **options)
+        # Partition columns are never null here, but Spark reads an empty text back as null.
+        return scan.selectExpr(
+            *[f"coalesce({name}, '') AS {name}" if name in commit.partition_by else f"`{name}`" for name in schema.names]
+        )
+
+    def _write(self, rows: DataFrame) -> str:
+        writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS.get(self._file_format, {}))
+        return self._fill_folder(writer.partitionBy(*self._partition_by).save)
+
+    def _fill_folder(self, write: Callable[[str], None]) -> str:
+        folder = self._own.new(self.path, f"commit={self._commit.number + 1:09d}")
+        try:
+            write(folder)
+        except Exception:
+            self._own.remove(folder)
+            raise
+        return folder.rpartition("/")[2]
+
+    def _publish(self, folders: list[str], schema: StructType | None, batch_id: int | None = None) -> None:
+        previous = self._commit
+        commit = _Commit(
+            number=previous.number + 1,
+            file_format=self._file_format,
+            schema=schema.jsonValue() if schema else None,
+            partition_by=self._partition_by,
+            folders=folders,
+            batch_id=previous.batch_id if batch_id is None else batch_id,
+        )
+        files.create_file(self.spark, f"{self.path}/_commits/{commit.number:09d}.json", json.dumps(asdict(commit)).encode())
+        self._commit = commit
+        self._superseded.append(set(previous.folders) - set(folders))
+        if len(self._superseded) > _GRACE_COMMITS:
+            for folder in self._absolute(self._superseded.popleft()):
+                self._own.remove(folder)
+
+    def _newest_commit(self) -> _Commit:
+        names = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if _COMMIT_FILE.fullmatch(name)]
+        if not names:
+            return _Commit()
+        return _Commit(**json.loads(files.read_bytes(self.spark, f"{self.path}/_commits/{names[-1]}")))
+
+    def _absolute(self, folders) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in folders]
+
+
+class KeyedTable(Table):
+    """A table with one row per key: the one with the highest `version`, by default the last written.
+
+    A merge writes only the incoming rows, so its cost follows the batch and not the table.
+    Superseded rows are dropped on reading, and for good when folders are combined.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], version: str = "commit", partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, partition_by=partition_by)
+        self._key = list(key)
+        self._version = version
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert rows with new keys and update those that supersede a stored row."""
+        self.append(rows, batch_id)
+
+    def read_only(self, select_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that `select_keys` lets through; other rows are not shuffled."""
+        return self._rows(select_keys(self._scan(self._commit.folders)))
+
+    def _rows(self, scan: DataFrame) -> DataFrame:
+        return keep_newest(scan, self._key, self._version).drop("commit")
+
+
+def partition_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Descend from folders, given relative to `root`, to their `column=value` subfolders."""
+    for column in columns:
+        deeper = []
+        for folder in folders:
+            if f"/{column}=" in f"/{folder}":
+                deeper.append(folder)
+            else:
+                names = files.list_names(spark, f"{root}/{folder}")
+                deeper += [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+        folders = deeper
+    return list(folders)

@@ -1,0 +1,23 @@
+"""The input tables: one Parquet file or folder `<name>.parquet` each, inside a data folder."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wearline.schema import TABLES, ddl, require_columns
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """Read a table, check its columns and, if `datasets` is given, keep only their rows."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    require_columns(table.columns, TABLES[name], f"table {name}")
+    return table if datasets is None else table.where(F.col("dataset").isin(list(datasets)))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder into which Parquet files with the named table's columns are delivered."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

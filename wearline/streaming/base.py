@@ -1,0 +1,58 @@
+"""What all streaming jobs share."""
+
+from abc import ABC, abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wearline.schema import TABLES, require_columns
+from wearline.sources.scratch import scratch_scope
+
+
+class StreamJob(ABC):
+    """Applies a stream, batch by batch, to tables in one folder.
+
+    The stream's checkpoint lies in the same folder. After a stop Spark hands over the unfinished
+    batch again, so `apply` must be safe to repeat. No job has a watermark: late rows always count.
+    """
+
+    # The input table whose columns the stream has.
+    source: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self.output_dir = output_dir
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators that run before `apply`."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one batch."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's outcome so far, read from its tables."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Process what is available and then end, or keep running with a batch every `interval`."""
+        require_columns(stream.columns, TABLES[self.source], f"the {self.source} stream")
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_in_scope)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.output_dir}/_checkpoint").start()
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """Start the job, wait for it to end and return its result."""
+        self.start(stream, interval).awaitTermination()
+        return self.result()
+
+    def no_rows(self) -> DataFrame:
+        """An empty batch, from which a job derives the columns of tables that it has not written yet."""
+        return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in TABLES[self.source].items()])
+
+    def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)

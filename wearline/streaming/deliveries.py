@@ -1,0 +1,32 @@
+"""Ingesting delivered sensor lines as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.operators.raw_text import accepted_lines, ingest_counts, parse_sensor_lines, rejected_lines
+from wearline.sources.store import Table
+from wearline.streaming.base import StreamJob
+
+
+class RawIngest(StreamJob):
+    """Parse sensor lines as they are delivered: good ones go to `lines`, the rest to `quarantine`."""
+
+    source = "raw_lines"
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.lines = Table(spark, f"{output_dir}/lines", partition_by=["dataset", "source"])
+        self.quarantine = Table(spark, f"{output_dir}/quarantine")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensor_lines(batch).persist()
+        try:
+            self.lines.append(accepted_lines(parsed), batch_id)
+            self.quarantine.append(rejected_lines(parsed), batch_id)
+        finally:
+            parsed.unpersist()
+
+    def result(self) -> DataFrame:
+        """Per delivered file, how many lines were accepted and rejected."""
+        nothing = parse_sensor_lines(self.no_rows())
+        accepted = self.lines.read() if self.lines.exists else accepted_lines(nothing)
+        return ingest_counts(accepted, self.quarantine.read() if self.quarantine.exists else rejected_lines(nothing))

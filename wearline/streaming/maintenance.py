@@ -1,0 +1,41 @@
+"""Feeding the maintenance system from streams of requests and inventory loads."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.plans.maintenance import OrderBook, Stockroom
+from wearline.sources.tables import load_table
+from wearline.streaming.base import StreamJob
+
+
+class WorkOrderIntake(StreamJob):
+    """Create exactly one order per request, however often it is retried. `orders` starts as `work_orders`."""
+
+    source = "tool_calls"
+
+    def __init__(self, spark: SparkSession, output_dir: str, data_dir: str):
+        super().__init__(spark, output_dir)
+        self.book = OrderBook(output_dir, load_table(spark, data_dir, "work_orders"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.book.take_calls(batch)
+
+    def result(self) -> DataFrame:
+        """The orders that requests have created."""
+        created = self.book.orders.read().where("call_id IS NOT NULL")
+        return created.select("call_id", "id", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at")
+
+
+class SpareStock(StreamJob):
+    """Keep the `inventory` and its low-stock status current. It starts as `spare_stock`."""
+
+    source = "spare_loads"
+
+    def __init__(self, spark: SparkSession, output_dir: str, data_dir: str):
+        super().__init__(spark, output_dir)
+        self.stockroom = Stockroom(output_dir, load_table(spark, data_dir, "spare_stock"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.stockroom.take_loads(batch)
+
+    def result(self) -> DataFrame:
+        return self.stockroom.inventory.read().drop("load_id")

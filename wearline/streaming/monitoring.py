@@ -1,0 +1,51 @@
+"""Keeping the monitoring buckets current from the stream of monitor points."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wearline.operators.monitoring import job_health, last_triggers
+from wearline.sources.store import KeyedTable
+from wearline.streaming.base import StreamJob
+
+
+class JobHealth(StreamJob):
+    """Keep five-minute attempt counts and the success rate current in `buckets`.
+
+    Spark's state store drops repeated points and holds the running sums; each batch stores just
+    the buckets that it changed. Because a repeat may come at any time, point ids are never forgotten.
+    """
+
+    source = "monitor_points"
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.buckets = KeyedTable(spark, f"{output_dir}/buckets", ["bucket_start"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return job_health(stream).drop("attempts")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch is written again: that is harmless, and Spark must see it read to advance its state.
+        self.buckets.merge(batch)
+
+    def result(self) -> DataFrame:
+        return self.buckets.read() if self.buckets.exists else self.prepare(self.no_rows())
+
+
+class SchedulerLastRun(StreamJob):
+    """Keep each schedule's last trigger time per minute current in `buckets`.
+
+    A maximum ignores repeats and order, so the stored table is all the state there is.
+    """
+
+    source = "monitor_points"
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.buckets = KeyedTable(spark, f"{output_dir}/buckets", ["job_name", "bucket_start"], version="last_run_ms")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.buckets.merge(last_triggers(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.buckets.read() if self.buckets.exists else last_triggers(self.no_rows())
