@@ -2,10 +2,13 @@
 
 import io
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", np.ndarray, list, pa.RecordBatch, pa.Table)
+
 
 def to_tensor(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally shaped, possibly nested lists as one array."""
@@ -33,6 +36,11 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return np.divide(vectors, lengths, out=vectors, where=lengths > 0)
 
 
+def in_steps(rows: Rows, size: int) -> Iterator[Rows]:
+    """Successive slices of an array, list or Arrow table, each with at most `size` rows."""
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
+
 def rows_by_value(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     """Each distinct value of a column with the indices of the rows that hold it."""
     encoded = column.dictionary_encode()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.tensors import from_tensor, unit_rows
+from wearline.functions.tensors import from_tensor, in_steps, unit_rows
 from wearline.functions.text import or_empty
 from wearline.models.base import RulModel
 from wearline.sources import files
@@ -42,7 +42,7 @@ class OnnxSequenceModel(RulModel):
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
         name = self._session.get_inputs()[0].name
-        batches = np.split(windows.astype(np.float32), range(_BATCH_SIZE, len(windows), _BATCH_SIZE))
+        batches = in_steps(windows.astype(np.float32), _BATCH_SIZE)
         return np.concatenate([self._session.run(None, {name: batch})[0].ravel() for batch in batches])
 
 
@@ -107,12 +107,8 @@ class SentenceEncoder:
     def _vectors(self, session, tokenizer, texts: list[str]) -> np.ndarray:
         pieces = [(owner, ids) for owner, text in enumerate(texts) for ids in self._pieces(tokenizer, text)]
         pieces.sort(key=lambda piece: len(piece[1]))
-        piece_sums = np.concatenate(
-            [
-                _token_sums(session, [ids for _, ids in pieces[first : first + _BATCH_SIZE]])
-                for first in range(0, len(pieces), _BATCH_SIZE)
-            ]
-        )
+        batches = in_steps([ids for _, ids in pieces], _BATCH_SIZE)
+        piece_sums = np.concatenate([_token_sums(session, batch) for batch in batches])
         sums = np.zeros((len(texts), piece_sums.shape[1]))
         np.add.at(sums, [owner for owner, _ in pieces], piece_sums)
         return unit_rows(sums).astype(np.float32)

@@ -22,12 +22,13 @@ from wearline.functions.tensors import from_bytes, to_bytes, to_tensor
 from wearline.models.neural import NeuralModel, TrainingSettings, error_totals, train_on_shard
 from wearline.models.registry import model_path
 from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
-from wearline.operators.histories import cut_segments, map_windows
+from wearline.operators.histories import cut_segments
 from wearline.operators.holdout import assign_roles, engine_sizes
 from wearline.operators.labels import label_readings
-from wearline.operators.normalization import Normalization, normalize
+from wearline.operators.normalization import Normalization
 from wearline.operators.partial_sums import Measure, repeated_sums
 from wearline.operators.regimes import fit_normalization
+from wearline.operators.window_scan import map_windows
 from wearline.schema import CHANNELS, ENGINE, READING, require_columns
 
 logger = logging.getLogger(__name__)
@@ -169,11 +170,11 @@ def _shards(
     """One row per shard, with its examples packed into a matrix of network inputs and target."""
     spark, network, length = readings.sparkSession, settings.network, settings.context_length
     examples = map_windows(
-        cut_segments(readings, length - 1).transform(normalize, normalizations),
-        "features",
+        cut_segments(readings, length - 1),
         length,
         lambda _, windows: [network.inputs(windows)],
         "inputs array<float>",
+        normalizations=normalizations,
         keep=["role", "position", "rul_capped"],
     ).where(f"position >= {first_end}")
     offsets = itertools.accumulate(shard_counts.values(), initial=0)

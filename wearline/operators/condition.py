@@ -1,14 +1,19 @@
 """How sensors behave over time: per engine, across the fleet, and against the training data."""
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import deviation, mean, usable_scale
 from wearline.functions.vectors import array_of
-from wearline.operators.histories import BLOCK, cut_segments, earliest_readings
+from wearline.operators.histories import BLOCK, cut_segments, earliest_readings, join_block_facts
 from wearline.operators.labels import label_segments
-from wearline.operators.readings import in_service, per_sensor, run_to_failure, sensor_elements, sensors_of
-from wearline.schema import CYCLE, ENGINE, READING, RUL_CAP, SENSORS, SERVICE_ENGINE
+from wearline.operators.normalization import Normalization, assign_regimes, feature_sql, normalized_sensors
+from wearline.operators.readings import in_service, run_to_failure
+from wearline.operators.window_scan import map_windows
+from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, RUL_CAP, SENSORS, SERVICE_ENGINE, SETTINGS
 
 SMOOTHING_READINGS = 10
 BASELINE_READINGS = 20
@@ -25,28 +30,38 @@ _QUANTILE_ACCURACY = 1000
 def trends(readings: DataFrame, sidecar: DataFrame, span: int = SMOOTHING_READINGS) -> DataFrame:
     """Each in-service reading's sensors, raw and as a trailing mean, beside the remaining life."""
     segments = label_segments(cut_segments(in_service(readings), span - 1), sidecar)
-    trailing = segments.window.rowsBetween(1 - span, 0)
-    return (
-        segments.ordered()
-        .withColumn("smoothed", F.array(*[F.expr(f"avg({sensor})").over(trailing) for sensor in sensor_elements()]))
-        .where("NOT lead_in")
-        .select(*SERVICE_ENGINE, CYCLE, F.col("position").alias("sequence_no"), "rul", sensors_of().alias("sensors"), "smoothed")
+    averaged = map_windows(
+        segments,
+        span,
+        lambda _, windows: [windows[:, -1, len(SETTINGS) :], np.nanmean(windows, axis=1)[:, len(SETTINGS) :]],
+        "sensors array<double>, smoothed array<double>",
+        keep=["position", "rul"],
+        partial=True,
     )
+    return averaged.selectExpr(*SERVICE_ENGINE, f"end_cycle AS {CYCLE}", "position AS sequence_no", "rul", "sensors", "smoothed")
 
 
-def wear(normalized: DataFrame, baseline: int = BASELINE_READINGS, span: int = SMOOTHING_READINGS) -> DataFrame:
-    """Per reading, the mean distance of its sensors from the engine's early life, plain and smoothed."""
-    sensors = sensor_elements("features")
+def wear(
+    readings: DataFrame,
+    normalizations: Mapping[str, Normalization],
+    baseline: int = BASELINE_READINGS,
+    span: int = SMOOTHING_READINGS,
+) -> DataFrame:
+    """Per reading, the mean distance of its normalized sensors from the engine's early life, plain and smoothed."""
     baselines = (
-        earliest_readings(normalized, baseline)
+        normalized_sensors(assign_regimes(earliest_readings(readings, baseline), normalizations), ENGINE)
+        .groupBy(*ENGINE, "sensor_no")
+        .agg(F.avg("value").alias("mean"))
         .groupBy(*ENGINE)
-        .agg(array_of(f"avg({sensor})" for sensor in sensors).alias("baseline"))
+        .agg(F.expr("sort_array(collect_list(struct(sensor_no, mean))).mean AS baseline"))
     )
-    segments = cut_segments(normalized, span - 1)
-    distance = " + ".join(f"abs({sensor} - baseline[{index}])" for index, sensor in enumerate(sensors))
+    segments = cut_segments(readings, span - 1)
+    with_baselines = join_block_facts(segments.rows, segments.blocks.join(baselines, list(ENGINE)))
+    channel = f"sensor + {len(SETTINGS)}"
+    distances = f"transform(baseline, (mean, sensor) -> abs({feature_sql(f'channels[{channel}]', channel)} - mean))"
     return (
-        segments.rows.join(segments.blocks.join(baselines, list(ENGINE)), [*ENGINE, BLOCK])
-        .selectExpr(*READING, BLOCK, "lead_in", f"({distance}) / {len(SENSORS)} AS health_index")
+        assign_regimes(with_baselines, normalizations)
+        .selectExpr(*READING, BLOCK, "lead_in", f"aggregate({distances}, 0D, (a, b) -> a + b) / {len(SENSORS)} AS health_index")
         .withColumn("smoothed_index", F.avg("health_index").over(segments.window.rowsBetween(1 - span, 0)))
         .where("NOT lead_in")
         .drop(BLOCK, "lead_in")
@@ -61,10 +76,10 @@ def degradation(labelled: DataFrame) -> DataFrame:
     """
     point = ["dataset", "rul_capped"]
     rows = labelled.where("rul_capped IS NOT NULL").selectExpr(
-        *point, "features", f"rul_capped < {RUL_CAP} OR {CYCLE} = first_cycle AS new_engine"
+        "*", f"rul_capped < {RUL_CAP} OR {CYCLE} = first_cycle AS new_engine"
     )
     return (
-        per_sensor(rows, "features", [*point, "new_engine"])
+        normalized_sensors(rows, [*point, "new_engine"])
         .groupBy("dataset", "sensor_no", "rul_capped")
         .agg(
             F.count("*").alias("readings"),
@@ -75,16 +90,16 @@ def degradation(labelled: DataFrame) -> DataFrame:
     )
 
 
-def daily_drift(normalized: DataFrame) -> DataFrame:
+def daily_drift(assigned: DataFrame) -> DataFrame:
     """Per day of receipt, how many training deviations each in-service sensor mean lies from training."""
     baselines = (
-        per_sensor(run_to_failure(normalized), "features", ["dataset"])
+        normalized_sensors(run_to_failure(assigned), ["dataset"])
         .groupBy("dataset", "sensor_no")
         .agg(mean("value").alias("train_mean"), usable_scale(deviation("value")).alias("train_std"))
     )
-    received = in_service(normalized).withColumn("received_day", F.col("received_at").cast("date"))
+    received = in_service(assigned).withColumn("received_day", F.col("received_at").cast("date"))
     days = (
-        per_sensor(received, "features", ["dataset", "received_day"])
+        normalized_sensors(received, ["dataset", "received_day"])
         .groupBy("dataset", "received_day", "sensor_no")
         .agg(F.count("*").alias("readings"), mean("value").alias("day_mean"))
     )
@@ -92,12 +107,12 @@ def daily_drift(normalized: DataFrame) -> DataFrame:
     return drifts.withColumn("drifted", F.abs("drift") > DRIFT_LIMIT)
 
 
-def stability_index(normalized: DataFrame) -> DataFrame:
+def stability_index(assigned: DataFrame) -> DataFrame:
     """The population stability index (PSI) of each normalized sensor between training and service."""
     bins = range(len(STABILITY_EDGES) + 1)
     bin_of_value = F.expr(" + ".join(f"int(value >= {edge}D)" for edge in STABILITY_EDGES))
     counts = (
-        per_sensor(normalized.where("split IN ('train', 'test')"), "features", ["dataset", "split"])
+        normalized_sensors(assigned.where("split IN ('train', 'test')"), ["dataset", "split"])
         .groupBy("dataset", "sensor_no", "split", bin_of_value.alias("bin"))
         .agg(F.count("*").alias("readings"))
     )
@@ -129,7 +144,10 @@ def sensor_quantiles(assigned: DataFrame) -> DataFrame:
     """
     group = ["dataset", "split", "operating_regime"]
     levels = ", ".join(f"{level}D" for level in SENSOR_QUANTILES.values())
-    sketches = array_of(f"approx_percentile({sensor}, array({levels}), {_QUANTILE_ACCURACY})" for sensor in sensor_elements())
+    sketches = array_of(
+        f"approx_percentile(channels[{channel}], array({levels}), {_QUANTILE_ACCURACY})"
+        for channel in range(len(SETTINGS), len(CHANNELS))
+    )
     return (
         assigned.groupBy(*group)
         .agg(F.count("*").alias("readings"), sketches.alias("sensors"))

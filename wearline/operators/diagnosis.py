@@ -55,7 +55,7 @@ def shift_scores(readings: DataFrame, engines: DataFrame | None = None) -> DataF
         spans = spans.join(engines.select(*SERVICE_ENGINE), list(SERVICE_ENGINE), "left_semi")
     sizes = [*SERVICE_ENGINE, "recent_rows"]
     marked = join_engine_facts(readings.select(*SERVICE_ENGINE, CYCLE, "channels"), spans, SERVICE_ENGINE)
-    values = per_sensor(marked, "channels", [*sizes, CYCLE, "baseline_to", "recent_from", "recent_to"])
+    values = per_sensor(marked, [*sizes, CYCLE, "baseline_to", "recent_from", "recent_to"])
     in_baseline = f"IF({CYCLE} <= baseline_to, value, NULL)"
     scale = usable_scale(deviation(in_baseline), _MIN_BASELINE_DEVIATION)
     shift = mean(f"IF({CYCLE} >= recent_from, value, NULL)") - mean(in_baseline)

@@ -9,16 +9,12 @@ many earlier blocks that needs. Trailing windows can then be computed segment by
 equal those over the whole history, whatever gaps the cycle numbers have.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wearline.functions.tensors import from_tensor, rows_by_value, to_tensor
 from wearline.operators.bounded import broadcast_if_small
 from wearline.schema import CYCLE, ENGINE
 from wearline.sources.scratch import materialize
@@ -27,10 +23,6 @@ BLOCK = "block"
 _BLOCK_BITS = 12
 # Spark applies a filter on a row number before the shuffle up to this rank (its default limit).
 _GROUP_LIMIT = 1000
-# Readings gathered into windows at a time; keeps a task's working set within a few megabytes.
-_GATHERED_READINGS = 16_384
-
-WindowFunction = Callable[[str, np.ndarray], Sequence[np.ndarray]]
 
 
 def block_of_reading() -> Column:
@@ -47,6 +39,14 @@ def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataF
     )
 
 
+def join_block_facts(blocked: DataFrame, facts: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
+    """Join one row per engine and `block` to the readings of that block.
+
+    The strategy is fixed because Spark underestimates rows with arrays and might broadcast the readings.
+    """
+    return blocked.join(facts.hint("shuffle_hash"), [*engine, BLOCK])
+
+
 def join_engine_facts(readings: DataFrame, facts: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
     """Give every reading its engine's row of `facts`; readings of other engines are dropped.
 
@@ -55,7 +55,7 @@ def join_engine_facts(readings: DataFrame, facts: DataFrame, engine: Sequence[st
     """
     blocked = readings.select("*", block_of_reading())
     facts_by_block = blocked.select(*engine, BLOCK).distinct().join(facts, list(engine))
-    return blocked.repartition(*engine, BLOCK).join(facts_by_block, [*engine, BLOCK]).drop(BLOCK)
+    return join_block_facts(blocked, facts_by_block, engine).drop(BLOCK)
 
 
 def latest_readings(readings: DataFrame, count: int, engine: Sequence[str] = ENGINE) -> DataFrame:
@@ -90,7 +90,7 @@ def _top_readings(
         blocks = blocks.withColumn("depth", F.lit(count)) if depths is None else blocks.join(depths, list(engine))
         passed = F.sum("rows").over(Window.partitionBy(*engine).orderBy(order)) - F.col("rows")
         in_reach = blocks.withColumn("passed", passed).where("passed < depth").select(*engine, BLOCK)
-        readings = readings.select("*", block_of_reading()).join(in_reach, [*engine, BLOCK]).select(*readings.columns)
+        readings = join_block_facts(readings.select("*", block_of_reading()), in_reach, engine).select(*readings.columns)
     ranked = readings.withColumn("rank", F.row_number().over(Window.partitionBy(*reversed(engine)).orderBy(order)))
     return ranked.where(f"rank <= {count}")
 
@@ -113,10 +113,6 @@ class Segments:
         """The window specification of one segment in cycle order."""
         return Window.partitionBy(*reversed(self.engine), BLOCK).orderBy(CYCLE)
 
-    def transform(self, function: Callable[..., DataFrame], *arguments) -> "Segments":
-        """Apply a function that adds columns to the rows or drops whole engines."""
-        return replace(self, rows=function(self.rows, *arguments))
-
     def ordered(self) -> DataFrame:
         """The rows with their `position` in the engine's whole history, from 1."""
         return self.rows.withColumn("position", F.col("rows_skipped") + F.row_number().over(self.window))
@@ -172,64 +168,3 @@ def _outline(readings: DataFrame, lookback: int, engine: Sequence[str]) -> DataF
             greatest(next.rows_before - {lookback}, 0) AS rows_skipped))"""
     several_blocks = f"shiftright(first_cycle, {_BLOCK_BITS}) != shiftright(last_cycle, {_BLOCK_BITS})"
     return blocks.selectExpr(*engine, BLOCK, "first_cycle", "last_cycle", f"IF({several_blocks}, {routes}, NULL) AS routes")
-
-
-def map_windows(
-    segments: Segments,
-    values: str,
-    length: int | Mapping[str, int],
-    function: WindowFunction,
-    outputs: str,
-    keep: Sequence[str] = (),
-    stride: int = 1,
-) -> DataFrame:
-    """Apply an array function to every full window of successive readings.
-
-    `function(dataset, windows)` gets a windows x length x channels array of the `values` column and
-    returns one array per column of the schema `outputs`. `length` may differ by dataset. Windows
-    start at an engine's first reading and then every `stride` readings. They are put together only
-    inside the task, so the shuffle moves each reading once and not once per window.
-
-    The result has the engine, `end_cycle`, the last reading's `keep` columns, `start_cycle` and the outputs.
-    """
-    lengths = list(length.values()) if isinstance(length, Mapping) else [length]
-    if stride < 1 or not all(1 <= size <= segments.lookback + 1 for size in lengths):
-        raise ValueError(f"the stride must be positive and the length between 1 and {segments.lookback + 1}")
-    carried_columns = [*segments.engine, "end_cycle", *keep]
-    rows = (
-        segments.ordered()
-        .sortWithinPartitions(*reversed(segments.engine), BLOCK, CYCLE)
-        .withColumnRenamed(CYCLE, "end_cycle")
-        .selectExpr(*dict.fromkeys([*carried_columns, "position", "lead_in"]), f"{values} AS inputs")
-    )
-    schema = StructType(
-        [*(rows.schema[name] for name in carried_columns), *StructType.fromDDL(f"start_cycle bigint, {outputs}")]
-    )
-    lookback, names = segments.lookback, schema.names
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, overlap in _overlapping(batches, lookback):
-            inputs, cycles, positions = (to_tensor(batch[name]) for name in ("inputs", "end_cycle", "position"))
-            is_own = ~to_tensor(batch["lead_in"]) & (np.arange(batch.num_rows) >= overlap)
-            carried = batch.select(carried_columns)
-            for dataset, indices in rows_by_value(batch["dataset"]):
-                size = length[dataset] if isinstance(length, Mapping) else length
-                starts = positions[indices] - size
-                all_ends = indices[is_own[indices] & (starts >= 0) & (starts % stride == 0)]
-                step = max(1, _GATHERED_READINGS // size)
-                for first in range(0, len(all_ends), step):
-                    ends = all_ends[first : first + step]
-                    results = function(dataset, inputs[ends[:, None] + np.arange(1 - size, 1)])
-                    computed = [from_tensor(result) for result in (cycles[ends - size + 1], *results)]
-                    yield pa.record_batch([*carried.take(ends).columns, *computed], names=names)
-
-    return rows.mapInArrow(scan, schema)
-
-
-def _overlapping(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[pa.RecordBatch, int]]:
-    """Each batch behind the last rows of the one before, with the number of such repeated rows."""
-    tail = None
-    for batch in batches:
-        joined = batch if tail is None else pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
-        yield joined, joined.num_rows - batch.num_rows
-        tail = joined.slice(max(0, joined.num_rows - overlap))

@@ -6,11 +6,12 @@ label is null.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.histories import BLOCK, Segments, block_of_reading, history_blocks
+from wearline.operators.histories import BLOCK, Segments, block_of_reading, history_blocks, join_block_facts
 from wearline.schema import CYCLE, ENGINE, RUL_CAP
 
 
@@ -34,7 +35,7 @@ def label_readings(
 
 def label_segments(segments: Segments, sidecar: DataFrame | None = None) -> Segments:
     """Add the same labels to segments, without another pass or shuffle. Train engines need no sidecar."""
-    return segments.transform(_label, segments.blocks, sidecar, segments.engine)
+    return replace(segments, rows=_label(segments.rows, segments.blocks, sidecar, segments.engine))
 
 
 def _label(rows: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine: Sequence[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def _label(rows: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine
     else:
         ends = blocks.join(sidecar.selectExpr(*unit, "rul AS cycles_left"), unit, "left")
     return (
-        rows.join(ends, [*engine, BLOCK])
+        join_block_facts(rows, ends, engine)
         .withColumn("rul", F.expr(f"last_cycle - {CYCLE} + CASE split WHEN 'train' THEN 0 WHEN 'test' THEN cycles_left END"))
         .withColumn("rul_capped", cap_rul())
         .drop("last_cycle", "cycles_left")

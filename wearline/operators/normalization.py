@@ -4,7 +4,7 @@ Sensors depend far more on the operating condition than on wear. So the settings
 and matched to the nearest regime center, and each sensor is standardized within that regime.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -51,6 +51,22 @@ class Normalization:
         settings, sensors = np.zeros(len(SETTINGS)), np.zeros((1, len(SENSORS)))
         return cls(settings, settings + 1, settings[None], sensors, sensors + 1)
 
+    @property
+    def shifts(self) -> np.ndarray:
+        """What is subtracted from each of the 24 channels, by regime."""
+        return np.hstack([np.tile(self.op_mean, (len(self.sensor_means), 1)), self.sensor_means])
+
+    @property
+    def scales(self) -> np.ndarray:
+        """What each of the 24 channels is then divided by, by regime."""
+        return np.hstack([np.tile(self.op_std, (len(self.sensor_stds), 1)), self.sensor_stds])
+
+    def apply(self, channels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The regimes and features of readings that a task already holds as an array."""
+        settings = (channels[:, : len(SETTINGS)] - self.op_mean) / self.op_std
+        regimes = squared_distances(settings, self.regime_centers).argmin(axis=0)
+        return regimes, (channels - self.shifts[regimes]) / self.scales[regimes]
+
     def to_lists(self) -> dict[str, list]:
         """The statistics as nested lists, for storage."""
         return {name: values.tolist() for name, values in vars(self).items()}
@@ -60,6 +76,11 @@ class Normalization:
         return Normalization(**{name: values.astype(np.float32).astype(float) for name, values in vars(self).items()})
 
 
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For centers of shape ... x 3, the distances to all points, of shape ... x points."""
+    return sum((centers[..., axis, None] - points[:, axis]) ** 2 for axis in range(len(SETTINGS)))
+
+
 def _checked_array(name: str, values, shape: tuple[int, ...]) -> np.ndarray:
     problem = ValueError(f"{name} must hold {' x '.join(map(str, shape))} finite numbers")
     try:
@@ -77,43 +98,60 @@ def normalization_table(spark: SparkSession, normalizations: Mapping[str, Normal
     return local_table(spark, rows, f"dataset string, {NORMALIZATION_SCHEMA}")
 
 
-def normalize(readings: DataFrame, normalizations: Mapping[str, Normalization], key: str = "dataset") -> DataFrame:
-    """Add `operating_regime`, its `squared_distance` and the 24 normalized `features`.
+def assign_regimes(readings: DataFrame, normalizations: Mapping[str, Normalization], key: str = "dataset") -> DataFrame:
+    """Add `operating_regime`, its `squared_distance`, and that regime's 24 `shifts` and `scales`.
 
     The `key` column chooses the statistics; readings without any are dropped. Among equally near
     centers the first wins. The statistics are a few kilobytes each and are broadcast, so nothing is shuffled.
     """
     require_columns(readings.columns, [key, "channels"], "readings")
-    regimes = max((len(statistics.regime_centers) for statistics in normalizations.values()), default=1)
+    axes = range(len(SETTINGS))
+    regimes = range(max((len(statistics.regime_centers) for statistics in normalizations.values()), default=1))
+    # Plain columns instead of array lookups keep the generated code small enough for the JIT compiler.
+    scalars = [f"{prefix}_{axis}" for prefix in ("mean", "std", *(f"center_{regime}" for regime in regimes)) for axis in axes]
     statistics = local_table(
         readings.sparkSession,
-        [(name, *_by_regime(normalization, regimes)) for name, normalization in normalizations.items()],
-        f"{key} string, centers array<array<double>>, shifts array<array<double>>, scales array<array<double>>",
-    )
-    axes = range(len(SETTINGS))
-    standardized = [f"(channels[{axis}] - shifts[0][{axis}]) / scales[0][{axis}] AS z{axis}" for axis in axes]
-    distances = array_of(
-        " + ".join(f"pow(z{axis} - centers[{regime}][{axis}], 2)" for axis in axes) for regime in range(regimes)
+        [(name, *_as_row(normalization, len(regimes))) for name, normalization in normalizations.items()],
+        f"{key} string, all_shifts array<array<double>>, all_scales array<array<double>>, "
+        + ", ".join(f"{name} double NOT NULL" for name in scalars),
     )
-    features = """zip_with(zip_with(channels, shifts[operating_regime], (value, shift) -> value - shift),
-                           scales[operating_regime], (value, scale) -> value / scale)"""
+    standardized = [f"coalesce((channels[{axis}] - mean_{axis}) / std_{axis}, double('nan')) AS z_{axis}" for axis in axes]
+    distances = array_of(" + ".join(f"pow(z_{axis} - center_{regime}_{axis}, 2)" for axis in axes) for regime in regimes)
     return (
         readings.join(F.broadcast(statistics), key)
         .selectExpr("*", *standardized)
         .withColumn("distances", distances)
         .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS operating_regime")
         .selectExpr(
-            *readings.columns, "operating_regime", "array_min(distances) AS squared_distance", f"{features} AS features"
+            *readings.columns,
+            "operating_regime",
+            "array_min(distances) AS squared_distance",
+            "all_shifts[operating_regime] AS shifts",
+            "all_scales[operating_regime] AS scales",
         )
     )
 
 
-def _by_regime(statistics: Normalization, regimes: int) -> tuple[list, list, list]:
-    """Centers, padded with copies of the first, which never win a tie; and 24 shifts and scales per regime."""
-    centers = statistics.regime_centers.tolist()
-    shifts = [[*statistics.op_mean, *means] for means in statistics.sensor_means]
-    scales = [[*statistics.op_std, *stds] for stds in statistics.sensor_stds]
-    return centers + centers[:1] * (regimes - len(centers)), shifts, scales
+def _as_row(statistics: Normalization, regimes: int) -> list:
+    """Fewer centers than `regimes` are filled up by repeating them; a repeat never wins its tie."""
+    centers = np.resize(statistics.regime_centers, regimes * len(SETTINGS))
+    return [statistics.shifts.tolist(), statistics.scales.tolist(), *statistics.op_mean, *statistics.op_std, *centers]
+
+
+def feature_sql(value: str, channel: str) -> str:
+    """SQL for one normalized value in a result of `assign_regimes`; channels count from 0."""
+    return f"(({value} - shifts[{channel}]) / scales[{channel}])"
+
+
+def with_features(assigned: DataFrame) -> DataFrame:
+    """Add the 24 normalized `features` to a result of `assign_regimes`."""
+    return assigned.withColumn("features", F.expr(f"transform(channels, (value, channel) -> {feature_sql('value', 'channel')})"))
+
+
+def normalized_sensors(assigned: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like `per_sensor`, with the normalized `value`."""
+    feature = feature_sql("value", f"sensor_no + {len(SETTINGS) - 1}")
+    return per_sensor(assigned, [*keep, "shifts", "scales"]).selectExpr(*keep, "sensor_no", f"{feature} AS value")
 
 
 def setting_statistics(readings: DataFrame) -> DataFrame:
@@ -126,7 +164,7 @@ def setting_statistics(readings: DataFrame) -> DataFrame:
 def sensor_statistics(assigned: DataFrame) -> DataFrame:
     """The same for the raw sensors, per dataset, `operating_regime` and sensor."""
     regime = ["dataset", "operating_regime"]
-    return _moments(per_sensor(assigned, "channels", regime), *regime, "sensor_no")
+    return _moments(per_sensor(assigned, regime), *regime, "sensor_no")
 
 
 def _moments(values: DataFrame, *group: str) -> DataFrame:

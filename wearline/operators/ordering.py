@@ -43,7 +43,7 @@ def number_rows(sliced: DataFrame, group: Sequence[str], order: Sequence[str]) -
         )
     )
     return (
-        sliced.join(offsets, [*group, SLICE])
+        sliced.join(offsets.hint("shuffle_hash"), [*group, SLICE])
         .withColumn("position", F.col("rows_before") + _number_in_slice(group, order))
         .drop("rows_before", SLICE)
     )
@@ -73,7 +73,7 @@ def running_sum(sliced: DataFrame, group: Sequence[str], order: Sequence[str], v
     )
     in_slice = F.sum(value).over(Window.partitionBy(*group, SLICE).orderBy(*order))
     return (
-        sliced.join(offsets, [*group, SLICE])
+        sliced.join(offsets.hint("shuffle_hash"), [*group, SLICE])
         .withColumn("running_sum", F.col("sum_before") + in_slice)
         .drop("sum_before", SLICE)
     )
@@ -90,7 +90,7 @@ def earlier_minimum(sliced: DataFrame, group: Sequence[str], order: Sequence[str
     )
     in_slice = F.min(value).over(Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(*before))
     return (
-        sliced.join(carried, [*group, SLICE])
+        sliced.join(carried.hint("shuffle_hash"), [*group, SLICE])
         .withColumn("earlier_minimum", F.least("carried", in_slice))
         .drop("carried", SLICE)
     )

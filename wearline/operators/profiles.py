@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import all_finite
 from wearline.functions.vectors import array_of
+from wearline.operators.bounded import MAX_MODELS
 from wearline.operators.ordering import number_rows, slice_by_range
 from wearline.operators.readings import is_complete
 from wearline.schema import CHANNELS, CYCLE, ENGINE, SETTINGS
@@ -35,10 +36,10 @@ def distinct_conditions(telemetry: DataFrame, group: Sequence[str] = FLEET) -> D
 def fleet_profile(telemetry: DataFrame) -> DataFrame:
     """Per dataset and split: rows, engines, channel columns, distinct conditions and null or NaN cells."""
     floating = _floating(telemetry)
-    missing = [f"count_if(`{name}` IS NULL{f' OR isnan(`{name}`)' if name in floating else ''})" for name in telemetry.columns]
+    missing = [f"int(`{name}` IS NULL{f' OR isnan(`{name}`)' if name in floating else ''})" for name in telemetry.columns]
     sizes = (
         telemetry.groupBy(*ENGINE)
-        .agg(F.count("*").alias("rows"), F.expr(" + ".join(missing)).alias("missing"))
+        .agg(F.count("*").alias("rows"), F.sum(F.expr(" + ".join(missing))).alias("missing"))
         .groupBy(*FLEET)
         .agg(F.sum("rows").alias("row_count"), F.count("unit_nr").alias("engines"), F.sum("missing").alias("missing_values"))
     )
@@ -60,6 +61,13 @@ def first_per_dataset(rows: DataFrame, count: int, order: Sequence[str]) -> Data
     return ranked.where(f"rank <= {count}").orderBy("dataset", "rank").drop("rank")
 
 
+def first_rows(telemetry: DataFrame, count: int) -> DataFrame:
+    """Each dataset's rows with the lowest ids. The ids are found first, so that no wide rows are sorted."""
+    lowest = first_per_dataset(telemetry.select("dataset", "reading_id"), count, ["reading_id"])
+    ids = [row.reading_id for row in lowest.take(count * MAX_MODELS)]
+    return first_per_dataset(telemetry.where(F.col("reading_id").isin(ids)), count, ["reading_id"])
+
+
 def missing_cells(telemetry: DataFrame) -> DataFrame:
     """Null, NaN and infinite cells per dataset, split and column.
 

@@ -6,7 +6,7 @@ line is the true remaining life of test unit n. All functions take the deliverie
 `drop_id`, `file_name`, `line_no` and `line_text`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.operators.ordering import number_rows, slice_by_counter
@@ -35,20 +35,20 @@ def _lines_of(raw_lines: DataFrame, *sources: str) -> DataFrame:
     )
 
 
+def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps Spark from copying it into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
     """Judge each sensor line and add its `status`: 'ok', 'field_count' or 'bad_value'.
 
     Accepted lines also get `unit_nr`, `time_in_cycles` and `channels`. No line can fail the job.
     """
-    tokenized = _lines_of(raw_lines, "train", "test").withColumns(
-        {
-            "tokens": F.regexp_extract_all("line_text", F.lit(r"\S+"), 0),
-            "well_formed": F.col("line_text").rlike(_SENSOR_LINE),
-        }
-    )
-    judged = tokenized.withColumn(
-        "numbers", F.expr(f"IF(well_formed, try_cast(slice(tokens, 3, {len(CHANNELS)}) AS array<double>), NULL)")
-    ).withColumn(
+    lines = _lines_of(raw_lines, "train", "test")
+    tokenized = _evaluate_once(lines, "tokens", F.regexp_extract_all("line_text", F.lit(r"\S+"), 0))
+    channels = F.expr(f"try_cast(slice(tokens, 3, {len(CHANNELS)}) AS array<double>)")
+    judged = _evaluate_once(tokenized, "numbers", F.when(F.col("line_text").rlike(_SENSOR_LINE), channels)).withColumn(
         "status",
         F.expr(
             f"""CASE WHEN size(tokens) != {_FIELDS} THEN 'field_count'

@@ -20,7 +20,9 @@ _RULES = {
 
 def is_complete() -> Column:
     """Whether a telemetry row names its unit and cycle and has 24 finite channels; never null."""
-    return F.expr(f"({' AND '.join(_RULES.values())}) <=> true")
+    # Only a finite number times 0 is 0, so one sum checks all channels without a branch for each.
+    zero = " + ".join(f"{name} * 0D" for name in CHANNELS)
+    return F.expr(f"unit_nr IS NOT NULL AND {CYCLE} IS NOT NULL AND ({zero}) <=> 0D")
 
 
 def clean(telemetry: DataFrame) -> DataFrame:
@@ -55,29 +57,24 @@ def select_engines(rows: DataFrame, dataset: str, units: Sequence[int]) -> DataF
     return rows.where((F.col("dataset") == dataset.upper()) & F.col("unit_nr").isin(list(units)))
 
 
-def named_channels(values: str = "channels") -> list[str]:
-    """SQL that spreads a channel array over 24 named columns."""
-    return [f"{values}[{index}] AS {name}" for index, name in enumerate(CHANNELS)]
+def named_channels() -> list[str]:
+    """SQL that spreads `channels` over 24 named columns."""
+    return [f"channels[{index}] AS {name}" for index, name in enumerate(CHANNELS)]
 
 
-def settings_of(values: str = "channels") -> Column:
-    """The three operating settings of a channel array."""
-    return F.expr(f"slice({values}, 1, {len(SETTINGS)})")
+def settings_of() -> Column:
+    """The three operating settings in `channels`."""
+    return F.expr(f"slice(channels, 1, {len(SETTINGS)})")
 
 
-def sensors_of(values: str = "channels") -> Column:
-    """The 21 sensors of a channel array."""
-    return F.expr(f"slice({values}, {len(SETTINGS) + 1}, {len(SENSORS)})")
+def sensors_of() -> Column:
+    """The 21 sensors in `channels`."""
+    return F.expr(f"slice(channels, {len(SETTINGS) + 1}, {len(SENSORS)})")
 
 
-def sensor_elements(values: str = "channels") -> list[str]:
-    """SQL for each of the 21 sensors of a channel array."""
-    return [f"{values}[{index}]" for index in range(len(SETTINGS), len(CHANNELS))]
-
-
-def per_sensor(rows: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
-    """One row per sensor of each input row: the `keep` columns, `sensor_no` from 1 and `value`."""
-    exploded = rows.selectExpr(*keep, f"posexplode({values}) AS (channel, value)")
+def per_sensor(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per sensor of each reading: the `keep` columns, `sensor_no` from 1 and the raw `value`."""
+    exploded = rows.selectExpr(*keep, "posexplode(channels) AS (channel, value)")
     return exploded.where(f"channel >= {len(SETTINGS)}").selectExpr(
         *keep, f"channel - {len(SETTINGS) - 1} AS sensor_no", "value"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.tensors import rows_by_value, to_tensor
 from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
-from wearline.operators.normalization import Normalization, normalize, sensor_statistics, setting_statistics
+from wearline.operators.normalization import Normalization, assign_regimes, sensor_statistics, setting_statistics, squared_distances
 from wearline.operators.partial_sums import SumByKey, repeated_sums
 from wearline.operators.readings import named_channels
 from wearline.schema import SEED, SENSORS, SETTINGS
@@ -96,7 +96,7 @@ def refine_regimes(readings: DataFrame, deployed: Mapping[str, Normalization], i
 def fit_normalization(readings: DataFrame, regimes: int = REGIMES, seed: int = SEED) -> dict[str, Normalization]:
     """Fit setting statistics, regimes and the sensor statistics within them, per dataset."""
     fitted = {dataset: found.without_sensor_scaling() for dataset, found in fit_regimes(readings, regimes, seed=seed).items()}
-    moments = sensor_statistics(normalize(readings, fitted))
+    moments = sensor_statistics(assign_regimes(readings, fitted))
     for row in collect_at_most(moments, len(fitted) * regimes * len(SENSORS), "sensor statistics"):
         fitted[row.dataset].sensor_means[row.operating_regime, row.sensor_no - 1] = row.mean
         fitted[row.dataset].sensor_stds[row.operating_regime, row.sensor_no - 1] = row.std
@@ -156,15 +156,10 @@ def _assignment_totals(
     return sum_by_key(measure)
 
 
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For centers of shape ... x 3, the distances to all points, of shape ... x points."""
-    return sum((centers[..., axis, None] - points[:, axis]) ** 2 for axis in range(len(SETTINGS)))
-
-
 def _totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Per start and center, over the points nearest to it: weight, squared distance and coordinates."""
     starts, regimes, _ = centers.shape
-    distances = _squared_distances(points, centers)
+    distances = squared_distances(points, centers)
     cells = (distances.argmin(axis=1) + regimes * np.arange(starts)[:, None]).ravel()
     terms = np.broadcast_arrays(1.0, distances.min(axis=1), *points.T)
     sums = [np.bincount(cells, (term * weights).ravel(), starts * regimes) for term in terms]
@@ -185,7 +180,7 @@ def _ascending(centers: np.ndarray) -> np.ndarray:
 def _revive_empty(centers: np.ndarray, counts: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Move each center without readings to the point that is furthest from all centers."""
     for index in np.flatnonzero(counts == 0):
-        centers[index] = points[_squared_distances(points, centers).min(axis=0).argmax()]
+        centers[index] = points[squared_distances(points, centers).min(axis=0).argmax()]
     return centers
 
 
@@ -231,7 +226,7 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, regimes: int, sta
     centers = np.empty((starts, min(regimes, len(np.unique(points.round(10), axis=0))), len(SETTINGS)))
     for start in centers:
         for index in range(len(start)):
-            chances = weights * _squared_distances(points, start[:index]).min(axis=0) if index else weights
+            chances = weights * squared_distances(points, start[:index]).min(axis=0) if index else weights
             start[index] = points[random.choice(len(points), p=chances / chances.sum())]
     for _ in range(_MAX_ITERATIONS):
         previous, centers = centers, _means(centers, _totals(points, weights, centers))

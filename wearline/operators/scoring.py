@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.risk import floor_at_zero
-from wearline.functions.tensors import from_tensor, rows_by_value, to_tensor
+from wearline.functions.tensors import from_tensor, in_steps, rows_by_value, to_tensor
 from wearline.models.base import RulModel, longest_context, normalizations_of
 from wearline.models.linear import LinearModel
 from wearline.models.neural import NeuralModel
 from wearline.operators.bounded import collect_at_most, local_table
-from wearline.operators.histories import cut_segments, map_windows
+from wearline.operators.histories import cut_segments
 from wearline.operators.labels import label_segments
-from wearline.operators.normalization import normalize
+from wearline.operators.normalization import feature_sql
+from wearline.operators.window_scan import map_windows
 from wearline.operators.windows import MODEL_WINDOW, latest_window_rows, padded_windows
-from wearline.schema import CHANNELS, CYCLE, ENGINE
+from wearline.schema import CYCLE, ENGINE
 
 _WINDOWS_PER_CALL = 256
 
@@ -32,15 +33,14 @@ def score_windows(
     from, the readings must already have `rul_capped`.
     """
     by_dataset = {model.dataset: model for model in models}
-    served = readings.where(F.col("dataset").isin(list(by_dataset)))
-    segments = cut_segments(served, longest_context(models) - 1, engine).transform(normalize, normalizations_of(models))
+    segments = cut_segments(readings, longest_context(models) - 1, engine)
     scored = map_windows(
         segments if sidecar is None else label_segments(segments, sidecar),
-        "features",
         {dataset: model.context_length for dataset, model in by_dataset.items()},
         lambda dataset, windows: [_predict(by_dataset[dataset], windows)],
         "predicted_rul double",
-        keep=["position", "operating_regime", "rul_capped"],
+        normalizations=normalizations_of(models),
+        keep=["position", "rul_capped"],
     )
     return scored.selectExpr(
         *engine, "end_cycle AS cycle", "position", "operating_regime", "predicted_rul", "rul_capped AS actual_rul"
@@ -81,23 +81,22 @@ def _weighted_sums(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     weights = local_table(
         rows.sparkSession,
         [
-            (model.file_path, model.context_length - index, own, model.weights[:index].sum(axis=0), model.bias)
+            (model.file_path, recency, is_oldest, line, model.bias)
             for model in models
-            for index, own in enumerate(model.weights)
+            for is_oldest, lines in ((False, model.weights), (True, model.weights.cumsum(axis=0)))
+            for recency, line in enumerate(lines[::-1], start=1)
         ],
-        "file_path string, recency int, own_weights array<double>, older_weights array<double>, bias double",
+        "file_path string, recency int, is_oldest boolean, weights array<double>, bias double",
     )
-
-    def term(weight_column: str) -> str:
-        return " + ".join(f"features[{index}] * {weight_column}[{index}]" for index in range(len(CHANNELS)))
-
+    products = f"transform(channels, (value, channel) -> {feature_sql('value', 'channel')} * weights[channel])"
     return (
-        rows.join(F.broadcast(weights), ["file_path", "recency"])
+        rows.join(F.broadcast(weights), ["file_path", "recency", "is_oldest"])
+        .withColumn("term", F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)"))
         .groupBy(*MODEL_WINDOW)
         .agg(
             F.max(CYCLE).alias("latest_cycle"),
             F.expr("min_by(operating_regime, recency) AS operating_regime"),
-            F.expr(f"max(bias) + sum({term('own_weights')}) + max_by({term('older_weights')}, recency) AS predicted_rul"),
+            F.expr("max(bias) + sum(term) AS predicted_rul"),
         )
     )
 
@@ -114,8 +113,7 @@ def _model_calls(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_path, indices in rows_by_value(batch["file_path"]):
-                for first in range(0, len(indices), _WINDOWS_PER_CALL):
-                    engines = batch.take(indices[first : first + _WINDOWS_PER_CALL])
+                for engines in in_steps(batch.take(indices), _WINDOWS_PER_CALL):
                     results = call(by_path[file_path], to_tensor(engines["window_values"]))
                     yield engines.drop_columns("window_values").append_column(name, from_tensor(results))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.tensors import to_tensor, unit_rows
+from wearline.functions.tensors import in_steps, to_tensor, unit_rows
 from wearline.functions.vectors import is_usable_vector
 from wearline.operators.manuals import EMBEDDING_SIZE
 from wearline.operators.partial_sums import repeated_sums
@@ -107,7 +107,7 @@ def cluster(corpus: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL) -> tupl
             centroids = unit_rows(sum_by_key(_member_sums(centroids))["cells"].astype(np.float32))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (step for whole in batches for step in _steps(whole)):
+        for batch in (step for whole in batches for step in in_steps(whole, _VECTORS_PER_STEP)):
             cosines = _unit(batch["vector"]) @ centroids.T
             placed = batch.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
             yield placed.append_column("cosine", pa.array(cosines.max(axis=1)))
@@ -123,7 +123,7 @@ def cluster(corpus: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL) -> tupl
 def _member_sums(centroids: np.ndarray) -> Callable[[pa.RecordBatch], list[tuple[str, np.ndarray]]]:
     def measure(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
         sums = np.zeros_like(centroids)
-        for step in _steps(batch):
+        for step in in_steps(batch, _VECTORS_PER_STEP):
             vectors = _unit(step["vector"])
             np.add.at(sums, (vectors @ centroids.T).argmax(axis=1), vectors)
         return [("cells", sums)]
@@ -136,7 +136,7 @@ def _probes(queries: DataFrame, cells: Cells, choose: Callable[[np.ndarray, pa.R
     carried = ["query_id", "top_k", "vector"]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (step for whole in batches for step in _steps(whole)):
+        for batch in (step for whole in batches for step in in_steps(whole, _VECTORS_PER_STEP)):
             rows, chosen = np.nonzero(choose(_unit(batch["vector"]) @ cells.centroids.T, batch) & (cells.sizes > 0))
             yield batch.select(carried).take(rows).append_column("cell", pa.array(chosen, pa.int32()))
 
@@ -148,9 +148,5 @@ def _cosines(entries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     return lambda queries: _unit(queries["vector"]) @ vectors
 
 
-def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(first, _VECTORS_PER_STEP) for first in range(0, batch.num_rows, _VECTORS_PER_STEP))
-
-
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(to_tensor(vectors))

@@ -1,0 +1,114 @@
+"""Applying array functions to the sliding windows of segments.
+
+Spark partitions and sorts the segments. Windows are put together only inside a task, from a stream
+of Arrow batches, so the shuffle moves each reading once and not once per window.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wearline.functions.tensors import from_tensor, in_steps, rows_by_value, to_tensor
+from wearline.operators.histories import BLOCK, Segments
+from wearline.operators.normalization import Normalization
+from wearline.schema import CYCLE
+
+WindowFunction = Callable[[str, np.ndarray], Sequence[np.ndarray]]
+
+# Readings in the windows of one function call, which then fit the processor's cache; and calls per result batch.
+_READINGS_PER_CALL = 4096
+_CALLS_PER_BATCH = 16
+
+
+def map_windows(
+    segments: Segments,
+    length: int | Mapping[str, int],
+    function: WindowFunction,
+    outputs: str,
+    *,
+    normalizations: Mapping[str, Normalization] | None = None,
+    keep: Sequence[str] = (),
+    stride: int = 1,
+    partial: bool = False,
+) -> DataFrame:
+    """Give one row for every window of `length` successive readings; the length may differ by dataset.
+
+    `function(dataset, windows)` gets a windows x length x 24 array and returns one array per column
+    of the schema `outputs`. Windows start at an engine's first reading and then every `stride`
+    readings. With `partial`, the earliest readings end a window too, filled up in front with NaN.
+    With `normalizations` the windows hold features, and datasets without statistics give none.
+
+    A result row has the engine, `end_cycle`, the `keep` columns of the window's last reading,
+    `start_cycle`, the last reading's `operating_regime` (0 without statistics) and the outputs.
+    """
+    lengths = list(length.values()) if isinstance(length, Mapping) else [length]
+    if stride < 1 or not all(1 <= size <= segments.lookback + 1 for size in lengths):
+        raise ValueError(f"the stride must be positive and the length between 1 and {segments.lookback + 1}")
+    rows = segments.ordered()
+    if normalizations is not None:
+        rows = rows.where(F.col("dataset").isin(list(normalizations)))
+    carried = [*segments.engine, "end_cycle", *keep]
+    rows = (
+        rows.sortWithinPartitions(*reversed(segments.engine), BLOCK, CYCLE)
+        .withColumnRenamed(CYCLE, "end_cycle")
+        .select(*dict.fromkeys([*carried, "position", "lead_in", "channels"]))
+    )
+    carried_schema = rows.select(*carried).schema.toDDL()
+    schema = StructType.fromDDL(f"{carried_schema}, start_cycle bigint, operating_regime int, {outputs}")
+    scan = _WindowScan(function, length, stride, partial, normalizations, segments.lookback, carried, schema.names)
+    return rows.mapInArrow(scan.run, schema)
+
+
+@dataclass(frozen=True)
+class _WindowScan:
+    """The part of `map_windows` that runs in a task."""
+
+    function: WindowFunction
+    length: int | Mapping[str, int]
+    stride: int
+    partial: bool
+    normalizations: Mapping[str, Normalization] | None
+    lookback: int
+    carried: list[str]
+    names: list[str]
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, overlap in _overlapping(batches, self.lookback):
+            may_end = ~to_tensor(batch["lead_in"]) & (np.arange(batch.num_rows) >= overlap)
+            for dataset, indices in rows_by_value(batch["dataset"]):
+                yield from self._windows_of(dataset, batch.take(indices), may_end[indices])
+
+    def _windows_of(self, dataset: str, rows: pa.RecordBatch, may_end: np.ndarray) -> Iterator[pa.RecordBatch]:
+        length = self.length[dataset] if isinstance(self.length, Mapping) else self.length
+        values, cycles, positions = (to_tensor(rows[name]) for name in ("channels", "end_cycle", "position"))
+        regimes = np.zeros(rows.num_rows, dtype=np.int32)
+        if self.normalizations is not None:
+            regimes[:], values = self.normalizations[dataset].apply(values)
+        held = np.minimum(positions, length)
+        ends_window = may_end & (self.partial | (held == length)) & ((positions - length) % self.stride == 0)
+
+        def call(ends: np.ndarray) -> list[np.ndarray]:
+            windows = values.take(ends[:, None] + np.arange(1 - length, 1), axis=0, mode="clip")
+            if self.partial:
+                windows[np.arange(length, 0, -1) > held[ends, None]] = np.nan
+            return [np.ascontiguousarray(output) for output in self.function(dataset, windows)]
+
+        per_call = max(1, _READINGS_PER_CALL // length)
+        for ends in in_steps(np.flatnonzero(ends_window), per_call * _CALLS_PER_BATCH):
+            outputs = map(np.concatenate, zip(*map(call, in_steps(ends, per_call))))
+            computed = map(from_tensor, [cycles[ends - held[ends] + 1], regimes[ends], *outputs])
+            yield pa.record_batch([*rows.select(self.carried).take(ends).columns, *computed], names=self.names)
+
+
+def _overlapping(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Each batch behind the last rows of the one before, with the number of such repeated rows."""
+    tail = None
+    for batch in batches:
+        joined = batch if tail is None else pa.concat_batches([tail, batch])
+        yield joined, joined.num_rows - batch.num_rows
+        tail = joined.slice(max(0, joined.num_rows - overlap))

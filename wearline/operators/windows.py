@@ -1,35 +1,52 @@
 """Model inputs cut from engine histories. Windows count readings, so gaps in the cycles are ignored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.vectors import array_of
 from wearline.models.base import RulModel, longest_context
 from wearline.operators.bounded import local_table
-from wearline.operators.histories import Segments, latest_readings, map_windows
-from wearline.operators.normalization import normalize
+from wearline.operators.histories import Segments, latest_readings
+from wearline.operators.normalization import Normalization, assign_regimes, with_features
+from wearline.operators.window_scan import map_windows
 from wearline.schema import CHANNELS, CYCLE, PATCH_LENGTH, PATCH_STRIDE, SERVICE_ENGINE
 
 # An engine as seen by one model; `file_path` names the model.
 MODEL_WINDOW = (*SERVICE_ENGINE, "file_path", "context_length")
 
 
-def full_windows(
-    segments: Segments, values: str, length: int, stride: int = 1, keep: Sequence[str] = (), element_type: str = "double"
+def raw_windows(segments: Segments, length: int, stride: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """Full windows as `window_values`: `length` rows of 24 unchanged channels, oldest first."""
+    outputs = "window_values array<array<double>>"
+    return map_windows(segments, length, lambda _, windows: [windows], outputs, keep=keep, stride=stride)
+
+
+def feature_windows(
+    segments: Segments, length: int, normalizations: Mapping[str, Normalization], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Every full window as `window_values`: `length` rows of 24, oldest first, as double or float."""
-    dtype = {"double": np.float64, "float": np.float32}[element_type]
-    outputs = f"window_values array<array<{element_type}>>"
-    return map_windows(segments, values, length, lambda _, windows: [windows.astype(dtype, copy=False)], outputs, keep, stride)
+    """Every full window as normalized `window_values` in single precision, beside its exact `last_features`."""
+    return map_windows(
+        segments,
+        length,
+        lambda _, windows: [windows[:, -1], windows.astype(np.float32)],
+        "last_features array<double>, window_values array<array<float>>",
+        normalizations=normalizations,
+        keep=keep,
+    )
 
 
-def rolling_features(segments: Segments, length: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Per full window of `features` and channel: mean, population deviation, last value, and last minus first."""
+def rolling_features(
+    segments: Segments, length: int, normalizations: Mapping[str, Normalization], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per full window and normalized channel: mean, population deviation, last value, and last minus first.
+
+    Spark's sliding frames add up each frame anew, row by row; arrays do the same ten times faster.
+    """
     outputs = "means array<double>, stds array<double>, lasts array<double>, deltas array<double>"
-    return map_windows(segments, "features", length, _window_statistics, outputs, keep)
+    return map_windows(segments, length, _window_statistics, outputs, normalizations=normalizations, keep=keep)
 
 
 def _window_statistics(_dataset: str, windows: np.ndarray) -> list[np.ndarray]:
@@ -42,7 +59,7 @@ def _window_statistics(_dataset: str, windows: np.ndarray) -> list[np.ndarray]:
 
 
 def latest_window_rows(readings: DataFrame, models: Sequence[RulModel]) -> DataFrame:
-    """The readings in each in-service engine's latest window, normalized, once per model of its dataset."""
+    """The readings in each in-service engine's latest window, with their regime, once per model of its dataset."""
     contexts = local_table(
         readings.sparkSession,
         [(model.dataset, model.file_path, model.context_length) for model in models],
@@ -50,13 +67,15 @@ def latest_window_rows(readings: DataFrame, models: Sequence[RulModel]) -> DataF
     )
     served = readings.where(F.col("dataset").isin([model.dataset for model in models]))
     latest = latest_readings(served.select(*SERVICE_ENGINE, CYCLE, "channels"), longest_context(models), SERVICE_ENGINE)
-    in_context = latest.join(F.broadcast(contexts), "dataset").where("recency <= context_length")
-    return normalize(in_context, {model.file_path: model.normalization for model in models}, "file_path")
+    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
+    marked = latest.withColumn("is_oldest", F.lead(CYCLE).over(newest_first).isNull())
+    in_context = marked.join(F.broadcast(contexts), "dataset").where("recency <= context_length")
+    return assign_regimes(in_context, {model.file_path: model.normalization for model in models}, "file_path")
 
 
 def padded_windows(window_rows: DataFrame) -> DataFrame:
     """Assemble `latest_window_rows` into windows. A short history repeats its first reading in front."""
-    gathered = window_rows.groupBy(*MODEL_WINDOW).agg(
+    gathered = with_features(window_rows).groupBy(*MODEL_WINDOW).agg(
         F.expr(f"sort_array(collect_list(struct({CYCLE}, operating_regime, features))) AS held")
     )
     padded = gathered.selectExpr(

@@ -8,10 +8,10 @@ from wearline.operators.histories import cut_segments
 from wearline.operators.holdout import assign_roles, engine_sizes
 from wearline.operators.labels import label_readings, label_segments
 from wearline.operators.readings import in_service, run_to_failure, settings_of
-from wearline.plans.inputs import load_normalized, load_readings, serving_models, serving_statistics
+from wearline.plans.inputs import load_assigned, load_readings, serving_models, serving_statistics
 from wearline.schema import CONTEXT_LENGTH, ENGINE, PATCH_LENGTH, PATCH_STRIDE, READING, SEED, NoDataError
 from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.statistics import load_normalizations, load_sensor_statistics, save_normalizations
+from wearline.sources.statistics import load_sensor_statistics, save_normalizations
 from wearline.sources.store import Table
 from wearline.sources.tables import load_table
 
@@ -48,25 +48,25 @@ def refine_operating_regimes(spark: SparkSession, data_dir: str, iterations: int
 
 def assign_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading the regime of the nearest center in its dataset's checkpoint."""
-    return load_normalized(spark, data_dir).select(*READING, "operating_regime", "squared_distance")
+    return load_assigned(spark, data_dir).select(*READING, "operating_regime", "squared_distance")
 
 
 def regime_sensor_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each sensor's mean and deviation per regime on the training readings; saved as `sensor_statistics`."""
     path = f"{output_folder(spark, output_dir)}/sensor_statistics"
-    Table(spark, path).replace(normalization.sensor_statistics(run_to_failure(load_normalized(spark, data_dir))))
+    Table(spark, path).replace(normalization.sensor_statistics(run_to_failure(load_assigned(spark, data_dir))))
     return load_sensor_statistics(spark, path)
 
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every reading into the 24 model inputs, using its dataset's checkpoint."""
-    return load_normalized(spark, data_dir).select(*READING, "operating_regime", "features")
+    return normalization.with_features(load_assigned(spark, data_dir)).select(*READING, "operating_regime", "features")
 
 
 def sliding_windows(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, stride: int = 8) -> DataFrame:
     """Cut raw, strided windows with their targets, for users who bring their own sequence model."""
     segments = label_segments(cut_segments(load_readings(spark, data_dir), length - 1), load_table(spark, data_dir, "rul_sidecar"))
-    cut = windows.full_windows(segments, "channels", length, stride, keep=["rul_capped"])
+    cut = windows.raw_windows(segments, length, stride, keep=["rul_capped"])
     return cut.selectExpr(*ENGINE, "end_cycle", "start_cycle", "rul_capped AS target", "window_values")
 
 
@@ -88,8 +88,7 @@ def window_patches(spark: SparkSession, data_dir: str, length: int = PATCH_LENGT
 def window_features(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
     """Compute rolling statistics of all normalized channels, as input for tabular models."""
     segments = cut_segments(load_readings(spark, data_dir), length - 1)
-    normalized = segments.transform(normalization.normalize, serving_statistics(spark, data_dir))
-    return windows.rolling_features(normalized, length).drop("start_cycle")
+    return windows.rolling_features(segments, length, serving_statistics(spark, data_dir)).drop("start_cycle", "operating_regime")
 
 
 def build_training_windows(
@@ -112,10 +111,6 @@ def build_training_windows(
         raise NoDataError(f"no window results: no engine of a dataset with training data has {length} complete readings")
     save_normalizations(spark, f"{output_dir}/statistics", fitted)
 
-    statistics = load_normalizations(spark, f"{output_dir}/statistics")
-    segments = cut_segments(long_enough, length - 1).transform(normalization.normalize, statistics)
-    details = ["role", "target", "operating_regime"]
-    cut = windows.full_windows(segments, "features", length, keep=[*details, "features"], element_type="float")
-    table = Table(spark, f"{output_dir}/windows", partition_by=["dataset", "role"])
-    stored = table.replace(cut.withColumnRenamed("features", "last_features"))
-    return stored.select(*ENGINE, "end_cycle", "start_cycle", *details, "last_features")
+    cut = windows.feature_windows(cut_segments(long_enough, length - 1), length, fitted, keep=["role", "target"])
+    stored = Table(spark, f"{output_dir}/windows", partition_by=["dataset", "role"]).replace(cut)
+    return stored.select(*ENGINE, "end_cycle", "start_cycle", "role", "target", "operating_regime", "last_features")

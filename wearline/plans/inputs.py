@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.models import registry
 from wearline.models.base import RulModel, normalizations_of
 from wearline.models.linear import current_models
-from wearline.operators.normalization import Normalization, normalize
+from wearline.operators.normalization import Normalization, assign_regimes
 from wearline.operators.readings import clean
 from wearline.sources.tables import load_table
 
@@ -41,6 +41,6 @@ def serving_statistics(spark: SparkSession, data_dir: str) -> dict[str, Normaliz
     return normalizations_of(serving_models(spark, data_dir))
 
 
-def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of every dataset with a valid checkpoint, with their regime and features."""
-    return normalize(load_readings(spark, data_dir), serving_statistics(spark, data_dir))
+def load_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of every dataset with a valid checkpoint, with their regime and its statistics."""
+    return assign_regimes(load_readings(spark, data_dir), serving_statistics(spark, data_dir))

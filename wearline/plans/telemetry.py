@@ -24,7 +24,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each dataset and split before training, and log a few of its rows and conditions."""
     telemetry = load_table(spark, data_dir, "telemetry")
     conditions = profiles.distinct_conditions(telemetry, ["dataset"])
-    log_table("First rows", profiles.first_per_dataset(telemetry, 3, ["reading_id"]))
+    log_table("First rows", profiles.first_rows(telemetry, 3))
     log_table("Operating conditions", profiles.first_per_dataset(conditions, 10, conditions.columns))
     return profiles.fleet_profile(telemetry)
 

@@ -17,7 +17,6 @@ from wearline.operators import accuracy
 from wearline.operators.bounded import collect_at_most, local_table
 from wearline.operators.histories import cut_segments
 from wearline.operators.labels import cap_rul, label_segments
-from wearline.operators.normalization import normalize
 from wearline.operators.readings import in_service, run_to_failure
 from wearline.operators.scoring import score_intervals, score_windows, window_counts
 from wearline.operators.windows import rolling_features
@@ -210,7 +209,6 @@ def rul_interval_model(
 def robust_linear_rul_fit(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
     """Fit a linear model per dataset on each training window's channel means and last values."""
     segments = cut_segments(run_to_failure(load_readings(spark, data_dir)), length - 1)
-    labelled = label_segments(segments.transform(normalize, serving_statistics(spark, data_dir)), sidecar=None)
-    features = rolling_features(labelled, length, keep=["rul_capped"])
+    features = rolling_features(label_segments(segments), length, serving_statistics(spark, data_dir), keep=["rul_capped"])
     examples = features.selectExpr("dataset", "concat(means, lasts) AS x", "rul_capped AS target")
     return fit_robust_linear(examples, size=2 * len(CHANNELS))
