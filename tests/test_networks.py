@@ -1,0 +1,60 @@
+"""The array code that training tasks run."""
+
+import numpy as np
+import pytest
+
+from wearline.models.layers import Trace
+from wearline.models.networks import PatchTransformer, SummaryNetwork
+from wearline.models.neural import TrainingSettings, error_totals, train_on_shard
+
+
+@pytest.mark.parametrize("network", [SummaryNetwork(36, 3), PatchTransformer(36, 1, width=16, layers=2, heads=4)], ids=repr)
+def test_gradients_match_finite_differences(network):
+    random = np.random.default_rng(0)
+    inputs = network.inputs(random.normal(size=(5, 36, 24))).astype(float)
+    parameters = network.initial_parameters(1).astype(float)
+    output_weights = random.normal(size=(5, network.outputs))
+
+    def evaluate(values):
+        trace = Trace(values, network.shapes, np.random.default_rng(2))
+        return (network.forward(trace, inputs) * output_weights).sum(), trace
+
+    gradient = evaluate(parameters)[1].gradient(output_weights)
+    for direction in random.normal(size=(5, len(parameters))):
+        slope = (evaluate(parameters + 1e-7 * direction)[0] - evaluate(parameters - 1e-7 * direction)[0]) / 2e-7
+        assert gradient @ direction == pytest.approx(slope, rel=1e-5)
+
+
+def test_the_full_transformer_has_its_stated_size():
+    shapes = TrainingSettings(architecture="patch_transformer").network.shapes
+    assert shapes["positions"] == (6, 256) and shapes["embed.weight"] == (16 * 24, 256)
+    assert "3.expand.weight" in shapes and "4.expand.weight" not in shapes
+
+
+def test_the_learning_rate_restarts_after_doubling_periods():
+    rate = TrainingSettings(lr=2e-4).learning_rate
+    assert [rate(step) for step in (0, 20, 60, 140)] == [2e-4] * 4
+    assert rate(10) == pytest.approx(rate(40)) == pytest.approx((2e-4 + 1e-6) / 2)
+
+
+@pytest.mark.parametrize(("quantiles", "loss"), [((), 12.5 + 0.125 + 9.5), ((0.9,), 0.9 * 13 + 0.1 * 10.5)])
+def test_losses_by_hand(quantiles, loss):
+    settings = TrainingSettings(quantiles=quantiles)
+    errors = np.array([-13, 0.5, 10])
+    examples = np.column_stack([np.zeros((3, 84)), 62.5 - errors])
+    totals = error_totals(settings, 0 * settings.network.initial_parameters(0), examples)
+    assert totals == pytest.approx([3, loss, 23.5, (errors**2).sum()])
+
+
+def test_a_retried_shard_gives_the_same_parameters():
+    settings = TrainingSettings()
+    examples = np.random.default_rng(0).random((200, 85), dtype=np.float32)
+    start = settings.network.initial_parameters(0)
+    first, again, other = (train_on_shard(settings, start, examples, step, 0)[0] for step in (3, 3, 4))
+    assert first.dtype == np.float32 and np.array_equal(first, again) and not np.array_equal(first, other)
+
+
+@pytest.mark.parametrize("options", [{"epochs": 0}, {"architecture": "unknown"}])
+def test_impossible_settings_are_refused(options):
+    with pytest.raises(ValueError):
+        TrainingSettings(**options)

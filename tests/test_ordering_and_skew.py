@@ -1,0 +1,88 @@
+"""The building blocks for hot groups agree with the plain, single-task way of doing the same."""
+
+import numpy as np
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, session_settings
+from wearline.operators.bounded import collect_at_most
+from wearline.operators.ordering import (
+    earlier_minimum,
+    number_all_rows,
+    number_rows,
+    running_sum,
+    slice_by_counter,
+    slice_by_range,
+)
+from wearline.operators.partial_sums import repeated_sums
+from wearline.operators.skew import lookup
+
+AS_ON_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def in_order():
+    return Window.partitionBy("key").orderBy("place")
+
+
+@pytest.fixture
+def skewed(spark):
+    """Half of the rows share key 0, and a sixth have no key."""
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        yield spark.range(6000).selectExpr(
+            "id * id - 9000 AS place",
+            "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id % 101 END AS key",
+            "IF(id % 7 = 0, NULL, pmod(hash(id), 5000)) AS value",
+        )
+
+
+def test_rows_are_numbered_across_even_slices(skewed):
+    keyed = skewed.where("key IS NOT NULL")
+    sliced = slice_by_range(keyed, ["key"], ["place"])
+    assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < 1000
+    expected = keyed.select("place", F.row_number().over(in_order()), F.count("*").over(Window.partitionBy("key")))
+    assert_same_rows(number_rows(sliced, ["key"], ["place"]).select("place", "position", "group_size").collect(), expected.collect())
+
+
+def test_a_whole_table_is_numbered_without_gaps(skewed):
+    assert [row.position for row in number_all_rows(skewed, ["place"]).orderBy("place").collect()] == list(range(1, 6001))
+    assert number_all_rows(skewed.where("value < 0"), ["place"]).collect() == []
+
+
+def test_running_aggregates_carry_over_slices(skewed):
+    sliced = slice_by_counter(skewed.where("key IS NOT NULL"), "place")
+    minima = earlier_minimum(sliced, ["key"], ["place"], "value").select("place", "earlier_minimum")
+    before = in_order().rowsBetween(Window.unboundedPreceding, -1)
+    assert_same_rows(minima.collect(), sliced.select("place", F.min("value").over(before)).collect())
+    filled = sliced.fillna(0)
+    sums = running_sum(filled, ["key"], ["place"], "value").select("place", "running_sum")
+    assert_same_rows(sums.collect(), filled.select("place", F.sum("value").over(in_order())).collect())
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
+    entries = spark.range(100).selectExpr("id % 50 AS key", "id AS entry")
+    salted = lookup(skewed, entries, ["key"], ["place"], how, rows_per_salt=30)
+    assert_same_rows(salted.collect(), skewed.join(entries, "key", how).collect())
+
+
+def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
+    joined = lookup(skewed, spark.range(50).selectExpr("id AS key", "id AS entry"), ["key"], ["place"], rows_per_salt=30)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("entry")).collect()
+    assert max(task.rows for task in tasks) < 1200
+
+
+@pytest.mark.parametrize("result_values", [2, 10**9], ids=["collected directly", "combined on executors"])
+def test_repeated_sums(spark, result_values):
+    def measure(batch):
+        ids = batch["id"].to_numpy()
+        return [("all", np.array([len(ids), ids.sum()])), ("odd", np.array([(ids % 2).sum()]))]
+
+    with repeated_sums(spark.range(0, 1000, numPartitions=40), result_values) as sum_by_key:
+        assert {key: total.tolist() for key, total in sum_by_key(measure).items()} == {"all": [1000, 499_500], "odd": [500]}
+
+
+def test_a_bounded_collect_fails_rather_than_cuts(spark):
+    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
+    with pytest.raises(ValueError, match="more than 3 rows"):
+        collect_at_most(spark.range(4), 3, "rows")

@@ -1,0 +1,89 @@
+"""Stored tables change in one step, and nothing is ever deleted that another run has written."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, session_settings
+from wearline.operators.bounded import local_table
+from wearline.sources.files import OwnFolders
+from wearline.sources.scratch import materialize, scratch_scope, shared_folder
+from wearline.sources.store import KeyedTable, Table
+
+
+def rows(spark, *values):
+    return local_table(spark, values, "key string, version int").coalesce(1)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_a_rerun_replaces_the_content_and_keeps_foreign_files(spark, tmp_path, file_format):
+    (tmp_path / "notes.txt").write_text("not ours")
+    Table(spark, str(tmp_path), file_format).replace(rows(spark, ("old", 1)))
+    earlier = set(tmp_path.rglob("*"))
+    Table(spark, str(tmp_path), file_format).replace(rows(spark, ('say "new", twice', None)))
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [('say "new", twice', None)])
+    assert earlier < set(tmp_path.rglob("*"))
+
+
+def test_a_failed_write_leaves_the_old_content_and_no_partial_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="stopped midway"):
+        table.replace(spark.range(0, 9, numPartitions=1).select(F.expr("IF(id < 5, id, raise_error('stopped midway')) AS id")))
+    assert Table(spark, str(tmp_path)).read().count() == 3
+    assert len(list(tmp_path.glob("commit=*"))) == 1
+
+
+def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
+    Table(spark, str(tmp_path), partition_by=["key"]).replace(rows(spark, ("007", 1), ("a/b", 1), ("", 1)))
+    written = Table(spark, str(tmp_path), partition_by=["key"]).replace_partitions(rows(spark, ("a/b", 2), ("c", 2)))
+    assert_same_rows(written.collect(), [("a/b", 2), ("c", 2)])
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [("007", 1), ("", 1), ("a/b", 2), ("c", 2)])
+
+
+def test_a_replayed_batch_is_appended_once(spark, tmp_path):
+    for batch_id in (0, 1, 1):
+        Table(spark, str(tmp_path)).append(rows(spark, ("a", batch_id)), batch_id)
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [("a", 0), ("a", 1)])
+
+
+def test_many_merges_keep_the_highest_version_in_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "version")
+    for step in range(24):
+        table.merge(rows(spark, ("rising", step), ("falling", -step)))
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [("rising", 23), ("falling", 0)])
+    assert len(list(tmp_path.glob("commit=*"))) <= 12
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    first.append(rows(spark, ("first", 1)))
+    with pytest.raises(FileExistsError):
+        second.append(rows(spark, ("second", 1)))
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [("first", 1)])
+
+
+def test_reading_an_absent_table_names_its_path(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing-here"):
+        Table(spark, f"{tmp_path}/nothing-here").read()
+
+
+def test_only_own_folders_can_be_removed(spark, tmp_path):
+    OwnFolders(spark).remove(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_scratch_goes_to_the_configured_folder_and_is_released(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope(spark):
+            assert materialize(spark.range(5)).count() == 5
+            assert list(Path(tmp_path).rglob("*.parquet"))
+    assert not list(Path(tmp_path).rglob("*.parquet"))
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

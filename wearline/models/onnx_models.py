@@ -77,9 +77,9 @@ class SentenceEncoder:
         key = list(key)
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            session, tokenizer = _open_session(self.graph), self._tokenizer()
+            session = _open_session(self.graph)
             for batch in batches:
-                vectors = self._vectors(session, tokenizer, batch[text].to_pylist())
+                vectors = self._vectors(session, batch[text].to_pylist())
                 yield batch.select(key).append_column("text_vector", from_tensor(vectors))
 
         # Encoding costs far more than reading, so the texts are spread over all cores first.
@@ -87,6 +87,7 @@ class SentenceEncoder:
         spread = texts.select(*key, or_empty(text).alias(text)).repartition(parallelism, *key)
         return spread.mapInArrow(encode_batches, f"{texts.select(*key).schema.toDDL()}, text_vector array<float>")
 
+    @cached_property
     def _tokenizer(self):
         try:
             from tokenizers import Tokenizer
@@ -97,15 +98,16 @@ class SentenceEncoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    def _pieces(self, tokenizer, text: str) -> list[list[int]]:
+    def pieces(self, text: str) -> list[list[int]]:
         """The token ids of a text in runs that fit the encoder, each with the tokenizer's special tokens."""
+        tokenizer = self._tokenizer
         encoding = tokenizer.encode(text, add_special_tokens=False)
         encoding.truncate(self.max_tokens - tokenizer.num_special_tokens_to_add(is_pair=False))
         first = tokenizer.post_process(encoding)
         return [piece.ids for piece in (first, *first.overflowing)]
 
-    def _vectors(self, session, tokenizer, texts: list[str]) -> np.ndarray:
-        pieces = [(owner, ids) for owner, text in enumerate(texts) for ids in self._pieces(tokenizer, text)]
+    def _vectors(self, session, texts: list[str]) -> np.ndarray:
+        pieces = [(owner, ids) for owner, text in enumerate(texts) for ids in self.pieces(text)]
         pieces.sort(key=lambda piece: len(piece[1]))
         batches = in_steps([ids for _, ids in pieces], _BATCH_SIZE)
         piece_sums = np.concatenate([_token_sums(session, batch) for batch in batches])

@@ -4,7 +4,8 @@ WITH calls AS (
     SELECT DISTINCT call_id, query_text, coalesce(top_k, 3) AS top_k FROM tool_calls WHERE tool = 'search_manuals'
 ), asked AS (
     SELECT call_id, word, count(*) * idf / sqrt(sum((count(*) * idf) ** 2) OVER (PARTITION BY call_id)) AS share
-    FROM (SELECT call_id, lower(unnest(regexp_extract_all(query_text, '[\p{L}\p{Nd}_]+'))) AS word FROM calls)
+    FROM (SELECT call_id, lower(regexp_replace(token, '(\pL)Σ$', '\1ς')) AS word
+          FROM (SELECT call_id, unnest(regexp_extract_all(query_text, '[\p{L}\p{Nd}_]+')) AS token FROM calls))
     JOIN (SELECT DISTINCT word, idf FROM manual_word_weights) USING (word)
     GROUP BY call_id, word, idf
 )

@@ -13,6 +13,8 @@ from wearline.schema import ddl, require_columns
 from wearline.sources.store import Table, partition_folders
 
 _MAX_LAYOUTS = 1000
+# What Spark writes into a folder name for an empty text.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def find_sets(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
@@ -20,11 +22,16 @@ def find_sets(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tu
     table = Table(spark, path)
     roots = [folder.removeprefix(f"{table.path}/") for folder in table.folders] if table.exists else ["."]
     return {
-        tuple(unquote(part.partition("=")[2]) for part in folder.split("/")[-len(columns) :]): f"{table.path}/{folder}"
+        _set_values(folder, columns): f"{table.path}/{folder}"
         for folder in partition_folders(spark, table.path, roots, columns)
     }
 
 
+def _set_values(folder: str, columns: Sequence[str]) -> tuple[str, ...]:
+    values = (unquote(part.partition("=")[2]) for part in folder.split("/")[-len(columns) :])
+    return tuple("" if value == _EMPTY_VALUE else value for value in values)
+
+
 def read_sets(
     spark: SparkSession,
     sets: Mapping[tuple[str, ...], str],
@@ -78,7 +85,7 @@ def _layouts(
     for row in sorted(collect_at_most(headers, len(sets) + _MAX_LAYOUTS, "different CSV headers")):
         names = next(csv.reader([row.header]), [])
         require_columns(names, required, unquote(row.path))
-        values = tuple(unquote(unquote(part).partition("=")[2]) for part in row.folder.split("/")[-len(columns) :])
+        values = _set_values(unquote(row.folder), columns)
         if layouts.setdefault(values, names) != names:
             raise ValueError(f"the files in {unquote(row.folder)} have different headers")
     return layouts

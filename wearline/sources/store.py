@@ -9,7 +9,7 @@ import json
 import re
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ class _Commit:
     file_format: str = "parquet"
     schema: dict | None = None
     partition_by: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    version: str = "commit"
     folders: list[str] = field(default_factory=list)
     batch_id: int = -1
 
@@ -45,8 +47,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._file_format = file_format
-        self._partition_by = list(partition_by)
+        self._layout = _Commit(file_format=file_format, partition_by=list(partition_by))
         self._own = files.OwnFolders(spark)
         self._superseded: deque[set[str]] = deque()
         self._commit = self._newest_commit()
@@ -76,9 +77,9 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that `rows` touch, keep the others, and return `rows` as stored."""
-        written = partition_folders(self.spark, self.path, [self._write(rows)], self._partition_by)
+        written = partition_folders(self.spark, self.path, [self._write(rows)], self._layout.partition_by)
         replaced = {folder.partition("/")[2] for folder in written}
-        earlier = partition_folders(self.spark, self.path, self._commit.folders, self._partition_by)
+        earlier = partition_folders(self.spark, self.path, self._commit.folders, self._layout.partition_by)
         kept = [folder for folder in earlier if folder.partition("/")[2] not in replaced]
         self._publish(kept + written, rows.schema)
         return self._rows(self._scan(written))
@@ -107,7 +108,8 @@ class Table:
         self._publish([*folders[:start], self._write(rows)], rows.schema)
 
     def _rows(self, scan: DataFrame) -> DataFrame:
-        return scan.drop("commit")
+        commit = self._commit
+        return (keep_newest(scan, commit.key, commit.version) if commit.key else scan).drop("commit")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not self.exists:
@@ -124,8 +126,8 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> str:
-        writer = rows.write.format(self._file_format).options(**_FORMAT_OPTIONS.get(self._file_format, {}))
-        return self._fill_folder(writer.partitionBy(*self._partition_by).save)
+        writer = rows.write.format(self._layout.file_format).options(**_FORMAT_OPTIONS.get(self._layout.file_format, {}))
+        return self._fill_folder(writer.partitionBy(*self._layout.partition_by).save)
 
     def _fill_folder(self, write: Callable[[str], None]) -> str:
         folder = self._own.new(self.path, f"commit={self._commit.number + 1:09d}")
@@ -138,11 +140,10 @@ class Table:
 
     def _publish(self, folders: list[str], schema: StructType | None, batch_id: int | None = None) -> None:
         previous = self._commit
-        commit = _Commit(
+        commit = replace(
+            self._layout,
             number=previous.number + 1,
-            file_format=self._file_format,
             schema=schema.jsonValue() if schema else None,
-            partition_by=self._partition_by,
             folders=folders,
             batch_id=previous.batch_id if batch_id is None else batch_id,
         )
@@ -174,8 +175,7 @@ class KeyedTable(Table):
         self, spark: SparkSession, path: str, key: Sequence[str], version: str = "commit", partition_by: Sequence[str] = ()
     ):
         super().__init__(spark, path, partition_by=partition_by)
-        self._key = list(key)
-        self._version = version
+        self._layout = replace(self._layout, key=list(key), version=version)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert rows with new keys and update those that supersede a stored row."""
@@ -185,9 +185,6 @@ class KeyedTable(Table):
         """The current rows of the keys that `select_keys` lets through; other rows are not shuffled."""
         return self._rows(select_keys(self._scan(self._commit.folders)))
 
-    def _rows(self, scan: DataFrame) -> DataFrame:
-        return keep_newest(scan, self._key, self._version).drop("commit")
-
 
 def partition_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: Sequence[str]) -> list[str]:
     """Descend from folders, given relative to `root`, to their `column=value` subfolders."""
