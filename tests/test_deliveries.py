@@ -29,11 +29,13 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
     (tmp_path / "7" / "whole.txt").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     (tmp_path / "7" / "parts.txt" / "part-1").write_text("1\n2\n")
     (tmp_path / "7" / "parts.txt" / "part-2").write_text("3\n4")
-    (tmp_path / "stray.txt").write_text("in no delivery")
+    (tmp_path / "loose.txt").write_text("1")
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "stray.txt").write_text("in no delivery")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_deliveries(spark, str(tmp_path)).collect()
-    sizes = {"whole.txt": 3000, "parts.txt": 4}
-    assert_same_rows(lines, [(7, name, number, str(number)) for name, size in sizes.items() for number in range(1, size + 1)])
+    sizes = {(7, "whole.txt"): 3000, (7, "parts.txt"): 4, (0, "loose.txt"): 1}
+    assert_same_rows(lines, [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)])
 
 
 def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered, awkward_dir, caplog):

@@ -51,6 +51,7 @@ def test_routes_that_are_too_many_to_broadcast_give_the_same_segments(spark, mon
     readings = readings_at(spark, [RIG_CYCLES])
     expected = sorted(cut_segments(readings, 9).rows.collect())
     monkeypatch.setattr("wearline.operators.bounded.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("wearline.operators.bounded.BROADCAST_BYTES", 0)
     assert sorted(cut_segments(readings, 9).rows.collect()) == expected
 
 

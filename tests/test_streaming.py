@@ -111,7 +111,15 @@ def test_only_changed_engines_are_decided_again_also_under_a_longer_model(spark,
 
 def test_job_health_counts_each_point_once(spark, data_dir, replay):
     _, buckets = replay(JobHealth)
-    assert_same_rows(buckets.collect(), monitoring.job_health(load_table(spark, data_dir, "monitor_points")).drop("attempts").collect())
+    attempts = monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points"))
+    assert_same_rows(buckets.collect(), monitoring.job_health(attempts).drop("attempts").collect())
+
+
+def test_job_health_can_give_up_on_very_late_points(spark, tmp_path):
+    daily_failures = awkward_tables.build()["monitor_points"][:5]
+    feed = Feed(spark, tmp_path, JobHealth, "36 hours")
+    feed.add(daily_failures[-1:]).run()
+    assert sorted(row.bucket_start.day for row in feed.add(daily_failures).run().where("failed = 1").collect()) == [12, 13]
 
 
 def test_scheduler_buckets_keep_the_greatest_value(data_dir, replay):

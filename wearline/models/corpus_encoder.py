@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.tensors import from_tensor, unit_rows
-from wearline.operators.skew import lookup
+from wearline.operators.skew import lookup_stored
 from wearline.operators.text_search import word_counts
 from wearline.sources.scratch import materialize
 from wearline.sources.store import Table
@@ -55,15 +55,15 @@ class CorpusEncoder:
         """Load a saved encoder."""
         return cls(Table(spark, path).read())
 
-    def save(self, path: str) -> None:
-        """Store the vocabulary, replacing an earlier one."""
-        Table(self.vocabulary.sparkSession, path).replace(self.vocabulary)
+    def save(self, path: str) -> "CorpusEncoder":
+        """Store the vocabulary, replacing an earlier one, and return the encoder as stored."""
+        return CorpusEncoder(Table(self.vocabulary.sparkSession, path).replace(self.vocabulary))
 
     def encode(self, texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
         """The `key` columns of every row with its `text_vector`; all zero if no word is known."""
         key = list(key)
         terms = (
-            lookup(materialize(word_counts(texts, key, text)), self.vocabulary, ["word"], spread_by=key, how="inner")
+            lookup_stored(materialize(word_counts(texts, key, text)), self.vocabulary, ["word"], spread_by=key, how="inner")
             .groupBy(*key)
             .agg(F.expr("sort_array(collect_list(struct(coordinate, occurrences * weight AS value))) AS terms"))
         )

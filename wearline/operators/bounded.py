@@ -1,6 +1,7 @@
 """Broadcasts and collects that check the size of what they move."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,15 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Most rows of a few short fields that are sent to every executor (tens of megabytes).
+from wearline.sources import files
+
+# Most bytes of stored files, and most rows of a few short fields, that are sent to every executor.
+BROADCAST_BYTES = 4 << 20
 BROADCAST_ROWS = 500_000
 # Most models, and so most datasets, that one job fits or serves at a time.
 MAX_MODELS = 4096
 
+_MAX_SMALL_FILES = 64
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether rows that come straight from files are few enough to broadcast. No Spark job is run."""
+    paths = stored.inputFiles()
+    if not 0 < len(paths) <= _MAX_SMALL_FILES:
+        return False
+    return sum(files.size_in_bytes(stored.sparkSession, unquote(path)) for path in paths) <= BROADCAST_BYTES
+
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcasting if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark narrow, stored rows for broadcasting if they are few; otherwise leave them to a shuffle join."""
+    return F.broadcast(stored) if is_small(stored) or stored.count() <= BROADCAST_ROWS else stored
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.operators.bounded import broadcast_if_small
+from wearline.operators.skew import lookup_stored
 from wearline.schema import CYCLE, ENGINE
 from wearline.sources.scratch import materialize
 
@@ -58,6 +59,11 @@ def join_engine_facts(readings: DataFrame, facts: DataFrame, engine: Sequence[st
     return join_block_facts(blocked, facts_by_block, engine).drop(BLOCK)
 
 
+def readings_of(readings: DataFrame, stored_engines: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
+    """The readings of the engines in a stored list."""
+    return lookup_stored(readings, stored_engines.select(*engine), engine, spread_by=[CYCLE], how="left_semi")
+
+
 def latest_readings(readings: DataFrame, count: int, engine: Sequence[str] = ENGINE) -> DataFrame:
     """Each engine's `count` highest cycles, with their `recency`: 1 for the latest."""
     return _top_readings(readings, count, engine, F.desc(CYCLE)).withColumnRenamed("rank", "recency")
@@ -129,7 +135,7 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
     follows_route = " AND ".join([*(f"{name} = route_{name}" for name in (*engine, BLOCK)), f"{CYCLE} >= from_cycle"])
     rows = (
         readings.select("*", block_of_reading())
-        .join(broadcast_if_small(routes, routes.count()), F.expr(follows_route), "left")
+        .join(broadcast_if_small(routes), F.expr(follows_route), "left")
         .selectExpr(
             *readings.columns,
             f"coalesce(to_block, {BLOCK}) AS {BLOCK}",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.skew import lookup
+from wearline.operators.skew import lookup_stored
 from wearline.operators.tool_calls import calls_to
 from wearline.operators.validation import lacking_values, with_values
 from wearline.operators.versions import keep_newest
@@ -44,7 +44,7 @@ def answer_stock_checks(tool_calls: DataFrame, spare_stock: DataFrame) -> DataFr
     """Look up the part of every stock check."""
     parts = spare_stock.fillna({"min_stock": DEFAULT_MIN_STOCK}).select(*TABLES["spare_stock"], stock_status())
     calls = calls_to(tool_calls, "check_parts_inventory", "part_id")
-    return lookup(calls, parts, ["part_id"], spread_by=["call_id"]).selectExpr(
+    return lookup_stored(calls, parts, ["part_id"], spread_by=["call_id"]).selectExpr(
         "call_id",
         "part_id",
         "stock_status IS NOT NULL AS found",

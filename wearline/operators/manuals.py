@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.text import or_empty, strip
 from wearline.functions.vectors import is_usable_vector, unit_vector
-from wearline.operators.skew import lookup
+from wearline.operators.skew import lookup_stored
 from wearline.operators.versions import keep_newest
 from wearline.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def index_entries(manuals: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
 
 def with_manual_fields(matches: DataFrame, fields: DataFrame, asker: Sequence[str]) -> DataFrame:
     """Join `fields` to search results by `entry_no`. One popular manual may answer most searches."""
-    return lookup(materialize(matches), fields, ["entry_no"], spread_by=asker, how="inner")
+    return lookup_stored(materialize(matches), fields, ["entry_no"], spread_by=asker, how="inner")
 
 
 def to_markdown(manuals: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ def _points(monitor_points: DataFrame, resource: str, metric: str) -> DataFrame:
     return monitor_points.where(f"resource_type = '{resource}' AND metric_type = '{metric}' AND point_value IS NOT NULL")
 
 
-def _attempts(monitor_points: DataFrame, *columns: str) -> DataFrame:
-    """Counts of finished attempts, each point once. A point that is delivered twice is an identical row."""
+def finished_attempts(monitor_points: DataFrame, *columns: str) -> DataFrame:
+    """Counts of finished attempts, each point once, with any further `columns`. A repeat is an identical row."""
     points = _points(monitor_points, "run_job", "completed_task_attempt_count")
     return points.select("point_id", "ts", "status", "point_value", *columns).distinct()
 
@@ -35,17 +35,16 @@ def _attempts_with(status: str) -> Column:
     return F.expr(f"sum(IF(status = '{status}', point_value, 0)) AS {status}")
 
 
-def execution_counts(monitor_points: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
+def execution_counts(attempts: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
     """Attempts per bucket and status, over all jobs. A null status counts as 'unknown'."""
-    by_status = _attempts(monitor_points).groupBy(_bucket(minutes), F.expr("coalesce(status, 'unknown') AS status"))
+    by_status = attempts.groupBy(_bucket(minutes), F.expr("coalesce(status, 'unknown') AS status"))
     return by_status.agg(F.sum("point_value").alias("executions"))
 
 
-def job_health(monitor_points: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
+def job_health(attempts: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> DataFrame:
     """Per bucket: all, succeeded, failed and other attempts, and the success rate, null without attempts."""
     return (
-        _attempts(monitor_points)
-        .groupBy(_bucket(minutes))
+        attempts.groupBy(_bucket(minutes))
         .agg(F.sum("point_value").alias("attempts"), _attempts_with("succeeded"), _attempts_with("failed"))
         .selectExpr(
             "*", "attempts - succeeded - failed AS other_attempts", "try_divide(100D * succeeded, attempts) AS success_percent"
@@ -63,7 +62,7 @@ def failure_days(monitor_points: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("job_name").orderBy("run_day")
     continues_outage = (F.date_diff("run_day", F.lag("run_day").over(by_day)) == 1) & ~F.lag("recovered").over(by_day)
     days = (
-        _attempts(monitor_points, "job_name")
+        finished_attempts(monitor_points, "job_name")
         .groupBy("job_name", F.col("ts").cast("date").alias("run_day"))
         .agg(_attempts_with("failed"), _attempts_with("succeeded"))
         .where("failed > 0")

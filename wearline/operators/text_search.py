@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from wearline.functions.text import words
 from wearline.operators.manuals import doc_text
-from wearline.operators.skew import lookup
-from wearline.operators.top_matches import answer_searches, best_per_tile, identify_queries, rank_matches
+from wearline.operators.skew import lookup_stored
+from wearline.operators.top_matches import answer_searches, best_of_all, identify_queries, rank_matches
 from wearline.sources.scratch import materialize
 
+_QUERY = ("query_id", "top_k")
+
 
 def word_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
     """How often each lower-cased `word` occurs in each whole text."""
@@ -28,23 +30,23 @@ def search_by_words(searches: DataFrame, manuals: DataFrame, asker: Sequence[str
     Instead, each tile of documents becomes a small inverted index that returns only its best entries.
     """
     identified, queries = identify_queries(searches, "query_text")
+    count = manuals.count()
     in_documents = materialize(word_counts(manuals.select("entry_no", doc_text()), ["entry_no"], "doc_text"))
-    in_queries = materialize(word_counts(queries, ["query_id", "top_k"], "query_text"))
-    rarities = in_documents.groupBy("word").agg(F.expr(f"ln({manuals.count() + 1} / (count(*) + 1)) AS rarity"))
-    entries = _unit_vectors(in_documents, ["entry_no"], rarities)
-    probes = _unit_vectors(in_queries, ["query_id", "top_k"], rarities)
-    return answer_searches(identified, rank_matches(best_per_tile(probes, entries, _inverted_index, above=0.0)), asker, keep)
+    rarities = in_documents.groupBy("word").agg(F.expr(f"ln({count + 1} / (count(*) + 1)) AS rarity"))
+    rarities = materialize(rarities.where("rarity > 0"))
+    entries = _weight_vectors(in_documents, ["entry_no"], rarities)
+    asked = materialize(_weight_vectors(word_counts(queries, _QUERY, "query_text"), _QUERY, rarities))
+    return answer_searches(identified, rank_matches(best_of_all(asked, entries, count, _inverted_index, above=0.0)), asker, keep)
 
 
-def _unit_vectors(counts: DataFrame, key: Sequence[str], rarities: DataFrame) -> DataFrame:
+def _weight_vectors(counts: DataFrame, key: Sequence[str], rarities: DataFrame) -> DataFrame:
     """Per text, its weighted `terms` and their `length`. Texts with no weight at all are left out."""
-    weighted = lookup(counts, rarities.where("rarity > 0"), ["word"], spread_by=key, how="inner")
-    vectors = (
-        weighted.withColumn("weight", F.expr("occurrences * rarity"))
+    return (
+        lookup_stored(counts, rarities, ["word"], spread_by=key, how="inner")
+        .withColumn("weight", F.expr("occurrences * rarity"))
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(word, weight))) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length"))
     )
-    return materialize(vectors.withColumn("cell", F.lit(0)))
 
 
 def _terms(texts: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:

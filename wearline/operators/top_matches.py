@@ -5,11 +5,12 @@ cut into tiles of bounded size. A task scores one tile and passes on only each q
 entries, so neither a crowded cell nor a popular one can overload a task or the shuffle.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.tensors import to_tensor
@@ -18,6 +19,8 @@ from wearline.sources.scratch import materialize
 
 ENTRIES_PER_TILE = 4096
 QUERIES_PER_TILE = 4096
+# Bounds what is collected or broadcast about cells.
+MAX_CELLS = 16_384
 # Scores that agree to nine decimals are tied, and ties go to the lower entry number.
 SCORE_RESOLUTION = 1e-9
 _QUERIES_PER_STEP = 32
@@ -51,31 +54,38 @@ def rank_matches(matches: DataFrame) -> DataFrame:
     return matches.withColumn("match_rank", F.row_number().over(best_first)).where("match_rank <= top_k")
 
 
-def best_per_tile(probes: DataFrame, entries: DataFrame, scorer: Scorer, above: float = -np.inf) -> DataFrame:
-    """Score probes against the entries of their `cell` and keep the `top_k` best of every tile.
+def best_of_all(queries: DataFrame, entries: DataFrame, entry_count: int, scorer: Scorer, above: float = -np.inf) -> DataFrame:
+    """Each query's `top_k` best scores, of those greater than `above`, in every tile of the entries."""
+    tiling = {
+        "cell": F.lit(0),
+        "query_tiles": F.lit(max(1, math.ceil(queries.count() / QUERIES_PER_TILE))),
+        "entry_tiles": F.lit(max(1, math.ceil(entry_count / ENTRIES_PER_TILE))),
+    }
+    return _score_tiles(queries.withColumns(tiling), entries.withColumns(tiling), scorer, above)
 
-    Only scores greater than `above` count. Callers use a bounded number of cells, which bounds
-    the broadcast of how many tiles each cell has.
-    """
+
+def best_in_cells(probes: DataFrame, entries: DataFrame, scorer: Scorer, above: float = -np.inf) -> DataFrame:
+    """The same where each probe meets only the entries of its `cell`, of which there are at most `MAX_CELLS`."""
     tiling = F.broadcast(
         probes.groupBy("cell")
         .agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("query_tiles"))
         .join(entries.groupBy("cell").agg(F.ceil(F.count("*") / ENTRIES_PER_TILE).alias("entry_tiles")), "cell")
     )
+    return _score_tiles(probes.join(tiling, "cell"), entries.join(tiling, "cell"), scorer, above)
+
 
-    def in_tiles(rows: DataFrame, key: str, own: str, other: str):
-        tiled = rows.join(tiling, "cell").selectExpr(
-            *rows.columns,
+def _score_tiles(probes: DataFrame, entries: DataFrame, scorer: Scorer, above: float) -> DataFrame:
+    def by_tile(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        return rows.selectExpr(
+            "* EXCEPT (query_tiles, entry_tiles)",
             f"pmod(xxhash64({key}), {own}_tiles) AS {own}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-        )
-        tile = ["cell", "query_tile", "entry_tile"]
-        return tiled.groupBy(*tile)
+        ).groupBy("cell", "query_tile", "entry_tile")
 
     def score_tile(queries: pa.Table, tile_entries: pa.Table) -> pa.Table:
         return _tile_matches(queries.sort_by("top_k"), tile_entries.sort_by("entry_no"), scorer, above)
 
-    tiles = in_tiles(probes, "query_id", "query", "entry").cogroup(in_tiles(entries, "entry_no", "entry", "query"))
+    tiles = by_tile(probes, "query_id", "query", "entry").cogroup(by_tile(entries, "entry_no", "entry", "query"))
     return tiles.applyInArrow(score_tile, _MATCHES)
 
 
@@ -83,15 +93,10 @@ def _tile_matches(queries: pa.Table, entries: pa.Table, scorer: Scorer, above: f
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if entries.num_rows:
         score = scorer(entries)
-        # A fraction of one rounding step, falling with the entry number, makes all keys of a query distinct.
-        tie_break = np.arange(entries.num_rows) / entries.num_rows
         for first in range(0, queries.num_rows, _QUERIES_PER_STEP):
             step = queries.slice(first, _QUERIES_PER_STEP)
             scores = score(step)
-            keys = np.where(scores > above, np.rint(scores / SCORE_RESOLUTION) - tie_break, -np.inf)
-            dropped = max(0, entries.num_rows - to_tensor(step["top_k"]).max())
-            cutoffs = np.partition(keys, dropped, axis=1)[:, dropped, None]
-            rows, columns = np.nonzero((keys >= cutoffs) & (scores > above))
+            rows, columns = _best_columns(scores, to_tensor(step["top_k"]), above)
             found.append((rows + first, columns, scores[rows, columns]))
     rows, columns, scores = (np.concatenate(parts) for parts in zip(*found))
     return pa.table(
@@ -103,3 +108,13 @@ def _tile_matches(queries: pa.Table, entries: pa.Table, scorer: Scorer, above: f
             "rounded_score": np.rint(scores / SCORE_RESOLUTION),
         }
     )
+
+
+def _best_columns(scores: np.ndarray, top_k: np.ndarray, above: float) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has its `top_k` best scores; among tied scores the leftmost win."""
+    dropped = max(0, scores.shape[1] - top_k.max())
+    cutoffs = np.partition(scores, dropped, axis=1)[:, dropped, None] - 2 * SCORE_RESOLUTION
+    rows, columns = np.divmod(np.flatnonzero(scores > np.maximum(cutoffs, above)), scores.shape[1])
+    best_first = np.lexsort((-np.rint(scores[rows, columns] / SCORE_RESOLUTION), rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < top_k[rows]]
+    return rows[kept], columns[kept]

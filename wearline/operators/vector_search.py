@@ -18,13 +18,12 @@ from wearline.functions.tensors import in_steps, to_tensor, unit_rows
 from wearline.functions.vectors import is_usable_vector
 from wearline.operators.manuals import EMBEDDING_SIZE
 from wearline.operators.partial_sums import repeated_sums
-from wearline.operators.top_matches import answer_searches, best_per_tile, identify_queries, rank_matches
+from wearline.operators.top_matches import MAX_CELLS, answer_searches, best_in_cells, best_of_all, identify_queries, rank_matches
 from wearline.sources.scratch import materialize
 
 ENTRIES_PER_CELL = 256
+# A corpus that would have fewer cells fits one tile and is simply scanned.
 MIN_CELLS = 16
-# Bounds the centroids that are collected and sent to tasks.
-MAX_CELLS = 16_384
 # How far a member's offset from its centroid is assumed to point towards the query, as a cosine.
 # 1 is the triangle inequality and misses nothing. In many dimensions offsets are mostly sideways,
 # so a smaller value rules out far more cells and loses few neighbours.
@@ -74,11 +73,16 @@ def search_by_vector(
     identified, queries = identify_queries(searches.where(is_usable_vector("query_vector", size)), "query_vector")
     queries = queries.withColumnRenamed("query_vector", "vector")
     corpus = manuals.where(is_usable_vector("embedding", size)).selectExpr("entry_no", "embedding AS vector")
-    entries, cells = cluster(corpus, entries_per_cell)
-    if cells is None:
-        matches = best_per_tile(materialize(queries.withColumn("cell", F.lit(0))), entries, _cosines)
-        return answer_searches(identified, rank_matches(matches), asker)
+    count = corpus.count()
+    cell_count = min(count // entries_per_cell, 4 * math.isqrt(count), MAX_CELLS)
+    if cell_count < MIN_CELLS:
+        matches = best_of_all(queries, corpus, count, _cosines)
+    else:
+        matches = _probe_cells(queries, *cluster(corpus, cell_count), alignment)
+    return answer_searches(identified, rank_matches(matches), asker)
+
 
+def _probe_cells(queries: DataFrame, entries: DataFrame, cells: Cells, alignment: float) -> DataFrame:
     def nearest(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         return cells.nearest(cosines, to_tensor(batch["top_k"]))
 
@@ -86,21 +90,16 @@ def search_by_vector(
         return cells.best_possible(cosines, alignment) >= to_tensor(batch["floor"])[:, None] - _SLACK
 
     first_probes = _probes(queries, cells, nearest)
-    first_matches = materialize(rank_matches(best_per_tile(first_probes, entries, _cosines)).drop("match_rank"))
+    first_matches = materialize(rank_matches(best_in_cells(first_probes, entries, _cosines)).drop("match_rank"))
     floors = first_matches.groupBy("query_id").agg(F.min("relevance_score").alias("floor"))
-    more_matches = best_per_tile(_probes(queries.join(floors, "query_id"), cells, promising), entries, _cosines)
-    matches = first_matches.unionByName(more_matches).repartition("query_id").dropDuplicates(["query_id", "entry_no"])
-    return answer_searches(identified, rank_matches(matches), asker)
+    more_matches = best_in_cells(_probes(queries.join(floors, "query_id"), cells, promising), entries, _cosines)
+    return first_matches.unionByName(more_matches).repartition("query_id").dropDuplicates(["query_id", "entry_no"])
 
 
-def cluster(corpus: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL) -> tuple[DataFrame, Cells | None]:
-    """Give every entry a `cell` by spherical k-means. A corpus too small to gain from it is one cell."""
-    corpus = materialize(corpus.withColumn("cell", F.lit(0)))
-    count = corpus.count()
-    wanted = min(count // entries_per_cell, 4 * math.isqrt(count), MAX_CELLS)
-    if wanted < MIN_CELLS:
-        return corpus, None
-    centroids = _unit(corpus.orderBy(F.xxhash64("entry_no"), "entry_no").limit(wanted).toArrow()["vector"])
+def cluster(corpus: DataFrame, cell_count: int) -> tuple[DataFrame, Cells]:
+    """Give every entry of a corpus, which has at least `cell_count`, a `cell` by spherical k-means."""
+    corpus = materialize(corpus)
+    centroids = _unit(corpus.orderBy(F.xxhash64("entry_no"), "entry_no").limit(cell_count).toArrow()["vector"])
     with repeated_sums(corpus.select("vector"), centroids.size) as sum_by_key:
         for _ in range(_CLUSTERING_PASSES):
             # Single precision hides the order of summation, so that reruns build the same cells.
@@ -112,9 +111,8 @@ def cluster(corpus: DataFrame, entries_per_cell: int = ENTRIES_PER_CELL) -> tupl
             placed = batch.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
             yield placed.append_column("cosine", pa.array(cosines.max(axis=1)))
 
-    vectors = corpus.drop("cell")
-    entries = materialize(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell int, cosine double"))
-    sizes, radii = np.zeros(wanted, dtype=np.int64), np.zeros(wanted)
+    entries = materialize(corpus.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int, cosine double"))
+    sizes, radii = np.zeros(cell_count, dtype=np.int64), np.zeros(cell_count)
     for cell, members, cosine in entries.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
         sizes[cell], radii[cell] = members, np.arccos(np.clip(cosine, -1, 1))
     return entries.drop("cosine"), Cells(centroids, sizes, radii)

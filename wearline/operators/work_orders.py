@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.times import iso_text
 from wearline.operators.ordering import number_all_rows
-from wearline.operators.skew import lookup
+from wearline.operators.skew import lookup_stored
 from wearline.operators.tool_calls import calls_to
 from wearline.operators.validation import lacking_values, with_values
 from wearline.schema import TABLES
@@ -61,7 +61,7 @@ def answer_lookups(tool_calls: DataFrame, orders: DataFrame) -> DataFrame:
     calls = calls_to(tool_calls, "get_work_order", "work_order_id")
     details = ORDER_COLUMNS[1:]
     entries = orders.selectExpr("id AS work_order_id", *details, "true AS found")
-    return lookup(calls, entries, ["work_order_id"], spread_by=["call_id"]).selectExpr(
+    return lookup_stored(calls, entries, ["work_order_id"], spread_by=["call_id"]).selectExpr(
         "call_id", "work_order_id", *details, "IF(found, NULL, 'Work order not found') AS error"
     )
 

@@ -8,12 +8,12 @@ from wearline.sources.tables import load_table
 
 def monitor_execution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count retraining attempts by outcome in five-minute buckets."""
-    return monitoring.execution_counts(load_table(spark, data_dir, "monitor_points"))
+    return monitoring.execution_counts(monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points")))
 
 
 def monitor_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of retraining attempts that succeeded in each five-minute bucket."""
-    health = monitoring.job_health(load_table(spark, data_dir, "monitor_points"))
+    health = monitoring.job_health(monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points")))
     return health.select("bucket_start", "attempts", "succeeded", "success_percent")
 
 

@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiles
-from wearline.operators.histories import join_engine_facts
+from wearline.operators.histories import join_engine_facts, readings_of
 from wearline.operators.holdout import assign_roles, engine_sizes
 from wearline.operators.labels import label_readings
 from wearline.operators.readings import clean, incomplete_rows, select_engines
-from wearline.operators.skew import lookup
 from wearline.operators.versions import keep_newest
 from wearline.plans.inputs import load_readings
 from wearline.plans.reporting import log_table
-from wearline.schema import CYCLE, ENGINE, READING, SEED
+from wearline.schema import ENGINE, READING, SEED
 from wearline.sources.processed import read_processed, write_processed
 from wearline.sources.scratch import materialize, output_folder
 from wearline.sources.store import KeyedTable, Table
@@ -95,7 +94,7 @@ def merge_labelled_batch(table: KeyedTable, telemetry_batch: DataFrame, sidecar:
     candidates = arrived.selectExpr("*", "false AS is_stored", "CAST(NULL AS bigint) AS stored_rul")
     if table.exists:
         engines = materialize(arrived.select(*ENGINE).distinct())
-        stored = table.read_only(lambda rows: lookup(rows, engines, ENGINE, spread_by=[CYCLE], how="left_semi"))
+        stored = table.read_only(lambda rows: readings_of(rows, engines))
         known = stored.selectExpr(*arrived.columns, "true AS is_stored", "rul AS stored_rul")
         candidates = materialize(keep_newest(candidates.unionByName(known), READING, "struct(reading_id, is_stored)"))
     changed = label_readings(candidates, sidecar).where("NOT (is_stored AND rul <=> stored_rul)")

@@ -1,91 +1,97 @@
-"""Reading sets of CSV files with a header that lie in `column=value` folders."""
+"""Reading sets of CSV files with a header. A set is a `column=value` folder or a single, aptly named file."""
 
 import csv
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.bounded import collect_at_most
+from wearline.operators.bounded import collect_at_most, local_table
 from wearline.schema import ddl, require_columns
+from wearline.sources import files
 from wearline.sources.store import Table, partition_folders
 
-_MAX_LAYOUTS = 1000
+# The path of each set by the values that name it.
+Sets = Mapping[tuple[str, ...], str]
+
+_MAX_STRAY_HEADERS = 1000
 # What Spark writes into a folder name for an empty text.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FILE_ORDER = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS serial)"
+_FILE_ORDER_TYPE = "struct<file_name: string, file_block_start: bigint, serial: bigint>"
 
 
-def find_sets(spark: SparkSession, path: str, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
-    """The folder of every set by its values of `columns`, in a stored table or in a plain folder."""
-    table = Table(spark, path)
-    roots = [folder.removeprefix(f"{table.path}/") for folder in table.folders] if table.exists else ["."]
-    return {
-        _set_values(folder, columns): f"{table.path}/{folder}"
-        for folder in partition_folders(spark, table.path, roots, columns)
-    }
+@dataclass(frozen=True)
+class CsvLayout:
+    """One kind of CSV set.
 
+    `set_columns` name a set, and `file_pattern` has a group for each of them. `types` declares the
+    columns inside the files; those that are not `required` become null where a file lacks them.
+    """
 
-def _set_values(folder: str, columns: Sequence[str]) -> tuple[str, ...]:
-    values = (unquote(part.partition("=")[2]) for part in folder.split("/")[-len(columns) :])
-    return tuple("" if value == _EMPTY_VALUE else value for value in values)
+    set_columns: tuple[str, ...]
+    file_pattern: str
+    types: Mapping[str, str]
+    required: tuple[str, ...]
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the sets that occur in `rows` at full precision. Other sets at the path stay as they are."""
+        Table(rows.sparkSession, path, "csv", self.set_columns).replace_partitions(rows)
 
-def read_sets(
-    spark: SparkSession,
-    sets: Mapping[tuple[str, ...], str],
-    columns: Sequence[str],
-    types: Mapping[str, str],
-    required: Iterable[str],
-) -> DataFrame:
-    """Read sets as one table with `columns`, the declared `types`, and a `file_order` that sorts rows as stored.
+    def find(self, spark: SparkSession, path: str) -> Sets:
+        """The sets in a stored table, or in a plain folder that something else has written."""
+        table = Table(spark, path)
+        roots = [folder.removeprefix(f"{table.path}/") for folder in table.folders] if table.exists else ["."]
+        named = (re.fullmatch(self.file_pattern, name) for name in files.list_names(spark, path))
+        sets = {tuple(match[column] for column in self.set_columns): match[0] for match in named if match}
+        for folder in partition_folders(spark, table.path, roots, self.set_columns):
+            values = (unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
+            sets[tuple("" if value == _EMPTY_VALUE else value for value in values)] = folder
+        return {values: f"{table.path}/{relative}" for values, relative in sorted(sets.items())}
 
-    A file whose header lacks a required column is rejected; other declared columns become null.
-    Sets may order their columns differently, but the files of one set must agree.
-    """
-    layouts = _layouts(spark, sets, columns, required) if sets else {}
-    empty = spark.range(0).selectExpr(
-        *[f"CAST(NULL AS string) AS {name}" for name in columns],
-        *[f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in types.items()],
-        "CAST(NULL AS struct<file_name: string, file_block_start: bigint, serial: bigint>) AS file_order",
-    )
-    parts = [
-        spark.read.csv(
-            sets[values],
-            ddl({name: types.get(name, "string") for name in header}),
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            escape='"',
-        ).select(
-            *[F.lit(value).alias(name) for name, value in zip(columns, values)],
-            *[name if name in header else F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()],
-            F.expr("struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS serial) AS file_order"),
-        )
-        for values, header in sorted(layouts.items())
-    ]
-    return functools.reduce(DataFrame.unionByName, parts) if parts else empty
+    def read(self, spark: SparkSession, sets: Sets) -> DataFrame:
+        """Read sets as one table, with a `file_order` that sorts each set's rows as they are stored.
 
+        Sets may order their columns differently, but the files of one set must agree.
+        """
+        parts = [self._read_set(spark, values, sets[values], header) for values, header in self._headers(spark, sets)]
+        if parts:
+            return functools.reduce(DataFrame.unionByName, parts)
+        types = {**dict.fromkeys(self.set_columns, "string"), **self.types, "file_order": _FILE_ORDER_TYPE}
+        return local_table(spark, [], ddl(types))
 
-def _layouts(
-    spark: SparkSession, sets: Mapping[tuple[str, ...], str], columns: Sequence[str], required: Iterable[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """Check the first line of every file, on the executors, and return each set's column names."""
-    headers = (
-        spark.read.text(list(sets.values()), recursiveFileLookup=True)
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS serial", "value")
-        .where("start = 0")
-        .groupBy("path")
-        .agg(F.min_by("value", "serial").alias("header"))
-        .groupBy(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"), "header")
-        .agg(F.min("path").alias("path"))
-    )
-    layouts = {}
-    for row in sorted(collect_at_most(headers, len(sets) + _MAX_LAYOUTS, "different CSV headers")):
-        names = next(csv.reader([row.header]), [])
-        require_columns(names, required, unquote(row.path))
-        values = _set_values(unquote(row.folder), columns)
-        if layouts.setdefault(values, names) != names:
-            raise ValueError(f"the files in {unquote(row.folder)} have different headers")
-    return layouts
+    def _read_set(self, spark: SparkSession, values: tuple[str, ...], path: str, header: list[str]) -> DataFrame:
+        schema = ddl({name: self.types.get(name, "string") for name in header})
+        rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+        declared = [name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items()]
+        named = [F.lit(value).alias(name) for name, value in zip(self.set_columns, values)]
+        return rows.selectExpr(*declared, f"{_FILE_ORDER} AS file_order").select(*named, "*")
+
+    def _headers(self, spark: SparkSession, sets: Sets) -> list[tuple[tuple[str, ...], list[str]]]:
+        """Find the first line of every file, on the executors, check it, and return each set's column names."""
+        if not sets:
+            return []
+        lines = (
+            spark.read.text(path)
+            .where("_metadata.file_block_start = 0")
+            .selectExpr(f"{number} AS set_no", "_metadata.file_path", "monotonically_increasing_id() AS serial", "value")
+            for number, path in enumerate(sets.values())
+        )
+        first_lines = (
+            functools.reduce(DataFrame.unionByName, lines)
+            .groupBy("set_no", "file_path")
+            .agg(F.min_by("value", "serial").alias("header"))
+            .groupBy("set_no", "header")
+            .agg(F.min("file_path").alias("file_path"))
+        )
+        headers = {}
+        for row in sorted(collect_at_most(first_lines, len(sets) + _MAX_STRAY_HEADERS, "different CSV headers")):
+            names = next(csv.reader([row.header]), [])
+            require_columns(names, self.required, unquote(row.file_path))
+            if headers.setdefault(row.set_no, names) != names:
+                raise ValueError(f"{unquote(row.file_path)} has another header than the files beside it")
+        return [(values, headers[number]) for number, values in enumerate(sets) if number in headers]

@@ -1,19 +1,24 @@
 """Reading delivered text files line by line, with their line numbers."""
 
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.sources import files
 from wearline.sources.scratch import materialize
 
-# <drop id>/<name>.txt, where the name may also be a folder of parts. Folders may be written as column=value.
-_DELIVERED_FILE = r"/(?:drop_id=)?(-?\d+)/(?:file_name=)?([^/]+\.txt)(?:/.+)?\z"
+# [<drop id>/]<name>.txt, where the name may also be a folder of parts. Folders may be written as column=value.
+_DELIVERED_FILE = r"(?:/(?:drop_id=)?(-?\d+))?/(?:file_name=)?([^/]+\.txt)(?:/.+)?\z"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Read `<folder>/<drop id>/<name>.txt` as `drop_id`, `file_name`, `line_no` and `line_text`.
 
-    A very large file may instead be a folder of parts that sort by name. Files are read in splits,
-    side by side; a line's number is its place in its split plus the lines of the splits before it.
+    Files that lie directly in the folder are drop 0. A very large file may instead be a folder of
+    parts that sort by name. Files are read in splits, side by side; a line's number is its place in
+    its split plus the lines of the splits before it.
     """
     lines = materialize(
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
@@ -23,13 +28,14 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
+    in_folder = re.escape(urlsplit(files.qualified(spark, folder)).path) + _DELIVERED_FILE
     up_to_split = Window.partitionBy("drop_id", "file_name").orderBy("path", "split_start")
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumn("drop_id", F.regexp_extract("path", _DELIVERED_FILE, 1).try_cast("bigint"))
-        .withColumn("file_name", F.regexp_extract("path", _DELIVERED_FILE, 2))
-        .where("drop_id IS NOT NULL")
+        .withColumn("drop_id", F.coalesce(F.regexp_extract("path", in_folder, 1).try_cast("bigint"), F.lit(0)))
+        .withColumn("file_name", F.regexp_extract("path", in_folder, 2))
+        .where("file_name != ''")
         .withColumn("last_line", F.sum("lines").over(up_to_split))
     )
     return lines.join(materialize(splits), ["path", "split_start"]).selectExpr(

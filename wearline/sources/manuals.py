@@ -35,8 +35,12 @@ def write_corpus(manuals: DataFrame, path: str) -> None:
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON array files with the columns of the manuals table; fields that they lack are null."""
-    return spark.read.json(_content_folders(spark, path), ddl(TABLES["manuals"]), multiLine=True, mode="FAILFAST")
+    """Read JSON array files with the columns of the manuals table; fields that they lack are null.
+
+    Entries without an `entry_no` get distinct ones that rise along their file.
+    """
+    corpus = spark.read.json(_content_folders(spark, path), ddl(TABLES["manuals"]), multiLine=True, mode="FAILFAST")
+    return corpus.withColumn("entry_no", F.coalesce("entry_no", F.monotonically_increasing_id() + 1))
 
 
 def _stored_name(file_name: str) -> str:

@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 
 from wearline.operators.accuracy import REQUIRED_COLUMNS
 from wearline.schema import TABLES
-from wearline.sources.csv_sets import find_sets, read_sets
+from wearline.sources.csv_sets import CsvLayout
 from wearline.sources.store import Table
 
 logger = logging.getLogger(__name__)
 
-FILE_TYPES = {name: data_type for name, data_type in TABLES["predictions"].items() if name != "dataset"}
+_TYPES = {name: data_type for name, data_type in TABLES["predictions"].items() if name != "dataset"}
+_LAYOUT = CsvLayout(("dataset",), r"predictions_(?P<dataset>.+)\.csv", _TYPES, REQUIRED_COLUMNS)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write one set of files per dataset, replacing that dataset's earlier run."""
-    Table(predictions.sparkSession, path, "csv", ["dataset"]).replace_partitions(predictions)
+    _LAYOUT.write(predictions, path)
 
 
 def read_predictions(spark: SparkSession, path: str, datasets: Sequence[str] | None = None) -> DataFrame:
-    """Read the `dataset=<name>` folders of the given datasets, by default all. Absent ones are skipped.
+    """Read the predictions of the given datasets, by default all. Absent ones are skipped.
 
     `row_no` orders the rows: by a column of that name if the files have one, then as they are stored.
     """
-    sets = find_sets(spark, path, ["dataset"])
+    sets = _LAYOUT.find(spark, path)
     if datasets is not None:
         for dataset in sorted(set(datasets) - {name for (name,) in sets}):
             logger.warning("no prediction files for %s in %s; skipped", dataset, path)
         sets = {values: folder for values, folder in sets.items() if values[0] in datasets}
-    rows = read_sets(spark, sets, ["dataset"], FILE_TYPES, REQUIRED_COLUMNS)
-    return rows.withColumn("row_no", F.struct("row_no", "file_order")).drop("file_order")
+    return _LAYOUT.read(spark, sets).withColumn("row_no", F.struct("row_no", "file_order")).drop("file_order")
 
 
 def write_summary(summary: DataFrame, path: str) -> DataFrame:

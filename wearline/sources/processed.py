@@ -3,27 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wearline.functions.vectors import array_of
 from wearline.operators.readings import named_channels
 from wearline.schema import CHANNEL_TYPES, CHANNELS, CYCLE, READING
-from wearline.sources.csv_sets import find_sets, read_sets
-from wearline.sources.store import Table
+from wearline.sources.csv_sets import CsvLayout
 
-SET_COLUMNS = ("dataset", "split")
-FILE_TYPES = {"unit_nr": "bigint", CYCLE: "bigint", **CHANNEL_TYPES, "RUL": "bigint", "RUL_capped": "bigint"}
+_TYPES = {"unit_nr": "bigint", CYCLE: "bigint", **CHANNEL_TYPES, "RUL": "bigint", "RUL_capped": "bigint"}
+_LAYOUT = CsvLayout(("dataset", "split"), r"(?P<split>[^_]+)_(?P<dataset>.+)_processed\.csv", _TYPES, tuple(_TYPES))
 
 
 def write_processed(labelled: DataFrame, path: str) -> None:
-    """Write the sets that occur in `labelled` at full precision. Other sets at the path stay as they are."""
-    rows = labelled.selectExpr(*READING, *named_channels(), "rul AS RUL", "rul_capped AS RUL_capped")
-    Table(labelled.sparkSession, path, "csv", SET_COLUMNS).replace_partitions(rows)
+    """Write the sets that occur in `labelled`. Other sets at the path stay as they are."""
+    _LAYOUT.write(labelled.selectExpr(*READING, *named_channels(), "rul AS RUL", "rul_capped AS RUL_capped"), path)
 
 
 def processed_sets(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """The dataset and split of every stored set."""
-    return sorted(find_sets(spark, path, SET_COLUMNS))
+    return list(_LAYOUT.find(spark, path))
 
 
 def read_processed(spark: SparkSession, path: str, sets: Sequence[tuple[str, str]] | None = None) -> DataFrame:
@@ -31,12 +27,11 @@ def read_processed(spark: SparkSession, path: str, sets: Sequence[tuple[str, str
 
     Raises `FileNotFoundError`, naming them, if requested sets are missing.
     """
-    stored = find_sets(spark, path, SET_COLUMNS)
+    stored = _LAYOUT.find(spark, path)
     wanted = list(stored if sets is None else sets)
-    missing = [pair for pair in wanted if pair not in stored]
+    missing = sorted("/".join(pair) for pair in wanted if pair not in stored)
     if missing:
-        raise FileNotFoundError(f"processed sets missing from {path}: {', '.join('/'.join(pair) for pair in sorted(missing))}")
-    rows = read_sets(spark, {pair: stored[pair] for pair in wanted}, SET_COLUMNS, FILE_TYPES, required=FILE_TYPES)
-    return rows.select(
-        *READING, array_of(CHANNELS).alias("channels"), F.col("RUL").alias("rul"), F.col("RUL_capped").alias("rul_capped")
+        raise FileNotFoundError(f"processed sets missing from {path}: {', '.join(missing)}")
+    return _LAYOUT.read(spark, {pair: stored[pair] for pair in wanted}).selectExpr(
+        *READING, f"array({', '.join(CHANNELS)}) AS channels", "RUL AS rul", "RUL_capped AS rul_capped"
     )

@@ -14,7 +14,7 @@ class StreamJob(ABC):
     """Applies a stream, batch by batch, to tables in one folder.
 
     The stream's checkpoint lies in the same folder. After a stop Spark hands over the unfinished
-    batch again, so `apply` must be safe to repeat. No job has a watermark: late rows always count.
+    batch again, so `apply` must be safe to repeat. By default late rows always count.
     """
 
     # The input table whose columns the stream has.

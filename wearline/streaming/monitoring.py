@@ -1,8 +1,9 @@
 """Keeping the monitoring buckets current from the stream of monitor points."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearline.operators.monitoring import job_health, last_triggers
+from wearline.operators.monitoring import finished_attempts, job_health, last_triggers
 from wearline.sources.store import KeyedTable
 from wearline.streaming.base import StreamJob
 
@@ -11,18 +12,23 @@ class JobHealth(StreamJob):
     """Keep five-minute attempt counts and the success rate current in `buckets`.
 
     Spark's state store drops repeated points and holds the running sums; each batch stores just
-    the buckets that it changed. Because a repeat may come at any time, point ids are never forgotten.
+    the buckets that it changed. By default a point counts however late it is, so its id is never
+    forgotten. A `max_lateness` such as '60 days' bounds that state and ignores older points.
     """
 
     source = "monitor_points"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, max_lateness: str | None = None):
         super().__init__(spark, output_dir)
+        self.max_lateness = max_lateness
         self.buckets = KeyedTable(spark, f"{output_dir}/buckets", ["bucket_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return job_health(stream).drop("attempts")
+        points = stream.withColumn("measured_at", F.col("ts").cast("timestamp"))
+        if self.max_lateness:
+            points = points.withWatermark("measured_at", self.max_lateness)
+        return job_health(finished_attempts(points, "measured_at")).drop("attempts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again: that is harmless, and Spark must see it read to advance its state.

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from wearline.functions.risk import ALERT_THRESHOLD
 from wearline.models.base import longest_context
-from wearline.operators.histories import latest_readings
+from wearline.operators.histories import latest_readings, readings_of
 from wearline.operators.readings import clean, in_service, incomplete_rows
 from wearline.operators.requests import DEFAULT_CYCLES
 from wearline.operators.scoring import score_latest
-from wearline.operators.skew import lookup
 from wearline.operators.triage import assess, diagnose_flagged
 from wearline.operators.versions import keep_newest
 from wearline.plans.inputs import serving_models
@@ -111,7 +110,7 @@ class FleetTriage(StreamJob):
 
     def _histories_of(self, engines: DataFrame, changes: DataFrame) -> DataFrame:
         def of_engines(rows: DataFrame) -> DataFrame:
-            return lookup(rows, engines, SERVICE_ENGINE, spread_by=[CYCLE], how="left_semi")
+            return readings_of(rows, engines, SERVICE_ENGINE)
 
         rows = of_engines(changes)
         if self.history.exists:
