@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search for trailing white space linear in the length of the text.
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
 _WORD = r"[\p{L}\p{Nd}_]+"
 
 
 def strip(text: Column | str) -> Column:
     """The text without leading and trailing white space, line breaks included."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def or_empty(text: Column | str) -> Column:

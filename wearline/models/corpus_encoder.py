@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wearline.functions.tensors import from_tensor, unit_rows
 from wearline.operators.skew import lookup_stored
 from wearline.operators.text_search import word_counts
-from wearline.sources.scratch import materialize
 from wearline.sources.store import Table
 
 VECTOR_SIZE = 384
@@ -63,9 +62,9 @@ class CorpusEncoder:
         """The `key` columns of every row with its `text_vector`; all zero if no word is known."""
         key = list(key)
         terms = (
-            lookup_stored(materialize(word_counts(texts, key, text)), self.vocabulary, ["word"], spread_by=key, how="inner")
+            lookup_stored(word_counts(texts, key, text), self.vocabulary, ["word"], spread_by=key, how="inner")
             .groupBy(*key)
-            .agg(F.expr("sort_array(collect_list(struct(coordinate, occurrences * weight AS value))) AS terms"))
+            .agg(F.expr("collect_list(struct(coordinate, occurrences * weight AS value)) AS terms"))
         )
 
         def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

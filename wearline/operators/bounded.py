@@ -1,5 +1,6 @@
-"""Broadcasts and collects that check the size of what they move."""
+"""Broadcasts, collects and repartitioning that check the size of what they move."""
 
+import math
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -17,15 +18,30 @@ BROADCAST_ROWS = 500_000
 # Most models, and so most datasets, that one job fits or serves at a time.
 MAX_MODELS = 4096
 
-_MAX_SMALL_FILES = 64
+# An input of more files than this counts as large without being measured.
+_MAX_MEASURED_FILES = 64
+# Inputs are spread over the cores if they are worth several tasks, yet too small to fill a split per core.
+_MIN_SPREAD_BYTES = 512 << 10
+_SPLIT_BYTES = 64 << 20
+
+
+def _input_bytes(rows: DataFrame) -> float:
+    """The size of the files that rows come from; infinite if they are many or unknown. No Spark job is run."""
+    paths = rows.inputFiles()
+    if not 0 < len(paths) <= _MAX_MEASURED_FILES:
+        return math.inf
+    return sum(files.size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether rows that come straight from files are few enough to broadcast. No Spark job is run."""
-    paths = stored.inputFiles()
-    if not 0 < len(paths) <= _MAX_SMALL_FILES:
-        return False
-    return sum(files.size_in_bytes(stored.sparkSession, unquote(path)) for path in paths) <= BROADCAST_BYTES
+    """Whether rows that come straight from files are few enough to broadcast."""
+    return _input_bytes(stored) <= BROADCAST_BYTES
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out an input that would keep only a few cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _MIN_SPREAD_BYTES <= _input_bytes(rows) < cores * _SPLIT_BYTES else rows
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ line is the true remaining life of test unit n. All functions take the deliverie
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.operators.bounded import spread_over_cores
 from wearline.operators.ordering import number_rows, slice_by_counter
 from wearline.operators.versions import keep_newest
 from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE
@@ -46,6 +47,8 @@ def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
     Accepted lines also get `unit_nr`, `time_in_cycles` and `channels`. No line can fail the job.
     """
     lines = _lines_of(raw_lines, "train", "test")
+    if not lines.isStreaming:
+        lines = spread_over_cores(lines)
     tokenized = _evaluate_once(lines, "tokens", F.regexp_extract_all("line_text", F.lit(r"\S+"), 0))
     channels = F.expr(f"try_cast(slice(tokens, 3, {len(CHANNELS)}) AS array<double>)")
     judged = _evaluate_once(tokenized, "numbers", F.when(F.col("line_text").rlike(_SENSOR_LINE), channels)).withColumn(

@@ -1,52 +1,112 @@
-"""Searching manuals by their wording, with the cosine of TF-IDF vectors."""
+"""Searching manuals by their wording, with the exact cosine of TF-IDF vectors.
+
+Joining queries to documents on the word would pair nearly all of them through common words.
+Instead, each tile of documents becomes a small inverted index that returns only its best entries,
+and a large search visits only the documents that have one of a query's decisive words.
+"""
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.text import words
+from wearline.operators import top_matches
+from wearline.operators.bounded import spread_over_cores
 from wearline.operators.manuals import doc_text
 from wearline.operators.skew import lookup_stored
-from wearline.operators.top_matches import answer_searches, best_of_all, identify_queries, rank_matches
 from wearline.sources.scratch import materialize
 
 _QUERY = ("query_id", "top_k")
+# A word has a cell of its own documents if at most one in so many documents contains it.
+_SELECTIVITY = 64
+# The cell with all documents, and the cell with those too long to be copied into a cell per word.
+_ALL_DOCUMENTS, _LONG_DOCUMENTS = -1, -2
+_MAX_COPIES = 64
+# Within a tile, the weights of so many of the most frequent words form a dense matrix.
+_DENSE_WORDS = 128
 
 
 def word_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
     """How often each lower-cased `word` occurs in each whole text."""
-    found = texts.select(*key, F.explode(words(text)).alias("word"))
+    found = spread_over_cores(texts.select(*key, text)).select(*key, F.explode(words(text)).alias("word"))
     return found.groupBy(*key, F.lower("word").alias("word")).agg(F.count("*").alias("occurrences"))
 
 
 def search_by_words(searches: DataFrame, manuals: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The exact `top_k` best manuals with a positive score for each search's `query_text`.
-
-    Joining queries to documents on the word would pair nearly all of them through common words.
-    Instead, each tile of documents becomes a small inverted index that returns only its best entries.
-    """
-    identified, queries = identify_queries(searches, "query_text")
+    """The `top_k` best manuals with a positive score for each search's `query_text`."""
+    identified, queries = top_matches.identify_queries(searches, "query_text")
     count = manuals.count()
     in_documents = materialize(word_counts(manuals.select("entry_no", doc_text()), ["entry_no"], "doc_text"))
-    rarities = in_documents.groupBy("word").agg(F.expr(f"ln({count + 1} / (count(*) + 1)) AS rarity"))
-    rarities = materialize(rarities.where("rarity > 0"))
-    entries = _weight_vectors(in_documents, ["entry_no"], rarities)
-    asked = materialize(_weight_vectors(word_counts(queries, _QUERY, "query_text"), _QUERY, rarities))
-    return answer_searches(identified, rank_matches(best_of_all(asked, entries, count, _inverted_index, above=0.0)), asker, keep)
+    own_cell = f"int(pmod(xxhash64(word), {top_matches.MAX_CELLS}))"
+    vocabulary = materialize(
+        in_documents.groupBy("word")
+        .agg(
+            F.expr(f"ln({count + 1} / (count(*) + 1)) AS rarity"),
+            F.expr(f"IF(count(*) * {_SELECTIVITY} <= {count}, {own_cell}, {_ALL_DOCUMENTS}) AS cell"),
+        )
+        .where("rarity > 0")
+    )
+    entries = _weight_vectors(in_documents, ["entry_no"], vocabulary)
+    asked = materialize(_weight_vectors(word_counts(queries, _QUERY, "query_text"), _QUERY, vocabulary))
+    grid = top_matches.Grid(asked.count(), count)
+    if grid.is_small:
+        matches = top_matches.best_of_all(asked, entries, grid, _inverted_index, above=0.0)
+    else:
+        matches = _probe_word_cells(asked, materialize(entries))
+    return top_matches.answer_searches(identified, top_matches.rank_matches(matches), asker, keep)
 
 
-def _weight_vectors(counts: DataFrame, key: Sequence[str], rarities: DataFrame) -> DataFrame:
+def _weight_vectors(counts: DataFrame, key: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Per text, its weighted `terms` and their `length`. Texts with no weight at all are left out."""
     return (
-        lookup_stored(counts, rarities, ["word"], spread_by=key, how="inner")
+        lookup_stored(counts, vocabulary, ["word"], spread_by=key, how="inner")
         .withColumn("weight", F.expr("occurrences * rarity"))
         .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(struct(word, weight))) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length"))
+        .agg(F.expr("collect_list(struct(weight, word, cell)) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length"))
+    )
+
+
+def _probe_word_cells(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Prefix filtering (Bayardo, Ma and Srikant, 2007), which misses no match.
+
+    The documents with a query's heaviest word give a floor for its k-th best score. A document that
+    shares only the query's lightest words scores at most the length of that part of the query, so
+    while this is below the floor, those words need no visit. If one of the remaining, decisive
+    words is common, the query is scored against all documents instead.
+    """
+    heaviest = queries.withColumn("cell", F.expr("array_max(terms).cell")).where(f"cell != {_ALL_DOCUMENTS}")
+    kth_best = top_matches.rank_matches(_best_with_words(heaviest, entries)).where("match_rank = top_k")
+    lightest_first = Window.partitionBy("query_id").orderBy("weight", "word")
+    decisive = (
+        queries.join(materialize(kth_best.selectExpr("query_id", "relevance_score AS floor")), "query_id", "left")
+        .selectExpr("query_id", "floor", "length", "inline(terms)")
+        .withColumn("reach", F.sqrt(F.sum(F.pow("weight", 2)).over(lightest_first)) / F.col("length"))
+        .where(f"floor IS NULL OR reach >= floor - {2 * top_matches.SCORE_RESOLUTION}")
+        .groupBy("query_id")
+        .agg(F.expr(f"IF(min(cell) = {_ALL_DOCUMENTS}, array({_ALL_DOCUMENTS}), collect_set(cell)) AS cells"))
+    )
+    probes = materialize(queries.join(decisive, "query_id")).selectExpr(*queries.columns, "explode(cells) AS cell")
+    return _best_with_words(probes, entries).repartition("query_id").dropDuplicates(["query_id", "entry_no"])
+
+
+def _best_with_words(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Score probes against every document that has a word of their cell. Only probed cells are filled."""
+    memberships = (
+        entries.selectExpr("entry_no", "explode(array_distinct(terms.cell)) AS cell")
+        .join(F.broadcast(probes.select("cell").where(f"cell != {_ALL_DOCUMENTS}").distinct()), "cell")
+        .groupBy("entry_no")
+        .agg(F.expr(f"IF(count(*) > {_MAX_COPIES}, array({_LONG_DOCUMENTS}), collect_list(cell)) AS cells"))
+    )
+    placed = entries.join(materialize(memberships), "entry_no", "left").selectExpr(
+        *entries.columns, f"explode(array_append(coalesce(cells, array()), {_ALL_DOCUMENTS})) AS cell"
     )
+    selective = probes.where(f"cell != {_ALL_DOCUMENTS}").dropDuplicates(["query_id"])
+    all_probes = probes.unionByName(selective.withColumn("cell", F.lit(_LONG_DOCUMENTS)))
+    return top_matches.best_in_cells(all_probes, placed, _inverted_index, above=0.0)
 
 
 def _terms(texts: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -57,20 +117,27 @@ def _terms(texts: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 def _inverted_index(documents: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Frequent words are scored by one matrix product, the others through their lists of documents."""
     owners, document_words, weights = _terms(documents)
-    encoded = document_words.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    by_word = np.argsort(codes, kind="stable")
-    owners, weights = owners[by_word], weights[by_word]
-    bounds = [0, *np.bincount(codes).cumsum().tolist()]
-    postings = dict(zip(encoded.dictionary.to_pylist(), map(slice, bounds, bounds[1:])))
+    frequencies = pc.value_counts(document_words).sort("descending", by="counts")
+    ranks = pc.index_in(document_words, frequencies.field("values")).to_numpy()
+    rank_of = {word: rank for rank, word in enumerate(frequencies.field("values").to_pylist())}
+    dense, frequent = np.zeros((_DENSE_WORDS, documents.num_rows)), ranks < _DENSE_WORDS
+    dense[ranks[frequent], owners[frequent]] = weights[frequent]
+    postings = np.split(np.argsort(ranks), frequencies.field("counts").to_numpy().cumsum())
 
     def score(queries: pa.Table) -> np.ndarray:
-        scores = np.zeros((queries.num_rows, documents.num_rows))
         askers, query_words, query_weights = _terms(queries)
-        for asker, word, weight in zip(askers, query_words.to_pylist(), query_weights):
-            if word in postings:
-                scores[asker][owners[postings[word]]] += weight * weights[postings[word]]
+        terms = zip(askers.tolist(), map(rank_of.get, query_words.to_pylist()), query_weights.tolist())
+        known = [(asker, rank, weight) for asker, rank, weight in terms if rank is not None]
+        dense_queries = np.zeros((queries.num_rows, _DENSE_WORDS))
+        for asker, rank, weight in known:
+            if rank < _DENSE_WORDS:
+                dense_queries[asker, rank] = weight
+        scores = dense_queries @ dense
+        for asker, rank, weight in known:
+            if rank >= _DENSE_WORDS:
+                scores[asker][owners[postings[rank]]] += weight * weights[postings[rank]]
         return scores
 
     return score

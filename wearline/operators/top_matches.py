@@ -7,6 +7,7 @@ entries, so neither a crowded cell nor a popular one can overload a task or the
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ QUERIES_PER_TILE = 4096
 MAX_CELLS = 16_384
 # Scores that agree to nine decimals are tied, and ties go to the lower entry number.
 SCORE_RESOLUTION = 1e-9
-_QUERIES_PER_STEP = 32
+_QUERIES_PER_STEP = 64
+_FEW_TILES = 64
 
 # Given a tile's entries, a scorer returns a function from some queries to their queries x entries scores.
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
@@ -31,6 +33,27 @@ Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 _MATCHES = "query_id binary, top_k int, entry_no bigint, relevance_score double, rounded_score double"
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The tiles that it would take to score so many queries against so many entries."""
+
+    queries: int
+    entries: int
+
+    @property
+    def query_tiles(self) -> int:
+        return max(1, math.ceil(self.queries / QUERIES_PER_TILE))
+
+    @property
+    def entry_tiles(self) -> int:
+        return max(1, math.ceil(self.entries / ENTRIES_PER_TILE))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether scoring every tile is cheaper than building cells: there are few, or one side fits a single tile."""
+        return min(self.query_tiles, self.entry_tiles) == 1 or self.query_tiles * self.entry_tiles <= _FEW_TILES
+
+
 def identify_queries(searches: DataFrame, query: str) -> tuple[DataFrame, DataFrame]:
     """The searches that want at least one match, with a `query_id`; and each distinct query once.
 
@@ -54,13 +77,9 @@ def rank_matches(matches: DataFrame) -> DataFrame:
     return matches.withColumn("match_rank", F.row_number().over(best_first)).where("match_rank <= top_k")
 
 
-def best_of_all(queries: DataFrame, entries: DataFrame, entry_count: int, scorer: Scorer, above: float = -np.inf) -> DataFrame:
-    """Each query's `top_k` best scores, of those greater than `above`, in every tile of the entries."""
-    tiling = {
-        "cell": F.lit(0),
-        "query_tiles": F.lit(max(1, math.ceil(queries.count() / QUERIES_PER_TILE))),
-        "entry_tiles": F.lit(max(1, math.ceil(entry_count / ENTRIES_PER_TILE))),
-    }
+def best_of_all(queries: DataFrame, entries: DataFrame, grid: Grid, scorer: Scorer, above: float = -np.inf) -> DataFrame:
+    """Each query's `top_k` best scores, of those greater than `above`, in every tile of a small grid."""
+    tiling = {"cell": F.lit(0), "query_tiles": F.lit(grid.query_tiles), "entry_tiles": F.lit(grid.entry_tiles)}
     return _score_tiles(queries.withColumns(tiling), entries.withColumns(tiling), scorer, above)
 
 

@@ -1,8 +1,9 @@
 """Nearest manuals by cosine similarity, exact or approximate, without comparing every pair.
 
-The corpus is clustered into cells, each with a centroid and the widest angle of any member. A
-query first probes its nearest cells, which gives a floor for its k-th best score. It then probes
-only those other cells whose geometry still allows a score above that floor.
+The corpus is cut into small clusters, each with a centroid and the widest angle of any member, and
+neighbouring clusters are stored together as a cell. A query first probes the cells of its nearest
+clusters, which gives a floor for its k-th best score. It then probes only those other cells in
+which some cluster's geometry still allows a score above that floor.
 """
 
 import math
@@ -16,19 +17,18 @@ from pyspark.sql import functions as F
 
 from wearline.functions.tensors import in_steps, to_tensor, unit_rows
 from wearline.functions.vectors import is_usable_vector
+from wearline.operators import top_matches
+from wearline.operators.bounded import local_table, spread_over_cores
 from wearline.operators.manuals import EMBEDDING_SIZE
-from wearline.operators.partial_sums import repeated_sums
-from wearline.operators.top_matches import MAX_CELLS, answer_searches, best_in_cells, best_of_all, identify_queries, rank_matches
+from wearline.operators.partial_sums import Measure, repeated_sums
 from wearline.sources.scratch import materialize
 
-ENTRIES_PER_CELL = 256
-# A corpus that would have fewer cells fits one tile and is simply scanned.
-MIN_CELLS = 16
 # How far a member's offset from its centroid is assumed to point towards the query, as a cosine.
 # 1 is the triangle inequality and misses nothing. In many dimensions offsets are mostly sideways,
-# so a smaller value rules out far more cells and loses few neighbours.
+# so a smaller value rules out far more clusters and loses few neighbours.
 EXACT, APPROXIMATE = 1.0, 0.5
 
+_CLUSTERS_PER_CELL = 32
 _CLUSTERING_PASSES = 3
 _VECTORS_PER_STEP = 256
 # Allowance for floating-point error in angles, so that ties with the floor are never ruled out.
@@ -36,115 +36,135 @@ _SLACK = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
-class Cells:
-    """Unit centroids, with the number of entries and the widest member angle of each cell."""
+class Clusters:
+    """Per cluster: its unit centroid, its number of entries, the widest angle of a member, and its cell."""
 
     centroids: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
+    cells: np.ndarray
 
     def nearest(self, cosines: np.ndarray, top_k: np.ndarray) -> np.ndarray:
-        """Mark, per query, the fewest nearest cells that together hold `top_k` entries."""
-        order = np.argsort(-cosines, axis=1, kind="stable")
+        """Mark, per query, the fewest nearest clusters that together hold `top_k` entries."""
+        order = np.argsort(-cosines, axis=1)
         sizes = self.sizes[order]
         chosen = np.empty(cosines.shape, dtype=bool)
         np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < top_k[:, None], axis=1)
         return chosen
 
     def best_possible(self, cosines: np.ndarray, alignment: float) -> np.ndarray:
-        """Per query and cell, the highest score that a member with the given alignment can have."""
+        """Per query and cluster, the highest score that a member with the given alignment can have."""
         sideways = alignment * np.sqrt(np.maximum(1 - cosines**2, 0))
         return np.hypot(cosines, sideways) * np.cos(np.maximum(np.arctan2(sideways, cosines) - self.radii, 0))
 
 
 def search_by_vector(
-    searches: DataFrame,
-    manuals: DataFrame,
-    asker: Sequence[str],
-    alignment: float = EXACT,
-    size: int = EMBEDDING_SIZE,
-    entries_per_cell: int = ENTRIES_PER_CELL,
+    searches: DataFrame, manuals: DataFrame, asker: Sequence[str], alignment: float = EXACT, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
     """The `top_k` manuals whose `embedding` is nearest to each search's `query_vector`.
 
     Vectors without exactly `size` finite values take no part; a zero vector scores 0 with anything.
     With an `alignment` below 1 a search still gets its full number of matches, with true scores.
     """
-    identified, queries = identify_queries(searches.where(is_usable_vector("query_vector", size)), "query_vector")
-    queries = queries.withColumnRenamed("query_vector", "vector")
+    usable = searches.where(is_usable_vector("query_vector", size))
+    identified, queries = top_matches.identify_queries(usable.withColumnRenamed("query_vector", "vector"), "vector")
     corpus = manuals.where(is_usable_vector("embedding", size)).selectExpr("entry_no", "embedding AS vector")
-    count = corpus.count()
-    cell_count = min(count // entries_per_cell, 4 * math.isqrt(count), MAX_CELLS)
-    if cell_count < MIN_CELLS:
-        matches = best_of_all(queries, corpus, count, _cosines)
+    grid = top_matches.Grid(queries.count(), corpus.count())
+    if grid.is_small:
+        matches = top_matches.best_of_all(queries, corpus, grid, _cosines)
     else:
-        matches = _probe_cells(queries, *cluster(corpus, cell_count), alignment)
-    return answer_searches(identified, rank_matches(matches), asker)
+        cluster_count = min(grid.entry_tiles * _CLUSTERS_PER_CELL, 4 * math.isqrt(grid.entries), top_matches.MAX_CELLS)
+        matches = _probe_cells(queries, *cluster(corpus, cluster_count), alignment)
+    return top_matches.answer_searches(identified, top_matches.rank_matches(matches), asker)
 
 
-def _probe_cells(queries: DataFrame, entries: DataFrame, cells: Cells, alignment: float) -> DataFrame:
+def _probe_cells(queries: DataFrame, entries: DataFrame, clusters: Clusters, alignment: float) -> DataFrame:
     def nearest(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return cells.nearest(cosines, to_tensor(batch["top_k"]))
+        return clusters.nearest(cosines, to_tensor(batch["top_k"]))
 
     def promising(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return cells.best_possible(cosines, alignment) >= to_tensor(batch["floor"])[:, None] - _SLACK
+        return clusters.best_possible(cosines, alignment) >= to_tensor(batch["floor"])[:, None] - _SLACK
 
-    first_probes = _probes(queries, cells, nearest)
-    first_matches = materialize(rank_matches(best_in_cells(first_probes, entries, _cosines)).drop("match_rank"))
+    def best_in(routed: DataFrame, cells: str) -> DataFrame:
+        probes = routed.selectExpr(*queries.columns, f"explode({cells}) AS cell")
+        return top_matches.best_in_cells(probes, entries, _cosines)
+
+    near = _with_cells(queries, clusters, nearest, "near_cells")
+    first_matches = materialize(top_matches.rank_matches(best_in(near, "near_cells")).drop("match_rank"))
     floors = first_matches.groupBy("query_id").agg(F.min("relevance_score").alias("floor"))
-    more_matches = best_in_cells(_probes(queries.join(floors, "query_id"), cells, promising), entries, _cosines)
-    return first_matches.unionByName(more_matches).repartition("query_id").dropDuplicates(["query_id", "entry_no"])
+    further = _with_cells(near.join(floors, "query_id"), clusters, promising, "promising_cells")
+    return first_matches.unionByName(best_in(further, "array_except(promising_cells, near_cells)"))
+
+
+def _with_cells(
+    queries: DataFrame, clusters: Clusters, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], name: str
+) -> DataFrame:
+    """Add the cells of the clusters that `choose` marks, given each query's cosines to all centroids."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches):
+            marks = choose(_unit(batch["vector"]) @ clusters.centroids.T, batch) & (clusters.sizes > 0)
+            cells = [np.unique(clusters.cells[marked]) for marked in marks]
+            yield batch.append_column(name, pa.array(cells, pa.list_(pa.int32())))
+
+    return materialize(spread_over_cores(queries).mapInArrow(route, f"{queries.schema.toDDL()}, {name} array<int>"))
 
-def cluster(corpus: DataFrame, cell_count: int) -> tuple[DataFrame, Cells]:
-    """Give every entry of a corpus, which has at least `cell_count`, a `cell` by spherical k-means."""
-    corpus = materialize(corpus)
-    centroids = _unit(corpus.orderBy(F.xxhash64("entry_no"), "entry_no").limit(cell_count).toArrow()["vector"])
+
+def cluster(corpus: DataFrame, count: int) -> tuple[DataFrame, Clusters]:
+    """Find up to `count` clusters by spherical k-means, and give every entry the `cell` of its cluster."""
+    corpus = materialize(spread_over_cores(corpus))
+    centroids = _unit(corpus.orderBy(F.xxhash64("entry_no"), "entry_no").limit(count).toArrow()["vector"])
     with repeated_sums(corpus.select("vector"), centroids.size) as sum_by_key:
         for _ in range(_CLUSTERING_PASSES):
-            # Single precision hides the order of summation, so that reruns build the same cells.
-            centroids = unit_rows(sum_by_key(_member_sums(centroids))["cells"].astype(np.float32))
+            # Single precision hides the order of summation, so that reruns build the same clusters.
+            centroids = unit_rows(sum_by_key(_member_sums(centroids))["members"].astype(np.float32))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (step for whole in batches for step in in_steps(whole, _VECTORS_PER_STEP)):
+        for batch in _small_batches(batches):
             cosines = _unit(batch["vector"]) @ centroids.T
-            placed = batch.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
+            placed = batch.append_column("cluster", pa.array(cosines.argmax(axis=1)))
             yield placed.append_column("cosine", pa.array(cosines.max(axis=1)))
 
-    entries = materialize(corpus.mapInArrow(assign, f"{corpus.schema.toDDL()}, cell int, cosine double"))
-    sizes, radii = np.zeros(cell_count, dtype=np.int64), np.zeros(cell_count)
-    for cell, members, cosine in entries.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
-        sizes[cell], radii[cell] = members, np.arccos(np.clip(cosine, -1, 1))
-    return entries.drop("cosine"), Cells(centroids, sizes, radii)
-
-
-def _member_sums(centroids: np.ndarray) -> Callable[[pa.RecordBatch], list[tuple[str, np.ndarray]]]:
+    members = materialize(corpus.mapInArrow(assign, f"{corpus.schema.toDDL()}, cluster bigint, cosine double"))
+    sizes, radii, cells = (np.zeros(len(centroids), dtype) for dtype in (np.int64, np.float64, np.int32))
+    for index, size, cosine in members.groupBy("cluster").agg(F.count("*"), F.min("cosine")).collect():
+        sizes[index], radii[index] = size, np.arccos(np.clip(cosine, -1, 1))
+    for cell, neighbours in enumerate(_neighbourhoods(centroids, sizes, np.arange(len(centroids)))):
+        cells[neighbours] = cell
+    cell_table = local_table(corpus.sparkSession, enumerate(cells), "cluster bigint, cell int")
+    entries = members.join(F.broadcast(cell_table), "cluster").select(*corpus.columns, "cell")
+    return entries, Clusters(centroids, sizes, radii, cells)
+
+
+def _neighbourhoods(centroids: np.ndarray, sizes: np.ndarray, among: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve a set of clusters along its main direction until each part fits a tile or is a single cluster."""
+    if len(among) == 1 or sizes[among].sum() <= top_matches.ENTRIES_PER_TILE:
+        yield among
+        return
+    offsets = centroids[among] - centroids[among].mean(axis=0)
+    direction = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
+    for half in np.array_split(among[np.argsort(offsets @ direction, kind="stable")], 2):
+        yield from _neighbourhoods(centroids, sizes, half)
+
+
+def _member_sums(centroids: np.ndarray) -> Measure:
     def measure(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
         sums = np.zeros_like(centroids)
-        for step in in_steps(batch, _VECTORS_PER_STEP):
-            vectors = _unit(step["vector"])
+        for vectors in in_steps(_unit(batch["vector"]), _VECTORS_PER_STEP):
             np.add.at(sums, (vectors @ centroids.T).argmax(axis=1), vectors)
-        return [("cells", sums)]
+        return [("members", sums)]
 
     return measure
 
 
-def _probes(queries: DataFrame, cells: Cells, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """One row per query and non-empty cell that `choose` marks, given the cosines to all centroids."""
-    carried = ["query_id", "top_k", "vector"]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (step for whole in batches for step in in_steps(whole, _VECTORS_PER_STEP)):
-            rows, chosen = np.nonzero(choose(_unit(batch["vector"]) @ cells.centroids.T, batch) & (cells.sizes > 0))
-            yield batch.select(carried).take(rows).append_column("cell", pa.array(chosen, pa.int32()))
-
-    return materialize(queries.mapInArrow(route, f"{queries.select(*carried).schema.toDDL()}, cell int"))
-
-
 def _cosines(entries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     vectors = _unit(entries["vector"]).T
     return lambda queries: _unit(queries["vector"]) @ vectors
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (step for batch in batches for step in in_steps(batch, _VECTORS_PER_STEP))
+
+
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(to_tensor(vectors))
