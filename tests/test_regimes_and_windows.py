@@ -132,7 +132,8 @@ def test_training_windows_are_normalized_by_the_training_role_alone(spark, tmp_p
         cycles, targets = rows.time_in_cycles.tolist(), rows.rul_capped.to_numpy(object, na_value=None)
         for end in range(55, len(rows)):
             expected.append((*engine[:2], int(engine[2]), cycles[end], cycles[end - 55], rows.role.iloc[0], targets[end], int(regimes[end]), values[end].tolist()))
-            assert np.allclose(stored[(*engine, cycles[end])].window_values, values[end - 55 : end + 1], rtol=1e-6)
+            unpacked = np.frombuffer(stored[(*engine, cycles[end])].window_values, "<f4").reshape(56, 24)
+            assert np.allclose(unpacked, values[end - 55 : end + 1], rtol=1e-6)
     assert_same_rows(listed, expected)
 
 

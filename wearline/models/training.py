@@ -23,7 +23,7 @@ from wearline.models.neural import NeuralModel, TrainingSettings, error_totals,
 from wearline.models.registry import model_path
 from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
 from wearline.operators.histories import cut_segments
-from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings
 from wearline.operators.normalization import Normalization
 from wearline.operators.partial_sums import Measure, repeated_sums
@@ -38,9 +38,8 @@ _PARTITION_BYTES = 128 << 20
 
 def with_roles_and_labels(readings: DataFrame, sidecar: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Label the readings of engines that have a full window, and give each engine its `role`."""
-    long_enough = engine_sizes(readings).where(f"readings >= {settings.context_length}")
-    roles = assign_roles(long_enough, seed=settings.seed).drop("readings")
-    return label_readings(readings, sidecar, facts=roles).select(*READING, "channels", "rul", "rul_capped", "role")
+    blocks = blocks_with_roles(readings, seed=settings.seed, min_readings=settings.context_length)
+    return label_readings(readings, sidecar, blocks=blocks).select(*READING, "channels", "rul", "rul_capped", "role")
 
 
 def fit_training_statistics(labelled: DataFrame, seed: int) -> dict[str, Normalization]:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import deviation, mean, usable_scale
@@ -11,7 +11,7 @@ from wearline.functions.vectors import array_of
 from wearline.operators.histories import BLOCK, cut_segments, earliest_readings, join_block_facts
 from wearline.operators.labels import label_segments
 from wearline.operators.normalization import Normalization, assign_regimes, feature_sql, normalized_sensors
-from wearline.operators.readings import in_service, run_to_failure
+from wearline.operators.readings import in_service
 from wearline.operators.window_scan import map_windows
 from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, RUL_CAP, SENSORS, SERVICE_ENGINE, SETTINGS
 
@@ -92,19 +92,20 @@ def degradation(labelled: DataFrame) -> DataFrame:
 
 def daily_drift(assigned: DataFrame) -> DataFrame:
     """Per day of receipt, how many training deviations each in-service sensor mean lies from training."""
-    baselines = (
-        normalized_sensors(run_to_failure(assigned), ["dataset"])
-        .groupBy("dataset", "sensor_no")
-        .agg(mean("value").alias("train_mean"), usable_scale(deviation("value")).alias("train_std"))
+    dated = assigned.where("split IN ('train', 'test')").withColumn(
+        "received_day", F.expr("IF(split = 'test', CAST(received_at AS date), NULL)")
     )
-    received = in_service(assigned).withColumn("received_day", F.col("received_at").cast("date"))
-    days = (
-        normalized_sensors(received, ["dataset", "received_day"])
+    # All training readings form the one group without a day, so a single pass gives both sides.
+    baseline = F.max(F.expr("IF(received_day IS NULL, struct(day_mean AS mean, scale), NULL)"))
+    return (
+        normalized_sensors(dated, ["dataset", "received_day"])
         .groupBy("dataset", "received_day", "sensor_no")
-        .agg(F.count("*").alias("readings"), mean("value").alias("day_mean"))
+        .agg(F.count("*").alias("readings"), mean("value").alias("day_mean"), usable_scale(deviation("value")).alias("scale"))
+        .withColumn("baseline", baseline.over(Window.partitionBy("dataset", "sensor_no")))
+        .where("received_day IS NOT NULL AND baseline IS NOT NULL")
+        .selectExpr("* EXCEPT (scale, baseline)", "(day_mean - baseline.mean) / baseline.scale AS drift")
+        .withColumn("drifted", F.abs("drift") > DRIFT_LIMIT)
     )
-    drifts = days.join(baselines, ["dataset", "sensor_no"]).selectExpr(*days.columns, "(day_mean - train_mean) / train_std AS drift")
-    return drifts.withColumn("drifted", F.abs("drift") > DRIFT_LIMIT)
 
 
 def stability_index(assigned: DataFrame) -> DataFrame:

@@ -32,11 +32,15 @@ def block_of_reading() -> Column:
 
 
 def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """One row per engine and block, with the `first_cycle` and `last_cycle` of the whole history."""
+    """One row per engine and block, with the `first_cycle`, `last_cycle` and `readings` of the whole history.
+
+    No measure here depends on repeats, so Spark skips the removal of copies that lies before it.
+    """
     history = Window.partitionBy(*engine)
     return readings.groupBy(*engine, block_of_reading()).agg(
         F.min(F.min(CYCLE)).over(history).alias("first_cycle"),
         F.max(F.max(CYCLE)).over(history).alias("last_cycle"),
+        F.sum(F.size(F.collect_set(CYCLE))).over(history).alias("readings"),
     )
 
 
@@ -105,8 +109,8 @@ def _top_readings(
 class Segments:
     """Readings cut into segments that can each see `lookback` readings into the past.
 
-    In `rows`, `block` names the segment and `lead_in` marks the copies. `blocks` is the matching
-    result of `history_blocks`; per-engine facts joined through it share the segments' shuffle.
+    In `rows`, `block` names the segment and `lead_in` marks the copies. `blocks` lists the segments
+    with their engine's first and last cycle; facts joined through it share the segments' shuffle.
     """
 
     rows: DataFrame

@@ -21,15 +21,14 @@ def cap_rul(rul: str = "rul", cap: int = RUL_CAP) -> Column:
 
 
 def label_readings(
-    readings: DataFrame, sidecar: DataFrame, engine: Sequence[str] = ENGINE, facts: DataFrame | None = None
+    readings: DataFrame, sidecar: DataFrame, engine: Sequence[str] = ENGINE, blocks: DataFrame | None = None
 ) -> DataFrame:
     """Add `rul`, `rul_capped` and the engine's `first_cycle`. The sidecar is keyed like `engine`, without the split.
 
-    `facts`, one row per engine, is joined in the same shuffle; engines that it lacks are dropped.
+    If the `history_blocks` are at hand, pass them: their other columns come along, and engines that they lack are dropped.
     """
-    blocks = history_blocks(readings, engine)
-    if facts is not None:
-        blocks = blocks.join(facts, list(engine))
+    if blocks is None:
+        blocks = history_blocks(readings, engine).drop("readings")
     return _label(readings.select("*", block_of_reading()), blocks, sidecar, engine).drop(BLOCK)
 
 

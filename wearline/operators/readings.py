@@ -25,15 +25,16 @@ def is_complete() -> Column:
     return F.expr(f"unit_nr IS NOT NULL AND {CYCLE} IS NOT NULL AND ({zero}) <=> 0D")
 
 
-def clean(telemetry: DataFrame) -> DataFrame:
-    """Keep the complete row with the highest `reading_id` per engine and cycle.
-
-    An incomplete correction never displaces a complete row. The 24 values become the array `channels`.
-    """
+def complete_rows(telemetry: DataFrame) -> DataFrame:
+    """The complete rows, repeats included, with their 24 values as the array `channels`."""
     require_columns(telemetry.columns, TABLES["telemetry"], "telemetry")
     complete = telemetry.where(is_complete())
-    packed = complete.select(*READING, "reading_id", "received_at", array_of(CHANNELS).alias("channels"))
-    return keep_newest(packed, READING, "reading_id")
+    return complete.select(*READING, "reading_id", "received_at", array_of(CHANNELS).alias("channels"))
+
+
+def clean(telemetry: DataFrame) -> DataFrame:
+    """Keep the complete row with the highest id per engine and cycle. An incomplete correction displaces nothing."""
+    return keep_newest(complete_rows(telemetry), READING, "reading_id")
 
 
 def incomplete_rows(telemetry: DataFrame) -> DataFrame:

@@ -27,15 +27,17 @@ def raw_windows(segments: Segments, length: int, stride: int = 1, keep: Sequence
 def feature_windows(
     segments: Segments, length: int, normalizations: Mapping[str, Normalization], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Every full window as normalized `window_values` in single precision, beside its exact `last_features`."""
-    return map_windows(
-        segments,
-        length,
-        lambda _, windows: [windows[:, -1], windows.astype(np.float32)],
-        "last_features array<double>, window_values array<array<float>>",
-        normalizations=normalizations,
-        keep=keep,
-    )
+    """Every full, normalized window as a packed `window_values` tensor, beside its exact `last_features`.
+
+    `np.frombuffer(window_values, "<f4").reshape(length, 24)` unpacks a window. Data loaders want
+    this form anyway, and Spark writes it ten times faster than 1,344 separate array elements.
+    """
+    outputs = "last_features array<double>, window_values binary"
+    return map_windows(segments, length, _packed_windows, outputs, normalizations=normalizations, keep=keep)
+
+
+def _packed_windows(_dataset: str, windows: np.ndarray) -> list[np.ndarray]:
+    return [windows[:, -1], np.array([window.tobytes() for window in windows.astype("<f4")], dtype=object)]
 
 
 def rolling_features(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.vectors import array_of
 from wearline.operators import accuracy, raw_text
-from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings
 from wearline.operators.raw_text import DELIVERED_ENGINE, FILE
 from wearline.operators.readings import named_channels
@@ -48,8 +48,8 @@ def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str,
     Table(spark, f"{output_dir}/quarantine").replace(raw_text.rejected_lines(parsed))
 
     readings = raw_text.delivered_readings(parsed)
-    roles = assign_roles(engine_sizes(readings, DELIVERED_ENGINE), DELIVERED_ENGINE, seed)
-    labelled = label_readings(readings, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE, facts=roles)
+    blocks = blocks_with_roles(readings, DELIVERED_ENGINE, seed)
+    labelled = label_readings(readings, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE, blocks)
     processed = Table(spark, f"{output_dir}/processed", partition_by=["dataset", "split"]).replace(
         labelled.selectExpr(
             "drop_id", "dataset", "split AS source", "role AS split", "unit_nr", CYCLE, *named_channels(), "rul", "rul_capped"

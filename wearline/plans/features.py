@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators import checkpoints, normalization, regimes, windows
 from wearline.operators.histories import cut_segments
-from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings, label_segments
 from wearline.operators.readings import in_service, run_to_failure, settings_of
 from wearline.plans.inputs import load_assigned, load_readings, serving_models, serving_statistics
@@ -96,13 +96,13 @@ def build_training_windows(
 ) -> DataFrame:
     """Fit statistics on the training engines, normalize every role with them and cut labelled windows.
 
-    Writes the `statistics`, and the full `windows` in single precision by dataset and role.
+    Writes the `statistics`, and the `windows` of `feature_windows` by dataset and role.
     Returns the stored windows without their values, except for those of the last reading.
     """
     output_dir = output_folder(spark, output_dir)
     readings = load_readings(spark, data_dir)
-    roles = assign_roles(engine_sizes(readings), seed=seed)
-    labelled = label_readings(readings, load_table(spark, data_dir, "rul_sidecar"), facts=roles)
+    blocks = blocks_with_roles(readings, seed=seed)
+    labelled = label_readings(readings, load_table(spark, data_dir, "rul_sidecar"), blocks=blocks)
     labelled = materialize(labelled.selectExpr(*READING, "channels", "role", "rul_capped AS target", "readings"))
 
     fitted = regimes.fit_normalization(labelled.where("role = 'train'"), seed=seed)

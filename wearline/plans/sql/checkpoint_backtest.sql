@@ -8,8 +8,9 @@ WITH aged AS (
     FROM (SELECT dataset, unit_nr, count(*) AS n FROM aged GROUP BY ALL) JOIN valid_models USING (dataset)
 ), scaled AS (
     SELECT dataset, unit_nr, file_path, is_current, bias, line, channels,
-           list_grade_up([list_sum([((channels[i] - op_mean[i]) / op_std[i] - center[i]) ** 2 FOR i IN [1, 2, 3]])
-                          FOR center IN regime_centers])[1] AS regime,
+           [list_sum([((channels[i] - op_mean[i]) / op_std[i] - center[i]) ** 2 FOR i IN [1, 2, 3]])
+            FOR center IN regime_centers] AS distances,
+           list_position(distances, list_min(distances)) AS regime,
            op_mean || sensor_means[regime] AS shifts, op_std || sensor_stds[regime] AS scales
     FROM slots JOIN aged USING (dataset, unit_nr, age) JOIN valid_models USING (dataset, file_path)
 ), errors AS (

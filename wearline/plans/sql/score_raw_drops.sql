@@ -5,8 +5,9 @@ WITH placed AS (
     FROM labelled_deliveries WHERE source = 'test'
 ), scaled AS (
     SELECT drop_id, dataset, unit_nr, place, channels,
-           list_grade_up([list_sum([((channels[i] - op_mean[i]) / op_std[i] - center[i]) ** 2 FOR i IN [1, 2, 3]])
-                          FOR center IN regime_centers])[1] AS regime,
+           [list_sum([((channels[i] - op_mean[i]) / op_std[i] - center[i]) ** 2 FOR i IN [1, 2, 3]])
+            FOR center IN regime_centers] AS distances,
+           list_position(distances, list_min(distances)) AS regime,
            op_mean || sensor_means[regime] AS shifts, op_std || sensor_stds[regime] AS scales
     FROM placed JOIN current_models USING (dataset)
 ), sums AS (

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import profiles
-from wearline.operators.histories import join_engine_facts, readings_of
-from wearline.operators.holdout import assign_roles, engine_sizes
+from wearline.operators.histories import block_of_reading, join_block_facts, readings_of
+from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings
-from wearline.operators.readings import clean, incomplete_rows, select_engines
+from wearline.operators.readings import clean, complete_rows, incomplete_rows, select_engines
 from wearline.operators.versions import keep_newest
 from wearline.plans.inputs import load_readings
 from wearline.plans.reporting import log_table
@@ -73,10 +73,10 @@ def processed_csv_reload(
 def engine_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Give every engine its role, holding out a fifth of the train engines, and write `readings` by role."""
     readings = load_readings(spark, data_dir)
-    roles = assign_roles(engine_sizes(readings), seed=seed)
+    blocks = materialize(blocks_with_roles(readings, seed=seed))
     by_role = Table(spark, f"{output_folder(spark, output_dir)}/readings", partition_by=["role"])
-    by_role.replace(join_engine_facts(readings, roles.drop("readings")))
-    return roles.select(*ENGINE, "role", "readings")
+    by_role.replace(join_block_facts(readings.select("*", block_of_reading()), blocks).select(*readings.columns, "role"))
+    return blocks.select(*ENGINE, "role", "readings").distinct()
 
 
 def labelled_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -90,14 +90,13 @@ def merge_labelled_batch(table: KeyedTable, telemetry_batch: DataFrame, sidecar:
     Only the engines in the batch are looked at, and only rows whose reading or label changes are
     written. Batches may come in any order or twice; a stop leaves the table as it was.
     """
-    arrived = materialize(clean(telemetry_batch).drop("received_at"))
-    candidates = arrived.selectExpr("*", "false AS is_stored", "CAST(NULL AS bigint) AS stored_rul")
+    arrived = complete_rows(telemetry_batch).drop("received_at")
+    versions = arrived.selectExpr("*", "CAST(NULL AS string) AS commit", "CAST(NULL AS bigint) AS stored_rul")
     if table.exists:
-        engines = materialize(arrived.select(*ENGINE).distinct())
-        stored = table.read_only(lambda rows: readings_of(rows, engines))
-        known = stored.selectExpr(*arrived.columns, "true AS is_stored", "rul AS stored_rul")
-        candidates = materialize(keep_newest(candidates.unionByName(known), READING, "struct(reading_id, is_stored)"))
-    changed = label_readings(candidates, sidecar).where("NOT (is_stored AND rul <=> stored_rul)")
+        stored = readings_of(table.versions(), materialize(telemetry_batch.select(*ENGINE).distinct()))
+        versions = versions.unionByName(stored.selectExpr(*arrived.columns, "commit", "rul AS stored_rul"))
+    current = materialize(keep_newest(versions, READING, "struct(reading_id, commit)"))
+    changed = label_readings(current, sidecar).where("commit IS NULL OR NOT rul <=> stored_rul")
     table.merge(changed.select(*arrived.columns, "rul", "rul_capped"))
 
 

@@ -181,9 +181,13 @@ class KeyedTable(Table):
         """Insert rows with new keys and update those that supersede a stored row."""
         self.append(rows, batch_id)
 
-    def read_only(self, select_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows of the keys that `select_keys` lets through; other rows are not shuffled."""
-        return self._rows(select_keys(self._scan(self._commit.folders)))
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Other rows are dropped before versions are compared."""
+        return self._rows(self.versions().join(keys.select(*self._layout.key), self._layout.key, "left_semi"))
+
+    def versions(self) -> DataFrame:
+        """All stored rows, superseded ones too, with a `commit` that sorts them by when they were written."""
+        return self._scan(self._commit.folders)
 
 
 def partition_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: Sequence[str]) -> list[str]:

@@ -104,18 +104,13 @@ class FleetTriage(StreamJob):
         if not self.history.exists:
             return arrived
         key = list(_SERVICE_READING)
-        stored = self.history.read_only(lambda rows: rows.join(arrived.select(*key), key, "left_semi"))
-        compared = arrived.join(materialize(stored.selectExpr(*key, "reading_id AS stored_id")), key, "left")
-        return compared.where("stored_id IS NULL OR reading_id > stored_id").drop("stored_id")
+        stored = self.history.versions().join(arrived.select(*key), key, "left_semi")
+        compared = arrived.join(stored.groupBy(*key).agg(F.max("reading_id").alias("stored_id")), key, "left")
+        return materialize(compared.where("stored_id IS NULL OR reading_id > stored_id").drop("stored_id"))
 
     def _histories_of(self, engines: DataFrame, changes: DataFrame) -> DataFrame:
-        def of_engines(rows: DataFrame) -> DataFrame:
-            return readings_of(rows, engines, SERVICE_ENGINE)
-
-        rows = of_engines(changes)
-        if self.history.exists:
-            rows = keep_newest(rows.unionByName(self.history.read_only(of_engines)), _SERVICE_READING, "reading_id")
-        return materialize(rows)
+        versions = changes.unionByName(self.history.versions().drop("commit")) if self.history.exists else changes
+        return materialize(keep_newest(readings_of(versions, engines, SERVICE_ENGINE), _SERVICE_READING, "reading_id"))
 
     def _deepen_latest(self) -> None:
         """Rebuild `latest` from the history if the job resumes with a model that looks further back."""
@@ -148,7 +143,7 @@ def _updated_latest(latest: KeyedTable, arrived: DataFrame, count: int) -> DataF
     if not latest.exists:
         return _packed(arrived, count)
     engine, incoming = list(SERVICE_ENGINE), materialize(_packed(arrived, count))
-    stored = latest.read_only(lambda rows: rows.join(incoming.select(*engine), engine, "left_semi"))
+    stored = latest.read_keys(incoming)
     first_of_cycle = f"(reading, index) -> NOT reading.{CYCLE} <=> get(candidates, index - 1).{CYCLE}"
     return (
         incoming.join(stored.selectExpr(*engine, "readings AS stored"), engine, "left")
