@@ -18,8 +18,12 @@ RIG_CYCLES = [*range(-20, 30), *range(4060, 4130), *range(9000, 300_000, 9000),
 def build() -> dict[str, list[dict]]:
     return {
         "telemetry": _telemetry(),
-        "rul_sidecar": _rows("rul_sidecar", (55, "FD001", 3), (56, "FD001", None), (57, "FD001", 140), (81, "FD001", 20),
-                             (9001, "FD002", 0), (1, "FD004", -4), (404, "FD001", 9)),
+        "rul_sidecar": _rows(
+            "rul_sidecar",
+            *((unit, "FD001", rul) for unit, rul in {55: 3, 56: None, 57: 140, 81: 20, 404: 9}.items()),
+            (9001, "FD002", 0),
+            (1, "FD004", -4),
+        ),
         "raw_lines": _raw_lines(),
         "checkpoints": _checkpoints(),
         "predictions": _predictions(),
@@ -33,8 +37,13 @@ def build() -> dict[str, list[dict]]:
             (9, 3, "LOW", "other spelling", "open", "2025-03-03T00:00:02", "HPC-001"),
             (70, 777, "LOW", "unknown engine", None, "2025-03-03T00:00:03", "FAN-1"),
         ),
-        "spare_stock": _rows("spare_stock", ("HPC-BLADE-001", "blade", 9, None), ("A", "exact", 5, 5), ("B", "owed", -1, 0),
-                             ("C", "untouched", 10, None)),
+        "spare_stock": _rows(
+            "spare_stock",
+            ("HPC-BLADE-001", "blade", 9, None),
+            ("A", "exact", 5, 5),
+            ("B", "owed", -1, 0),
+            ("C", "untouched", 10, None),
+        ),
         "spare_loads": _rows(
             "spare_loads",
             (5, START, "A", "newer", 7, None),
@@ -99,18 +108,28 @@ def _raw_lines() -> list[dict]:
         (2, "train_FD009.txt"): [f"1 1{ones} 1"],
         (2, "test_FD002.txt.bak"): [f"1 1{ones} 1"],
     }
-    return _rows("raw_lines", *((*file, number, text) for file, texts in files.items() for number, text in enumerate(texts, 1)))
+    return _rows(
+        "raw_lines", *((*file, number, text) for file, texts in files.items() for number, text in enumerate(texts, 1))
+    )
 
 
 def _checkpoints() -> list[dict]:
     centers = checkpoint("FD002")["regime_centers"]
-    one_regime = {"n_regimes": 1, "regime_centers": [[0.0] * 3], "sensor_means": [[90.0] * 21], "sensor_stds": [[80.0] * 21]}
+    one_regime = {
+        "n_regimes": 1, "regime_centers": [[0.0] * 3], "sensor_means": [[90.0] * 21], "sensor_stds": [[80.0] * 21]
+    }
     return [
         checkpoint("FD001", "20250101_020000", 36, val_mae=1.0),
         checkpoint("FD001", "20250102_020000", 56, val_mae=9.0),
         checkpoint("FD001", "20250103_020000", 56, bias=NAN, op_std=[1.0, None, 1.0]),
         checkpoint("FD002", "20250101_020000", 56, file_path="models/FD002/a"),
-        checkpoint("FD002", "20250101_020000", 36, file_path="models/FD002/b", regime_centers=[centers[0], centers[1], centers[1]]),
+        checkpoint(
+            "FD002",
+            "20250101_020000",
+            36,
+            file_path="models/FD002/b",
+            regime_centers=[centers[0], centers[1], centers[1]],
+        ),
         checkpoint("FD003", "20250101_020000", n_regimes=None),
         checkpoint("FD003", "20250102_020000", sensor_means=[[1.0] * 21, None, [1.0] * 21], op_mean=[1.0, INF, 1.0]),
         {**checkpoint("FD003", "20250103_020000"), "context_length": 0, "weights": []},
@@ -146,13 +165,20 @@ def _run_log() -> list[dict]:
     }
     entries = [(run, "val_mae", step, value) for run, values in errors.items() for step, value in enumerate(values)]
     entries += [(5, "val_mae", step, 9 - step / 1e5 if step < 200_000 else 9) for step in range(0, 900_000, 40_000)]
-    entries += [(3, "val_mae", 0, None), (3, "train_loss", 9, 1.0), (3, "val_mae", None, 0.1), (6, "learning_rate", 0, 0.1)]
+    entries += [
+        (3, "val_mae", 0, None), (3, "train_loss", 9, 1.0), (3, "val_mae", None, 0.1), (6, "learning_rate", 0, 0.1)
+    ]
     for run, test_mae in enumerate([10, 11, 11.55, 20, NAN, 9, 12, 30, 13.2], start=1):
-        entries += [(run, "context_length", None, 36 + run % 2 * 20), (run, "lr", None, 2e-4), (run, "test_mae", 0, test_mae)]
+        entries += [
+            (run, "context_length", None, 36 + run % 2 * 20), (run, "lr", None, 2e-4), (run, "test_mae", 0, test_mae)
+        ]
     entries += [(9, "lr", 3, NAN), (1, "test_rmse", 0, 12)]
     return _rows(
         "run_log",
-        *((number, START + timedelta(days=run // 2), run, "FD001", *entry) for number, (run, *entry) in enumerate(entries)),
+        *(
+            (number, START + timedelta(days=run // 2), run, "FD001", *entry)
+            for number, (run, *entry) in enumerate(entries)
+        ),
         (len(entries), START, 1, "FD002", "test_mae", 0, 1.0),
     )
 
@@ -176,7 +202,16 @@ def _manuals() -> list[dict]:
 
 
 def _tool_calls() -> list[dict]:
-    engines = [("fd001", 55), (None, 56), ("FD001", 1), ("FD002", 9001), ("FD001", 500), ("FD001", None), ("FD003", 1), (" FD001", 1)]
+    engines = [
+        ("fd001", 55),
+        (None, 56),
+        ("FD001", 1),
+        ("FD002", 9001),
+        ("FD001", 500),
+        ("FD001", None),
+        ("FD003", 1),
+        (" FD001", 1),
+    ]
     calls = [
         {"tool": "triage", "dataset": dataset, "engine_id": unit, "rul_threshold": threshold}
         for dataset, unit in engines
@@ -187,16 +222,28 @@ def _tool_calls() -> list[dict]:
         for dataset, unit in engines
         for cycles in (None, 0, 1, 2**31 - 1)
     ]
-    searches = [("pressure SENSOR_7?", _vector(2)), ("οδος needle", [0.0] * 64), ("unheard", _vector(9)[:5]), (None, None), ("", _vector(7))]
+    searches = [
+        ("pressure SENSOR_7?", _vector(2)),
+        ("οδος needle", [0.0] * 64),
+        ("unheard", _vector(9)[:5]),
+        (None, None),
+        ("", _vector(7)),
+    ]
     calls += [
         {"tool": "search_manuals", "query_text": text, "query_vector": vector, "top_k": top_k}
         for text, vector in searches
         for top_k in (None, 0, 1, 50)
     ]
     order = {"tool": "create_work_order", "engine_id": 1, "priority": "urgent", "description": ""}
-    calls += [order, {**order, "called_at": IN_CLOCK_GAP.replace(microsecond=80_000)}, {**order, "priority": None}, order]
-    calls += [{"tool": "check_parts_inventory", "part_id": part} for part in ("A", "a", "B", "C", "HPC-BLADE-001", None)]
-    calls += [{"tool": "get_work_order", "work_order_id": number} for number in (3, 3, 5, 70, None)] + [{"tool": "ping"}]
+    calls += [
+        order, {**order, "called_at": IN_CLOCK_GAP.replace(microsecond=80_000)}, {**order, "priority": None}, order
+    ]
+    calls += [
+        {"tool": "check_parts_inventory", "part_id": part} for part in ("A", "a", "B", "C", "HPC-BLADE-001", None)
+    ]
+    calls += [
+        {"tool": "get_work_order", "work_order_id": number} for number in (3, 3, 5, 70, None)
+    ] + [{"tool": "ping"}]
     numbered = [{"call_id": number**4, "called_at": IN_CLOCK_GAP, **call} for number, call in enumerate(calls)]
     return numbered + numbered[::3]
 
@@ -211,7 +258,13 @@ def _monitor_points() -> list[dict]:
         return measured, "cloud_scheduler_job", job, "last_job_run_time", None, int(ran_at.timestamp() * 1000)
 
     points = [attempt(day, "failed", 1) for day in (0, 1, 2, 3, 4, 6)]
-    points += [attempt(2, "succeeded", 2), attempt(2, None, 1), attempt(2, "unknown", 1), attempt(5, "failed", 0), attempt(7, "failed", None)]
+    points += [
+        attempt(2, "succeeded", 2),
+        attempt(2, None, 1),
+        attempt(2, "unknown", 1),
+        attempt(5, "failed", 0),
+        attempt(7, "failed", None),
+    ]
     points += [(IN_CLOCK_GAP - timedelta(microseconds=1), *attempt(0, "cancelled", 1)[1:])]
     points += [trigger("gaps", day, day) for day in (0, 1, 4, 6)] + [trigger("gaps", 6, 1), trigger("gaps", 6, 400)]
     points += [trigger("steady", day, day) for day in (7, 8)] + [trigger("never", 0, -30_000)]

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.operators.bounded import local_table
+from wearline.scaling.bounded import local_table
 from wearline.schema import CHANNELS, SENSORS, TABLES, ddl
 from wearline.session import build_session
 

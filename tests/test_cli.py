@@ -20,10 +20,14 @@ def test_every_job_has_help(capsys):
 
 def test_options_follow_the_job():
     parse = build_parser().parse_args
-    options = parse("retrain --storage-dir s --datasets FD001 FD002 --epochs 3 --run-time 2025-03-31T04:00+02:00".split())
+    options = parse(
+        "retrain --storage-dir s --datasets FD001 FD002 --epochs 3 --run-time 2025-03-31T04:00+02:00".split()
+    )
     assert (options.datasets, options.epochs, options.patience) == (["FD001", "FD002"], 3, 25)
     assert options.run_time == datetime(2025, 3, 31, 2)
-    assert datetime.now(UTC) - parse("retrain --storage-dir s".split()).run_time.replace(tzinfo=UTC) < timedelta(minutes=1)
+    assert datetime.now(UTC) - parse(
+        "retrain --storage-dir s".split()
+    ).run_time.replace(tzinfo=UTC) < timedelta(minutes=1)
 
 
 def test_a_batch_job_saves_its_result(spark, tmp_path, awkward_dir, capsys):

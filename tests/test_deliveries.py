@@ -35,7 +35,9 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_deliveries(spark, str(tmp_path)).collect()
     sizes = {(7, "whole.txt"): 3000, (7, "parts.txt"): 4, (0, "loose.txt"): 1}
-    assert_same_rows(lines, [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)])
+    assert_same_rows(
+        lines, [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)]
+    )
 
 
 def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered, awkward_dir, caplog):
@@ -63,5 +65,7 @@ def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered,
 def test_scoring_deliveries_writes_predictions_and_summary(spark, tmp_path, awkward_dir):
     (summary,) = score_raw_drops(spark, awkward_dir, str(tmp_path)).collect()
     predictions = Table(spark, f"{tmp_path}/predictions").read()
-    assert (predictions.count(), predictions.where("actual_rul IS NOT NULL").count(), summary.windows) == (4 + 2 + 5, 9, 9)
+    assert (
+        predictions.count(), predictions.where("actual_rul IS NOT NULL").count(), summary.windows
+    ) == (4 + 2 + 5, 9, 9)
     assert next(tmp_path.glob("summary/*/*.csv")).read_text().startswith("drop_id,dataset,windows,engines,window_mae")

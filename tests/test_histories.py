@@ -7,16 +7,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import RIG_CYCLES
-from wearline.operators.bounded import local_table
 from wearline.operators.histories import cut_segments, earliest_readings, latest_readings
 from wearline.operators.window_scan import map_windows
 from wearline.operators.windows import raw_windows
+from wearline.scaling.bounded import local_table
 
 GAPS = st.lists(st.sampled_from([1, 1, 1, 2, 1500, 4096, 10**12]), min_size=1, max_size=60)
 
 
 def readings_at(spark, cycles_by_unit):
-    rows = [("D", "test", unit, cycle, [float(cycle)]) for unit, cycles in enumerate(cycles_by_unit) for cycle in cycles]
+    rows = [
+        ("D", "test", unit, cycle, [float(cycle)]) for unit, cycles in enumerate(cycles_by_unit) for cycle in cycles
+    ]
     schema = "dataset string, split string, unit_nr bigint, time_in_cycles bigint, channels array<double>"
     return local_table(spark, rows, schema)
 
@@ -50,8 +52,8 @@ def test_a_long_history_is_cut_into_bounded_segments(spark):
 def test_routes_that_are_too_many_to_broadcast_give_the_same_segments(spark, monkeypatch):
     readings = readings_at(spark, [RIG_CYCLES])
     expected = sorted(cut_segments(readings, 9).rows.collect())
-    monkeypatch.setattr("wearline.operators.bounded.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("wearline.operators.bounded.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("wearline.scaling.bounded.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("wearline.scaling.bounded.BROADCAST_BYTES", 0)
     assert sorted(cut_segments(readings, 9).rows.collect()) == expected
 
 

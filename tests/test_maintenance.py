@@ -1,9 +1,9 @@
 """Jobs that change the order table and the inventory can be repeated safely."""
 
 from tests.support import assert_same_rows, write_tables
-from wearline.operators.bounded import local_table
 from wearline.operators.inventory import check_compressor_spares
 from wearline.plans import maintenance
+from wearline.scaling.bounded import local_table
 from wearline.sources.store import Table
 from wearline.sources.tables import load_table
 
@@ -17,7 +17,9 @@ def test_a_rerun_creates_no_order_twice(spark, tmp_path, awkward_dir):
 def test_ids_start_at_one_in_an_empty_table(spark, tmp_path, awkward_dir):
     calls = [row.asDict() for row in load_table(spark, awkward_dir, "tool_calls").collect()]
     orders = sorted(maintenance.create_work_orders(spark, write_tables(tmp_path, tool_calls=calls)).collect())
-    assert [(row.id, row.created_at[10:]) for row in orders] == [(1, "T02:30:00"), (2, "T02:30:00.080000"), (3, "T02:30:00")]
+    assert [(row.id, row.created_at[10:]) for row in orders] == [
+        (1, "T02:30:00"), (2, "T02:30:00.080000"), (3, "T02:30:00")
+    ]
 
 
 def test_a_second_dispatch_adds_nothing(spark, tmp_path, awkward_dir):
@@ -36,7 +38,9 @@ def test_applying_the_load_feed_twice_equals_applying_it_once(spark, tmp_path, a
 
 
 def test_unlisted_compressor_blades_are_reported(spark, awkward_dir):
-    proposals = local_table(spark, [("Suspected hpc wear",), ("Suspected fan wear",), (None,)], "failure_mode_id string")
+    proposals = local_table(
+        spark, [("Suspected hpc wear",), ("Suspected fan wear",), (None,)], "failure_mode_id string"
+    )
     checked = check_compressor_spares(proposals, load_table(spark, awkward_dir, "spare_stock").where("part_id = 'A'"))
     assert_same_rows(checked.collect(), [("Suspected hpc wear", "HPC-BLADE-001", None, "NOT_FOUND")])
 

@@ -8,7 +8,9 @@ from wearline.models.networks import PatchTransformer, SummaryNetwork
 from wearline.models.neural import TrainingSettings, error_totals, train_on_shard
 
 
-@pytest.mark.parametrize("network", [SummaryNetwork(36, 3), PatchTransformer(36, 1, width=16, layers=2, heads=4)], ids=repr)
+@pytest.mark.parametrize(
+    "network", [SummaryNetwork(36, 3), PatchTransformer(36, 1, width=16, layers=2, heads=4)], ids=repr
+)
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(0)
     inputs = network.inputs(random.normal(size=(5, 36, 24))).astype(float)

@@ -6,8 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings
-from wearline.operators.bounded import collect_at_most
-from wearline.operators.ordering import (
+from wearline.scaling.bounded import collect_at_most
+from wearline.scaling.ordering import (
     earlier_minimum,
     number_all_rows,
     number_rows,
@@ -15,10 +15,12 @@ from wearline.operators.ordering import (
     slice_by_counter,
     slice_by_range,
 )
-from wearline.operators.partial_sums import repeated_sums
-from wearline.operators.skew import lookup
+from wearline.scaling.partial_sums import repeated_sums
+from wearline.scaling.skew import lookup
 
-AS_ON_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
+}
 
 
 def in_order():
@@ -41,11 +43,15 @@ def test_rows_are_numbered_across_even_slices(skewed):
     sliced = slice_by_range(keyed, ["key"], ["place"])
     assert sliced.groupBy("slice").count().agg(F.max("count")).first()[0] < 1000
     expected = keyed.select("place", F.row_number().over(in_order()), F.count("*").over(Window.partitionBy("key")))
-    assert_same_rows(number_rows(sliced, ["key"], ["place"]).select("place", "position", "group_size").collect(), expected.collect())
+    assert_same_rows(
+        number_rows(sliced, ["key"], ["place"]).select("place", "position", "group_size").collect(), expected.collect()
+    )
 
 
 def test_a_whole_table_is_numbered_without_gaps(skewed):
-    assert [row.position for row in number_all_rows(skewed, ["place"]).orderBy("place").collect()] == list(range(1, 6001))
+    assert [
+        row.position for row in number_all_rows(skewed, ["place"]).orderBy("place").collect()
+    ] == list(range(1, 6001))
     assert number_all_rows(skewed.where("value < 0"), ["place"]).collect() == []
 
 
@@ -67,7 +73,9 @@ def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
-    joined = lookup(skewed, spark.range(50).selectExpr("id AS key", "id AS entry"), ["key"], ["place"], rows_per_salt=30)
+    joined = lookup(
+        skewed, spark.range(50).selectExpr("id AS key", "id AS entry"), ["key"], ["place"], rows_per_salt=30
+    )
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("entry")).collect()
     assert max(task.rows for task in tasks) < 1200
 
@@ -79,7 +87,9 @@ def test_repeated_sums(spark, result_values):
         return [("all", np.array([len(ids), ids.sum()])), ("odd", np.array([(ids % 2).sum()]))]
 
     with repeated_sums(spark.range(0, 1000, numPartitions=40), result_values) as sum_by_key:
-        assert {key: total.tolist() for key, total in sum_by_key(measure).items()} == {"all": [1000, 499_500], "odd": [500]}
+        assert {key: total.tolist() for key, total in sum_by_key(measure).items()} == {
+            "all": [1000, 499_500], "odd": [500]
+        }
 
 
 def test_a_bounded_collect_fails_rather_than_cuts(spark):

@@ -50,6 +50,8 @@ def test_labels_are_joined_block_by_block_without_shuffling_channels(plan_of):
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*EqualTo\(dataset,FD001\).*In\(unit_nr", plan_of(telemetry.engine_history, "fd001", [7, 9]))
+    assert re.search(
+        r"PushedFilters: .*EqualTo\(dataset,FD001\).*In\(unit_nr", plan_of(telemetry.engine_history, "fd001", [7, 9])
+    )
     plan = plan_of(monitoring.monitor_scheduler_last_run)
     assert "EqualTo(metric_type,last_job_run_time)" in plan and "point_id" not in plan

@@ -63,14 +63,18 @@ def test_few_distinct_settings_get_one_center_each_and_a_rare_regime_is_found(sp
 
 
 def test_a_large_constant_has_deviation_one(spark):
-    readings = spark.range(0, 1001, numPartitions=7).selectExpr("'D' AS dataset", "array(1e15 / 7, 0.1D, double(id)) AS channels")
+    readings = spark.range(0, 1001, numPartitions=7).selectExpr(
+        "'D' AS dataset", "array(1e15 / 7, 0.1D, double(id)) AS channels"
+    )
     statistics = sorted(setting_statistics(readings).collect())
     assert [(row.mean, row.std) for row in statistics[:2]] == [(1e15 / 7, 1), (0.1, 1)]
 
 
 def test_column_and_array_normalization_agree(spark):
     statistics = {"FD001": Normalization.from_lists(checkpoint("FD001")), "FD002": Normalization.identity()}
-    readings = clean(frame(spark, "telemetry", history("FD001", "test", 1, range(20)) + history("FD002", "test", 1, range(3))))
+    readings = clean(
+        frame(spark, "telemetry", history("FD001", "test", 1, range(20)) + history("FD002", "test", 1, range(3)))
+    )
     for row in with_features(assign_regimes(readings, statistics)).collect():
         regimes, values = statistics[row.dataset].apply(np.array([row.channels]))
         assert (row.operating_regime, row.features) == (regimes[0], values[0].tolist())
@@ -101,9 +105,12 @@ def test_sensor_statistics_are_checked_on_reloading(spark, tmp_path, awkward_dir
 def test_estimated_quantiles_are_near_their_rank(spark, sample_dir):
     statement = """-- uses: raw_sensors, assign_regimes
         SELECT dataset, split, operating_regime, sensor_no, list(value)
-        FROM raw_sensors JOIN assign_regimes USING (dataset, split, unit_nr, time_in_cycles) GROUP BY ALL ORDER BY ALL"""
+        FROM raw_sensors JOIN assign_regimes USING (dataset, split, unit_nr, time_in_cycles)
+        GROUP BY ALL ORDER BY ALL"""
     groups = run_sql(sample_dir, sql.with_dependencies(statement)).fetchall()
-    for row, (*key, values) in zip(sorted(condition.approx_sensor_quantiles(spark, sample_dir).collect()), groups, strict=True):
+    for row, (*key, values) in zip(
+        sorted(condition.approx_sensor_quantiles(spark, sample_dir).collect()), groups, strict=True
+    ):
         values, count = np.array(values), len(values)
         assert row[:5] == (*key, count)
         for level, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), row[5:]):
@@ -131,7 +138,18 @@ def test_training_windows_are_normalized_by_the_training_role_alone(spark, tmp_p
         regimes, values = statistics[engine[0]].apply(np.stack(rows.channels))
         cycles, targets = rows.time_in_cycles.tolist(), rows.rul_capped.to_numpy(object, na_value=None)
         for end in range(55, len(rows)):
-            expected.append((*engine[:2], int(engine[2]), cycles[end], cycles[end - 55], rows.role.iloc[0], targets[end], int(regimes[end]), values[end].tolist()))
+            expected.append(
+                (
+                    *engine[:2],
+                    int(engine[2]),
+                    cycles[end],
+                    cycles[end - 55],
+                    rows.role.iloc[0],
+                    targets[end],
+                    int(regimes[end]),
+                    values[end].tolist(),
+                )
+            )
             unpacked = np.frombuffer(stored[(*engine, cycles[end])].window_values, "<f4").reshape(56, 24)
             assert np.allclose(unpacked, values[end - 55 : end + 1], rtol=1e-6)
     assert_same_rows(listed, expected)

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same rows as that SQL, on the supplied and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -9,8 +11,22 @@ from wearline.plans import sql
 JOBS = {job.__name__: job for job in commands().values() if job.__name__ in sql.names()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run side by side: on small tables one job leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

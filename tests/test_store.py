@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings
-from wearline.operators.bounded import local_table
+from wearline.scaling.bounded import local_table
 from wearline.sources.files import OwnFolders
 from wearline.sources.scratch import materialize, scratch_scope, shared_folder
 from wearline.sources.store import KeyedTable, Table
@@ -31,7 +31,9 @@ def test_a_failed_write_leaves_the_old_content_and_no_partial_folder(spark, tmp_
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(0, 9, numPartitions=1).select(F.expr("IF(id < 5, id, raise_error('stopped midway')) AS id")))
+        table.replace(
+            spark.range(0, 9, numPartitions=1).select(F.expr("IF(id < 5, id, raise_error('stopped midway')) AS id"))
+        )
     assert Table(spark, str(tmp_path)).read().count() == 3
     assert len(list(tmp_path.glob("commit=*"))) == 1
 

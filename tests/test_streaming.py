@@ -6,7 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, checkpoint, history, reading, run_sql, write_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    checkpoint,
+    history,
+    reading,
+    run_sql,
+    write_rows,
+    write_tables,
+)
 from wearline.operators import monitoring, raw_text, triage
 from wearline.operators.histories import latest_readings
 from wearline.operators.inventory import stock_status
@@ -29,7 +38,9 @@ class Feed:
         (folder / "inbox").mkdir()
 
     def add(self, rows):
-        write_rows(self.folder / "inbox" / f"{len(list(self.folder.glob('inbox/*')))}.parquet", self.job_type.source, rows)
+        write_rows(
+            self.folder / "inbox" / f"{len(list(self.folder.glob('inbox/*')))}.parquet", self.job_type.source, rows
+        )
         return self
 
     def run(self):
@@ -73,7 +84,9 @@ def test_raw_ingest_stores_every_line_once(spark, data_dir, replay):
     parsed = raw_text.parse_sensor_lines(load_table(spark, data_dir, "raw_lines"))
     assert_same_rows(feed.table("lines").read().collect(), raw_text.accepted_lines(parsed).collect())
     assert_same_rows(feed.table("quarantine").read().collect(), raw_text.rejected_lines(parsed).collect())
-    expected = [(1, "FD001", "test", 177, 1, 0, 3), (1, "FD001", "train", 5, 3, 15, 5), (2, "FD001", "test", 3, 0, 0, 1)]
+    expected = [
+        (1, "FD001", "test", 177, 1, 0, 3), (1, "FD001", "train", 5, 3, 15, 5), (2, "FD001", "test", 3, 0, 0, 1)
+    ]
     assert_same_rows(counts.collect(), expected)
 
 
@@ -85,13 +98,18 @@ def test_telemetry_merge_equals_batch_cleaning(spark, data_dir, replay):
 
 def test_latest_readings_equal_the_end_of_each_history(spark, data_dir, replay):
     feed, latest = replay(LatestReadings)
-    assert_same_rows(latest.collect(), latest_readings(in_service(load_readings(spark, data_dir)), 36).select(*latest.columns).collect())
+    assert_same_rows(
+        latest.collect(),
+        latest_readings(in_service(load_readings(spark, data_dir)), 36).select(*latest.columns).collect(),
+    )
     assert feed.table("latest").read().selectExpr("max(size(readings))").first()[0] == 36
 
 
 def test_streamed_triage_equals_batch_triage(spark, data_dir, replay):
     _, decisions = replay(FleetTriage, data_dir)
-    assessed = triage.assess(triage.service_readings(load_table(spark, data_dir, "telemetry")), serving_models(spark, data_dir))
+    assessed = triage.assess(
+        triage.service_readings(load_table(spark, data_dir, "telemetry")), serving_models(spark, data_dir)
+    )
     assert_same_rows(decisions.collect(), assessed.select(*decisions.columns).collect())
 
 
@@ -99,9 +117,13 @@ def test_only_changed_engines_are_decided_again_also_under_a_longer_model(spark,
     stale = reading("FD001", "test", 2, 9)
     rows = [row for unit in (1, 2, 3) for row in history("FD001", "test", unit, range(70), cycles_left=200)]
     correction = {**rows[-30], "reading_id": 10**9, "sensor_2": rows[-30]["sensor_2"] + 1}
-    feed = Feed(spark, tmp_path, FleetTriage, write_tables(tmp_path / "a", checkpoints=[checkpoint("FD001", context_length=12)]))
+    feed = Feed(
+        spark, tmp_path, FleetTriage, write_tables(tmp_path / "a", checkpoints=[checkpoint("FD001", context_length=12)])
+    )
     feed.add(rows).run()
-    upgraded = write_tables(tmp_path / "b", checkpoints=[checkpoint("FD001", context_length=56)], telemetry=[*rows, correction])
+    upgraded = write_tables(
+        tmp_path / "b", checkpoints=[checkpoint("FD001", context_length=56)], telemetry=[*rows, correction]
+    )
     feed.arguments = (upgraded,)
     decisions = feed.add([rows[0], stale, correction]).run()
     assert_same_rows(feed.table("decisions").read().select("unit_nr", "batch_id").collect(), [(1, 0), (2, 0), (3, 1)])
@@ -119,7 +141,9 @@ def test_job_health_can_give_up_on_very_late_points(spark, tmp_path):
     daily_failures = awkward_tables.build()["monitor_points"][:5]
     feed = Feed(spark, tmp_path, JobHealth, "36 hours")
     feed.add(daily_failures[-1:]).run()
-    assert sorted(row.bucket_start.day for row in feed.add(daily_failures).run().where("failed = 1").collect()) == [12, 13]
+    assert sorted(
+        row.bucket_start.day for row in feed.add(daily_failures).run().where("failed = 1").collect()
+    ) == [12, 13]
 
 
 def test_scheduler_buckets_keep_the_greatest_value(data_dir, replay):
@@ -136,7 +160,10 @@ def test_intake_gives_each_request_one_order_and_consecutive_ids(data_dir, repla
 
 def test_streamed_stock_equals_the_batch_upsert(spark, data_dir, replay):
     _, stock = replay(SpareStock, data_dir)
-    assert_same_rows(stock.collect(), maintenance.spare_stock_upsert(spark, data_dir).select("*", stock_status()).drop("load_id").collect())
+    assert_same_rows(
+        stock.collect(),
+        maintenance.spare_stock_upsert(spark, data_dir).select("*", stock_status()).drop("load_id").collect(),
+    )
 
 
 @pytest.mark.parametrize("job_type", [RawIngest, TelemetryMerge, LatestReadings, JobHealth, SchedulerLastRun])

@@ -22,7 +22,11 @@ def test_missing_columns_are_named_in_order(spark):
 
 
 def test_incomplete_rows_are_quarantined_with_their_columns(spark, tmp_path):
-    rows = [reading("D", "test", 1, 1), reading("D", "test", 1, 1, sensor_2=math.nan, sensor_9=None), reading("D", "test", None, 1)]
+    rows = [
+        reading("D", "test", 1, 1),
+        reading("D", "test", 1, 1, sensor_2=math.nan, sensor_9=None),
+        reading("D", "test", None, 1),
+    ]
     kept = telemetry.clean_readings(spark, write_tables(tmp_path, telemetry=rows), str(tmp_path)).collect()
     assert [row.reading_id for row in kept] == [rows[0]["reading_id"]]
     quarantine = Table(spark, f"{tmp_path}/quarantine").read().collect()
@@ -31,19 +35,24 @@ def test_incomplete_rows_are_quarantined_with_their_columns(spark, tmp_path):
 
 def test_a_few_engines_can_be_fetched(spark, awkward_dir):
     fetched = telemetry.engine_history(spark, awkward_dir, "fd001", [7, 9, 12345]).collect()
-    assert [(row.unit_nr, row.time_in_cycles) for row in fetched] == [(unit, n + 1) for unit in (7, 9) for n in range(unit)]
+    assert [(row.unit_nr, row.time_in_cycles) for row in fetched] == [
+        (unit, n + 1) for unit in (7, 9) for n in range(unit)
+    ]
 
 
 def test_the_profile_shows_rows_and_conditions(spark, tmp_path, caplog):
     telemetry.dataset_profile(spark, write_tables(tmp_path, telemetry=history("FD001", "test", 1, range(30))))
-    rows, conditions = (record.getMessage().splitlines()[2:] for record in caplog.records if record.name.startswith("wearline"))
+    rows, conditions = (
+        record.getMessage().splitlines()[2:] for record in caplog.records if record.name.startswith("wearline")
+    )
     assert (len(rows), len(conditions)) == (3, 10)
 
 
 def test_estimated_counts_are_within_five_percent(spark, sample_dir):
     statement = """SELECT dataset, split, count(*), count(DISTINCT (op_setting_1, op_setting_2, op_setting_3)),
                           count(DISTINCT unit_nr)
-                   FROM telemetry WHERE isfinite(op_setting_1 + op_setting_2 + op_setting_3) GROUP BY ALL ORDER BY ALL"""
+                   FROM telemetry WHERE isfinite(op_setting_1 + op_setting_2 + op_setting_3)
+                   GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(telemetry.approx_operating_conditions(spark, sample_dir).collect())
     for estimate, exact in zip(estimates, run_sql(sample_dir, statement).fetchall(), strict=True):
         assert estimate[:3] == exact[:3]
@@ -51,11 +60,17 @@ def test_estimated_counts_are_within_five_percent(spark, sample_dir):
 
 
 def test_exactly_a_fifth_of_the_train_engines_is_held_out(spark):
-    engines = spark.range(1000).selectExpr("id AS unit_nr", "explode(array(1, 2, 5, 6, 15, 1000)) AS size").where("unit_nr < size")
+    engines = (
+        spark.range(1000)
+        .selectExpr("id AS unit_nr", "explode(array(1, 2, 5, 6, 15, 1000)) AS size")
+        .where("unit_nr < size")
+    )
     engines = engines.selectExpr("string(size) AS dataset", "'train' AS split", "unit_nr")
 
     def held_out(rows, **options):
-        return sorted((row.dataset, row.unit_nr) for row in assign_roles(rows, **options).where("role = 'val'").collect())
+        return sorted(
+            (row.dataset, row.unit_nr) for row in assign_roles(rows, **options).where("role = 'val'").collect()
+        )
 
     chosen = held_out(engines)
     assert Counter(dataset for dataset, _ in chosen) == {"2": 1, "5": 1, "6": 2, "15": 3, "1000": 200}
@@ -71,7 +86,9 @@ def test_the_readings_of_each_role_are_written_apart(spark, tmp_path, awkward_di
 
 
 def test_rewriting_one_processed_set_leaves_the_others(spark, tmp_path):
-    both = write_tables(tmp_path / "a", telemetry=history("FD001", "train", 1, range(3)) + history("FD002", "train", 1, range(4)))
+    both = write_tables(
+        tmp_path / "a", telemetry=history("FD001", "train", 1, range(3)) + history("FD002", "train", 1, range(4))
+    )
     longer = write_tables(tmp_path / "b", telemetry=history("FD002", "train", 1, range(9)))
     telemetry.processed_csv_reload(spark, both, str(tmp_path))
     reloaded = telemetry.processed_csv_reload(spark, longer, str(tmp_path))
@@ -101,7 +118,9 @@ def test_labels_are_right_after_every_batch_in_any_order(spark, tmp_path):
     seen = []
     for number, batch in enumerate(batches):
         table = telemetry.labelled_table(spark, f"{tmp_path}/labelled")
-        telemetry.merge_labelled_batch(table, frame(spark, "telemetry", batch), frame(spark, "rul_sidecar", tables["rul_sidecar"]))
+        telemetry.merge_labelled_batch(
+            table, frame(spark, "telemetry", batch), frame(spark, "rul_sidecar", tables["rul_sidecar"])
+        )
         seen += batch
         so_far = write_tables(tmp_path / str(number), telemetry=seen, rul_sidecar=tables["rul_sidecar"])
         assert_matches_sql(table.read().drop("reading_id"), so_far, sql.statement("processed_csv_reload"))

@@ -40,7 +40,10 @@ def small_fleet(dataset, train_engines=6, test_engines=8):
     telemetry = [row for unit in range(train_engines) for row in history(dataset, "train", unit, range(190 + unit))]
     left = {unit: unit * 37 % 140 for unit in range(test_engines)}
     telemetry += [row for unit, rul in left.items() for row in history(dataset, "test", unit, range(60), rul)]
-    return {"telemetry": telemetry, "rul_sidecar": [{"dataset": dataset, "unit_nr": unit, "rul": rul} for unit, rul in left.items()]}
+    return {
+        "telemetry": telemetry,
+        "rul_sidecar": [{"dataset": dataset, "unit_nr": unit, "rul": rul} for unit, rul in left.items()],
+    }
 
 
 def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_path, sample_dir):
@@ -58,10 +61,16 @@ def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_p
 
 
 def test_a_model_depends_only_on_its_own_training_engines(spark, tmp_path):
-    alone, crowded = small_fleet("FD001"), small_fleet("FD001", test_engines=2)["telemetry"] + small_fleet("FD002", 3)["telemetry"]
+    alone, crowded = small_fleet("FD001"), small_fleet(
+        "FD001", test_engines=2
+    )["telemetry"] + small_fleet("FD002", 3)["telemetry"]
     training.train_rul_model(spark, write_tables(tmp_path / "a", **alone), f"{tmp_path}/a", settings=QUICK)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        training.train_rul_model(spark, write_tables(tmp_path / "b", telemetry=crowded[::-1]), f"{tmp_path}/b", settings=QUICK)
+    with session_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
+        training.train_rul_model(
+            spark, write_tables(tmp_path / "b", telemetry=crowded[::-1]), f"{tmp_path}/b", settings=QUICK
+        )
     first, second = (registry.latest_models(spark, f"{tmp_path}/{name}")[0] for name in "ab")
     assert np.array_equal(first.parameters, second.parameters)
 
@@ -75,7 +84,11 @@ def test_intervals_cover_most_engines_without_being_wide(spark, tmp_path):
     data_dir = write_tables(tmp_path, **small_fleet("FD001", train_engines=15, test_engines=200))
     rows = training.rul_interval_model(spark, data_dir, settings=TrainingSettings(epochs=20)).toPandas()
     assert len(rows) == 200 and (rows.latest_cycle == 59).all()
-    assert ((0 <= rows.rul_low) & (rows.rul_low <= rows.rul_median) & (rows.rul_median <= rows.rul_high) & (rows.rul_high <= 125)).all()
+    assert (
+        (0 <= rows.rul_low) & (rows.rul_low <= rows.rul_median) & (rows.rul_median <= rows.rul_high) & (
+            rows.rul_high <= 125
+        )
+    ).all()
     assert 0.65 <= rows.actual_rul.between(rows.rul_low - 0.5, rows.rul_high + 0.5).mean() <= 0.95
     assert (rows.rul_high - rows.rul_low).mean() <= 50 and (rows.rul_median - rows.actual_rul).abs().mean() <= 18
 
@@ -87,7 +100,9 @@ def test_context_lengths_are_compared_on_the_same_windows(spark, tmp_path):
     assert short.selected == (short.val_mae <= long.val_mae) != long.selected
     assert max(short.test_mae, long.test_mae) <= 0.7 * errors_of_the_mean(data_dir)["FD001"]
     logged = experiments.compare_configurations(Table(spark, f"{tmp_path}/run_log").read())
-    assert_same_rows(logged.select("context_length", "min_val_mae").collect(), [(36.0, short.val_mae), (56.0, long.val_mae)])
+    assert_same_rows(
+        logged.select("context_length", "min_val_mae").collect(), [(36.0, short.val_mae), (56.0, long.val_mae)]
+    )
 
 
 def test_retraining_survives_a_stop_and_keeps_old_versions(spark, tmp_path, monkeypatch, caplog):
@@ -147,5 +162,7 @@ def test_the_robust_fit_is_near_the_minimum(spark, sample_dir):
             weighted = x.T / np.maximum(np.abs(x @ best - y), 1) / len(y)
             best = np.linalg.solve(weighted @ x + np.diag(decay), weighted @ y)
         found = np.append(fit.coefficients, fit.intercept)
-        assert (fit.examples, fit.objective, fit.mae) == pytest.approx((len(y), objective(found), np.abs(x @ found - y).mean()))
+        assert (fit.examples, fit.objective, fit.mae) == pytest.approx(
+            (len(y), objective(found), np.abs(x @ found - y).mean())
+        )
         assert fit.objective <= 1.0002 * objective(best)

@@ -37,8 +37,23 @@ from wearline.streaming.maintenance import SpareStock, WorkOrderIntake
 from wearline.streaming.monitoring import JobHealth, SchedulerLastRun
 from wearline.streaming.telemetry import FleetTriage, LatestReadings, TelemetryMerge
 
-_PLANS = (deliveries, telemetry, features, training, inference, accuracy, condition, fleet, manuals, maintenance, experiments, monitoring)
-_STREAMS = (RawIngest, TelemetryMerge, LatestReadings, FleetTriage, JobHealth, SchedulerLastRun, WorkOrderIntake, SpareStock)
+_PLANS = (
+    deliveries,
+    telemetry,
+    features,
+    training,
+    inference,
+    accuracy,
+    condition,
+    fleet,
+    manuals,
+    maintenance,
+    experiments,
+    monitoring,
+)
+_STREAMS = (
+    RawIngest, TelemetryMerge, LatestReadings, FleetTriage, JobHealth, SchedulerLastRun, WorkOrderIntake, SpareStock
+)
 _TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
 
 
@@ -82,16 +97,27 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
         kind, default = _utc_time, "now"
     required = default is inspect.Parameter.empty
     hint = None if required or default is None else "default: %(default)s"
-    parser.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+" if several else None, required=required, default=default, help=hint)
+    parser.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=kind,
+        nargs="+" if several else None,
+        required=required,
+        default=default,
+        help=hint,
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="wearline", description="Predictive maintenance for engine fleets on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        prog="wearline", description="Predictive maintenance for engine fleets on Apache Spark."
+    )
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in commands().items():
         description = inspect.getdoc(job)
-        command = subcommands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = subcommands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if parameter.annotation is TrainingSettings:
@@ -100,10 +126,14 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
         if job in _STREAMS:
-            command.add_argument("--source-dir", required=True, help=f"folder that receives Parquet files of {job.source}")
+            command.add_argument(
+                "--source-dir", required=True, help=f"folder that receives Parquet files of {job.source}"
+            )
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
-        command.add_argument("--save-result", metavar="PATH", help="store the job's result as a table instead of showing its top")
+        command.add_argument(
+            "--save-result", metavar="PATH", help="store the job's result as a table instead of showing its top"
+        )
     return parser
 
 
@@ -112,7 +142,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = {}
     for parameter in _parameters(options.job):
         if parameter.annotation is TrainingSettings:
-            arguments[parameter.name] = TrainingSettings(**{field.name: getattr(options, field.name) for field in _TRAINING_OPTIONS})
+            arguments[parameter.name] = TrainingSettings(
+                **{field.name: getattr(options, field.name) for field in _TRAINING_OPTIONS}
+            )
         else:
             arguments[parameter.name] = getattr(options, parameter.name)
     if options.job in _STREAMS:

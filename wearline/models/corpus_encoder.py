@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.tensors import from_tensor, unit_rows
-from wearline.operators.skew import lookup_stored
 from wearline.operators.text_search import word_counts
+from wearline.scaling.skew import lookup_stored
 from wearline.sources.store import Table
 
 VECTOR_SIZE = 384

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from wearline.models.base import RulModel
 from wearline.operators import checkpoints as checkpoint_table
-from wearline.operators.bounded import MAX_MODELS, collect_at_most
 from wearline.operators.normalization import Normalization
+from wearline.scaling.bounded import MAX_MODELS, collect_at_most
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,7 +33,9 @@ def valid_models(checkpoints: DataFrame) -> list[LinearModel]:
 
 
 def _load(valid: DataFrame) -> list[LinearModel]:
-    rows = sorted(collect_at_most(valid, MAX_MODELS, "checkpoints"), key=lambda row: (row.dataset, row.run_tag, row.file_path))
+    rows = sorted(
+        collect_at_most(valid, MAX_MODELS, "checkpoints"), key=lambda row: (row.dataset, row.run_tag, row.file_path)
+    )
     return [
         LinearModel(
             dataset=row.dataset,

@@ -105,10 +105,14 @@ class PatchTransformer(Network):
     @cached_property
     def shapes(self) -> Shapes:
         width = self.width
-        shapes = dense_shapes("embed", PATCH_LENGTH * len(CHANNELS), width) | {"positions": (len(self._patch_rows), width)}
+        shapes = dense_shapes("embed", PATCH_LENGTH * len(CHANNELS), width) | {
+            "positions": (len(self._patch_rows), width)
+        }
         for layer in range(self.layers):
             shapes |= dense_shapes(f"{layer}.project", width, 3 * width) | dense_shapes(f"{layer}.merge", width, width)
-            shapes |= dense_shapes(f"{layer}.expand", width, 2 * width) | dense_shapes(f"{layer}.shrink", 2 * width, width)
+            shapes |= dense_shapes(f"{layer}.expand", width, 2 * width) | dense_shapes(
+                f"{layer}.shrink", 2 * width, width
+            )
         return shapes | dense_shapes("head", width, width // 2) | dense_shapes("output", width // 2, self.outputs)
 
     def inputs(self, windows: np.ndarray) -> np.ndarray:
@@ -125,7 +129,9 @@ class PatchTransformer(Network):
 
     def _encoder_layer(self, trace: Trace, tokens: np.ndarray, layer: int) -> np.ndarray:
         def attend(x: np.ndarray) -> np.ndarray:
-            attended = trace.attention(trace.dense(f"{layer}.project", trace.rms_norm(x)), len(self._patch_rows), self.heads)
+            attended = trace.attention(
+                trace.dense(f"{layer}.project", trace.rms_norm(x)), len(self._patch_rows), self.heads
+            )
             return trace.dropout(trace.dense(f"{layer}.merge", attended), self.dropout)
 
         def feed_forward(x: np.ndarray) -> np.ndarray:

@@ -96,7 +96,9 @@ def train_on_shard(
     for count, batch in enumerate(np.array_split(shuffled, math.ceil(len(examples) / settings.batch_size)), start=1):
         trace = Trace(parameters, network.shapes, random)
         seen.append(_estimates(network, trace, batch[:, :-1]))
-        gradient = trace.gradient(_loss_slope(seen[-1] - batch[:, -1:], settings.quantiles) * (_OUTPUT_SPAN / len(batch)))
+        gradient = trace.gradient(
+            _loss_slope(seen[-1] - batch[:, -1:], settings.quantiles) * (_OUTPUT_SPAN / len(batch))
+        )
         gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
         # Averages with these weights are Adam's moments after bias correction.
         velocity += (1 - _MOMENTUM) / (1 - _MOMENTUM**count) * (gradient - velocity)

@@ -46,11 +46,15 @@ class OnnxSequenceModel(RulModel):
         return np.concatenate([self._session.run(None, {name: batch})[0].ravel() for batch in batches])
 
 
-def load_sequence_models(spark: SparkSession, folder: str, statistics_from: Sequence[RulModel]) -> list[OnnxSequenceModel]:
+def load_sequence_models(
+    spark: SparkSession, folder: str, statistics_from: Sequence[RulModel]
+) -> list[OnnxSequenceModel]:
     """Load `<dataset>.onnx` for each given model that has one, keeping its context length and statistics."""
     paths = {model: f"{folder}/{model.dataset}.onnx" for model in statistics_from}
     return [
-        OnnxSequenceModel(model.dataset, path, model.run_tag, model.context_length, model.normalization, files.read_bytes(spark, path))
+        OnnxSequenceModel(
+            model.dataset, path, model.run_tag, model.context_length, model.normalization, files.read_bytes(spark, path)
+        )
         for model, path in paths.items()
         if files.exists(spark, path)
     ]
@@ -70,7 +74,10 @@ class SentenceEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentenceEncoder":
         """Load a folder with `model.onnx` and `tokenizer.json`, as sentence encoders are usually exported."""
-        return cls(files.read_bytes(spark, f"{folder}/model.onnx"), files.read_bytes(spark, f"{folder}/tokenizer.json").decode())
+        return cls(
+            files.read_bytes(spark, f"{folder}/model.onnx"),
+            files.read_bytes(spark, f"{folder}/tokenizer.json").decode(),
+        )
 
     def encode(self, texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
         """The `key` columns of every row with the `text_vector` of its text."""
@@ -122,6 +129,8 @@ def _token_sums(session, pieces: list[list[int]]) -> np.ndarray:
     mask = np.arange(max(1, lengths.max())) < lengths[:, None]
     input_ids = np.zeros(mask.shape, dtype=np.int64)
     input_ids[mask] = [token for ids in pieces for token in ids]
-    inputs = {"input_ids": input_ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(input_ids)}
+    inputs = {
+        "input_ids": input_ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(input_ids)
+    }
     tokens = session.run(None, {needed.name: inputs[needed.name] for needed in session.get_inputs()})[0]
     return (tokens * mask[:, :, None]).sum(axis=1)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.tensors import from_bytes, rows_by_value, to_bytes, to_tensor
 from wearline.models.neural import WEIGHT_DECAY
-from wearline.operators.bounded import local_table
-from wearline.operators.partial_sums import Measure, repeated_sums
+from wearline.scaling.bounded import local_table
+from wearline.scaling.partial_sums import Measure, repeated_sums
 from wearline.schema import DATASETS
 from wearline.sources.scratch import materialize
 
@@ -47,14 +47,19 @@ def fit_robust_linear(examples: DataFrame, size: int, weight_decay: float = WEIG
             if not candidates:
                 break
             for dataset, totals in sum_by_key(_reweighted_sums(dict(candidates))).items():
-                tried = (_assess(weights, total, weight_decay) for weights, total in zip(candidates.pop(dataset), totals))
+                tried = (
+                    _assess(weights, total, weight_decay) for weights, total in zip(candidates.pop(dataset), totals)
+                )
                 best = min(tried, key=lambda fit: fit.objective)
                 if dataset not in fits or fits[dataset].objective - best.objective > _TOLERANCE * (1 + best.objective):
                     candidates[dataset] = best.weights + _STEP_LENGTHS * (best.proposal - best.weights)
                 fits[dataset] = best
     return local_table(
         examples.sparkSession,
-        [(name, fit.examples, fit.weights[:-1], fit.weights[-1], fit.objective, fit.mae) for name, fit in sorted(fits.items())],
+        [
+            (name, fit.examples, fit.weights[:-1], fit.weights[-1], fit.objective, fit.mae)
+            for name, fit in sorted(fits.items())
+        ],
         "dataset string, examples bigint, coefficients array<double>, intercept double, objective double, mae double",
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wearline.models.neural import NeuralModel
 from wearline.models.registry import RUN_TAG_FORMAT
-from wearline.operators.bounded import local_table
 from wearline.operators.experiments import RUN
+from wearline.scaling.bounded import local_table
 from wearline.schema import TABLES, ddl
 from wearline.sources.store import Table
 
@@ -18,7 +18,11 @@ _TRIALS_PER_RUN = 1000
 
 
 def record_runs(
-    spark: SparkSession, path: str, models: Sequence[NeuralModel], tests: Mapping[str, Mapping[str, float]], trial: int = 0
+    spark: SparkSession,
+    path: str,
+    models: Sequence[NeuralModel],
+    tests: Mapping[str, Mapping[str, float]],
+    trial: int = 0,
 ) -> None:
     """Append each model's parameters, epochs and test metrics, unless the log already has that run.
 

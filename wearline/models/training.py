@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from wearline.functions.tensors import from_bytes, to_bytes, to_tensor
 from wearline.models.neural import NeuralModel, TrainingSettings, error_totals, train_on_shard
 from wearline.models.registry import model_path
-from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
 from wearline.operators.histories import cut_segments
 from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings
 from wearline.operators.normalization import Normalization
-from wearline.operators.partial_sums import Measure, repeated_sums
 from wearline.operators.regimes import fit_normalization
 from wearline.operators.window_scan import map_windows
+from wearline.scaling.bounded import MAX_MODELS, collect_at_most, local_table
+from wearline.scaling.partial_sums import Measure, repeated_sums
 from wearline.schema import CHANNELS, ENGINE, READING, require_columns
 
 logger = logging.getLogger(__name__)
@@ -101,7 +101,9 @@ class _Run:
         if not self.stopped:
             trained = totals[f"train:{self.dataset}"]
             self.parameters = (totals[f"parameters:{self.dataset}"] / trained[0]).astype(np.float32)
-            self.history.append({"learning_rate": self.settings.learning_rate(self.epoch), **_metrics("train", trained)})
+            self.history.append(
+                {"learning_rate": self.settings.learning_rate(self.epoch), **_metrics("train", trained)}
+            )
 
     def _validate(self, metrics: dict[str, float]) -> None:
         self.history[-1].update(metrics)
@@ -139,7 +141,9 @@ def _epoch(settings: TrainingSettings, step: int, parameters: Mapping[str, np.nd
             if dataset in parameters and role == "val" and step > 0:
                 yield f"val:{dataset}", error_totals(settings, parameters[dataset], from_bytes(row["examples"]))
             if dataset in parameters and role == "train" and step < settings.epochs:
-                trained, totals = train_on_shard(settings, parameters[dataset], from_bytes(row["examples"]), step, row["shard"])
+                trained, totals = train_on_shard(
+                    settings, parameters[dataset], from_bytes(row["examples"]), step, row["shard"]
+                )
                 yield f"train:{dataset}", totals
                 yield f"parameters:{dataset}", trained * totals[0]
 
@@ -155,7 +159,9 @@ def _shard_counts(readings: DataFrame, first_end: str, shard_size: int) -> dict[
         .agg(F.ceil(F.sum("windows") / shard_size).alias("shards"))
         .where("shards > 0")
     )
-    counts = {(row.dataset, row.role): row.shards for row in sorted(collect_at_most(windows, 2 * MAX_MODELS, "datasets"))}
+    counts = {
+        (row.dataset, row.role): row.shards for row in sorted(collect_at_most(windows, 2 * MAX_MODELS, "datasets"))
+    }
     return {key: shards for key, shards in counts.items() if (key[0], "train") in counts and (key[0], "val") in counts}
 
 
@@ -188,7 +194,16 @@ def _shards(
     return (
         examples.join(F.broadcast(layout), ["dataset", "role"])
         .withColumn("shard", F.expr(f"int(pmod(xxhash64({settings.seed}, unit_nr, end_cycle), shards))"))
-        .selectExpr("shards_before + shard AS shard_id", "dataset", "role", "shard", "unit_nr", "end_cycle", "inputs", "rul_capped")
+        .selectExpr(
+            "shards_before + shard AS shard_id",
+            "dataset",
+            "role",
+            "shard",
+            "unit_nr",
+            "end_cycle",
+            "inputs",
+            "rul_capped",
+        )
         .repartitionById(partitions, "shard_id")
         .groupBy("shard_id")
         .applyInArrow(_pack, "dataset string, role string, shard int, examples binary")
@@ -198,4 +213,8 @@ def _shards(
 def _pack(shard: pa.Table) -> pa.Table:
     ordered = shard.sort_by([("unit_nr", "ascending"), ("end_cycle", "ascending")])
     examples = np.column_stack([to_tensor(ordered["inputs"]), to_tensor(ordered["rul_capped"]).astype(np.float32)])
-    return ordered.select(["dataset", "role", "shard"]).slice(0, 1).append_column("examples", pa.array([to_bytes(examples)]))
+    return (
+        ordered.select(["dataset", "role", "shard"])
+        .slice(0, 1)
+        .append_column("examples", pa.array([to_bytes(examples)]))
+    )

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; they know nothing about where data is kept."""
+"""The fleet logic, as transformations from DataFrames to DataFrames."""

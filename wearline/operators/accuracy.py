@@ -9,8 +9,8 @@ from wearline.functions import errors
 from wearline.functions.numeric import all_finite, bin_start
 from wearline.functions.risk import ALERT_THRESHOLD
 from wearline.operators.labels import cap_rul
-from wearline.operators.ordering import SLICE, number_rows, running_sum, slice_by_range
-from wearline.operators.versions import keep_newest
+from wearline.scaling.ordering import SLICE, number_rows, running_sum, slice_by_range
+from wearline.scaling.versions import keep_newest
 from wearline.schema import SERVICE_ENGINE, require_columns
 
 REQUIRED_COLUMNS = ("unit_number", "cycle", "predicted_rul", "actual_rul")
@@ -85,10 +85,14 @@ def engine_errors(usable: DataFrame) -> DataFrame:
 def plot_grid(usable: DataFrame, cell: int = 5) -> DataFrame:
     """Point counts on a grid of actual by predicted life, with each dataset's axis extent and errors."""
     cells = usable.groupBy(
-        "dataset", bin_start("actual_rul", cell).alias("actual_from"), bin_start("predicted_rul", cell).alias("predicted_from")
+        "dataset",
+        bin_start("actual_rul", cell).alias("actual_from"),
+        bin_start("predicted_rul", cell).alias("predicted_from"),
     ).agg(F.count("*").alias("points"))
     captions = usable.groupBy("dataset").agg(
-        F.expr("max(greatest(actual_rul, predicted_rul)) AS axis_max"), errors.mae().alias("mae"), errors.rmse().alias("rmse")
+        F.expr("max(greatest(actual_rul, predicted_rul)) AS axis_max"),
+        errors.mae().alias("mae"),
+        errors.rmse().alias("rmse"),
     )
     return cells.join(captions, "dataset")
 
@@ -98,7 +102,11 @@ def histogram(usable: DataFrame, width: int = 5) -> DataFrame:
     bins = usable.groupBy("dataset", bin_start("error", width).alias("error_from")).agg(F.count("*").alias("windows"))
     sliced = bins.withColumn(SLICE, bin_start("error_from", width * _BINS_PER_SLICE))
     return running_sum(sliced, ["dataset"], ["error_from"], "windows").selectExpr(
-        "dataset", "error_from", "windows", "windows / group_sum AS share", "running_sum / group_sum AS cumulative_share"
+        "dataset",
+        "error_from",
+        "windows",
+        "windows / group_sum AS share",
+        "running_sum / group_sum AS cumulative_share",
     )
 
 
@@ -127,7 +135,9 @@ def quantile_bands(usable: DataFrame, width: int = 10) -> DataFrame:
 def alert_timing(usable: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Per engine: the cycle of its first alert, the cycle at which one was due, and how the two compare."""
     engine = ["dataset", "unit_number"]
-    windows = keep_newest(usable.select(*engine, "cycle", "row_no", "predicted_rul", "actual_rul"), [*engine, "cycle"], "row_no")
+    windows = keep_newest(
+        usable.select(*engine, "cycle", "row_no", "predicted_rul", "actual_rul"), [*engine, "cycle"], "row_no"
+    )
     alerting = f"IF(predicted_rul < {threshold}, cycle, NULL)"
     timing = windows.groupBy(*engine).agg(
         F.expr(f"min({alerting}) AS alert_cycle"),
@@ -156,5 +166,7 @@ def rank_versions(scores: DataFrame, sidecar: DataFrame, current_paths: Sequence
             errors.rmse().alias("rmse"),
             errors.asymmetric_score().alias("score"),
         )
-        .withColumns({"is_current": F.col("file_path").isin(list(current_paths)), "mae_rank": F.row_number().over(best_first)})
+        .withColumns(
+            {"is_current": F.col("file_path").isin(list(current_paths)), "mae_rank": F.row_number().over(best_first)}
+        )
     )

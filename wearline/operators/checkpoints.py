@@ -42,7 +42,9 @@ def current(checkpoints: DataFrame) -> DataFrame:
 
 def serving_details(checkpoints: DataFrame) -> DataFrame:
     """The current checkpoints, with the number of `versions` and of newer ones that are invalid."""
-    served = current(checkpoints).select("dataset", "file_path", "run_tag", "context_length", "n_regimes", "val_mae", "val_rmse")
+    served = current(checkpoints).select(
+        "dataset", "file_path", "run_tag", "context_length", "n_regimes", "val_mae", "val_rmse"
+    )
     return (
         served.join(checkpoints.selectExpr("dataset", "run_tag AS other_tag"), "dataset")
         .groupBy(*served.columns)

@@ -38,7 +38,9 @@ def trends(readings: DataFrame, sidecar: DataFrame, span: int = SMOOTHING_READIN
         keep=["position", "rul"],
         partial=True,
     )
-    return averaged.selectExpr(*SERVICE_ENGINE, f"end_cycle AS {CYCLE}", "position AS sequence_no", "rul", "sensors", "smoothed")
+    return averaged.selectExpr(
+        *SERVICE_ENGINE, f"end_cycle AS {CYCLE}", "position AS sequence_no", "rul", "sensors", "smoothed"
+    )
 
 
 def wear(
@@ -61,7 +63,9 @@ def wear(
     distances = f"transform(baseline, (mean, sensor) -> abs({feature_sql(f'channels[{channel}]', channel)} - mean))"
     return (
         assign_regimes(with_baselines, normalizations)
-        .selectExpr(*READING, BLOCK, "lead_in", f"aggregate({distances}, 0D, (a, b) -> a + b) / {len(SENSORS)} AS health_index")
+        .selectExpr(
+            *READING, BLOCK, "lead_in", f"aggregate({distances}, 0D, (a, b) -> a + b) / {len(SENSORS)} AS health_index"
+        )
         .withColumn("smoothed_index", F.avg("health_index").over(segments.window.rowsBetween(1 - span, 0)))
         .where("NOT lead_in")
         .drop(BLOCK, "lead_in")
@@ -100,7 +104,11 @@ def daily_drift(assigned: DataFrame) -> DataFrame:
     return (
         normalized_sensors(dated, ["dataset", "received_day"])
         .groupBy("dataset", "received_day", "sensor_no")
-        .agg(F.count("*").alias("readings"), mean("value").alias("day_mean"), usable_scale(deviation("value")).alias("scale"))
+        .agg(
+            F.count("*").alias("readings"),
+            mean("value").alias("day_mean"),
+            usable_scale(deviation("value")).alias("scale"),
+        )
         .withColumn("baseline", baseline.over(Window.partitionBy("dataset", "sensor_no")))
         .where("received_day IS NOT NULL AND baseline IS NOT NULL")
         .selectExpr("* EXCEPT (scale, baseline)", "(day_mean - baseline.mean) / baseline.scale AS drift")

@@ -33,7 +33,11 @@ CAUSES = (
         "Suspected core-temperature or turbine-efficiency degradation",
         "core temperature turbine efficiency degradation",
     ),
-    Cause((7, 8, 9), "Suspected compressor pressure-performance degradation", "compressor pressure performance degradation"),
+    Cause(
+        (7, 8, 9),
+        "Suspected compressor pressure-performance degradation",
+        "compressor pressure performance degradation",
+    ),
     Cause((12, 13, 14), "Suspected fuel-flow or bypass-flow anomaly", "fuel flow bypass flow anomaly"),
     Cause(
         (15, 16, 17, 20, 21),
@@ -101,16 +105,17 @@ def root_causes(scores: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(sensor_rank, sensor_no, score))) AS top"))
     )
     names = F.expr("transform(top, sensor -> concat('sensor_', sensor.sensor_no))")
-    findings = F.expr(
-        "transform(top, sensor -> format_string('sensor_%d (anomaly score %.2f)', sensor.sensor_no, round(sensor.score, 6)))"
-    )
+    finding = "format_string('sensor_%d (anomaly score %.2f)', sensor.sensor_no, round(sensor.score, 6))"
+    findings = F.expr(f"transform(top, sensor -> {finding})")
     phrase = _by_cause(lambda cause: cause.search_phrase)
     return top.select(
         *SERVICE_ENGINE,
         names.alias("top_sensors"),
         _by_cause(lambda cause: cause.hypothesis).alias("hypothesis"),
         F.array_join(findings, ", ").alias("evidence"),
-        F.format_string("turbofan maintenance manual %s evidence %s", phrase, F.array_join(names, ", ")).alias("query_text"),
+        F.format_string(
+            "turbofan maintenance manual %s evidence %s", phrase, F.array_join(names, ", ")
+        ).alias("query_text"),
     )
 
 

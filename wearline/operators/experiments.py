@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import all_finite, finite_or_null
 from wearline.functions.vectors import array_of
-from wearline.operators.ordering import earlier_minimum, number_rows, slice_by_counter, slice_by_range
-from wearline.operators.versions import keep_newest
+from wearline.scaling.ordering import earlier_minimum, number_rows, slice_by_counter, slice_by_range
+from wearline.scaling.versions import keep_newest
 
 RUN = ("dataset", "run_id")
 EPOCH_METRICS = ("train_loss", "val_loss", "val_mae", "val_rmse", "learning_rate")
@@ -24,7 +24,9 @@ _CANDIDATE = "IF(val_mae IS NULL, NULL, struct(val_mae AS best_val_mae, epoch AS
 
 def _logged_values(names: Sequence[str]) -> list[Column]:
     """Aggregates: the last logged value of each name, null if it is absent or not finite."""
-    return [finite_or_null(f"max_by(entry_value, IF(entry_name = '{name}', entry_id, NULL))").alias(name) for name in names]
+    return [
+        finite_or_null(f"max_by(entry_value, IF(entry_name = '{name}', entry_id, NULL))").alias(name) for name in names
+    ]
 
 
 def _epochs(run_log: DataFrame, metrics: Sequence[str] = EPOCH_METRICS) -> DataFrame:
@@ -78,7 +80,9 @@ def run_summaries(run_log: DataFrame) -> DataFrame:
     names = ["context_length", "lr", "test_mae", "test_rmse"]
     logged = run_log.where(F.col("entry_name").isin(names)).groupBy(*RUN).agg(*_logged_values(names))
     best = _epochs(run_log, ["val_mae"]).groupBy(*RUN).agg(F.expr(f"min({_CANDIDATE}) AS best")).select(*RUN, "best.*")
-    return logged.join(best, list(RUN), "left").withColumn("finished", F.expr("best_val_mae IS NOT NULL AND test_mae IS NOT NULL"))
+    return logged.join(best, list(RUN), "left").withColumn(
+        "finished", F.expr("best_val_mae IS NOT NULL AND test_mae IS NOT NULL")
+    )
 
 
 def best_runs(run_log: DataFrame) -> DataFrame:
@@ -109,7 +113,9 @@ def compare_configurations(run_log: DataFrame) -> DataFrame:
     )
 
 
-def degraded_runs(run_log: DataFrame, baseline_runs: int = BASELINE_RUNS, factor: float = DEGRADATION_FACTOR) -> DataFrame:
+def degraded_runs(
+    run_log: DataFrame, baseline_runs: int = BASELINE_RUNS, factor: float = DEGRADATION_FACTOR
+) -> DataFrame:
     """Compare each run's test error with the median of the runs that finished just before it.
 
     Runs are numbered by a distributed sort, and each is then handed to the few positions after

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.operators.bounded import broadcast_if_small
-from wearline.operators.skew import lookup_stored
+from wearline.scaling.bounded import broadcast_if_small
+from wearline.scaling.skew import lookup_stored
 from wearline.schema import CYCLE, ENGINE
 from wearline.sources.scratch import materialize
 
@@ -96,11 +96,15 @@ def _top_readings(
     if count < 1:
         raise ValueError("at least one reading per engine must be asked for")
     if count > _GROUP_LIMIT:
-        blocks = readings.groupBy(*engine, block_of_reading()).agg(F.count("*").alias("rows"), F.min(CYCLE).alias(CYCLE))
+        blocks = readings.groupBy(*engine, block_of_reading()).agg(
+            F.count("*").alias("rows"), F.min(CYCLE).alias(CYCLE)
+        )
         blocks = blocks.withColumn("depth", F.lit(count)) if depths is None else blocks.join(depths, list(engine))
         passed = F.sum("rows").over(Window.partitionBy(*engine).orderBy(order)) - F.col("rows")
         in_reach = blocks.withColumn("passed", passed).where("passed < depth").select(*engine, BLOCK)
-        readings = join_block_facts(readings.select("*", block_of_reading()), in_reach, engine).select(*readings.columns)
+        readings = join_block_facts(
+            readings.select("*", block_of_reading()), in_reach, engine
+        ).select(*readings.columns)
     ranked = readings.withColumn("rank", F.row_number().over(Window.partitionBy(*reversed(engine)).orderBy(order)))
     return ranked.where(f"rank <= {count}")
 
@@ -158,7 +162,11 @@ def _outline(readings: DataFrame, lookback: int, engine: Sequence[str]) -> DataF
         readings.groupBy(*engine, block_of_reading())
         .agg(F.expr(f"sort_array(collect_set({CYCLE}), false) AS cycles"))
         .selectExpr(
-            *engine, BLOCK, "size(cycles) AS rows", "array_min(cycles) AS lowest", f"slice(cycles, 1, {lookback + 1}) AS tail"
+            *engine,
+            BLOCK,
+            "size(cycles) AS rows",
+            "array_min(cycles) AS lowest",
+            f"slice(cycles, 1, {lookback + 1}) AS tail",
         )
         .withColumn("rows_before", F.sum("rows").over(in_order) - F.col("rows"))
         .withColumns(
@@ -177,4 +185,6 @@ def _outline(readings: DataFrame, lookback: int, engine: Sequence[str]) -> DataF
             IF(next.{BLOCK} = {BLOCK}, lowest, tail[int(least({wanted}, size(tail))) - 1]) AS from_cycle,
             greatest(next.rows_before - {lookback}, 0) AS rows_skipped))"""
     several_blocks = f"shiftright(first_cycle, {_BLOCK_BITS}) != shiftright(last_cycle, {_BLOCK_BITS})"
-    return blocks.selectExpr(*engine, BLOCK, "first_cycle", "last_cycle", f"IF({several_blocks}, {routes}, NULL) AS routes")
+    return blocks.selectExpr(
+        *engine, BLOCK, "first_cycle", "last_cycle", f"IF({several_blocks}, {routes}, NULL) AS routes"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.operators.histories import history_blocks
-from wearline.operators.ordering import SLICE, number_rows
+from wearline.scaling.ordering import SLICE, number_rows
 from wearline.schema import ENGINE, SEED
 from wearline.sources.scratch import materialize
 
@@ -15,7 +15,9 @@ VALIDATION_PERCENT = 20
 _SLICE_BITS = 12
 
 
-def blocks_with_roles(readings: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED, min_readings: int = 1) -> DataFrame:
+def blocks_with_roles(
+    readings: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED, min_readings: int = 1
+) -> DataFrame:
     """The `history_blocks` of the train and test engines that have `min_readings`, with each engine's `role`."""
     blocks = materialize(history_blocks(readings, engine).where(f"readings >= {min_readings}"))
     return blocks.join(assign_roles(blocks.select(*engine).distinct(), engine, seed), list(engine))

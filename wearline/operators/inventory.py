@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.skew import lookup_stored
 from wearline.operators.tool_calls import calls_to
 from wearline.operators.validation import lacking_values, with_values
-from wearline.operators.versions import keep_newest
+from wearline.scaling.skew import lookup_stored
+from wearline.scaling.versions import keep_newest
 from wearline.schema import TABLES
 
 DEFAULT_MIN_STOCK = 10

@@ -25,7 +25,8 @@ def label_readings(
 ) -> DataFrame:
     """Add `rul`, `rul_capped` and the engine's `first_cycle`. The sidecar is keyed like `engine`, without the split.
 
-    If the `history_blocks` are at hand, pass them: their other columns come along, and engines that they lack are dropped.
+    `blocks`, if at hand, are the `history_blocks`. Their other columns come along, and the readings
+    of engines that they lack are dropped.
     """
     if blocks is None:
         blocks = history_blocks(readings, engine).drop("readings")
@@ -45,7 +46,9 @@ def _label(rows: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine
         ends = blocks.join(sidecar.selectExpr(*unit, "rul AS cycles_left"), unit, "left")
     return (
         join_block_facts(rows, ends, engine)
-        .withColumn("rul", F.expr(f"last_cycle - {CYCLE} + CASE split WHEN 'train' THEN 0 WHEN 'test' THEN cycles_left END"))
+        .withColumn(
+            "rul", F.expr(f"last_cycle - {CYCLE} + CASE split WHEN 'train' THEN 0 WHEN 'test' THEN cycles_left END")
+        )
         .withColumn("rul_capped", cap_rul())
         .drop("last_cycle", "cycles_left")
     )

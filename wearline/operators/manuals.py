@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.text import or_empty, strip
 from wearline.functions.vectors import is_usable_vector, unit_vector
-from wearline.operators.skew import lookup_stored
-from wearline.operators.versions import keep_newest
+from wearline.scaling.skew import lookup_stored
+from wearline.scaling.versions import keep_newest
 from wearline.sources.scratch import materialize
 
 EMBEDDING_SIZE = 64

@@ -14,7 +14,9 @@ TRIGGER_BUCKET_MINUTES = 1
 
 
 def _points(monitor_points: DataFrame, resource: str, metric: str) -> DataFrame:
-    return monitor_points.where(f"resource_type = '{resource}' AND metric_type = '{metric}' AND point_value IS NOT NULL")
+    return monitor_points.where(
+        f"resource_type = '{resource}' AND metric_type = '{metric}' AND point_value IS NOT NULL"
+    )
 
 
 def finished_attempts(monitor_points: DataFrame, *columns: str) -> DataFrame:
@@ -47,14 +49,18 @@ def job_health(attempts: DataFrame, minutes: int = ATTEMPT_BUCKET_MINUTES) -> Da
         attempts.groupBy(_bucket(minutes))
         .agg(F.sum("point_value").alias("attempts"), _attempts_with("succeeded"), _attempts_with("failed"))
         .selectExpr(
-            "*", "attempts - succeeded - failed AS other_attempts", "try_divide(100D * succeeded, attempts) AS success_percent"
+            "*",
+            "attempts - succeeded - failed AS other_attempts",
+            "try_divide(100D * succeeded, attempts) AS success_percent",
         )
     )
 
 
 def last_triggers(monitor_points: DataFrame, minutes: int = TRIGGER_BUCKET_MINUTES) -> DataFrame:
     """Per schedule and bucket, the greatest reported trigger time in milliseconds since 1970."""
-    return _triggers(monitor_points).groupBy("job_name", _bucket(minutes)).agg(F.max("point_value").alias("last_run_ms"))
+    return (
+        _triggers(monitor_points).groupBy("job_name", _bucket(minutes)).agg(F.max("point_value").alias("last_run_ms"))
+    )
 
 
 def failure_days(monitor_points: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import MIN_DEVIATION, deviation, mean, usable_scale
 from wearline.functions.vectors import array_of
-from wearline.operators.bounded import local_table
 from wearline.operators.readings import per_sensor
+from wearline.scaling.bounded import local_table
 from wearline.schema import SENSORS, SETTINGS, require_columns
 
 NORMALIZATION_SCHEMA = (
@@ -108,15 +108,21 @@ def assign_regimes(readings: DataFrame, normalizations: Mapping[str, Normalizati
     axes = range(len(SETTINGS))
     regimes = range(max((len(statistics.regime_centers) for statistics in normalizations.values()), default=1))
     # Plain columns instead of array lookups keep the generated code small enough for the JIT compiler.
-    scalars = [f"{prefix}_{axis}" for prefix in ("mean", "std", *(f"center_{regime}" for regime in regimes)) for axis in axes]
+    scalars = [
+        f"{prefix}_{axis}" for prefix in ("mean", "std", *(f"center_{regime}" for regime in regimes)) for axis in axes
+    ]
     statistics = local_table(
         readings.sparkSession,
         [(name, *_as_row(normalization, len(regimes))) for name, normalization in normalizations.items()],
         f"{key} string, all_shifts array<array<double>>, all_scales array<array<double>>, "
         + ", ".join(f"{name} double NOT NULL" for name in scalars),
     )
-    standardized = [f"coalesce((channels[{axis}] - mean_{axis}) / std_{axis}, double('nan')) AS z_{axis}" for axis in axes]
-    distances = array_of(" + ".join(f"pow(z_{axis} - center_{regime}_{axis}, 2)" for axis in axes) for regime in regimes)
+    standardized = [
+        f"coalesce((channels[{axis}] - mean_{axis}) / std_{axis}, double('nan')) AS z_{axis}" for axis in axes
+    ]
+    distances = array_of(
+        " + ".join(f"pow(z_{axis} - center_{regime}_{axis}, 2)" for axis in axes) for regime in regimes
+    )
     return (
         readings.join(F.broadcast(statistics), key)
         .selectExpr("*", *standardized)
@@ -145,7 +151,9 @@ def feature_sql(value: str, channel: str) -> str:
 
 def with_features(assigned: DataFrame) -> DataFrame:
     """Add the 24 normalized `features` to a result of `assign_regimes`."""
-    return assigned.withColumn("features", F.expr(f"transform(channels, (value, channel) -> {feature_sql('value', 'channel')})"))
+    return assigned.withColumn(
+        "features", F.expr(f"transform(channels, (value, channel) -> {feature_sql('value', 'channel')})")
+    )
 
 
 def normalized_sensors(assigned: DataFrame, keep: Sequence[str]) -> DataFrame:

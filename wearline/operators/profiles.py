@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import all_finite
 from wearline.functions.vectors import array_of
-from wearline.operators.bounded import MAX_MODELS
-from wearline.operators.ordering import number_rows, slice_by_range
 from wearline.operators.readings import is_complete
+from wearline.scaling.bounded import MAX_MODELS
+from wearline.scaling.ordering import number_rows, slice_by_range
 from wearline.schema import CHANNELS, CYCLE, ENGINE, SETTINGS
 
 FLEET = ("dataset", "split")
@@ -29,19 +29,28 @@ def _floating(telemetry: DataFrame) -> set[str]:
 def distinct_conditions(telemetry: DataFrame, group: Sequence[str] = FLEET) -> DataFrame:
     """The distinct combinations of settings per group, with NaN read as null."""
     floating = _floating(telemetry)
-    settings = [f"nanvl(`{name}`, NULL) AS `{name}`" if name in floating else f"`{name}`" for name in setting_columns(telemetry.columns)]
+    settings = [
+        f"nanvl(`{name}`, NULL) AS `{name}`" if name in floating else f"`{name}`"
+        for name in setting_columns(telemetry.columns)
+    ]
     return telemetry.selectExpr(*group, *settings).distinct()
 
 
 def fleet_profile(telemetry: DataFrame) -> DataFrame:
     """Per dataset and split: rows, engines, channel columns, distinct conditions and null or NaN cells."""
     floating = _floating(telemetry)
-    missing = [f"int(`{name}` IS NULL{f' OR isnan(`{name}`)' if name in floating else ''})" for name in telemetry.columns]
+    missing = [
+        f"int(`{name}` IS NULL{f' OR isnan(`{name}`)' if name in floating else ''})" for name in telemetry.columns
+    ]
     sizes = (
         telemetry.groupBy(*ENGINE)
         .agg(F.count("*").alias("rows"), F.sum(F.expr(" + ".join(missing))).alias("missing"))
         .groupBy(*FLEET)
-        .agg(F.sum("rows").alias("row_count"), F.count("unit_nr").alias("engines"), F.sum("missing").alias("missing_values"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("unit_nr").alias("engines"),
+            F.sum("missing").alias("missing_values"),
+        )
     )
     conditions = distinct_conditions(telemetry).groupBy(*FLEET).agg(F.count("*").alias("distinct_conditions"))
     return sizes.join(conditions, list(FLEET)).select(
@@ -90,7 +99,9 @@ def missing_cells(telemetry: DataFrame) -> DataFrame:
         .select("*", F.posexplode(names).alias("index", "column_name"))
         .join(faults, [*FLEET, "index"], "left")
         .fillna(0, counts)
-        .selectExpr(*FLEET, "column_name", "row_count", *counts, "(null_count + nan_count) / row_count AS missing_share")
+        .selectExpr(
+            *FLEET, "column_name", "row_count", *counts, "(null_count + nan_count) / row_count AS missing_share"
+        )
     )
 
 

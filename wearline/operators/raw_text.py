@@ -9,9 +9,9 @@ line is the true remaining life of test unit n. All functions take the deliverie
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.bounded import spread_over_cores
-from wearline.operators.ordering import number_rows, slice_by_counter
-from wearline.operators.versions import keep_newest
+from wearline.scaling.bounded import spread_over_cores
+from wearline.scaling.ordering import number_rows, slice_by_counter
+from wearline.scaling.versions import keep_newest
 from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE
 
 # Units count from 1 in every delivery, so the drop is part of an engine's name.

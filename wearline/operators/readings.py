@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import finite_sql
 from wearline.functions.vectors import array_of
-from wearline.operators.versions import keep_newest
+from wearline.scaling.versions import keep_newest
 from wearline.schema import CHANNELS, CYCLE, READING, SENSORS, SETTINGS, TABLES, require_columns
 
 # What each column must satisfy for a row to be complete.

@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.tensors import rows_by_value, to_tensor
-from wearline.operators.bounded import MAX_MODELS, collect_at_most, local_table
-from wearline.operators.normalization import Normalization, assign_regimes, sensor_statistics, setting_statistics, squared_distances
-from wearline.operators.partial_sums import SumByKey, repeated_sums
+from wearline.operators.normalization import (
+    Normalization,
+    assign_regimes,
+    sensor_statistics,
+    setting_statistics,
+    squared_distances,
+)
 from wearline.operators.readings import named_channels
+from wearline.scaling.bounded import MAX_MODELS, collect_at_most, local_table
+from wearline.scaling.partial_sums import SumByKey, repeated_sums
 from wearline.schema import SEED, SENSORS, SETTINGS
 from wearline.sources.scratch import materialize
 
@@ -48,7 +54,9 @@ class Regimes:
         return Normalization(self.op_mean, self.op_std, self.centers, zeros, zeros + 1)
 
 
-def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = STARTS, seed: int = SEED) -> dict[str, Regimes]:
+def fit_regimes(
+    readings: DataFrame, regimes: int = REGIMES, starts: int = STARTS, seed: int = SEED
+) -> dict[str, Regimes]:
     """Per dataset, the cheapest of `starts` k-means++ runs, with centers in ascending order.
 
     A dataset with fewer distinct settings than `regimes` gets one center for each.
@@ -69,11 +77,15 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
                     means, counts = _means(centers, total), total[:, 0]
                     settled = counts.all() and np.linalg.norm(means - centers, axis=1).max() <= TOLERANCE
                     if settled or iteration == _MAX_ITERATIONS:
-                        converged[dataset].append(Regimes(scaling.op_mean, scaling.op_std, centers, counts, total[:, 1]))
+                        converged[dataset].append(
+                            Regimes(scaling.op_mean, scaling.op_std, centers, counts, total[:, 1])
+                        )
                     else:
                         still_moving[dataset].append(_ascending(_revive_empty(means, counts, samples[dataset][0])))
             moving = {dataset: np.array(centers) for dataset, centers in still_moving.items()}
-    return {dataset: min(runs, key=lambda run: np.float32(run.costs.sum())) for dataset, runs in sorted(converged.items())}
+    return {
+        dataset: min(runs, key=lambda run: np.float32(run.costs.sum())) for dataset, runs in sorted(converged.items())
+    }
 
 
 def refine_regimes(readings: DataFrame, deployed: Mapping[str, Normalization], iterations: int) -> dict[str, Regimes]:
@@ -95,7 +107,9 @@ def refine_regimes(readings: DataFrame, deployed: Mapping[str, Normalization], i
 
 def fit_normalization(readings: DataFrame, regimes: int = REGIMES, seed: int = SEED) -> dict[str, Normalization]:
     """Fit setting statistics, regimes and the sensor statistics within them, per dataset."""
-    fitted = {dataset: found.without_sensor_scaling() for dataset, found in fit_regimes(readings, regimes, seed=seed).items()}
+    fitted = {
+        dataset: found.without_sensor_scaling() for dataset, found in fit_regimes(readings, regimes, seed=seed).items()
+    }
     moments = sensor_statistics(assign_regimes(readings, fitted))
     for row in collect_at_most(moments, len(fitted) * regimes * len(SENSORS), "sensor statistics"):
         fitted[row.dataset].sensor_means[row.operating_regime, row.sensor_no - 1] = row.mean
@@ -113,14 +127,24 @@ def regime_table(spark: SparkSession, regimes: Mapping[str, Regimes]) -> DataFra
     return local_table(spark, rows, "dataset string, regime_id int, center array<double>, readings bigint, cost double")
 
 
-def movement_table(spark: SparkSession, refined: Mapping[str, Regimes], deployed: Mapping[str, Normalization]) -> DataFrame:
+def movement_table(
+    spark: SparkSession, refined: Mapping[str, Regimes], deployed: Mapping[str, Normalization]
+) -> DataFrame:
     """One row per dataset and refined center, with how far it has `moved` from the deployed one."""
     rows = [
-        (dataset, index, center.tolist(), int(found.readings[index]), math.dist(center, deployed[dataset].regime_centers[index]))
+        (
+            dataset,
+            index,
+            center.tolist(),
+            int(found.readings[index]),
+            math.dist(center, deployed[dataset].regime_centers[index]),
+        )
         for dataset, found in refined.items()
         for index, center in enumerate(found.centers)
     ]
-    return local_table(spark, rows, "dataset string, regime_id int, center array<double>, readings bigint, moved double")
+    return local_table(
+        spark, rows, "dataset string, regime_id int, center array<double>, readings bigint, moved double"
+    )
 
 
 def _setting_scalings(readings: DataFrame) -> dict[str, Normalization]:
@@ -204,7 +228,11 @@ def _seeding_samples(
         points.join(F.broadcast(scaling_table), "dataset")
         .selectExpr("*", f"readings * (3 + {' + '.join(f'pow({value}, 2)' for value in coordinates)}) AS importance")
         .selectExpr(
-            "dataset", f"array({', '.join(coordinates)}) AS point", "readings", "importance", f"importance / ({uniform}) AS priority"
+            "dataset",
+            f"array({', '.join(coordinates)}) AS point",
+            "readings",
+            "importance",
+            f"importance / ({uniform}) AS priority",
         )
         .withColumn("rank", F.row_number().over(by_priority))
         .where(f"rank <= {_SEEDING_POINTS}")

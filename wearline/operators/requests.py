@@ -12,8 +12,8 @@ from wearline.operators.diagnosis import root_causes, shift_scores
 from wearline.operators.histories import latest_readings_to_depth
 from wearline.operators.readings import sensors_of, settings_of
 from wearline.operators.scoring import score_latest
-from wearline.operators.skew import lookup
 from wearline.operators.tool_calls import calls_to
+from wearline.scaling.skew import lookup
 from wearline.schema import CHANNELS, CYCLE, DATASETS, SENSORS, SERVICE_ENGINE, SETTINGS
 from wearline.sources.scratch import materialize
 
@@ -44,7 +44,9 @@ def answer_triage(tool_calls: DataFrame, readings: DataFrame, models: Sequence[R
     )
     served = [model for model in models if model.dataset in DATASETS]
     scores = materialize(score_latest(readings, served).select(*engine, "predicted_rul"))
-    flagged = scores.join(calls.groupBy(*engine).agg(F.max(threshold).alias("threshold")), engine).where(rul < threshold)
+    flagged = scores.join(
+        calls.groupBy(*engine).agg(F.max(threshold).alias("threshold")), engine
+    ).where(rul < threshold)
     findings = scores.join(root_causes(shift_scores(readings, flagged)).select(*engine, "hypothesis"), engine, "left")
     status = (
         _unsupported_dataset()
@@ -89,7 +91,9 @@ def answer_latest_readings(tool_calls: DataFrame, readings: DataFrame) -> DataFr
     answerable = calls.where(F.col("dataset").isin(list(DATASETS))).where("num_cycles >= 1 AND unit_nr IS NOT NULL")
     questions = materialize(answerable.select(*engine, "num_cycles").distinct())
     depths = questions.groupBy(*engine).agg(F.max("num_cycles").alias("depth"))
-    reading = F.struct(F.col(CYCLE).alias("cycle"), settings_of().alias("operating_settings"), sensors_of().alias("sensors"))
+    reading = F.struct(
+        F.col(CYCLE).alias("cycle"), settings_of().alias("operating_settings"), sensors_of().alias("sensors")
+    )
     answers = (
         latest_readings_to_depth(readings.select(*engine, CYCLE, "channels"), depths, engine)
         .groupBy(*engine)

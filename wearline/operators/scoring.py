@@ -12,12 +12,12 @@ from wearline.functions.tensors import from_tensor, in_steps, rows_by_value, to_
 from wearline.models.base import RulModel, longest_context, normalizations_of
 from wearline.models.linear import LinearModel
 from wearline.models.neural import NeuralModel
-from wearline.operators.bounded import collect_at_most, local_table
 from wearline.operators.histories import cut_segments
 from wearline.operators.labels import label_segments
 from wearline.operators.normalization import feature_sql
 from wearline.operators.window_scan import map_windows
 from wearline.operators.windows import MODEL_WINDOW, latest_window_rows, padded_windows
+from wearline.scaling.bounded import collect_at_most, local_table
 from wearline.schema import CYCLE, ENGINE
 
 _WINDOWS_PER_CALL = 256
@@ -50,7 +50,9 @@ def score_windows(
 def window_counts(readings: DataFrame, models: Sequence[RulModel]) -> dict[str, int]:
     """How many rows `score_windows` must give per dataset, worked out from the lengths of the histories alone."""
     contexts = local_table(
-        readings.sparkSession, [(model.dataset, model.context_length) for model in models], "dataset string, context_length int"
+        readings.sparkSession,
+        [(model.dataset, model.context_length) for model in models],
+        "dataset string, context_length int",
     )
     histories = readings.groupBy(*ENGINE).agg(F.count("*").alias("readings")).join(F.broadcast(contexts), "dataset")
     counts = histories.groupBy("dataset").agg(F.expr("sum(greatest(readings - context_length + 1, 0))"))
@@ -64,13 +66,17 @@ def score_latest(readings: DataFrame, models: Sequence[RulModel]) -> DataFrame:
     """
     rows = latest_window_rows(readings, models)
     all_linear = all(isinstance(model, LinearModel) for model in models)
-    scored = _weighted_sums(rows, models) if all_linear else _model_calls(rows, models, _predict, "predicted_rul", "double")
+    scored = _weighted_sums(rows, models) if all_linear else _model_calls(
+        rows, models, _predict, "predicted_rul", "double"
+    )
     return scored.withColumn("predicted_rul", floor_at_zero(F.col("predicted_rul")))
 
 
 def score_intervals(readings: DataFrame, models: Sequence[NeuralModel]) -> DataFrame:
     """Like `score_latest` for quantile models, with an ascending array of `quantiles` per engine."""
-    return _model_calls(latest_window_rows(readings, models), models, NeuralModel.predict_quantiles, "quantiles", "array<double>")
+    return _model_calls(
+        latest_window_rows(readings, models), models, NeuralModel.predict_quantiles, "quantiles", "array<double>"
+    )
 
 
 def _weighted_sums(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
@@ -102,7 +108,11 @@ def _weighted_sums(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
 
 
 def _model_calls(
-    rows: DataFrame, models: Sequence[RulModel], call: Callable[[RulModel, np.ndarray], np.ndarray], name: str, data_type: str
+    rows: DataFrame,
+    models: Sequence[RulModel],
+    call: Callable[[RulModel, np.ndarray], np.ndarray],
+    name: str,
+    data_type: str,
 ) -> DataFrame:
     """Assemble the padded windows and add a column with what `call` gives for each model's windows."""
     by_path = {model.file_path: model for model in models}

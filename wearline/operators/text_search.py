@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wearline.functions.text import words
 from wearline.operators import top_matches
-from wearline.operators.bounded import spread_over_cores
 from wearline.operators.manuals import doc_text
-from wearline.operators.skew import lookup_stored
+from wearline.scaling.bounded import spread_over_cores
+from wearline.scaling.skew import lookup_stored
 from wearline.sources.scratch import materialize
 
 _QUERY = ("query_id", "top_k")
@@ -36,7 +36,9 @@ def word_counts(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
     return found.groupBy(*key, F.lower("word").alias("word")).agg(F.count("*").alias("occurrences"))
 
 
-def search_by_words(searches: DataFrame, manuals: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def search_by_words(
+    searches: DataFrame, manuals: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """The `top_k` best manuals with a positive score for each search's `query_text`."""
     identified, queries = top_matches.identify_queries(searches, "query_text")
     count = manuals.count()
@@ -66,7 +68,9 @@ def _weight_vectors(counts: DataFrame, key: Sequence[str], vocabulary: DataFrame
         lookup_stored(counts, vocabulary, ["word"], spread_by=key, how="inner")
         .withColumn("weight", F.expr("occurrences * rarity"))
         .groupBy(*key)
-        .agg(F.expr("collect_list(struct(weight, word, cell)) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length"))
+        .agg(
+            F.expr("collect_list(struct(weight, word, cell)) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length")
+        )
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.tensors import to_tensor
-from wearline.operators.skew import lookup
+from wearline.scaling.skew import lookup
 from wearline.sources.scratch import materialize
 
 ENTRIES_PER_TILE = 4096
@@ -64,7 +64,9 @@ def identify_queries(searches: DataFrame, query: str) -> tuple[DataFrame, DataFr
     return identified, identified.groupBy("query_id", query).agg(F.max("top_k").alias("top_k"))
 
 
-def answer_searches(identified: DataFrame, ranked: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def answer_searches(
+    identified: DataFrame, ranked: DataFrame, asker: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Hand ranked matches back to the searches, named by the `asker` columns, each up to its own `top_k`."""
     matches = ranked.select("query_id", "match_rank", "entry_no", "relevance_score")
     answered = lookup(identified.select(*asker, *keep, "query_id", "top_k"), matches, ["query_id"], asker, "inner")
@@ -77,7 +79,9 @@ def rank_matches(matches: DataFrame) -> DataFrame:
     return matches.withColumn("match_rank", F.row_number().over(best_first)).where("match_rank <= top_k")
 
 
-def best_of_all(queries: DataFrame, entries: DataFrame, grid: Grid, scorer: Scorer, above: float = -np.inf) -> DataFrame:
+def best_of_all(
+    queries: DataFrame, entries: DataFrame, grid: Grid, scorer: Scorer, above: float = -np.inf
+) -> DataFrame:
     """Each query's `top_k` best scores, of those greater than `above`, in every tile of a small grid."""
     tiling = {"cell": F.lit(0), "query_tiles": F.lit(grid.query_tiles), "entry_tiles": F.lit(grid.entry_tiles)}
     return _score_tiles(queries.withColumns(tiling), entries.withColumns(tiling), scorer, above)

@@ -12,8 +12,10 @@ from wearline.functions.risk import ALERT_THRESHOLD, gauge_percent, order_priori
 from wearline.functions.vectors import array_of
 from wearline.models.base import RulModel
 from wearline.operators.diagnosis import root_causes, shift_scores
+from wearline.operators.histories import latest_readings
+from wearline.operators.inventory import check_compressor_spares
 from wearline.operators.manuals import with_manual_fields
-from wearline.operators.readings import clean, in_service
+from wearline.operators.readings import clean, in_service, sensors_of
 from wearline.operators.scoring import score_latest
 from wearline.operators.text_search import search_by_words
 from wearline.schema import CYCLE, SERVICE_ENGINE
@@ -56,7 +58,9 @@ def manual_matches(assessed: DataFrame, manuals: DataFrame, top_k: int = MANUALS
 
 def propose_orders(assessed: DataFrame) -> DataFrame:
     """Draft a work order for each flagged engine. Drafts have id 0 and are not stored."""
-    drafts = assessed.where("anomaly").withColumn("condition", F.format_string("%s. Evidence: %s.", "hypothesis", "evidence"))
+    drafts = assessed.where("anomaly").withColumn(
+        "condition", F.format_string("%s. Evidence: %s.", "hypothesis", "evidence")
+    )
     wording = "PROPOSED WORK ORDER — %s engine %d. Predicted RUL: %.1f cycles. Suspected condition: %s."
     return drafts.select(
         "dataset",
@@ -69,45 +73,60 @@ def propose_orders(assessed: DataFrame) -> DataFrame:
     )
 
 
-def decide(
-    telemetry: DataFrame, models: Sequence[RulModel], manuals: DataFrame, threshold: float = ALERT_THRESHOLD
-) -> DataFrame:
-    """One worded decision per engine in service.
-
-    An engine that cannot be scored gets an `error`, 'no_model' or 'no_readings', and never affects another.
-    """
-    engine = list(SERVICE_ENGINE)
-    assessed = materialize(assess(service_readings(telemetry), models, threshold))
-    manual_ids = (
+def decide(assessed: DataFrame, manuals: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Add each assessed engine's `decision` in words and, if it is flagged, its best `manuals`."""
+    engine, assessed = list(SERVICE_ENGINE), materialize(assessed)
+    matches = (
         manual_matches(assessed, manuals)
         .groupBy(*engine)
-        .agg(F.expr("sort_array(collect_list(struct(match_rank, id))).id AS matched_ids"))
+        .agg(F.expr("sort_array(collect_list(struct(match_rank, id, title, relevance_score))) AS manuals"))
     )
-    has_model = F.col("dataset").isin([model.dataset for model in models])
     action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
+    flagged = F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul")
     reason = threshold_reason(F.col("predicted_rul"), threshold)
-    decision = (
-        F.when(F.col("error").isNotNull(), F.format_string("Prediction failed: %s", "error"))
-        .when(F.col("anomaly"), F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul"))
-        .otherwise(F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason))
+    healthy = F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason)
+    return assessed.join(matches, engine, "left").withColumns(
+        {
+            "manuals": F.expr("IF(anomaly, coalesce(manuals, array()), NULL)"),
+            "decision": F.when(F.col("anomaly"), flagged).otherwise(healthy),
+        }
     )
+
+
+def with_failed_engines(decided: DataFrame, telemetry: DataFrame, models: Sequence[RulModel]) -> DataFrame:
+    """Add the engines in service that could not be scored, with the `error` 'no_model' or 'no_readings'."""
+    engines = in_service(telemetry).where("unit_nr IS NOT NULL").select(*SERVICE_ENGINE).distinct()
+    has_model = F.col("dataset").isin([model.dataset for model in models])
+    return (
+        engines.join(decided, list(SERVICE_ENGINE), "left")
+        .withColumn("error", F.when(~has_model, "no_model").when(F.col("decision").isNull(), "no_readings"))
+        .withColumn("decision", F.coalesce("decision", F.format_string("Prediction failed: %s", "error")))
+    )
+
+
+def dashboard(decided: DataFrame, readings: DataFrame, spare_stock: DataFrame) -> DataFrame:
+    """Each decided engine with its latest sensors, its proposed order and, if that needs blades, their stock."""
+    engine = list(SERVICE_ENGINE)
+    latest = latest_readings(readings, 1, engine).select(*engine, sensors_of().alias("latest_sensors"))
+    proposals = propose_orders(decided).withColumnRenamed("engine_id", "unit_nr")
+    blades = check_compressor_spares(proposals, spare_stock).selectExpr(*engine, "stock_status AS blade_stock")
     return (
-        in_service(telemetry)
-        .where("unit_nr IS NOT NULL")
-        .select(*engine)
-        .distinct()
-        .join(assessed, engine, "left")
-        .join(manual_ids, engine, "left")
-        .withColumn("error", F.when(~has_model, "no_model").when(F.col("predicted_rul").isNull(), "no_readings"))
+        decided.join(latest, engine)
+        .join(proposals.selectExpr(*engine, "description AS proposed_order"), engine, "left")
+        .join(blades, engine, "left")
         .select(
             *engine,
+            "latest_cycle",
+            "operating_regime",
+            "latest_sensors",
             "predicted_rul",
-            "anomaly",
-            "hypothesis",
-            F.expr("IF(anomaly, coalesce(matched_ids, array()), NULL) AS manual_ids"),
+            "risk_band",
+            gauge_percent(F.col("predicted_rul")).alias("gauge_percent"),
+            "decision",
+            "manuals",
             "priority",
-            decision.alias("decision"),
-            "error",
+            "proposed_order",
+            "blade_stock",
         )
     )
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wearline.functions.tensors import in_steps, to_tensor, unit_rows
 from wearline.functions.vectors import is_usable_vector
 from wearline.operators import top_matches
-from wearline.operators.bounded import local_table, spread_over_cores
 from wearline.operators.manuals import EMBEDDING_SIZE
-from wearline.operators.partial_sums import Measure, repeated_sums
+from wearline.scaling.bounded import local_table, spread_over_cores
+from wearline.scaling.partial_sums import Measure, repeated_sums
 from wearline.sources.scratch import materialize
 
 # How far a member's offset from its centroid is assumed to point towards the query, as a cosine.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wearline.functions.vectors import array_of
 from wearline.models.base import RulModel, longest_context
-from wearline.operators.bounded import local_table
 from wearline.operators.histories import Segments, latest_readings
 from wearline.operators.normalization import Normalization, assign_regimes, with_features
 from wearline.operators.window_scan import map_windows
+from wearline.scaling.bounded import local_table
 from wearline.schema import CHANNELS, CYCLE, PATCH_LENGTH, PATCH_STRIDE, SERVICE_ENGINE
 
 # An engine as seen by one model; `file_path` names the model.
@@ -111,5 +111,9 @@ def patches(windows: DataFrame, length: int = PATCH_LENGTH, stride: int = PATCH_
         )
     )
     return spans.select("*", F.posexplode(array_of(f"'{name}'" for name in CHANNELS)).alias("index", "channel")).select(
-        *SERVICE_ENGINE, "channel", "patch_no", "end_cycle", array_of(f"span[{row}][index]" for row in range(length)).alias("patch")
+        *SERVICE_ENGINE,
+        "channel",
+        "patch_no",
+        "end_cycle",
+        array_of(f"span[{row}][index]" for row in range(length)).alias("patch"),
     )

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.times import iso_text
-from wearline.operators.ordering import number_all_rows
-from wearline.operators.skew import lookup_stored
 from wearline.operators.tool_calls import calls_to
 from wearline.operators.validation import lacking_values, with_values
+from wearline.scaling.ordering import number_all_rows
+from wearline.scaling.skew import lookup_stored
 from wearline.schema import TABLES
 
 ORDER_COLUMNS = tuple(TABLES["work_orders"])
@@ -39,7 +39,9 @@ def orders_from_calls(tool_calls: DataFrame, stored: DataFrame) -> DataFrame:
     """An open order for each valid create call that has none yet, numbered in the order of the calls."""
     served = stored.where("call_id IS NOT NULL").select("call_id")
     calls = with_values(_create_calls(tool_calls), _REQUIRED_ARGUMENTS).join(served, "call_id", "left_anti")
-    return _open_orders(calls.withColumn("created_at", iso_text("called_at")), ["call_id"], stored).select(*ORDER_COLUMNS, "call_id")
+    return _open_orders(
+        calls.withColumn("created_at", iso_text("called_at")), ["call_id"], stored
+    ).select(*ORDER_COLUMNS, "call_id")
 
 
 def orders_from_proposals(proposals: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
@@ -47,7 +49,9 @@ def orders_from_proposals(proposals: DataFrame, stored: DataFrame, run_time: dat
     identity = ["engine_id", "description"]
     fresh = proposals.join(stored.select(*identity).distinct(), identity, "left_anti")
     orders = _open_orders(fresh.withColumn("created_at", F.lit(run_time.isoformat())), ["dataset", "engine_id"], stored)
-    return orders.select("id", "dataset", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at")
+    return orders.select(
+        "id", "dataset", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at"
+    )
 
 
 def _open_orders(drafts: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:

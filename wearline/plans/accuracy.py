@@ -19,7 +19,9 @@ def summarize_prediction_files(
 
     The summary is written at full precision and logged with two decimals.
     """
-    summary = materialize(accuracy.summary(accuracy.usable_predictions(read_predictions(spark, predictions_dir, datasets))))
+    summary = materialize(
+        accuracy.summary(accuracy.usable_predictions(read_predictions(spark, predictions_dir, datasets)))
+    )
     if summary.isEmpty():
         raise NoDataError(f"no valid prediction row was found in {predictions_dir}")
     write_summary(summary, output_path)

@@ -52,14 +52,24 @@ def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str,
     labelled = label_readings(readings, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE, blocks)
     processed = Table(spark, f"{output_dir}/processed", partition_by=["dataset", "split"]).replace(
         labelled.selectExpr(
-            "drop_id", "dataset", "split AS source", "role AS split", "unit_nr", CYCLE, *named_channels(), "rul", "rul_capped"
+            "drop_id",
+            "dataset",
+            "split AS source",
+            "role AS split",
+            "unit_nr",
+            CYCLE,
+            *named_channels(),
+            "rul",
+            "rul_capped",
         )
     )
     log_table("Processed rows", processed.groupBy("dataset", "split").count().orderBy("dataset", "split"))
     return processed.select(*FILE, "unit_nr", CYCLE, "split", array_of(CHANNELS).alias("channels"), "rul", "rul_capped")
 
 
-def score_raw_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def score_raw_drops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Parse, label and score the delivered test engines, and summarize the errors per delivery and dataset.
 
     Writes the window `predictions` by dataset and the `summary`, both as CSV.

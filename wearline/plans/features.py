@@ -18,7 +18,9 @@ from wearline.sources.tables import load_table
 
 def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every stored model for missing statistics, wrong shapes and unusable numbers."""
-    return checkpoints.validate(load_table(spark, data_dir, "checkpoints")).select("file_path", "dataset", "valid", "faulty_fields")
+    return checkpoints.validate(load_table(spark, data_dir, "checkpoints")).select(
+        "file_path", "dataset", "valid", "faulty_fields"
+    )
 
 
 def current_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,13 @@ def setting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.setting_statistics(run_to_failure(load_readings(spark, data_dir)))
 
 
-def fit_operating_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def fit_operating_regimes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Cluster each dataset's training settings into six regimes. Centers and statistics are saved as `regimes`."""
-    settings = materialize(run_to_failure(load_readings(spark, data_dir)).select("dataset", settings_of().alias("channels")))
+    settings = materialize(
+        run_to_failure(load_readings(spark, data_dir)).select("dataset", settings_of().alias("channels"))
+    )
     found = regimes.fit_regimes(settings, seed=seed)
     statistics = {dataset: centers.without_sensor_scaling() for dataset, centers in found.items()}
     save_normalizations(spark, f"{output_folder(spark, output_dir)}/regimes", statistics)
@@ -43,7 +49,9 @@ def fit_operating_regimes(spark: SparkSession, data_dir: str, output_dir: str |
 def refine_operating_regimes(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Move the deployed regime centers towards the current readings, keeping their numbers."""
     deployed = serving_statistics(spark, data_dir)
-    return regimes.movement_table(spark, regimes.refine_regimes(load_readings(spark, data_dir), deployed, iterations), deployed)
+    return regimes.movement_table(
+        spark, regimes.refine_regimes(load_readings(spark, data_dir), deployed, iterations), deployed
+    )
 
 
 def assign_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +73,9 @@ def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_windows(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, stride: int = 8) -> DataFrame:
     """Cut raw, strided windows with their targets, for users who bring their own sequence model."""
-    segments = label_segments(cut_segments(load_readings(spark, data_dir), length - 1), load_table(spark, data_dir, "rul_sidecar"))
+    segments = label_segments(
+        cut_segments(load_readings(spark, data_dir), length - 1), load_table(spark, data_dir, "rul_sidecar")
+    )
     cut = windows.raw_windows(segments, length, stride, keep=["rul_capped"])
     return cut.selectExpr(*ENGINE, "end_cycle", "start_cycle", "rul_capped AS target", "window_values")
 
@@ -80,7 +90,9 @@ def latest_padded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_windows(spark, data_dir).drop("file_path", "context_length")
 
 
-def window_patches(spark: SparkSession, data_dir: str, length: int = PATCH_LENGTH, stride: int = PATCH_STRIDE) -> DataFrame:
+def window_patches(
+    spark: SparkSession, data_dir: str, length: int = PATCH_LENGTH, stride: int = PATCH_STRIDE
+) -> DataFrame:
     """Split each in-service engine's latest window into overlapping patches per channel."""
     return windows.patches(_latest_windows(spark, data_dir), length, stride)
 
@@ -88,7 +100,9 @@ def window_patches(spark: SparkSession, data_dir: str, length: int = PATCH_LENGT
 def window_features(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
     """Compute rolling statistics of all normalized channels, as input for tabular models."""
     segments = cut_segments(load_readings(spark, data_dir), length - 1)
-    return windows.rolling_features(segments, length, serving_statistics(spark, data_dir)).drop("start_cycle", "operating_regime")
+    return windows.rolling_features(segments, length, serving_statistics(spark, data_dir)).drop(
+        "start_cycle", "operating_regime"
+    )
 
 
 def build_training_windows(
@@ -108,7 +122,9 @@ def build_training_windows(
     fitted = regimes.fit_normalization(labelled.where("role = 'train'"), seed=seed)
     long_enough = labelled.where((F.col("readings") >= length) & F.col("dataset").isin(list(fitted)))
     if long_enough.isEmpty():
-        raise NoDataError(f"no window results: no engine of a dataset with training data has {length} complete readings")
+        raise NoDataError(
+            f"no window results: no engine of a dataset with training data has {length} complete readings"
+        )
     save_normalizations(spark, f"{output_dir}/statistics", fitted)
 
     cut = windows.feature_windows(cut_segments(long_enough, length - 1), length, fitted, keep=["role", "target"])

@@ -71,7 +71,9 @@ def triage_manual_matches(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
 ) -> DataFrame:
     """Find the two manuals that best fit the diagnosis of each flagged engine."""
-    matches = triage.manual_matches(_assessed(spark, data_dir, threshold, model_dir), load_table(spark, data_dir, "manuals"))
+    matches = triage.manual_matches(
+        _assessed(spark, data_dir, threshold, model_dir), load_table(spark, data_dir, "manuals")
+    )
     return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
 
 
@@ -97,12 +99,37 @@ def fleet_triage(
     """
     telemetry = load_table(spark, data_dir, "telemetry", datasets)
     models = serving_models(spark, data_dir, model_dir, datasets)
-    decisions = triage.decide(telemetry, models, load_table(spark, data_dir, "manuals"), threshold)
-    stored = Table(spark, f"{output_folder(spark, output_dir)}/decisions", partition_by=["dataset"]).replace_partitions(decisions)
-    log_table("Engines triaged", stored.groupBy("dataset", "priority", "error").count().orderBy("dataset", "priority", "error"))
+    assessed = triage.assess(triage.service_readings(telemetry), models, threshold)
+    decided = triage.decide(assessed, load_table(spark, data_dir, "manuals"), threshold)
+    decisions = triage.with_failed_engines(decided, telemetry, models).selectExpr(
+        *SERVICE_ENGINE,
+        "predicted_rul",
+        "anomaly",
+        "hypothesis",
+        "manuals.id AS manual_ids",
+        "priority",
+        "decision",
+        "error",
+    )
+    table = Table(spark, f"{output_folder(spark, output_dir)}/decisions", partition_by=["dataset"])
+    stored = table.replace(decisions) if datasets is None else table.replace_partitions(decisions)
+    outcome = ["dataset", "priority", "error"]
+    log_table("Engines triaged", stored.groupBy(*outcome).count().orderBy(*outcome))
     return stored
 
 
+def engine_dashboard(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
+) -> DataFrame:
+    """Gather all that a dashboard shows about an engine into one row, so that picking one is just a filter."""
+    readings = _service_readings(spark, data_dir)
+    assessed = triage.assess(readings, serving_models(spark, data_dir, model_dir), threshold)
+    decided = materialize(triage.decide(assessed, load_table(spark, data_dir, "manuals"), threshold))
+    engines = triage.dashboard(decided, readings, load_table(spark, data_dir, "spare_stock"))
+    one_row_per_model = triage.key_figures(decided, threshold)
+    return engines.join(F.broadcast(one_row_per_model), "dataset")
+
+
 def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the triage calls, each with its own engine, dataset and threshold."""
     calls = load_table(spark, data_dir, "tool_calls")

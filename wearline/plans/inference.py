@@ -11,11 +11,11 @@ from wearline.models.base import RulModel
 from wearline.models.linear import valid_models
 from wearline.models.onnx_models import load_sequence_models
 from wearline.operators import accuracy
-from wearline.operators.bounded import MAX_MODELS, local_table
 from wearline.operators.readings import in_service
 from wearline.operators.scoring import score_latest, score_windows, window_counts
 from wearline.plans.inputs import load_readings, serving_models
 from wearline.plans.reporting import log_table
+from wearline.scaling.bounded import MAX_MODELS, local_table
 from wearline.sources.predictions import write_predictions
 from wearline.sources.scratch import materialize, output_folder
 from wearline.sources.tables import load_table
@@ -37,10 +37,12 @@ def batch_inference(
     `model_dir` names a folder that training has published to.
     """
     models = serving_models(spark, checkpoint_dir or data_dir, model_dir, datasets)
-    return _predict_test_windows(spark, data_dir, models, output_folder(spark, output_dir))
+    return _predict_test_windows(spark, data_dir, models, output_folder(spark, output_dir), datasets)
 
 
-def sequence_model_inference(spark: SparkSession, data_dir: str, onnx_dir: str, output_dir: str | None = None) -> DataFrame:
+def sequence_model_inference(
+    spark: SparkSession, data_dir: str, onnx_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Like `batch_inference`, with your own network: `<dataset>.onnx` in `onnx_dir`.
 
     Its windows have the context length and the normalization of the dataset's current checkpoint.
@@ -49,17 +51,28 @@ def sequence_model_inference(spark: SparkSession, data_dir: str, onnx_dir: str,
     return _predict_test_windows(spark, data_dir, models, output_folder(spark, output_dir))
 
 
-def _predict_test_windows(spark: SparkSession, data_dir: str, models: Sequence[RulModel], output_dir: str) -> DataFrame:
-    readings = in_service(load_readings(spark, data_dir))
+def _predict_test_windows(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[RulModel],
+    output_dir: str,
+    datasets: Sequence[str] | None = None,
+) -> DataFrame:
+    readings = in_service(load_readings(spark, data_dir, datasets))
     predictions = materialize(
         score_windows(readings, models, load_table(spark, data_dir, "rul_sidecar")).selectExpr(
-            "dataset", "unit_nr AS unit_number", "cycle", "operating_regime", "predicted_rul", "double(actual_rul) AS actual_rul"
+            "dataset",
+            "unit_nr AS unit_number",
+            "cycle",
+            "operating_regime",
+            "predicted_rul",
+            "double(actual_rul) AS actual_rul",
         )
     )
     predicted, expected = predictions.count(), sum(window_counts(readings, models).values())
     if predicted != expected:
         raise RuntimeError(f"{predicted} predictions were made for {expected} windows")
-    write_predictions(predictions, f"{output_dir}/predictions")
+    write_predictions(predictions, f"{output_dir}/predictions", keep_other_sets=datasets is not None)
     error = "(predicted_rul - actual_rul)"
     report = predictions.groupBy("dataset").agg(
         F.count("*").alias("windows"),
@@ -74,10 +87,14 @@ def _predict_test_windows(spark: SparkSession, data_dir: str, models: Sequence[R
 def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure each dataset's current model on all labelled test windows; log the datasets that have none."""
     models = serving_models(spark, data_dir, model_dir)
-    unserved = load_table(spark, data_dir, "telemetry").where(~F.col("dataset").isin([model.dataset for model in models]))
+    unserved = load_table(spark, data_dir, "telemetry").where(
+        ~F.col("dataset").isin([model.dataset for model in models])
+    )
     for (dataset,) in unserved.select("dataset").distinct().take(MAX_MODELS):
         logger.warning("%s has no valid checkpoint and is skipped", dataset)
-    scored = score_windows(in_service(load_readings(spark, data_dir)), models, load_table(spark, data_dir, "rul_sidecar"))
+    scored = score_windows(
+        in_service(load_readings(spark, data_dir)), models, load_table(spark, data_dir, "rul_sidecar")
+    )
     tags = local_table(spark, [(model.dataset, model.run_tag) for model in models], "dataset string, run_tag string")
     return F.broadcast(tags).join(accuracy.evaluation(accuracy.with_error(scored)), "dataset")
 

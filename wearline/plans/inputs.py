@@ -15,7 +15,7 @@ from wearline.sources.tables import load_table
 
 logger = logging.getLogger(__name__)
 
-# Jobs that date their output never read the clock, so that a call can be repeated exactly. This is
+# Scheduled jobs take their run time as a parameter, so that a retry repeats them exactly. This is
 # the UTC time they assume if given none; the command line passes the current time instead.
 DEFAULT_RUN_TIME = datetime(2025, 3, 31, 2, 0, 0)
 
@@ -29,7 +29,9 @@ def serving_models(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, datasets: Sequence[str] | None = None
 ) -> list[RulModel]:
     """One model per dataset: the latest that training published in `model_dir`, else the current checkpoint."""
-    models = registry.latest_models(spark, model_dir) if model_dir else current_models(load_table(spark, data_dir, "checkpoints"))
+    models = registry.latest_models(spark, model_dir) if model_dir else current_models(
+        load_table(spark, data_dir, "checkpoints")
+    )
     chosen = [model for model in models if datasets is None or model.dataset in datasets]
     for model in chosen:
         logger.info("%s is served by %s", model.dataset, model.file_path)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wearline.functions.risk import ALERT_THRESHOLD, risk_band
 from wearline.operators import inventory, work_orders
-from wearline.operators.bounded import local_table
 from wearline.operators.readings import in_service
 from wearline.operators.scoring import score_latest
 from wearline.plans.fleet import proposed_work_orders
 from wearline.plans.inputs import DEFAULT_RUN_TIME, load_readings, serving_models
+from wearline.scaling.bounded import local_table
 from wearline.sources.scratch import materialize, output_folder
 from wearline.sources.store import KeyedTable, Table
 from wearline.sources.tables import load_table
@@ -76,7 +76,9 @@ def dispatch_work_orders(
 
 def work_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the calls that ask for a work order by its id."""
-    return work_orders.answer_lookups(load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "work_orders"))
+    return work_orders.answer_lookups(
+        load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "work_orders")
+    )
 
 
 def spare_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +90,9 @@ def spare_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def spare_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the calls that check the stock of a spare."""
-    return inventory.answer_stock_checks(load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "spare_stock"))
+    return inventory.answer_stock_checks(
+        load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "spare_stock")
+    )
 
 
 def order_spare_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,9 @@ def order_spare_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.check_compressor_spares(orders, load_table(spark, data_dir, "spare_stock"))
 
 
-def maintenance_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def maintenance_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Write each engine's prediction and open orders to `export`, as CSV by dataset, for outside systems."""
     models = serving_models(spark, data_dir, model_dir)
     tags = local_table(spark, [(model.dataset, model.run_tag) for model in models], "dataset string, run_tag string")

@@ -12,7 +12,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted(
+        file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")
+    )
 
 
 def statement(name: str) -> str:

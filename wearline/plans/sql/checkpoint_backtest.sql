@@ -1,7 +1,8 @@
 -- Every valid version's errors on the latest windows.
 -- uses: clean_readings, valid_models
 WITH aged AS (
-    SELECT dataset, unit_nr, channels, row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY time_in_cycles DESC) AS age
+    SELECT dataset, unit_nr, channels,
+           row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY time_in_cycles DESC) AS age
     FROM clean_readings WHERE split = 'test'
 ), slots AS (
     SELECT dataset, unit_nr, file_path, unnest(weights) AS line, least(n, unnest(range(context_length, 0, -1))) AS age

@@ -1,7 +1,8 @@
 -- Where each run stops under a patience of 5 and of 25.
 -- uses: learning_curves
 WITH counted AS (
-    SELECT *, place - coalesce(max(place) FILTER (improved) OVER (PARTITION BY dataset, run_id ORDER BY epoch), 0) AS counter
+    SELECT *, place - coalesce(max(place) FILTER (improved) OVER (PARTITION BY dataset, run_id ORDER BY epoch), 0)
+               AS counter
     FROM (SELECT *, row_number() OVER (PARTITION BY dataset, run_id ORDER BY epoch) AS place FROM learning_curves)
 ), stopped AS (
     SELECT *, min(epoch) FILTER (counter = patience) OVER (PARTITION BY dataset, run_id, patience) AS stop_epoch

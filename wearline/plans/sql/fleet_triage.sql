@@ -1,6 +1,7 @@
 -- One decision per engine in service.
 -- uses: fleet_scoring, root_cause_hypotheses, triage_manual_matches, current_models
-SELECT dataset, unit_nr, predicted_rul, predicted_rul < 30 AS anomaly, if(anomaly, cause.hypothesis, NULL) AS hypothesis,
+SELECT dataset, unit_nr, predicted_rul, predicted_rul < 30 AS anomaly,
+       if(anomaly, cause.hypothesis, NULL) AS hypothesis,
        if(anomaly, coalesce(ids, []), NULL) AS manual_ids,
        CASE WHEN predicted_rul < 15 THEN 'HIGH' WHEN anomaly THEN 'MEDIUM' END AS priority,
        CASE WHEN run_tag IS NULL THEN 'Prediction failed: no_model'

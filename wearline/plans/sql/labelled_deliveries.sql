@@ -7,5 +7,6 @@ FROM (
                + if(source = 'train', 0, sidecar.rul) AS rul
     FROM parse_telemetry_text AS line LEFT JOIN parse_rul_sidecars AS sidecar USING (drop_id, dataset, unit_nr)
     WHERE status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY drop_id, dataset, source, unit_nr, time_in_cycles ORDER BY line.line_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY drop_id, dataset, source, unit_nr,
+    time_in_cycles ORDER BY line.line_no DESC) = 1
 )

@@ -9,7 +9,8 @@ WITH calls AS (
     JOIN (SELECT DISTINCT word, idf FROM manual_word_weights) USING (word)
     GROUP BY call_id, word, idf
 )
-SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY round(relevance_score, 9) DESC, entry_no)::INTEGER AS match_rank,
+SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY round(relevance_score, 9) DESC, entry_no)::INTEGER
+           AS match_rank,
        entry_no, id, relevance_score
 FROM (SELECT call_id, entry_no, sum(share * weight) AS relevance_score
       FROM asked JOIN manual_word_weights USING (word) GROUP BY ALL)

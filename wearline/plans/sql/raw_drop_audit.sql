@@ -14,7 +14,8 @@ WITH files AS (
     FULL JOIN parse_rul_sidecars USING (drop_id, dataset, unit_nr)
     GROUP BY ALL
 )
-SELECT drop_id, dataset, list_filter(['RUL', 'test', 'train'], lambda s: NOT list_contains(sources, s)) AS missing_files,
+SELECT drop_id, dataset,
+       list_filter(['RUL', 'test', 'train'], lambda s: NOT list_contains(sources, s)) AS missing_files,
        accepted_lines, rejected_lines, coalesce(engines, 0) AS test_engines,
        coalesce(unlabelled, 0) AS unlabelled_engines, coalesce(surplus, 0) AS surplus_labels,
        len(sources) = 3 AND unlabelled_engines = 0 AS ready

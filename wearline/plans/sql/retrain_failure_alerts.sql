@@ -6,5 +6,7 @@ WITH days AS (
     FROM finished_attempts GROUP BY job_name, run_day HAVING failed > 0
 )
 SELECT * EXCLUDE (island),
-       if(recovered, 0, row_number() OVER (PARTITION BY job_name, recovered, island ORDER BY run_day))::INTEGER AS days_down
-FROM (SELECT *, run_day - row_number() OVER (PARTITION BY job_name, recovered ORDER BY run_day)::INTEGER AS island FROM days)
+       if(recovered, 0, row_number() OVER (PARTITION BY job_name, recovered, island ORDER BY run_day))::INTEGER
+           AS days_down
+FROM (SELECT *, run_day - row_number() OVER (PARTITION BY job_name, recovered ORDER BY run_day)::INTEGER AS island
+    FROM days)

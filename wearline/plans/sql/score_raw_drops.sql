@@ -11,9 +11,11 @@ WITH placed AS (
            op_mean || sensor_means[regime] AS shifts, op_std || sensor_stds[regime] AS scales
     FROM placed JOIN current_models USING (dataset)
 ), sums AS (
-    SELECT drop_id, dataset, unit_nr, reading.place + age AS place, bias + sum(list_dot_product(features, line)) AS predicted
+    SELECT drop_id, dataset, unit_nr, reading.place + age AS place,
+           bias + sum(list_dot_product(features, line)) AS predicted
     FROM (SELECT *, [(channels[i] - shifts[i]) / scales[i] FOR i IN range(1, 25)] AS features FROM scaled) AS reading
-    JOIN (SELECT dataset, context_length, bias, unnest(weights) AS line, unnest(range(context_length - 1, -1, -1)) AS age
+    JOIN (SELECT dataset, context_length, bias, unnest(weights) AS line,
+    unnest(range(context_length - 1, -1, -1)) AS age
           FROM current_models) USING (dataset)
     GROUP BY drop_id, dataset, unit_nr, reading.place + age, bias, context_length HAVING count(*) = context_length
 ), errors AS (

@@ -9,6 +9,7 @@ WITH bins AS (
           FROM normalized_sensors), range(7) AS all_bins(bin)
     GROUP BY dataset, sensor_no, bin
 )
-SELECT dataset, sensor_no, train_readings, test_readings, sum((test_share - train_share) * ln(test_share / train_share)) AS psi
+SELECT dataset, sensor_no, train_readings, test_readings,
+       sum((test_share - train_share) * ln(test_share / train_share)) AS psi
 FROM bins WHERE train_readings > 0 AND test_readings > 0
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- Raw windows of 56 readings, 8 apart.
 -- uses: processed_csv_reload
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY dataset, split, unit_nr ORDER BY time_in_cycles) AS place FROM processed_csv_reload
+    SELECT *, row_number() OVER (PARTITION BY dataset, split, unit_nr ORDER BY time_in_cycles) AS place
+    FROM processed_csv_reload
 )
 SELECT dataset, split, unit_nr, end_cycle, min(time_in_cycles) AS start_cycle, target,
        list(channels ORDER BY place) AS window_values

@@ -17,7 +17,8 @@ WITH engines AS (
     GROUP BY dataset, unit_nr, query_text, word, idf
 )
 SELECT dataset, unit_nr,
-       row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY round(relevance_score, 9) DESC, entry_no)::INTEGER AS match_rank,
+       row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY round(relevance_score, 9) DESC, entry_no)::INTEGER
+           AS match_rank,
        query_text, entry_no, id, title, relevance_score
 FROM (SELECT dataset, unit_nr, query_text, entry_no, sum(share * weight) AS relevance_score
       FROM asked JOIN manual_word_weights USING (word) GROUP BY ALL)

@@ -6,7 +6,8 @@ WITH calls AS (
     FROM tool_calls WHERE tool = 'triage'
 ), answered AS (
     SELECT calls.*, units, hypothesis AS cause,
-           CASE WHEN NOT regexp_full_match(dataset, 'FD00[1-4]') THEN 'unsupported_dataset' WHEN run_tag IS NULL THEN 'no_model'
+           CASE WHEN NOT regexp_full_match(dataset,
+           'FD00[1-4]') THEN 'unsupported_dataset' WHEN run_tag IS NULL THEN 'no_model'
                 WHEN predicted_rul IS NULL THEN 'engine_not_found' ELSE 'ok' END AS status,
            if(status = 'ok', predicted_rul, NULL) AS r
     FROM calls LEFT JOIN current_models USING (dataset)

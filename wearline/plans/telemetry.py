@@ -9,9 +9,9 @@ from wearline.operators.histories import block_of_reading, join_block_facts, rea
 from wearline.operators.holdout import blocks_with_roles
 from wearline.operators.labels import label_readings
 from wearline.operators.readings import clean, complete_rows, incomplete_rows, select_engines
-from wearline.operators.versions import keep_newest
 from wearline.plans.inputs import load_readings
 from wearline.plans.reporting import log_table
+from wearline.scaling.versions import keep_newest
 from wearline.schema import ENGINE, READING, SEED
 from wearline.sources.processed import read_processed, write_processed
 from wearline.sources.scratch import materialize, output_folder
@@ -66,16 +66,22 @@ def processed_csv_reload(
 ) -> DataFrame:
     """Store the labelled readings as CSV sets under `processed`, and load all sets back as one table."""
     path = f"{output_folder(spark, output_dir)}/processed"
-    write_processed(label_readings(load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar")), path)
+    write_processed(
+        label_readings(load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar")), path
+    )
     return read_processed(spark, path)
 
 
-def engine_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def engine_holdout_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Give every engine its role, holding out a fifth of the train engines, and write `readings` by role."""
     readings = load_readings(spark, data_dir)
     blocks = materialize(blocks_with_roles(readings, seed=seed))
     by_role = Table(spark, f"{output_folder(spark, output_dir)}/readings", partition_by=["role"])
-    by_role.replace(join_block_facts(readings.select("*", block_of_reading()), blocks).select(*readings.columns, "role"))
+    by_role.replace(
+        join_block_facts(readings.select("*", block_of_reading()), blocks).select(*readings.columns, "role")
+    )
     return blocks.select(*ENGINE, "role", "readings").distinct()
 
 

@@ -14,13 +14,13 @@ from wearline.models.robust_linear import fit_robust_linear
 from wearline.models.run_log import record_runs
 from wearline.models.training import fit_training_statistics, train_models, with_roles_and_labels
 from wearline.operators import accuracy
-from wearline.operators.bounded import collect_at_most, local_table
 from wearline.operators.histories import cut_segments
 from wearline.operators.labels import cap_rul, label_segments
 from wearline.operators.readings import in_service, run_to_failure
 from wearline.operators.scoring import score_intervals, score_windows, window_counts
 from wearline.operators.windows import rolling_features
 from wearline.plans.inputs import DEFAULT_RUN_TIME, load_readings, serving_statistics
+from wearline.scaling.bounded import collect_at_most, local_table
 from wearline.schema import CHANNELS, CONTEXT_LENGTH, SERVICE_ENGINE
 from wearline.sources.processed import processed_sets, read_processed, write_processed
 from wearline.sources.scratch import materialize, output_folder
@@ -41,11 +41,17 @@ _SUMMARY = (
 )
 
 
-def _labelled(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None, settings: TrainingSettings) -> DataFrame:
-    return with_roles_and_labels(load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar"), settings)
+def _labelled(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str] | None, settings: TrainingSettings
+) -> DataFrame:
+    return with_roles_and_labels(
+        load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar"), settings
+    )
 
 
-def _train_and_publish(labelled: DataFrame, storage_dir: str, settings: TrainingSettings, run_tag: str) -> list[NeuralModel]:
+def _train_and_publish(
+    labelled: DataFrame, storage_dir: str, settings: TrainingSettings, run_tag: str
+) -> list[NeuralModel]:
     """Train and publish, and return the models as reloaded, so that tests measure what was stored."""
     spark = labelled.sparkSession
     logger.info("Run %s trains with %s", run_tag, settings)
@@ -106,7 +112,8 @@ def scheduled_retrain(
 ) -> DataFrame:
     """The nightly job: refresh the `processed` train, val and test sets from the tables, then `retrain`."""
     storage_dir = output_folder(spark, storage_dir)
-    write_processed(_labelled(spark, data_dir, datasets, settings).withColumn("split", F.col("role")), f"{storage_dir}/processed")
+    by_role = _labelled(spark, data_dir, datasets, settings).withColumn("split", F.col("role"))
+    write_processed(by_role, f"{storage_dir}/processed", keep_other_sets=datasets is not None)
     return retrain(spark, storage_dir, run_time, datasets, settings)
 
 
@@ -172,16 +179,27 @@ def context_length_search(
     statistics = fit_training_statistics(labelled, settings.seed)
     trials = []
     for trial, length in enumerate(lengths):
-        models = train_models(labelled, statistics, replace(settings, context_length=length), run_tag, validate_from=longest)
+        models = train_models(
+            labelled, statistics, replace(settings, context_length=length), run_tag, validate_from=longest
+        )
         tests = _test_metrics(score_windows(in_service(labelled), models).where(f"position >= {longest}"), models)
         record_runs(spark, run_log, models, tests, trial)
         trials += [(model, tests.get(model.dataset, {})) for model in models]
-    worst_first = sorted((model for model, _ in trials), key=lambda model: (model.best_val_mae, model.context_length), reverse=True)
+    worst_first = sorted(
+        (model for model, _ in trials), key=lambda model: (model.best_val_mae, model.context_length), reverse=True
+    )
     best = {model.dataset: model for model in worst_first}
     return local_table(
         spark,
         [
-            (model.dataset, model.context_length, test.get("test_windows", 0), model.best_val_mae, test.get("test_mae"), model is best[model.dataset])
+            (
+                model.dataset,
+                model.context_length,
+                test.get("test_windows", 0),
+                model.best_val_mae,
+                test.get("test_mae"),
+                model is best[model.dataset],
+            )
             for model, test in trials
         ],
         "dataset string, context_length int, test_windows bigint, val_mae double, test_mae double, selected boolean",
@@ -191,17 +209,27 @@ def context_length_search(
 def rul_interval_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Learn the 10%, 50% and 90% quantiles of remaining life, and give each engine in service its interval."""
-    output_dir = output_folder(spark, output_dir)
+    """Learn the 10%, 50% and 90% quantiles of remaining life, and give each engine in service its interval.
+
+    Models and log go to the subfolder `intervals`, apart from those that serve predictions.
+    """
+    output_dir = f"{output_folder(spark, output_dir)}/intervals"
     labelled = materialize(_labelled(spark, data_dir, None, settings))
     models = _train_and_publish(labelled, output_dir, replace(settings, quantiles=INTERVAL_QUANTILES), _tag_of_now())
     record_runs(spark, f"{output_dir}/run_log", models, {})
-    labels = load_table(spark, data_dir, "rul_sidecar").select(*SERVICE_ENGINE, cap_rul().cast("bigint").alias("actual_rul"))
+    labels = load_table(spark, data_dir, "rul_sidecar").select(
+        *SERVICE_ENGINE, cap_rul().cast("bigint").alias("actual_rul")
+    )
     return (
         score_intervals(in_service(labelled), models)
         .join(labels, list(SERVICE_ENGINE), "left")
         .selectExpr(
-            *SERVICE_ENGINE, "latest_cycle", "actual_rul", "quantiles[0] AS rul_low", "quantiles[1] AS rul_median", "quantiles[2] AS rul_high"
+            *SERVICE_ENGINE,
+            "latest_cycle",
+            "actual_rul",
+            "quantiles[0] AS rul_low",
+            "quantiles[1] AS rul_median",
+            "quantiles[2] AS rul_high",
         )
     )
 
@@ -209,6 +237,8 @@ def rul_interval_model(
 def robust_linear_rul_fit(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
     """Fit a linear model per dataset on each training window's channel means and last values."""
     segments = cut_segments(run_to_failure(load_readings(spark, data_dir)), length - 1)
-    features = rolling_features(label_segments(segments), length, serving_statistics(spark, data_dir), keep=["rul_capped"])
+    features = rolling_features(
+        label_segments(segments), length, serving_statistics(spark, data_dir), keep=["rul_capped"]
+    )
     examples = features.selectExpr("dataset", "concat(means, lasts) AS x", "rul_capped AS target")
     return fit_robust_linear(examples, size=2 * len(CHANNELS))

@@ -1,0 +1 @@
+"""General building blocks that stay balanced and bounded when one key holds much of the data."""

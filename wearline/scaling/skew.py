@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.bounded import is_small
+from wearline.scaling.bounded import is_small
 
 ROWS_PER_SALT = 50_000
 # Bounds the broadcast. A key outside the most frequent thousand has under 0.1% of the rows.
@@ -49,4 +49,6 @@ def lookup_stored(
     rows: DataFrame, stored: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Like `lookup` for entries that come straight from files; if those are small, they are broadcast instead."""
-    return rows.join(F.broadcast(stored), list(on), how) if is_small(stored) else lookup(rows, stored, on, spread_by, how)
+    return rows.join(F.broadcast(stored), list(on), how) if is_small(stored) else lookup(
+        rows, stored, on, spread_by, how
+    )

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.bounded import collect_at_most, local_table
+from wearline.scaling.bounded import collect_at_most, local_table
 from wearline.schema import ddl, require_columns
 from wearline.sources import files
 from wearline.sources.store import Table, partition_folders
@@ -38,9 +38,13 @@ class CsvLayout:
     types: Mapping[str, str]
     required: tuple[str, ...]
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write the sets that occur in `rows` at full precision. Other sets at the path stay as they are."""
-        Table(rows.sparkSession, path, "csv", self.set_columns).replace_partitions(rows)
+    def write(self, rows: DataFrame, path: str, keep_other_sets: bool) -> None:
+        """Write the sets that occur in `rows` at full precision, in place of their earlier versions."""
+        table = Table(rows.sparkSession, path, "csv", self.set_columns)
+        if keep_other_sets:
+            table.replace_partitions(rows)
+        else:
+            table.replace(rows)
 
     def find(self, spark: SparkSession, path: str) -> Sets:
         """The sets in a stored table, or in a plain folder that something else has written."""
@@ -78,7 +82,9 @@ class CsvLayout:
         lines = (
             spark.read.text(path)
             .where("_metadata.file_block_start = 0")
-            .selectExpr(f"{number} AS set_no", "_metadata.file_path", "monotonically_increasing_id() AS serial", "value")
+            .selectExpr(
+                f"{number} AS set_no", "_metadata.file_path", "monotonically_increasing_id() AS serial", "value"
+            )
             for number, path in enumerate(sets.values())
         )
         first_lines = (

@@ -1,6 +1,7 @@
 """Manuals on storage: JSON array files for the corpus, and one markdown file per manual."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -22,16 +23,50 @@ def _content_folders(spark: SparkSession, path: str) -> list[str]:
     return table.folders if table.exists else [path]
 
 
+def _write_files(texts: DataFrame, path: str) -> None:
+    """Write each row's `text` as a UTF-8 file named `file_name`, replacing the earlier content of the path.
+
+    Spark's writers choose their own file names and end every text with a line feed, so the tasks
+    write these files through Arrow. A file appears whole or not at all, so tasks can be retried.
+    """
+    spark = texts.sparkSession
+
+    def write_into(folder: str) -> None:
+        files.create_file(spark, f"{folder}/_STARTED", b"")
+        uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+
+        def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            draft = f"{root}/.draft-{uuid.uuid4().hex}"
+            for batch in batches:
+                for row in batch.to_pylist():
+                    with file_system.open_output_stream(draft) as file:
+                        file.write(row["text"].encode())
+                    file_system.move(draft, f"{root}/{_stored_name(row['file_name'])}")
+                yield batch.select(["file_name"])
+
+        texts.mapInArrow(write_batches, "file_name string").count()
+
+    Table(spark, path).replace_files(write_into)
+
+
+def _stored_name(file_name: str) -> str:
+    """Percent-encode a name, so that it can neither leave its folder nor be taken for a hidden file."""
+    encoded = quote(file_name, safe="")
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
+
+
 def write_corpus(manuals: DataFrame, path: str) -> None:
     """Write all columns of all entries as JSON array files of about a thousand entries each."""
     file_count = max(1, math.ceil(manuals.count() / _ENTRIES_PER_FILE))
-    in_order = "array_sort(collect_list(entry), (a, b) -> int(sign(a.entry_no - b.entry_no)))"
+    file_name = f"format_string('corpus-%05d.json', pmod(xxhash64(entry_no), {file_count}))"
+    in_order = "array_sort(collect_list(entry), (a, b) -> int(a.entry_no > b.entry_no) - int(a.entry_no < b.entry_no))"
     arrays = (
-        manuals.select(F.pmod(F.xxhash64("entry_no"), F.lit(file_count)).alias("file_no"), F.struct("*").alias("entry"))
-        .groupBy("file_no")
-        .agg(F.to_json(F.expr(in_order), {"ignoreNullFields": "false"}).alias("value"))
+        manuals.selectExpr(f"{file_name} AS file_name", "struct(*) AS entry")
+        .groupBy("file_name")
+        .agg(F.to_json(F.expr(in_order), {"ignoreNullFields": "false"}).alias("text"))
     )
-    Table(manuals.sparkSession, path).replace_files(arrays.select("value").write.option("maxRecordsPerFile", 1).text)
+    _write_files(arrays, path)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -43,35 +78,9 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return corpus.withColumn("entry_no", F.coalesce("entry_no", F.monotonically_increasing_id() + 1))
 
 
-def _stored_name(file_name: str) -> str:
-    """Percent-encode a name, so that it can neither leave its folder nor be taken for a hidden file."""
-    encoded = quote(file_name, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
-
-
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Write each `markdown` text as a UTF-8 file named `file_name`, replacing an earlier export.
-
-    Spark's writers choose their own file names and end every text with a line feed, so the tasks
-    write these files through Arrow. A retried task writes the same files again.
-    """
-    spark = documents.sparkSession
-
-    def write_into(folder: str) -> None:
-        files.create_file(spark, f"{folder}/_STARTED", b"")
-        uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
-
-        def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    with file_system.open_output_stream(f"{root}/{_stored_name(row['file_name'])}", compression=None) as file:
-                        file.write(row["markdown"].encode())
-                yield batch.select(["file_name"])
-
-        documents.select("file_name", "markdown").mapInArrow(write_batches, "file_name string").count()
-
-    Table(spark, path).replace_files(write_into)
+    """Write each `markdown` text, unchanged, to a file of its own that `read_document` finds by its id."""
+    _write_files(documents.selectExpr("file_name", "markdown AS text"), path)
 
 
 def read_document(spark: SparkSession, path: str, manual_id: str) -> str:
@@ -84,5 +93,6 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     documents = spark.read.load(_content_folders(spark, path), "binaryFile", pathGlobFilter="*.md")
     name = "substring_index(path, '/', -1)"
     return documents.selectExpr(
-        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name", "CAST(content AS string) AS markdown"
+        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS file_name",
+        "CAST(content AS string) AS markdown",
     )

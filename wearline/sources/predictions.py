@@ -17,9 +17,9 @@ _TYPES = {name: data_type for name, data_type in TABLES["predictions"].items() i
 _LAYOUT = CsvLayout(("dataset",), r"predictions_(?P<dataset>.+)\.csv", _TYPES, REQUIRED_COLUMNS)
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write one set of files per dataset, replacing that dataset's earlier run."""
-    _LAYOUT.write(predictions, path)
+def write_predictions(predictions: DataFrame, path: str, keep_other_sets: bool = False) -> None:
+    """Write one set of files per dataset, replacing the earlier run."""
+    _LAYOUT.write(predictions, path, keep_other_sets)
 
 
 def read_predictions(spark: SparkSession, path: str, datasets: Sequence[str] | None = None) -> DataFrame:

@@ -12,9 +12,10 @@ _TYPES = {"unit_nr": "bigint", CYCLE: "bigint", **CHANNEL_TYPES, "RUL": "bigint"
 _LAYOUT = CsvLayout(("dataset", "split"), r"(?P<split>[^_]+)_(?P<dataset>.+)_processed\.csv", _TYPES, tuple(_TYPES))
 
 
-def write_processed(labelled: DataFrame, path: str) -> None:
-    """Write the sets that occur in `labelled`. Other sets at the path stay as they are."""
-    _LAYOUT.write(labelled.selectExpr(*READING, *named_channels(), "rul AS RUL", "rul_capped AS RUL_capped"), path)
+def write_processed(labelled: DataFrame, path: str, keep_other_sets: bool = True) -> None:
+    """Write the sets that occur in `labelled`, replacing their earlier versions."""
+    rows = labelled.selectExpr(*READING, *named_channels(), "rul AS RUL", "rul_capped AS RUL_capped")
+    _LAYOUT.write(rows, path, keep_other_sets)
 
 
 def processed_sets(spark: SparkSession, path: str) -> list[tuple[str, str]]:

@@ -1,15 +1,20 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
 import functools
+import logging
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.sources.files import OwnFolders
 
+logger = logging.getLogger(__name__)
+
 _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -18,6 +23,18 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="wearline-")
 
 
+@functools.cache
+def _removed_at_exit(spark: SparkSession) -> OwnFolders:
+    folders = OwnFolders(spark)
+
+    @atexit.register
+    def remove_if_spark_is_reachable() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folders.remove_all()
+
+    return folders
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -29,6 +46,10 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/wearline"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the scratch folders made inside. Use up the DataFrames built there before that."""
@@ -43,13 +64,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path inside the shared folder."""
-    folders = _scope.get() or OwnFolders(spark)
-    return folders.new(f"{shared_folder(spark)}/wearline", purpose)
+    return (_scope.get() or OwnFolders(spark)).new(_scratch_root(spark), purpose)
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job writes: the requested folder, or a scratch folder if only its return value is wanted."""
-    return requested or scratch_folder(spark, "output")
+    folder = requested or scratch_folder(spark, "output")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,7 +79,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets several branches share one evaluation, and shows the planner the
     true size, so that it broadcasts the result exactly when that is below the session's limit.
+    The copy is removed when the enclosing `scratch_scope` ends, or else when the process does.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = (_scope.get() or _removed_at_exit(spark)).new(_scratch_root(spark), "stage")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

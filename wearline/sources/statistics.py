@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import usable_scale
-from wearline.operators.bounded import MAX_MODELS, collect_at_most
 from wearline.operators.normalization import Normalization, normalization_table
+from wearline.scaling.bounded import MAX_MODELS, collect_at_most
 from wearline.schema import SENSORS, require_columns
 from wearline.sources.store import Table
 
@@ -36,5 +36,7 @@ def load_sensor_statistics(spark: SparkSession, path: str) -> DataFrame:
         .first()
     )
     if broken:
-        raise ValueError(f"{path}: regime {broken.operating_regime} of {broken.dataset} needs sensors 1 to {len(SENSORS)}, once each")
+        raise ValueError(
+            f"{path}: regime {broken.operating_regime} of {broken.dataset} needs sensors 1 to {len(SENSORS)}, once each"
+        )
     return statistics.withColumn("std", usable_scale(F.col("std"))).select(*_SENSOR_COLUMNS)

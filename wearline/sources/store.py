@@ -12,10 +12,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearline.operators.versions import keep_newest
+from wearline.scaling.versions import keep_newest
 from wearline.sources import files
 
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"'}, "json": {"ignoreNullFields": "false"}}
@@ -115,6 +114,8 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         commit = self._commit
+        if commit.schema is None:
+            raise ValueError(f"{self.path} holds plain files, not rows; they are in {self.folders[0]}")
         schema = StructType.fromJson(commit.schema).add("commit", "string")
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -122,11 +123,16 @@ class Table:
         scan = self.spark.read.load(self._absolute(folders), commit.file_format, schema, basePath=self.path, **options)
         # Partition columns are never null here, but Spark reads an empty text back as null.
         return scan.selectExpr(
-            *[f"coalesce({name}, '') AS {name}" if name in commit.partition_by else f"`{name}`" for name in schema.names]
+            *[
+                f"coalesce({name}, '') AS {name}" if name in commit.partition_by else f"`{name}`"
+                for name in schema.names
+            ]
         )
 
     def _write(self, rows: DataFrame) -> str:
-        writer = rows.write.format(self._layout.file_format).options(**_FORMAT_OPTIONS.get(self._layout.file_format, {}))
+        writer = rows.write.format(self._layout.file_format).options(
+            **_FORMAT_OPTIONS.get(self._layout.file_format, {})
+        )
         return self._fill_folder(writer.partitionBy(*self._layout.partition_by).save)
 
     def _fill_folder(self, write: Callable[[str], None]) -> str:
@@ -147,7 +153,9 @@ class Table:
             folders=folders,
             batch_id=previous.batch_id if batch_id is None else batch_id,
         )
-        files.create_file(self.spark, f"{self.path}/_commits/{commit.number:09d}.json", json.dumps(asdict(commit)).encode())
+        files.create_file(
+            self.spark, f"{self.path}/_commits/{commit.number:09d}.json", json.dumps(asdict(commit)).encode()
+        )
         self._commit = commit
         self._superseded.append(set(previous.folders) - set(folders))
         if len(self._superseded) > _GRACE_COMMITS:
@@ -172,7 +180,12 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], version: str = "commit", partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: str = "commit",
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, partition_by=partition_by)
         self._layout = replace(self._layout, key=list(key), version=version)

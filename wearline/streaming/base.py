@@ -51,7 +51,9 @@ class StreamJob(ABC):
 
     def no_rows(self) -> DataFrame:
         """An empty batch, from which a job derives the columns of tables that it has not written yet."""
-        return self.spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in TABLES[self.source].items()])
+        return self.spark.range(0).selectExpr(
+            *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in TABLES[self.source].items()]
+        )
 
     def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -22,7 +22,9 @@ class WorkOrderIntake(StreamJob):
     def result(self) -> DataFrame:
         """The orders that requests have created."""
         created = self.book.orders.read().where("call_id IS NOT NULL")
-        return created.select("call_id", "id", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at")
+        return created.select(
+            "call_id", "id", "engine_id", "priority", "description", "failure_mode_id", "status", "created_at"
+        )
 
 
 class SpareStock(StreamJob):

@@ -10,15 +10,17 @@ from wearline.operators.readings import clean, in_service, incomplete_rows
 from wearline.operators.requests import DEFAULT_CYCLES
 from wearline.operators.scoring import score_latest
 from wearline.operators.triage import assess, diagnose_flagged
-from wearline.operators.versions import keep_newest
 from wearline.plans.inputs import serving_models
+from wearline.scaling.versions import keep_newest
 from wearline.schema import CYCLE, READING, SERVICE_ENGINE
 from wearline.sources.scratch import materialize
 from wearline.sources.store import KeyedTable, Table
 from wearline.streaming.base import StreamJob
 
 _SERVICE_READING = (*SERVICE_ENGINE, CYCLE)
-_DECISION = (*SERVICE_ENGINE, "latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis")
+_DECISION = (
+    *SERVICE_ENGINE, "latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis"
+)
 
 
 class TelemetryMerge(StreamJob):
@@ -54,7 +56,9 @@ class LatestReadings(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per kept reading, with its `recency`."""
-        return _unpacked(self.latest.read() if self.latest.exists else _packed(_service_readings(self.no_rows()), self.count))
+        return _unpacked(
+            self.latest.read() if self.latest.exists else _packed(_service_readings(self.no_rows()), self.count)
+        )
 
 
 class FleetTriage(StreamJob):
@@ -67,7 +71,12 @@ class FleetTriage(StreamJob):
     source = "telemetry"
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        data_dir: str,
+        threshold: float = ALERT_THRESHOLD,
+        model_dir: str | None = None,
     ):
         super().__init__(spark, output_dir)
         self.threshold = threshold
@@ -88,7 +97,9 @@ class FleetTriage(StreamJob):
             scores = materialize(score_latest(_unpacked(latest).drop("recency"), self.models))
             flagged = scores.where(F.col("predicted_rul") < self.threshold).select(*SERVICE_ENGINE)
             assessed = diagnose_flagged(scores, self._histories_of(flagged, changes), self.threshold)
-            self.decisions.merge(assessed.select(*_DECISION, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
+            self.decisions.merge(
+                assessed.select(*_DECISION, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id
+            )
         self.latest.merge(latest)
         # The history comes last, so that a repeated batch finds the same changes.
         self.history.merge(changes, batch_id)
