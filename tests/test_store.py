@@ -45,6 +45,16 @@ def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     assert_same_rows(Table(spark, str(tmp_path)).read().collect(), [("007", 1), ("", 1), ("a/b", 2), ("c", 2)])
 
 
+def test_a_folder_is_kept_as_long_as_any_of_its_partitions_is_current(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearline.sources.store._GRACE_COMMITS", 0)
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    table.replace(rows(spark, ("kept", 1), ("changing", 1)))
+    for version in (2, 3):
+        table.replace_partitions(rows(spark, ("changing", version)))
+    assert_same_rows(table.read().collect(), [("kept", 1), ("changing", 3)])
+    assert len(list(tmp_path.glob("commit=*"))) == 2
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         Table(spark, str(tmp_path)).append(rows(spark, ("a", batch_id)), batch_id)

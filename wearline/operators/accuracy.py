@@ -17,7 +17,7 @@ REQUIRED_COLUMNS = ("unit_number", "cycle", "predicted_rul", "actual_rul")
 ERROR_QUANTILES = {"error_p05": 0.05, "error_p50": 0.5, "error_p95": 0.95}
 # An engine's final window is its highest cycle; if that was written twice, the later row.
 _FINAL_ORDER = "struct(cycle, row_no)"
-_BINS_PER_SLICE = 65_536
+_BINS_PER_SLICE = 8192
 
 
 def with_error(predictions: DataFrame) -> DataFrame:

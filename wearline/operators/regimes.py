@@ -23,19 +23,21 @@ from wearline.operators.normalization import (
     squared_distances,
 )
 from wearline.operators.readings import named_channels
-from wearline.scaling.bounded import MAX_MODELS, collect_at_most, local_table
+from wearline.scaling.bounded import MAX_MODELS, collect_at_most, local_table, spread_over_cores
 from wearline.scaling.partial_sums import SumByKey, repeated_sums
 from wearline.schema import SEED, SENSORS, SETTINGS
 from wearline.sources.scratch import materialize
 
 REGIMES = 6
 STARTS = 20
-# A start has converged once no center would move further than this, in standardized units.
-TOLERANCE = 0.02
+# A start has converged once no center would move further than this, in standardized units, and
+# moving them would lower the cost by less than this share.
+_MAX_MOVE, _MAX_GAIN = 0.02, 0.001
 _MAX_ITERATIONS = 300
 # Distinct settings per dataset from which starting centers are drawn. Iterations use all readings.
 _SEEDING_POINTS = 1000
 _POINTS_PER_STEP = 512
+_DECIMALS = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,7 +68,7 @@ def fit_regimes(
     samples = _seeding_samples(points, scalings, seed)
     moving = {dataset: _starting_centers(*sample, regimes, starts, seed) for dataset, sample in samples.items()}
     converged = defaultdict(list)
-    with repeated_sums(points, len(moving) * starts * regimes * 5) as sum_by_key:
+    with repeated_sums(spread_over_cores(points), len(moving) * starts * regimes * 5) as sum_by_key:
         for iteration in range(1, _MAX_ITERATIONS + 1):
             if not moving:
                 break
@@ -75,11 +77,9 @@ def fit_regimes(
                 scaling = scalings[dataset]
                 for centers, total in zip(moving[dataset], totals):
                     means, counts = _means(centers, total), total[:, 0]
-                    settled = counts.all() and np.linalg.norm(means - centers, axis=1).max() <= TOLERANCE
-                    if settled or iteration == _MAX_ITERATIONS:
-                        converged[dataset].append(
-                            Regimes(scaling.op_mean, scaling.op_std, centers, counts, total[:, 1])
-                        )
+                    if _has_converged(centers, total) or iteration == _MAX_ITERATIONS:
+                        found = Regimes(scaling.op_mean, scaling.op_std, centers, counts, costs=total[:, 1])
+                        converged[dataset].append(found)
                     else:
                         still_moving[dataset].append(_ascending(_revive_empty(means, counts, samples[dataset][0])))
             moving = {dataset: np.array(centers) for dataset, centers in still_moving.items()}
@@ -195,9 +195,15 @@ def _means(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.divide(totals[..., 2:], weights, out=centers.copy(), where=weights > 0)
 
 
+def _has_converged(centers: np.ndarray, totals: np.ndarray) -> bool:
+    counts, cost = totals[:, 0], totals[:, 1].sum()
+    moves = np.linalg.norm(_means(centers, totals) - centers, axis=1).round(_DECIMALS - 1)
+    return counts.all() and moves.max() <= _MAX_MOVE and counts @ moves**2 <= _MAX_GAIN * cost
+
+
 def _ascending(centers: np.ndarray) -> np.ndarray:
     """Sort by coordinates, rounded so that summation noise cannot decide between equal ones."""
-    centers = centers.round(10)
+    centers = centers.round(_DECIMALS)
     return centers[np.lexsort(centers.T[::-1])]
 
 
@@ -251,7 +257,7 @@ def _seeding_samples(
 def _starting_centers(points: np.ndarray, weights: np.ndarray, regimes: int, starts: int, seed: int) -> np.ndarray:
     """Draw k-means++ centers from the sample and settle them on it, which saves passes over the table."""
     random = np.random.default_rng(seed)
-    centers = np.empty((starts, min(regimes, len(np.unique(points.round(10), axis=0))), len(SETTINGS)))
+    centers = np.empty((starts, min(regimes, len(np.unique(points.round(_DECIMALS), axis=0))), len(SETTINGS)))
     for start in centers:
         for index in range(len(start)):
             chances = weights * squared_distances(points, start[:index]).min(axis=0) if index else weights

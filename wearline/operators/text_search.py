@@ -43,17 +43,10 @@ def search_by_words(
     identified, queries = top_matches.identify_queries(searches, "query_text")
     count = manuals.count()
     in_documents = materialize(word_counts(manuals.select("entry_no", doc_text()), ["entry_no"], "doc_text"))
-    own_cell = f"int(pmod(xxhash64(word), {top_matches.MAX_CELLS}))"
-    vocabulary = materialize(
-        in_documents.groupBy("word")
-        .agg(
-            F.expr(f"ln({count + 1} / (count(*) + 1)) AS rarity"),
-            F.expr(f"IF(count(*) * {_SELECTIVITY} <= {count}, {own_cell}, {_ALL_DOCUMENTS}) AS cell"),
-        )
-        .where("rarity > 0")
-    )
+    in_queries = word_counts(queries, _QUERY, "query_text")
+    vocabulary = materialize(_vocabulary(in_documents, in_queries, count))
     entries = _weight_vectors(in_documents, ["entry_no"], vocabulary)
-    asked = materialize(_weight_vectors(word_counts(queries, _QUERY, "query_text"), _QUERY, vocabulary))
+    asked = materialize(_weight_vectors(in_queries, _QUERY, vocabulary))
     grid = top_matches.Grid(asked.count(), count)
     if grid.is_small:
         matches = top_matches.best_of_all(asked, entries, grid, _inverted_index, above=0.0)
@@ -62,15 +55,31 @@ def search_by_words(
     return top_matches.answer_searches(identified, top_matches.rank_matches(matches), asker, keep)
 
 
+def _vocabulary(in_documents: DataFrame, in_queries: DataFrame, documents: int) -> DataFrame:
+    """Per word that is in some documents but not in all: its `rarity` and, if a query has it, its `cell`."""
+    own_cell = f"int(pmod(xxhash64(word), {top_matches.MAX_CELLS}))"
+    cell = f"IF(frequency * {_SELECTIVITY} <= {documents}, {own_cell}, {_ALL_DOCUMENTS})"
+    return (
+        in_documents.selectExpr("word", "false AS asked")
+        .unionByName(in_queries.selectExpr("word", "true AS asked"))
+        .groupBy("word")
+        .agg(F.expr("count_if(NOT asked) AS frequency"), F.expr("any(asked) AS asked"))
+        .where(f"frequency > 0 AND frequency < {documents}")
+        .selectExpr("word", f"ln({documents + 1} / (frequency + 1)) AS rarity", f"IF(asked, {cell}, NULL) AS cell")
+    )
+
+
 def _weight_vectors(counts: DataFrame, key: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """Per text, its weighted `terms` and their `length`. Texts with no weight at all are left out."""
+    """Per text, the `length` of its whole vector and the weighted `terms` that any query has, if there are some."""
     return (
         lookup_stored(counts, vocabulary, ["word"], spread_by=key, how="inner")
         .withColumn("weight", F.expr("occurrences * rarity"))
         .groupBy(*key)
         .agg(
-            F.expr("collect_list(struct(weight, word, cell)) AS terms"), F.expr("sqrt(sum(weight * weight)) AS length")
+            F.expr("collect_list(struct(weight, word, cell)) FILTER (WHERE cell IS NOT NULL) AS terms"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
         )
+        .where("size(terms) > 0")
     )
 
 

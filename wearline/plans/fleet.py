@@ -14,6 +14,7 @@ from wearline.operators.readings import in_service
 from wearline.operators.scoring import score_latest
 from wearline.plans.inputs import load_readings, serving_models
 from wearline.plans.reporting import log_table
+from wearline.scaling.bounded import spread_over_cores
 from wearline.schema import SERVICE_ENGINE
 from wearline.sources.scratch import materialize, output_folder
 from wearline.sources.store import Table
@@ -140,5 +141,6 @@ def latest_readings_requests(spark: SparkSession, data_dir: str, output_dir: str
     """Answer the calls for an engine's most recent cycles. Each answer is also written to `answers` as JSON."""
     readings = in_service(load_readings(spark, data_dir))
     answers = materialize(requests.answer_latest_readings(load_table(spark, data_dir, "tool_calls"), readings))
-    Table(spark, f"{output_folder(spark, output_dir)}/answers", "json").replace(requests.reading_documents(answers))
+    documents = requests.reading_documents(spread_over_cores(answers))
+    Table(spark, f"{output_folder(spark, output_dir)}/answers", "json").replace(documents)
     return answers

@@ -25,8 +25,8 @@ def slice_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str])
 
 
 def slice_by_counter(rows: DataFrame, counter: str) -> DataFrame:
-    """Add slices of at most 65,536 rows for a counter, such as a line number, that is unique in its group."""
-    return rows.withColumn(SLICE, F.shiftright(counter, 16))
+    """Add slices of at most 8,192 rows for a counter, such as a line number, that is unique in its group."""
+    return rows.withColumn(SLICE, F.shiftright(counter, 13))
 
 
 def number_rows(sliced: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

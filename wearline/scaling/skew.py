@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearline.scaling.bounded import is_small
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 # Bounds the broadcast. A key outside the most frequent thousand has under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
 

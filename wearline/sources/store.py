@@ -8,7 +8,7 @@ leaves the old content, never a mix, and replacing a table deletes nothing from
 import json
 import re
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +157,7 @@ class Table:
             self.spark, f"{self.path}/_commits/{commit.number:09d}.json", json.dumps(asdict(commit)).encode()
         )
         self._commit = commit
-        self._superseded.append(set(previous.folders) - set(folders))
+        self._superseded.append(_commit_folders(previous.folders) - _commit_folders(folders))
         if len(self._superseded) > _GRACE_COMMITS:
             for folder in self._absolute(self._superseded.popleft()):
                 self._own.remove(folder)
@@ -168,7 +168,7 @@ class Table:
             return _Commit()
         return _Commit(**json.loads(files.read_bytes(self.spark, f"{self.path}/_commits/{names[-1]}")))
 
-    def _absolute(self, folders) -> list[str]:
+    def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
 
 
@@ -203,6 +203,11 @@ class KeyedTable(Table):
         return self._scan(self._commit.folders)
 
 
+def _commit_folders(folders: Sequence[str]) -> set[str]:
+    """The commit folders that are listed, whole or through any of their partitions."""
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def partition_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: Sequence[str]) -> list[str]:
     """Descend from folders, given relative to `root`, to their `column=value` subfolders."""
     for column in columns:
