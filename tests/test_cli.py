@@ -31,12 +31,18 @@ def test_options_follow_the_job():
 
 
 def test_a_batch_job_saves_its_result(spark, tmp_path, awkward_dir, capsys):
-    main(["fleet-risk-report", "--data-dir", awkward_dir, "--threshold", "1e6", "--save-result", str(tmp_path)])
+    folders = ["--data-dir", awkward_dir, "--output-dir", f"{tmp_path}/output", "--save-result", str(tmp_path)]
+    main(["fleet-risk-report", *folders, "--threshold", "1e6"])
     assert Table(spark, str(tmp_path)).read().where("fleet_high_risk = fleet_engines").count() == 12
     main(["read-table", "--path", str(tmp_path)])
     assert "risk_band" in capsys.readouterr().out
 
 
+def test_a_mistyped_model_folder_is_an_error(spark, awkward_dir):
+    with pytest.raises(FileNotFoundError, match="no model has been published"):
+        main(["fleet-scoring", "--data-dir", awkward_dir, "--model-dir", f"{awkward_dir}/mistyped"])
+
+
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "rows.parquet", "telemetry", history("FD001", "test", 1, range(9)))
     main(["stream-latest-readings", "--source-dir", f"{tmp_path}/inbox", "--output-dir", str(tmp_path), "--count", "4"])

@@ -1,0 +1,48 @@
+"""The chain of commands that the README shows: from text files to decisions."""
+
+import json
+
+from tests.support import history
+from wearline.cli import main
+from wearline.plans import accuracy, experiments
+from wearline.schema import CHANNELS
+from wearline.sources.store import Table
+
+
+def write_lines(path, rows):
+    columns = ("unit_nr", "time_in_cycles", *CHANNELS)
+    path.write_text("".join(" ".join(str(row[name]) for name in columns) + "  \n" for row in rows))
+
+
+def test_a_worn_engine_is_found_in_delivered_text(spark, tmp_path):
+    raw, data = tmp_path / "raw", tmp_path / "data"
+    raw.mkdir()
+    write_lines(
+        raw / "train_FD001.txt", [row for unit in range(1, 7) for row in history("FD001", "train", unit, range(200))]
+    )
+    write_lines(
+        raw / "test_FD001.txt", history("FD001", "test", 1, range(60), 120) + history("FD001", "test", 2, range(90), 7)
+    )
+    (raw / "RUL_FD001.txt").write_text("120 \n7 \n")
+    # A manual made up for this test.
+    (raw / "corpus.json").write_text(json.dumps([{"id": "GEN-1", "title": "Turbofan maintenance"}, {"id": "OTHER"}]))
+
+    in_place = f"--data-dir {data} --output-dir {data}"
+    for command in (
+        f"import-deliveries --input-dir {raw} --output-dir {data}",
+        f"import-corpus --corpus-dir {raw}/corpus.json --output-dir {data}",
+        f"train-rul-model {in_place} --epochs 10",
+        f"batch-inference {in_place} --model-dir {data}",
+        f"summarize-prediction-files --predictions-dir {data}/predictions --output-path {data}/summary",
+        f"fleet-triage {in_place} --model-dir {data}",
+    ):
+        main(command.split())
+
+    healthy, worn = Table(spark, f"{data}/decisions").read().orderBy("unit_nr").collect()
+    assert healthy.decision.startswith("Engine 1 (FD001) is healthy.")
+    assert (worn.unit_nr, worn.priority, worn.manual_ids) == (2, "HIGH", ["GEN-1"])
+    summary = Table(spark, f"{data}/summary").read().first()
+    assert summary.windows == 5 + 35 == sum(
+        row.windows for row in accuracy.error_quantile_bands(spark, str(data)).collect()
+    )
+    assert abs(experiments.best_run_per_dataset(spark, str(data)).first().test_mae - summary.window_mae) < 1e-3

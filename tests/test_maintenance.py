@@ -25,7 +25,7 @@ def test_ids_start_at_one_in_an_empty_table(spark, tmp_path, awkward_dir):
 def test_a_second_dispatch_adds_nothing(spark, tmp_path, awkward_dir):
     created = maintenance.dispatch_work_orders(spark, awkward_dir, str(tmp_path)).count()
     assert maintenance.dispatch_work_orders(spark, awkward_dir, str(tmp_path)).count() == 0 < created
-    orders = Table(spark, f"{tmp_path}/orders").read().drop("call_id")
+    orders = Table(spark, f"{tmp_path}/work_orders").read().drop("call_id")
     assert orders.count() == 4 + created
     assert_same_rows(orders.where("id <= 70").collect(), load_table(spark, awkward_dir, "work_orders").collect())
 

@@ -154,7 +154,7 @@ def test_intake_gives_each_request_one_order_and_consecutive_ids(data_dir, repla
     feed, orders = replay(WorkOrderIntake, data_dir)
     expected = run_sql(data_dir, sql.statement("create_work_orders")).filter("call_id IS NOT NULL")
     assert_same_rows(orders.drop("id").collect(), expected.select(", ".join(orders.drop("id").columns)).fetchall())
-    assert sorted(row.id for row in feed.table("orders").read().collect()) == [3, 4, 9, 70, 71, 72, 73]
+    assert sorted(row.id for row in feed.table("work_orders").read().collect()) == [3, 4, 9, 70, 71, 72, 73]
     assert feed.table("rejected_calls").read().count() == 1
 
 

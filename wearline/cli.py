@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.models.networks import NETWORKS
 from wearline.models.neural import TrainingSettings
 from wearline.plans import (
     accuracy,
@@ -54,6 +55,17 @@ _PLANS = (
 _STREAMS = (
     RawIngest, TelemetryMerge, LatestReadings, FleetTriage, JobHealth, SchedulerLastRun, WorkOrderIntake, SpareStock
 )
+_HINTS = {
+    "data_dir": "folder with the input tables",
+    "output_dir": "folder to write to",
+    "storage_dir": "folder with the processed sets, the models and the run log",
+    "model_dir": "serve the models that training has published in this folder instead of the checkpoints table",
+    "datasets": "limit the job to these datasets",
+    "threshold": "flag engines with fewer remaining cycles than this",
+    "run_time": "ISO time of the run, UTC unless it names a zone; repeat it to retry",
+    "architecture": " or ".join(NETWORKS),
+    "lr": "initial learning rate; by default one that suits the architecture",
+}
 _TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
 
 
@@ -95,8 +107,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
         kind = typing.get_args(kind)[0]
     if kind is datetime:
         kind, default = _utc_time, "now"
-    required = default is inspect.Parameter.empty
-    hint = None if required or default is None else "default: %(default)s"
+    # Without a folder of its own, a job's output would be removed with the scratch data.
+    required = default is inspect.Parameter.empty or name in ("output_dir", "storage_dir")
+    hint = _HINTS.get(name, "") + ("" if required or default is None else " (default: %(default)s)")
     parser.add_argument(
         f"--{name.replace('_', '-')}",
         type=kind,

@@ -80,4 +80,6 @@ def latest_models(spark: SparkSession, storage_dir: str) -> list[NeuralModel]:
         newest = next((path for path in paths if is_published(spark, storage_dir, path)), None)
         if newest:
             models.append(load(spark, storage_dir, newest))
+    if not models:
+        raise FileNotFoundError(f"no model has been published in {storage_dir}")
     return models

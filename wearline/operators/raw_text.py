@@ -17,6 +17,7 @@ from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE
 # Units count from 1 in every delivery, so the drop is part of an engine's name.
 DELIVERED_ENGINE = ("drop_id", *ENGINE)
 FILE = ("drop_id", "dataset", "source")
+UNITS_PER_DROP = 1_000_000_000
 
 _FIELDS = 2 + len(CHANNELS)
 # Possessive quantifiers keep matching linear on very long lines. Classes are ASCII only.
@@ -103,6 +104,13 @@ def parse_sidecar_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def with_fleet_units(rows: DataFrame) -> DataFrame:
+    """Fold the drop into the unit number, so that it is unique across deliveries. Drop 0 keeps its numbers."""
+    too_many = f"raise_error('a delivery can hold at most {UNITS_PER_DROP - 1} units')"
+    unit = f"IF(unit_nr < {UNITS_PER_DROP}, drop_id * {UNITS_PER_DROP} + unit_nr, {too_many})"
+    return rows.withColumn("unit_nr", F.expr(unit)).drop("drop_id")
+
+
 def audit_deliveries(parsed: DataFrame, sidecar: DataFrame) -> DataFrame:
     """Per drop and dataset: missing files, rejected lines, and how test engines and labels match up."""
     rows = parsed.select(*FILE, "status", "unit_nr").unionByName(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.operators import accuracy
 from wearline.plans.reporting import log_table
 from wearline.schema import NoDataError
+from wearline.sources import files
 from wearline.sources.predictions import read_predictions, write_summary
 from wearline.sources.scratch import materialize
 from wearline.sources.tables import load_table
@@ -30,6 +31,9 @@ def summarize_prediction_files(
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that inference has written to the folder or, if there are none, its predictions table."""
+    if files.exists(spark, f"{data_dir}/predictions"):
+        return accuracy.usable_predictions(read_predictions(spark, f"{data_dir}/predictions"))
     return accuracy.usable_predictions(load_table(spark, data_dir, "predictions"))
 
 

@@ -1,5 +1,7 @@
 """Jobs on the text files that test sites deliver."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.vectors import array_of
@@ -9,9 +11,9 @@ from wearline.operators.labels import label_readings
 from wearline.operators.raw_text import DELIVERED_ENGINE, FILE
 from wearline.operators.readings import named_channels
 from wearline.operators.scoring import score_windows
-from wearline.plans.inputs import serving_models
+from wearline.plans.inputs import DEFAULT_RUN_TIME, serving_models
 from wearline.plans.reporting import log_table
-from wearline.schema import CHANNELS, CYCLE, SEED
+from wearline.schema import CHANNELS, CYCLE, READING, SEED, TABLES
 from wearline.sources.deliveries import read_deliveries
 from wearline.sources.predictions import write_predictions, write_summary
 from wearline.sources.scratch import materialize, output_folder
@@ -43,11 +45,7 @@ def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str,
     rejected lines with their file and reason. Each replaces its earlier version in one step.
     """
     lines = read_deliveries(spark, input_dir)
-    parsed = raw_text.parse_sensor_lines(lines)
-    parsed = materialize(parsed.selectExpr("* EXCEPT (line_text)", "IF(status = 'ok', NULL, line_text) AS line_text"))
-    Table(spark, f"{output_dir}/quarantine").replace(raw_text.rejected_lines(parsed))
-
-    readings = raw_text.delivered_readings(parsed)
+    readings = _accepted_readings(lines, output_dir)
     blocks = blocks_with_roles(readings, DELIVERED_ENGINE, seed)
     labelled = label_readings(readings, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE, blocks)
     processed = Table(spark, f"{output_dir}/processed", partition_by=["dataset", "split"]).replace(
@@ -67,6 +65,33 @@ def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str,
     return processed.select(*FILE, "unit_nr", CYCLE, "split", array_of(CHANNELS).alias("channels"), "rul", "rul_capped")
 
 
+def import_deliveries(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Turn a folder of deliveries into the tables `telemetry` and `rul_sidecar`, on which all other jobs can run.
+
+    Rejected lines go to `quarantine`. Returns the telemetry, received at `run_time`.
+    """
+    lines = read_deliveries(spark, input_dir)
+    sidecar = raw_text.with_fleet_units(raw_text.parse_sidecar_lines(lines))
+    Table(spark, f"{output_dir}/rul_sidecar").replace(sidecar.select(*TABLES["rul_sidecar"]))
+    telemetry = raw_text.with_fleet_units(_accepted_readings(lines, output_dir)).selectExpr(
+        "monotonically_increasing_id() AS reading_id",
+        f"TIMESTAMP_NTZ '{run_time.isoformat()}' AS received_at",
+        *READING,
+        *named_channels(),
+    )
+    return Table(spark, f"{output_dir}/telemetry", partition_by=["dataset", "split"]).replace(telemetry)
+
+
+def _accepted_readings(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Parse the sensor lines once, quarantine the rejected ones and return the readings among the others."""
+    parsed = raw_text.parse_sensor_lines(lines)
+    parsed = materialize(parsed.selectExpr("* EXCEPT (line_text)", "IF(status = 'ok', NULL, line_text) AS line_text"))
+    Table(lines.sparkSession, f"{output_dir}/quarantine").replace(raw_text.rejected_lines(parsed))
+    return raw_text.delivered_readings(parsed)
+
+
 def score_raw_drops(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -18,10 +18,10 @@ from wearline.sources.tables import load_table
 
 
 class OrderBook:
-    """The stored table `orders`, created from `existing` if absent, and the quarantine `rejected_calls`."""
+    """The stored table `work_orders`, created from `existing` if absent, and the quarantine `rejected_calls`."""
 
     def __init__(self, folder: str, existing: DataFrame):
-        self.orders = Table(existing.sparkSession, f"{folder}/orders")
+        self.orders = Table(existing.sparkSession, f"{folder}/work_orders")
         self.rejected_calls = KeyedTable(existing.sparkSession, f"{folder}/rejected_calls", ["call_id"])
         if not self.orders.exists:
             self.orders.replace(work_orders.as_stored(existing))
@@ -39,10 +39,10 @@ class OrderBook:
 
 
 class Stockroom:
-    """The stored table `inventory`, created from `existing` if absent, and the quarantine `rejected_loads`."""
+    """The stored table `spare_stock`, created from `existing` if absent, and the quarantine `rejected_loads`."""
 
     def __init__(self, folder: str, existing: DataFrame):
-        self.inventory = KeyedTable(existing.sparkSession, f"{folder}/inventory", ["part_id"], inventory.LOAD_ORDER)
+        self.inventory = KeyedTable(existing.sparkSession, f"{folder}/spare_stock", ["part_id"], inventory.LOAD_ORDER)
         self.rejected_loads = KeyedTable(existing.sparkSession, f"{folder}/rejected_loads", ["load_id"])
         if not self.inventory.exists:
             self.inventory.replace(inventory.opening_stock(existing).select("*", inventory.stock_status()))

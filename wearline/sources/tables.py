@@ -1,4 +1,7 @@
-"""The input tables: one Parquet file or folder `<name>.parquet` each, inside a data folder."""
+"""The input tables of a data folder.
+
+Each is a Parquet file or folder `<name>.parquet`, unless a job has stored a table `<name>` there.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.schema import TABLES, ddl, require_columns
+from wearline.sources.store import Table
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """Read a table, check its columns and, if `datasets` is given, keep only their rows."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = Table(spark, f"{data_dir}/{name}")
+    table = stored.read() if stored.exists else spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(table.columns, TABLES[name], f"table {name}")
     return table if datasets is None else table.where(F.col("dataset").isin(list(datasets)))
 

@@ -8,7 +8,7 @@ from wearline.streaming.base import StreamJob
 
 
 class WorkOrderIntake(StreamJob):
-    """Create exactly one order per request, however often it is retried. `orders` starts as `work_orders`."""
+    """Create exactly one order per request, however often it is retried. Orders are added to `work_orders`."""
 
     source = "tool_calls"
 
@@ -28,7 +28,7 @@ class WorkOrderIntake(StreamJob):
 
 
 class SpareStock(StreamJob):
-    """Keep the `inventory` and its low-stock status current. It starts as `spare_stock`."""
+    """Keep `spare_stock` and its low-stock status current, starting from the data folder's inventory."""
 
     source = "spare_loads"
 
