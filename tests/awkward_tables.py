@@ -5,8 +5,8 @@ from datetime import UTC, datetime, timedelta
 
 import numpy as np
 
-from tests.support import START, checkpoint, history, reading
-from wearline.schema import CHANNELS, TABLES
+from tests.support import START, TABLES, checkpoint, history, reading
+from wearline.schema import CHANNELS
 
 NAN, INF = math.nan, math.inf
 # This local time does not exist in the test session's time zone.

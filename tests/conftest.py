@@ -1,17 +1,28 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.support import start_session, write_tables
-from wearline.sources.scratch import scratch_scope
+from tests.support import write_tables
+from wearline.__main__ import SPARK_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session()
-    with scratch_scope(session):
-        yield session
+    """A session whose time zone has a daylight-saving gap inside the data, and whose Arrow batches are tiny."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SPARK_SETTINGS)
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 @pytest.fixture(scope="session")

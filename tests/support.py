@@ -13,9 +13,38 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.scaling.bounded import local_table
-from wearline.schema import CHANNELS, SENSORS, TABLES, ddl
-from wearline.session import build_session
+from wearline import schema
+from wearline.schema import CHANNELS, SENSORS
+from wearline.sources.storage import finished_versions
+
+SCHEMAS = {
+    "telemetry": schema.TELEMETRY_SCHEMA,
+    "rul_sidecar": "unit_nr bigint, dataset string, rul int",
+    "raw_lines": schema.RAW_LINES_SCHEMA,
+    "checkpoints": (
+        "file_path string, dataset string, run_tag string, val_mae double, val_rmse double, context_length int, "
+        "n_regimes int, op_mean array<double>, op_std array<double>, regime_centers array<array<double>>, "
+        "sensor_means array<array<double>>, sensor_stds array<array<double>>, weights array<array<double>>, bias double"
+    ),
+    "predictions": (
+        "row_no bigint, dataset string, unit_number bigint, cycle bigint, operating_regime int, "
+        "predicted_rul double, actual_rul double"
+    ),
+    "run_log": (
+        "entry_id bigint, logged_at timestamp_ntz, run_id bigint, dataset string, entry_name string, step int, "
+        "entry_value double"
+    ),
+    "manuals": schema.MANUALS_SCHEMA,
+    "tool_calls": schema.TOOL_CALLS_SCHEMA,
+    "work_orders": (
+        "id bigint, engine_id bigint, priority string, description string, status string, created_at string, "
+        "failure_mode_id string"
+    ),
+    "spare_stock": "part_id string, part_name string, quantity int, min_stock int",
+    "spare_loads": schema.SPARE_LOADS_SCHEMA,
+    "monitor_points": schema.MONITOR_POINTS_SCHEMA,
+}
+TABLES = {name: dict(column.split() for column in columns.split(", ")) for name, columns in SCHEMAS.items()}
 
 START = datetime(2025, 3, 3)
 CONDITIONS = np.array([[0.0, 0.1, 100.0], [20.0, 0.7, 60.0], [42.0, 0.8, 80.0]])
@@ -31,22 +60,6 @@ _ARROW_TYPES = {
 _reading_ids = itertools.count(1)
 
 
-def start_session() -> SparkSession:
-    """A session whose time zone has a daylight-saving gap inside the data, and whose Arrow batches are tiny."""
-    spark = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the shared session for a while."""
@@ -67,11 +80,16 @@ def _arrow_type(name: str) -> pa.DataType:
     return pa.list_(_arrow_type(name[len("array<") : -1])) if name.startswith("array<") else _ARROW_TYPES[name]
 
 
+def arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
+    """Rows of an input table with its column types; columns that a row leaves out are null."""
+    types = pa.schema([(name, _arrow_type(kind)) for name, kind in TABLES[table].items()])
+    return pa.Table.from_pylist(list(rows), types)
+
+
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
-    """Write rows of an input table to one Parquet file; columns that a row leaves out are null."""
-    schema = pa.schema([(name, _arrow_type(kind)) for name, kind in TABLES[table].items()])
+    """Write rows of an input table to one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
@@ -81,9 +99,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
-    """Rows of an input table as a DataFrame."""
-    return local_table(spark, [[row.get(name) for name in TABLES[table]] for row in rows], ddl(TABLES[table]))
+def all_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every row that the finished versions of a stored table hold."""
+    return spark.read.option("basePath", table_dir).parquet(*finished_versions(spark, table_dir)).drop("version")
 
 
 def reading(dataset: str, split: str, unit: int | None, cycle: int | None, value: float = 1.0, **others) -> dict:

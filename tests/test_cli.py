@@ -1,12 +1,17 @@
-"""The command line."""
+"""The command line, and the chain of commands that the README shows."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import history, write_rows
-from wearline.cli import build_parser, commands, main
-from wearline.sources.store import Table
+from wearline.__main__ import build_parser, commands, main
+from wearline.plans import accuracy, experiments
+from wearline.schema import CHANNELS
+from wearline.streaming.telemetry import current_snapshot
 
 
 def test_every_job_has_help(capsys):
@@ -15,35 +20,72 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert f"usage: wearline {name}" in capsys.readouterr().out
-    assert {"fleet-triage", "retrain", "stream-fleet-triage", "read-table"} < set(parser.format_help().split())
+    assert {"fleet-triage", "retrain", "stream-fleet-triage", "import-deliveries"} < set(parser.format_help().split())
 
 
 def test_options_follow_the_job():
     parse = build_parser().parse_args
-    options = parse(
-        "retrain --storage-dir s --datasets FD001 FD002 --epochs 3 --run-time 2025-03-31T04:00+02:00".split()
-    )
+    command = "retrain --storage-dir s --datasets FD001 FD002 --epochs 3 --run-time 2025-03-31T04:00+02:00"
+    options = parse(command.split())
     assert (options.datasets, options.epochs, options.patience) == (["FD001", "FD002"], 3, 25)
     assert options.run_time == datetime(2025, 3, 31, 2)
-    assert datetime.now(UTC) - parse(
-        "retrain --storage-dir s".split()
-    ).run_time.replace(tzinfo=UTC) < timedelta(minutes=1)
 
+    assumed = parse(["retrain", "--storage-dir", "s"]).run_time
+    assert datetime.now(UTC) - assumed.replace(tzinfo=UTC) < timedelta(minutes=1)
 
-def test_a_batch_job_saves_its_result(spark, tmp_path, awkward_dir, capsys):
-    folders = ["--data-dir", awkward_dir, "--output-dir", f"{tmp_path}/output", "--save-result", str(tmp_path)]
-    main(["fleet-risk-report", *folders, "--threshold", "1e6"])
-    assert Table(spark, str(tmp_path)).read().where("fleet_high_risk = fleet_engines").count() == 12
-    main(["read-table", "--path", str(tmp_path)])
+
+def test_a_batch_job_saves_or_shows_its_result(spark, tmp_path, awkward_dir, capsys):
+    command = ["fleet-risk-report", "--data-dir", awkward_dir, "--output-dir", str(tmp_path), "--threshold", "1e6"]
+    main([*command, "--save-result", f"{tmp_path}/result"])
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert saved.where(F.col("fleet_high_risk") == F.col("fleet_engines")).count() == 12
+    main(command)
     assert "risk_band" in capsys.readouterr().out
 
 
 def test_a_mistyped_model_folder_is_an_error(spark, awkward_dir):
-    with pytest.raises(FileNotFoundError, match="no model has been published"):
+    with pytest.raises(AnalysisException, match="mistyped/models"):
         main(["fleet-scoring", "--data-dir", awkward_dir, "--model-dir", f"{awkward_dir}/mistyped"])
 
 
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "rows.parquet", "telemetry", history("FD001", "test", 1, range(9)))
     main(["stream-latest-readings", "--source-dir", f"{tmp_path}/inbox", "--output-dir", str(tmp_path), "--count", "4"])
-    assert len(Table(spark, f"{tmp_path}/latest").read().first().readings) == 4
+    assert current_snapshot(spark, f"{tmp_path}/latest")[1].count() == 4
+
+
+def write_lines(path, rows):
+    columns = ("unit_nr", "time_in_cycles", *CHANNELS)
+    path.write_text("".join(" ".join(str(row[name]) for name in columns) + "  \n" for row in rows))
+
+
+def test_a_worn_engine_is_found_in_delivered_text(spark, tmp_path):
+    raw, data = tmp_path / "raw", tmp_path / "data"
+    raw.mkdir()
+    run_to_failure = [row for unit in range(1, 7) for row in history("FD001", "train", unit, range(200))]
+    in_service = history("FD001", "test", 1, range(60), 120) + history("FD001", "test", 2, range(90), 7)
+    write_lines(raw / "train_FD001.txt", run_to_failure)
+    write_lines(raw / "test_FD001.txt", in_service)
+    (raw / "RUL_FD001.txt").write_text("120 \n7 \n")
+    # A manual made up for this test.
+    (raw / "corpus.json").write_text(json.dumps([{"id": "GEN-1", "title": "Turbofan maintenance"}, {"id": "OTHER"}]))
+
+    in_place = f"--data-dir {data} --output-dir {data}"
+    for command in (
+        f"import-deliveries --input-dir {raw} --output-dir {data}",
+        f"import-corpus --corpus-dir {raw}/corpus.json --output-dir {data}",
+        f"train-rul-model {in_place} --epochs 10",
+        f"batch-inference {in_place} --model-dir {data}",
+        f"summarize-prediction-files --predictions-dir {data}/predictions --output-dir {data}",
+        f"import-predictions --predictions-dir {data}/predictions --output-dir {data}",
+        f"fleet-triage {in_place} --model-dir {data}",
+    ):
+        main(command.split())
+
+    healthy, worn = spark.read.parquet(f"{data}/decisions").orderBy("unit_nr").collect()
+    assert healthy.decision.startswith("Engine 1 (FD001) is healthy.")
+    assert (worn.unit_nr, worn.priority, worn.manual_ids) == (2, "HIGH", ["GEN-1"])
+    summary = spark.read.csv(f"{data}/summary", header=True, inferSchema=True).first()
+    bands = accuracy.error_quantile_bands(spark, str(data)).collect()
+    assert summary.windows == 5 + 35 == sum(row.windows for row in bands)
+    assert abs(experiments.best_run_per_dataset(spark, str(data)).first().test_mae - summary.window_mae) < 1e-3

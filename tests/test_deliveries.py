@@ -8,20 +8,19 @@ import pytest
 from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, session_settings
 from wearline.plans import sql
-from wearline.plans.deliveries import preprocess_deliveries, score_raw_drops
+from wearline.plans.deliveries import preprocess_deliveries, read_deliveries, score_raw_drops
 from wearline.schema import CHANNELS
-from wearline.sources.deliveries import read_deliveries
-from wearline.sources.store import Table
 
 
 @pytest.fixture
 def delivered(tmp_path):
+    folder = tmp_path / "site a+b"
     for line in awkward_tables.build()["raw_lines"]:
-        path = tmp_path / "input" / str(line["drop_id"]) / line["file_name"]
+        path = folder / str(line["drop_id"]) / line["file_name"]
         path.parent.mkdir(parents=True, exist_ok=True)
         with path.open("ab") as file:
             file.write((line["line_text"] or "").encode() + b"\n")
-    return str(tmp_path / "input")
+    return str(folder)
 
 
 def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
@@ -32,12 +31,12 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
     (tmp_path / "loose.txt").write_text("1")
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "stray.txt").write_text("in no delivery")
+
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_deliveries(spark, str(tmp_path)).collect()
     sizes = {(7, "whole.txt"): 3000, (7, "parts.txt"): 4, (0, "loose.txt"): 1}
-    assert_same_rows(
-        lines, [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)]
-    )
+    expected = [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)]
+    assert_same_rows(lines, expected)
 
 
 def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered, awkward_dir, caplog):
@@ -53,10 +52,10 @@ def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered,
     assert set(units) == {("train", "train"), ("train", "val"), ("test", "test")}
     assert not held_out & kept and len(held_out) == math.ceil(len(held_out | kept) / 5)
 
-    assert set(CHANNELS) < set(Table(spark, f"{tmp_path}/processed").read().columns)
+    assert set(CHANNELS) < set(spark.read.parquet(f"{tmp_path}/processed").columns)
     rejected = run_sql(awkward_dir, sql.statement("parse_telemetry_text")).filter("status <> 'ok'")
     assert_same_rows(
-        Table(spark, f"{tmp_path}/quarantine").read().select("file_name", "line_no", "reason").collect(),
+        spark.read.parquet(f"{tmp_path}/quarantine").select("file_name", "line_no", "reason").collect(),
         rejected.select("source || '_' || dataset || '.txt', line_no, status").fetchall(),
     )
     assert "Processed rows" in caplog.text
@@ -64,8 +63,6 @@ def test_preprocessing_labels_splits_and_quarantines(spark, tmp_path, delivered,
 
 def test_scoring_deliveries_writes_predictions_and_summary(spark, tmp_path, awkward_dir):
     (summary,) = score_raw_drops(spark, awkward_dir, str(tmp_path)).collect()
-    predictions = Table(spark, f"{tmp_path}/predictions").read()
-    assert (
-        predictions.count(), predictions.where("actual_rul IS NOT NULL").count(), summary.windows
-    ) == (4 + 2 + 5, 9, 9)
-    assert next(tmp_path.glob("summary/*/*.csv")).read_text().startswith("drop_id,dataset,windows,engines,window_mae")
+    predictions = spark.read.csv(f"{tmp_path}/predictions", header=True)
+    assert (predictions.count(), predictions.dropna().count(), summary.windows) == (4 + 2 + 5, 9, 9)
+    assert next(tmp_path.glob("summary/*.csv")).read_text().startswith("drop_id,dataset,windows,engines,window_mae")

@@ -4,29 +4,26 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import RIG_CYCLES
-from wearline.operators.histories import cut_segments, earliest_readings, latest_readings
-from wearline.operators.window_scan import map_windows
-from wearline.operators.windows import raw_windows
-from wearline.scaling.bounded import local_table
+from tests.support import START, reading, write_tables
+from wearline.operators.histories import cut_segments, map_windows
+from wearline.plans.fleet import latest_readings_requests
 
 GAPS = st.lists(st.sampled_from([1, 1, 1, 2, 1500, 4096, 10**12]), min_size=1, max_size=60)
 
 
 def readings_at(spark, cycles_by_unit):
-    rows = [
-        ("D", "test", unit, cycle, [float(cycle)]) for unit, cycles in enumerate(cycles_by_unit) for cycle in cycles
-    ]
+    rows = [("D", "test", unit, cycle, [cycle / 1]) for unit, cycles in enumerate(cycles_by_unit) for cycle in cycles]
     schema = "dataset string, split string, unit_nr bigint, time_in_cycles bigint, channels array<double>"
-    return local_table(spark, rows, schema)
+    return spark.createDataFrame(rows, schema)
 
 
-def endurance_rig(spark, cycles):
-    return spark.range(cycles).selectExpr(
-        "'D' AS dataset", "'test' AS split", "1L AS unit_nr", "id AS time_in_cycles", "array(double(id)) AS channels"
-    )
+def whole_windows(segments, length, stride=1):
+    outputs = "window_values array<array<double>>"
+    return map_windows(segments, "channels", length, lambda _, windows: [windows], outputs, stride=stride).collect()
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -34,7 +31,8 @@ def endurance_rig(spark, cycles):
 @example(gaps=[np.diff([0, *RIG_CYCLES]).tolist(), [1] * 56, [1] * 55], length=56, stride=3)
 def test_windows_equal_slices_of_the_whole_history(spark, gaps, length, stride):
     histories = [np.cumsum(steps).tolist() for steps in gaps]
-    windows = raw_windows(cut_segments(readings_at(spark, histories), length - 1), length, stride).collect()
+    segments, _ = cut_segments(readings_at(spark, histories), length - 1)
+    windows = whole_windows(segments, length, stride)
     assert sorted((row.unit_nr, row.start_cycle, [values[0] for values in row.window_values]) for row in windows) == [
         (unit, cycles[start], cycles[start : start + length])
         for unit, cycles in enumerate(histories)
@@ -43,28 +41,30 @@ def test_windows_equal_slices_of_the_whole_history(spark, gaps, length, stride):
 
 
 def test_a_long_history_is_cut_into_bounded_segments(spark):
-    segments = cut_segments(endurance_rig(spark, 50_000), lookback=55)
-    assert segments.rows.groupBy("block").count().agg(F.max("count")).first()[0] == 4096 + 55
-    own = segments.ordered().where("NOT lead_in")
-    assert tuple(own.selectExpr("count(*)", "count_if(position = time_in_cycles + 1)").first()) == (50_000, 50_000)
+    segments, _ = cut_segments(readings_at(spark, [range(50_000)]), lookback=55)
+    assert segments.groupBy("block").count().agg(F.max("count")).first()[0] == 4096 + 55
+
+    position = F.col("rows_skipped") + F.row_number().over(Window.partitionBy("block").orderBy("time_in_cycles"))
+    own = segments.withColumn("in_place", position == F.col("time_in_cycles") + 1).where(~F.col("lead_in"))
+    assert tuple(own.agg(F.count("*"), F.count_if("in_place")).first()) == (50_000, 50_000)
 
 
 def test_routes_that_are_too_many_to_broadcast_give_the_same_segments(spark, monkeypatch):
     readings = readings_at(spark, [RIG_CYCLES])
-    expected = sorted(cut_segments(readings, 9).rows.collect())
-    monkeypatch.setattr("wearline.scaling.bounded.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("wearline.scaling.bounded.BROADCAST_BYTES", 0)
-    assert sorted(cut_segments(readings, 9).rows.collect()) == expected
+    expected = sorted(cut_segments(readings, 9)[0].collect())
+    monkeypatch.setattr("wearline.operators.histories.MAX_BROADCAST_ROUTES", 0)
+    assert sorted(cut_segments(readings, 9)[0].collect()) == expected
 
 
 @pytest.mark.parametrize("count", [3, 5000])
-def test_both_ends_of_a_long_history(spark, count):
-    rig = endurance_rig(spark, 20_000)
-    latest = sorted((row.recency, row.time_in_cycles) for row in latest_readings(rig, count).collect())
-    assert latest == [(recency, 20_000 - recency) for recency in range(1, count + 1)]
-    assert sorted(row.time_in_cycles for row in earliest_readings(rig, count).collect()) == list(range(count))
+def test_the_end_of_a_long_history_is_found_at_any_depth(spark, tmp_path, count):
+    rig = [reading("FD001", "test", 1, cycle) for cycle in range(20_000)]
+    call = {"call_id": 1, "called_at": START, "tool": "get_latest_readings", "engine_id": 1, "num_cycles": count}
+    (answer,) = latest_readings_requests(spark, write_tables(tmp_path, telemetry=rig, tool_calls=[call])).collect()
+    assert [row.cycle for row in answer.readings] == list(range(20_000 - count, 20_000))
 
 
 def test_a_window_longer_than_the_lead_in_is_refused(spark):
-    with pytest.raises(ValueError, match="between 1 and 3"):
-        map_windows(cut_segments(endurance_rig(spark, 9), 2), 4, lambda _, windows: [], "unused int")
+    segments, _ = cut_segments(readings_at(spark, [range(4090, 4100)]), lookback=2)
+    with pytest.raises(Exception, match="lead-in is too short for windows of 4"):
+        whole_windows(segments, 4)

@@ -1,51 +1,62 @@
 """Jobs that change the order table and the inventory can be repeated safely."""
 
-from tests.support import assert_same_rows, write_tables
-from wearline.operators.inventory import check_compressor_spares
+from pyspark.sql import functions as F
+
+from tests import awkward_tables
+from tests.support import all_versions, assert_same_rows, write_tables
 from wearline.plans import maintenance
-from wearline.scaling.bounded import local_table
-from wearline.sources.store import Table
-from wearline.sources.tables import load_table
 
 
 def test_a_rerun_creates_no_order_twice(spark, tmp_path, awkward_dir):
     first = maintenance.create_work_orders(spark, awkward_dir, str(tmp_path)).collect()
     assert_same_rows(maintenance.create_work_orders(spark, awkward_dir, str(tmp_path)).collect(), first)
-    assert [row.missing_values for row in Table(spark, f"{tmp_path}/rejected_calls").read().collect()] == [["priority"]]
+    assert [row.missing_values for row in all_versions(spark, f"{tmp_path}/rejected_calls").collect()] == [["priority"]]
 
 
-def test_ids_start_at_one_in_an_empty_table(spark, tmp_path, awkward_dir):
-    calls = [row.asDict() for row in load_table(spark, awkward_dir, "tool_calls").collect()]
-    orders = sorted(maintenance.create_work_orders(spark, write_tables(tmp_path, tool_calls=calls)).collect())
-    assert [(row.id, row.created_at[10:]) for row in orders] == [
-        (1, "T02:30:00"), (2, "T02:30:00.080000"), (3, "T02:30:00")
-    ]
+def test_ids_start_at_one_in_an_empty_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, tool_calls=awkward_tables.build()["tool_calls"])
+    orders = sorted(maintenance.create_work_orders(spark, data_dir).collect())
+    expected = [(1, "T02:30:00"), (2, "T02:30:00.080000"), (3, "T02:30:00")]
+    assert [(row.id, row.created_at[10:]) for row in orders] == expected
 
 
 def test_a_second_dispatch_adds_nothing(spark, tmp_path, awkward_dir):
     created = maintenance.dispatch_work_orders(spark, awkward_dir, str(tmp_path)).count()
     assert maintenance.dispatch_work_orders(spark, awkward_dir, str(tmp_path)).count() == 0 < created
-    orders = Table(spark, f"{tmp_path}/work_orders").read().drop("call_id")
+
+    orders = all_versions(spark, f"{tmp_path}/work_orders").drop("call_id")
+    existing = spark.read.parquet(f"{awkward_dir}/work_orders.parquet")
     assert orders.count() == 4 + created
-    assert_same_rows(orders.where("id <= 70").collect(), load_table(spark, awkward_dir, "work_orders").collect())
+    assert_same_rows(orders.where(F.col("id") <= 70).collect(), existing.collect())
 
 
 def test_applying_the_load_feed_twice_equals_applying_it_once(spark, tmp_path, awkward_dir):
     first = maintenance.spare_stock_upsert(spark, awkward_dir, str(tmp_path)).collect()
     assert_same_rows(maintenance.spare_stock_upsert(spark, awkward_dir, str(tmp_path)).collect(), first)
-    rejected = Table(spark, f"{tmp_path}/rejected_loads").read().select("load_id", "missing_values")
+    rejected = all_versions(spark, f"{tmp_path}/rejected_loads").select("load_id", "missing_values")
     assert_same_rows(rejected.collect(), [(6, ["part_name"]), (9, ["part_id"])])
 
 
+def test_a_merge_that_stopped_midway_leaves_the_old_inventory(spark, tmp_path, awkward_dir):
+    merged = maintenance.spare_stock_upsert(spark, awkward_dir, str(tmp_path)).collect()
+    (tmp_path / "spare_stock" / "version=1" / "_SUCCESS").unlink()
+
+    existing = spark.read.parquet(f"{awkward_dir}/spare_stock.parquet")
+    stored = maintenance.stock_table(existing, f"{tmp_path}/spare_stock")
+    assert_same_rows(stored.drop("load_id").collect(), existing.collect())
+    assert_same_rows(maintenance.spare_stock_upsert(spark, awkward_dir, str(tmp_path)).collect(), merged)
+
+
 def test_unlisted_compressor_blades_are_reported(spark, awkward_dir):
-    proposals = local_table(
-        spark, [("Suspected hpc wear",), ("Suspected fan wear",), (None,)], "failure_mode_id string"
-    )
-    checked = check_compressor_spares(proposals, load_table(spark, awkward_dir, "spare_stock").where("part_id = 'A'"))
+    failure_modes = [("Suspected hpc wear",), ("Suspected fan wear",), (None,)]
+    proposals = spark.createDataFrame(failure_modes, "failure_mode_id string")
+    stock = spark.read.parquet(f"{awkward_dir}/spare_stock.parquet").where(F.col("part_id") == "A")
+    checked = maintenance.check_compressor_spares(proposals, stock)
     assert_same_rows(checked.collect(), [("Suspected hpc wear", "HPC-BLADE-001", None, "NOT_FOUND")])
 
 
 def test_the_export_is_csv_by_dataset(spark, tmp_path, awkward_dir):
-    exported = maintenance.maintenance_export(spark, awkward_dir, str(tmp_path)).collect()
-    assert_same_rows(Table(spark, f"{tmp_path}/export").read().collect(), exported)
-    assert next(tmp_path.glob("export/*/dataset=FD002/*.csv")).read_text().startswith("engine_id,latest_cycle,")
+    exported = maintenance.maintenance_export(spark, awkward_dir, str(tmp_path))
+    written = spark.read.csv(f"{tmp_path}/export", exported.schema, header=True).select(*exported.columns)
+    assert_same_rows(written.collect(), exported.collect())
+    assert next(tmp_path.glob("export/dataset=FD002/*.csv")).read_text().startswith("engine_id,latest_cycle,")

@@ -3,9 +3,14 @@
 import numpy as np
 import pytest
 
-from wearline.models.layers import Trace
-from wearline.models.networks import PatchTransformer, SummaryNetwork
-from wearline.models.neural import TrainingSettings, error_totals, train_on_shard
+from wearline.operators.networks import (
+    PatchTransformer,
+    SummaryNetwork,
+    Trace,
+    TrainingSettings,
+    error_totals,
+    train_on_shard,
+)
 
 
 @pytest.mark.parametrize(
@@ -43,8 +48,8 @@ def test_the_learning_rate_restarts_after_doubling_periods():
 def test_losses_by_hand(quantiles, loss):
     settings = TrainingSettings(quantiles=quantiles)
     errors = np.array([-13, 0.5, 10])
-    examples = np.column_stack([np.zeros((3, 84)), 62.5 - errors])
-    totals = error_totals(settings, 0 * settings.network.initial_parameters(0), examples)
+    estimates = settings.network.predict(0 * settings.network.initial_parameters(0), np.zeros((3, 84)))
+    totals = error_totals(estimates, 62.5 - errors, quantiles)
     assert totals == pytest.approx([3, loss, 23.5, (errors**2).sum()])
 
 

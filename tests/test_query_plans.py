@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wearline.plans import accuracy, condition, features, fleet, maintenance, manuals, monitoring, telemetry
+from wearline.plans import accuracy, condition, fleet, maintenance, monitoring, search, telemetry, windows
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def plan_of(spark, awkward_dir, capsys):
     [
         fleet.fleet_kpis_by_threshold,
         fleet.root_cause_hypotheses,
-        features.window_patches,
+        windows.window_patches,
         condition.health_index,
         condition.degradation_curves,
         accuracy.error_quantile_bands,
@@ -34,7 +34,7 @@ def test_reports_run_in_the_jvm_without_cross_joins(plan_of, job):
 
 
 def test_search_has_no_cross_join(plan_of):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(manuals.approx_manual_search))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(search.approx_manual_search))
 
 
 def test_scoring_thins_out_copies_and_old_cycles_before_its_two_shuffles(plan_of):

@@ -2,26 +2,33 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, checkpoint, frame, history, reading, run_sql, write_tables
-from wearline.operators.normalization import Normalization, assign_regimes, setting_statistics, with_features
-from wearline.operators.readings import clean
-from wearline.operators.regimes import fit_regimes
-from wearline.plans import condition, features, sql, telemetry
+from tests.support import arrow_table, assert_same_rows, checkpoint, history, reading, run_sql, write_tables
+from wearline.operators.histories import clean
+from wearline.operators.scoring import validate_models, with_features
+from wearline.plans import condition, regimes, sql, telemetry, windows
 from wearline.schema import MissingColumnsError, NoDataError
-from wearline.sources.statistics import load_normalizations, load_sensor_statistics
-from wearline.sources.store import Table
 
 
 def distances(points, centers):
     return ((points[:, None] - centers) ** 2).sum(axis=2)
 
 
-def best_cost_by_brute_force(points, regimes, starts=20):
+def normalized(statistics, channels):
+    """The regimes and features of some readings, by plain array arithmetic."""
+    means, stds = np.array(statistics["sensor_means"]), np.array(statistics["sensor_stds"])
+    settings = (channels[:, :3] - statistics["op_mean"]) / statistics["op_std"]
+    nearest = distances(settings, statistics["regime_centers"]).argmin(axis=1)
+    sensors = (channels[:, 3:] - means[nearest]) / np.where(stds < 1e-8, 1, stds)[nearest]
+    return nearest, np.hstack([settings, sensors])
+
+
+def best_cost_by_brute_force(points, count, starts=20):
     random, costs = np.random.default_rng(0), []
     for _ in range(starts):
         centers = points[[random.integers(len(points))]]
-        while len(centers) < regimes:
+        while len(centers) < count:
             gaps = distances(points, centers).min(axis=1)
             centers = np.vstack([centers, points[random.choice(len(points), p=gaps / gaps.sum())]])
         previous, nearest = None, distances(points, centers).argmin(axis=1)
@@ -33,16 +40,18 @@ def best_cost_by_brute_force(points, regimes, starts=20):
 
 
 def test_fitted_regimes_rival_the_best_of_twenty_local_runs(spark, tmp_path, sample_dir):
-    regimes = sorted(features.fit_operating_regimes(spark, sample_dir, str(tmp_path)).collect())
-    assert_same_rows(features.fit_operating_regimes(spark, sample_dir).collect(), regimes)
-    saved = load_normalizations(spark, f"{tmp_path}/regimes")
+    fitted = sorted(regimes.fit_operating_regimes(spark, sample_dir, str(tmp_path)).collect())
+    assert_same_rows(regimes.fit_operating_regimes(spark, sample_dir).collect(), fitted)
+    saved = {row.dataset: row for row in spark.read.parquet(f"{tmp_path}/regimes").collect()}
+
     readings = run_sql(sample_dir, sql.statement("clean_readings")).filter("split = 'train'").df()
     for dataset, rows in readings.groupby("dataset"):
         settings = np.stack(rows.channels)[:, :3]
         points = (settings - settings.mean(axis=0)) / np.where(settings.std(axis=0) < 1e-8, 1, settings.std(axis=0))
-        found = [row for row in regimes if row.dataset == dataset]
+        found = [row for row in fitted if row.dataset == dataset]
         centers = [row.center for row in found]
-        assert len(centers) == 6 and centers == sorted(centers) == saved[dataset].regime_centers.tolist()
+        assert len(centers) == 6 and centers == sorted(centers) == saved[dataset].regime_centers
+
         nearest = distances(points, centers).argmin(axis=1)
         for row in found:
             members = points[nearest == row.regime_id]
@@ -52,54 +61,63 @@ def test_fitted_regimes_rival_the_best_of_twenty_local_runs(spark, tmp_path, sam
 
 
 def test_few_distinct_settings_get_one_center_each_and_a_rare_regime_is_found(spark):
-    readings = spark.range(30_000).selectExpr(
-        """inline(array(
-               named_struct('dataset', 'one', 'channels', array(5D, 5D, 5D)),
-               named_struct('dataset', 'three', 'channels', array(double(id % 3), 0D, 0D)),
-               named_struct('dataset', 'rare', 'channels', array(IF(id = 7, 1e4, id % 5 + id / 1e6), 0D, 0D))))"""
+    number = F.col("id")
+    rare = F.when(number == 7, 1e4).otherwise(number % 5 + number / 1e6)
+    first_settings = F.create_map(F.lit("one"), F.lit(5.0), F.lit("three"), number % 3, F.lit("rare"), rare)
+    readings = (
+        spark.range(30_000)
+        .select(F.explode(first_settings).alias("dataset", "setting"))
+        .withColumn("channels", F.array("setting", F.lit(0.0), F.lit(5.0)))
     )
-    found = {dataset: regimes.readings.tolist() for dataset, regimes in fit_regimes(readings).items()}
+    found = dict(regimes.fit_regimes(readings).select("dataset", "regime_readings").collect())
     assert found == {"one": [30_000], "three": [10_000] * 3, "rare": [6000, 6000, 5999, 6000, 6000, 1]}
 
 
 def test_a_large_constant_has_deviation_one(spark):
-    readings = spark.range(0, 1001, numPartitions=7).selectExpr(
-        "'D' AS dataset", "array(1e15 / 7, 0.1D, double(id)) AS channels"
-    )
-    statistics = sorted(setting_statistics(readings).collect())
+    channels = F.array(F.lit(1e15 / 7), F.lit(0.1), F.col("id"))
+    readings = spark.range(0, 1001, numPartitions=7).select(F.lit("D").alias("dataset"), channels.alias("channels"))
+    statistics = sorted(regimes.setting_moments(readings).collect())
     assert [(row.mean, row.std) for row in statistics[:2]] == [(1e15 / 7, 1), (0.1, 1)]
 
 
 def test_column_and_array_normalization_agree(spark):
-    statistics = {"FD001": Normalization.from_lists(checkpoint("FD001")), "FD002": Normalization.identity()}
-    readings = clean(
-        frame(spark, "telemetry", history("FD001", "test", 1, range(20)) + history("FD002", "test", 1, range(3)))
-    )
-    for row in with_features(assign_regimes(readings, statistics)).collect():
-        regimes, values = statistics[row.dataset].apply(np.array([row.channels]))
-        assert (row.operating_regime, row.features) == (regimes[0], values[0].tolist())
+    unchanged = {
+        "n_regimes": 1,
+        "op_mean": [0.0] * 3,
+        "op_std": [1.0] * 3,
+        "regime_centers": [[0.0] * 3],
+        "sensor_means": [[0.0] * 21],
+        "sensor_stds": [[1.0] * 21],
+    }
+    statistics = {"FD001": checkpoint("FD001"), "FD002": checkpoint("FD002", **unchanged)}
+    models = spark.createDataFrame(arrow_table("checkpoints", statistics.values()))
+    rows = history("FD001", "test", 1, range(20)) + history("FD002", "test", 1, range(3))
+    for row in with_features(clean(spark.createDataFrame(arrow_table("telemetry", rows))), models).collect():
+        nearest, values = normalized(statistics[row.dataset], np.array([row.channels]))
+        assert (row.operating_regime, row.features) == (nearest[0], values[0].tolist())
         assert (row.features == row.channels) == (row.dataset == "FD002")
 
 
 @pytest.mark.parametrize(
-    ("damage", "error", "message"),
+    "damage",
     [
-        ({"op_std": None, "op_mean": None}, MissingColumnsError, "op_mean, op_std"),
-        ({"sensor_means": [[0.0] * 21]}, ValueError, "sensor_means must hold 3 x 21"),
-        ({"regime_centers": [[0.0] * 3, [0.0] * 3, [0.0]]}, ValueError, "regime_centers"),
-        ({"op_mean": [0.0, None, 0.0]}, ValueError, "op_mean must hold 3 finite"),
+        {"op_mean": None, "op_std": None},
+        {"sensor_means": [[0.0] * 21]},
+        {"regime_centers": [[0.0] * 3, [0.0] * 3, [0.0]]},
+        {"op_mean": [0.0, None, 0.0]},
     ],
 )
-def test_damaged_statistics_are_rejected(damage, error, message):
-    with pytest.raises(error, match=message):
-        Normalization.from_lists(checkpoint("FD001", **damage))
+def test_damaged_statistics_are_rejected(spark, damage):
+    checkpoints = spark.createDataFrame(arrow_table("checkpoints", [checkpoint("FD001", **damage)]))
+    assert tuple(validate_models(checkpoints).select("valid", "faulty_fields").first()) == (False, list(damage))
+    with pytest.raises(MissingColumnsError, match=", ".join(damage)):
+        validate_models(checkpoints.drop(*damage))
 
 
-def test_sensor_statistics_are_checked_on_reloading(spark, tmp_path, awkward_dir):
-    statistics = features.regime_sensor_stats(spark, awkward_dir)
-    Table(spark, str(tmp_path)).replace(statistics.where("sensor_no != 4"))
+def test_sensor_statistics_are_checked_on_reloading(spark, awkward_dir):
+    statistics = regimes.regime_sensor_stats(spark, awkward_dir)
     with pytest.raises(ValueError, match="needs sensors 1 to 21"):
-        load_sensor_statistics(spark, str(tmp_path))
+        regimes.checked_sensor_statistics(statistics.where(F.col("sensor_no") != 4))
 
 
 def test_estimated_quantiles_are_near_their_rank(spark, sample_dir):
@@ -108,9 +126,8 @@ def test_estimated_quantiles_are_near_their_rank(spark, sample_dir):
         FROM raw_sensors JOIN assign_regimes USING (dataset, split, unit_nr, time_in_cycles)
         GROUP BY ALL ORDER BY ALL"""
     groups = run_sql(sample_dir, sql.with_dependencies(statement)).fetchall()
-    for row, (*key, values) in zip(
-        sorted(condition.approx_sensor_quantiles(spark, sample_dir).collect()), groups, strict=True
-    ):
+    estimates = sorted(condition.approx_sensor_quantiles(spark, sample_dir).collect())
+    for row, (*key, values) in zip(estimates, groups, strict=True):
         values, count = np.array(values), len(values)
         assert row[:5] == (*key, count)
         for level, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), row[5:]):
@@ -120,41 +137,32 @@ def test_estimated_quantiles_are_near_their_rank(spark, sample_dir):
 
 
 def test_training_windows_are_normalized_by_the_training_role_alone(spark, tmp_path, awkward_dir):
-    listed = features.build_training_windows(spark, awkward_dir, str(tmp_path)).collect()
-    stored = {row[:4]: row for row in Table(spark, f"{tmp_path}/windows").read().collect()}
-    statistics = load_normalizations(spark, f"{tmp_path}/statistics")
+    listed = windows.build_training_windows(spark, awkward_dir, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/windows").select(*listed.columns[:4], "window_values")
+    stored = {row[:4]: np.frombuffer(row.window_values, "<f4").reshape(56, 24) for row in written.collect()}
+    statistics = {row.dataset: row for row in spark.read.parquet(f"{tmp_path}/statistics").collect()}
     roles = telemetry.engine_holdout_split(spark, awkward_dir).toPandas()
     readings = run_sql(awkward_dir, sql.statement("processed_csv_reload")).order("time_in_cycles").df().merge(roles)
 
     assert set(statistics) == set(readings[readings.role == "train"].dataset)
     for dataset, rows in readings[readings.role == "train"].groupby("dataset"):
-        regimes, values = statistics[dataset].apply(np.stack(rows.channels))
-        for regime in np.unique(regimes):
-            sensors = values[regimes == regime, 3:]
+        nearest, values = normalized(statistics[dataset], np.stack(rows.channels))
+        for regime in np.unique(nearest):
+            sensors = values[nearest == regime, 3:]
             assert np.allclose(sensors.mean(axis=0), 0, atol=1e-6) and set(sensors.std(axis=0).round(6)) <= {0, 1}
 
     expected = []
-    for engine, rows in readings[readings.dataset.isin(statistics)].groupby(["dataset", "split", "unit_nr"]):
-        regimes, values = statistics[engine[0]].apply(np.stack(rows.channels))
+    served = readings[readings.dataset.isin(statistics)]
+    for (dataset, split, unit, role), rows in served.groupby(["dataset", "split", "unit_nr", "role"]):
+        nearest, values = normalized(statistics[dataset], np.stack(rows.channels))
         cycles, targets = rows.time_in_cycles.tolist(), rows.rul_capped.to_numpy(object, na_value=None)
         for end in range(55, len(rows)):
-            expected.append(
-                (
-                    *engine[:2],
-                    int(engine[2]),
-                    cycles[end],
-                    cycles[end - 55],
-                    rows.role.iloc[0],
-                    targets[end],
-                    int(regimes[end]),
-                    values[end].tolist(),
-                )
-            )
-            unpacked = np.frombuffer(stored[(*engine, cycles[end])].window_values, "<f4").reshape(56, 24)
-            assert np.allclose(unpacked, values[end - 55 : end + 1], rtol=1e-6)
-    assert_same_rows(listed, expected)
+            key = (dataset, split, int(unit), cycles[end])
+            expected.append((*key, cycles[end - 55], role, targets[end], int(nearest[end]), values[end].tolist()))
+            assert np.allclose(stored[key], values[end - 55 : end + 1], rtol=1e-6)
+    assert_same_rows(listed.collect(), expected)
 
 
 def test_no_window_at_all_is_a_clear_error(spark, tmp_path):
     with pytest.raises(NoDataError, match="56 complete readings"):
-        features.build_training_windows(spark, write_tables(tmp_path, telemetry=[reading("FD001", "train", 1, 1)]))
+        windows.build_training_windows(spark, write_tables(tmp_path, telemetry=[reading("FD001", "train", 1, 1)]))

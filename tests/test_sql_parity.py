@@ -5,9 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from wearline.cli import commands
+from wearline.__main__ import commands
 from wearline.plans import sql
-from wearline.sources.scratch import scratch_scope
 
 JOBS = {job.__name__: job for job in commands().values() if job.__name__ in sql.names()}
 
@@ -17,8 +16,7 @@ def comparisons(spark, request):
     """The selected cases, run side by side: on small tables one job leaves most cores idle."""
 
     def compare(name, data_dir):
-        with scratch_scope(spark):
-            assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -1,12 +1,16 @@
 """Streams end where the batch jobs do, whatever the order of the rows and even if they are stopped midway."""
 
+import itertools
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import awkward_tables
 from tests.support import (
+    all_versions,
     assert_matches_sql,
     assert_same_rows,
     checkpoint,
@@ -16,39 +20,27 @@ from tests.support import (
     write_rows,
     write_tables,
 )
-from wearline.operators import monitoring, raw_text, triage
-from wearline.operators.histories import latest_readings
-from wearline.operators.inventory import stock_status
-from wearline.operators.readings import in_service
-from wearline.plans import maintenance, sql
-from wearline.plans.inputs import load_readings, serving_models
-from wearline.sources.store import Table
-from wearline.sources.tables import load_table, stream_table
-from wearline.streaming.deliveries import RawIngest
-from wearline.streaming.maintenance import SpareStock, WorkOrderIntake
-from wearline.streaming.monitoring import JobHealth, SchedulerLastRun
-from wearline.streaming.telemetry import FleetTriage, LatestReadings, TelemetryMerge
+from wearline.operators.scoring import serving_models
+from wearline.plans import deliveries, fleet, maintenance, sql
+from wearline.streaming import operations, telemetry
 
 
 class Feed:
-    """Delivers batches to a job, which is built anew for each, as after a restart."""
+    """Delivers batches of a table's rows to a job, which is started anew for each."""
 
-    def __init__(self, spark, folder, job_type, *arguments):
-        self.spark, self.folder, self.job_type, self.arguments = spark, folder, job_type, arguments
+    def __init__(self, spark, folder, job, table, *arguments):
+        self.spark, self.folder, self.job, self.table, self.arguments = spark, folder, job, table, arguments
         (folder / "inbox").mkdir()
 
     def add(self, rows):
-        write_rows(
-            self.folder / "inbox" / f"{len(list(self.folder.glob('inbox/*')))}.parquet", self.job_type.source, rows
-        )
+        write_rows(self.folder / "inbox" / f"{len(list(self.folder.glob('inbox/*')))}.parquet", self.table, rows)
         return self
 
     def run(self):
-        job = self.job_type(self.spark, f"{self.folder}/output", *self.arguments)
-        return job.run(stream_table(self.spark, f"{self.folder}/inbox", job.source))
+        return self.job(self.spark, f"{self.folder}/inbox", f"{self.folder}/output", *self.arguments)
 
-    def table(self, name):
-        return Table(self.spark, f"{self.folder}/output/{name}")
+    def stored(self, name):
+        return all_versions(self.spark, f"{self.folder}/output/{name}")
 
 
 @pytest.fixture
@@ -58,114 +50,143 @@ def data_dir(tmp_path):
 
 @pytest.fixture
 def replay(spark, tmp_path, data_dir, monkeypatch):
-    """Stream a shuffled table in two batches; the second is cut off right after its first commit and resumed."""
+    """Stream a shuffled table in two batches; the second is cut off right after one of its writes and resumed."""
 
-    def run(job_type, *arguments):
-        rows = [row.asDict() for row in load_table(spark, data_dir, job_type.source).collect()]
+    def run(job, table, *arguments, stop_after=1):
+        rows = [row.asDict() for row in spark.read.parquet(f"{data_dir}/{table}.parquet").collect()]
         random.Random(0).shuffle(rows)
-        feed = Feed(spark, tmp_path, job_type, *arguments)
+        feed = Feed(spark, tmp_path, job, table, *arguments)
         feed.add(rows[::2]).run()
-        append = Table.append
 
-        def append_and_stop(*values, **options):
-            append(*values, **options)
-            raise InterruptedError("stopped midway")
+        write, writes = DataFrameWriter.parquet, itertools.count(1)
+
+        def write_and_stop(*values, **options):
+            write(*values, **options)
+            if next(writes) == stop_after:
+                raise InterruptedError("stopped midway")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped midway"):
-            patch.setattr(Table, "append", append_and_stop)
+            patch.setattr(DataFrameWriter, "parquet", write_and_stop)
             feed.add(rows[1::2]).run()
+
+        # From here on every table is compacted as soon as it has two versions.
+        monkeypatch.setattr("wearline.sources.storage.MAX_VERSIONS", 1)
         return feed, feed.run()
 
     return run
 
 
 def test_raw_ingest_stores_every_line_once(spark, data_dir, replay):
-    feed, counts = replay(RawIngest)
-    parsed = raw_text.parse_sensor_lines(load_table(spark, data_dir, "raw_lines"))
-    assert_same_rows(feed.table("lines").read().collect(), raw_text.accepted_lines(parsed).collect())
-    assert_same_rows(feed.table("quarantine").read().collect(), raw_text.rejected_lines(parsed).collect())
-    expected = [
-        (1, "FD001", "test", 177, 1, 0, 3), (1, "FD001", "train", 5, 3, 15, 5), (2, "FD001", "test", 3, 0, 0, 1)
-    ]
-    assert_same_rows(counts.collect(), expected)
+    feed, counts = replay(telemetry.stream_raw_ingest, "raw_lines")
+    parsed = deliveries.parse_sensor_lines(spark.read.parquet(f"{data_dir}/raw_lines.parquet"))
+    judged, accepted = parsed.withColumn("reason", F.col("status")), F.col("status") == "ok"
+    for stored, expected in ((feed.stored("lines"), accepted), (feed.stored("quarantine"), ~accepted)):
+        assert_same_rows(stored.collect(), judged.where(expected).select(*stored.columns).collect())
+
+    files = [(1, "FD001", "test", 177, 1, 0, 3), (1, "FD001", "train", 5, 3, 15, 5), (2, "FD001", "test", 3, 0, 0, 1)]
+    assert_same_rows(counts.collect(), files)
+
+
+@pytest.mark.parametrize("stop_after", [1, 2], ids=["after the quarantine", "after the readings"])
+def test_telemetry_merge_equals_batch_cleaning(data_dir, replay, stop_after):
+    feed, readings = replay(telemetry.stream_telemetry_merge, "telemetry", stop_after=stop_after)
+    assert_matches_sql(readings, data_dir, f"SELECT * EXCLUDE (received_at) FROM ({sql.statement('clean_readings')})")
+    assert feed.stored("quarantine").count() == 6
 
 
-def test_telemetry_merge_equals_batch_cleaning(spark, data_dir, replay):
-    feed, readings = replay(TelemetryMerge)
-    assert_same_rows(readings.collect(), load_readings(spark, data_dir).drop("received_at").collect())
-    assert feed.table("quarantine").read().count() == 6
+def test_latest_readings_equal_the_end_of_each_history(data_dir, replay):
+    feed, latest = replay(telemetry.stream_latest_readings, "telemetry")
+    statement = """-- uses: clean_readings
+        SELECT dataset, unit_nr, time_in_cycles,
+               row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY time_in_cycles DESC) AS recency,
+               reading_id, channels
+        FROM clean_readings WHERE split = 'test' QUALIFY recency <= 36"""
+    assert_matches_sql(latest, data_dir, sql.with_dependencies(statement))
 
+    feed.add(history("FD001", "test", 81, range(100, 150))).run()
+    kept = feed.stored("latest").where(F.col("unit_nr") == 81)
+    assert kept.count() == 36 * telemetry.SNAPSHOT_SLOTS
 
-def test_latest_readings_equal_the_end_of_each_history(spark, data_dir, replay):
-    feed, latest = replay(LatestReadings)
-    assert_same_rows(
-        latest.collect(),
-        latest_readings(in_service(load_readings(spark, data_dir)), 36).select(*latest.columns).collect(),
-    )
-    assert feed.table("latest").read().selectExpr("max(size(readings))").first()[0] == 36
 
+@pytest.mark.parametrize("stop_after", [1, 2, 3], ids=["after the latest", "after the decisions", "after the history"])
+def test_streamed_triage_equals_batch_triage(spark, data_dir, replay, stop_after):
+    feed, decisions = replay(telemetry.stream_fleet_triage, "telemetry", data_dir, stop_after=stop_after)
+    models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
+    assessed = fleet.assess(spark.read.parquet(f"{data_dir}/telemetry.parquet"), models, 30)
+    expected = assessed.withColumn("risk_band", fleet.risk_band(F.col("predicted_rul"))).select(*decisions.columns)
+    assert_same_rows(decisions.collect(), expected.collect())
 
-def test_streamed_triage_equals_batch_triage(spark, data_dir, replay):
-    _, decisions = replay(FleetTriage, data_dir)
-    assessed = triage.assess(
-        triage.service_readings(load_table(spark, data_dir, "telemetry")), serving_models(spark, data_dir)
-    )
-    assert_same_rows(decisions.collect(), assessed.select(*decisions.columns).collect())
+    logged = feed.stored("decisions").select("dataset", "unit_nr", "batch_id").collect()
+    assert len(logged) == len(set(logged))
 
 
 def test_only_changed_engines_are_decided_again_also_under_a_longer_model(spark, tmp_path):
     stale = reading("FD001", "test", 2, 9)
     rows = [row for unit in (1, 2, 3) for row in history("FD001", "test", unit, range(70), cycles_left=200)]
     correction = {**rows[-30], "reading_id": 10**9, "sensor_2": rows[-30]["sensor_2"] + 1}
-    feed = Feed(
-        spark, tmp_path, FleetTriage, write_tables(tmp_path / "a", checkpoints=[checkpoint("FD001", context_length=12)])
-    )
+    short, long = (checkpoint("FD001", context_length=length) for length in (12, 56))
+    first_dir = write_tables(tmp_path / "a", checkpoints=[short])
+    upgraded_dir = write_tables(tmp_path / "b", checkpoints=[long], telemetry=[*rows, correction])
+
+    feed = Feed(spark, tmp_path, telemetry.stream_fleet_triage, "telemetry", first_dir)
     feed.add(rows).run()
-    upgraded = write_tables(
-        tmp_path / "b", checkpoints=[checkpoint("FD001", context_length=56)], telemetry=[*rows, correction]
-    )
-    feed.arguments = (upgraded,)
+    feed.arguments = (upgraded_dir,)
     decisions = feed.add([rows[0], stale, correction]).run()
-    assert_same_rows(feed.table("decisions").read().select("unit_nr", "batch_id").collect(), [(1, 0), (2, 0), (3, 1)])
+
+    decided = feed.stored("decisions").select("unit_nr", "batch_id").collect()
+    assert_same_rows(decided, [(1, 0), (2, 0), (3, 0), (3, 1)])
     rescored = f"SELECT predicted_rul FROM ({sql.statement('fleet_scoring')}) WHERE unit_nr = 3"
-    assert_matches_sql(decisions.where("unit_nr = 3").select("predicted_rul"), upgraded, rescored)
+    assert_matches_sql(decisions.where(F.col("unit_nr") == 3).select("predicted_rul"), upgraded_dir, rescored)
 
 
-def test_job_health_counts_each_point_once(spark, data_dir, replay):
-    _, buckets = replay(JobHealth)
-    attempts = monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points"))
-    assert_same_rows(buckets.collect(), monitoring.job_health(attempts).drop("attempts").collect())
+def test_job_health_counts_each_point_once(data_dir, replay):
+    _, buckets = replay(operations.stream_job_health, "monitor_points")
+    statement = """-- uses: finished_attempts
+        SELECT bucket_start, sum(if(status = 'succeeded', point_value, 0)) AS succeeded,
+               sum(if(status = 'failed', point_value, 0)) AS failed,
+               sum(point_value) - succeeded - failed AS other_attempts,
+               100 * succeeded / nullif(sum(point_value), 0) AS success_percent
+        FROM finished_attempts GROUP BY bucket_start"""
+    assert_matches_sql(buckets, data_dir, sql.with_dependencies(statement))
 
 
 def test_job_health_can_give_up_on_very_late_points(spark, tmp_path):
     daily_failures = awkward_tables.build()["monitor_points"][:5]
-    feed = Feed(spark, tmp_path, JobHealth, "36 hours")
+    feed = Feed(spark, tmp_path, operations.stream_job_health, "monitor_points", "36 hours")
     feed.add(daily_failures[-1:]).run()
-    assert sorted(
-        row.bucket_start.day for row in feed.add(daily_failures).run().where("failed = 1").collect()
-    ) == [12, 13]
+    counted = feed.add(daily_failures).run().where(F.col("failed") == 1).collect()
+    assert sorted(row.bucket_start.day for row in counted) == [12, 13]
 
 
 def test_scheduler_buckets_keep_the_greatest_value(data_dir, replay):
-    assert_matches_sql(replay(SchedulerLastRun)[1], data_dir, sql.statement("monitor_scheduler_last_run"))
+    _, buckets = replay(operations.stream_scheduler_last_run, "monitor_points")
+    assert_matches_sql(buckets, data_dir, sql.statement("monitor_scheduler_last_run"))
 
 
-def test_intake_gives_each_request_one_order_and_consecutive_ids(data_dir, replay):
-    feed, orders = replay(WorkOrderIntake, data_dir)
+@pytest.mark.parametrize("stop_after", [1, 2], ids=["after the quarantine", "after the orders"])
+def test_intake_gives_each_request_one_order_and_consecutive_ids(data_dir, replay, stop_after):
+    feed, orders = replay(operations.stream_work_order_intake, "tool_calls", data_dir, stop_after=stop_after)
     expected = run_sql(data_dir, sql.statement("create_work_orders")).filter("call_id IS NOT NULL")
     assert_same_rows(orders.drop("id").collect(), expected.select(", ".join(orders.drop("id").columns)).fetchall())
-    assert sorted(row.id for row in feed.table("work_orders").read().collect()) == [3, 4, 9, 70, 71, 72, 73]
-    assert feed.table("rejected_calls").read().count() == 1
+    assert sorted(row.id for row in feed.stored("work_orders").collect()) == [3, 4, 9, 70, 71, 72, 73]
+    assert feed.stored("rejected_calls").count() == 1
 
 
 def test_streamed_stock_equals_the_batch_upsert(spark, data_dir, replay):
-    _, stock = replay(SpareStock, data_dir)
-    assert_same_rows(
-        stock.collect(),
-        maintenance.spare_stock_upsert(spark, data_dir).select("*", stock_status()).drop("load_id").collect(),
-    )
-
-
-@pytest.mark.parametrize("job_type", [RawIngest, TelemetryMerge, LatestReadings, JobHealth, SchedulerLastRun])
-def test_a_stream_without_any_delivery_has_an_empty_result(spark, tmp_path, job_type):
-    assert Feed(spark, tmp_path, job_type).run().collect() == []
+    _, stock = replay(operations.stream_spare_stock, "spare_loads", data_dir)
+    merged = maintenance.spare_stock_upsert(spark, data_dir).drop("load_id")
+    assert_same_rows(stock.collect(), merged.select("*", maintenance.stock_status()).collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        telemetry.stream_raw_ingest,
+        telemetry.stream_telemetry_merge,
+        telemetry.stream_latest_readings,
+        operations.stream_job_health,
+        operations.stream_scheduler_last_run,
+    ],
+)
+def test_a_stream_without_any_delivery_has_an_empty_result(spark, tmp_path, job):
+    assert Feed(spark, tmp_path, job, table=None).run().collect() == []

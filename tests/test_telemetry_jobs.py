@@ -7,18 +7,16 @@ from collections import Counter
 import pytest
 
 from tests import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, history, reading, run_sql, write_tables
-from wearline.operators.holdout import assign_roles
-from wearline.operators.readings import clean
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, history, reading, run_sql, write_tables
+from wearline.operators.histories import assign_roles, clean
 from wearline.plans import sql, telemetry
-from wearline.schema import CHANNELS, MissingColumnsError
-from wearline.sources.processed import processed_sets, read_processed
-from wearline.sources.store import Table
+from wearline.plans.telemetry import read_processed
+from wearline.schema import CHANNELS, TELEMETRY_SCHEMA, MissingColumnsError
 
 
 def test_missing_columns_are_named_in_order(spark):
     with pytest.raises(MissingColumnsError, match="sensor_10, sensor_2, unit_nr"):
-        clean(frame(spark, "telemetry", []).drop("unit_nr", "sensor_2", "sensor_10"))
+        clean(spark.createDataFrame([], TELEMETRY_SCHEMA).drop("unit_nr", "sensor_2", "sensor_10"))
 
 
 def test_incomplete_rows_are_quarantined_with_their_columns(spark, tmp_path):
@@ -29,7 +27,7 @@ def test_incomplete_rows_are_quarantined_with_their_columns(spark, tmp_path):
     ]
     kept = telemetry.clean_readings(spark, write_tables(tmp_path, telemetry=rows), str(tmp_path)).collect()
     assert [row.reading_id for row in kept] == [rows[0]["reading_id"]]
-    quarantine = Table(spark, f"{tmp_path}/quarantine").read().collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").collect()
     assert sorted(row.offending_columns for row in quarantine) == [["sensor_2", "sensor_9"], ["unit_nr"]]
 
 
@@ -60,17 +58,12 @@ def test_estimated_counts_are_within_five_percent(spark, sample_dir):
 
 
 def test_exactly_a_fifth_of_the_train_engines_is_held_out(spark):
-    engines = (
-        spark.range(1000)
-        .selectExpr("id AS unit_nr", "explode(array(1, 2, 5, 6, 15, 1000)) AS size")
-        .where("unit_nr < size")
-    )
-    engines = engines.selectExpr("string(size) AS dataset", "'train' AS split", "unit_nr")
+    fleets = [(str(size), "train", unit) for size in (1, 2, 5, 6, 15, 1000) for unit in range(size)]
+    engines = spark.createDataFrame(fleets, "dataset string, split string, unit_nr bigint")
 
     def held_out(rows, **options):
-        return sorted(
-            (row.dataset, row.unit_nr) for row in assign_roles(rows, **options).where("role = 'val'").collect()
-        )
+        roles = assign_roles(rows, **options).collect()
+        return sorted((row.dataset, row.unit_nr) for row in roles if row.role == "val")
 
     chosen = held_out(engines)
     assert Counter(dataset for dataset, _ in chosen) == {"2": 1, "5": 1, "6": 2, "15": 3, "1000": 200}
@@ -80,7 +73,7 @@ def test_exactly_a_fifth_of_the_train_engines_is_held_out(spark):
 
 def test_the_readings_of_each_role_are_written_apart(spark, tmp_path, awkward_dir):
     roles = telemetry.engine_holdout_split(spark, awkward_dir, str(tmp_path)).collect()
-    written = Table(spark, f"{tmp_path}/readings").read().groupBy("dataset", "split", "unit_nr", "role").count()
+    written = spark.read.parquet(f"{tmp_path}/readings").groupBy("dataset", "split", "unit_nr", "role").count()
     assert_same_rows(written.collect(), roles)
     assert {(row.split, row.role) for row in roles} == {("train", "train"), ("train", "val"), ("test", "test")}
 
@@ -95,7 +88,7 @@ def test_rewriting_one_processed_set_leaves_the_others(spark, tmp_path):
     assert Counter(row.dataset for row in reloaded.collect()) == {"FD001": 3, "FD002": 9}
 
     path = f"{tmp_path}/processed"
-    assert processed_sets(spark, path) == [("FD001", "train"), ("FD002", "train")]
+    assert {row.split for row in reloaded.collect()} == {"train"}
     assert read_processed(spark, path, [("FD001", "train")]).count() == 3
     header = next(tmp_path.glob("processed/**/*.csv")).read_text().splitlines()[0]
     assert header.split(",") == ["unit_nr", "time_in_cycles", *CHANNELS, "RUL", "RUL_capped"]
@@ -115,13 +108,11 @@ def test_labels_are_right_after_every_batch_in_any_order(spark, tmp_path):
     tables = awkward_tables.build()
     random.Random(1).shuffle(tables["telemetry"])
     batches = [tables["telemetry"][start::3] for start in (0, 1, 0, 2)]
-    seen = []
+    sidecar, seen = spark.createDataFrame(arrow_table("rul_sidecar", tables["rul_sidecar"])), []
     for number, batch in enumerate(batches):
-        table = telemetry.labelled_table(spark, f"{tmp_path}/labelled")
-        telemetry.merge_labelled_batch(
-            table, frame(spark, "telemetry", batch), frame(spark, "rul_sidecar", tables["rul_sidecar"])
-        )
+        arrived = spark.createDataFrame(arrow_table("telemetry", batch))
+        labelled = telemetry.merge_labelled_batch(arrived, sidecar, f"{tmp_path}/labelled")
         seen += batch
         so_far = write_tables(tmp_path / str(number), telemetry=seen, rul_sidecar=tables["rul_sidecar"])
-        assert_matches_sql(table.read().drop("reading_id"), so_far, sql.statement("processed_csv_reload"))
-    assert spark.read.parquet(table.folders[2]).count() == 0, "the replayed batch changed nothing"
+        assert_matches_sql(labelled.drop("reading_id"), so_far, sql.statement("processed_csv_reload"))
+    assert spark.read.parquet(f"{tmp_path}/labelled/version=2").count() == 0, "the replayed batch changed nothing"

@@ -1,16 +1,17 @@
 """Training jobs, judged on engines that they never saw."""
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, history, run_sql, session_settings, write_tables
-from wearline.models import registry
-from wearline.models.neural import TrainingSettings
-from wearline.operators import experiments
-from wearline.plans import fleet, inference, sql, training
-from wearline.sources.store import Table
+from wearline.operators.networks import TrainingSettings
+from wearline.operators.scoring import serving_models
+from wearline.plans import experiments, fleet, inference, sql, training
 
 QUICK = TrainingSettings(epochs=8, patience=3)
 RUN_TIME = datetime(2025, 3, 31, 2)
@@ -36,6 +37,10 @@ def assert_beats_the_mean(predictions, data_dir):
     assert (errors <= 0.7 * errors_of_the_mean(data_dir)).all(), errors
 
 
+def latest_models(spark, storage_dir):
+    return serving_models(spark.read.parquet(f"{storage_dir}/models/*/*")).orderBy("dataset").collect()
+
+
 def small_fleet(dataset, train_engines=6, test_engines=8):
     telemetry = [row for unit in range(train_engines) for row in history(dataset, "train", unit, range(190 + unit))]
     left = {unit: unit * 37 % 140 for unit in range(test_engines)}
@@ -52,18 +57,18 @@ def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_p
     assert_same_rows(predictions.drop("predicted_rul").collect(), expected)
     assert_beats_the_mean(predictions, sample_dir)
 
-    log, models = Table(spark, f"{tmp_path}/run_log").read(), registry.latest_models(spark, str(tmp_path))
-    replayed = sorted(experiments.replay_early_stopping(log, [25]).collect())
+    models = latest_models(spark, tmp_path)
+    replayed = sorted(experiments.early_stopping_replay(spark, str(tmp_path), [25]).collect())
     for run, model in zip(replayed, models, strict=True):
         assert (run.best_epoch, run.best_val_mae) == (model.best_epoch, model.best_val_mae)
         assert run.last_epoch == len(model.history) == min(model.best_epoch + 25, 150)
-    assert experiments.best_runs(log).where("context_length = 56 AND test_mae <= test_rmse").count() == 4
+    best_runs = experiments.best_run_per_dataset(spark, str(tmp_path)).collect()
+    assert sum(run.context_length == 56 and run.test_mae <= run.test_rmse for run in best_runs) == 4
 
 
 def test_a_model_depends_only_on_its_own_training_engines(spark, tmp_path):
-    alone, crowded = small_fleet("FD001"), small_fleet(
-        "FD001", test_engines=2
-    )["telemetry"] + small_fleet("FD002", 3)["telemetry"]
+    alone = small_fleet("FD001")
+    crowded = small_fleet("FD001", test_engines=2)["telemetry"] + small_fleet("FD002", 3)["telemetry"]
     training.train_rul_model(spark, write_tables(tmp_path / "a", **alone), f"{tmp_path}/a", settings=QUICK)
     with session_settings(
         spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -71,7 +76,7 @@ def test_a_model_depends_only_on_its_own_training_engines(spark, tmp_path):
         training.train_rul_model(
             spark, write_tables(tmp_path / "b", telemetry=crowded[::-1]), f"{tmp_path}/b", settings=QUICK
         )
-    first, second = (registry.latest_models(spark, f"{tmp_path}/{name}")[0] for name in "ab")
+    first, second = (latest_models(spark, f"{tmp_path}/{name}")[0] for name in "ab")
     assert np.array_equal(first.parameters, second.parameters)
 
 
@@ -84,11 +89,7 @@ def test_intervals_cover_most_engines_without_being_wide(spark, tmp_path):
     data_dir = write_tables(tmp_path, **small_fleet("FD001", train_engines=15, test_engines=200))
     rows = training.rul_interval_model(spark, data_dir, settings=TrainingSettings(epochs=20)).toPandas()
     assert len(rows) == 200 and (rows.latest_cycle == 59).all()
-    assert (
-        (0 <= rows.rul_low) & (rows.rul_low <= rows.rul_median) & (rows.rul_median <= rows.rul_high) & (
-            rows.rul_high <= 125
-        )
-    ).all()
+    assert (rows.rul_low.between(0, rows.rul_median) & rows.rul_high.between(rows.rul_median, 125)).all()
     assert 0.65 <= rows.actual_rul.between(rows.rul_low - 0.5, rows.rul_high + 0.5).mean() <= 0.95
     assert (rows.rul_high - rows.rul_low).mean() <= 50 and (rows.rul_median - rows.actual_rul).abs().mean() <= 18
 
@@ -99,7 +100,7 @@ def test_context_lengths_are_compared_on_the_same_windows(spark, tmp_path):
     assert (short.context_length, long.context_length, short.test_windows, long.test_windows) == (36, 56, 8 * 5, 8 * 5)
     assert short.selected == (short.val_mae <= long.val_mae) != long.selected
     assert max(short.test_mae, long.test_mae) <= 0.7 * errors_of_the_mean(data_dir)["FD001"]
-    logged = experiments.compare_configurations(Table(spark, f"{tmp_path}/run_log").read())
+    logged = experiments.run_config_comparison(spark, str(tmp_path))
     assert_same_rows(
         logged.select("context_length", "min_val_mae").collect(), [(36.0, short.val_mae), (56.0, long.val_mae)]
     )
@@ -109,17 +110,19 @@ def test_retraining_survives_a_stop_and_keeps_old_versions(spark, tmp_path, monk
     tables = small_fleet("FD001")
     tables["telemetry"] += small_fleet("FD002", 2, test_engines=0)["telemetry"] + small_fleet("FD003", 1)["telemetry"]
     data_dir, storage = write_tables(tmp_path / "data", **tables), str(tmp_path)
-    create_file = registry.files.create_file
+    write = DataFrameWriter.parquet
 
-    def stop_before_second_model(session, path, content):
-        if "FD002" in path and path.endswith("model.json"):
+    def stop_amid_second_model(writer, path):
+        if "best_model_FD002" in path:
+            Path(path, "_temporary").mkdir(parents=True)
+            Path(path, "_temporary", "part-0.parquet").write_text("a deliberately broken file, made up for this test")
             raise InterruptedError
-        create_file(session, path, content)
+        write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(registry.files, "create_file", stop_before_second_model)
+        patch.setattr(DataFrameWriter, "parquet", stop_amid_second_model)
         training.scheduled_retrain(spark, data_dir, storage, RUN_TIME, settings=QUICK)
-    assert [model.dataset for model in registry.latest_models(spark, storage)] == ["FD001"]
+    assert [model.dataset for model in latest_models(spark, storage)] == ["FD001"]
     assert "FD002 has no processed test set" in caplog.text and "FD003 has no processed val set" in caplog.text
 
     tested, untested = summary = sorted(training.retrain(spark, storage, RUN_TIME, settings=QUICK).collect())
@@ -128,17 +131,17 @@ def test_retraining_survives_a_stop_and_keeps_old_versions(spark, tmp_path, monk
     assert (untested.dataset, untested.test_windows, untested.test_mae) == ("FD002", 0, None)
     assert inference.evaluate_models(spark, data_dir, storage).first().mae == pytest.approx(tested.test_mae, abs=1e-4)
 
-    entries = Table(spark, f"{storage}/run_log").read().count()
+    entries = spark.read.parquet(f"{storage}/run_log.parquet").count()
     assert_same_rows(training.retrain(spark, storage, RUN_TIME, settings=QUICK).collect(), summary)
-    assert Table(spark, f"{storage}/run_log").read().count() == entries
+    assert spark.read.parquet(f"{storage}/run_log.parquet").count() == entries
 
     training.retrain(spark, storage, datetime(2025, 4, 1, 2), ["FD001"], TrainingSettings(epochs=1))
-    assert [model.run_tag[:8] for model in registry.latest_models(spark, storage)] == ["20250401", "20250331"]
+    assert [model.run_tag[:8] for model in latest_models(spark, storage)] == ["20250401", "20250331"]
     assert len(list(tmp_path.glob("models/FD001/*"))) == 2
     with pytest.raises(FileNotFoundError, match="FD003/val"):
         training.retrain(spark, storage, RUN_TIME, ["FD003"])
 
-    last_windows = inference.batch_inference(spark, data_dir, model_dir=storage).where("cycle = 59")
+    last_windows = inference.batch_inference(spark, data_dir, model_dir=storage).where(F.col("cycle") == 59)
     served = fleet.fleet_scoring(spark, data_dir, model_dir=storage).select("unit_nr", "predicted_rul").collect()
     assert_same_rows(served, last_windows.select("unit_number", "predicted_rul").collect(), tolerance=1e-4)
 

@@ -1,6 +1,167 @@
-"""Entry point for `python -m wearline` and for spark-submit."""
+"""The command line, for `python -m wearline` and spark-submit: a subcommand per job, an option per parameter."""
+
+import argparse
+import collections.abc
+import dataclasses
+import inspect
+import logging
+import types
+import typing
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+import wearline.streaming.operations
+import wearline.streaming.telemetry
+from wearline.operators.networks import NETWORKS, TrainingSettings
+from wearline.plans import (
+    accuracy,
+    condition,
+    deliveries,
+    experiments,
+    fleet,
+    inference,
+    maintenance,
+    manuals,
+    monitoring,
+    regimes,
+    search,
+    telemetry,
+    training,
+    windows,
+)
+
+JOB_MODULES = [
+    deliveries,
+    telemetry,
+    regimes,
+    windows,
+    training,
+    inference,
+    accuracy,
+    condition,
+    fleet,
+    manuals,
+    search,
+    maintenance,
+    experiments,
+    monitoring,
+    wearline.streaming.telemetry,
+    wearline.streaming.operations,
+]
+HINTS = {
+    "data_dir": "folder with the input tables",
+    "output_dir": "folder to write to",
+    "source_dir": "folder into which the stream's Parquet files are delivered",
+    "storage_dir": "folder with the processed sets, the models and the run log",
+    "model_dir": "serve the models that training has published in this folder instead of the checkpoints table",
+    "datasets": "limit the job to these datasets",
+    "threshold": "flag engines with fewer remaining cycles than this",
+    "run_time": "ISO time of the run, UTC unless it names a zone; repeat it to retry",
+    "interval": "keep running, with a batch every so often, such as '1 minute'",
+    "architecture": " or ".join(NETWORKS),
+    "lr": "initial learning rate; by default one that suits the architecture",
+}
+TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
+
+SPARK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps the ids that a stream has seen on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 generated classes is less than one training or triage job uses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def commands() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its subcommand. A job is a function from a session and options to a DataFrame."""
+    return {
+        name.replace("_", "-"): job
+        for module in JOB_MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("read_")
+        if "spark" in job.__annotations__ and job.__annotations__["return"] is DataFrame
+    }
+
+
+def job_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The parameters that become options: all but the session and the keyword-only hooks for Python callers."""
+    _spark, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
+
+
+def utc_time(text: str) -> datetime:
+    """Parse an ISO time, or 'now', into UTC without a zone."""
+    moment = datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    """Add the option for a parameter of the given type."""
+    if isinstance(kind, types.UnionType):
+        kind = typing.get_args(kind)[0]
+    several = typing.get_origin(kind) is collections.abc.Sequence
+    if several:
+        kind = typing.get_args(kind)[0]
+    if kind is datetime:
+        kind, default = utc_time, "now"
+    # Without a folder of its own, a job's output would be lost among the scratch data.
+    required = default is inspect.Parameter.empty or name in ("output_dir", "storage_dir")
+    parser.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=kind,
+        nargs="+" if several else None,
+        required=required,
+        default=default,
+        help=HINTS.get(name, "") + ("" if required or default is None else " (default: %(default)s)"),
+    )
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="wearline", description=wearline.__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in commands().items():
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = subcommands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job=job)
+        for parameter in job_parameters(job):
+            if parameter.annotation is TrainingSettings:
+                for field in TRAINING_OPTIONS:
+                    add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+            else:
+                add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--save-result", metavar="PATH", help="write the result to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and show the top of its result or save all of it."""
+    options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wearline").setLevel(logging.INFO)
+    if "architecture" in options:
+        options["settings"] = TrainingSettings(**{field.name: options[field.name] for field in TRAINING_OPTIONS})
+    arguments = {parameter.name: options[parameter.name] for parameter in job_parameters(options["job"])}
+
+    builder = SparkSession.builder.appName("wearline").config(map=SPARK_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    result = options["job"](spark, **arguments)
+    if options["save_result"]:
+        result.write.parquet(options["save_result"])
+    else:
+        result.show(truncate=60)
 
-from wearline.cli import main
 
 if __name__ == "__main__":
     main()

@@ -1 +1 @@
-"""Column expressions and small array helpers shared by the operators."""
+"""Formulas that several jobs must compute in exactly the same way."""

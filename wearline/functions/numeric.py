@@ -1,47 +1,83 @@
-"""Numeric expressions that stay right in the presence of null, NaN, infinity and constants."""
+"""Numeric formulas as column expressions, and the conversions that array code inside tasks needs."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A standard deviation below this is no usable scale; such a channel is divided by 1.
 MIN_DEVIATION = 1e-8
+# Cycles per factor e in the asymmetric penalty: overestimating life is punished sooner.
+EARLY_SCALE = 13
+LATE_SCALE = 10
 
 
-def finite_sql(value: str) -> str:
-    """SQL that is true for a finite number, false for NaN and infinity, and null for null."""
-    return f"abs({value}) < double('inf')"
-
-
-def all_finite(*columns: str) -> Column:
-    """A filter condition that keeps rows in which every named column holds a finite number."""
-    return F.expr(" AND ".join(finite_sql(name) for name in columns))
-
+def smooth_l1(error: Column) -> Column:
+    """The training loss of an error in cycles: quadratic within one cycle, linear beyond."""
+    return F.when(F.abs(error) < 1, 0.5 * error * error).otherwise(F.abs(error) - 0.5)
 
-def finite_or_null(value: str) -> Column:
-    """The value, with NaN and infinity turned into null."""
-    return F.expr(f"IF({finite_sql(value)}, {value}, NULL)")
 
+def asymmetric_penalty(error: Column) -> Column:
+    """The cost of predicted minus actual life; never negative, and infinite on overflow."""
+    return F.expm1(F.when(error < 0, -error / EARLY_SCALE).otherwise(error / LATE_SCALE))
 
-def bin_start(value: str, width: int) -> Column:
-    """Lower edge of the bin that holds the value. Unlike `floor` it covers the whole double range."""
-    nearest = f"rint(({value}) / {width})"
-    return F.expr(f"{width} * ({nearest} - IF({nearest} > ({value}) / {width}, 1, 0))")
 
-
-def mean(value: str) -> Column:
+def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean, which for a constant is exactly that constant."""
-    return F.expr(f"IF(min({value}) = max({value}), min({value}), avg({value}))")
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
-def deviation(value: str) -> Column:
+def exact_std(value: Column | str) -> Column:
     """Aggregate: the population standard deviation, exactly 0 for a constant of any size.
 
     Merging partial moments can move their means by one unit in the last place, which would
     give a large constant a deviation above `MIN_DEVIATION`.
     """
-    return F.expr(f"IF(min({value}) = max({value}), 0D, stddev_pop({value}))")
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
-def usable_scale(std: Column, minimum: float = MIN_DEVIATION) -> Column:
+def usable_scale(std: Column) -> Column:
     """The deviation, or 1 where it is too small to divide by."""
-    return F.when(std < minimum, 1.0).otherwise(std)
+    return F.when(std < MIN_DEVIATION, 1.0).otherwise(std)
+
+
+def is_finite_vector(vector: Column | str, size: int) -> Column:
+    """Whether an array holds exactly `size` numbers, none of them null, NaN or infinite; never null."""
+    return F.coalesce((F.size(vector) == size) & F.forall(vector, lambda value: F.abs(value) < math.inf), F.lit(False))
+
+
+def to_tensor(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """View a non-empty Arrow column of equally shaped, possibly nested lists as one array."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    shape = [len(values)]
+    while pa.types.is_nested(values.type):
+        inner = values.flatten()
+        shape.append(len(inner) // len(values))
+        values = inner
+    return values.to_numpy(zero_copy_only=False).reshape(shape)
+
+
+def from_tensor(tensor: np.ndarray) -> pa.Array:
+    """Turn an array into an Arrow column with one row per index of its first axis."""
+    column = pa.array(tensor.ravel())
+    for size in reversed(tensor.shape[1:]):
+        column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, size, dtype=np.int32), column)
+    return column
+
+
+def rows_by_value(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
+    """Each distinct value of an Arrow column with the indices of the rows that hold it."""
+    encoded = column.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    for code, value in enumerate(encoded.dictionary.to_pylist()):
+        yield value, np.flatnonzero(codes == code)
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1 in double precision; a zero row stays zero."""
+    vectors = vectors.astype(np.float64)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, lengths, out=vectors, where=lengths > 0)

@@ -1 +1 @@
-"""The fleet logic, as transformations from DataFrames to DataFrames."""
+"""The algorithms that many jobs build on: engine histories, scoring, and work on hot keys."""

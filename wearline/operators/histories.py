@@ -1,34 +1,76 @@
-"""Ordered work on engine histories of any length.
+"""From telemetry rows to engine histories: cleaning, labelling, holding out, and sliding windows.
 
-One endurance rig can hold a large share of all readings, so no job may put a whole history into
+One endurance rig can hold a large share of all readings, so nothing here puts a whole history into
 one task. Histories are cut into *blocks* of 4,096 cycle numbers; as an engine has one reading per
-cycle, that also bounds a block's rows. Most engines fit into a single block.
+cycle, that also bounds a block's rows. Most engines fit into a single block. Facts about an engine
+are repeated once per block and joined block by block.
 
 A *segment* is a block plus a lead-in: copies of the readings just before it, taken from however
-many earlier blocks that needs. Trailing windows can then be computed segment by segment, and
-equal those over the whole history, whatever gaps the cycle numbers have.
+many earlier blocks that needs. Trailing windows can then be computed segment by segment, and equal
+those over the whole history, whatever gaps the cycle numbers have.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wearline.scaling.bounded import broadcast_if_small
-from wearline.scaling.skew import lookup_stored
-from wearline.schema import CYCLE, ENGINE
-from wearline.sources.scratch import materialize
+from wearline.functions.numeric import from_tensor, rows_by_value, to_tensor
+from wearline.operators.skew import number_rows
+from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, RUL_CAP, SEED, require_columns
+from wearline.sources.storage import ensure_checkpoint_dir
 
-BLOCK = "block"
-_BLOCK_BITS = 12
-# Spark applies a filter on a row number before the shuffle up to this rank (its default limit).
-_GROUP_LIMIT = 1000
+BLOCK_BITS = 12
+# Most routes, each a few short fields, that are sent to every executor.
+MAX_BROADCAST_ROUTES = 500_000
+# So many windows are assembled at a time, which keeps them in the processor's cache.
+WINDOWS_PER_CALL = 256
 
+VALIDATION_PERCENT = 20
+# The leading bits of an engine's draw cut its fleet into 4,096 evenly filled slices.
+DRAW_SLICE_BITS = 12
 
-def block_of_reading() -> Column:
-    """The block that a reading's cycle falls into."""
-    return F.expr(f"shiftright({CYCLE}, {_BLOCK_BITS}) AS {BLOCK}")
+
+def is_complete() -> Column:
+    """Whether a telemetry row names its unit and cycle and has 24 finite channels; never null."""
+    # Only a finite number times 0 is 0, so one sum checks all channels without a branch for each.
+    zero = F.lit(0.0)
+    all_finite = sum(F.col(name) * zero for name in CHANNELS).eqNullSafe(zero)
+    return F.col("unit_nr").isNotNull() & F.col(CYCLE).isNotNull() & all_finite
+
+
+def clean(telemetry: DataFrame) -> DataFrame:
+    """The readings: per engine and cycle the complete row with the highest id, its values as `channels`.
+
+    An incomplete correction displaces nothing. This is an aggregation and not a window, so every
+    task reduces its own copies of a reading to one row before the shuffle.
+    """
+    require_columns(telemetry.columns, ["reading_id", "received_at", *READING, *CHANNELS], "telemetry")
+    return (
+        telemetry.where(is_complete())
+        .withColumn("channels", F.array(*CHANNELS))
+        # Leading with the finest key lets most sort comparisons end at once.
+        .groupBy(*reversed(READING))
+        .agg(
+            F.max("reading_id").alias("reading_id"),
+            F.max_by("received_at", "reading_id").alias("received_at"),
+            F.max_by("channels", "reading_id").alias("channels"),
+        )
+        .select(*READING, "reading_id", "received_at", "channels")
+    )
+
+
+def incomplete_rows(telemetry: DataFrame) -> DataFrame:
+    """The rows that `clean` rejects, with their `offending_columns`."""
+    unnamed = [F.when(F.isnull(name), name) for name in ("unit_nr", CYCLE)]
+    not_finite = [F.when(F.abs(name) < math.inf, None).otherwise(name) for name in CHANNELS]
+    offending = F.array_compact(F.array(*unnamed, *not_finite))
+    return telemetry.where(~is_complete()).withColumn("offending_columns", offending)
 
 
 def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
@@ -37,154 +79,184 @@ def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataF
     No measure here depends on repeats, so Spark skips the removal of copies that lies before it.
     """
     history = Window.partitionBy(*engine)
-    return readings.groupBy(*engine, block_of_reading()).agg(
+    return readings.groupBy(*engine, F.shiftright(CYCLE, BLOCK_BITS).alias("block")).agg(
         F.min(F.min(CYCLE)).over(history).alias("first_cycle"),
         F.max(F.max(CYCLE)).over(history).alias("last_cycle"),
         F.sum(F.size(F.collect_set(CYCLE))).over(history).alias("readings"),
     )
 
 
-def join_block_facts(blocked: DataFrame, facts: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """Join one row per engine and `block` to the readings of that block.
-
-    The strategy is fixed because Spark underestimates rows with arrays and might broadcast the readings.
-    """
-    return blocked.join(facts.hint("shuffle_hash"), [*engine, BLOCK])
-
-
-def join_engine_facts(readings: DataFrame, facts: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """Give every reading its engine's row of `facts`; readings of other engines are dropped.
+def assign_roles(blocks: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED) -> DataFrame:
+    """Add each engine's `role` to its blocks: 'train', 'val' or 'test'. Other splits are dropped.
 
-    The facts are repeated once per block and joined block by block, which spreads a long history.
-    Each block ends up in one task, so a following aggregation by engine has little left to shuffle.
+    Of a fleet's train engines exactly a fifth, rounded up, become 'val', but never all of them. They
+    are those with the lowest seeded hash, so the choice depends only on the set of engines and
+    gives each the same chance.
     """
-    blocked = readings.select("*", block_of_reading())
-    facts_by_block = blocked.select(*engine, BLOCK).distinct().join(facts, list(engine))
-    return join_block_facts(blocked, facts_by_block, engine).drop(BLOCK)
-
-
-def readings_of(readings: DataFrame, stored_engines: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """The readings of the engines in a stored list."""
-    return lookup_stored(readings, stored_engines.select(*engine), engine, spread_by=[CYCLE], how="left_semi")
-
-
-def latest_readings(readings: DataFrame, count: int, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """Each engine's `count` highest cycles, with their `recency`: 1 for the latest."""
-    return _top_readings(readings, count, engine, F.desc(CYCLE)).withColumnRenamed("rank", "recency")
+    ensure_checkpoint_dir(blocks.sparkSession)
+    blocks = blocks.where(F.col("split").isin("train", "test")).checkpoint()
+    drawn = blocks.select(*engine).distinct().withColumn("draw", F.xxhash64(F.lit(seed), *engine))
+    fleet = [name for name in engine if name != "unit_nr"]
+    ranked = number_rows(drawn, fleet, ["draw", "unit_nr"], slice_by=F.shiftright("draw", 64 - DRAW_SLICE_BITS))
 
+    held_out = F.least(F.ceil(F.col("group_size") * VALIDATION_PERCENT / 100), F.col("group_size") - 1)
+    role = F.when((F.col("split") == "train") & (F.col("position") <= held_out), "val").otherwise(F.col("split"))
+    return blocks.join(ranked.select(*engine, role.alias("role")), list(engine))
 
-def earliest_readings(readings: DataFrame, count: int, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """Each engine's `count` lowest cycles."""
-    return _top_readings(readings, count, engine, F.asc(CYCLE)).drop("rank")
 
-
-def latest_readings_to_depth(readings: DataFrame, depths: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
-    """Like `latest_readings` for the engines listed in `depths`, each with a `depth` of its own."""
-    deepest = depths.agg(F.max("depth")).first()[0] or 1
-    ranked = _top_readings(readings, deepest, engine, F.desc(CYCLE), depths).join(depths, list(reversed(engine)))
-    return ranked.where("rank <= depth").selectExpr(*readings.columns, "rank AS recency")
-
-
-def _top_readings(
-    readings: DataFrame, count: int, engine: Sequence[str], order: Column, depths: DataFrame | None = None
+def label_readings(
+    readings: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine: Sequence[str] = ENGINE
 ) -> DataFrame:
-    """The first rows of each engine in the given order, without gathering a long history.
+    """Add the remaining useful life, `rul` and `rul_capped`, to readings or segments.
 
-    For a small count, Spark lets every task keep only its own top rows before the shuffle.
-    For a large one, the blocks that are out of reach are dropped first.
-    """
-    if count < 1:
-        raise ValueError("at least one reading per engine must be asked for")
-    if count > _GROUP_LIMIT:
-        blocks = readings.groupBy(*engine, block_of_reading()).agg(
-            F.count("*").alias("rows"), F.min(CYCLE).alias(CYCLE)
-        )
-        blocks = blocks.withColumn("depth", F.lit(count)) if depths is None else blocks.join(depths, list(engine))
-        passed = F.sum("rows").over(Window.partitionBy(*engine).orderBy(order)) - F.col("rows")
-        in_reach = blocks.withColumn("passed", passed).where("passed < depth").select(*engine, BLOCK)
-        readings = join_block_facts(
-            readings.select("*", block_of_reading()), in_reach, engine
-        ).select(*readings.columns)
-    ranked = readings.withColumn("rank", F.row_number().over(Window.partitionBy(*reversed(engine)).orderBy(order)))
-    return ranked.where(f"rank <= {count}")
-
-
-@dataclass(frozen=True)
-class Segments:
-    """Readings cut into segments that can each see `lookback` readings into the past.
-
-    In `rows`, `block` names the segment and `lead_in` marks the copies. `blocks` lists the segments
-    with their engine's first and last cycle; facts joined through it share the segments' shuffle.
+    A train engine failed at its last cycle. A test engine is still running, and the `sidecar`, keyed
+    like `engine` without the split, says how many cycles it had left after its last one. Without
+    such a value, or in any other split, the label is null. The other columns of `blocks` come along,
+    and the readings of engines that it lacks are dropped.
     """
-
-    rows: DataFrame
-    blocks: DataFrame
-    engine: tuple[str, ...]
-    lookback: int
-
-    @property
-    def window(self) -> WindowSpec:
-        """The window specification of one segment in cycle order."""
-        return Window.partitionBy(*reversed(self.engine), BLOCK).orderBy(CYCLE)
-
-    def ordered(self) -> DataFrame:
-        """The rows with their `position` in the engine's whole history, from 1."""
-        return self.rows.withColumn("position", F.col("rows_skipped") + F.row_number().over(self.window))
+    cycles_left = F.when(F.col("split") == "train", 0)
+    if sidecar is not None:
+        unit = [name for name in engine if name != "split"]
+        require_columns(sidecar.columns, [*unit, "rul"], "rul_sidecar")
+        blocks = blocks.join(sidecar.select(*unit, "rul"), unit, "left")
+        cycles_left = cycles_left.when(F.col("split") == "test", F.col("rul"))
+    if "block" not in readings.columns:
+        readings = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
+
+    # The strategy is fixed because Spark underestimates rows with arrays and might broadcast the readings.
+    return (
+        readings.join(blocks.hint("shuffle_hash"), [*engine, "block"])
+        .withColumn("rul", F.col("last_cycle") - F.col(CYCLE) + cycles_left)
+        .withColumn("rul_capped", F.when(F.col("rul") > RUL_CAP, RUL_CAP).otherwise(F.col("rul")))
+    )
 
 
-def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENGINE) -> Segments:
-    """Cut histories into segments whose lead-in has up to `lookback` readings.
+def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENGINE) -> tuple[DataFrame, DataFrame]:
+    """Cut histories into segments that can each see `lookback` readings into the past.
 
-    A first pass over the key columns outlines the blocks. Only engines with several blocks need
-    their readings routed, and that short list is broadcast if it passes the size check.
+    Returns the segments' rows, and their blocks with the engine's `first_cycle` and `last_cycle`.
+    In the rows, `block` names the segment, `lead_in` marks the copies, and `rows_skipped` counts the
+    engine's readings before the segment. Facts joined through the blocks share the segments' shuffle.
     """
-    outline = materialize(_outline(readings, lookback, engine))
-    routes = outline.selectExpr(*[f"{name} AS route_{name}" for name in (*engine, BLOCK)], "inline(routes)")
-    follows_route = " AND ".join([*(f"{name} = route_{name}" for name in (*engine, BLOCK)), f"{CYCLE} >= from_cycle"])
-    rows = (
-        readings.select("*", block_of_reading())
-        .join(broadcast_if_small(routes), F.expr(follows_route), "left")
-        .selectExpr(
-            *readings.columns,
-            f"coalesce(to_block, {BLOCK}) AS {BLOCK}",
-            f"coalesce(to_block != {BLOCK}, false) AS lead_in",
-            "coalesce(rows_skipped, 0) AS rows_skipped",
-        )
-    )
-    return Segments(rows, outline.drop("routes"), tuple(engine), lookback)
-
+    ensure_checkpoint_dir(readings.sparkSession)
+    blocked = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
 
-def _outline(readings: DataFrame, lookback: int, engine: Sequence[str]) -> DataFrame:
-    """Per block, the segments that take readings from it, and from which cycle on."""
+    # A first pass, which shuffles only cycle numbers, finds each block's size, last cycles and successors.
     history = Window.partitionBy(*engine)
-    in_order = history.orderBy(BLOCK)
-    blocks = (
-        readings.groupBy(*engine, block_of_reading())
-        .agg(F.expr(f"sort_array(collect_set({CYCLE}), false) AS cycles"))
-        .selectExpr(
+    in_order = history.orderBy("block")
+    as_segment = F.struct(F.col("block").alias("segment"), F.col("rows_before").alias("segment_start"))
+    outline = (
+        blocked.groupBy(*engine, "block")
+        .agg(F.sort_array(F.collect_set(CYCLE), asc=False).alias("cycles"))
+        .select(
             *engine,
-            BLOCK,
-            "size(cycles) AS rows",
-            "array_min(cycles) AS lowest",
-            f"slice(cycles, 1, {lookback + 1}) AS tail",
+            "block",
+            F.size("cycles").alias("rows"),
+            F.array_min("cycles").alias("lowest"),
+            F.slice("cycles", 1, lookback + 1).alias("tail"),
         )
         .withColumn("rows_before", F.sum("rows").over(in_order) - F.col("rows"))
         .withColumns(
             {
-                "ahead": F.collect_list(F.struct(BLOCK, "rows_before")).over(in_order.rowsBetween(0, lookback)),
+                "ahead": F.collect_list(as_segment).over(in_order.rowsBetween(0, lookback)),
                 "first_cycle": F.min("lowest").over(history),
-                "last_cycle": F.max(F.expr("tail[0]")).over(history),
+                "last_cycle": F.max(F.col("tail")[0]).over(history),
             }
         )
+        .checkpoint()
+    )
+
+    # A route sends a block's readings, from some cycle on, to a segment. Engines with one block need none.
+    is_own = F.col("segment") == F.col("block")
+    wanted = lookback - (F.col("segment_start") - F.col("rows_before") - F.col("rows"))
+    first_wanted = F.element_at("tail", F.least(wanted, F.size("tail")).cast("int"))
+    routes = (
+        outline.where(F.shiftright("first_cycle", BLOCK_BITS) != F.shiftright("last_cycle", BLOCK_BITS))
+        .select("*", F.inline("ahead"))
+        .where(is_own | (wanted > 0))
+        .select(
+            *engine,
+            "block",
+            "segment",
+            F.when(is_own, F.col("lowest")).otherwise(first_wanted).alias("from_cycle"),
+            F.greatest(F.col("segment_start") - lookback, F.lit(0)).alias("rows_skipped"),
+        )
+    )
+    strategy = "broadcast" if routes.count() <= MAX_BROADCAST_ROUTES else "shuffle_hash"
+    segments = (
+        blocked.join(routes.hint(strategy), [*engine, "block"], "left")
+        .where(F.col("from_cycle").isNull() | (F.col(CYCLE) >= F.col("from_cycle")))
+        .select(
+            *readings.columns,
+            F.coalesce("segment", "block").alias("block"),
+            F.coalesce(~is_own, F.lit(False)).alias("lead_in"),
+            F.coalesce("rows_skipped", F.lit(0)).alias("rows_skipped"),
+        )
     )
-    wanted = f"({lookback} - (next.rows_before - rows_before - rows))"
-    routes = f"""transform(
-        filter(ahead, next -> next.{BLOCK} = {BLOCK} OR {wanted} > 0),
-        next -> struct(
-            next.{BLOCK} AS to_block,
-            IF(next.{BLOCK} = {BLOCK}, lowest, tail[int(least({wanted}, size(tail))) - 1]) AS from_cycle,
-            greatest(next.rows_before - {lookback}, 0) AS rows_skipped))"""
-    several_blocks = f"shiftright(first_cycle, {_BLOCK_BITS}) != shiftright(last_cycle, {_BLOCK_BITS})"
-    return blocks.selectExpr(
-        *engine, BLOCK, "first_cycle", "last_cycle", f"IF({several_blocks}, {routes}, NULL) AS routes"
+    return segments, outline.select(*engine, "block", "first_cycle", "last_cycle")
+
+
+def map_windows(
+    segments: DataFrame,
+    values: str,
+    length: int,
+    function: Callable[[str, np.ndarray], Sequence[np.ndarray]],
+    outputs: str,
+    *,
+    keep: Sequence[str] = (),
+    stride: int = 1,
+    first_end: Column | None = None,
+    engine: Sequence[str] = ENGINE,
+) -> DataFrame:
+    """Give one row for every window of `length` successive readings of the array column `values`.
+
+    Spark partitions and sorts the segments, which must look `length - 1` readings back. Windows are
+    put together only inside a task, so the shuffle moves a reading once and not once per window.
+    `function(dataset, windows)` gets an array of windows x length x channels, and returns one array
+    per column of the schema `outputs`. A result row also has the engine, `end_cycle`, `start_cycle`
+    and the `keep` columns of the window's last reading.
+
+    An engine's first window ends at its reading number `first_end`, by default `length`, and others
+    follow every `stride` readings. If `first_end` is lower, only so many last rows of a window count.
+    """
+    if length < 1 or stride < 1:
+        raise ValueError("the length and the stride of windows must be at least 1")
+    segment = [*reversed(engine), "block"]
+    in_segment = Window.partitionBy(*segment).orderBy(CYCLE)
+    place = F.row_number().over(in_segment)
+    past_first = F.col("rows_skipped") + place - (length if first_end is None else first_end)
+    ends_window = (
+        F.when(F.col("lead_in") | (past_first < 0) | (past_first % stride != 0), False)
+        .when((place >= length) | (F.col("rows_skipped") == 0), True)
+        .otherwise(F.raise_error(f"the segments' lead-in is too short for windows of {length} readings"))
+    )
+    carried = [*engine, "end_cycle", "start_cycle", *keep]
+    rows = (
+        segments.withColumns({"ends_window": ends_window, "start_cycle": F.lag(CYCLE, length - 1).over(in_segment)})
+        .sortWithinPartitions(*segment, CYCLE)
+        .withColumnRenamed(CYCLE, "end_cycle")
+        .select(*carried, "ends_window", values)
     )
+    schema = StructType([*rows.select(*carried).schema, *StructType.fromDDL(outputs)])
+    names = schema.names
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = None
+        for batch in batches:
+            arrived = to_tensor(batch[values])
+            if earlier is None:
+                earlier = np.zeros((length - 1, arrived.shape[1]))
+            held = np.concatenate([earlier, arrived])
+            earlier = held[batch.num_rows :]
+
+            # Entry i of this view is the window that ends at row i of the batch.
+            windows = sliding_window_view(held, (length, held.shape[1]))[:, 0]
+            is_end, described = to_tensor(batch["ends_window"]), batch.select(carried)
+            for dataset, indices in rows_by_value(batch["dataset"]):
+                ends = indices[is_end[indices]]
+                for first in range(0, len(ends), WINDOWS_PER_CALL):
+                    chosen = ends[first : first + WINDOWS_PER_CALL]
+                    computed = [from_tensor(output) for output in function(dataset, windows[chosen])]
+                    yield pa.record_batch([*described.take(chosen).columns, *computed], names=names)
+
+    return rows.mapInArrow(scan, schema)

@@ -1,0 +1,352 @@
+"""The two networks that can be trained on windows of normalized readings, as they run inside a task.
+
+`wearline.plans.training` deals the windows into shards and averages what the tasks learn. This module
+is what one task does with one shard: a forward pass, the gradient of the loss, and AdamW steps.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
+import numpy as np
+
+from wearline.schema import CHANNELS, CONTEXT_LENGTH, PATCH_LENGTH, PATCH_STRIDE, RUL_CAP, SEED, SENSORS, SETTINGS
+
+# Normalized values are limited to this many deviations, so that one spike cannot dominate a window.
+INPUT_LIMIT = 5
+# Network outputs in (-1, 1) are stretched a little beyond 0..125, so that both ends can be reached.
+OUTPUT_CENTER, OUTPUT_SPAN = RUL_CAP / 2, 0.56 * RUL_CAP
+
+WEIGHT_DECAY = 5e-5
+# The learning rate follows a cosine from its start to this floor, restarting after 20, 40, 80... epochs.
+FINAL_LEARNING_RATE, FIRST_PERIOD = 1e-6, 20
+MAX_GRADIENT_NORM = 1.0
+MOMENTUM, SQUARE_MOMENTUM, EPSILON = 0.9, 0.999, 1e-8
+
+Shapes = dict[str, tuple[int, ...]]
+
+
+def dense_shapes(name: str, inputs: int, outputs: int) -> Shapes:
+    """The parameters of a dense layer."""
+    return {f"{name}.weight": (inputs, outputs), f"{name}.bias": (outputs,)}
+
+
+def named_views(flat: np.ndarray, shapes: Shapes) -> dict[str, np.ndarray]:
+    """The parts of a flat parameter vector by name, sharing its memory."""
+    views, start = {}, 0
+    for name, shape in shapes.items():
+        end = start + math.prod(shape)
+        views[name], start = flat[start:end].reshape(shape), end
+    return views
+
+
+class Trace:
+    """One forward pass. Each layer records how to pass a gradient back through it.
+
+    Activations are matrices with one row per example or token. Dropout applies only if `random` is given.
+    """
+
+    def __init__(self, parameters: np.ndarray, shapes: Shapes, random: np.random.Generator | None = None):
+        self._weights = named_views(parameters, shapes)
+        self._random = random
+        self._gradients: dict[str, np.ndarray] = {}
+        self._steps: list[Callable[[np.ndarray], np.ndarray]] = []
+
+    def gradient(self, output_gradient: np.ndarray) -> np.ndarray:
+        """The flat gradient of the parameters, given that of the last layer's output."""
+        _unwind(self._steps, output_gradient)
+        return np.concatenate([self._gradients[name].ravel() for name in self._weights])
+
+    def dense(self, name: str, x: np.ndarray) -> np.ndarray:
+        weight, gradients = self._weights[f"{name}.weight"], self._gradients
+
+        def back(d: np.ndarray) -> np.ndarray:
+            gradients[f"{name}.weight"], gradients[f"{name}.bias"] = x.T @ d, d.sum(axis=0)
+            return d @ weight.T
+
+        self._steps.append(back)
+        return x @ weight + self._weights[f"{name}.bias"]
+
+    def tanh(self, x: np.ndarray) -> np.ndarray:
+        y = np.tanh(x)
+        self._steps.append(lambda d: d * (1 - y * y))
+        return y
+
+    def relu(self, x: np.ndarray) -> np.ndarray:
+        self._steps.append(lambda d: d * (x > 0))
+        return np.maximum(x, 0)
+
+    def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
+        if self._random is None:
+            return x
+        kept = (self._random.random(x.shape, dtype=np.float32) >= rate) * x.dtype.type(1 / (1 - rate))
+        self._steps.append(lambda d: d * kept)
+        return x * kept
+
+    def rms_norm(self, x: np.ndarray) -> np.ndarray:
+        scale = 1 / np.sqrt((x * x).mean(axis=1, keepdims=True) + 1e-5)
+        y = x * scale
+        self._steps.append(lambda d: scale * (d - y * (d * y).mean(axis=1, keepdims=True)))
+        return y
+
+    def add_positions(self, name: str, x: np.ndarray) -> np.ndarray:
+        positions, gradients = self._weights[name], self._gradients
+
+        def back(d: np.ndarray) -> np.ndarray:
+            gradients[name] = d.reshape(-1, *positions.shape).sum(axis=0)
+            return d
+
+        self._steps.append(back)
+        return (x.reshape(-1, *positions.shape) + positions).reshape(x.shape)
+
+    def attention(self, x: np.ndarray, tokens: int, heads: int) -> np.ndarray:
+        """Multi-head attention within each run of `tokens` rows; a row holds its query, key and value."""
+        query, key, value = x.reshape(len(x) // tokens, tokens, 3, heads, -1).transpose(2, 0, 3, 1, 4)
+        scale = 1 / math.sqrt(query.shape[-1])
+        logits = query @ key.mT * scale
+        shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+
+        def back(d: np.ndarray) -> np.ndarray:
+            d = d.reshape(len(x) // tokens, tokens, heads, -1).transpose(0, 2, 1, 3)
+            d_shares = d @ value.mT
+            d_logits = scale * shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True))
+            parts = np.stack([d_logits @ key, d_logits.mT @ query, shares.mT @ d])
+            return parts.transpose(1, 3, 0, 2, 4).reshape(x.shape)
+
+        self._steps.append(back)
+        return (shares @ value).transpose(0, 2, 1, 3).reshape(len(x), -1)
+
+    def mean_of_tokens(self, x: np.ndarray, tokens: int) -> np.ndarray:
+        self._steps.append(lambda d: np.repeat(d / tokens, tokens, axis=0))
+        return x.reshape(-1, tokens, x.shape[1]).mean(axis=1)
+
+    def residual(self, x: np.ndarray, branch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        outer, self._steps = self._steps, []
+        y = x + branch(x)
+        inner, self._steps = self._steps, outer
+        outer.append(lambda d: d + _unwind(inner, d))
+        return y
+
+
+def _unwind(steps: list[Callable[[np.ndarray], np.ndarray]], gradient: np.ndarray) -> np.ndarray:
+    for step in reversed(steps):
+        gradient = step(gradient)
+    return gradient
+
+
+@dataclass(frozen=True)
+class Network(ABC):
+    """Maps a window to `outputs` numbers between -1 and 1."""
+
+    context_length: int
+    outputs: int
+
+    default_learning_rate: ClassVar[float]
+    # Examples that one task learns from before the results of all tasks are averaged.
+    shard_size: ClassVar[int]
+
+    @property
+    @abstractmethod
+    def shapes(self) -> Shapes:
+        """The parameters by name."""
+
+    @abstractmethod
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        """One single-precision input row per window; computed once, not in every epoch."""
+
+    @abstractmethod
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        """The outputs for some input rows."""
+
+    def predict(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The estimates of remaining life for some input rows: ascending, and within 0..125."""
+        return _served(OUTPUT_CENTER + OUTPUT_SPAN * self.forward(Trace(parameters, self.shapes), inputs))
+
+    def initial_parameters(self, seed: int) -> np.ndarray:
+        """Small random matrices and zero biases, as one flat vector."""
+        random = np.random.default_rng(seed)
+        parts = [
+            random.normal(0, 0.5 / math.sqrt(shape[0]), math.prod(shape)) if len(shape) == 2 else np.zeros(shape)
+            for shape in self.shapes.values()
+        ]
+        return np.concatenate(parts, dtype=np.float32)
+
+
+@dataclass(frozen=True)
+class SummaryNetwork(Network):
+    """One hidden layer on each sensor's mean over the last eighth, quarter, half and whole of the window."""
+
+    width: int = 32
+    dropout: float = 0.1
+
+    default_learning_rate: ClassVar[float] = 3e-3
+    shard_size: ClassVar[int] = 4096
+    _SPAN_DIVISORS: ClassVar[tuple[int, ...]] = (8, 4, 2, 1)
+
+    @cached_property
+    def shapes(self) -> Shapes:
+        summaries = len(self._SPAN_DIVISORS) * len(SENSORS)
+        return dense_shapes("hidden", summaries, self.width) | dense_shapes("output", self.width, self.outputs)
+
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        spans = np.ceil(self.context_length / np.array(self._SPAN_DIVISORS))[:, None]
+        averaging = (np.arange(self.context_length, 0, -1) <= spans) / spans
+        summaries = averaging @ windows.clip(-INPUT_LIMIT, INPUT_LIMIT)
+        return summaries[:, :, len(SETTINGS) :].reshape(len(windows), -1).astype(np.float32)
+
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        hidden = trace.relu(trace.dense("hidden", trace.dropout(inputs, self.dropout)))
+        return trace.tanh(trace.dense("output", hidden))
+
+
+@dataclass(frozen=True)
+class PatchTransformer(Network):
+    """A transformer encoder over overlapping patches of the window, pooled into a regression head.
+
+    A token is a patch of all 24 channels. That lets the model tell sensors apart and costs a
+    twenty-fourth of giving each channel its own tokens, which makes training on CPUs practical.
+    """
+
+    width: int = 256
+    layers: int = 4
+    heads: int = 8
+    dropout: float = 0.15
+
+    default_learning_rate: ClassVar[float] = 2e-4
+    shard_size: ClassVar[int] = 1024
+
+    def __post_init__(self):
+        if self.context_length < PATCH_LENGTH:
+            raise ValueError(f"the context must hold at least one patch of {PATCH_LENGTH} readings")
+
+    @cached_property
+    def _patch_rows(self) -> np.ndarray:
+        """The window rows of each patch; the last patch ends at the latest reading."""
+        last_start = self.context_length - PATCH_LENGTH
+        return np.arange(last_start % PATCH_STRIDE, last_start + 1, PATCH_STRIDE)[:, None] + np.arange(PATCH_LENGTH)
+
+    @cached_property
+    def shapes(self) -> Shapes:
+        width = self.width
+        shapes = dense_shapes("embed", PATCH_LENGTH * len(CHANNELS), width)
+        shapes["positions"] = (len(self._patch_rows), width)
+        for layer in range(self.layers):
+            shapes |= dense_shapes(f"{layer}.project", width, 3 * width)
+            shapes |= dense_shapes(f"{layer}.merge", width, width)
+            shapes |= dense_shapes(f"{layer}.expand", width, 2 * width)
+            shapes |= dense_shapes(f"{layer}.shrink", 2 * width, width)
+        return shapes | dense_shapes("head", width, width // 2) | dense_shapes("output", width // 2, self.outputs)
+
+    def inputs(self, windows: np.ndarray) -> np.ndarray:
+        return windows.clip(-INPUT_LIMIT, INPUT_LIMIT).reshape(len(windows), -1).astype(np.float32)
+
+    def forward(self, trace: Trace, inputs: np.ndarray) -> np.ndarray:
+        patches = inputs.reshape(len(inputs), self.context_length, -1)[:, self._patch_rows]
+        x = trace.add_positions("positions", trace.dense("embed", patches.reshape(-1, PATCH_LENGTH * len(CHANNELS))))
+        for layer in range(self.layers):
+            x = self._encoder_layer(trace, x, layer)
+        pooled = trace.mean_of_tokens(trace.rms_norm(x), len(self._patch_rows))
+        head = trace.dropout(trace.relu(trace.dense("head", pooled)), self.dropout)
+        return trace.tanh(trace.dense("output", head))
+
+    def _encoder_layer(self, trace: Trace, tokens: np.ndarray, layer: int) -> np.ndarray:
+        def attend(x: np.ndarray) -> np.ndarray:
+            attended = trace.attention(
+                trace.dense(f"{layer}.project", trace.rms_norm(x)), len(self._patch_rows), self.heads
+            )
+            return trace.dropout(trace.dense(f"{layer}.merge", attended), self.dropout)
+
+        def feed_forward(x: np.ndarray) -> np.ndarray:
+            expanded = trace.relu(trace.dense(f"{layer}.expand", trace.rms_norm(x)))
+            return trace.dropout(trace.dense(f"{layer}.shrink", expanded), self.dropout)
+
+        return trace.residual(trace.residual(tokens, attend), feed_forward)
+
+
+NETWORKS: dict[str, type[Network]] = {"summary": SummaryNetwork, "patch_transformer": PatchTransformer}
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How to train. With `quantiles` the model learns those quantiles of the remaining life."""
+
+    architecture: str = "summary"
+    context_length: int = CONTEXT_LENGTH
+    epochs: int = 150
+    patience: int = 25
+    batch_size: int = 64
+    lr: float | None = None
+    weight_decay: float = WEIGHT_DECAY
+    seed: int = SEED
+    quantiles: tuple[float, ...] = ()
+
+    def __post_init__(self):
+        if self.architecture not in NETWORKS:
+            raise ValueError(f"the architecture must be one of: {', '.join(NETWORKS)}")
+        if min(self.context_length, self.epochs, self.patience, self.batch_size) < 1:
+            raise ValueError("context length, epochs, patience and batch size must be at least 1")
+
+    @cached_property
+    def network(self) -> Network:
+        """The network that these settings describe."""
+        return NETWORKS[self.architecture](self.context_length, max(1, len(self.quantiles)))
+
+    @property
+    def initial_learning_rate(self) -> float:
+        """`lr`, or what suits the architecture."""
+        return self.lr or self.network.default_learning_rate
+
+    def learning_rate(self, step: int) -> float:
+        """The learning rate of an epoch, counted from 0."""
+        period = FIRST_PERIOD
+        while step >= period:
+            step, period = step - period, 2 * period
+        decayed = (1 - math.cos(math.pi * step / period)) / 2
+        return self.initial_learning_rate - decayed * (self.initial_learning_rate - FINAL_LEARNING_RATE)
+
+
+def train_on_shard(
+    settings: TrainingSettings, parameters: np.ndarray, examples: np.ndarray, step: int, shard: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One epoch of AdamW over a shard, whose rows end in the target: the new parameters and `error_totals`.
+
+    The outcome depends only on the arguments, so a retried task gives the same result.
+    """
+    network, rate = settings.network, settings.learning_rate(step)
+    random = np.random.default_rng([settings.seed, step, shard])
+    parameters, velocity, energy = parameters.copy(), np.zeros_like(parameters), np.zeros_like(parameters)
+    shuffled, estimates = random.permutation(examples), []
+    for count, batch in enumerate(np.array_split(shuffled, math.ceil(len(examples) / settings.batch_size)), start=1):
+        trace = Trace(parameters, network.shapes, random)
+        estimates.append(OUTPUT_CENTER + OUTPUT_SPAN * network.forward(trace, batch[:, :-1]))
+        slopes = _loss_slope(estimates[-1] - batch[:, -1:], settings.quantiles)
+        gradient = trace.gradient(slopes * (OUTPUT_SPAN / len(batch)))
+        gradient /= max(1.0, float(np.linalg.norm(gradient)) / MAX_GRADIENT_NORM)
+
+        # Averages with these weights are Adam's moments after bias correction.
+        velocity += (1 - MOMENTUM) / (1 - MOMENTUM**count) * (gradient - velocity)
+        energy += (1 - SQUARE_MOMENTUM) / (1 - SQUARE_MOMENTUM**count) * (gradient * gradient - energy)
+        parameters -= rate * (velocity / (np.sqrt(energy) + EPSILON) + settings.weight_decay * parameters)
+    return parameters, error_totals(_served(np.concatenate(estimates)), shuffled[:, -1], settings.quantiles)
+
+
+def error_totals(estimates: np.ndarray, targets: np.ndarray, quantiles: tuple[float, ...]) -> np.ndarray:
+    """The number of examples, and the sums of their loss, absolute error and squared error."""
+    errors = estimates - targets[:, None]
+    slopes = _loss_slope(errors, quantiles)
+    losses = slopes * errors if quantiles else slopes * (errors - slopes / 2)
+    central = errors[:, errors.shape[1] // 2]
+    return np.array([len(errors), losses.sum(), np.abs(central).sum(), central @ central])
+
+
+def _loss_slope(errors: np.ndarray, quantiles: tuple[float, ...]) -> np.ndarray:
+    """The derivative of the pinball loss, or of the smooth absolute loss if there are no quantiles."""
+    return (errors > 0) - np.array(quantiles, dtype=errors.dtype) if quantiles else errors.clip(-1, 1)
+
+
+def _served(estimates: np.ndarray) -> np.ndarray:
+    return np.sort(estimates.astype(np.float64).clip(0, RUL_CAP), axis=1)

@@ -1,137 +1,247 @@
-"""Predicting remaining life: for every window of a history, or from each engine's latest window."""
+"""Applying stored models to readings: validation, operating regimes, normalization and prediction.
 
+A model is one row: the statistics that its inputs are normalized by, and either the `weights` and
+`bias` of a linear model, as in the checkpoints table, or the `parameters` of a trained network.
+
+Sensors depend far more on the operating condition than on wear. So the settings are standardized
+and matched to the nearest regime center, and each sensor is standardized within that regime.
+"""
+
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.risk import floor_at_zero
-from wearline.functions.tensors import from_tensor, in_steps, rows_by_value, to_tensor
-from wearline.models.base import RulModel, longest_context, normalizations_of
-from wearline.models.linear import LinearModel
-from wearline.models.neural import NeuralModel
-from wearline.operators.histories import cut_segments
-from wearline.operators.labels import label_segments
-from wearline.operators.normalization import feature_sql
-from wearline.operators.window_scan import map_windows
-from wearline.operators.windows import MODEL_WINDOW, latest_window_rows, padded_windows
-from wearline.scaling.bounded import collect_at_most, local_table
-from wearline.schema import CYCLE, ENGINE
+from wearline.functions.numeric import from_tensor, is_finite_vector, rows_by_value, to_tensor, usable_scale
+from wearline.operators.histories import WINDOWS_PER_CALL, cut_segments, label_readings, map_windows
+from wearline.operators.networks import NETWORKS
+from wearline.schema import CHANNELS, CYCLE, ENGINE, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
 
-_WINDOWS_PER_CALL = 256
+# Most models, and so most datasets, that one job fits or serves. Each has a few kilobytes of statistics.
+MAX_MODELS = 4096
+# An engine as seen by one model; `file_path` names the model.
+MODEL_WINDOW = [*SERVICE_ENGINE, "file_path", "run_tag", "context_length"]
 
 
-def score_windows(
-    readings: DataFrame, models: Sequence[RulModel], sidecar: DataFrame | None = None, engine: Sequence[str] = ENGINE
-) -> DataFrame:
-    """Score every full window with its dataset's model; nothing is padded, floored or capped.
+def validate_models(checkpoints: DataFrame) -> DataFrame:
+    """Add `valid` and the sorted `faulty_fields`: those that are missing, wrongly sized or not finite.
 
-    Besides the engine and `predicted_rul`, a row has the `cycle`, `position`, `operating_regime`
-    and capped label `actual_rul` of the window's last reading. Without a `sidecar` to label them
-    from, the readings must already have `rul_capped`.
+    A field whose size depends on a faulty one is faulty too.
     """
-    by_dataset = {model.dataset: model for model in models}
-    segments = cut_segments(readings, longest_context(models) - 1, engine)
-    scored = map_windows(
-        segments if sidecar is None else label_segments(segments, sidecar),
-        {dataset: model.context_length for dataset, model in by_dataset.items()},
-        lambda dataset, windows: [_predict(by_dataset[dataset], windows)],
-        "predicted_rul double",
-        normalizations=normalizations_of(models),
-        keep=["position", "rul_capped"],
-    )
-    return scored.selectExpr(
-        *engine, "end_cycle AS cycle", "position", "operating_regime", "predicted_rul", "rul_capped AS actual_rul"
-    )
-
 
-def window_counts(readings: DataFrame, models: Sequence[RulModel]) -> dict[str, int]:
-    """How many rows `score_windows` must give per dataset, worked out from the lengths of the histories alone."""
-    contexts = local_table(
-        readings.sparkSession,
-        [(model.dataset, model.context_length) for model in models],
-        "dataset string, context_length int",
+    def is_matrix(name: str, rows: str, columns: int) -> Column:
+        sized = (F.col(rows) >= 1) & (F.size(name) == F.col(rows))
+        return sized & F.forall(name, lambda line: is_finite_vector(line, columns))
+
+    rules = {
+        "context_length": F.col("context_length") >= 1,
+        "n_regimes": F.col("n_regimes") >= 1,
+        "op_mean": is_finite_vector("op_mean", len(SETTINGS)),
+        "op_std": is_finite_vector("op_std", len(SETTINGS)),
+        "regime_centers": is_matrix("regime_centers", "n_regimes", len(SETTINGS)),
+        "sensor_means": is_matrix("sensor_means", "n_regimes", len(SENSORS)),
+        "sensor_stds": is_matrix("sensor_stds", "n_regimes", len(SENSORS)),
+    }
+    if "parameters" in checkpoints.columns:
+        rules |= {"architecture": F.col("architecture").isin(*NETWORKS), "parameters": F.length("parameters") > 0}
+    else:
+        rules |= {"weights": is_matrix("weights", "context_length", len(CHANNELS)), "bias": F.abs("bias") < math.inf}
+    require_columns(checkpoints.columns, ["file_path", "dataset", "run_tag", *rules], "checkpoints")
+
+    faulty = F.array_compact(F.array(*[F.when(rules[name], None).otherwise(name) for name in sorted(rules)]))
+    return checkpoints.withColumn("faulty_fields", faulty).withColumn("valid", F.size("faulty_fields") == 0)
+
+
+def serving_models(checkpoints: DataFrame, all_versions: bool = False) -> DataFrame:
+    """Each dataset's current model: the valid one with the greatest run tag, then the greatest file path.
+
+    With `all_versions`, every valid model; `is_current` tells them apart. The models are counted and
+    then held in the plan, so whatever uses them may broadcast or collect them.
+    """
+    newest_first = Window.partitionBy("dataset").orderBy(F.desc("run_tag"), F.desc("file_path"))
+    valid = (
+        validate_models(checkpoints)
+        .where(F.col("valid"))
+        .select(*checkpoints.columns, (F.row_number().over(newest_first) == 1).alias("is_current"))
     )
-    histories = readings.groupBy(*ENGINE).agg(F.count("*").alias("readings")).join(F.broadcast(contexts), "dataset")
-    counts = histories.groupBy("dataset").agg(F.expr("sum(greatest(readings - context_length + 1, 0))"))
-    return dict(collect_at_most(counts, len(models), "datasets"))
+    models = (valid if all_versions else valid.where(F.col("is_current"))).limit(MAX_MODELS + 1).toArrow()
+    if models.num_rows > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} models; run the job on fewer datasets at a time")
+    return checkpoints.sparkSession.createDataFrame(models)
 
 
-def score_latest(readings: DataFrame, models: Sequence[RulModel]) -> DataFrame:
-    """Score each in-service engine's latest, padded window with every given model of its dataset.
+def with_regimes(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the columns of the dataset's model, the nearest `operating_regime` and its `squared_distance`.
 
-    Predictions are floored at 0. `file_path` says which model a row is from.
+    Readings without a model are dropped, and among equally near centers the first wins. There are at
+    most `MAX_MODELS` models, so they are broadcast and the readings are not shuffled.
     """
-    rows = latest_window_rows(readings, models)
-    all_linear = all(isinstance(model, LinearModel) for model in models)
-    scored = _weighted_sums(rows, models) if all_linear else _model_calls(
-        rows, models, _predict, "predicted_rul", "double"
+    channels, mean, std = F.col("channels"), F.col("op_mean"), F.col("op_std")
+    axes = range(len(SETTINGS))
+    standardized = F.array(*[(channels[axis] - mean[axis]) / usable_scale(std[axis]) for axis in axes])
+
+    def squared_distance(center: Column) -> Column:
+        return sum((F.col("settings")[axis] - center[axis]) ** 2 for axis in axes)
+
+    nearest = F.array_min("distances")
+    return (
+        readings.join(F.broadcast(models), "dataset")
+        .withColumn("settings", standardized)
+        .withColumn("distances", F.transform("regime_centers", squared_distance))
+        .withColumns(
+            {"operating_regime": F.array_position("distances", nearest).cast("int") - 1, "squared_distance": nearest}
+        )
+        .drop("settings", "distances")
     )
-    return scored.withColumn("predicted_rul", floor_at_zero(F.col("predicted_rul")))
 
 
-def score_intervals(readings: DataFrame, models: Sequence[NeuralModel]) -> DataFrame:
-    """Like `score_latest` for quantile models, with an ascending array of `quantiles` per engine."""
-    return _model_calls(
-        latest_window_rows(readings, models), models, NeuralModel.predict_quantiles, "quantiles", "array<double>"
+def with_features(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Like `with_regimes`, and add the 24 `features`: settings standardized globally, sensors within the regime."""
+    by_regime = models.withColumns(
+        {
+            "shifts": F.transform("sensor_means", lambda means: F.concat("op_mean", means)),
+            "scales": F.transform("sensor_stds", lambda stds: F.transform(F.concat("op_std", stds), usable_scale)),
+        }
     )
+    regime = F.col("operating_regime")
+    centered = F.zip_with("channels", F.col("shifts")[regime], lambda value, shift: value - shift)
+    features = F.zip_with(centered, F.col("scales")[regime], lambda value, scale: value / scale)
+    return with_regimes(readings, by_regime).withColumn("features", features).drop("shifts", "scales")
 
 
-def _weighted_sums(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Linear models need no assembled window: each reading adds its own term, inside the JVM.
+def latest_window_rows(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """The normalized rows of each in-service engine's latest window, once per model of its dataset.
 
-    The oldest reading also stands for the padding, so it adds the weights of all older positions.
+    `step` numbers them from 0 for the oldest. A short history repeats its first reading in front.
+    Spark applies the limit on `recency` in every task before the shuffle, so no history is gathered.
     """
-    weights = local_table(
-        rows.sparkSession,
-        [
-            (model.file_path, recency, is_oldest, line, model.bias)
-            for model in models
-            for is_oldest, lines in ((False, model.weights), (True, model.weights.cumsum(axis=0)))
-            for recency, line in enumerate(lines[::-1], start=1)
-        ],
-        "file_path string, recency int, is_oldest boolean, weights array<double>, bias double",
+    longest = max((model.context_length for model in models.select("context_length").collect()), default=1)
+    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
+    latest = (
+        readings.select(*SERVICE_ENGINE, CYCLE, "channels")
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= longest)
+        .withColumn("is_oldest", F.lead(CYCLE).over(newest_first).isNull())
+    )
+    own_step = F.col("context_length") - F.col("recency")
+    steps = F.sequence(F.when(F.col("is_oldest"), 0).otherwise(own_step), own_step)
+    return (
+        with_features(latest, models)
+        .where(own_step >= 0)
+        .select(*MODEL_WINDOW, CYCLE, "operating_regime", "features", F.explode(steps).alias("step"))
     )
-    products = f"transform(channels, (value, channel) -> {feature_sql('value', 'channel')} * weights[channel])"
+
+
+def latest_windows(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Assemble the `latest_window_rows` into one row per engine and model, with `cycles` and `window_values`."""
+    cycles = F.col(f"steps.{CYCLE}")
     return (
-        rows.join(F.broadcast(weights), ["file_path", "recency", "is_oldest"])
-        .withColumn("term", F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)"))
+        latest_window_rows(readings, models)
         .groupBy(*MODEL_WINDOW)
-        .agg(
-            F.max(CYCLE).alias("latest_cycle"),
-            F.expr("min_by(operating_regime, recency) AS operating_regime"),
-            F.expr("max(bias) + sum(term) AS predicted_rul"),
+        .agg(F.sort_array(F.collect_list(F.struct("step", CYCLE, "operating_regime", "features"))).alias("steps"))
+        .select(
+            *MODEL_WINDOW,
+            (F.size(cycles) - F.size(F.array_distinct(cycles))).alias("padded_rows"),
+            F.array_max(cycles).alias("latest_cycle"),
+            F.element_at("steps", -1)["operating_regime"].alias("operating_regime"),
+            cycles.alias("cycles"),
+            F.col("steps.features").alias("window_values"),
         )
     )
 
 
-def _model_calls(
-    rows: DataFrame,
-    models: Sequence[RulModel],
-    call: Callable[[RulModel, np.ndarray], np.ndarray],
-    name: str,
-    data_type: str,
-) -> DataFrame:
-    """Assemble the padded windows and add a column with what `call` gives for each model's windows."""
-    by_path = {model.file_path: model for model in models}
-    windows = padded_windows(rows).selectExpr(
-        *MODEL_WINDOW, "element_at(cycles, -1) AS latest_cycle", "operating_regime", "window_values"
-    )
+def predict(model: Row, windows: np.ndarray) -> np.ndarray:
+    """Inside a task: a model's estimates for some normalized windows, a row for each.
+
+    A row has one value, or ascending quantiles if the model was trained for those.
+    """
+    if "parameters" in model:
+        network = NETWORKS[model.architecture](model.context_length, max(1, len(model.quantiles)))
+        return network.predict(np.frombuffer(model.parameters, np.float32), network.inputs(windows))
+    return windows.reshape(len(windows), -1) @ np.reshape(model.weights, (-1, 1)) + model.bias
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_path, indices in rows_by_value(batch["file_path"]):
-                for engines in in_steps(batch.take(indices), _WINDOWS_PER_CALL):
-                    results = call(by_path[file_path], to_tensor(engines["window_values"]))
-                    yield engines.drop_columns("window_values").append_column(name, from_tensor(results))
+def score_latest(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Score each in-service engine's latest, padded window with every given model of its dataset.
 
-    return windows.mapInArrow(score, f"{windows.drop('window_values').schema.toDDL()}, {name} {data_type}")
+    Gives `latest_cycle`, `operating_regime` and `predicted_rul`, floored at 0. Networks also give
+    all their `estimates`, of which `predicted_rul` is the middle one.
+    """
+    if "parameters" in models.columns:
+        by_path = {model.file_path: model for model in models.collect()}
+        windows = latest_windows(readings, models).drop("cycles")
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file_path, indices in rows_by_value(batch["file_path"]):
+                    for first in range(0, len(indices), WINDOWS_PER_CALL):
+                        engines = batch.take(indices[first : first + WINDOWS_PER_CALL])
+                        estimates = predict(by_path[file_path], to_tensor(engines["window_values"]))
+                        yield engines.drop_columns("window_values").append_column("estimates", from_tensor(estimates))
+
+        scored = windows.mapInArrow(score, f"{windows.drop('window_values').schema.toDDL()}, estimates array<double>")
+        rul = F.get("estimates", F.floor(F.size("estimates") / 2).cast("int"))
+    else:
+        # A linear model needs no assembled window: each reading adds its own term, inside the JVM.
+        weights = models.select("file_path", "bias", F.posexplode("weights").alias("step", "weights"))
+        products = F.zip_with("features", "weights", lambda value, weight: value * weight)
+        scored = (
+            latest_window_rows(readings, models)
+            .join(F.broadcast(weights), ["file_path", "step"])
+            .withColumn("term", F.aggregate(products, F.lit(0.0), lambda total, product: total + product))
+            .groupBy(*MODEL_WINDOW)
+            .agg(
+                F.max(CYCLE).alias("latest_cycle"),
+                F.max_by("operating_regime", "step").alias("operating_regime"),
+                (F.max("bias") + F.sum("term")).alias("predicted_rul"),
+            )
+        )
+        rul = F.col("predicted_rul")
+    return scored.withColumn("predicted_rul", F.when(rul <= 0, 0.0).otherwise(rul))
 
 
-def _predict(model: RulModel, windows: np.ndarray) -> np.ndarray:
-    predictions = np.asarray(model.predict(windows), dtype=np.float64).ravel()
-    if len(predictions) != len(windows):
-        raise ValueError(f"{model.file_path} gave {len(predictions)} predictions for {len(windows)} windows")
-    return predictions
+def score_windows(
+    readings: DataFrame,
+    models: DataFrame,
+    sidecar: DataFrame | None = None,
+    engine: Sequence[str] = ENGINE,
+    first_end: int | None = None,
+    run_model: Callable[[Row, np.ndarray], np.ndarray] = predict,
+) -> DataFrame:
+    """Score every full window with its dataset's model; nothing is padded, floored or capped.
+
+    Besides the engine and `predicted_rul`, a row has the `cycle`, `operating_regime` and capped label
+    `actual_rul` of the window's last reading. Without a `sidecar` to label them from, the readings
+    must already have `rul_capped`. `first_end` skips the windows that end before that reading.
+    """
+    by_dataset = {model.dataset: model for model in models.collect()}
+    longest = max((model.context_length for model in by_dataset.values()), default=1)
+
+    def score(dataset: str, windows: np.ndarray) -> list[np.ndarray]:
+        model = by_dataset[dataset]
+        estimates = run_model(model, windows[:, -model.context_length :])
+        return [estimates[:, estimates.shape[1] // 2].astype(np.float64)]
+
+    segments, blocks = cut_segments(readings.where(F.col("dataset").isin(list(by_dataset))), longest - 1, engine)
+    if sidecar is not None:
+        segments = label_readings(segments, blocks, sidecar, engine)
+    scored = map_windows(
+        with_features(segments, models),
+        "features",
+        longest,
+        score,
+        "predicted_rul double",
+        keep=["operating_regime", "rul_capped"],
+        first_end=F.greatest("context_length", F.lit(first_end)),
+        engine=engine,
+    )
+    return scored.select(
+        *engine,
+        F.col("end_cycle").alias("cycle"),
+        "operating_regime",
+        "predicted_rul",
+        F.col("rul_capped").alias("actual_rul"),
+    )

@@ -1,62 +1,244 @@
-"""Reports on the prediction files of past inference runs. Rows with missing or infinite values are left out."""
+"""Reports on the predictions of past inference runs. An error is the predicted minus the actual life."""
 
+import functools
+import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import asymmetric_penalty, smooth_l1
+from wearline.operators.skew import number_rows
+from wearline.schema import ALERT_THRESHOLD, NoDataError, require_columns
+from wearline.sources.storage import checked_csv_headers, ensure_checkpoint_dir, find_csv_sets
+
+logger = logging.getLogger(__name__)
+
+# The columns of a prediction file; the first and the regime may be absent.
+PREDICTION_TYPES = {
+    "row_no": "bigint",
+    "unit_number": "bigint",
+    "cycle": "bigint",
+    "operating_regime": "int",
+    "predicted_rul": "double",
+    "actual_rul": "double",
+}
+REQUIRED_COLUMNS = ["unit_number", "cycle", "predicted_rul", "actual_rul"]
+PREDICTION_FILE = r"predictions_(?P<dataset>.+)\.csv"
+
+ERROR_QUANTILES = {"error_p05": 0.05, "error_p50": 0.5, "error_p95": 0.95}
+BINS_PER_SLICE = 8192
+MAX_LOGGED_LINES = 200
+
+
+def usable_predictions(predictions: DataFrame) -> DataFrame:
+    """The rows whose unit, cycle, prediction and label are all there and finite, with their `error`."""
+    require_columns(predictions.columns, REQUIRED_COLUMNS, "predictions")
+    return (
+        predictions.where(F.col("unit_number").isNotNull() & F.col("cycle").isNotNull())
+        .where((F.abs("predicted_rul") < math.inf) & (F.abs("actual_rul") < math.inf))
+        .withColumn("error", F.col("predicted_rul") - F.col("actual_rul"))
+    )
+
+
+def bin_start(value: str, width: int) -> Column:
+    """Lower edge of the bin that holds a value. Unlike `floor`, this covers the whole range of doubles."""
+    scaled = F.col(value) / width
+    return width * (F.rint(scaled) - (F.rint(scaled) > scaled).cast("int"))
+
+
+def summarize_errors(predictions: DataFrame, group: Sequence[str], final_order: Sequence[str]) -> DataFrame:
+    """MAE, RMSE and asymmetric score over all windows and over each engine's final one, in one pass."""
+    error = F.col("predicted_rul") - F.col("actual_rul")
+    engines = predictions.groupBy("unit_number", *group).agg(
+        F.count("*").alias("engine_windows"),
+        F.sum(F.abs(error)).alias("absolute"),
+        F.sum(error * error).alias("squared"),
+        F.sum(asymmetric_penalty(error)).alias("score"),
+        F.max_by(error, F.struct(*final_order)).alias("final_error"),
+    )
+    final_error = F.col("final_error")
+    return engines.groupBy(*group).agg(
+        F.sum("engine_windows").alias("windows"),
+        F.count("*").alias("engines"),
+        (F.sum("absolute") / F.sum("engine_windows")).alias("window_mae"),
+        F.sqrt(F.sum("squared") / F.sum("engine_windows")).alias("window_rmse"),
+        F.sum("score").alias("window_score"),
+        F.avg(F.abs(final_error)).alias("final_mae"),
+        F.sqrt(F.avg(final_error * final_error)).alias("final_rmse"),
+        F.sum(asymmetric_penalty(final_error)).alias("final_score"),
+    )
 
-from wearline.operators import accuracy
-from wearline.plans.reporting import log_table
-from wearline.schema import NoDataError
-from wearline.sources import files
-from wearline.sources.predictions import read_predictions, write_summary
-from wearline.sources.scratch import materialize
-from wearline.sources.tables import load_table
+
+def read_predictions(spark: SparkSession, predictions_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """Read the CSV prediction files of the given datasets, by default all. Absent ones are skipped.
+
+    `file_order` sorts a dataset's rows as they are stored, for files that have no `row_no`.
+    """
+    sets = find_csv_sets(spark, predictions_dir, ["dataset"], PREDICTION_FILE)
+    dataset_at = {path: dataset for (dataset,), path in sets.items() if not datasets or dataset in datasets}
+    for dataset in sorted(set(datasets or []) - set(dataset_at.values())):
+        logger.warning("no prediction files for %s in %s; skipped", dataset, predictions_dir)
+
+    parts = []
+    for path, header in checked_csv_headers(spark, list(dataset_at), REQUIRED_COLUMNS).items():
+        schema = ", ".join(f"`{name}` {PREDICTION_TYPES.get(name, 'string')}" for name in header)
+        declared = [
+            F.col(name) if name in header else F.lit(None).cast(data_type).alias(name)
+            for name, data_type in PREDICTION_TYPES.items()
+        ]
+        file_order = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+        rows = spark.read.csv(path, schema, header=True, mode="FAILFAST", escape='"')
+        parts.append(rows.select(F.lit(dataset_at[path]).alias("dataset"), *declared, file_order.alias("file_order")))
+    if not parts:
+        raise NoDataError(f"no prediction file was found in {predictions_dir}")
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def summarize_prediction_files(
-    spark: SparkSession, predictions_dir: str, output_path: str, datasets: Sequence[str] | None = None
+    spark: SparkSession, predictions_dir: str, output_dir: str, datasets: Sequence[str] | None = None
 ) -> DataFrame:
     """Summarize CSV prediction files per dataset: errors over all windows and over each engine's final one.
 
-    The summary is written at full precision and logged with two decimals.
+    An engine's final window is its highest cycle; if that was written twice, the later row.
+    The `summary` is written as CSV at full precision and logged with two decimals.
     """
-    summary = materialize(
-        accuracy.summary(accuracy.usable_predictions(read_predictions(spark, predictions_dir, datasets)))
-    )
-    if summary.isEmpty():
+    ensure_checkpoint_dir(spark)
+    predictions = usable_predictions(read_predictions(spark, predictions_dir, datasets))
+    summary = summarize_errors(predictions, ["dataset"], final_order=["cycle", "row_no", "file_order"]).checkpoint()
+
+    shown = summary.orderBy("dataset").limit(MAX_LOGGED_LINES).toPandas()
+    if shown.empty:
         raise NoDataError(f"no valid prediction row was found in {predictions_dir}")
-    write_summary(summary, output_path)
-    log_table("Remaining-life errors", summary.orderBy("dataset"), decimals=2)
+    logger.info("Remaining-life errors\n%s", shown.to_string(index=False, float_format="%.2f"))
+    summary.write.mode("overwrite").csv(f"{output_dir}/summary", header=True)
     return summary
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files that inference has written to the folder or, if there are none, its predictions table."""
-    if files.exists(spark, f"{data_dir}/predictions"):
-        return accuracy.usable_predictions(read_predictions(spark, f"{data_dir}/predictions"))
-    return accuracy.usable_predictions(load_table(spark, data_dir, "predictions"))
+def import_predictions(spark: SparkSession, predictions_dir: str, output_dir: str) -> DataFrame:
+    """Store CSV prediction files as the table `predictions`, which the other reports read."""
+    files = read_predictions(spark, predictions_dir)
+    numbered = number_rows(files, ["dataset"], ["row_no", "file_order"]).withColumn("row_no", F.col("position"))
+    numbered.select("dataset", *PREDICTION_TYPES).write.mode("overwrite").parquet(f"{output_dir}/predictions.parquet")
+    return spark.read.parquet(f"{output_dir}/predictions.parquet")
+
 
+def prediction_plot_data(spark: SparkSession, data_dir: str, cell: int = 5) -> DataFrame:
+    """Reduce predictions to what a chart of predicted against actual life needs.
 
-def prediction_plot_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce predictions to what a chart of predicted against actual life needs: density, extent and captions."""
-    return accuracy.plot_grid(_usable(spark, data_dir))
+    That is the number of points in each grid cell, and each dataset's axis extent and error captions.
+    """
+    predictions = usable_predictions(spark.read.parquet(f"{data_dir}/predictions.parquet"))
+    cells = predictions.groupBy(
+        "dataset",
+        bin_start("actual_rul", cell).alias("actual_from"),
+        bin_start("predicted_rul", cell).alias("predicted_from"),
+    ).agg(F.count("*").alias("points"))
+    captions = predictions.groupBy("dataset").agg(
+        F.max(F.greatest("actual_rul", "predicted_rul")).alias("axis_max"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+    )
+    return cells.join(captions, "dataset")
 
 
 def engine_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the errors per engine, to find where the model does worst."""
-    return accuracy.engine_errors(_usable(spark, data_dir))
+    """Give the errors per engine, beside its final window, to find where the model does worst."""
+    predictions = usable_predictions(spark.read.parquet(f"{data_dir}/predictions.parquet"))
+    window = F.struct(
+        F.col("cycle").alias("final_cycle"),
+        F.col("predicted_rul").alias("final_predicted"),
+        F.col("actual_rul").alias("final_actual"),
+    )
+    return (
+        predictions.groupBy("unit_number", "dataset")
+        .agg(
+            F.count("*").alias("windows"),
+            F.avg("error").alias("mean_error"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"),
+            F.avg(smooth_l1(F.col("error"))).alias("loss"),
+            F.max_by(window, F.struct("cycle", "row_no")).alias("final"),
+        )
+        .select("dataset", "unit_number", "windows", "mean_error", "mae", "rmse", "loss", "final.*")
+    )
+
 
+def error_histogram(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
+    """Give the distribution of errors per dataset: each bin's count, share and cumulative share.
+
+    No outlier is cut, so wild predictions can make any number of bins. The running total is therefore
+    taken within slices of the error axis, and only the slices' totals run along a whole dataset.
+    """
+    predictions = usable_predictions(spark.read.parquet(f"{data_dir}/predictions.parquet"))
+    bins = (
+        predictions.groupBy("dataset", bin_start("error", width).alias("error_from"))
+        .agg(F.count("*").alias("windows"))
+        .withColumn("slice", bin_start("error_from", width * BINS_PER_SLICE))
+    )
+    dataset = Window.partitionBy("dataset")
+    slices = (
+        bins.groupBy("dataset", "slice")
+        .agg(F.sum("windows").alias("in_slice"))
+        .withColumn("before_slice", F.sum("in_slice").over(dataset.orderBy("slice")) - F.col("in_slice"))
+        .withColumn("in_dataset", F.sum("in_slice").over(dataset))
+    )
+    up_to_bin = F.sum("windows").over(Window.partitionBy("dataset", "slice").orderBy("error_from"))
+    return bins.join(slices, ["dataset", "slice"]).select(
+        "dataset",
+        "error_from",
+        "windows",
+        (F.col("windows") / F.col("in_dataset")).alias("share"),
+        ((F.col("before_slice") + up_to_bin) / F.col("in_dataset")).alias("cumulative_share"),
+    )
 
-def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of errors per dataset, in bins of five cycles."""
-    return accuracy.histogram(_usable(spark, data_dir))
 
+def error_quantile_bands(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Derive uncertainty bands: exact, linearly interpolated error quantiles per range of predicted life.
 
-def error_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive uncertainty bands: exact error quantiles for every ten cycles of predicted life."""
-    return accuracy.quantile_bands(_usable(spark, data_dir))
+    Spark's `percentile` holds a whole group in one task's memory. Here a distributed sort numbers
+    the errors, and only the two neighbours of each quantile are aggregated.
+    """
+    predictions = usable_predictions(spark.read.parquet(f"{data_dir}/predictions.parquet"))
+    banded = predictions.select("dataset", bin_start("predicted_rul", width).alias("predicted_from"), "error", "row_no")
+    ranked = number_rows(banded, ["dataset", "predicted_from"], ["error", "row_no"])
+
+    def quantile(level: float) -> Column:
+        place = level * (F.col("group_size") - 1)
+        below = F.max(F.when(F.col("position") - 1 == F.floor(place), F.col("error")))
+        above = F.max(F.when(F.col("position") - 1 == F.ceil(place), F.col("error")))
+        return F.when(below == above, below).otherwise(below + (place - F.floor(place)) * (above - below))
+
+    return (
+        ranked.groupBy("dataset", "predicted_from", "group_size")
+        .agg(*[quantile(level).alias(name) for name, level in ERROR_QUANTILES.items()])
+        .withColumnRenamed("group_size", "windows")
+    )
 
 
-def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the 30-cycle alert: when each engine was first flagged, and how early or late that was."""
-    return accuracy.alert_timing(_usable(spark, data_dir))
+def alert_lead_time(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Backtest the alert: when each engine was first flagged, when that was due, and how the two compare."""
+    predictions = usable_predictions(spark.read.parquet(f"{data_dir}/predictions.parquet"))
+    windows = predictions.groupBy("dataset", "unit_number", "cycle").agg(
+        F.max_by("predicted_rul", "row_no").alias("predicted_rul"),
+        F.max_by("actual_rul", "row_no").alias("actual_rul"),
+    )
+    alerting_cycle = F.when(F.col("predicted_rul") < threshold, F.col("cycle"))
+    outcome = (
+        F.when(F.col("lead_cycles") >= 0, "in_time")
+        .when(F.col("lead_cycles") < 0, "late")
+        .when(F.col("due_cycle").isNotNull(), "missed")
+        .when(F.col("alert_cycle").isNotNull(), "unconfirmed")
+        .otherwise("quiet")
+    )
+    return (
+        windows.groupBy("dataset", "unit_number")
+        .agg(
+            F.min(alerting_cycle).alias("alert_cycle"),
+            F.min_by("actual_rul", alerting_cycle).alias("rul_at_alert"),
+            F.min(F.when(F.col("actual_rul") < threshold, F.col("cycle"))).alias("due_cycle"),
+        )
+        .withColumn("lead_cycles", F.col("due_cycle") - F.col("alert_cycle"))
+        .withColumn("outcome", outcome)
+    )

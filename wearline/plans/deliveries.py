@@ -1,95 +1,261 @@
-"""Jobs on the text files that test sites deliver."""
+"""Jobs on the text files that test sites deliver: parsing, auditing, preprocessing and scoring them.
 
-from datetime import datetime
+A delivery ("drop") holds, per dataset, `train_<dataset>.txt` and `test_<dataset>.txt` with 26
+blank-separated numbers per line (unit, cycle, 24 channels), and `RUL_<dataset>.txt`, whose n-th
+line is the true remaining life of test unit n. The table `raw_lines` holds deliveries line by line.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+import re
+from datetime import UTC, datetime
+from urllib.parse import urlsplit
 
-from wearline.functions.vectors import array_of
-from wearline.operators import accuracy, raw_text
-from wearline.operators.holdout import blocks_with_roles
-from wearline.operators.labels import label_readings
-from wearline.operators.raw_text import DELIVERED_ENGINE, FILE
-from wearline.operators.readings import named_channels
-from wearline.operators.scoring import score_windows
-from wearline.plans.inputs import DEFAULT_RUN_TIME, serving_models
-from wearline.plans.reporting import log_table
-from wearline.schema import CHANNELS, CYCLE, READING, SEED, TABLES
-from wearline.sources.deliveries import read_deliveries
-from wearline.sources.predictions import write_predictions, write_summary
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.store import Table
-from wearline.sources.tables import load_table
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wearline.operators.histories import assign_roles, history_blocks, label_readings
+from wearline.operators.scoring import score_windows, serving_models
+from wearline.operators.skew import number_rows
+from wearline.plans.accuracy import summarize_errors
+from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE, READING, SEED
+from wearline.sources.storage import ensure_checkpoint_dir, list_paths, new_scratch_dir
+
+logger = logging.getLogger(__name__)
+
+FILE = ["drop_id", "dataset", "source"]
+# Units count from 1 in every delivery, so the drop is part of an engine's name.
+DELIVERED_ENGINE = ["drop_id", *ENGINE]
+UNITS_PER_DROP = 1_000_000_000
+
+# Possessive quantifiers keep matching linear on very long lines. Classes are ASCII only.
+COUNT = r"\d{1,18}+"
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+SENSOR_LINE = rf"\A\s*+{COUNT}\s++{COUNT}(?:\s++{DECIMAL}){{{len(CHANNELS)}}}\s*+\z"
+LABEL_LINE = r"\A\s*+(\d{1,9}+)\s*+\z"
+# [<drop id>/]<name>.txt, where the name may also be a folder of parts. Folders may be written as column=value.
+DELIVERED_FILE = r"(?:/(?:drop_id=)?(-?\d+))?/(?:file_name=)?([^/]+\.txt)(?:/.+)?\z"
+
+
+def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read `<input_dir>/<drop id>/<name>.txt` as `drop_id`, `file_name`, `line_no` and `line_text`.
+
+    Files that lie directly in the folder are drop 0. A very large file may instead be a folder of
+    parts that sort by name. Files are read in splits, side by side; a line's number is its place in
+    its split plus the lines of the splits before it.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = (
+        spark.read.text(input_dir, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+        .checkpoint()
+    )
+
+    delivered = re.escape(urlsplit(list_paths(spark, input_dir)[0]).path) + DELIVERED_FILE
+    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    up_to_split = Window.partitionBy("drop_id", "file_name").orderBy("path", "split_start")
+    splits = (
+        lines.groupBy("path", "split_start")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .withColumn("drop_id", F.coalesce(F.regexp_extract(plain_path, delivered, 1).try_cast("bigint"), F.lit(0)))
+        .withColumn("file_name", F.regexp_extract(plain_path, delivered, 2))
+        .where(F.col("file_name") != "")
+        .withColumn("last_line", F.sum("lines").over(up_to_split))
+    )
+    # Once stored, the list of splits has a known size, so Spark broadcasts it if that is small enough.
+    splits_dir = new_scratch_dir(spark)
+    splits.write.parquet(splits_dir)
+
+    line_no = F.col("last_line") - (F.col("last_serial") - F.col("serial"))
+    return lines.join(spark.read.schema(splits.schema).parquet(splits_dir), ["path", "split_start"]).select(
+        "drop_id", "file_name", line_no.alias("line_no"), "line_text"
+    )
+
+
+def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
+    """Judge each non-blank line of the sensor files: its `status` is 'ok', 'field_count' or 'bad_value'.
+
+    Accepted lines get `unit_nr`, `time_in_cycles` and `channels`; rejected ones keep their
+    `line_text`. No line can fail the job.
+    """
+    file_names = [f"{source}_{dataset}.txt" for source in ("train", "test") for dataset in DATASETS]
+    tokens = F.regexp_extract_all("line_text", F.lit(r"\S+"), 0)
+    well_formed = F.col("line_text").rlike(SENSOR_LINE)
+    numbers = F.when(well_formed, F.slice("tokens", 3, len(CHANNELS)).try_cast("array<double>"))
+    status = (
+        F.when(F.size("tokens") != 2 + len(CHANNELS), "field_count")
+        .when((F.array_min("numbers") > -math.inf) & (F.array_max("numbers") < math.inf), "ok")
+        .otherwise("bad_value")
+    )
+    accepted = F.col("status") == "ok"
+    return (
+        raw_lines.where(F.col("file_name").isin(file_names) & F.col("line_text").rlike(r"\S"))
+        # Exploding an array of one keeps Spark from copying these costly columns into later filters.
+        .withColumn("tokens", F.explode(F.array(tokens)))
+        .withColumn("numbers", F.explode(F.array(numbers)))
+        .withColumn("status", status)
+        .select(
+            "drop_id",
+            F.regexp_extract("file_name", r"_(.+)\.txt", 1).alias("dataset"),
+            F.substring_index("file_name", "_", 1).alias("source"),
+            "file_name",
+            "line_no",
+            "status",
+            F.when(~accepted, F.col("line_text")).alias("line_text"),
+            F.when(accepted, F.get("tokens", 0).try_cast("bigint")).alias("unit_nr"),
+            F.when(accepted, F.get("tokens", 1).try_cast("bigint")).alias(CYCLE),
+            F.when(accepted, F.col("numbers")).alias("channels"),
+        )
+    )
+
+
+def parse_label_lines(raw_lines: DataFrame) -> DataFrame:
+    """Turn the true-life files into `unit_nr` and `rul`.
+
+    Blank lines take no position. An unreadable line gets a null `rul` but keeps its position,
+    so that later units do not shift.
+    """
+    file_names = [f"RUL_{dataset}.txt" for dataset in DATASETS]
+    labels = raw_lines.where(F.col("file_name").isin(file_names) & F.col("line_text").rlike(r"\S")).select(
+        "drop_id",
+        F.regexp_extract("file_name", r"_(.+)\.txt", 1).alias("dataset"),
+        "line_no",
+        F.regexp_extract("line_text", LABEL_LINE, 1).try_cast("int").alias("rul"),
+    )
+    numbered = number_rows(labels, ["drop_id", "dataset"], ["line_no"], slice_by=F.shiftright("line_no", 13))
+    return numbered.select("drop_id", "dataset", F.col("position").alias("unit_nr"), "line_no", "rul")
+
+
+def delivered_readings(parsed: DataFrame) -> DataFrame:
+    """One reading per delivered engine and cycle; the later line wins. The source file is the `split`."""
+    return (
+        parsed.where(F.col("status") == "ok")
+        .groupBy(CYCLE, "unit_nr", "drop_id", "dataset", F.col("source").alias("split"))
+        .agg(F.max_by("channels", "line_no").alias("channels"))
+    )
 
 
 def parse_telemetry_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the delivered sensor files into typed rows, and say why a line is rejected."""
-    parsed = raw_text.parse_sensor_lines(load_table(spark, data_dir, "raw_lines"))
-    return parsed.select(*FILE, "line_no", "status", "unit_nr", CYCLE, "channels")
+    raw_lines = spark.read.parquet(f"{data_dir}/raw_lines.parquet")
+    return parse_sensor_lines(raw_lines).select(*FILE, "line_no", "status", "unit_nr", CYCLE, "channels")
 
 
 def parse_rul_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered true-life files, in which a line's position is the unit number."""
-    return raw_text.parse_sidecar_lines(load_table(spark, data_dir, "raw_lines"))
+    raw_lines = spark.read.parquet(f"{data_dir}/raw_lines.parquet")
+    return parse_label_lines(raw_lines)
 
 
 def raw_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each delivery has all its files and a label for every test engine."""
-    lines = load_table(spark, data_dir, "raw_lines")
-    return raw_text.audit_deliveries(raw_text.parse_sensor_lines(lines), raw_text.parse_sidecar_lines(lines))
+    raw_lines = spark.read.parquet(f"{data_dir}/raw_lines.parquet")
+    sensor_lines = parse_sensor_lines(raw_lines).select(*FILE, "status", "unit_nr")
+    label_lines = parse_label_lines(raw_lines).withColumn("source", F.lit("RUL")).drop("line_no")
+
+    sources = ["RUL", "test", "train"]
+    accepted = F.col("status") == "ok"
+    units = (
+        sensor_lines.unionByName(label_lines, allowMissingColumns=True)
+        .groupBy("drop_id", "dataset", "unit_nr")
+        .agg(
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(~accepted).alias("rejected"),
+            F.bool_or((F.col("source") == "test") & accepted).alias("is_test_engine"),
+            F.bool_or(F.col("rul").isNotNull()).alias("labelled"),
+            *[F.bool_or(F.col("source") == source).alias(f"in_{source}") for source in sources],
+        )
+    )
+
+    missing_files = F.array_compact(F.array(*[F.when(~F.bool_or(f"in_{source}"), source) for source in sources]))
+    return (
+        units.groupBy("drop_id", "dataset")
+        .agg(
+            missing_files.alias("missing_files"),
+            F.sum("accepted").alias("accepted_lines"),
+            F.sum("rejected").alias("rejected_lines"),
+            F.count_if("is_test_engine").alias("test_engines"),
+            F.count_if(F.col("is_test_engine") & ~F.col("labelled")).alias("unlabelled_engines"),
+            F.count_if(F.col("in_RUL") & ~F.col("is_test_engine")).alias("surplus_labels"),
+        )
+        .withColumn("ready", (F.size("missing_files") == 0) & (F.col("unlabelled_engines") == 0))
+    )
 
 
 def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str, seed: int = SEED) -> DataFrame:
     """Turn a folder of deliveries into labelled train, validation and test tables.
 
     Writes `processed`, by dataset and split with one column per channel, and `quarantine`, the
-    rejected lines with their file and reason. Each replaces its earlier version in one step.
+    rejected lines with their file and reason. A rerun replaces both, also after a stop.
     """
     lines = read_deliveries(spark, input_dir)
-    readings = _accepted_readings(lines, output_dir)
-    blocks = blocks_with_roles(readings, DELIVERED_ENGINE, seed)
-    labelled = label_readings(readings, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE, blocks)
-    processed = Table(spark, f"{output_dir}/processed", partition_by=["dataset", "split"]).replace(
-        labelled.selectExpr(
-            "drop_id",
-            "dataset",
-            "split AS source",
-            "role AS split",
-            "unit_nr",
-            CYCLE,
-            *named_channels(),
-            "rul",
-            "rul_capped",
-        )
+    parsed = parse_sensor_lines(lines).checkpoint()
+    rejected = parsed.where(F.col("status") != "ok").select(
+        *FILE, "file_name", "line_no", "line_text", F.col("status").alias("reason")
     )
-    log_table("Processed rows", processed.groupBy("dataset", "split").count().orderBy("dataset", "split"))
-    return processed.select(*FILE, "unit_nr", CYCLE, "split", array_of(CHANNELS).alias("channels"), "rul", "rul_capped")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+
+    readings = delivered_readings(parsed)
+    blocks = assign_roles(history_blocks(readings, DELIVERED_ENGINE), DELIVERED_ENGINE, seed)
+    processed = label_readings(readings, blocks, parse_label_lines(lines), DELIVERED_ENGINE).select(
+        "drop_id",
+        "dataset",
+        F.col("split").alias("source"),
+        F.col("role").alias("split"),
+        "unit_nr",
+        CYCLE,
+        *[F.col("channels")[index].alias(name) for index, name in enumerate(CHANNELS)],
+        "rul",
+        "rul_capped",
+    )
+    processed.write.mode("overwrite").partitionBy("dataset", "split").parquet(f"{output_dir}/processed")
+
+    stored = spark.read.schema(processed.schema).parquet(f"{output_dir}/processed")
+    counts = stored.groupBy("dataset", "split").count().toPandas().sort_values(["dataset", "split"])
+    logger.info("Processed rows\n%s", counts.to_string(index=False))
+    return stored.select(*FILE, "unit_nr", CYCLE, "split", F.array(*CHANNELS).alias("channels"), "rul", "rul_capped")
 
 
 def import_deliveries(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Turn a folder of deliveries into the tables `telemetry` and `rul_sidecar`, on which all other jobs can run.
 
-    Rejected lines go to `quarantine`. Returns the telemetry, received at `run_time`.
+    The drop is folded into the unit number, so that it is unique across deliveries; drop 0 keeps its
+    numbers. Rejected lines go to `quarantine`. Returns the telemetry, received at `run_time` (UTC).
     """
     lines = read_deliveries(spark, input_dir)
-    sidecar = raw_text.with_fleet_units(raw_text.parse_sidecar_lines(lines))
-    Table(spark, f"{output_dir}/rul_sidecar").replace(sidecar.select(*TABLES["rul_sidecar"]))
-    telemetry = raw_text.with_fleet_units(_accepted_readings(lines, output_dir)).selectExpr(
-        "monotonically_increasing_id() AS reading_id",
-        f"TIMESTAMP_NTZ '{run_time.isoformat()}' AS received_at",
-        *READING,
-        *named_channels(),
+    parsed = parse_sensor_lines(lines).checkpoint()
+    rejected = parsed.where(F.col("status") != "ok").select(
+        *FILE, "file_name", "line_no", "line_text", F.col("status").alias("reason")
     )
-    return Table(spark, f"{output_dir}/telemetry", partition_by=["dataset", "split"]).replace(telemetry)
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
 
+    too_many = F.raise_error(f"a delivery can hold at most {UNITS_PER_DROP - 1} units")
+    unit = F.col("unit_nr")
+    fleet_unit = F.when(unit < UNITS_PER_DROP, F.col("drop_id") * UNITS_PER_DROP + unit).otherwise(too_many)
+    sidecar = parse_label_lines(lines).select(fleet_unit.alias("unit_nr"), "dataset", "rul")
+    sidecar.write.mode("overwrite").parquet(f"{output_dir}/rul_sidecar.parquet")
 
-def _accepted_readings(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Parse the sensor lines once, quarantine the rejected ones and return the readings among the others."""
-    parsed = raw_text.parse_sensor_lines(lines)
-    parsed = materialize(parsed.selectExpr("* EXCEPT (line_text)", "IF(status = 'ok', NULL, line_text) AS line_text"))
-    Table(lines.sparkSession, f"{output_dir}/quarantine").replace(raw_text.rejected_lines(parsed))
-    return raw_text.delivered_readings(parsed)
+    received_at = (run_time or datetime.now(UTC)).replace(tzinfo=None).isoformat()
+    telemetry = (
+        delivered_readings(parsed)
+        .withColumn("unit_nr", fleet_unit)
+        .select(
+            # There is one row per reading, so an id only has to stay the same when a task is retried.
+            F.xxhash64(*READING).alias("reading_id"),
+            F.lit(received_at).cast("timestamp_ntz").alias("received_at"),
+            *READING,
+            *[F.col("channels")[index].alias(name) for index, name in enumerate(CHANNELS)],
+        )
+    )
+    telemetry.write.mode("overwrite").partitionBy("dataset", "split").parquet(f"{output_dir}/telemetry.parquet")
+    return spark.read.schema(telemetry.schema).parquet(f"{output_dir}/telemetry.parquet")
 
 
 def score_raw_drops(
@@ -99,15 +265,22 @@ def score_raw_drops(
 
     Writes the window `predictions` by dataset and the `summary`, both as CSV.
     """
-    output_dir = output_folder(spark, output_dir)
-    lines = load_table(spark, data_dir, "raw_lines")
-    readings = materialize(raw_text.delivered_readings(raw_text.parse_sensor_lines(lines).where("source = 'test'")))
-    models = serving_models(spark, data_dir, model_dir)
-    predictions = materialize(
-        score_windows(readings, models, raw_text.parse_sidecar_lines(lines), DELIVERED_ENGINE).selectExpr(
-            "drop_id", "dataset", "unit_nr AS unit_number", "cycle", "operating_regime", "predicted_rul", "actual_rul"
-        )
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    raw_lines = spark.read.parquet(f"{data_dir}/raw_lines.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+
+    test_lines = raw_lines.where(F.col("file_name").startswith("test_"))
+    readings = delivered_readings(parse_sensor_lines(test_lines)).checkpoint()
+    predictions = (
+        score_windows(readings, serving_models(checkpoints), parse_label_lines(raw_lines), DELIVERED_ENGINE)
+        .withColumnRenamed("unit_nr", "unit_number")
+        .drop("split")
+        .checkpoint()
     )
-    write_predictions(predictions, f"{output_dir}/predictions")
-    summary = accuracy.summary(accuracy.with_error(predictions), ["drop_id", "dataset"], final_order="cycle")
-    return write_summary(summary, f"{output_dir}/summary")
+    predictions.write.mode("overwrite").partitionBy("dataset").csv(f"{output_dir}/predictions", header=True)
+
+    labelled = predictions.where(F.col("actual_rul").isNotNull())
+    summary = summarize_errors(labelled, ["drop_id", "dataset"], final_order=["cycle"]).checkpoint()
+    summary.write.mode("overwrite").csv(f"{output_dir}/summary", header=True)
+    return summary

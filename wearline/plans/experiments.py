@@ -1,31 +1,172 @@
-"""Reports on the log of training runs."""
+"""Reports on the log of training runs. Of entries logged more than once, the highest `entry_id` counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
 
-from wearline.operators import experiments
-from wearline.sources.tables import load_table
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wearline.operators.skew import number_rows
+
+RUN = ["dataset", "run_id"]
+EPOCH_METRICS = ["train_loss", "val_loss", "val_mae", "val_rmse", "learning_rate"]
+PATIENCE_CHOICES = (5, 25)
+# A run's epochs are processed in slices of 8,192, so that even a runaway log is spread over tasks.
+EPOCH_SLICE_BITS = 13
+
+# A run has degraded if its test error exceeds the median of so many earlier runs by this factor.
+BASELINE_RUNS = 5
+DEGRADATION_FACTOR = 1.1
+DEGRADATION_MARGIN = 1e-9
+
+
+def last_logged(name: str) -> Column:
+    """Aggregate: the value that was logged last under a name; null if there is none or it is not finite."""
+    value = F.max_by("entry_value", F.when(F.col("entry_name") == name, F.col("entry_id")))
+    return F.when(F.abs(value) < math.inf, value).alias(name)
+
+
+def logged_epochs(run_log: DataFrame, metrics: Sequence[str] = EPOCH_METRICS) -> DataFrame:
+    """One row per run and epoch, from 1, with a column per metric.
+
+    The least `candidate` among some epochs has the lowest validation error and, among equals, came first.
+    """
+    candidate = F.struct(F.col("val_mae").alias("best_val_mae"), F.col("epoch").alias("best_epoch"))
+    return (
+        run_log.where(F.col("step").isNotNull() & F.col("entry_name").isin(*metrics))
+        .groupBy(*RUN, (F.col("step").cast("bigint") + 1).alias("epoch"))
+        .agg(*[last_logged(name) for name in metrics])
+        .withColumn("candidate", F.when(F.col("val_mae").isNotNull(), candidate))
+    )
+
+
+def with_earlier_best(epochs: DataFrame) -> DataFrame:
+    """Add `earlier_best`, the least `candidate` among the run's earlier epochs, and whether this one `improved`."""
+    sliced = epochs.withColumn("slice", F.shiftright("epoch", EPOCH_SLICE_BITS))
+    earlier_slices = Window.partitionBy(*RUN).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_slice = Window.partitionBy(*RUN, "slice").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*RUN, "slice").agg(F.min(F.min("candidate")).over(earlier_slices).alias("carried"))
+    beats_earlier = F.col("val_mae") < F.col("earlier_best.best_val_mae")
+    return (
+        sliced.join(carried.hint("shuffle_hash"), [*RUN, "slice"])
+        .withColumn("earlier_best", F.least("carried", F.min("candidate").over(earlier_in_slice)))
+        .withColumn("improved", F.coalesce(beats_earlier, F.col("val_mae").isNotNull()))
+    )
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log into one row per run and epoch, with the best validation error so far."""
-    return experiments.curves(load_table(spark, data_dir, "run_log"))
+    run_log = spark.read.parquet(f"{data_dir}/run_log.parquet")
+    best_so_far = F.least("val_mae", "earlier_best.best_val_mae")
+    return with_earlier_best(logged_epochs(run_log)).select(
+        *RUN, "epoch", *EPOCH_METRICS, best_so_far.alias("best_val_mae"), "improved"
+    )
+
+
+def early_stopping_replay(spark: SparkSession, data_dir: str, patiences: Sequence[int] = PATIENCE_CHOICES) -> DataFrame:
+    """Work out where each run would stop, and which epoch it would keep, under each patience.
+
+    The epochs that fail to beat the same best epoch form a streak. A run stops in the first
+    streak that reaches the patience, so no loop over the epochs is needed.
+    """
+    epochs = logged_epochs(spark.read.parquet(f"{data_dir}/run_log.parquet"))
+
+    in_streak = Window.partitionBy(*RUN, "earlier_best.best_epoch").orderBy("epoch")
+    stops = (
+        with_earlier_best(epochs)
+        .where(~F.col("improved"))
+        .withColumn("patience", F.row_number().over(in_streak))
+        # The upper bound lets Spark cut long streaks short before the shuffle.
+        .where((F.col("patience") <= max(patiences)) & F.col("patience").isin(*patiences))
+        .groupBy(*RUN, "patience")
+        .agg(F.min("epoch").alias("stop_epoch"), F.min_by("earlier_best", "epoch").alias("best_at_stop"))
+    )
+    ends = (
+        epochs.groupBy(*RUN)
+        .agg(F.max("epoch").alias("end_epoch"), F.min("candidate").alias("best_at_end"))
+        .withColumn("patience", F.explode(F.lit(list(patiences))))
+    )
 
+    stopped = F.col("stop_epoch").isNotNull()
+    best = F.when(stopped, F.col("best_at_stop")).otherwise(F.col("best_at_end"))
+    return ends.join(stops, [*RUN, "patience"], "left").select(
+        *RUN,
+        "patience",
+        stopped.alias("stopped_early"),
+        F.coalesce("stop_epoch", "end_epoch").alias("last_epoch"),
+        best["best_epoch"].alias("best_epoch"),
+        best["best_val_mae"].alias("best_val_mae"),
+    )
 
-def early_stopping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out where each run would stop, and which epoch it would keep, under a patience of 5 and of 25."""
-    return experiments.replay_early_stopping(load_table(spark, data_dir, "run_log"))
+
+def run_summaries(run_log: DataFrame) -> DataFrame:
+    """Per run that logged parameters or a test: those values, its best epoch, and whether it `finished`."""
+    names = ["context_length", "lr", "test_mae", "test_rmse"]
+    logged = run_log.where(F.col("entry_name").isin(names)).groupBy(*RUN).agg(*[last_logged(name) for name in names])
+    best = logged_epochs(run_log, ["val_mae"]).groupBy(*RUN).agg(F.min("candidate").alias("best"))
+    finished = F.col("best_val_mae").isNotNull() & F.col("test_mae").isNotNull()
+    return logged.join(best.select(*RUN, "best.*"), RUN, "left").withColumn("finished", finished)
 
 
 def best_run_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each dataset's best finished run by validation error."""
-    return experiments.best_runs(load_table(spark, data_dir, "run_log"))
+    """Pick each dataset's finished run with the lowest validation error. Test errors never decide."""
+    runs = run_summaries(spark.read.parquet(f"{data_dir}/run_log.parquet"))
+    shown = F.struct("run_id", "best_epoch", "best_val_mae", "test_mae", "test_rmse", "context_length", "lr")
+    return (
+        runs.where(F.col("finished"))
+        .groupBy("dataset")
+        .agg(F.count("*").alias("finished_runs"), F.min_by(shown, F.struct("best_val_mae", "run_id")).alias("best"))
+        .select("dataset", "finished_runs", "best.*")
+    )
 
 
 def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare training configurations by lookback and learning rate."""
-    return experiments.compare_configurations(load_table(spark, data_dir, "run_log"))
+    """Compare training configurations by lookback and learning rate. Only finished runs' errors count."""
+    runs = run_summaries(spark.read.parquet(f"{data_dir}/run_log.parquet"))
+    val_mae = F.when(F.col("finished"), F.col("best_val_mae"))
+    return (
+        runs.dropna(subset=["context_length", "lr"])
+        .groupBy("dataset", "context_length", "lr")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if("finished").alias("finished_runs"),
+            F.avg(val_mae).alias("mean_val_mae"),
+            F.min(val_mae).alias("min_val_mae"),
+            F.avg(F.when(F.col("finished"), F.col("test_mae"))).alias("mean_test_mae"),
+        )
+    )
+
+
+def metric_degradation_alerts(
+    spark: SparkSession, data_dir: str, baseline_runs: int = BASELINE_RUNS, factor: float = DEGRADATION_FACTOR
+) -> DataFrame:
+    """Flag runs whose test error is clearly worse than the median of the runs that finished just before.
+
+    Runs are numbered by a distributed sort, and each is then handed to the few positions after
+    it, so that a dataset's runs never have to meet in one task.
+    """
+    run_log = spark.read.parquet(f"{data_dir}/run_log.parquet")
+    runs = (
+        run_log.where(F.col("entry_name") == "test_mae")
+        .groupBy(*RUN)
+        .agg(F.max_by("logged_at", "entry_id").alias("finished_at"), last_logged("test_mae"))
+        .where(F.col("test_mae").isNotNull())
+    )
 
+    position = F.col("position")
+    with_baselines = (
+        number_rows(runs, ["dataset"], ["finished_at", "run_id"])
+        .withColumn("judged", F.explode(F.sequence(position, F.least(position + baseline_runs, "group_size"))))
+        .groupBy("dataset", "judged")
+        .agg(
+            F.max_by(F.struct("run_id", "finished_at", "test_mae"), position).alias("run"),
+            F.sort_array(F.collect_list(F.when(position < F.col("judged"), F.col("test_mae")))).alias("earlier"),
+        )
+    )
 
-def metric_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag runs whose test error is clearly worse than that of the five runs before."""
-    return experiments.degraded_runs(load_table(spark, data_dir, "run_log"))
+    middle = (F.size("earlier") - 1) / 2
+    median = (F.get("earlier", F.floor(middle).cast("int")) + F.get("earlier", F.ceil(middle).cast("int"))) / 2
+    degraded = F.col("test_mae") - factor * F.col("baseline_mae") > DEGRADATION_MARGIN
+    return with_baselines.select("dataset", "run.*", median.alias("baseline_mae")).withColumn(
+        "degraded", F.coalesce(degraded, F.lit(False))
+    )

@@ -1,37 +1,102 @@
 """Jobs on the engines in service: scoring, diagnosis, triage, and requests about single engines.
 
 `model_dir` names a folder that training has published to; without it the checkpoints table serves.
+All limits on the remaining life are strict and apply to the unrounded prediction.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.risk import ALERT_THRESHOLD
-from wearline.operators import diagnosis, requests, triage
-from wearline.operators.readings import in_service
-from wearline.operators.scoring import score_latest
-from wearline.plans.inputs import load_readings, serving_models
-from wearline.plans.reporting import log_table
-from wearline.scaling.bounded import spread_over_cores
-from wearline.schema import SERVICE_ENGINE
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.store import Table
-from wearline.sources.tables import load_table
-
-
-def _service_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triage.service_readings(load_table(spark, data_dir, "telemetry"))
-
-
-def _assessed(spark: SparkSession, data_dir: str, threshold: float, model_dir: str | None) -> DataFrame:
-    return triage.assess(_service_readings(spark, data_dir), serving_models(spark, data_dir, model_dir), threshold)
+from wearline.functions.numeric import exact_mean, exact_std
+from wearline.operators.histories import BLOCK_BITS, clean
+from wearline.operators.scoring import score_latest, serving_models
+from wearline.operators.skew import salted_join
+from wearline.plans.search import search_by_words
+from wearline.schema import (
+    ALERT_THRESHOLD,
+    CHANNELS,
+    CRITICAL_RUL,
+    CYCLE,
+    DATASETS,
+    RUL_CAP,
+    SENSORS,
+    SERVICE_ENGINE,
+    SETTINGS,
+)
+from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
+
+logger = logging.getLogger(__name__)
+
+# The alert thresholds that planners can choose between.
+THRESHOLD_CHOICES = tuple(range(10, 55, 5))
+
+# An engine's recent span is a quarter of its history, but between 5 and 20 readings.
+MIN_RECENT, MAX_RECENT, RECENT_DIVISOR = 5, 20, 4
+MIN_BASELINE_DEVIATION = 1e-6
+TREND_WEIGHT = 0.5
+TOP_SENSORS = 3
+MANUALS_PER_ENGINE = 2
+
+# The sensors that point to a failure, the hypothesis, and the words to search the manuals for.
+# In order of precedence: the first cause that lists one of an engine's top sensors applies.
+CAUSES = [
+    (
+        [2, 3, 4, 11],
+        "Suspected core-temperature or turbine-efficiency degradation",
+        "core temperature turbine efficiency degradation",
+    ),
+    ([7, 8, 9], "Suspected compressor pressure-performance degradation", "compressor pressure performance degradation"),
+    ([12, 13, 14], "Suspected fuel-flow or bypass-flow anomaly", "fuel flow bypass flow anomaly"),
+    (
+        [15, 16, 17, 20, 21],
+        "Suspected rotational-speed or cooling-system degradation",
+        "rotational speed cooling system degradation",
+    ),
+]
+OTHER_CAUSE = ["Suspected multivariate engine-performance degradation", "multivariate engine degradation"]
+
+# What a request means if it leaves an argument out.
+DEFAULT_DATASET = DATASETS[0]
+DEFAULT_CYCLES = 36
+SUGGESTED_ENGINES = 10
+# Spark applies a limit on a row number before the shuffle only up to this rank.
+WINDOW_GROUP_LIMIT = 1000
+
+
+def risk_band(rul: Column, threshold: Column | float = ALERT_THRESHOLD) -> Column:
+    """'critical', 'warning' or 'healthy'. Critical applies even where the threshold is lower."""
+    return F.when(rul < CRITICAL_RUL, "critical").when(rul < threshold, "warning").when(rul.isNotNull(), "healthy")
+
+
+def order_priority(rul: Column) -> Column:
+    """Priority of a work order; 'LOW' occurs only under a threshold above the default."""
+    return F.when(rul < CRITICAL_RUL, "HIGH").when(rul < ALERT_THRESHOLD, "MEDIUM").when(rul.isNotNull(), "LOW")
+
+
+def gauge_percent(rul: Column) -> Column:
+    """Remaining life as a share of the label cap, between 0 and 100."""
+    return F.when(rul > RUL_CAP, 100.0).when(rul < 0, 0.0).otherwise(100 * rul / RUL_CAP)
+
+
+def threshold_reason(rul: Column, threshold: Column | float) -> Column:
+    """A sentence saying on which side of the threshold the prediction lies."""
+    wording = "Model-predicted RUL %.1f cycles is %s the %.0f-cycle threshold."
+    side = F.when(rul < threshold, "below").otherwise("above")
+    return F.format_string(wording, rul, side, F.lit(threshold).cast("double"))
+
+
+# Scoring
 
 
 def fleet_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict the remaining life of every engine in service from its most recent readings."""
-    scores = score_latest(in_service(load_readings(spark, data_dir)), serving_models(spark, data_dir, model_dir))
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    scores = score_latest(clean(telemetry.where(F.col("split") == "test")), serving_models(checkpoints))
     return scores.select(*SERVICE_ENGINE, "latest_cycle", "operating_regime", "context_length", "predicted_rul")
 
 
@@ -46,43 +111,229 @@ def fleet_risk_report(
 
     Writes `fleet`, by dataset and sorted by engine, and `key_figures`.
     """
-    output_dir = output_folder(spark, output_dir)
-    risks = materialize(triage.engine_risks(fleet_scoring(spark, data_dir, model_dir), threshold))
-    Table(spark, f"{output_dir}/fleet", partition_by=["dataset"]).replace(risks.orderBy(*SERVICE_ENGINE))
-    one_row_per_model = Table(spark, f"{output_dir}/key_figures").replace(triage.key_figures(risks, threshold))
-    return risks.join(F.broadcast(one_row_per_model), "dataset")
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    rul = F.col("predicted_rul")
+    engines = (
+        fleet_scoring(spark, data_dir, model_dir)
+        .drop("context_length")
+        .withColumns({"risk_band": risk_band(rul, threshold), "gauge_percent": gauge_percent(rul)})
+        .checkpoint()
+    )
+    engines.orderBy(*SERVICE_ENGINE).write.mode("overwrite").partitionBy("dataset").parquet(f"{output_dir}/fleet")
+
+    key_figures = engines.groupBy("dataset").agg(
+        F.count("*").alias("fleet_engines"),
+        F.count_if(rul < threshold).alias("fleet_high_risk"),
+        F.avg(rul).alias("fleet_mean_rul"),
+    )
+    key_figures.write.mode("overwrite").parquet(f"{output_dir}/key_figures")
+    # There is one row of key figures per serving model, and those have been counted.
+    return engines.join(F.broadcast(key_figures), "dataset")
 
 
-def fleet_kpis_by_threshold(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Show what each alert threshold from 10 to 50 cycles would mean for risk bands and order priorities."""
-    return triage.figures_by_threshold(fleet_scoring(spark, data_dir, model_dir))
+def fleet_kpis_by_threshold(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = THRESHOLD_CHOICES, model_dir: str | None = None
+) -> DataFrame:
+    """Show what each choice of alert threshold would mean for a dataset's risk bands and order priorities."""
+    rul, threshold = F.col("predicted_rul"), F.col("threshold")
+    bands, levels = ["critical", "warning", "healthy"], ["high", "medium", "low"]
+    return (
+        fleet_scoring(spark, data_dir, model_dir)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .withColumns({"band": risk_band(rul, threshold), "priority": F.when(rul < threshold, order_priority(rul))})
+        .groupBy("dataset", "threshold")
+        .agg(
+            F.count("*").alias("engines"),
+            F.avg(rul).alias("mean_rul"),
+            F.count("priority").alias("high_risk"),
+            *[F.count_if(F.col("band") == band).alias(band) for band in bands],
+            *[F.count_if(F.col("priority") == level.upper()).alias(f"{level}_orders") for level in levels],
+        )
+    )
+
+
+# Diagnosis
+
+
+def shift_scores(readings: DataFrame, engines: DataFrame | None = None) -> DataFrame:
+    """Score and rank how far each raw sensor of each in-service engine has left its earlier history.
+
+    The score is the change of the mean plus half the trend over the recent readings, both in deviations
+    of the baseline. The baseline is all earlier readings, but at least as many as are recent, so the two
+    overlap below ten readings. `engines`, if given, limits the work to those engines.
+    """
+    blocked = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
+    blocks = blocked.groupBy(*SERVICE_ENGINE, "block").agg(
+        F.size(F.collect_set(CYCLE)).alias("rows"),
+        F.slice(F.sort_array(F.collect_set(CYCLE), asc=False), 1, MAX_RECENT + 1).alias("tail"),
+    )
+    if engines is not None:
+        blocks = blocks.join(engines, SERVICE_ENGINE, "left_semi")
+
+    # The length of a history and its last 21 cycles settle both spans, so every block can be told their bounds.
+    history = Window.partitionBy(*SERVICE_ENGINE)
+    near_end = F.row_number().over(history.orderBy(F.desc("block"))) <= MAX_RECENT + 1
+    total, recent = F.col("total"), F.col("recent_rows")
+    quarter = F.greatest(F.floor(total / RECENT_DIVISOR), F.lit(MIN_RECENT))
+    spans = (
+        blocks.withColumn("tail", F.when(near_end, F.col("tail")))
+        .withColumn("total", F.sum("rows").over(history))
+        .withColumn("latest", F.sort_array(F.flatten(F.collect_list("tail").over(history)), asc=False))
+        .withColumn("recent_rows", F.least(quarter, F.lit(MAX_RECENT), total))
+        .select(
+            *SERVICE_ENGINE,
+            "block",
+            "recent_rows",
+            F.get("latest", 0).alias("recent_to"),
+            F.get("latest", recent.cast("int") - 1).alias("recent_from"),
+            F.get("latest", F.least(recent, total - recent).cast("int")).alias("baseline_to"),
+        )
+    )
+
+    cycle, value = F.col(CYCLE), F.col("value")
+    in_baseline = F.when(cycle <= F.col("baseline_to"), value)
+    moments = (
+        blocked.join(spans.hint("shuffle_hash"), [*SERVICE_ENGINE, "block"])
+        .select("*", F.posexplode(F.slice("channels", len(SETTINGS) + 1, len(SENSORS))).alias("index", "value"))
+        .groupBy(*SERVICE_ENGINE, (F.col("index") + 1).alias("sensor_no"), "recent_rows")
+        .agg(
+            F.count(in_baseline).alias("baseline_rows"),
+            exact_mean(in_baseline).alias("baseline_mean"),
+            exact_std(in_baseline).alias("baseline_std"),
+            exact_mean(F.when(cycle >= F.col("recent_from"), value)).alias("recent_mean"),
+            F.max(F.when(cycle == F.col("recent_from"), value)).alias("recent_first"),
+            F.max(F.when(cycle == F.col("recent_to"), value)).alias("recent_last"),
+        )
+    )
+
+    scale = F.when(F.col("baseline_std") < MIN_BASELINE_DEVIATION, 1.0).otherwise(F.col("baseline_std"))
+    return (
+        moments.select(
+            *SERVICE_ENGINE,
+            "sensor_no",
+            "recent_rows",
+            "baseline_rows",
+            (F.abs(F.col("recent_mean") - F.col("baseline_mean")) / scale).alias("shift_score"),
+            (F.abs(F.col("recent_last") - F.col("recent_first")) / scale).alias("trend_score"),
+        )
+        .withColumn("score", F.col("shift_score") + TREND_WEIGHT * F.col("trend_score"))
+        .withColumn("sensor_rank", F.row_number().over(history.orderBy(F.round("score", 6).desc(), "sensor_no")))
+    )
+
+
+def root_causes(scores: DataFrame) -> DataFrame:
+    """Per engine of `shift_scores`: `top_sensors`, `hypothesis`, `evidence` and a `query_text` for the manuals."""
+    name = F.format_string("sensor_%d", "sensor_no").alias("name")
+    finding = F.format_string("sensor_%d (anomaly score %.2f)", "sensor_no", F.round("score", 6)).alias("finding")
+    top = (
+        scores.where(F.col("sensor_rank") <= TOP_SENSORS)
+        .groupBy(*SERVICE_ENGINE)
+        .agg(F.sort_array(F.collect_list(F.struct("sensor_rank", "sensor_no", name, finding))).alias("top"))
+    )
+
+    matching = [F.when(F.arrays_overlap("top.sensor_no", F.lit(sensors)), F.lit(texts)) for sensors, *texts in CAUSES]
+    cause = F.coalesce(*matching, F.lit(OTHER_CAUSE))
+    query_text = F.format_string("turbofan maintenance manual %s evidence %s", cause[1], F.array_join("top.name", ", "))
+    return top.select(
+        *SERVICE_ENGINE,
+        F.col("top.name").alias("top_sensors"),
+        cause[0].alias("hypothesis"),
+        F.array_join("top.finding", ", ").alias("evidence"),
+        query_text.alias("query_text"),
+    )
 
 
 def sensor_shift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each sensor's recent values stray from the engine's earlier history."""
-    return diagnosis.shift_scores(_service_readings(spark, data_dir))
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    return shift_scores(clean(telemetry.where(F.col("split") == "test")))
 
 
 def root_cause_hypotheses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the likely failure of every engine in service from its three most shifted sensors."""
-    return diagnosis.root_causes(sensor_shift_scores(spark, data_dir)).drop("query_text")
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    return root_causes(shift_scores(clean(telemetry.where(F.col("split") == "test")))).drop("query_text")
+
+
+# Triage
+
+
+def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFrame:
+    """Score every engine in service, and diagnose and prioritize those below the threshold: the `anomaly`.
+
+    `priority` and the columns of `root_causes` are null for the others, whose histories are not examined.
+    """
+    ensure_checkpoint_dir(telemetry.sparkSession)
+    readings = clean(telemetry.where(F.col("split") == "test")).select(*SERVICE_ENGINE, CYCLE, "channels").checkpoint()
+    rul = F.col("predicted_rul")
+    scores = score_latest(readings, models).withColumn("anomaly", rul < threshold).checkpoint()
+    causes = root_causes(shift_scores(readings, scores.where(F.col("anomaly"))))
+    priority = F.when(F.col("anomaly"), order_priority(rul))
+    return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
+
+
+def manual_matches(assessed: DataFrame, manuals: DataFrame) -> DataFrame:
+    """The manuals whose wording best fits each flagged engine's hypothesis and sensors."""
+    flagged = assessed.where(F.col("anomaly"))
+    searches = flagged.select(*SERVICE_ENGINE, "query_text", F.lit(MANUALS_PER_ENGINE).alias("top_k"))
+    matches = search_by_words(searches, manuals, SERVICE_ENGINE, manuals.select("entry_no", "id", "title"))
+    return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
+
+
+def draft_orders(assessed: DataFrame) -> DataFrame:
+    """A work order for each flagged engine, with its priority and evidence. Drafts have id 0."""
+    condition = F.format_string("%s. Evidence: %s.", "hypothesis", "evidence")
+    wording = "PROPOSED WORK ORDER — %s engine %d. Predicted RUL: %.1f cycles. Suspected condition: %s."
+    return assessed.where(F.col("anomaly")).select(
+        "dataset",
+        F.col("unit_nr").alias("engine_id"),
+        F.lit(0).cast("bigint").alias("work_order_id"),
+        F.lit("PROPOSED").alias("status"),
+        "priority",
+        condition.alias("failure_mode_id"),
+        F.format_string(wording, "dataset", "unit_nr", "predicted_rul", condition).alias("description"),
+    )
+
+
+def decide(assessed: DataFrame, manuals: DataFrame, threshold: float) -> DataFrame:
+    """Add each assessed engine's `decision` in words and, if it is flagged, its best `manuals`."""
+    assessed = assessed.checkpoint()
+    match = F.struct("match_rank", "id", "title", "relevance_score")
+    matches = (
+        manual_matches(assessed, manuals)
+        .groupBy(*SERVICE_ENGINE)
+        .agg(F.sort_array(F.collect_list(match)).alias("manuals"))
+    )
+
+    action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
+    flagged = F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul")
+    reason = threshold_reason(F.col("predicted_rul"), threshold)
+    healthy = F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason)
+    return (
+        assessed.join(matches, SERVICE_ENGINE, "left")
+        .withColumn("manuals", F.when(F.col("anomaly"), F.coalesce("manuals", F.array())))
+        .withColumn("decision", F.when(F.col("anomaly"), flagged).otherwise(healthy))
+    )
 
 
 def triage_manual_matches(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
 ) -> DataFrame:
     """Find the two manuals that best fit the diagnosis of each flagged engine."""
-    matches = triage.manual_matches(
-        _assessed(spark, data_dir, threshold, model_dir), load_table(spark, data_dir, "manuals")
-    )
-    return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+    return manual_matches(assess(telemetry, serving_models(checkpoints), threshold), manuals)
 
 
 def proposed_work_orders(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
 ) -> DataFrame:
     """Draft a work order with priority and evidence for each flagged engine, without storing it."""
-    return triage.propose_orders(_assessed(spark, data_dir, threshold, model_dir))
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    return draft_orders(assess(telemetry, serving_models(checkpoints), threshold))
 
 
 def fleet_triage(
@@ -95,52 +346,200 @@ def fleet_triage(
 ) -> DataFrame:
     """Decide for every engine in service: predict, flag, diagnose, attach manuals and set a priority.
 
-    Replaces the triaged datasets in `decisions`. Engines that fail are recorded there with their
-    error. No work order is created.
+    Replaces the triaged datasets in `decisions`. An engine that cannot be scored is recorded there
+    with the `error` 'no_model' or 'no_readings'. No work order is created.
     """
-    telemetry = load_table(spark, data_dir, "telemetry", datasets)
-    models = serving_models(spark, data_dir, model_dir, datasets)
-    assessed = triage.assess(triage.service_readings(telemetry), models, threshold)
-    decided = triage.decide(assessed, load_table(spark, data_dir, "manuals"), threshold)
-    decisions = triage.with_failed_engines(decided, telemetry, models).selectExpr(
-        *SERVICE_ENGINE,
-        "predicted_rul",
-        "anomaly",
-        "hypothesis",
-        "manuals.id AS manual_ids",
-        "priority",
-        "decision",
-        "error",
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+    if datasets:
+        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
+
+    models = serving_models(checkpoints)
+    decided = decide(assess(telemetry, models, threshold), manuals, threshold)
+
+    in_service = telemetry.where((F.col("split") == "test") & F.col("unit_nr").isNotNull())
+    has_model = F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()])
+    decisions = (
+        in_service.select(*SERVICE_ENGINE)
+        .distinct()
+        .join(decided, SERVICE_ENGINE, "left")
+        .withColumn("error", F.when(~has_model, "no_model").when(F.col("decision").isNull(), "no_readings"))
+        .select(
+            *SERVICE_ENGINE,
+            "predicted_rul",
+            "anomaly",
+            "hypothesis",
+            F.col("manuals.id").alias("manual_ids"),
+            "priority",
+            F.coalesce("decision", F.format_string("Prediction failed: %s", "error")).alias("decision"),
+            "error",
+        )
+        .checkpoint()
+    )
+    (
+        decisions.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if datasets else "static")
+        .partitionBy("dataset")
+        .parquet(f"{output_dir}/decisions")
     )
-    table = Table(spark, f"{output_folder(spark, output_dir)}/decisions", partition_by=["dataset"])
-    stored = table.replace(decisions) if datasets is None else table.replace_partitions(decisions)
-    outcome = ["dataset", "priority", "error"]
-    log_table("Engines triaged", stored.groupBy(*outcome).count().orderBy(*outcome))
-    return stored
+    counts = decisions.agg(F.count("*"), F.count_if("anomaly"), F.count("error")).first()
+    logger.info("%d engines triaged: %d flagged, %d failed", *counts)
+    return decisions
 
 
-def engine_dashboard(
-    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
-) -> DataFrame:
-    """Gather all that a dashboard shows about an engine into one row, so that picking one is just a filter."""
-    readings = _service_readings(spark, data_dir)
-    assessed = triage.assess(readings, serving_models(spark, data_dir, model_dir), threshold)
-    decided = materialize(triage.decide(assessed, load_table(spark, data_dir, "manuals"), threshold))
-    engines = triage.dashboard(decided, readings, load_table(spark, data_dir, "spare_stock"))
-    one_row_per_model = triage.key_figures(decided, threshold)
-    return engines.join(F.broadcast(one_row_per_model), "dataset")
+# Requests about single engines. A bad request gets a status and fails alone.
 
 
 def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Answer the triage calls, each with its own engine, dataset and threshold."""
-    calls = load_table(spark, data_dir, "tool_calls")
-    return requests.answer_triage(calls, _service_readings(spark, data_dir), serving_models(spark, data_dir, model_dir))
+    """Answer the triage calls, each with its own engine, dataset and threshold.
+
+    However often an engine is asked for, it is scored once and diagnosed at most once.
+    """
+    ensure_checkpoint_dir(spark)
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+
+    asked_threshold = F.when(F.abs("rul_threshold") < math.inf, F.col("rul_threshold")).otherwise(ALERT_THRESHOLD)
+    calls = (
+        tool_calls.where(F.col("tool") == "triage")
+        .select(
+            "call_id",
+            F.upper(F.coalesce("dataset", F.lit(DEFAULT_DATASET))).alias("dataset"),
+            F.col("engine_id").alias("unit_nr"),
+            asked_threshold.alias("threshold"),
+        )
+        .distinct()
+    )
+
+    models = serving_models(checkpoints)
+    supported = F.col("dataset").isin(DATASETS)
+    in_service = telemetry.where((F.col("split") == "test") & supported)
+    readings = clean(in_service).select(*SERVICE_ENGINE, CYCLE, "channels").checkpoint()
+    scores = score_latest(readings, models).select(*SERVICE_ENGINE, "predicted_rul").checkpoint()
+
+    rul, threshold = F.col("predicted_rul"), F.col("threshold")
+    highest_thresholds = calls.groupBy(*SERVICE_ENGINE).agg(F.max(threshold).alias("threshold"))
+    flagged = scores.join(highest_thresholds, SERVICE_ENGINE).where(rul < threshold)
+    findings = scores.join(root_causes(shift_scores(readings, flagged)), SERVICE_ENGINE, "left")
+
+    # Ten unit numbers for each of the four supported datasets.
+    suggestions = (
+        scores.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("unit_nr")))
+        .where(F.col("rank") <= SUGGESTED_ENGINES)
+        .groupBy("dataset")
+        .agg(F.sort_array(F.collect_list("unit_nr")).alias("lowest_units"))
+    )
+    status = (
+        F.when(~supported, "unsupported_dataset")
+        .when(~F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()]), "no_model")
+        .when(rul.isNull(), "engine_not_found")
+        .otherwise("ok")
+    )
+    return (
+        salted_join(calls, findings, SERVICE_ENGINE, spread_by=["call_id"], how="left")
+        .join(F.broadcast(suggestions), "dataset", "left")
+        .select(
+            "call_id",
+            "dataset",
+            F.col("unit_nr").alias("engine_id"),
+            status.alias("status"),
+            F.when(status == "engine_not_found", F.coalesce("lowest_units", F.array())).alias("available_engines"),
+            "predicted_rul",
+            (rul < threshold).alias("anomaly"),
+            F.when(rul.isNotNull(), threshold_reason(rul, threshold)).alias("reason"),
+            risk_band(rul, threshold).alias("risk_band"),
+            F.when(rul < threshold, F.col("hypothesis")).alias("hypothesis"),
+            F.when(rul < threshold, order_priority(rul)).alias("priority"),
+        )
+    )
 
 
 def latest_readings_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer the calls for an engine's most recent cycles. Each answer is also written to `answers` as JSON."""
-    readings = in_service(load_readings(spark, data_dir))
-    answers = materialize(requests.answer_latest_readings(load_table(spark, data_dir, "tool_calls"), readings))
-    documents = requests.reading_documents(spread_over_cores(answers))
-    Table(spark, f"{output_folder(spark, output_dir)}/answers", "json").replace(documents)
+    """Answer the calls for an engine's most recent cycles, oldest first.
+
+    No more readings are gathered for an engine than its largest single answer holds. Each answer is
+    also written to `answers` as a JSON document that has every value under its name.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+
+    calls = (
+        tool_calls.where(F.col("tool") == "get_latest_readings")
+        .select(
+            "call_id",
+            F.upper(F.coalesce("dataset", F.lit(DEFAULT_DATASET))).alias("dataset"),
+            F.col("engine_id").alias("unit_nr"),
+            F.coalesce("num_cycles", F.lit(DEFAULT_CYCLES)).alias("num_cycles"),
+        )
+        .distinct()
+    )
+    question = [*SERVICE_ENGINE, "num_cycles"]
+    supported = F.col("dataset").isin(DATASETS)
+    questions = calls.where(supported & (F.col("num_cycles") >= 1)).select(*question).dropna().distinct().checkpoint()
+    depths = questions.groupBy(*SERVICE_ENGINE).agg(F.max("num_cycles").alias("depth"))
+    deepest = questions.agg(F.max("num_cycles")).first()[0] or 1
+
+    readings = clean(telemetry.where(F.col("split") == "test"))
+    history = Window.partitionBy(*SERVICE_ENGINE)
+    if deepest > WINDOW_GROUP_LIMIT:
+        # Spark would gather whole histories for the ranking, so the blocks that are out of reach are dropped first.
+        blocked = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
+        in_reach = (
+            blocked.groupBy(*SERVICE_ENGINE, "block")
+            .agg(F.size(F.collect_set(CYCLE)).alias("rows"))
+            .withColumn("newer_rows", F.sum("rows").over(history.orderBy(F.desc("block"))) - F.col("rows"))
+            .join(depths, SERVICE_ENGINE)
+            .where(F.col("newer_rows") < F.col("depth"))
+        )
+        readings = blocked.join(in_reach.hint("shuffle_hash"), [*SERVICE_ENGINE, "block"], "left_semi")
+
+    reading = F.struct(
+        F.col(CYCLE).alias("cycle"),
+        F.slice("channels", 1, len(SETTINGS)).alias("operating_settings"),
+        F.slice("channels", len(SETTINGS) + 1, len(SENSORS)).alias("sensors"),
+    )
+    found = (
+        readings.withColumn("recency", F.row_number().over(history.orderBy(F.desc(CYCLE))))
+        .where(F.col("recency") <= deepest)
+        .join(depths.hint("shuffle_hash"), SERVICE_ENGINE)
+        .where(F.col("recency") <= F.col("depth"))
+        .groupBy(*SERVICE_ENGINE)
+        .agg(F.sort_array(F.collect_list(reading)).alias("readings"), F.max(CYCLE).alias("latest_cycle"))
+        .join(questions.hint("shuffle_hash"), SERVICE_ENGINE)
+        .withColumn("cycles_returned", F.least("num_cycles", F.size("readings")))
+        .withColumn("readings", F.slice("readings", -F.col("cycles_returned"), F.col("cycles_returned")))
+    )
+    status = (
+        F.when(~supported, "unsupported_dataset")
+        .when(F.col("num_cycles") < 1, "bad_request")
+        .when(F.col("latest_cycle").isNull(), "engine_not_found")
+        .otherwise("ok")
+    )
+    answers = (
+        salted_join(calls, found, question, spread_by=["call_id"], how="left")
+        .withColumns({"engine_id": F.col("unit_nr"), "status": status})
+        .select("call_id", "dataset", "engine_id", "status", "cycles_returned", "latest_cycle", "readings")
+        # An answer is a thousand times the size of its call, so the partitions are evened out anew.
+        .hint("rebalance", "call_id")
+        .checkpoint()
+    )
+
+    def by_name(entry: Column) -> Column:
+        settings = F.map_from_arrays(F.lit(SETTINGS), entry["operating_settings"])
+        sensors = F.map_from_arrays(F.lit(SENSORS), entry["sensors"])
+        return F.struct(entry["cycle"].alias("cycle"), settings.alias("operating_settings"), sensors.alias("sensors"))
+
+    documents = (
+        answers.withColumnRenamed("cycles_returned", "num_cycles")
+        .withColumn("readings", F.transform("readings", by_name))
+        .withColumn("latest_operating_settings", F.element_at("readings", -1)["operating_settings"])
+        .withColumn("latest_sensors", F.element_at("readings", -1)["sensors"])
+        .withColumn("feature_columns", F.lit(CHANNELS))
+    )
+    documents.write.mode("overwrite").json(f"{output_dir}/answers", ignoreNullFields=False)
     return answers

@@ -1,43 +1,112 @@
-"""Jobs that score every test window and measure the stored models."""
+"""Jobs on the stored models: checking them, scoring every test window with them, and measuring them.
+
+`model_dir` names a folder that training has published to; without it the checkpoints table serves.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions import errors
-from wearline.models.base import RulModel
-from wearline.models.linear import valid_models
-from wearline.models.onnx_models import load_sequence_models
-from wearline.operators import accuracy
-from wearline.operators.readings import in_service
-from wearline.operators.scoring import score_latest, score_windows, window_counts
-from wearline.plans.inputs import load_readings, serving_models
-from wearline.plans.reporting import log_table
-from wearline.scaling.bounded import MAX_MODELS, local_table
-from wearline.sources.predictions import write_predictions
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.tables import load_table
+from wearline.functions.numeric import asymmetric_penalty, smooth_l1
+from wearline.operators.histories import clean
+from wearline.operators.scoring import MAX_MODELS, predict, score_latest, score_windows, serving_models, validate_models
+from wearline.schema import RUL_CAP, SERVICE_ENGINE
+from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
 
+def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every stored model for missing statistics, wrong shapes and unusable numbers."""
+    checkpoints = spark.read.parquet(f"{data_dir}/checkpoints.parquet")
+    return validate_models(checkpoints).select("file_path", "dataset", "valid", "faulty_fields")
+
+
+def current_checkpoints(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show the model that each dataset is served with, how many versions it has, and how many newer are invalid."""
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    details = ["dataset", "file_path", "run_tag", "context_length", "n_regimes", "val_mae", "val_rmse"]
+    return (
+        checkpoints.select("dataset", F.col("run_tag").alias("other_tag"))
+        .join(F.broadcast(serving_models(checkpoints).select(*details)), "dataset")
+        .groupBy(*details)
+        .agg(F.count("*").alias("versions"), F.count_if(F.col("other_tag") > F.col("run_tag")).alias("newer_invalid"))
+    )
+
+
 def batch_inference(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    checkpoint_dir: str | None = None,
+    checkpoints_path: str | None = None,
     model_dir: str | None = None,
     datasets: Sequence[str] | None = None,
+    *,
+    run_model: Callable[[Row, np.ndarray], np.ndarray] = predict,
 ) -> DataFrame:
     """Score every window of every test engine and write `predictions` as CSV by dataset.
 
-    Models come from the checkpoints table in `checkpoint_dir`, by default the data folder, unless
-    `model_dir` names a folder that training has published to.
+    `checkpoints_path` names another table of checkpoints than the data folder's. The scored datasets
+    replace those of an earlier run, and nothing is written unless every window has its prediction.
     """
-    models = serving_models(spark, checkpoint_dir or data_dir, model_dir, datasets)
-    return _predict_test_windows(spark, data_dir, models, output_folder(spark, output_dir), datasets)
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    checkpoints_path = checkpoints_path or f"{data_dir}/checkpoints.parquet"
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else checkpoints_path)
+    if datasets:
+        checkpoints = checkpoints.where(F.col("dataset").isin(*datasets))
+
+    models = serving_models(checkpoints)
+    readings = clean(telemetry.where(F.col("split") == "test"))
+    predictions = (
+        score_windows(readings, models, sidecar, run_model=run_model)
+        .select(
+            "dataset",
+            F.col("unit_nr").alias("unit_number"),
+            "cycle",
+            "operating_regime",
+            "predicted_rul",
+            F.col("actual_rul").cast("double"),
+        )
+        .checkpoint()
+    )
+
+    # The lengths of the histories alone say how many windows there must be.
+    expected = (
+        readings.groupBy(*SERVICE_ENGINE)
+        .count()
+        .join(F.broadcast(models.select("dataset", "context_length")), "dataset")
+        .agg(F.sum(F.greatest(F.col("count") - F.col("context_length") + 1, F.lit(0))))
+        .first()[0]
+    )
+    error = F.col("predicted_rul") - F.col("actual_rul")
+    report = (
+        predictions.groupBy("dataset")
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_distinct("unit_number").alias("engines"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+        .toPandas()
+        .sort_values("dataset")
+    )
+    if report["windows"].sum() != (expected or 0):
+        raise RuntimeError(f"{report['windows'].sum()} predictions were made for {expected} windows")
+
+    (
+        predictions.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if datasets else "static")
+        .partitionBy("dataset")
+        .csv(f"{output_dir}/predictions", header=True)
+    )
+    logger.info("Predictions written\n%s", report.to_string(index=False, float_format="%.2f"))
+    return predictions
 
 
 def sequence_model_inference(
@@ -45,63 +114,78 @@ def sequence_model_inference(
 ) -> DataFrame:
     """Like `batch_inference`, with your own network: `<dataset>.onnx` in `onnx_dir`.
 
-    Its windows have the context length and the normalization of the dataset's current checkpoint.
+    A network maps a float tensor of windows x context length x 24 to one number per window. Its
+    windows have the context length and the normalization of the dataset's current checkpoint.
+    Executors need the `onnxruntime` package.
     """
-    models = load_sequence_models(spark, onnx_dir, serving_models(spark, data_dir))
-    return _predict_test_windows(spark, data_dir, models, output_folder(spark, output_dir))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.onnx").load(onnx_dir)
+    networks = dict(files.select(F.regexp_extract("path", r"([^/]*)\.onnx$", 1), "content").take(MAX_MODELS + 1))
+    if not 0 < len(networks) <= MAX_MODELS:
+        raise ValueError(f"{onnx_dir} must hold between 1 and {MAX_MODELS} files named <dataset>.onnx")
+    graphs = spark.sparkContext.broadcast(networks)
+    sessions = {}
 
+    def run_network(model: Row, windows: np.ndarray) -> np.ndarray:
+        if model.dataset not in sessions:
+            import onnxruntime
 
-def _predict_test_windows(
-    spark: SparkSession,
-    data_dir: str,
-    models: Sequence[RulModel],
-    output_dir: str,
-    datasets: Sequence[str] | None = None,
-) -> DataFrame:
-    readings = in_service(load_readings(spark, data_dir, datasets))
-    predictions = materialize(
-        score_windows(readings, models, load_table(spark, data_dir, "rul_sidecar")).selectExpr(
-            "dataset",
-            "unit_nr AS unit_number",
-            "cycle",
-            "operating_regime",
-            "predicted_rul",
-            "double(actual_rul) AS actual_rul",
-        )
-    )
-    predicted, expected = predictions.count(), sum(window_counts(readings, models).values())
-    if predicted != expected:
-        raise RuntimeError(f"{predicted} predictions were made for {expected} windows")
-    write_predictions(predictions, f"{output_dir}/predictions", keep_other_sets=datasets is not None)
-    error = "(predicted_rul - actual_rul)"
-    report = predictions.groupBy("dataset").agg(
-        F.count("*").alias("windows"),
-        F.count_distinct("unit_number").alias("engines"),
-        errors.mae(error).alias("mae"),
-        errors.rmse(error).alias("rmse"),
-    )
-    log_table("Predictions written", report.orderBy("dataset"), decimals=2)
-    return predictions
+            # Spark already runs a task per core.
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = options.inter_op_num_threads = 1
+            sessions[model.dataset] = onnxruntime.InferenceSession(bytes(graphs.value[model.dataset]), options)
+        session = sessions[model.dataset]
+        outputs = session.run(None, {session.get_inputs()[0].name: windows.astype(np.float32)})
+        return outputs[0].reshape(len(windows), 1)
+
+    return batch_inference(spark, data_dir, output_dir, datasets=list(networks), run_model=run_network)
 
 
 def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure each dataset's current model on all labelled test windows; log the datasets that have none."""
-    models = serving_models(spark, data_dir, model_dir)
-    unserved = load_table(spark, data_dir, "telemetry").where(
-        ~F.col("dataset").isin([model.dataset for model in models])
-    )
-    for (dataset,) in unserved.select("dataset").distinct().take(MAX_MODELS):
-        logger.warning("%s has no valid checkpoint and is skipped", dataset)
-    scored = score_windows(
-        in_service(load_readings(spark, data_dir)), models, load_table(spark, data_dir, "rul_sidecar")
-    )
-    tags = local_table(spark, [(model.dataset, model.run_tag) for model in models], "dataset string, run_tag string")
-    return F.broadcast(tags).join(accuracy.evaluation(accuracy.with_error(scored)), "dataset")
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
 
+    models = serving_models(checkpoints)
+    run_tags = F.broadcast(models.select("dataset", "run_tag"))
+    for (dataset,) in telemetry.select("dataset").distinct().join(run_tags, "dataset", "left_anti").take(MAX_MODELS):
+        logger.warning("%s has no valid checkpoint and is skipped", dataset)
 
-def checkpoint_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the fleet with every valid model version, to see whether the current one is the best."""
-    models = valid_models(load_table(spark, data_dir, "checkpoints"))
-    newest = {model.dataset: model.file_path for model in models}
-    scores = score_latest(in_service(load_readings(spark, data_dir)), models)
-    return accuracy.rank_versions(scores, load_table(spark, data_dir, "rul_sidecar"), list(newest.values()))
+    error = F.col("predicted_rul") - F.col("actual_rul")
+    errors = (
+        score_windows(clean(telemetry.where(F.col("split") == "test")), models, sidecar)
+        .where(F.col("actual_rul").isNotNull())
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_distinct("unit_nr").alias("engines"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(smooth_l1(error)).alias("loss"),
+        )
+    )
+    return run_tags.join(errors, "dataset")
+
+
+def checkpoint_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the labelled fleet with every valid model version, to see whether the current one is the best."""
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+
+    models = serving_models(checkpoints, all_versions=True)
+    scores = score_latest(clean(telemetry.where(F.col("split") == "test")), models)
+    error = F.col("predicted_rul") - F.least("rul", F.lit(RUL_CAP))
+    best_first = Window.partitionBy("dataset").orderBy(F.round("mae", 6), F.desc("file_path"))
+    return (
+        scores.join(sidecar.where(F.col("rul").isNotNull()), SERVICE_ENGINE)
+        .groupBy("file_path", "dataset")
+        .agg(
+            F.count("*").alias("engines"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.sum(asymmetric_penalty(error)).alias("score"),
+        )
+        .join(F.broadcast(models.select("file_path", "is_current")), "file_path")
+        .withColumn("mae_rank", F.row_number().over(best_first))
+    )

@@ -1,63 +1,105 @@
-"""Jobs on the maintenance system: its work orders and its spares inventory."""
+"""Jobs on the maintenance system: its work orders, its spares inventory, and what it shows and exports.
 
+The stored order table and inventory grow version by version (see `wearline.sources.storage`), so a
+change is there whole or not at all, and every job here can be repeated safely.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.risk import ALERT_THRESHOLD, risk_band
-from wearline.operators import inventory, work_orders
-from wearline.operators.readings import in_service
-from wearline.operators.scoring import score_latest
-from wearline.plans.fleet import proposed_work_orders
-from wearline.plans.inputs import DEFAULT_RUN_TIME, load_readings, serving_models
-from wearline.scaling.bounded import local_table
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.store import KeyedTable, Table
-from wearline.sources.tables import load_table
+from wearline.operators.histories import clean
+from wearline.operators.scoring import score_latest, serving_models
+from wearline.operators.skew import number_rows, salted_join
+from wearline.plans.fleet import assess, decide, draft_orders, gauge_percent, proposed_work_orders, risk_band
+from wearline.schema import ALERT_THRESHOLD, CYCLE, DEFAULT_RUN_TIME, SENSORS, SERVICE_ENGINE, SETTINGS
+from wearline.sources.storage import (
+    compact_versions,
+    ensure_checkpoint_dir,
+    finished_versions,
+    new_scratch_dir,
+    next_version,
+)
+
+ORDER_DETAILS = ["engine_id", "priority", "description", "status", "created_at", "failure_mode_id"]
+REQUIRED_ARGUMENTS = ["engine_id", "priority", "description"]
+# A stored order remembers the call that asked for it, and a stored part the load that set it.
+ORDERS_SCHEMA = (
+    "id bigint, engine_id bigint, priority string, description string, status string, created_at string, "
+    "failure_mode_id string, call_id bigint"
+)
+STOCK_SCHEMA = "part_id string, part_name string, quantity int, min_stock int, load_id bigint"
+
+REQUIRED_IN_LOAD = ["part_id", "part_name", "quantity"]
+DEFAULT_MIN_STOCK = 10
+# Failure modes that mention the high pressure compressor need this spare.
+COMPRESSOR_MARK = "HPC"
+COMPRESSOR_BLADE = "HPC-BLADE-001"
 
 
-class OrderBook:
-    """The stored table `work_orders`, created from `existing` if absent, and the quarantine `rejected_calls`."""
+# Work orders
 
-    def __init__(self, folder: str, existing: DataFrame):
-        self.orders = Table(existing.sparkSession, f"{folder}/work_orders")
-        self.rejected_calls = KeyedTable(existing.sparkSession, f"{folder}/rejected_calls", ["call_id"])
-        if not self.orders.exists:
-            self.orders.replace(work_orders.as_stored(existing))
 
-    def take_calls(self, tool_calls: DataFrame) -> None:
-        """Append an order for each valid create call that has none yet."""
-        self.rejected_calls.merge(work_orders.rejected_calls(tool_calls))
-        self.orders.append(work_orders.orders_from_calls(tool_calls, self.orders.read()))
+def order_table(existing: DataFrame, table_dir: str) -> DataFrame:
+    """The stored orders, after creating their table from the `existing` ones if it is absent."""
+    spark = existing.sparkSession
+    if not finished_versions(spark, table_dir):
+        opening = existing.select("id", *ORDER_DETAILS, F.lit(None).cast("bigint").alias("call_id"))
+        opening.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    return spark.read.schema(ORDERS_SCHEMA).parquet(*finished_versions(spark, table_dir))
 
-    def take_proposals(self, proposals: DataFrame, run_time: datetime) -> DataFrame:
-        """Append an order for each proposal that has none yet, and return those orders."""
-        created = work_orders.orders_from_proposals(proposals, self.orders.read(), run_time)
-        self.orders.append(work_orders.as_stored(created))
-        return created
 
+def open_orders(drafts: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Give drafts the status 'OPEN' and, in the given order, consecutive ids after the highest stored one."""
+    highest_id = stored.agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(drafts.withColumn("status", F.lit("OPEN")), ["status"], order)
+    return numbered.withColumn("id", F.col("position") + highest_id)
 
-class Stockroom:
-    """The stored table `spare_stock`, created from `existing` if absent, and the quarantine `rejected_loads`."""
 
-    def __init__(self, folder: str, existing: DataFrame):
-        self.inventory = KeyedTable(existing.sparkSession, f"{folder}/spare_stock", ["part_id"], inventory.LOAD_ORDER)
-        self.rejected_loads = KeyedTable(existing.sparkSession, f"{folder}/rejected_loads", ["load_id"])
-        if not self.inventory.exists:
-            self.inventory.replace(inventory.opening_stock(existing).select("*", inventory.stock_status()))
+def take_order_calls(tool_calls: DataFrame, existing: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Append an order for each valid create call that has none yet, numbered in the order of the calls.
 
-    def take_loads(self, loads: DataFrame) -> None:
-        """Merge loads in one step. The highest load id of a part wins, whenever it arrives."""
-        self.rejected_loads.merge(inventory.invalid_loads(loads))
-        self.inventory.merge(inventory.latest_loads(loads).select("*", inventory.stock_status()))
+    Calls that lack a required argument are quarantined with the names of their `missing_values`.
+    """
+    spark = tool_calls.sparkSession
+    missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in REQUIRED_ARGUMENTS]))
+    calls = (
+        tool_calls.where(F.col("tool") == "create_work_order")
+        .select("call_id", "called_at", *REQUIRED_ARGUMENTS, "failure_mode_id")
+        .distinct()
+    )
+    known = spark.read.schema("call_id bigint").parquet(*finished_versions(spark, quarantine_dir))
+    rejected = calls.withColumn("missing_values", missing).where(F.size("missing_values") > 0)
+    rejected = rejected.join(known, "call_id", "left_anti")
+    rejected.write.parquet(f"{quarantine_dir}/version={next_version(spark, quarantine_dir)}")
+    compact_versions(spark, quarantine_dir)
+
+    # ISO time with six fraction digits or none. `date_format` would go through the session's time zone.
+    plain = F.replace(F.col("called_at").cast("string"), F.lit(" "), F.lit("T"))
+    created_at = F.when(plain.contains("."), F.rpad(plain, F.instr(plain, ".") + 6, "0")).otherwise(plain)
+    stored = order_table(existing, table_dir)
+    fresh = (
+        calls.dropna(subset=REQUIRED_ARGUMENTS)
+        .join(stored.where(F.col("call_id").isNotNull()), "call_id", "left_anti")
+        .withColumn("created_at", created_at)
+    )
+    orders = open_orders(fresh, ["call_id"], stored).select(*stored.columns)
+    orders.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    compact_versions(spark, table_dir)
 
 
 def create_work_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the requested work orders to the stored table under consecutive ids, and return the table."""
-    book = OrderBook(output_folder(spark, output_dir), load_table(spark, data_dir, "work_orders"))
-    book.take_calls(load_table(spark, data_dir, "tool_calls"))
-    return book.orders.read()
+    """Append the requested work orders to the stored table `work_orders` under consecutive ids, and return it.
+
+    Calls that lack a required argument go to `rejected_calls`.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    existing = spark.read.parquet(f"{data_dir}/work_orders.parquet")
+    take_order_calls(tool_calls, existing, f"{output_dir}/work_orders", f"{output_dir}/rejected_calls")
+    return order_table(existing, f"{output_dir}/work_orders")
 
 
 def dispatch_work_orders(
@@ -68,51 +110,223 @@ def dispatch_work_orders(
     threshold: float = ALERT_THRESHOLD,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the fleet's proposals into open orders, dated `run_time`, in the stored table; return the new ones."""
-    book = OrderBook(output_folder(spark, output_dir), load_table(spark, data_dir, "work_orders"))
-    proposals = proposed_work_orders(spark, data_dir, threshold, model_dir)
-    return book.take_proposals(proposals, run_time)
+    """Turn the fleet's proposals into open orders, dated `run_time`, in the stored table; return the new ones.
+
+    A proposal is skipped if an order with the same engine and description is stored, whatever its status.
+    """
+    ensure_checkpoint_dir(spark)
+    table_dir = f"{output_dir or new_scratch_dir(spark)}/work_orders"
+    stored = order_table(spark.read.parquet(f"{data_dir}/work_orders.parquet"), table_dir)
+
+    fresh = (
+        proposed_work_orders(spark, data_dir, threshold, model_dir)
+        .join(stored.select("engine_id", "description").distinct(), ["engine_id", "description"], "left_anti")
+        .withColumns({"created_at": F.lit(run_time.isoformat()), "call_id": F.lit(None).cast("bigint")})
+    )
+    orders = open_orders(fresh, ["dataset", "engine_id"], stored).checkpoint()
+    orders.select(*stored.columns).write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    compact_versions(spark, table_dir)
+    return orders.select("id", "dataset", *REQUIRED_ARGUMENTS, "failure_mode_id", "status", "created_at")
 
 
 def work_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the calls that ask for a work order by its id."""
-    return work_orders.answer_lookups(
-        load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "work_orders")
+    """Answer each call that asks for a work order by its id with that order, or with an `error`."""
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet").withColumn("work_order_id", F.col("id"))
+
+    calls = tool_calls.where(F.col("tool") == "get_work_order").select("call_id", "work_order_id").distinct()
+    return salted_join(calls, orders, ["work_order_id"], spread_by=["call_id"], how="left").select(
+        "call_id", "work_order_id", *ORDER_DETAILS, F.when(F.isnull("id"), "Work order not found").alias("error")
     )
 
 
+# Spares. Part ids compare exactly: case and blanks matter.
+
+
+def stock_status() -> Column:
+    """'ADEQUATE' if an inventory row's quantity reaches its minimum, else 'LOW'."""
+    adequate = F.col("quantity") >= F.coalesce("min_stock", F.lit(DEFAULT_MIN_STOCK))
+    return F.when(adequate, "ADEQUATE").otherwise("LOW")
+
+
+def latest_stock(rows: DataFrame) -> DataFrame:
+    """Per part, the row with the highest load id. A row that no load has set has a null id, which sorts first."""
+    newest = F.max_by(F.struct("part_name", "quantity", "min_stock", "load_id"), F.struct("load_id"))
+    return rows.groupBy("part_id").agg(newest.alias("row")).select("part_id", "row.*")
+
+
+def stock_table(existing: DataFrame, table_dir: str) -> DataFrame:
+    """The stored inventory, after creating its table from the `existing` rows if it is absent."""
+    spark = existing.sparkSession
+    if not finished_versions(spark, table_dir):
+        opening = existing.withColumn("load_id", F.lit(None).cast("bigint"))
+        opening.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    return latest_stock(spark.read.schema(STOCK_SCHEMA).parquet(*finished_versions(spark, table_dir)))
+
+
+def take_loads(loads: DataFrame, existing: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """Merge loads into the stored inventory in one step. A part's highest load id wins, whenever it arrives.
+
+    Loads that lack an id, a name or a quantity are quarantined with the names of their `missing_values`.
+    """
+    spark = loads.sparkSession
+    missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in REQUIRED_IN_LOAD]))
+    known = spark.read.schema("load_id bigint").parquet(*finished_versions(spark, quarantine_dir))
+    rejected = loads.withColumn("missing_values", missing).where(F.size("missing_values") > 0)
+    rejected = rejected.distinct().join(known, "load_id", "left_anti")
+    rejected.write.parquet(f"{quarantine_dir}/version={next_version(spark, quarantine_dir)}")
+    compact_versions(spark, quarantine_dir)
+
+    stored = stock_table(existing, table_dir)
+    valid = loads.dropna(subset=REQUIRED_IN_LOAD).fillna({"min_stock": DEFAULT_MIN_STOCK})
+    latest_stock(valid).to(stored.schema).write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    compact_versions(spark, table_dir, latest_stock)
+
+
 def spare_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert or replace rows of the stored inventory from the load feed, and return the inventory."""
-    stockroom = Stockroom(output_folder(spark, output_dir), load_table(spark, data_dir, "spare_stock"))
-    stockroom.take_loads(load_table(spark, data_dir, "spare_loads"))
-    return stockroom.inventory.read().drop("stock_status")
+    """Insert or replace rows of the stored inventory `spare_stock` from the load feed, and return it.
+
+    Invalid loads go to `rejected_loads`.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    existing = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+    loads = spark.read.parquet(f"{data_dir}/spare_loads.parquet")
+    take_loads(loads, existing, f"{output_dir}/spare_stock", f"{output_dir}/rejected_loads")
+    return stock_table(existing, f"{output_dir}/spare_stock")
 
 
 def spare_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the calls that check the stock of a spare."""
-    return inventory.answer_stock_checks(
-        load_table(spark, data_dir, "tool_calls"), load_table(spark, data_dir, "spare_stock")
+    """Answer each call that checks the stock of a spare. Pending loads do not count."""
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+
+    calls = tool_calls.where(F.col("tool") == "check_parts_inventory").select("call_id", "part_id").distinct()
+    parts = stock.fillna({"min_stock": DEFAULT_MIN_STOCK}).withColumn("stock_status", stock_status())
+    found = F.col("stock_status").isNotNull()
+    return salted_join(calls, parts, ["part_id"], spread_by=["call_id"], how="left").select(
+        "call_id",
+        "part_id",
+        found.alias("found"),
+        "part_name",
+        "quantity",
+        "min_stock",
+        (F.col("stock_status") == "ADEQUATE").alias("in_stock"),
+        "stock_status",
+        F.when(~found, "Part not found in inventory").alias("message"),
+    )
+
+
+def check_compressor_spares(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Keep the stored or proposed orders that concern the compressor and add the stock of its blades."""
+    blades = stock.where(F.col("part_id") == COMPRESSOR_BLADE)
+    return (
+        orders.where(F.col("failure_mode_id").rlike(f"(?i){COMPRESSOR_MARK}"))
+        .withColumn("blades", blades.select(F.struct("quantity", stock_status().alias("status"))).scalar())
+        .select(
+            *orders.columns,
+            F.lit(COMPRESSOR_BLADE).alias("part_id"),
+            "blades.quantity",
+            F.coalesce("blades.status", F.lit("NOT_FOUND")).alias("stock_status"),
+        )
     )
 
 
 def order_spare_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stock of compressor blades for every order that concerns the high pressure compressor."""
-    orders = load_table(spark, data_dir, "work_orders").select("id", "engine_id", "failure_mode_id")
-    return inventory.check_compressor_spares(orders, load_table(spark, data_dir, "spare_stock"))
+    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet")
+    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+    return check_compressor_spares(orders.select("id", "engine_id", "failure_mode_id"), stock)
+
+
+# What planners and outside systems get to see
 
 
 def maintenance_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write each engine's prediction and open orders to `export`, as CSV by dataset, for outside systems."""
-    models = serving_models(spark, data_dir, model_dir)
-    tags = local_table(spark, [(model.dataset, model.run_tag) for model in models], "dataset string, run_tag string")
-    engines = (
-        score_latest(in_service(load_readings(spark, data_dir)), models)
-        .join(F.broadcast(tags), "dataset")
-        .withColumn("risk_band", risk_band(F.col("predicted_rul")))
-        .selectExpr("dataset", "unit_nr AS engine_id", "latest_cycle", "predicted_rul", "risk_band", "run_tag")
+    """Write each engine's prediction and open orders to `export`, as CSV by dataset, for outside systems.
+
+    Orders name a unit but no dataset, so they count for that unit number in every dataset.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet")
+
+    scores = score_latest(clean(telemetry.where(F.col("split") == "test")), serving_models(checkpoints))
+    still_open = (
+        orders.where(F.col("status") == "OPEN")
+        .groupBy("engine_id")
+        .agg(F.count("*").alias("open_orders"), F.max("id").alias("latest_open_order"))
+    )
+    export = (
+        scores.withColumnRenamed("unit_nr", "engine_id")
+        .join(still_open, "engine_id", "left")
+        .select(
+            "dataset",
+            "engine_id",
+            "latest_cycle",
+            "predicted_rul",
+            risk_band(F.col("predicted_rul")).alias("risk_band"),
+            "run_tag",
+            F.coalesce("open_orders", F.lit(0)).alias("open_orders"),
+            "latest_open_order",
+        )
+        .checkpoint()
     )
-    export = materialize(work_orders.with_open_orders(engines, load_table(spark, data_dir, "work_orders")))
-    Table(spark, f"{output_folder(spark, output_dir)}/export", "csv", ["dataset"]).replace(export)
+    export.write.mode("overwrite").partitionBy("dataset").csv(f"{output_dir}/export", header=True, escape='"')
     return export
+
+
+def engine_dashboard(
+    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
+) -> DataFrame:
+    """Gather all that a dashboard shows about an engine into one row, so that picking one is just a filter.
+
+    That is its latest sensors, gauge, decision, manuals, proposed order, the stock of blades if that
+    order needs them, and the key figures of its fleet.
+    """
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+
+    decided = decide(assess(telemetry, serving_models(checkpoints), threshold), manuals, threshold).checkpoint()
+    latest = (
+        clean(telemetry.where(F.col("split") == "test"))
+        .groupBy(*SERVICE_ENGINE)
+        .agg(F.slice(F.max_by("channels", CYCLE), len(SETTINGS) + 1, len(SENSORS)).alias("latest_sensors"))
+    )
+    proposals = draft_orders(decided).select(
+        "dataset", F.col("engine_id").alias("unit_nr"), "failure_mode_id", F.col("description").alias("proposed_order")
+    )
+    blades = check_compressor_spares(proposals, stock).select(*SERVICE_ENGINE, "stock_status")
+
+    # There is one row of key figures per serving model, and those have been counted.
+    rul = F.col("predicted_rul")
+    key_figures = decided.groupBy("dataset").agg(
+        F.count("*").alias("fleet_engines"),
+        F.count_if(rul < threshold).alias("fleet_high_risk"),
+        F.avg(rul).alias("fleet_mean_rul"),
+    )
+    return (
+        decided.join(latest, SERVICE_ENGINE)
+        .join(proposals, SERVICE_ENGINE, "left")
+        .join(blades, SERVICE_ENGINE, "left")
+        .select(
+            *SERVICE_ENGINE,
+            "latest_cycle",
+            "operating_regime",
+            "latest_sensors",
+            "predicted_rul",
+            risk_band(rul, threshold).alias("risk_band"),
+            gauge_percent(rul).alias("gauge_percent"),
+            "decision",
+            "manuals",
+            "priority",
+            "proposed_order",
+            F.col("stock_status").alias("blade_stock"),
+        )
+        .join(F.broadcast(key_figures), "dataset")
+    )

@@ -1,32 +1,111 @@
-"""Reports on the retraining jobs and their schedules. Late points count at the time they were measured."""
+"""Reports on the retraining jobs and their daily schedules.
 
-from pyspark.sql import DataFrame, SparkSession
+Late points count at the time they were measured. Timestamps are UTC without a zone, so no result
+depends on the session's time zone. Windows by job run over one row per calendar day, after the
+points have been aggregated, so a busy job costs them nothing.
+"""
 
-from wearline.operators import monitoring
-from wearline.sources.tables import load_table
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+ATTEMPT_BUCKET = "300 seconds"
+TRIGGER_BUCKET = "60 seconds"
+MILLISECONDS_PER_DAY = 86_400_000
 
-def monitor_execution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count retraining attempts by outcome in five-minute buckets."""
-    return monitoring.execution_counts(monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points")))
 
+def finished_attempts(points: DataFrame) -> DataFrame:
+    """The points, of a table or a stream, that count finished attempts; each once, as a repeat is an identical row."""
+    return points.where(
+        (F.col("resource_type") == "run_job")
+        & (F.col("metric_type") == "completed_task_attempt_count")
+        & F.col("point_value").isNotNull()
+    ).distinct()
 
-def monitor_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of retraining attempts that succeeded in each five-minute bucket."""
-    health = monitoring.job_health(monitoring.finished_attempts(load_table(spark, data_dir, "monitor_points")))
-    return health.select("bucket_start", "attempts", "succeeded", "success_percent")
 
+def schedule_triggers(points: DataFrame) -> DataFrame:
+    """The points whose value is the time of a schedule's last trigger, in milliseconds since 1970."""
+    return points.where(
+        (F.col("resource_type") == "cloud_scheduler_job")
+        & (F.col("metric_type") == "last_job_run_time")
+        & F.col("point_value").isNotNull()
+    )
 
-def monitor_scheduler_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track, minute by minute, when each schedule last triggered its job."""
-    return monitoring.last_triggers(load_table(spark, data_dir, "monitor_points"))
+
+def monitor_execution_counts(spark: SparkSession, data_dir: str, bucket: str = ATTEMPT_BUCKET) -> DataFrame:
+    """Count retraining attempts of all jobs by outcome in five-minute buckets. A null status is 'unknown'."""
+    attempts = finished_attempts(spark.read.parquet(f"{data_dir}/monitor_points.parquet"))
+    return (
+        attempts.fillna({"status": "unknown"})
+        .groupBy(F.window("ts", bucket)["start"].alias("bucket_start"), "status")
+        .agg(F.sum("point_value").alias("executions"))
+    )
+
+
+def monitor_success_rate(spark: SparkSession, data_dir: str, bucket: str = ATTEMPT_BUCKET) -> DataFrame:
+    """Give the share of retraining attempts that succeeded in each five-minute bucket; null without attempts."""
+    attempts = finished_attempts(spark.read.parquet(f"{data_dir}/monitor_points.parquet"))
+    succeeded = F.when(F.col("status") == "succeeded", F.col("point_value")).otherwise(0)
+    return (
+        attempts.groupBy(F.window("ts", bucket)["start"].alias("bucket_start"))
+        .agg(F.sum("point_value").alias("attempts"), F.sum(succeeded).alias("succeeded"))
+        .withColumn("success_percent", F.try_divide(100.0 * F.col("succeeded"), "attempts"))
+    )
+
+
+def monitor_scheduler_last_run(spark: SparkSession, data_dir: str, bucket: str = TRIGGER_BUCKET) -> DataFrame:
+    """Track, minute by minute, when each schedule last triggered its job: the greatest time reported."""
+    triggers = schedule_triggers(spark.read.parquet(f"{data_dir}/monitor_points.parquet"))
+    by_minute = triggers.groupBy("job_name", F.window("ts", bucket)["start"].alias("bucket_start"))
+    return by_minute.agg(F.max("point_value").alias("last_run_ms"))
 
 
 def retrain_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a job failed, whether it recovered, and how long it has been down."""
-    return monitoring.failure_days(load_table(spark, data_dir, "monitor_points"))
+    """List the days on which a job failed, whether it also succeeded, and for how many days in a row it has not."""
+    attempts = finished_attempts(spark.read.parquet(f"{data_dir}/monitor_points.parquet"))
+    failure_days = (
+        attempts.groupBy("job_name", F.col("ts").cast("date").alias("run_day"))
+        .agg(
+            F.sum(F.when(F.col("status") == "failed", F.col("point_value")).otherwise(0)).alias("failed"),
+            F.sum(F.when(F.col("status") == "succeeded", F.col("point_value")).otherwise(0)).alias("succeeded"),
+        )
+        .where(F.col("failed") > 0)
+        .withColumn("recovered", F.col("succeeded") > 0)
+    )
+
+    by_day = Window.partitionBy("job_name").orderBy("run_day")
+    continues_outage = (F.date_diff("run_day", F.lag("run_day").over(by_day)) == 1) & ~F.lag("recovered").over(by_day)
+    days_in_outage = F.date_diff("run_day", F.max("outage_start").over(by_day)) + 1
+    return (
+        failure_days.withColumn("outage_start", F.when(continues_outage, None).otherwise(F.col("run_day")))
+        .withColumn("days_down", F.when(F.col("recovered"), 0).otherwise(days_in_outage))
+        .drop("outage_start")
+    )
 
 
 def missed_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which a daily schedule did not trigger its job."""
-    return monitoring.missed_days(load_table(spark, data_dir, "monitor_points"))
+    """Find the stretches of days on which a daily schedule did not trigger its job.
+
+    A schedule is watched from its first run up to the horizon, the newest measurement of any schedule.
+    """
+    triggers = schedule_triggers(spark.read.parquet(f"{data_dir}/monitor_points.parquet"))
+    horizon = triggers.select(F.unix_date(F.max("ts").cast("date"))).scalar()
+    run_days = (
+        triggers.where(F.col("point_value") >= 0)
+        .select("job_name", F.floor(F.col("point_value") / MILLISECONDS_PER_DAY).alias("run_day"))
+        .distinct()
+        .withColumn("horizon", horizon)
+        .where(F.col("run_day") <= F.col("horizon"))
+    )
+
+    next_run = F.lead("run_day").over(Window.partitionBy("job_name").orderBy("run_day"))
+    return (
+        run_days.withColumn("last_idle_day", F.coalesce(next_run - 1, "horizon"))
+        .where(F.col("last_idle_day") > F.col("run_day"))
+        .select(
+            "job_name",
+            F.date_from_unix_date((F.col("run_day") + 1).cast("int")).alias("first_missed"),
+            F.date_from_unix_date(F.col("last_idle_day").cast("int")).alias("last_missed"),
+            (F.col("last_idle_day") - F.col("run_day")).cast("int").alias("missed_days"),
+            (F.col("last_idle_day") == F.col("horizon")).alias("ongoing"),
+        )
+    )

@@ -1,113 +1,319 @@
 """Jobs that profile, clean, label and split the received telemetry."""
 
+import functools
+import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wearline.operators import profiles
-from wearline.operators.histories import block_of_reading, join_block_facts, readings_of
-from wearline.operators.holdout import blocks_with_roles
-from wearline.operators.labels import label_readings
-from wearline.operators.readings import clean, complete_rows, incomplete_rows, select_engines
-from wearline.plans.inputs import load_readings
-from wearline.plans.reporting import log_table
-from wearline.scaling.versions import keep_newest
-from wearline.schema import ENGINE, READING, SEED
-from wearline.sources.processed import read_processed, write_processed
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.store import KeyedTable, Table
-from wearline.sources.tables import load_table
+from wearline.operators.histories import (
+    BLOCK_BITS,
+    assign_roles,
+    clean,
+    history_blocks,
+    incomplete_rows,
+    is_complete,
+    label_readings,
+)
+from wearline.operators.skew import number_rows, salted_join
+from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, SEED, SETTINGS
+from wearline.sources.storage import (
+    checked_csv_headers,
+    compact_versions,
+    ensure_checkpoint_dir,
+    find_csv_sets,
+    finished_versions,
+    new_scratch_dir,
+    next_version,
+)
+
+logger = logging.getLogger(__name__)
+
+FLEET = ["dataset", "split"]
+# The profile logs so many rows and conditions per dataset, and never more than so many lines.
+SHOWN_ROWS, SHOWN_CONDITIONS, MAX_LOGGED_LINES = 3, 10, 200
+# 2^15 registers give distinct counts a standard error of about 0.6%.
+SKETCH_BITS = 15
+
+# The 28 columns of a processed CSV file, and the name of a set that is a single file.
+PROCESSED_TYPES = {
+    "unit_nr": "bigint",
+    CYCLE: "bigint",
+    **dict.fromkeys(CHANNELS, "double"),
+    "RUL": "bigint",
+    "RUL_capped": "bigint",
+}
+PROCESSED_FILE = r"(?P<split>[^_]+)_(?P<dataset>.+)_processed\.csv"
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each dataset and split before training, and log a few of its rows and conditions."""
-    telemetry = load_table(spark, data_dir, "telemetry")
-    conditions = profiles.distinct_conditions(telemetry, ["dataset"])
-    log_table("First rows", profiles.first_rows(telemetry, 3))
-    log_table("Operating conditions", profiles.first_per_dataset(conditions, 10, conditions.columns))
-    return profiles.fleet_profile(telemetry)
+    """Profile each dataset and split before training, and log a few of its rows and conditions.
+
+    All rows count as received, repeats and incomplete ones included. Null and NaN are both missing.
+    """
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    settings = [name for name in telemetry.columns if "setting" in name.lower() or "op" in name.lower()]
+    sensors = [name for name in telemetry.columns if name.startswith("sensor_")]
+    floating = [name for name, data_type in telemetry.dtypes if data_type in ("double", "float")]
+    without_nan = telemetry.withColumns({name: F.nanvl(name, F.lit(None)) for name in floating})
+
+    # The lowest ids are found first, so that no wide rows are sorted just to show three of them.
+    lowest_ids = (
+        telemetry.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("reading_id")))
+        .where(F.col("rank") <= SHOWN_ROWS)
+        .select("reading_id")
+        .take(MAX_LOGGED_LINES)
+    )
+    first_rows = telemetry.where(F.col("reading_id").isin([row.reading_id for row in lowest_ids])).distinct()
+    logger.info("First rows\n%s", first_rows.toPandas().sort_values("dataset").to_string(index=False))
+    first_conditions = (
+        without_nan.select("dataset", *settings)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("dataset", *settings)))
+        .where(F.col("rank") <= SHOWN_CONDITIONS)
+        .orderBy("dataset", "rank")
+        .limit(MAX_LOGGED_LINES)
+    )
+    logger.info("Operating conditions\n%s", first_conditions.toPandas().to_string(index=False))
+
+    missing_cells = sum(F.isnull(name).cast("int") for name in telemetry.columns)
+    sizes = without_nan.groupBy(*FLEET).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("unit_nr").alias("engines"),
+        F.sum(missing_cells).alias("missing_values"),
+    )
+    conditions = without_nan.select(*FLEET, *settings).distinct().groupBy(*FLEET).count()
+    return sizes.join(conditions, FLEET).select(
+        *FLEET,
+        "row_count",
+        "engines",
+        F.lit(settings).alias("setting_columns"),
+        F.lit(len(sensors)).alias("sensor_columns"),
+        F.col("count").alias("distinct_conditions"),
+        "missing_values",
+    )
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and infinite values per column, to find dead or flaky sensors."""
-    return profiles.missing_cells(load_table(spark, data_dir, "telemetry"))
+    """Count null, NaN and infinite values per column, to find dead or flaky sensors.
+
+    Complete rows, the great majority, are only counted; the others are taken apart cell by cell.
+    """
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    columns = ["unit_nr", CYCLE, *CHANNELS]
+    faults = (
+        telemetry.where(~is_complete())
+        .select(*FLEET, F.posexplode(F.array(*columns)).alias("index", "value"))
+        .groupBy(*FLEET, "index")
+        .agg(
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_if(F.isnan("value")).alias("nan_count"),
+            F.count_if(F.abs("value") == math.inf).alias("infinite_count"),
+        )
+    )
+    counts = ["null_count", "nan_count", "infinite_count"]
+    missing_share = (F.col("null_count") + F.col("nan_count")) / F.col("row_count")
+    return (
+        telemetry.groupBy(*FLEET)
+        .agg(F.count("*").alias("row_count"))
+        .select("*", F.posexplode(F.lit(columns)).alias("index", "column_name"))
+        .join(faults, [*FLEET, "index"], "left")
+        .fillna(0, counts)
+        .select(*FLEET, "column_name", "row_count", *counts, missing_share.alias("missing_share"))
+    )
 
 
 def approx_operating_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each dataset's distinct operating conditions and engines, cheaply at any size."""
-    return profiles.estimated_conditions(load_table(spark, data_dir, "telemetry"))
+    """Estimate each dataset's distinct operating conditions and engines, cheaply at any size.
+
+    HyperLogLog sketches need one pass, and only the sketches are shuffled.
+    """
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    # Adding 0 turns -0 into 0, so that equal numbers hash alike.
+    condition = F.xxhash64(*[F.col(name) + 0.0 for name in SETTINGS])
+    return (
+        telemetry.dropna(subset=SETTINGS)
+        .where(F.greatest(*[F.abs(name) for name in SETTINGS]) < math.inf)
+        .groupBy(*FLEET)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(condition, SKETCH_BITS)).alias("conditions"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("unit_nr", SKETCH_BITS)).alias("engines"),
+        )
+    )
 
 
 def list_engines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the engines of each dataset and split in order, with how complete their histories are."""
-    return profiles.engine_list(load_table(spark, data_dir, "telemetry"))
+    """List every engine that has sent anything, in order, with the extent and gaps of its clean history."""
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    engines = (
+        telemetry.where(F.col("unit_nr").isNotNull())
+        .select(*ENGINE, F.when(is_complete(), F.col(CYCLE)).alias("cycle"))
+        .groupBy(*ENGINE)
+        .agg(
+            F.count_distinct("cycle").alias("readings"),
+            F.min("cycle").alias("first_cycle"),
+            F.max("cycle").alias("latest_cycle"),
+        )
+    )
+    return number_rows(engines, FLEET, ["unit_nr"]).select(
+        *ENGINE,
+        F.col("position").alias("list_position"),
+        "readings",
+        "first_cycle",
+        "latest_cycle",
+        (F.col("latest_cycle") - F.col("first_cycle") + 1 - F.col("readings")).alias("missing_cycles"),
+    )
 
 
 def engine_history(spark: SparkSession, data_dir: str, dataset: str, units: Sequence[int]) -> DataFrame:
-    """Fetch the clean readings of a few engines of one dataset, in cycle order."""
-    return select_engines(load_readings(spark, data_dir), dataset, units).orderBy(*READING)
+    """Fetch the clean readings of a few engines of one dataset, named in any case, in cycle order."""
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    asked_for = telemetry.where((F.col("dataset") == dataset.upper()) & F.col("unit_nr").isin(list(units)))
+    return clean(asked_for).orderBy(*READING)
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one complete reading per engine and cycle. Incomplete rows are written to `quarantine`."""
-    telemetry = load_table(spark, data_dir, "telemetry")
-    Table(spark, f"{output_folder(spark, output_dir)}/quarantine").replace(incomplete_rows(telemetry))
-    return clean(telemetry)
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    readings = clean(telemetry)
+    incomplete_rows(telemetry).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    return readings
 
 
 def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with its remaining useful life, plain and capped."""
-    labelled = label_readings(load_readings(spark, data_dir), load_table(spark, data_dir, "rul_sidecar"))
-    return labelled.select(*READING, "rul", "rul_capped")
-
-
-def processed_csv_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, datasets: Sequence[str] | None = None
-) -> DataFrame:
-    """Store the labelled readings as CSV sets under `processed`, and load all sets back as one table."""
-    path = f"{output_folder(spark, output_dir)}/processed"
-    write_processed(
-        label_readings(load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar")), path
-    )
-    return read_processed(spark, path)
+    readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    return label_readings(readings, history_blocks(readings), sidecar).select(*READING, "rul", "rul_capped")
 
 
 def engine_holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Give every engine its role, holding out a fifth of the train engines, and write `readings` by role."""
-    readings = load_readings(spark, data_dir)
-    blocks = materialize(blocks_with_roles(readings, seed=seed))
-    by_role = Table(spark, f"{output_folder(spark, output_dir)}/readings", partition_by=["role"])
-    by_role.replace(
-        join_block_facts(readings.select("*", block_of_reading()), blocks).select(*readings.columns, "role")
+    output_dir = output_dir or new_scratch_dir(spark)
+    readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
+
+    blocks = assign_roles(history_blocks(readings), seed=seed).checkpoint()
+    by_role = (
+        readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
+        .join(blocks.hint("shuffle_hash"), [*ENGINE, "block"])
+        .select(*readings.columns, "role")
     )
+    by_role.write.mode("overwrite").partitionBy("role").parquet(f"{output_dir}/readings")
     return blocks.select(*ENGINE, "role", "readings").distinct()
 
 
-def labelled_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `merge_labelled_batch` maintains."""
-    return KeyedTable(spark, path, READING)
+def read_processed(spark: SparkSession, processed_dir: str, sets: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Read the processed CSV sets of the given datasets and splits, by default all, as labelled readings.
+
+    Requested sets that are missing, and files that lack required columns, are named in an error.
+    """
+    stored = find_csv_sets(spark, processed_dir, FLEET, PROCESSED_FILE)
+    wanted = list(stored if sets is None else sets)
+    missing = sorted("/".join(pair) for pair in wanted if pair not in stored)
+    if missing:
+        raise FileNotFoundError(f"processed sets missing from {processed_dir}: {', '.join(missing)}")
+    headers = checked_csv_headers(spark, [stored[pair] for pair in wanted], list(PROCESSED_TYPES))
+
+    parts = []
+    for dataset, split in wanted:
+        path = stored[dataset, split]
+        names = headers.get(path, PROCESSED_TYPES)
+        schema = ", ".join(f"`{name}` {PROCESSED_TYPES.get(name, 'string')}" for name in names)
+        rows = spark.read.csv(path, schema, header=True, mode="FAILFAST", escape='"')
+        parts.append(rows.select(F.lit(dataset).alias("dataset"), F.lit(split).alias("split"), *PROCESSED_TYPES))
+    if not parts:
+        declared = ", ".join(f"{name} {data_type}" for name, data_type in PROCESSED_TYPES.items())
+        parts.append(spark.createDataFrame([], f"dataset string, split string, {declared}"))
+    return functools.reduce(DataFrame.unionByName, parts).select(
+        *READING,
+        F.array(*CHANNELS).alias("channels"),
+        F.col("RUL").alias("rul"),
+        F.col("RUL_capped").alias("rul_capped"),
+    )
+
+
+def processed_csv_reload(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, datasets: Sequence[str] | None = None
+) -> DataFrame:
+    """Store the labelled readings as CSV sets under `processed`, and load all sets back as one table.
+
+    There is one set per dataset and split. Only the sets that are written anew are replaced.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    if datasets:
+        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
+
+    readings = clean(telemetry)
+    processed = label_readings(readings, history_blocks(readings), sidecar).select(
+        *READING,
+        *[F.col("channels")[index].alias(name) for index, name in enumerate(CHANNELS)],
+        F.col("rul").alias("RUL"),
+        F.col("rul_capped").alias("RUL_capped"),
+    )
+    (
+        processed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*FLEET)
+        .csv(f"{output_dir}/processed", header=True)
+    )
+    return read_processed(spark, f"{output_dir}/processed")
+
+
+def latest_revisions(labelled: DataFrame) -> DataFrame:
+    """The current rows among the versions of the labelled table: per reading, the one written last."""
+    values = ["reading_id", "channels", "rul", "rul_capped", "revision"]
+    newest = labelled.groupBy(*reversed(READING)).agg(*[F.max_by(name, "revision").alias(name) for name in values])
+    return newest.select(*READING, *values)
 
 
-def merge_labelled_batch(table: KeyedTable, telemetry_batch: DataFrame, sidecar: DataFrame) -> None:
-    """Bring a stored table of labelled readings up to date with a batch of telemetry.
+def merge_labelled_batch(batch: DataFrame, sidecar: DataFrame, table_dir: str) -> DataFrame:
+    """Bring a stored table of labelled readings up to date with a batch of telemetry, and return its content.
 
+    A higher reading id replaces a stored row, and a new last cycle relabels the engine's earlier rows.
     Only the engines in the batch are looked at, and only rows whose reading or label changes are
     written. Batches may come in any order or twice; a stop leaves the table as it was.
     """
-    arrived = complete_rows(telemetry_batch).drop("received_at")
-    versions = arrived.selectExpr("*", "CAST(NULL AS string) AS commit", "CAST(NULL AS bigint) AS stored_rul")
-    if table.exists:
-        stored = readings_of(table.versions(), materialize(telemetry_batch.select(*ENGINE).distinct()))
-        versions = versions.unionByName(stored.selectExpr(*arrived.columns, "commit", "rul AS stored_rul"))
-    current = materialize(keep_newest(versions, READING, "struct(reading_id, commit)"))
-    changed = label_readings(current, sidecar).where("commit IS NULL OR NOT rul <=> stored_rul")
-    table.merge(changed.select(*arrived.columns, "rul", "rul_capped"))
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    versions, revision = finished_versions(spark, table_dir), next_version(spark, table_dir)
+
+    candidates = batch.where(is_complete()).select(
+        *READING,
+        "reading_id",
+        F.array(*CHANNELS).alias("channels"),
+        F.lit(None).cast("bigint").alias("stored_rul"),
+        F.lit(None).cast("int").alias("revision"),
+    )
+    if versions:
+        stored = spark.read.parquet(*versions).withColumnRenamed("rul", "stored_rul").drop("rul_capped")
+        touched = salted_join(stored, batch.select(*ENGINE).distinct(), ENGINE, spread_by=[CYCLE], how="left_semi")
+        candidates = candidates.unionByName(touched)
+
+    # Under equal ids a stored row beats its repeat, whose null revision sorts first.
+    newest = F.max_by(F.struct("reading_id", "channels", "stored_rul", "revision"), F.struct("reading_id", "revision"))
+    readings = candidates.groupBy(*reversed(READING)).agg(newest.alias("row")).select(*READING, "row.*").checkpoint()
+    changed = (
+        label_readings(readings, history_blocks(readings), sidecar)
+        .where(F.col("revision").isNull() | ~F.col("rul").eqNullSafe(F.col("stored_rul")))
+        .select(*READING, "reading_id", "channels", "rul", "rul_capped", F.lit(revision).alias("revision"))
+    )
+    changed.write.parquet(f"{table_dir}/version={revision}")
+    compact_versions(spark, table_dir, latest_revisions)
+
+    labelled = spark.read.schema(changed.schema).parquet(*finished_versions(spark, table_dir))
+    return latest_revisions(labelled).drop("revision")
 
 
 def update_labels(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Merge the telemetry in `data_dir`, as one batch, into the table `labelled` and return that table."""
-    table = labelled_table(spark, f"{output_dir}/labelled")
-    merge_labelled_batch(table, load_table(spark, data_dir, "telemetry"), load_table(spark, data_dir, "rul_sidecar"))
-    return table.read()
+    batch = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    return merge_labelled_batch(batch, sidecar, f"{output_dir}/labelled")

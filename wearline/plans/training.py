@@ -1,30 +1,38 @@
-"""Jobs that train remaining-life models. Each writes `models` and a `run_log` to its output folder."""
+"""Jobs that train remaining-life models, one per dataset.
 
+Training is data-parallel. Spark cuts the windows and deals them into shards of bounded size by a hash,
+so a long history is spread like any other. An epoch is one Spark job for all datasets: every shard
+improves the current parameters by local gradient steps, and the outcomes are averaged (local SGD).
+Only parameters and error sums leave the executors. Shards depend on a dataset's own training windows
+alone, so neither the cluster's size nor other data changes a model.
+
+A job publishes its models under `models` in its output folder, from where `model_dir` serves them,
+and appends to `run_log.parquet` there, which the experiment reports read.
+"""
+
+import functools
+import itertools
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.models import registry
-from wearline.models.neural import NeuralModel, TrainingSettings
-from wearline.models.robust_linear import fit_robust_linear
-from wearline.models.run_log import record_runs
-from wearline.models.training import fit_training_statistics, train_models, with_roles_and_labels
-from wearline.operators import accuracy
-from wearline.operators.histories import cut_segments
-from wearline.operators.labels import cap_rul, label_segments
-from wearline.operators.readings import in_service, run_to_failure
-from wearline.operators.scoring import score_intervals, score_windows, window_counts
-from wearline.operators.windows import rolling_features
-from wearline.plans.inputs import DEFAULT_RUN_TIME, load_readings, serving_statistics
-from wearline.scaling.bounded import collect_at_most, local_table
-from wearline.schema import CHANNELS, CONTEXT_LENGTH, SERVICE_ENGINE
-from wearline.sources.processed import processed_sets, read_processed, write_processed
-from wearline.sources.scratch import materialize, output_folder
-from wearline.sources.tables import load_table
+from wearline.functions.numeric import rows_by_value, smooth_l1, to_tensor
+from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
+from wearline.operators.networks import WEIGHT_DECAY, TrainingSettings, error_totals, train_on_shard
+from wearline.operators.scoring import score_latest, score_windows, serving_models, with_features
+from wearline.operators.skew import sum_arrays
+from wearline.plans.regimes import fit_statistics
+from wearline.plans.telemetry import PROCESSED_FILE, read_processed
+from wearline.schema import CHANNELS, CONTEXT_LENGTH, DEFAULT_RUN_TIME, ENGINE, READING, RUL_CAP, SERVICE_ENGINE
+from wearline.sources.storage import ensure_checkpoint_dir, find_csv_sets, list_paths, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
@@ -33,46 +41,44 @@ DEFAULT_SETTINGS = TrainingSettings()
 TRANSFORMER_SETTINGS = TrainingSettings(architecture="patch_transformer", epochs=4)
 INTERVAL_QUANTILES = (0.1, 0.5, 0.9)
 CONTEXT_CHOICES = (36, 56)
-
-_TEST_METRICS = ("test_loss", "test_mae", "test_rmse")
-_SUMMARY = (
-    "dataset string, run_tag string, model_path string, fit_windows bigint, test_windows bigint, "
-    "best_epoch int, best_val_mae double, test_loss double, test_mae double, test_rmse double"
-)
-
-
-def _labelled(
-    spark: SparkSession, data_dir: str, datasets: Sequence[str] | None, settings: TrainingSettings
-) -> DataFrame:
-    return with_roles_and_labels(
-        load_readings(spark, data_dir, datasets), load_table(spark, data_dir, "rul_sidecar"), settings
-    )
-
-
-def _train_and_publish(
-    labelled: DataFrame, storage_dir: str, settings: TrainingSettings, run_tag: str
-) -> list[NeuralModel]:
-    """Train and publish, and return the models as reloaded, so that tests measure what was stored."""
-    spark = labelled.sparkSession
-    logger.info("Run %s trains with %s", run_tag, settings)
-    models = train_models(labelled, fit_training_statistics(labelled, settings.seed), settings, run_tag)
-    for model in models:
-        registry.publish(spark, storage_dir, model)
-    return [registry.load(spark, storage_dir, model.file_path) for model in models]
-
-
-def _test_metrics(predictions: DataFrame, models: Sequence[NeuralModel]) -> dict[str, dict[str, float]]:
-    rows = collect_at_most(accuracy.evaluation(accuracy.with_error(predictions)), len(models), "datasets")
-    metrics = {
-        row.dataset: {"test_windows": row.samples, "test_loss": row.loss, "test_mae": row.mae, "test_rmse": row.rmse}
-        for row in rows
+PARTITION_BYTES = 128 << 20
+
+# Run tags are UTC times and sort by time. A run's id is the digits of its tag and three more for the trial.
+RUN_TAG_FORMAT = "%Y%m%d_%H%M%S"
+TRIALS_PER_RUN = 1000
+MODEL_PATH = "models/{dataset}/best_model_{dataset}_{run_tag}"
+LOGGED_SETTINGS = ["context_length", "batch_size", "epochs", "weight_decay", "patience", "seed"]
+FINAL_METRICS = ["best_epoch", "best_val_mae", "test_windows", "test_loss", "test_mae", "test_rmse"]
+
+# A published model: what a checkpoint has, with a network's parameters for weights, and how it was trained.
+MODEL_SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "dataset": pa.string(),
+        "run_tag": pa.string(),
+        "val_mae": pa.float64(),
+        "val_rmse": pa.float64(),
+        "context_length": pa.int32(),
+        "n_regimes": pa.int32(),
+        "op_mean": pa.list_(pa.float64()),
+        "op_std": pa.list_(pa.float64()),
+        "regime_centers": pa.list_(pa.list_(pa.float64())),
+        "sensor_means": pa.list_(pa.list_(pa.float64())),
+        "sensor_stds": pa.list_(pa.list_(pa.float64())),
+        "architecture": pa.string(),
+        "quantiles": pa.list_(pa.float64()),
+        "parameters": pa.binary(),
+        "best_epoch": pa.int32(),
+        "hyperparameters": pa.map_(pa.string(), pa.float64()),
+        "history": pa.list_(pa.map_(pa.string(), pa.float64())),
     }
-    logger.info("Test results: %s", metrics)
-    return metrics
-
+)
 
-def _tag_of_now() -> str:
-    return registry.run_tag_of(datetime.now(UTC))
+# The robust linear fit tries these multiples of each step. It ends when a pass lowers the objective
+# by less than this share of it, plus as much again in absolute terms.
+STEP_LENGTHS = (1.0, 2.0, 4.0)
+FIT_TOLERANCE = 5e-6
+MAX_PASSES = 500
 
 
 def train_rul_model(
@@ -83,11 +89,19 @@ def train_rul_model(
     settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train a model per dataset, keep the epoch that is best on held-out engines, and predict every test window."""
-    output_dir = output_folder(spark, output_dir)
-    labelled = materialize(_labelled(spark, data_dir, datasets, settings))
-    models = _train_and_publish(labelled, output_dir, settings, _tag_of_now())
-    predictions = materialize(score_windows(in_service(labelled), models))
-    record_runs(spark, f"{output_dir}/run_log", models, _test_metrics(predictions, models))
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    if datasets:
+        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
+
+    labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
+    trained = train_models(labelled, training_statistics(labelled, settings.seed), settings, datetime.now(UTC))
+    models = serving_models(spark.read.schema(trained.schema).parquet(*publish_models(trained, output_dir)))
+
+    predictions = score_windows(labelled.where(F.col("role") == "test"), models).checkpoint()
+    log_runs(measure_runs(models, predictions), f"{output_dir}/run_log.parquet")
     return predictions.select(*SERVICE_ENGINE, "cycle", "predicted_rul", "actual_rul")
 
 
@@ -111,9 +125,28 @@ def scheduled_retrain(
     settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The nightly job: refresh the `processed` train, val and test sets from the tables, then `retrain`."""
-    storage_dir = output_folder(spark, storage_dir)
-    by_role = _labelled(spark, data_dir, datasets, settings).withColumn("split", F.col("role"))
-    write_processed(by_role, f"{storage_dir}/processed", keep_other_sets=datasets is not None)
+    storage_dir = storage_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+    if datasets:
+        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
+
+    processed = (
+        readings_with_roles(telemetry, sidecar, settings)
+        .withColumn("split", F.col("role"))
+        .select(
+            *READING,
+            *[F.col("channels")[index].alias(name) for index, name in enumerate(CHANNELS)],
+            F.col("rul").alias("RUL"),
+            F.col("rul_capped").alias("RUL_capped"),
+        )
+    )
+    (
+        processed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if datasets else "static")
+        .partitionBy("dataset", "split")
+        .csv(f"{storage_dir}/processed", header=True)
+    )
     return retrain(spark, storage_dir, run_time, datasets, settings)
 
 
@@ -126,40 +159,53 @@ def retrain(
 ) -> DataFrame:
     """Retrain from the `processed` sets in a storage folder, publish time-stamped models and summarize them.
 
-    A retry with the same UTC `run_time` keeps the models that are already published, trains the
-    rest, and logs each run once.
+    Missing sets are named; a dataset that is asked for must have train and val. A retry with the
+    same UTC `run_time` keeps the models that are already published, trains the rest, and logs each run once.
     """
-    run_tag = registry.run_tag_of(run_time)
-    sets = _sets_to_retrain(spark, f"{storage_dir}/processed", datasets)
-    labelled = materialize(read_processed(spark, f"{storage_dir}/processed", sets).withColumn("role", F.col("split")))
-    paths = {dataset: registry.model_path(dataset, run_tag) for dataset, _ in sets}
-    pending = [dataset for dataset, path in paths.items() if not registry.is_published(spark, storage_dir, path)]
-    models = [registry.load(spark, storage_dir, path) for dataset, path in paths.items() if dataset not in pending]
-    if pending:
-        models += _train_and_publish(labelled.where(F.col("dataset").isin(pending)), storage_dir, settings, run_tag)
-
-    tests = _test_metrics(score_windows(in_service(labelled), models), models)
-    record_runs(spark, f"{storage_dir}/run_log", models, tests)
-    fit_windows = window_counts(labelled.where("role != 'test'"), models)
-    rows = []
-    for model in models:
-        test = tests.get(model.dataset, {})
-        described = (model.dataset, run_tag, model.file_path, fit_windows[model.dataset], test.get("test_windows", 0))
-        rows.append((*described, model.best_epoch, model.best_val_mae, *map(test.get, _TEST_METRICS)))
-    return local_table(spark, sorted(rows), _SUMMARY)
-
-
-def _sets_to_retrain(spark: SparkSession, path: str, datasets: Sequence[str] | None) -> list[tuple[str, str]]:
-    """The sets to read. Missing ones are named; a dataset that was asked for must have train and val."""
-    stored = processed_sets(spark, path)
-    sets = []
+    ensure_checkpoint_dir(spark)
+    stored = find_csv_sets(spark, f"{storage_dir}/processed", ["dataset", "split"], PROCESSED_FILE)
+    sets, published, pending = [], [], []
     for dataset in datasets or sorted({name for name, _ in stored}):
         missing = [split for split in ("train", "val", "test") if (dataset, split) not in stored]
         if missing:
-            logger.warning("%s has no processed %s set in %s", dataset, " or ".join(missing), path)
-        if datasets or missing in ([], ["test"]):
-            sets += [(dataset, "train"), (dataset, "val")] + ([] if "test" in missing else [(dataset, "test")])
-    return sets
+            logger.warning("%s has no processed %s set in %s", dataset, " or ".join(missing), storage_dir)
+        if not datasets and missing not in ([], ["test"]):
+            continue
+        sets += [(dataset, "train"), (dataset, "val")] + ([] if "test" in missing else [(dataset, "test")])
+        path = MODEL_PATH.format(dataset=quote(dataset, safe=""), run_tag=run_time.strftime(RUN_TAG_FORMAT))
+        if list_paths(spark, f"{storage_dir}/{path}/*.parquet"):
+            published.append(f"{storage_dir}/{path}")
+        else:
+            pending.append(dataset)
+
+    labelled = read_processed(spark, f"{storage_dir}/processed", sets).withColumn("role", F.col("split")).checkpoint()
+    untrained = labelled.where(F.col("dataset").isin(pending))
+    trained = train_models(untrained, training_statistics(untrained, settings.seed), settings, run_time)
+    published += publish_models(trained, storage_dir)
+
+    models = serving_models(spark.read.schema(trained.schema).parquet(*published))
+    runs = measure_runs(models, score_windows(labelled.where(F.col("role") == "test"), models))
+    log_runs(runs, f"{storage_dir}/run_log.parquet")
+
+    fit_windows = (
+        labelled.where(F.col("role") != "test")
+        .groupBy(*ENGINE)
+        .agg(F.greatest(F.count("*") - settings.context_length + 1, F.lit(0)).alias("windows"))
+        .groupBy("dataset")
+        .agg(F.sum("windows").alias("fit_windows"))
+    )
+    return runs.join(fit_windows, "dataset").select(
+        "dataset",
+        "run_tag",
+        F.col("file_path").alias("model_path"),
+        "fit_windows",
+        "test_windows",
+        "best_epoch",
+        "best_val_mae",
+        "test_loss",
+        "test_mae",
+        "test_rmse",
+    )
 
 
 def context_length_search(
@@ -174,35 +220,29 @@ def context_length_search(
     All trials share their held-out engines and statistics, and are judged only on windows that the
     longest lookback also has, so that their errors are comparable.
     """
-    run_log, run_tag, longest = f"{output_folder(spark, output_dir)}/run_log", _tag_of_now(), max(lengths)
-    labelled = materialize(_labelled(spark, data_dir, None, replace(settings, context_length=longest)))
-    statistics = fit_training_statistics(labelled, settings.seed)
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+
+    longest, run_time = max(lengths), datetime.now(UTC)
+    labelled = readings_with_roles(telemetry, sidecar, replace(settings, context_length=longest)).checkpoint()
+    statistics = training_statistics(labelled, settings.seed)
     trials = []
     for trial, length in enumerate(lengths):
-        models = train_models(
-            labelled, statistics, replace(settings, context_length=length), run_tag, validate_from=longest
-        )
-        tests = _test_metrics(score_windows(in_service(labelled), models).where(f"position >= {longest}"), models)
-        record_runs(spark, run_log, models, tests, trial)
-        trials += [(model, tests.get(model.dataset, {})) for model in models]
-    worst_first = sorted(
-        (model for model, _ in trials), key=lambda model: (model.best_val_mae, model.context_length), reverse=True
-    )
-    best = {model.dataset: model for model in worst_first}
-    return local_table(
-        spark,
-        [
-            (
-                model.dataset,
-                model.context_length,
-                test.get("test_windows", 0),
-                model.best_val_mae,
-                test.get("test_mae"),
-                model is best[model.dataset],
-            )
-            for model, test in trials
-        ],
-        "dataset string, context_length int, test_windows bigint, val_mae double, test_mae double, selected boolean",
+        models = train_models(labelled, statistics, replace(settings, context_length=length), run_time, longest)
+        predictions = score_windows(labelled.where(F.col("role") == "test"), models, first_end=longest)
+        trials.append(measure_runs(models, predictions))
+        log_runs(trials[-1], f"{output_dir}/run_log.parquet", trial)
+
+    best_first = Window.partitionBy("dataset").orderBy("best_val_mae", "context_length")
+    return functools.reduce(DataFrame.unionByName, trials).select(
+        "dataset",
+        "context_length",
+        "test_windows",
+        F.col("best_val_mae").alias("val_mae"),
+        "test_mae",
+        (F.row_number().over(best_first) == 1).alias("selected"),
     )
 
 
@@ -211,34 +251,336 @@ def rul_interval_model(
 ) -> DataFrame:
     """Learn the 10%, 50% and 90% quantiles of remaining life, and give each engine in service its interval.
 
-    Models and log go to the subfolder `intervals`, apart from those that serve predictions.
+    The models go to the subfolder `intervals`, apart from those that serve predictions.
     """
-    output_dir = f"{output_folder(spark, output_dir)}/intervals"
-    labelled = materialize(_labelled(spark, data_dir, None, settings))
-    models = _train_and_publish(labelled, output_dir, replace(settings, quantiles=INTERVAL_QUANTILES), _tag_of_now())
-    record_runs(spark, f"{output_dir}/run_log", models, {})
-    labels = load_table(spark, data_dir, "rul_sidecar").select(
-        *SERVICE_ENGINE, cap_rul().cast("bigint").alias("actual_rul")
-    )
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+
+    settings = replace(settings, quantiles=INTERVAL_QUANTILES)
+    labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
+    models = train_models(labelled, training_statistics(labelled, settings.seed), settings, datetime.now(UTC))
+    publish_models(models, f"{output_dir}/intervals")
+
+    actual_rul = F.when(F.col("rul") > RUL_CAP, RUL_CAP).otherwise(F.col("rul")).cast("bigint")
     return (
-        score_intervals(in_service(labelled), models)
-        .join(labels, list(SERVICE_ENGINE), "left")
-        .selectExpr(
+        score_latest(labelled.where(F.col("role") == "test"), models)
+        .join(sidecar, SERVICE_ENGINE, "left")
+        .select(
             *SERVICE_ENGINE,
             "latest_cycle",
-            "actual_rul",
-            "quantiles[0] AS rul_low",
-            "quantiles[1] AS rul_median",
-            "quantiles[2] AS rul_high",
+            actual_rul.alias("actual_rul"),
+            F.col("estimates")[0].alias("rul_low"),
+            F.col("estimates")[1].alias("rul_median"),
+            F.col("estimates")[2].alias("rul_high"),
+        )
+    )
+
+
+# The steps of a training job
+
+
+def readings_with_roles(telemetry: DataFrame, sidecar: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """The labelled readings of the engines that have a full window, with each engine's `role`."""
+    readings = clean(telemetry)
+    long_enough = history_blocks(readings).where(F.col("readings") >= settings.context_length)
+    labelled = label_readings(readings, assign_roles(long_enough, seed=settings.seed), sidecar)
+    return labelled.select(*READING, "channels", "rul", "rul_capped", "role")
+
+
+def training_statistics(labelled: DataFrame, seed: int) -> DataFrame:
+    """Regimes and statistics of the role 'train' alone.
+
+    They are rounded to single precision, so that the order in which a cluster happened to add
+    numbers leaves no trace in a model.
+    """
+    statistics = fit_statistics(labelled.where(F.col("role") == "train"), seed)
+    return statistics.withColumns(
+        {name: F.col(name).cast(kind.replace("double", "float")).cast(kind) for name, kind in statistics.dtypes}
+    )
+
+
+def deal_shards(
+    labelled: DataFrame, statistics: DataFrame, settings: TrainingSettings, validate_from: int
+) -> tuple[list[str], DataFrame]:
+    """The datasets that have both training and validation windows, and one row per shard of those windows.
+
+    A shard's `examples` are a packed single-precision matrix with a row of network inputs and target per window.
+    """
+    spark, network, length = labelled.sparkSession, settings.network, settings.context_length
+    readings = labelled.where(F.col("role").isin("train", "val")).join(F.broadcast(statistics), "dataset", "left_semi")
+    first_end = F.when(F.col("role") == "val", max(length, validate_from)).otherwise(length)
+    sizes = (
+        readings.groupBy(*ENGINE, "role")
+        .agg(F.greatest(F.count("*") - first_end + 1, F.lit(0)).alias("windows"))
+        .groupBy("dataset", "role")
+        .agg(F.ceil(F.sum("windows") / network.shard_size).cast("int").alias("shards"))
+        .where(F.col("shards") > 0)
+        .withColumn("roles", F.count("*").over(Window.partitionBy("dataset")))
+        .where(F.col("roles") == 2)
+        .toArrow()
+        .sort_by([("role", "ascending"), ("dataset", "ascending")])
+    )
+
+    # Consecutive shard ids fill the partitions evenly, which a hash of so few keys would not.
+    *offsets, total = itertools.accumulate(sizes["shards"].to_pylist(), initial=0)
+    layout = spark.createDataFrame(sizes.append_column("shards_before", pa.array(offsets, pa.int32())))
+    shard_bytes = network.shard_size * network.inputs(np.zeros((1, length, len(CHANNELS)))).nbytes
+    partitions = max(1, min(total, spark.sparkContext.defaultParallelism), total * shard_bytes // PARTITION_BYTES)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        ordered = shard.sort_by([("unit_nr", "ascending"), ("end_cycle", "ascending")])
+        examples = np.column_stack([to_tensor(ordered["inputs"]), to_tensor(ordered["rul_capped"])]).astype(np.float32)
+        described = ordered.select(["dataset", "role", "shard"]).slice(0, 1)
+        return described.append_column("windows", [[len(examples)]]).append_column("examples", [[examples.tobytes()]])
+
+    segments, _ = cut_segments(readings, lookback=length - 1)
+    examples = map_windows(
+        with_features(segments, statistics),
+        "features",
+        length,
+        lambda _dataset, windows: [network.inputs(windows)],
+        "inputs array<float>",
+        keep=["role", "rul_capped"],
+        first_end=first_end,
+    )
+    shards = (
+        examples.join(F.broadcast(layout), ["dataset", "role"])
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(settings.seed), "unit_nr", "end_cycle"), "shards").cast("int"))
+        .withColumn("shard_id", F.col("shards_before") + F.col("shard"))
+        .repartitionById(partitions, "shard_id")
+        .groupBy("shard_id")
+        .applyInArrow(pack, "dataset string, role string, shard int, windows bigint, examples binary")
+    )
+    return sorted(set(sizes["dataset"].to_pylist())), shards
+
+
+def run_epoch(
+    shards: DataFrame, settings: TrainingSettings, step: int, parameters: dict[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """One Spark job that validates each dataset's parameters after `step` epochs while it trains the next epoch.
+
+    Returns error totals under `val:<dataset>` and `train:<dataset>`, and under `parameters:<dataset>`
+    the shards' new parameters, each multiplied by its number of windows and summed.
+    """
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for shard in batch.to_pylist():
+            dataset = shard["dataset"]
+            if dataset not in parameters:
+                continue
+            examples = np.frombuffer(shard["examples"], np.float32).reshape(shard["windows"], -1)
+            if shard["role"] == "val" and step > 0:
+                estimates = settings.network.predict(parameters[dataset], examples[:, :-1])
+                yield f"val:{dataset}", error_totals(estimates, examples[:, -1], settings.quantiles)
+            if shard["role"] == "train" and step < settings.epochs:
+                trained, totals = train_on_shard(settings, parameters[dataset], examples, step, shard["shard"])
+                yield f"train:{dataset}", totals
+                yield f"parameters:{dataset}", trained * totals[0]
+
+    return sum_arrays(shards, measure, sum(values.size for values in parameters.values()))
+
+
+def train_models(
+    labelled: DataFrame, statistics: DataFrame, settings: TrainingSettings, run_time: datetime, validate_from: int = 0
+) -> DataFrame:
+    """Train until validation has not improved for `patience` epochs, and keep each dataset's best epoch.
+
+    Datasets without both training and validation windows get no model. Validation can be limited
+    to windows that end at reading `validate_from` or later, to compare different context lengths.
+    """
+
+    def metrics(role: str, totals: np.ndarray) -> dict[str, float]:
+        loss, mae, mse = (totals[1:] / totals[0]).tolist()
+        return {f"{role}_loss": loss, f"{role}_mae": mae, f"{role}_rmse": math.sqrt(mse)}
+
+    run_tag = run_time.strftime(RUN_TAG_FORMAT)
+    logger.info("Run %s trains with %s", run_tag, settings)
+    datasets, shards = deal_shards(labelled, statistics, settings, validate_from)
+    running = dict.fromkeys(datasets, settings.network.initial_parameters(settings.seed))
+    histories = {dataset: [] for dataset in datasets}
+    best = {dataset: {"error": math.inf, "best_epoch": 0} for dataset in datasets}
+    judged_by = "val_loss" if settings.quantiles else "val_mae"
+
+    # The cache only saves time: the shards of a lost executor are computed again.
+    shards.persist()
+    try:
+        epoch = 0
+        while running:
+            totals = run_epoch(shards, settings, epoch, running)
+            for dataset, parameters in list(running.items()):
+                history = histories[dataset]
+                if epoch > 0:
+                    history[-1] |= metrics("val", totals[f"val:{dataset}"])
+                    logger.info("%s epoch %d: %s", dataset, epoch, history[-1])
+                    if history[-1][judged_by] < best[dataset]["error"]:
+                        kept = {"error": history[-1][judged_by], "best_epoch": epoch}
+                        best[dataset] = {**history[-1], **kept, "parameters": parameters.tobytes()}
+                if epoch == settings.epochs or epoch - best[dataset]["best_epoch"] >= settings.patience:
+                    del running[dataset]
+                    continue
+                trained = totals[f"train:{dataset}"]
+                running[dataset] = (totals[f"parameters:{dataset}"] / trained[0]).astype(np.float32)
+                history.append({"learning_rate": settings.learning_rate(epoch), **metrics("train", trained)})
+            epoch += 1
+    finally:
+        shards.unpersist()
+    if diverged := [dataset for dataset in datasets if not best[dataset]["best_epoch"]]:
+        raise ArithmeticError(f"training never reached a finite validation error on {', '.join(diverged)}")
+
+    hyperparameters = {name: float(getattr(settings, name)) for name in LOGGED_SETTINGS}
+    models = [
+        {
+            **fitted.asDict(),
+            **best[fitted.dataset],
+            "file_path": MODEL_PATH.format(dataset=quote(fitted.dataset, safe=""), run_tag=run_tag),
+            "run_tag": run_tag,
+            "context_length": settings.context_length,
+            "architecture": settings.architecture,
+            "quantiles": settings.quantiles,
+            "hyperparameters": {**hyperparameters, "lr": settings.initial_learning_rate},
+            "history": histories[fitted.dataset],
+        }
+        for fitted in statistics.where(F.col("dataset").isin(datasets)).collect()
+    ]
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL_SCHEMA))
+
+
+def publish_models(models: DataFrame, storage_dir: str) -> list[str]:
+    """Store each model with its statistics in a folder of its own, beside older versions, and return the folders.
+
+    A model is a single Parquet file, which Spark moves into place when it is complete, so readers
+    never see half of one.
+    """
+    folders = []
+    for (file_path,) in sorted(models.select("file_path").collect()):
+        folders.append(f"{storage_dir}/{file_path}")
+        models.where(F.col("file_path") == file_path).coalesce(1).write.mode("append").parquet(folders[-1])
+        logger.info("Published %s", folders[-1])
+    return folders
+
+
+def measure_runs(models: DataFrame, test_predictions: DataFrame) -> DataFrame:
+    """One row per model: how it was trained, and its errors on the labelled test windows, null without any."""
+    error = F.col("predicted_rul") - F.col("actual_rul")
+    errors = test_predictions.groupBy("dataset").agg(
+        F.count(error).alias("test_windows"),
+        F.avg(smooth_l1(error)).alias("test_loss"),
+        F.avg(F.abs(error)).alias("test_mae"),
+        F.sqrt(F.avg(error * error)).alias("test_rmse"),
+    )
+    described = models.drop("parameters").withColumnRenamed("val_mae", "best_val_mae")
+    return described.join(errors, "dataset", "left").fillna({"test_windows": 0}).checkpoint()
+
+
+def log_runs(runs: DataFrame, log_dir: str, trial: int = 0) -> None:
+    """Append the settings, epochs and final metrics of `measure_runs` to a run log, unless it has those runs."""
+    spark = runs.sparkSession
+    logger.info("Results\n%s", runs.select("dataset", *FINAL_METRICS).toPandas().to_string(index=False))
+
+    final = F.map_from_arrays(F.lit(FINAL_METRICS), F.array(*FINAL_METRICS))
+    groups = F.concat(
+        F.array(F.struct(F.lit(None).cast("int").alias("step"), F.col("hyperparameters").alias("logged"))),
+        F.transform("history", lambda metrics, step: F.struct(step.alias("step"), metrics.alias("logged"))),
+        F.array(F.struct(F.lit(0).alias("step"), final.alias("logged"))),
+    )
+    entries = (
+        runs.select(
+            F.to_timestamp_ntz("run_tag", F.lit("yyyyMMdd_HHmmss")).alias("logged_at"),
+            (F.replace("run_tag", F.lit("_")).cast("bigint") * TRIALS_PER_RUN + trial).alias("run_id"),
+            "dataset",
+            F.inline(groups),
         )
+        .select("*", F.explode("logged").alias("entry_name", "entry_value"))
+        .where(F.col("entry_value").isNotNull())
     )
 
+    highest_id = 0
+    if list_paths(spark, f"{log_dir}/*.parquet"):
+        run_log = spark.read.parquet(log_dir)
+        highest_id = run_log.agg(F.max("entry_id")).first()[0] or 0
+        entries = entries.join(run_log.select("dataset", "run_id").distinct(), ["dataset", "run_id"], "left_anti")
+    # A few entries per epoch fit into one file, which is added whole or not at all.
+    (
+        entries.repartition(1)
+        .withColumn("entry_id", F.monotonically_increasing_id() + highest_id + 1)
+        .select("entry_id", "logged_at", "run_id", "dataset", "entry_name", "step", "entry_value")
+        .write.mode("append")
+        .parquet(log_dir)
+    )
+
+
+# A linear alternative
+
 
-def robust_linear_rul_fit(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
-    """Fit a linear model per dataset on each training window's channel means and last values."""
-    segments = cut_segments(run_to_failure(load_readings(spark, data_dir)), length - 1)
-    features = rolling_features(
-        label_segments(segments), length, serving_statistics(spark, data_dir), keep=["rul_capped"]
+def robust_linear_rul_fit(
+    spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, weight_decay: float = WEIGHT_DECAY
+) -> DataFrame:
+    """Fit a linear model per dataset on each training window's channel means and last values.
+
+    The objective is the mean smooth absolute loss plus weight decay on all but the intercept. Spark ML's
+    Huber regression also estimates a scale, so it minimizes something else. This is iteratively
+    reweighted least squares: a pass sums small normal equations over all examples of all datasets.
+    Each pass tries several step lengths at once, which saves most of the passes.
+    """
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
+
+    segments, blocks = cut_segments(clean(telemetry.where(F.col("split") == "train")), lookback=length - 1)
+    examples = map_windows(
+        with_features(label_readings(segments, blocks, sidecar=None), models),
+        "features",
+        length,
+        lambda _dataset, windows: [np.column_stack([windows.mean(axis=1), windows[:, -1], np.ones(len(windows))])],
+        "x array<double>",
+        keep=["rul_capped"],
+    )
+    examples = examples.select("dataset", "x", "rul_capped").checkpoint()
+
+    decay = np.append(np.full(2 * len(CHANNELS), weight_decay), 0.0)
+    candidates = {dataset: np.zeros((1, len(decay))) for (dataset,) in models.select("dataset").collect()}
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        """Per candidate: the count, the sums of loss and absolute error, and the reweighted Gram matrix."""
+        with_target = np.column_stack([to_tensor(batch["x"]), to_tensor(batch["rul_capped"])])
+        for dataset, indices in rows_by_value(batch["dataset"]):
+            rows, sums = with_target[indices], []
+            for weights in candidates.get(dataset, []):
+                errors = np.abs(rows @ np.append(weights, -1.0))
+                loss = np.where(errors < 1, errors * errors / 2, errors - 0.5)
+                scaled = rows / np.sqrt(np.maximum(errors, 1))[:, None]
+                sums.append(np.append([len(errors), loss.sum(), errors.sum()], scaled.T @ scaled))
+            if sums:
+                yield dataset, np.array(sums)
+
+    fits = {}
+    for _ in range(MAX_PASSES):
+        if not candidates:
+            break
+        totals = sum_arrays(examples, measure, len(candidates) * len(STEP_LENGTHS) * len(decay) ** 2)
+        tried, candidates = candidates, {}
+        for dataset, total in totals.items():
+            means = total.reshape(len(tried[dataset]), -1) / total[0]
+            objectives = means[:, 1] + tried[dataset] ** 2 @ decay / 2
+            winner = objectives.argmin()
+            weights, objective = tried[dataset][winner], float(objectives[winner])
+
+            if dataset not in fits or fits[dataset]["objective"] - objective > FIT_TOLERANCE * (1 + objective):
+                gram = means[winner, 3:].reshape(len(decay) + 1, -1)
+                system = gram[:-1, :-1] + np.diag(decay)
+                scale = 1 / np.sqrt(np.maximum(np.diag(system), np.finfo(float).tiny))
+                proposal = scale * np.linalg.lstsq(system * scale * scale[:, None], gram[:-1, -1] * scale)[0]
+                candidates[dataset] = weights + np.outer(STEP_LENGTHS, proposal - weights)
+            fits[dataset] = {
+                "dataset": dataset,
+                "examples": int(total[0]),
+                "coefficients": weights[:-1].tolist(),
+                "intercept": float(weights[-1]),
+                "objective": objective,
+                "mae": float(means[winner, 2]),
+            }
+    return spark.createDataFrame(
+        list(fits.values()),
+        "dataset string, examples bigint, coefficients array<double>, intercept double, objective double, mae double",
     )
-    examples = features.selectExpr("dataset", "concat(means, lasts) AS x", "rul_capped AS target")
-    return fit_robust_linear(examples, size=2 * len(CHANNELS))

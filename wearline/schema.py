@@ -1,142 +1,67 @@
-"""Column names, table layouts and the column check that every job starts with."""
+"""The columns of the fleet's tables, and the constants that all jobs agree on."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 # The sub-fleets; each is served by a model of its own.
-DATASETS = ("FD001", "FD002", "FD003", "FD004")
+DATASETS = ["FD001", "FD002", "FD003", "FD004"]
 
 # A reading has 24 channels: three operating settings, then 21 sensors.
-SETTINGS = tuple(f"op_setting_{number}" for number in range(1, 4))
-SENSORS = tuple(f"sensor_{number}" for number in range(1, 22))
+SETTINGS = [f"op_setting_{number}" for number in range(1, 4)]
+SENSORS = [f"sensor_{number}" for number in range(1, 22)]
 CHANNELS = SETTINGS + SENSORS
 
 # Unit numbers recur across datasets and splits, so all three columns name an engine.
-ENGINE = ("dataset", "split", "unit_nr")
+ENGINE = ["dataset", "split", "unit_nr"]
 # Among the engines in service the split is always "test" and can be left out.
-SERVICE_ENGINE = ("dataset", "unit_nr")
+SERVICE_ENGINE = ["dataset", "unit_nr"]
 CYCLE = "time_in_cycles"
-READING = (*ENGINE, CYCLE)
+READING = [*ENGINE, CYCLE]
 
 # Wear is not measurable earlier than this many cycles before failure; labels stop rising here.
 RUL_CAP = 125
+# Remaining cycles below which an engine is critical, and below which it is flagged by default.
+CRITICAL_RUL = 15
+ALERT_THRESHOLD = 30
+
 # Readings per model input window, unless a model states otherwise.
 CONTEXT_LENGTH = 56
 # Patch-based models see a window as overlapping patches of 16 readings, 8 apart.
 PATCH_LENGTH = 16
 PATCH_STRIDE = 8
+
 # The seed of every pseudo-random choice, unless a job is given another.
 SEED = 42
-
-CHANNEL_TYPES = dict.fromkeys(CHANNELS, "double")
-
-TABLES: dict[str, dict[str, str]] = {
-    "telemetry": {
-        "reading_id": "bigint",
-        "received_at": "timestamp_ntz",
-        "dataset": "string",
-        "split": "string",
-        "unit_nr": "bigint",
-        CYCLE: "bigint",
-        **CHANNEL_TYPES,
-    },
-    "rul_sidecar": {"unit_nr": "bigint", "dataset": "string", "rul": "int"},
-    "raw_lines": {"drop_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"},
-    "checkpoints": {
-        "file_path": "string",
-        "dataset": "string",
-        "run_tag": "string",
-        "val_mae": "double",
-        "val_rmse": "double",
-        "context_length": "int",
-        "n_regimes": "int",
-        "op_mean": "array<double>",
-        "op_std": "array<double>",
-        "regime_centers": "array<array<double>>",
-        "sensor_means": "array<array<double>>",
-        "sensor_stds": "array<array<double>>",
-        "weights": "array<array<double>>",
-        "bias": "double",
-    },
-    "predictions": {
-        "row_no": "bigint",
-        "dataset": "string",
-        "unit_number": "bigint",
-        "cycle": "bigint",
-        "operating_regime": "int",
-        "predicted_rul": "double",
-        "actual_rul": "double",
-    },
-    "run_log": {
-        "entry_id": "bigint",
-        "logged_at": "timestamp_ntz",
-        "run_id": "bigint",
-        "dataset": "string",
-        "entry_name": "string",
-        "step": "int",
-        "entry_value": "double",
-    },
-    "manuals": {
-        "entry_no": "bigint",
-        "id": "string",
-        "title": "string",
-        "content": "string",
-        "sensor_signatures": "array<string>",
-        "embedding": "array<float>",
-    },
-    "tool_calls": {
-        "call_id": "bigint",
-        "called_at": "timestamp_ntz",
-        "tool": "string",
-        "engine_id": "bigint",
-        "dataset": "string",
-        "rul_threshold": "double",
-        "num_cycles": "int",
-        "query_text": "string",
-        "query_vector": "array<float>",
-        "top_k": "int",
-        "priority": "string",
-        "description": "string",
-        "failure_mode_id": "string",
-        "part_id": "string",
-        "work_order_id": "bigint",
-    },
-    "work_orders": {
-        "id": "bigint",
-        "engine_id": "bigint",
-        "priority": "string",
-        "description": "string",
-        "status": "string",
-        "created_at": "string",
-        "failure_mode_id": "string",
-    },
-    "spare_stock": {"part_id": "string", "part_name": "string", "quantity": "int", "min_stock": "int"},
-    "spare_loads": {
-        "load_id": "bigint",
-        "loaded_at": "timestamp_ntz",
-        "part_id": "string",
-        "part_name": "string",
-        "quantity": "int",
-        "min_stock": "int",
-    },
-    "monitor_points": {
-        "point_id": "bigint",
-        "ts": "timestamp_ntz",
-        "resource_type": "string",
-        "job_name": "string",
-        "metric_type": "string",
-        "status": "string",
-        "point_value": "bigint",
-    },
-}
+# Scheduled jobs take their run time as a parameter, so that a retry repeats them exactly. This is
+# the UTC time they assume if given none; the command line passes the current time instead.
+DEFAULT_RUN_TIME = datetime(2025, 3, 31, 2, 0, 0)
+
+# Declared schemas of the tables that also arrive as streams or as JSON.
+TELEMETRY_SCHEMA = (
+    "reading_id bigint, received_at timestamp_ntz, dataset string, split string, unit_nr bigint, "
+    "time_in_cycles bigint, " + ", ".join(f"{name} double" for name in CHANNELS)
+)
+RAW_LINES_SCHEMA = "drop_id bigint, file_name string, line_no bigint, line_text string"
+MANUALS_SCHEMA = (
+    "entry_no bigint, id string, title string, content string, sensor_signatures array<string>, embedding array<float>"
+)
+TOOL_CALLS_SCHEMA = (
+    "call_id bigint, called_at timestamp_ntz, tool string, engine_id bigint, dataset string, rul_threshold double, "
+    "num_cycles int, query_text string, query_vector array<float>, top_k int, priority string, description string, "
+    "failure_mode_id string, part_id string, work_order_id bigint"
+)
+SPARE_LOADS_SCHEMA = (
+    "load_id bigint, loaded_at timestamp_ntz, part_id string, part_name string, quantity int, min_stock int"
+)
+MONITOR_POINTS_SCHEMA = (
+    "point_id bigint, ts timestamp_ntz, resource_type string, job_name string, metric_type string, status string, "
+    "point_value bigint"
+)
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
-    def __init__(self, what: str, missing: Iterable[str]):
-        self.missing = sorted(missing)
-        super().__init__(f"{what} lacks required columns: {', '.join(self.missing)}")
-
 
 class NoDataError(ValueError):
     """An input holds nothing that the job could work with."""
@@ -144,11 +69,6 @@ class NoDataError(ValueError):
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
     """Raise `MissingColumnsError`, naming the absent columns in sorted order."""
-    missing = set(required) - set(present)
+    missing = sorted(set(required) - set(present))
     if missing:
-        raise MissingColumnsError(what, missing)
-
-
-def ddl(types: dict[str, str]) -> str:
-    """Write a mapping from column names to types as a schema string."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")

@@ -1 +1 @@
-"""Readers and writers: input tables, delivered files, stored tables and scratch space."""
+"""Finding and checking what lies on storage. The jobs do their own reading and writing."""

@@ -1 +1,7 @@
-"""Structured Streaming jobs that keep stored tables current and resume after a stop."""
+"""Structured Streaming jobs that keep stored tables current and resume after a stop.
+
+Each job follows a folder into which Parquet files are delivered. It works through what is there and
+ends, or with an `interval` such as '1 minute' keeps running. Its tables grow version by version (see
+`wearline.sources.storage`) in `output_dir`, beside the stream's `_checkpoint`. After a stop Spark hands
+over the unfinished batch again, so every step is safe to repeat. Late rows count, however late.
+"""

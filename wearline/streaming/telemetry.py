@@ -1,163 +1,257 @@
-"""Keeping readings and triage decisions current from the telemetry stream."""
+"""Streaming jobs on sensor data: ingesting delivered lines, and keeping readings and triage decisions current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.risk import ALERT_THRESHOLD
-from wearline.models.base import longest_context
-from wearline.operators.histories import latest_readings, readings_of
-from wearline.operators.readings import clean, in_service, incomplete_rows
-from wearline.operators.requests import DEFAULT_CYCLES
-from wearline.operators.scoring import score_latest
-from wearline.operators.triage import assess, diagnose_flagged
-from wearline.plans.inputs import serving_models
-from wearline.scaling.versions import keep_newest
-from wearline.schema import CYCLE, READING, SERVICE_ENGINE
-from wearline.sources.scratch import materialize
-from wearline.sources.store import KeyedTable, Table
-from wearline.streaming.base import StreamJob
-
-_SERVICE_READING = (*SERVICE_ENGINE, CYCLE)
-_DECISION = (
-    *SERVICE_ENGINE, "latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis"
+from wearline.operators.histories import clean, incomplete_rows
+from wearline.operators.scoring import score_latest, serving_models
+from wearline.operators.skew import salted_join
+from wearline.plans.deliveries import FILE, parse_sensor_lines
+from wearline.plans.fleet import DEFAULT_CYCLES, order_priority, risk_band, root_causes, shift_scores
+from wearline.schema import ALERT_THRESHOLD, CYCLE, RAW_LINES_SCHEMA, READING, SERVICE_ENGINE, TELEMETRY_SCHEMA
+from wearline.sources.storage import compact_versions, ensure_checkpoint_dir, finished_versions
+
+LINES_SCHEMA = (
+    "drop_id bigint, dataset string, source string, line_no bigint, unit_nr bigint, time_in_cycles bigint, "
+    "channels array<double>"
 )
+REJECTED_LINES_SCHEMA = (
+    "drop_id bigint, dataset string, source string, file_name string, line_no bigint, line_text string, reason string"
+)
+READINGS_SCHEMA = (
+    "dataset string, split string, unit_nr bigint, time_in_cycles bigint, reading_id bigint, channels array<double>"
+)
+LATEST_SCHEMA = f"{READINGS_SCHEMA}, recency int, capacity int, snapshot bigint"
+DECISIONS_SCHEMA = (
+    "dataset string, unit_nr bigint, latest_cycle bigint, operating_regime int, predicted_rul double, "
+    "risk_band string, priority string, hypothesis string, batch_id bigint"
+)
+DECISION = ["latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis"]
 
+# Snapshots of the latest readings take turns in so many folders: one being written, the current one,
+# and the one before it for readers that are still at work.
+SNAPSHOT_SLOTS = 3
 
-class TelemetryMerge(StreamJob):
-    """Keep `readings`, one complete row per engine and cycle, current. Incomplete rows go to `quarantine`."""
-
-    source = "telemetry"
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.readings = KeyedTable(spark, f"{output_dir}/readings", READING, version="reading_id")
-        self.quarantine = Table(spark, f"{output_dir}/quarantine")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(incomplete_rows(batch), batch_id)
-        self.readings.merge(clean(batch), batch_id)
 
-    def result(self) -> DataFrame:
-        return (self.readings.read() if self.readings.exists else clean(self.no_rows())).drop("received_at")
+def stream_raw_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1000, interval: str | None = None
+) -> DataFrame:
+    """Parse sensor lines as they are delivered: good ones go to `lines`, the rest to `quarantine`.
 
+    Returns, per delivered file, how many lines were accepted and rejected, and its engines.
+    """
 
-class LatestReadings(StreamJob):
-    """Keep the most recent readings of every engine in service in `latest`, one bounded row per engine."""
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensor_lines(batch).persist()
+        try:
+            (
+                parsed.where(F.col("status") == "ok")
+                .select(*FILE, "line_no", "unit_nr", CYCLE, "channels")
+                .write.mode("overwrite")
+                .partitionBy("dataset", "source")
+                .parquet(f"{output_dir}/lines/version={batch_id}")
+            )
+            (
+                parsed.where(F.col("status") != "ok")
+                .select(*FILE, "file_name", "line_no", "line_text", F.col("status").alias("reason"))
+                .write.mode("overwrite")
+                .parquet(f"{output_dir}/quarantine/version={batch_id}")
+            )
+        finally:
+            parsed.unpersist()
+
+    (
+        spark.readStream.schema(RAW_LINES_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
+        .writeStream.foreachBatch(ingest)
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+        .awaitTermination()
+    )
 
-    source = "telemetry"
+    lines = (
+        spark.read.schema(LINES_SCHEMA)
+        .option("basePath", f"{output_dir}/lines")
+        .parquet(*finished_versions(spark, f"{output_dir}/lines"))
+    )
+    quarantine = spark.read.schema(REJECTED_LINES_SCHEMA).parquet(*finished_versions(spark, f"{output_dir}/quarantine"))
+    return (
+        lines.unionByName(quarantine, allowMissingColumns=True)
+        .groupBy(*FILE)
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("accepted"),
+            F.count_if(F.col("reason") == "field_count").alias("field_count_errors"),
+            F.count_if(F.col("reason") == "bad_value").alias("bad_value_errors"),
+            F.count_distinct("unit_nr").alias("engines"),
+        )
+    )
 
-    def __init__(self, spark: SparkSession, output_dir: str, count: int = DEFAULT_CYCLES):
-        super().__init__(spark, output_dir)
-        self.count = count
-        self.latest = KeyedTable(spark, f"{output_dir}/latest", SERVICE_ENGINE)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.merge(_updated_latest(self.latest, _service_readings(batch), self.count), batch_id)
+def newest_readings(versions: DataFrame) -> DataFrame:
+    """Among stored rows, the one with the highest id per engine and cycle."""
+    return (
+        versions.groupBy(*reversed(READING))
+        .agg(F.max("reading_id").alias("reading_id"), F.max_by("channels", "reading_id").alias("channels"))
+        .select(*READING, "reading_id", "channels")
+    )
 
-    def result(self) -> DataFrame:
-        """One row per kept reading, with its `recency`."""
-        return _unpacked(
-            self.latest.read() if self.latest.exists else _packed(_service_readings(self.no_rows()), self.count)
-        )
 
+def stream_telemetry_merge(
+    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1000, interval: str | None = None
+) -> DataFrame:
+    """Keep `readings`, one complete row per engine and cycle, current. Incomplete rows go to `quarantine`.
 
-class FleetTriage(StreamJob):
+    A batch writes only its own readings, so its cost does not grow with the table. Superseded rows
+    are dropped on reading, and for good when versions are compacted.
+    """
+    table_dir = f"{output_dir}/readings"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incomplete_rows(batch).write.mode("overwrite").parquet(f"{output_dir}/quarantine/version={batch_id}")
+        clean(batch).drop("received_at").write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        compact_versions(spark, table_dir, newest_readings)
+
+    (
+        spark.readStream.schema(TELEMETRY_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+        .awaitTermination()
+    )
+    return newest_readings(spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, table_dir)))
+
+
+def current_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame]:
+    """The number and the rows of the newest finished snapshot of latest readings; -1 and none at first."""
+    snapshots = spark.read.schema(LATEST_SCHEMA).parquet(*finished_versions(spark, table_dir))
+    number = snapshots.agg(F.max("snapshot")).first()[0]
+    if number is None:
+        return -1, snapshots.limit(0)
+    return number, spark.read.schema(LATEST_SCHEMA).parquet(f"{table_dir}/version={number % SNAPSHOT_SLOTS}")
+
+
+def advance_snapshot(arrived: DataFrame, table_dir: str, count: int) -> DataFrame:
+    """Write and return the next snapshot: each engine's `count` highest cycles among the kept and the arrived."""
+    spark = arrived.sparkSession
+    number, kept = current_snapshot(spark, table_dir)
+    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
+    latest = (
+        newest_readings(arrived.unionByName(kept, allowMissingColumns=True))
+        .withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= count)
+        .withColumns({"capacity": F.lit(count), "snapshot": F.lit(number + 1).cast("bigint")})
+    )
+    folder = f"{table_dir}/version={(number + 1) % SNAPSHOT_SLOTS}"
+    latest.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(LATEST_SCHEMA).parquet(folder)
+
+
+def stream_latest_readings(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    count: int = DEFAULT_CYCLES,
+    files_per_batch: int = 1000,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep the most recent readings of every engine in service in `latest`, with their `recency` from 1.
+
+    What is kept does not grow with an engine's history, and `current_snapshot` reads it at any time.
+    """
+    table_dir = f"{output_dir}/latest"
+    (
+        spark.readStream.schema(TELEMETRY_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
+        .where(F.col("split") == "test")
+        .writeStream.foreachBatch(lambda batch, _batch_id: advance_snapshot(clean(batch), table_dir, count))
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+        .awaitTermination()
+    )
+    _, latest = current_snapshot(spark, table_dir)
+    return latest.select(*SERVICE_ENGINE, CYCLE, "recency", "reading_id", "channels")
+
+
+def last_decisions(versions: DataFrame) -> DataFrame:
+    """Among stored decisions, each engine's one from the latest batch."""
+    last = F.max_by(F.struct(*DECISION, "batch_id"), "batch_id")
+    return versions.groupBy(*SERVICE_ENGINE).agg(last.alias("last")).select(*SERVICE_ENGINE, "last.*")
+
+
+def stream_fleet_triage(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    data_dir: str,
+    threshold: float = ALERT_THRESHOLD,
+    model_dir: str | None = None,
+    files_per_batch: int = 1000,
+    interval: str | None = None,
+) -> DataFrame:
     """Rescore the engines whose readings change, and keep one current decision per engine in `decisions`.
 
     Scoring needs only the bounded table `latest`. The whole `history` is consulted for two things:
     its ids tell new readings from repeats, and the engines that get flagged are diagnosed on it.
     """
-
-    source = "telemetry"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        data_dir: str,
-        threshold: float = ALERT_THRESHOLD,
-        model_dir: str | None = None,
-    ):
-        super().__init__(spark, output_dir)
-        self.threshold = threshold
-        self.models = serving_models(spark, data_dir, model_dir)
-        self.count = longest_context(self.models)
-        self.history = KeyedTable(spark, f"{output_dir}/history", _SERVICE_READING, version="reading_id")
-        self.latest = KeyedTable(spark, f"{output_dir}/latest", SERVICE_ENGINE)
-        self.decisions = KeyedTable(spark, f"{output_dir}/decisions", SERVICE_ENGINE)
-        if self.history.exists:
-            self._deepen_latest()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.history.has_batch(batch_id):
+    ensure_checkpoint_dir(spark)
+    history_dir, latest_dir, decisions_dir = (f"{output_dir}/{name}" for name in ("history", "latest", "decisions"))
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    models = serving_models(checkpoints)
+    lookback = max((model.context_length for model in models.select("context_length").collect()), default=1)
+
+    # If the job resumes with a model that looks further back, the latest readings are refilled first.
+    if versions := finished_versions(spark, history_dir):
+        _, kept = current_snapshot(spark, latest_dir)
+        if not kept.where(F.col("capacity") < lookback).isEmpty():
+            advance_snapshot(spark.read.schema(READINGS_SCHEMA).parquet(*versions), latest_dir, lookback)
+
+    def triage(batch: DataFrame, batch_id: int) -> None:
+        history = spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, history_dir))
+        arrived = clean(batch).drop("received_at")
+        already_known = [arrived[name] == history[name] for name in READING]
+        already_known.append(arrived["reading_id"] <= history["reading_id"])
+        changes = arrived.join(history, already_known, "left_anti").checkpoint()
+        if changes.isEmpty():
             return
-        changes = self._changes(_service_readings(batch))
-        latest = materialize(_updated_latest(self.latest, changes, self.count))
-        if not self.decisions.has_batch(batch_id):
-            scores = materialize(score_latest(_unpacked(latest).drop("recency"), self.models))
-            flagged = scores.where(F.col("predicted_rul") < self.threshold).select(*SERVICE_ENGINE)
-            assessed = diagnose_flagged(scores, self._histories_of(flagged, changes), self.threshold)
-            self.decisions.merge(
-                assessed.select(*_DECISION, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id
-            )
-        self.latest.merge(latest)
-        # The history comes last, so that a repeated batch finds the same changes.
-        self.history.merge(changes, batch_id)
-
-    def result(self) -> DataFrame:
-        if self.decisions.exists:
-            return self.decisions.read().select(*_DECISION)
-        return assess(_service_readings(self.no_rows()), self.models).select(*_DECISION)
-
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        """The readings that are new, or that supersede a stored one."""
-        arrived = materialize(arrived)
-        if not self.history.exists:
-            return arrived
-        key = list(_SERVICE_READING)
-        stored = self.history.versions().join(arrived.select(*key), key, "left_semi")
-        compared = arrived.join(stored.groupBy(*key).agg(F.max("reading_id").alias("stored_id")), key, "left")
-        return materialize(compared.where("stored_id IS NULL OR reading_id > stored_id").drop("stored_id"))
-
-    def _histories_of(self, engines: DataFrame, changes: DataFrame) -> DataFrame:
-        versions = changes.unionByName(self.history.versions().drop("commit")) if self.history.exists else changes
-        return materialize(keep_newest(readings_of(versions, engines, SERVICE_ENGINE), _SERVICE_READING, "reading_id"))
-
-    def _deepen_latest(self) -> None:
-        """Rebuild `latest` from the history if the job resumes with a model that looks further back."""
-        if not self.latest.read().where(F.col("capacity") < self.count).isEmpty():
-            self.latest.replace(_packed(self.history.read(), self.count))
-
-
-def _service_readings(telemetry: DataFrame) -> DataFrame:
-    return clean(in_service(telemetry)).select(*_SERVICE_READING, "reading_id", "channels")
 
-
-def _packed(readings: DataFrame, count: int) -> DataFrame:
-    """One row per engine with an array of its `count` latest readings, newest first."""
-    return (
-        latest_readings(readings, count, SERVICE_ENGINE)
-        .groupBy(*SERVICE_ENGINE)
-        .agg(F.expr(f"sort_array(collect_list(struct({CYCLE}, reading_id, channels)), false) AS readings"))
-        .withColumn("capacity", F.lit(count))
-    )
-
-
-def _unpacked(packed: DataFrame) -> DataFrame:
-    return packed.selectExpr(*SERVICE_ENGINE, "posexplode(readings) AS (index, reading)").selectExpr(
-        *SERVICE_ENGINE, f"reading.{CYCLE}", "index + 1 AS recency", "reading.reading_id", "reading.channels"
-    )
-
-
-def _updated_latest(latest: KeyedTable, arrived: DataFrame, count: int) -> DataFrame:
-    """The new rows of `latest` for the engines that have arrivals. Per cycle the highest id stays."""
-    if not latest.exists:
-        return _packed(arrived, count)
-    engine, incoming = list(SERVICE_ENGINE), materialize(_packed(arrived, count))
-    stored = latest.read_keys(incoming)
-    first_of_cycle = f"(reading, index) -> NOT reading.{CYCLE} <=> get(candidates, index - 1).{CYCLE}"
-    return (
-        incoming.join(stored.selectExpr(*engine, "readings AS stored"), engine, "left")
-        .withColumn("candidates", F.expr("sort_array(concat(readings, coalesce(stored, array())), false)"))
-        .selectExpr(*engine, f"slice(filter(candidates, {first_of_cycle}), 1, {count}) AS readings", "capacity")
+        changed_engines = changes.select(*SERVICE_ENGINE).distinct()
+        latest = advance_snapshot(changes, latest_dir, lookback).join(changed_engines, SERVICE_ENGINE, "left_semi")
+        scores = score_latest(latest, models).checkpoint()
+
+        rul = F.col("predicted_rul")
+        flagged = scores.where(rul < threshold).select(*SERVICE_ENGINE)
+        histories = salted_join(changes.unionByName(history), flagged, SERVICE_ENGINE, [CYCLE], "left_semi")
+        causes = root_causes(shift_scores(newest_readings(histories).checkpoint()))
+        decisions = (
+            scores.join(causes, SERVICE_ENGINE, "left")
+            .withColumn("risk_band", risk_band(rul, threshold))
+            .withColumn("priority", F.when(rul < threshold, order_priority(rul)))
+            .select(*SERVICE_ENGINE, *DECISION, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        )
+        decisions.write.mode("overwrite").parquet(f"{decisions_dir}/version={batch_id}")
+
+        # The history comes last, so that a repeated batch either finds the same changes or was complete.
+        changes.write.mode("overwrite").parquet(f"{history_dir}/version={batch_id}")
+        compact_versions(spark, history_dir, newest_readings)
+        compact_versions(spark, decisions_dir, last_decisions)
+
+    (
+        spark.readStream.schema(TELEMETRY_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_dir)
+        .where(F.col("split") == "test")
+        .writeStream.foreachBatch(triage)
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
+        .awaitTermination()
     )
+    stored = spark.read.schema(DECISIONS_SCHEMA).parquet(*finished_versions(spark, decisions_dir))
+    return last_decisions(stored).drop("batch_id")
