@@ -88,4 +88,5 @@ def test_a_worn_engine_is_found_in_delivered_text(spark, tmp_path):
     summary = spark.read.csv(f"{data}/summary", header=True, inferSchema=True).first()
     bands = accuracy.error_quantile_bands(spark, str(data)).collect()
     assert summary.windows == 5 + 35 == sum(row.windows for row in bands)
-    assert abs(experiments.best_run_per_dataset(spark, str(data)).first().test_mae - summary.window_mae) < 1e-3
+    best_run = experiments.best_run_per_dataset(spark, f"{data}/experiments").first()
+    assert abs(best_run.test_mae - summary.window_mae) < 1e-3

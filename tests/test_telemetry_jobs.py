@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, history, reading, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, history, reading, run_sql, write_tables
 from wearline.operators.histories import assign_roles, clean
 from wearline.plans import sql, telemetry
 from wearline.plans.telemetry import read_processed
@@ -108,10 +108,10 @@ def test_labels_are_right_after_every_batch_in_any_order(spark, tmp_path):
     tables = awkward_tables.build()
     random.Random(1).shuffle(tables["telemetry"])
     batches = [tables["telemetry"][start::3] for start in (0, 1, 0, 2)]
-    sidecar, seen = spark.createDataFrame(arrow_table("rul_sidecar", tables["rul_sidecar"])), []
+    seen = []
     for number, batch in enumerate(batches):
-        arrived = spark.createDataFrame(arrow_table("telemetry", batch))
-        labelled = telemetry.merge_labelled_batch(arrived, sidecar, f"{tmp_path}/labelled")
+        arrived = write_tables(tmp_path / f"batch{number}", telemetry=batch, rul_sidecar=tables["rul_sidecar"])
+        labelled = telemetry.update_labels(spark, arrived, str(tmp_path))
         seen += batch
         so_far = write_tables(tmp_path / str(number), telemetry=seen, rul_sidecar=tables["rul_sidecar"])
         assert_matches_sql(labelled.drop("reading_id"), so_far, sql.statement("processed_csv_reload"))

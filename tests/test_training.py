@@ -58,11 +58,11 @@ def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_p
     assert_beats_the_mean(predictions, sample_dir)
 
     models = latest_models(spark, tmp_path)
-    replayed = sorted(experiments.early_stopping_replay(spark, str(tmp_path), [25]).collect())
+    replayed = sorted(experiments.early_stopping_replay(spark, f"{tmp_path}/experiments", [25]).collect())
     for run, model in zip(replayed, models, strict=True):
-        assert (run.best_epoch, run.best_val_mae) == (model.best_epoch, model.best_val_mae)
+        assert (run.best_epoch, run.best_val_mae) == (model.best_epoch, model.val_mae)
         assert run.last_epoch == len(model.history) == min(model.best_epoch + 25, 150)
-    best_runs = experiments.best_run_per_dataset(spark, str(tmp_path)).collect()
+    best_runs = experiments.best_run_per_dataset(spark, f"{tmp_path}/experiments").collect()
     assert sum(run.context_length == 56 and run.test_mae <= run.test_rmse for run in best_runs) == 4
 
 
@@ -100,7 +100,7 @@ def test_context_lengths_are_compared_on_the_same_windows(spark, tmp_path):
     assert (short.context_length, long.context_length, short.test_windows, long.test_windows) == (36, 56, 8 * 5, 8 * 5)
     assert short.selected == (short.val_mae <= long.val_mae) != long.selected
     assert max(short.test_mae, long.test_mae) <= 0.7 * errors_of_the_mean(data_dir)["FD001"]
-    logged = experiments.run_config_comparison(spark, str(tmp_path))
+    logged = experiments.run_config_comparison(spark, f"{tmp_path}/experiments")
     assert_same_rows(
         logged.select("context_length", "min_val_mae").collect(), [(36.0, short.val_mae), (56.0, long.val_mae)]
     )
@@ -131,9 +131,9 @@ def test_retraining_survives_a_stop_and_keeps_old_versions(spark, tmp_path, monk
     assert (untested.dataset, untested.test_windows, untested.test_mae) == ("FD002", 0, None)
     assert inference.evaluate_models(spark, data_dir, storage).first().mae == pytest.approx(tested.test_mae, abs=1e-4)
 
-    entries = spark.read.parquet(f"{storage}/run_log.parquet").count()
+    entries = spark.read.parquet(f"{storage}/experiments/run_log.parquet").count()
     assert_same_rows(training.retrain(spark, storage, RUN_TIME, settings=QUICK).collect(), summary)
-    assert spark.read.parquet(f"{storage}/run_log.parquet").count() == entries
+    assert spark.read.parquet(f"{storage}/experiments/run_log.parquet").count() == entries
 
     training.retrain(spark, storage, datetime(2025, 4, 1, 2), ["FD001"], TrainingSettings(epochs=1))
     assert [model.run_tag[:8] for model in latest_models(spark, storage)] == ["20250401", "20250331"]

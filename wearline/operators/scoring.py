@@ -79,22 +79,29 @@ def with_regimes(readings: DataFrame, models: DataFrame) -> DataFrame:
     Readings without a model are dropped, and among equally near centers the first wins. There are at
     most `MAX_MODELS` models, so they are broadcast and the readings are not shuffled.
     """
-    channels, mean, std = F.col("channels"), F.col("op_mean"), F.col("op_std")
     axes = range(len(SETTINGS))
-    standardized = F.array(*[(channels[axis] - mean[axis]) / usable_scale(std[axis]) for axis in axes])
-
-    def squared_distance(center: Column) -> Column:
-        return sum((F.col("settings")[axis] - center[axis]) ** 2 for axis in axes)
-
-    nearest = F.array_min("distances")
+    regimes = range(max((len(centers) for (centers,) in models.select("regime_centers").collect()), default=1))
+
+    # Plain columns instead of nested arrays keep this in generated code. Absent centers are null and never win.
+    scalars = {f"mean_{axis}": F.get("op_mean", axis) for axis in axes}
+    scalars |= {f"std_{axis}": usable_scale(F.get("op_std", axis)) for axis in axes}
+    scalars |= {f"center_{regime}_{axis}": F.get("regime_centers", regime)[axis] for regime in regimes for axis in axes}
+    standardized = {
+        f"setting_{axis}": (F.get("channels", axis) - F.col(f"mean_{axis}")) / F.col(f"std_{axis}") for axis in axes
+    }
+    distances = [
+        sum((F.col(f"setting_{axis}") - F.col(f"center_{regime}_{axis}")) ** 2 for axis in axes) for regime in regimes
+    ]
     return (
-        readings.join(F.broadcast(models), "dataset")
-        .withColumn("settings", standardized)
-        .withColumn("distances", F.transform("regime_centers", squared_distance))
-        .withColumns(
-            {"operating_regime": F.array_position("distances", nearest).cast("int") - 1, "squared_distance": nearest}
+        readings.join(F.broadcast(models.withColumns(scalars)), "dataset")
+        .withColumns(standardized)
+        .withColumn("distances", F.array(*distances))
+        .select(
+            *readings.columns,
+            *models.drop("dataset").columns,
+            (F.array_position("distances", F.array_min("distances")).cast("int") - 1).alias("operating_regime"),
+            F.array_min("distances").alias("squared_distance"),
         )
-        .drop("settings", "distances")
     )
 
 
@@ -106,9 +113,8 @@ def with_features(readings: DataFrame, models: DataFrame) -> DataFrame:
             "scales": F.transform("sensor_stds", lambda stds: F.transform(F.concat("op_std", stds), usable_scale)),
         }
     )
-    regime = F.col("operating_regime")
-    centered = F.zip_with("channels", F.col("shifts")[regime], lambda value, shift: value - shift)
-    features = F.zip_with(centered, F.col("scales")[regime], lambda value, scale: value / scale)
+    centered = F.zip_with("channels", F.get("shifts", "operating_regime"), lambda value, shift: value - shift)
+    features = F.zip_with(centered, F.get("scales", "operating_regime"), lambda value, scale: value / scale)
     return with_regimes(readings, by_regime).withColumn("features", features).drop("shifts", "scales")
 
 

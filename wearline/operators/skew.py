@@ -72,13 +72,17 @@ def salted_join(
     nothing and are spread freely. Works for inner, left, semi and anti joins.
     """
     on = list(on)
-    hot_keys = F.broadcast(
+    frequent = (
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
         .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), *on)
-        .limit(MAX_HOT_KEYS)
+        .orderBy(F.desc("salts"))
+        .take(MAX_HOT_KEYS)
     )
+    if not frequent:
+        return rows.join(entries, on, how)
+
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent, f"{rows.select(*on).schema.toDDL()}, salts int"))
     salts, draw = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
     has_null_key = F.array_contains(F.array(*[F.isnull(name) for name in on]), True)
     salted_rows = rows.join(hot_keys, on, "left").withColumn(

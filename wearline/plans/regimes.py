@@ -225,7 +225,7 @@ def fit_statistics(readings: DataFrame, seed: int = SEED) -> DataFrame:
         F.transform("by_regime", lambda regime: regime["mean"]).alias("sensor_means"),
         F.transform("by_regime", lambda regime: regime["std"]).alias("sensor_stds"),
     )
-    return statistics.checkpoint()
+    return readings.sparkSession.createDataFrame(statistics.toArrow())
 
 
 def setting_stats(spark: SparkSession, data_dir: str) -> DataFrame:

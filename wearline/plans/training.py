@@ -7,7 +7,7 @@ Only parameters and error sums leave the executors. Shards depend on a dataset's
 alone, so neither the cluster's size nor other data changes a model.
 
 A job publishes its models under `models` in its output folder, from where `model_dir` serves them,
-and appends to `run_log.parquet` there, which the experiment reports read.
+and appends to the run log in `experiments`, which is a data folder for the experiment reports.
 """
 
 import functools
@@ -101,7 +101,7 @@ def train_rul_model(
     models = serving_models(spark.read.schema(trained.schema).parquet(*publish_models(trained, output_dir)))
 
     predictions = score_windows(labelled.where(F.col("role") == "test"), models).checkpoint()
-    log_runs(measure_runs(models, predictions), f"{output_dir}/run_log.parquet")
+    log_runs(measure_runs(models, predictions), f"{output_dir}/experiments/run_log.parquet")
     return predictions.select(*SERVICE_ENGINE, "cycle", "predicted_rul", "actual_rul")
 
 
@@ -185,7 +185,7 @@ def retrain(
 
     models = serving_models(spark.read.schema(trained.schema).parquet(*published))
     runs = measure_runs(models, score_windows(labelled.where(F.col("role") == "test"), models))
-    log_runs(runs, f"{storage_dir}/run_log.parquet")
+    log_runs(runs, f"{storage_dir}/experiments/run_log.parquet")
 
     fit_windows = (
         labelled.where(F.col("role") != "test")
@@ -233,7 +233,7 @@ def context_length_search(
         models = train_models(labelled, statistics, replace(settings, context_length=length), run_time, longest)
         predictions = score_windows(labelled.where(F.col("role") == "test"), models, first_end=longest)
         trials.append(measure_runs(models, predictions))
-        log_runs(trials[-1], f"{output_dir}/run_log.parquet", trial)
+        log_runs(trials[-1], f"{output_dir}/experiments/run_log.parquet", trial)
 
     best_first = Window.partitionBy("dataset").orderBy("best_val_mae", "context_length")
     return functools.reduce(DataFrame.unionByName, trials).select(

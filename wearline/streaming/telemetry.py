@@ -73,7 +73,7 @@ def stream_raw_ingest(
 
     lines = (
         spark.read.schema(LINES_SCHEMA)
-        .option("basePath", f"{output_dir}/lines")
+        .option("basePath", output_dir)
         .parquet(*finished_versions(spark, f"{output_dir}/lines"))
     )
     quarantine = spark.read.schema(REJECTED_LINES_SCHEMA).parquet(*finished_versions(spark, f"{output_dir}/quarantine"))
