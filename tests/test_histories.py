@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import RIG_CYCLES
 from tests.support import START, reading, write_tables
-from wearline.operators.histories import cut_segments, map_windows
+from wearline.operators.histories import cut_segments, histories_of, map_windows
 from wearline.plans.fleet import latest_readings_requests
 
 GAPS = st.lists(st.sampled_from([1, 1, 1, 2, 1500, 4096, 10**12]), min_size=1, max_size=60)
@@ -52,10 +52,18 @@ def test_a_long_history_is_cut_into_bounded_segments(spark):
 def test_routes_that_are_too_many_to_broadcast_give_the_same_segments(spark, monkeypatch):
     readings = readings_at(spark, [RIG_CYCLES])
     expected = sorted(cut_segments(readings, 9)[0].collect())
-    monkeypatch.setattr("wearline.operators.histories.MAX_BROADCAST_ROUTES", 0)
+    monkeypatch.setattr("wearline.operators.histories.MAX_BROADCAST_ROWS", 0)
     assert sorted(cut_segments(readings, 9)[0].collect()) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", [2, 1], ids=["broadcast", "salted"])
+def test_histories_are_picked_by_a_list_of_any_length(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("wearline.operators.histories.MAX_BROADCAST_ROWS", broadcast_limit)
+    engines = spark.range(1, 3).select(F.lit("D").alias("dataset"), F.col("id").alias("unit_nr"))
+    picked = histories_of(readings_at(spark, [range(9), range(12_000), range(5)]), engines)
+    assert dict(picked.groupBy("unit_nr").count().collect()) == {1: 12_000, 2: 5}
+
+
 @pytest.mark.parametrize("count", [3, 5000])
 def test_the_end_of_a_long_history_is_found_at_any_depth(spark, tmp_path, count):
     rig = [reading("FD001", "test", 1, cycle) for cycle in range(20_000)]

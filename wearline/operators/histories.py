@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.functions.numeric import from_tensor, rows_by_value, to_tensor
-from wearline.operators.skew import number_rows
+from wearline.operators.skew import number_rows, salted_join
 from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, RUL_CAP, SEED, require_columns
 from wearline.sources.storage import ensure_checkpoint_dir
 
 BLOCK_BITS = 12
-# Most routes, each a few short fields, that are sent to every executor.
-MAX_BROADCAST_ROUTES = 500_000
+# Most engines or routes, each a few short fields, that are sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
 # So many windows are assembled at a time, which keeps them in the processor's cache.
 WINDOWS_PER_CALL = 256
 
@@ -73,6 +73,17 @@ def incomplete_rows(telemetry: DataFrame) -> DataFrame:
     return telemetry.where(~is_complete()).withColumn("offending_columns", offending)
 
 
+def histories_of(readings: DataFrame, engines: DataFrame) -> DataFrame:
+    """The readings of the engines that a table of key columns lists.
+
+    A list that is short enough is broadcast, so that the other readings never reach a shuffle.
+    Otherwise the join is salted, which spreads a long history over many tasks.
+    """
+    if engines.count() <= MAX_BROADCAST_ROWS:
+        return readings.join(F.broadcast(engines), engines.columns, "left_semi")
+    return salted_join(readings, engines, engines.columns, spread_by=[CYCLE], how="left_semi")
+
+
 def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
     """One row per engine and block, with the `first_cycle`, `last_cycle` and `readings` of the whole history.
 
@@ -134,9 +145,9 @@ def label_readings(
 def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENGINE) -> tuple[DataFrame, DataFrame]:
     """Cut histories into segments that can each see `lookback` readings into the past.
 
-    Returns the segments' rows, and their blocks with the engine's `first_cycle` and `last_cycle`.
-    In the rows, `block` names the segment, `lead_in` marks the copies, and `rows_skipped` counts the
-    engine's readings before the segment. Facts joined through the blocks share the segments' shuffle.
+    Returns the segments' rows and the `history_blocks`. In the rows, `block` names the segment,
+    `lead_in` marks the copies, and `rows_skipped` counts the engine's readings before the segment.
+    Facts joined through the blocks share the segments' shuffle.
     """
     ensure_checkpoint_dir(readings.sparkSession)
     blocked = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
@@ -161,6 +172,7 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
                 "ahead": F.collect_list(as_segment).over(in_order.rowsBetween(0, lookback)),
                 "first_cycle": F.min("lowest").over(history),
                 "last_cycle": F.max(F.col("tail")[0]).over(history),
+                "readings": F.sum("rows").over(history),
             }
         )
         .checkpoint()
@@ -182,7 +194,7 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
             F.greatest(F.col("segment_start") - lookback, F.lit(0)).alias("rows_skipped"),
         )
     )
-    strategy = "broadcast" if routes.count() <= MAX_BROADCAST_ROUTES else "shuffle_hash"
+    strategy = "broadcast" if routes.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
     segments = (
         blocked.join(routes.hint(strategy), [*engine, "block"], "left")
         .where(F.col("from_cycle").isNull() | (F.col(CYCLE) >= F.col("from_cycle")))
@@ -193,7 +205,7 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
             F.coalesce("rows_skipped", F.lit(0)).alias("rows_skipped"),
         )
     )
-    return segments, outline.select(*engine, "block", "first_cycle", "last_cycle")
+    return segments, outline.select(*engine, "block", "first_cycle", "last_cycle", "readings")
 
 
 def map_windows(

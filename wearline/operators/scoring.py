@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import from_tensor, is_finite_vector, rows_by_value, to_tensor, usable_scale
-from wearline.operators.histories import WINDOWS_PER_CALL, cut_segments, label_readings, map_windows
+from wearline.operators.histories import WINDOWS_PER_CALL, map_windows
 from wearline.operators.networks import NETWORKS
 from wearline.schema import CHANNELS, CYCLE, ENGINE, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
 
@@ -73,6 +73,11 @@ def serving_models(checkpoints: DataFrame, all_versions: bool = False) -> DataFr
     return checkpoints.sparkSession.createDataFrame(models)
 
 
+def longest_context(models: DataFrame) -> int:
+    """The most readings that any of the serving models looks at."""
+    return max((length for (length,) in models.select("context_length").collect()), default=1)
+
+
 def with_regimes(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Add the columns of the dataset's model, the nearest `operating_regime` and its `squared_distance`.
 
@@ -124,12 +129,11 @@ def latest_window_rows(readings: DataFrame, models: DataFrame) -> DataFrame:
     `step` numbers them from 0 for the oldest. A short history repeats its first reading in front.
     Spark applies the limit on `recency` in every task before the shuffle, so no history is gathered.
     """
-    longest = max((model.context_length for model in models.select("context_length").collect()), default=1)
     newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
     latest = (
         readings.select(*SERVICE_ENGINE, CYCLE, "channels")
         .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= longest)
+        .where(F.col("recency") <= longest_context(models))
         .withColumn("is_oldest", F.lead(CYCLE).over(newest_first).isNull())
     )
     own_step = F.col("context_length") - F.col("recency")
@@ -210,34 +214,29 @@ def score_latest(readings: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_windows(
-    readings: DataFrame,
+    segments: DataFrame,
     models: DataFrame,
-    sidecar: DataFrame | None = None,
     engine: Sequence[str] = ENGINE,
     first_end: int | None = None,
     run_model: Callable[[Row, np.ndarray], np.ndarray] = predict,
 ) -> DataFrame:
     """Score every full window with its dataset's model; nothing is padded, floored or capped.
 
-    Besides the engine and `predicted_rul`, a row has the `cycle`, `operating_regime` and capped label
-    `actual_rul` of the window's last reading. Without a `sidecar` to label them from, the readings
-    must already have `rul_capped`. `first_end` skips the windows that end before that reading.
+    The segments must be labelled and look back as far as the `longest_context` needs. Besides the
+    engine and `predicted_rul`, a row has the `cycle`, `operating_regime` and capped label `actual_rul`
+    of the window's last reading. `first_end` skips the windows that end before that reading.
     """
     by_dataset = {model.dataset: model for model in models.collect()}
-    longest = max((model.context_length for model in by_dataset.values()), default=1)
 
     def score(dataset: str, windows: np.ndarray) -> list[np.ndarray]:
         model = by_dataset[dataset]
         estimates = run_model(model, windows[:, -model.context_length :])
         return [estimates[:, estimates.shape[1] // 2].astype(np.float64)]
 
-    segments, blocks = cut_segments(readings.where(F.col("dataset").isin(list(by_dataset))), longest - 1, engine)
-    if sidecar is not None:
-        segments = label_readings(segments, blocks, sidecar, engine)
     scored = map_windows(
         with_features(segments, models),
         "features",
-        longest,
+        longest_context(models),
         score,
         "predicted_rul double",
         keep=["operating_regime", "rul_capped"],

@@ -77,12 +77,13 @@ def salted_join(
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
         .where(F.col("salts") > 1)
         .orderBy(F.desc("salts"))
-        .take(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
-    if not frequent:
+    if frequent.num_rows == 0:
         return rows.join(entries, on, how)
 
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent, f"{rows.select(*on).schema.toDDL()}, salts int"))
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(frequent))
     salts, draw = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
     has_null_key = F.array_contains(F.array(*[F.isnull(name) for name in on]), True)
     salted_rows = rows.join(hot_keys, on, "left").withColumn(

@@ -14,8 +14,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.operators.histories import assign_roles, history_blocks, label_readings
-from wearline.operators.scoring import score_windows, serving_models
+from wearline.operators.histories import assign_roles, cut_segments, history_blocks, label_readings
+from wearline.operators.scoring import longest_context, score_windows, serving_models
 from wearline.operators.skew import number_rows
 from wearline.plans.accuracy import summarize_errors
 from wearline.schema import CHANNELS, CYCLE, DATASETS, ENGINE, READING, SEED
@@ -272,8 +272,11 @@ def score_raw_drops(
 
     test_lines = raw_lines.where(F.col("file_name").startswith("test_"))
     readings = delivered_readings(parse_sensor_lines(test_lines)).checkpoint()
+    models = serving_models(checkpoints)
+    segments, blocks = cut_segments(readings, longest_context(models) - 1, DELIVERED_ENGINE)
+    labelled_segments = label_readings(segments, blocks, parse_label_lines(raw_lines), DELIVERED_ENGINE)
     predictions = (
-        score_windows(readings, serving_models(checkpoints), parse_label_lines(raw_lines), DELIVERED_ENGINE)
+        score_windows(labelled_segments, models, DELIVERED_ENGINE)
         .withColumnRenamed("unit_nr", "unit_number")
         .drop("split")
         .checkpoint()

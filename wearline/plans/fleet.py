@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import exact_mean, exact_std
-from wearline.operators.histories import BLOCK_BITS, clean
+from wearline.operators.histories import BLOCK_BITS, clean, histories_of
 from wearline.operators.scoring import score_latest, serving_models
 from wearline.operators.skew import salted_join
 from wearline.plans.search import search_by_words
@@ -156,20 +156,18 @@ def fleet_kpis_by_threshold(
 # Diagnosis
 
 
-def shift_scores(readings: DataFrame, engines: DataFrame | None = None) -> DataFrame:
+def shift_scores(readings: DataFrame) -> DataFrame:
     """Score and rank how far each raw sensor of each in-service engine has left its earlier history.
 
     The score is the change of the mean plus half the trend over the recent readings, both in deviations
     of the baseline. The baseline is all earlier readings, but at least as many as are recent, so the two
-    overlap below ten readings. `engines`, if given, limits the work to those engines.
+    overlap below ten readings.
     """
     blocked = readings.withColumn("block", F.shiftright(CYCLE, BLOCK_BITS))
     blocks = blocked.groupBy(*SERVICE_ENGINE, "block").agg(
         F.size(F.collect_set(CYCLE)).alias("rows"),
         F.slice(F.sort_array(F.collect_set(CYCLE), asc=False), 1, MAX_RECENT + 1).alias("tail"),
     )
-    if engines is not None:
-        blocks = blocks.join(engines, SERVICE_ENGINE, "left_semi")
 
     # The length of a history and its last 21 cycles settle both spans, so every block can be told their bounds.
     history = Window.partitionBy(*SERVICE_ENGINE)
@@ -268,7 +266,9 @@ def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFra
     readings = clean(telemetry.where(F.col("split") == "test")).select(*SERVICE_ENGINE, CYCLE, "channels").checkpoint()
     rul = F.col("predicted_rul")
     scores = score_latest(readings, models).withColumn("anomaly", rul < threshold).checkpoint()
-    causes = root_causes(shift_scores(readings, scores.where(F.col("anomaly"))))
+
+    flagged = scores.where(F.col("anomaly")).select(*SERVICE_ENGINE)
+    causes = root_causes(shift_scores(histories_of(readings, flagged)))
     priority = F.when(F.col("anomaly"), order_priority(rul))
     return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
 
@@ -422,8 +422,8 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
 
     rul, threshold = F.col("predicted_rul"), F.col("threshold")
     highest_thresholds = calls.groupBy(*SERVICE_ENGINE).agg(F.max(threshold).alias("threshold"))
-    flagged = scores.join(highest_thresholds, SERVICE_ENGINE).where(rul < threshold)
-    findings = scores.join(root_causes(shift_scores(readings, flagged)), SERVICE_ENGINE, "left")
+    flagged = scores.join(highest_thresholds, SERVICE_ENGINE).where(rul < threshold).select(*SERVICE_ENGINE)
+    findings = scores.join(root_causes(shift_scores(histories_of(readings, flagged))), SERVICE_ENGINE, "left")
 
     # Ten unit numbers for each of the four supported datasets.
     suggestions = (

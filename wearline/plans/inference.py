@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import asymmetric_penalty, smooth_l1
-from wearline.operators.histories import clean
-from wearline.operators.scoring import MAX_MODELS, predict, score_latest, score_windows, serving_models, validate_models
+from wearline.operators.histories import clean, cut_segments, label_readings
+from wearline.operators.scoring import (
+    MAX_MODELS,
+    longest_context,
+    predict,
+    score_latest,
+    score_windows,
+    serving_models,
+    validate_models,
+)
 from wearline.schema import RUL_CAP, SERVICE_ENGINE
 from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
@@ -59,12 +67,13 @@ def batch_inference(
     sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else checkpoints_path)
     if datasets:
-        checkpoints = checkpoints.where(F.col("dataset").isin(*datasets))
+        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
 
     models = serving_models(checkpoints)
     readings = clean(telemetry.where(F.col("split") == "test"))
+    segments, blocks = cut_segments(readings, lookback=longest_context(models) - 1)
     predictions = (
-        score_windows(readings, models, sidecar, run_model=run_model)
+        score_windows(label_readings(segments, blocks, sidecar), models, run_model=run_model)
         .select(
             "dataset",
             F.col("unit_nr").alias("unit_number"),
@@ -78,10 +87,10 @@ def batch_inference(
 
     # The lengths of the histories alone say how many windows there must be.
     expected = (
-        readings.groupBy(*SERVICE_ENGINE)
-        .count()
+        blocks.select(*SERVICE_ENGINE, "readings")
+        .distinct()
         .join(F.broadcast(models.select("dataset", "context_length")), "dataset")
-        .agg(F.sum(F.greatest(F.col("count") - F.col("context_length") + 1, F.lit(0))))
+        .agg(F.sum(F.greatest(F.col("readings") - F.col("context_length") + 1, F.lit(0))))
         .first()[0]
     )
     error = F.col("predicted_rul") - F.col("actual_rul")
@@ -151,9 +160,11 @@ def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None =
     for (dataset,) in telemetry.select("dataset").distinct().join(run_tags, "dataset", "left_anti").take(MAX_MODELS):
         logger.warning("%s has no valid checkpoint and is skipped", dataset)
 
+    readings = clean(telemetry.where(F.col("split") == "test"))
+    segments, blocks = cut_segments(readings, lookback=longest_context(models) - 1)
     error = F.col("predicted_rul") - F.col("actual_rul")
     errors = (
-        score_windows(clean(telemetry.where(F.col("split") == "test")), models, sidecar)
+        score_windows(label_readings(segments, blocks, sidecar), models)
         .where(F.col("actual_rul").isNotNull())
         .groupBy("dataset")
         .agg(

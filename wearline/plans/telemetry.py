@@ -12,12 +12,13 @@ from wearline.operators.histories import (
     BLOCK_BITS,
     assign_roles,
     clean,
+    histories_of,
     history_blocks,
     incomplete_rows,
     is_complete,
     label_readings,
 )
-from wearline.operators.skew import number_rows, salted_join
+from wearline.operators.skew import number_rows
 from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, SEED, SETTINGS
 from wearline.sources.storage import (
     checked_csv_headers,
@@ -186,8 +187,12 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with its remaining useful life, plain and capped."""
-    readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
+    ensure_checkpoint_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+
+    # Labels need two passes but only the keys, so the 24 channels are read and checked just once.
+    readings = clean(telemetry).select(*READING).checkpoint()
     return label_readings(readings, history_blocks(readings), sidecar).select(*READING, "rul", "rul_capped")
 
 
@@ -294,8 +299,7 @@ def merge_labelled_batch(batch: DataFrame, sidecar: DataFrame, table_dir: str) -
     )
     if versions:
         stored = spark.read.parquet(*versions).withColumnRenamed("rul", "stored_rul").drop("rul_capped")
-        touched = salted_join(stored, batch.select(*ENGINE).distinct(), ENGINE, spread_by=[CYCLE], how="left_semi")
-        candidates = candidates.unionByName(touched)
+        candidates = candidates.unionByName(histories_of(stored, batch.select(*ENGINE).distinct()))
 
     # Under equal ids a stored row beats its repeat, whose null revision sorts first.
     newest = F.max_by(F.struct("reading_id", "channels", "stored_rul", "revision"), F.struct("reading_id", "revision"))

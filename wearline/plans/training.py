@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import rows_by_value, smooth_l1, to_tensor
 from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
 from wearline.operators.networks import WEIGHT_DECAY, TrainingSettings, error_totals, train_on_shard
-from wearline.operators.scoring import score_latest, score_windows, serving_models, with_features
+from wearline.operators.scoring import longest_context, score_latest, score_windows, serving_models, with_features
 from wearline.operators.skew import sum_arrays
 from wearline.plans.regimes import fit_statistics
 from wearline.plans.telemetry import PROCESSED_FILE, read_processed
@@ -100,7 +100,8 @@ def train_rul_model(
     trained = train_models(labelled, training_statistics(labelled, settings.seed), settings, datetime.now(UTC))
     models = serving_models(spark.read.schema(trained.schema).parquet(*publish_models(trained, output_dir)))
 
-    predictions = score_windows(labelled.where(F.col("role") == "test"), models).checkpoint()
+    test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=settings.context_length - 1)
+    predictions = score_windows(test_segments, models).checkpoint()
     log_runs(measure_runs(models, predictions), f"{output_dir}/experiments/run_log.parquet")
     return predictions.select(*SERVICE_ENGINE, "cycle", "predicted_rul", "actual_rul")
 
@@ -184,7 +185,8 @@ def retrain(
     published += publish_models(trained, storage_dir)
 
     models = serving_models(spark.read.schema(trained.schema).parquet(*published))
-    runs = measure_runs(models, score_windows(labelled.where(F.col("role") == "test"), models))
+    test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest_context(models) - 1)
+    runs = measure_runs(models, score_windows(test_segments, models))
     log_runs(runs, f"{storage_dir}/experiments/run_log.parquet")
 
     fit_windows = (
@@ -228,11 +230,11 @@ def context_length_search(
     longest, run_time = max(lengths), datetime.now(UTC)
     labelled = readings_with_roles(telemetry, sidecar, replace(settings, context_length=longest)).checkpoint()
     statistics = training_statistics(labelled, settings.seed)
+    test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest - 1)
     trials = []
     for trial, length in enumerate(lengths):
         models = train_models(labelled, statistics, replace(settings, context_length=length), run_time, longest)
-        predictions = score_windows(labelled.where(F.col("role") == "test"), models, first_end=longest)
-        trials.append(measure_runs(models, predictions))
+        trials.append(measure_runs(models, score_windows(test_segments, models, first_end=longest)))
         log_runs(trials[-1], f"{output_dir}/experiments/run_log.parquet", trial)
 
     best_first = Window.partitionBy("dataset").orderBy("best_val_mae", "context_length")

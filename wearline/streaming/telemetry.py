@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.operators.histories import clean, incomplete_rows
-from wearline.operators.scoring import score_latest, serving_models
-from wearline.operators.skew import salted_join
+from wearline.operators.histories import clean, histories_of, incomplete_rows
+from wearline.operators.scoring import longest_context, score_latest, serving_models
 from wearline.plans.deliveries import FILE, parse_sensor_lines
 from wearline.plans.fleet import DEFAULT_CYCLES, order_priority, risk_band, root_causes, shift_scores
 from wearline.schema import ALERT_THRESHOLD, CYCLE, RAW_LINES_SCHEMA, READING, SERVICE_ENGINE, TELEMETRY_SCHEMA
@@ -204,7 +203,7 @@ def stream_fleet_triage(
     history_dir, latest_dir, decisions_dir = (f"{output_dir}/{name}" for name in ("history", "latest", "decisions"))
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
     models = serving_models(checkpoints)
-    lookback = max((model.context_length for model in models.select("context_length").collect()), default=1)
+    lookback = longest_context(models)
 
     # If the job resumes with a model that looks further back, the latest readings are refilled first.
     if versions := finished_versions(spark, history_dir):
@@ -215,9 +214,11 @@ def stream_fleet_triage(
     def triage(batch: DataFrame, batch_id: int) -> None:
         history = spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, history_dir))
         arrived = clean(batch).drop("received_at")
-        already_known = [arrived[name] == history[name] for name in READING]
-        already_known.append(arrived["reading_id"] <= history["reading_id"])
-        changes = arrived.join(history, already_known, "left_anti").checkpoint()
+
+        # Only stored rows with an id at least as high can supersede an arrival, so old files are skipped.
+        rivals = history.where(F.col("reading_id") >= batch.agg(F.min("reading_id")).first()[0])
+        superseded = [arrived[name] == rivals[name] for name in READING] + [arrived.reading_id <= rivals.reading_id]
+        changes = arrived.join(rivals, superseded, "left_anti").checkpoint()
         if changes.isEmpty():
             return
 
@@ -227,7 +228,7 @@ def stream_fleet_triage(
 
         rul = F.col("predicted_rul")
         flagged = scores.where(rul < threshold).select(*SERVICE_ENGINE)
-        histories = salted_join(changes.unionByName(history), flagged, SERVICE_ENGINE, [CYCLE], "left_semi")
+        histories = histories_of(changes.unionByName(history), flagged)
         causes = root_causes(shift_scores(newest_readings(histories).checkpoint()))
         decisions = (
             scores.join(causes, SERVICE_ENGINE, "left")
