@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
 from wearline.__main__ import commands
 from wearline.plans import sql
 
@@ -18,7 +18,7 @@ def comparisons(spark, request):
     def compare(name, data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
@@ -30,3 +30,8 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", ["fleet_triage", "batch_inference", "manual_search", "processed_csv_reload"])
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []

@@ -64,17 +64,19 @@ def test_csv_sets_are_found_under_awkward_names(spark, tmp_path):
     assert all(spark.read.csv(path, "value int", header=True).count() == 1 for path in sets.values())
 
 
-def cluster_session(settings, chosen):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+def made_up_session(master, settings, chosen):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None))
+    context.setCheckpointDir = chosen.append
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_checkpoints_and_scratch_go_to_the_configured_folder():
     chosen = []
-    scratch_dir = new_scratch_dir(cluster_session({"spark.checkpoint.dir": "/shared"}, chosen))
+    scratch_dir = new_scratch_dir(made_up_session("yarn", {"spark.checkpoint.dir": "/shared"}, chosen))
     assert scratch_dir.startswith("/shared/") and chosen == ["/shared"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    assert Path(ensure_checkpoint_dir(made_up_session("local[2]", {}, []))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        ensure_checkpoint_dir(cluster_session({}, []))
+        ensure_checkpoint_dir(made_up_session("yarn", {}, []))

@@ -69,13 +69,13 @@ def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_p
 def test_a_model_depends_only_on_its_own_training_engines(spark, tmp_path):
     alone = small_fleet("FD001")
     crowded = small_fleet("FD001", test_engines=2)["telemetry"] + small_fleet("FD002", 3)["telemetry"]
-    training.train_rul_model(spark, write_tables(tmp_path / "a", **alone), f"{tmp_path}/a", settings=QUICK)
-    with session_settings(
-        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
-        training.train_rul_model(
-            spark, write_tables(tmp_path / "b", telemetry=crowded[::-1]), f"{tmp_path}/b", settings=QUICK
-        )
+    alone_dir = write_tables(tmp_path / "a", **alone)
+    crowded_dir = write_tables(tmp_path / "b", telemetry=crowded[::-1])
+    other_cluster = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    training.train_rul_model(spark, alone_dir, alone_dir, settings=QUICK)
+    with session_settings(spark, other_cluster):
+        training.train_rul_model(spark, crowded_dir, crowded_dir, settings=QUICK)
     first, second = (latest_models(spark, f"{tmp_path}/{name}")[0] for name in "ab")
     assert np.array_equal(first.parameters, second.parameters)
 

@@ -78,7 +78,7 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
-    """Judge each non-blank line of the sensor files: its `status` is 'ok', 'field_count' or 'bad_value'.
+    """Check each non-blank line of the sensor files: its `status` is 'ok', 'field_count' or 'bad_value'.
 
     Accepted lines get `unit_nr`, `time_in_cycles` and `channels`; rejected ones keep their
     `line_text`. No line can fail the job.
