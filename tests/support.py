@@ -147,6 +147,14 @@ def checkpoint(dataset: str, run_tag: str = "20250101_020000", context_length: i
     }
 
 
+def plain_checkpoint(run_tag: str = "20250101_020000", context_length: int = 1, bias: float = 0.0) -> dict:
+    """A checkpoint of FD001 that normalizes nothing, and predicts its bias plus the sum of the first sensor."""
+    unscaled = {"op_mean": [0.0] * 3, "op_std": [1.0] * 3, "sensor_means": [[0.0] * 21], "sensor_stds": [[1.0] * 21]}
+    weights = [[float(name == "sensor_1") for name in CHANNELS]] * context_length
+    one_regime = {"n_regimes": 1, "regime_centers": [[0.0] * 3]}
+    return checkpoint("FD001", run_tag, context_length, **unscaled, **one_regime, weights=weights, bias=bias)
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Evaluate a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()

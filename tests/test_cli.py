@@ -1,7 +1,10 @@
 """The command line, and the chain of commands that the README shows."""
 
 import json
+import pkgutil
+import tomllib
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +14,7 @@ from tests.support import history, write_rows
 from wearline.__main__ import build_parser, commands, main
 from wearline.plans import accuracy, experiments
 from wearline.schema import CHANNELS
-from wearline.streaming.telemetry import current_snapshot
+from wearline.streaming.telemetry import read_latest
 
 
 def test_every_job_has_help(capsys):
@@ -23,6 +26,11 @@ def test_every_job_has_help(capsys):
     assert {"fleet-triage", "retrain", "stream-fleet-triage", "import-deliveries"} < set(parser.format_help().split())
 
 
+def test_the_installed_command_is_this_one():
+    project = tomllib.loads((Path(__file__).parents[1] / "pyproject.toml").read_text())["project"]
+    assert pkgutil.resolve_name(project["scripts"]["wearline"]) is main
+
+
 def test_options_follow_the_job():
     parse = build_parser().parse_args
     command = "retrain --storage-dir s --datasets FD001 FD002 --epochs 3 --run-time 2025-03-31T04:00+02:00"
@@ -51,7 +59,7 @@ def test_a_mistyped_model_folder_is_an_error(spark, awkward_dir):
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "rows.parquet", "telemetry", history("FD001", "test", 1, range(9)))
     main(["stream-latest-readings", "--source-dir", f"{tmp_path}/inbox", "--output-dir", str(tmp_path), "--count", "4"])
-    assert current_snapshot(spark, f"{tmp_path}/latest")[1].count() == 4
+    assert read_latest(spark, f"{tmp_path}/latest").count() == 4
 
 
 def write_lines(path, rows):

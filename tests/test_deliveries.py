@@ -8,7 +8,8 @@ import pytest
 from tests import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, session_settings
 from wearline.plans import sql
-from wearline.plans.deliveries import preprocess_deliveries, read_deliveries, score_raw_drops
+from wearline.plans.deliveries import import_deliveries, preprocess_deliveries, read_deliveries, score_raw_drops
+from wearline.plans.telemetry import read_labels, update_labels
 from wearline.schema import CHANNELS
 
 
@@ -33,7 +34,7 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, tmp_path):
     (tmp_path / "archive" / "stray.txt").write_text("in no delivery")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_deliveries(spark, str(tmp_path)).collect()
+        lines = read_deliveries(spark, str(tmp_path)).select("drop_id", "file_name", "line_no", "line_text").collect()
     sizes = {(7, "whole.txt"): 3000, (7, "parts.txt"): 4, (0, "loose.txt"): 1}
     expected = [(*file, number, str(number)) for file, size in sizes.items() for number in range(1, size + 1)]
     assert_same_rows(lines, expected)
@@ -66,3 +67,12 @@ def test_scoring_deliveries_writes_predictions_and_summary(spark, tmp_path, awkw
     predictions = spark.read.csv(f"{tmp_path}/predictions", header=True)
     assert (predictions.count(), predictions.dropna().count(), summary.windows) == (4 + 2 + 5, 9, 9)
     assert next(tmp_path.glob("summary/*.csv")).read_text().startswith("drop_id,dataset,windows,engines,window_mae")
+
+
+def test_a_corrected_delivery_replaces_the_stored_reading(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for value in ("1.0", "2.0"):
+        (tmp_path / "raw" / "train_FD001.txt").write_text("1 1" + f" {value}" * len(CHANNELS))
+        import_deliveries(spark, f"{tmp_path}/raw", str(tmp_path))
+        update_labels(spark, str(tmp_path), str(tmp_path))
+    assert [row.channels for row in read_labels(spark, f"{tmp_path}/labelled").collect()] == [[2.0] * len(CHANNELS)]

@@ -1,9 +1,12 @@
 """Jobs that change the order table and the inventory can be repeated safely."""
 
+from datetime import timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables
-from tests.support import all_versions, assert_same_rows, write_tables
+from tests.support import START, all_versions, assert_same_rows, write_tables
 from wearline.plans import maintenance
 
 
@@ -60,3 +63,32 @@ def test_the_export_is_csv_by_dataset(spark, tmp_path, awkward_dir):
     written = spark.read.csv(f"{tmp_path}/export", exported.schema, header=True).select(*exported.columns)
     assert_same_rows(written.collect(), exported.collect())
     assert next(tmp_path.glob("export/dataset=FD002/*.csv")).read_text().startswith("engine_id,latest_cycle,")
+
+
+def test_each_call_sees_what_was_written_before_it_and_later_readers_see_everything(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearline.sources.storage.MAX_VERSIONS", 1)
+    order = {"tool": "create_work_order", "engine_id": 3, "priority": "HIGH", "description": "x"}
+    get, check = {"tool": "get_work_order", "work_order_id": 1}, {"tool": "check_parts_inventory", "part_id": "P"}
+    log = [get, check, {**order, "failure_mode_id": "HPC-1"}, get, check, {**order, "priority": None}, check]
+    calls = [{"call_id": hour, "called_at": START + timedelta(hours=hour), **call} for hour, call in enumerate(log)]
+    part = {"part_id": "P", "part_name": "pin"}
+    # The load that arrives last has the lower id, so it replaces nothing.
+    loads = [
+        {**part, "load_id": load_id, "loaded_at": START + timedelta(hours=hour), "quantity": quantity}
+        for load_id, hour, quantity in ((8, 4, 50), (7, 5, 0))
+    ]
+    tables = {"tool_calls": calls * 2, "spare_stock": [{**part, "quantity": 9}], "spare_loads": loads}
+    data_dir, store = write_tables(tmp_path / "data", **tables), str(tmp_path)
+
+    answers = sorted(maintenance.maintenance_call_replay(spark, data_dir, store).collect())
+    assert [row.outcome for row in answers] == ["not_found", "ok", "ok", "ok", "ok", "rejected", "ok"]
+    assert [row.spare[2:] for row in answers if row.spare] == [(9, 10, None, "LOW"), *[(50, 10, 8, "ADEQUATE")] * 2]
+    assert answers[2].work_order == answers[3].work_order
+    assert sorted(maintenance.maintenance_call_replay(spark, data_dir, store).collect()) == answers
+
+    assert {row.status for row in maintenance.work_order_lookup(spark, data_dir, store).collect()} == {"OPEN"}
+    assert {row.quantity for row in maintenance.spare_availability(spark, data_dir, store).collect()} == {50}
+    assert maintenance.order_spare_check(spark, data_dir, store).count() == 1
+    assert maintenance.read_stock(spark, store).count() == maintenance.read_orders(spark, store).count() == 1
+    with pytest.raises(FileNotFoundError):
+        maintenance.work_order_lookup(spark, data_dir, data_dir)

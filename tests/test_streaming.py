@@ -22,6 +22,8 @@ from tests.support import (
 )
 from wearline.operators.scoring import serving_models
 from wearline.plans import deliveries, fleet, maintenance, sql
+from wearline.plans.telemetry import update_labels
+from wearline.sources.storage import engine_bucket
 from wearline.streaming import operations, telemetry
 
 
@@ -103,11 +105,33 @@ def test_latest_readings_equal_the_end_of_each_history(data_dir, replay):
         FROM clean_readings WHERE split = 'test' QUALIFY recency <= 36"""
     assert_matches_sql(latest, data_dir, sql.with_dependencies(statement))
 
-    feed.add(history("FD001", "test", 81, range(100, 150))).run()
-    kept = feed.stored("latest").where(F.col("unit_nr") == 81)
+    for first in (100, 150):
+        feed.add(history("FD001", "test", 81, range(first, first + 50))).run()
+    kept = feed.spark.read.parquet(f"{feed.folder}/output/latest/snapshots").where(F.col("unit_nr") == 81)
     assert kept.count() == 36 * telemetry.SNAPSHOT_SLOTS
 
 
+def test_a_batch_of_one_engine_neither_reads_nor_rewrites_the_buckets_of_others(spark, tmp_path):
+    rows = [row for unit in range(40) for row in history("FD001", "test", unit, range(12))]
+    worn_model = checkpoint("FD001", context_length=4, bias=-1e6)
+    feed = Feed(spark, tmp_path, telemetry.stream_fleet_triage, "telemetry", str(tmp_path / "tables"))
+    write_tables(tmp_path / "tables", checkpoints=[worn_model], telemetry=rows)
+    feed.add(rows).run()
+    update_labels(spark, f"{tmp_path}/tables", f"{tmp_path}/output")
+
+    own = spark.createDataFrame([("FD001", 7)], "dataset string, unit_nr bigint").select(engine_bucket()).first()[0]
+    others = [path for path in tmp_path.glob("output/*/*/bucket=*/**/*.parquet") if f"bucket={own}" not in path.parts]
+    assert {path.relative_to(tmp_path).parts[1] for path in others} == {"history", "latest", "labelled"}
+    for path in others:
+        path.write_text("deliberately broken for this test")
+
+    arrival = [reading("FD001", "test", 7, 99)]
+    decision = feed.add(arrival).run().where(F.col("unit_nr") == 7).first()
+    update_labels(spark, write_tables(tmp_path / "later", telemetry=arrival), f"{tmp_path}/output")
+    assert decision.latest_cycle == 99 and decision.hypothesis
+    assert all(path.read_text() == "deliberately broken for this test" for path in others)
+
+
 @pytest.mark.parametrize("stop_after", [1, 2, 3], ids=["after the latest", "after the decisions", "after the history"])
 def test_streamed_triage_equals_batch_triage(spark, data_dir, replay, stop_after):
     feed, decisions = replay(telemetry.stream_fleet_triage, "telemetry", data_dir, stop_after=stop_after)

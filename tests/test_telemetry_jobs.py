@@ -40,10 +40,7 @@ def test_a_few_engines_can_be_fetched(spark, awkward_dir):
 
 def test_the_profile_shows_rows_and_conditions(spark, tmp_path, caplog):
     telemetry.dataset_profile(spark, write_tables(tmp_path, telemetry=history("FD001", "test", 1, range(30))))
-    rows, conditions = (
-        record.getMessage().splitlines()[2:] for record in caplog.records if record.name.startswith("wearline")
-    )
-    assert (len(rows), len(conditions)) == (3, 10)
+    assert (caplog.text.count("First rows: "), caplog.text.count("Operating conditions: ")) == (3, 10)
 
 
 def test_estimated_counts_are_within_five_percent(spark, sample_dir):

@@ -5,13 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, history, run_sql, session_settings, write_tables
-from wearline.operators.networks import TrainingSettings
 from wearline.operators.scoring import serving_models
 from wearline.plans import experiments, fleet, inference, sql, training
+from wearline.plans.training import TrainingSettings
 
 QUICK = TrainingSettings(epochs=8, patience=3)
 RUN_TIME = datetime(2025, 3, 31, 2)
@@ -51,7 +50,7 @@ def small_fleet(dataset, train_engines=6, test_engines=8):
     }
 
 
-def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_path, sample_dir):
+def test_the_default_model_beats_the_mean_and_stops_within_its_patience(spark, tmp_path, sample_dir):
     predictions = training.train_rul_model(spark, sample_dir, str(tmp_path))
     expected = windows_of(sample_dir).filter("split = 'test'").select("dataset, unit_nr, cycle, target").fetchall()
     assert_same_rows(predictions.drop("predicted_rul").collect(), expected)
@@ -61,7 +60,9 @@ def test_the_default_model_beats_the_mean_and_stops_by_its_patience(spark, tmp_p
     replayed = sorted(experiments.early_stopping_replay(spark, f"{tmp_path}/experiments", [25]).collect())
     for run, model in zip(replayed, models, strict=True):
         assert (run.best_epoch, run.best_val_mae) == (model.best_epoch, model.val_mae)
-        assert run.last_epoch == len(model.history) == min(model.best_epoch + 25, 150)
+        assert run.last_epoch == len(model.history) <= min(model.best_epoch + 25, 150)
+        if run.last_epoch < min(model.best_epoch + 25, 150):
+            assert model.history[-1]["train_loss"] <= 1.05 * min(epoch["train_loss"] for epoch in model.history)
     best_runs = experiments.best_run_per_dataset(spark, f"{tmp_path}/experiments").collect()
     assert sum(run.context_length == 56 and run.test_mae <= run.test_rmse for run in best_runs) == 4
 
@@ -80,9 +81,34 @@ def test_a_model_depends_only_on_its_own_training_engines(spark, tmp_path):
     assert np.array_equal(first.parameters, second.parameters)
 
 
-def test_the_patch_transformer_learns(spark, tmp_path):
-    data_dir = write_tables(tmp_path, **small_fleet("FD001"))
-    assert_beats_the_mean(training.patch_transformer_training(spark, data_dir), data_dir)
+def test_a_dataset_with_absurd_spikes_is_still_trained_and_served(spark, tmp_path):
+    tables = small_fleet("FD002")
+    for unit in range(6):
+        spiked = [row for row in tables["telemetry"] if (row["split"], row["unit_nr"]) == ("train", unit)][100]
+        spiked |= {"sensor_2": 1e41, "sensor_3": 1e60, "sensor_5": 1.7e308}
+    data_dir = write_tables(tmp_path, **tables)
+    predictions = training.train_rul_model(spark, data_dir, settings=QUICK)
+    assert predictions.where(F.col("predicted_rul").between(0, 125)).count() == 8 * 5
+    assert_beats_the_mean(predictions, data_dir)
+
+
+def test_a_freshly_trained_model_flags_a_worn_engine_although_another_dataset_fails(
+    spark, tmp_path, monkeypatch, caplog
+):
+    tables = small_fleet("FD001")
+    tables["telemetry"] += small_fleet("FD002", 2, test_engines=1)["telemetry"]
+    data_dir, step = write_tables(tmp_path / "data", **tables), training.Descent.step
+
+    def diverge_on_second_dataset(fit, train, system):
+        return step(fit, train, system * np.nan if fit.model["dataset"] == "FD002" else system)
+
+    monkeypatch.setattr(training.Descent, "step", diverge_on_second_dataset)
+    decisions = sorted(training.retrained_fleet_triage(spark, data_dir, str(tmp_path)).collect())
+    worn, healthy, failed = decisions[0], decisions[3], decisions[-1]
+    assert (worn.run_tag, worn.latest_cycle, worn.priority, healthy.anomaly) == ("20250331_020000", 59, "HIGH", False)
+    assert [value for value in failed if value is not None] == ["FD002", 0, "Prediction failed: no_model", "no_model"]
+    assert "Training of FD002 failed" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/decisions").count() == 9
 
 
 def test_intervals_cover_most_engines_without_being_wide(spark, tmp_path):
@@ -110,19 +136,21 @@ def test_retraining_survives_a_stop_and_keeps_old_versions(spark, tmp_path, monk
     tables = small_fleet("FD001")
     tables["telemetry"] += small_fleet("FD002", 2, test_engines=0)["telemetry"] + small_fleet("FD003", 1)["telemetry"]
     data_dir, storage = write_tables(tmp_path / "data", **tables), str(tmp_path)
-    write = DataFrameWriter.parquet
+    add_file = training.add_small_file
 
-    def stop_amid_second_model(writer, path):
-        if "best_model_FD002" in path:
-            Path(path, "_temporary").mkdir(parents=True)
-            Path(path, "_temporary", "part-0.parquet").write_text("a deliberately broken file, made up for this test")
+    def stop_amid_second_model(session, rows, path):
+        if "best_model_" in path and list(tmp_path.glob("models/*/*/*.parquet")):
+            Path(path).parent.mkdir(parents=True)
+            Path(path).with_name(".model.parquet.draft").write_text("a deliberately broken file, made up for this test")
             raise InterruptedError
-        write(writer, path)
+        add_file(session, rows, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "parquet", stop_amid_second_model)
+        patch.setattr(training, "add_small_file", stop_amid_second_model)
         training.scheduled_retrain(spark, data_dir, storage, RUN_TIME, settings=QUICK)
-    assert [model.dataset for model in latest_models(spark, storage)] == ["FD001"]
+    assert len(latest_models(spark, storage)) == 1
+    recorded = spark.read.parquet(f"{storage}/progress").where(F.col("best_model.parameters").isNotNull())
+    assert {row.dataset for row in recorded.collect() if row.metrics["val_mae"] > 0} == {"FD001", "FD002"}
     assert "FD002 has no processed test set" in caplog.text and "FD003 has no processed val set" in caplog.text
 
     tested, untested = summary = sorted(training.retrain(spark, storage, RUN_TIME, settings=QUICK).collect())

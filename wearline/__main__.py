@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 import wearline.streaming.operations
 import wearline.streaming.telemetry
-from wearline.operators.networks import NETWORKS, TrainingSettings
 from wearline.plans import (
     accuracy,
     condition,
@@ -26,11 +25,13 @@ from wearline.plans import (
     manuals,
     monitoring,
     regimes,
+    scenarios,
     search,
     telemetry,
     training,
     windows,
 )
+from wearline.plans.training import TrainingSettings
 
 JOB_MODULES = [
     deliveries,
@@ -42,6 +43,7 @@ JOB_MODULES = [
     accuracy,
     condition,
     fleet,
+    scenarios,
     manuals,
     search,
     maintenance,
@@ -60,8 +62,9 @@ HINTS = {
     "threshold": "flag engines with fewer remaining cycles than this",
     "run_time": "ISO time of the run, UTC unless it names a zone; repeat it to retry",
     "interval": "keep running, with a batch every so often, such as '1 minute'",
-    "architecture": " or ".join(NETWORKS),
-    "lr": "initial learning rate; by default one that suits the architecture",
+    "index_dir": "folder of the stored manual index",
+    "store_dir": "folder with the stored orders and inventory; without it, those of the data folder",
+    "lr": "rate of the first step, the inverse of its damping",
 }
 TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
 
@@ -150,7 +153,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
-    if "architecture" in options:
+    if "patience" in options:
         options["settings"] = TrainingSettings(**{field.name: options[field.name] for field in TRAINING_OPTIONS})
     arguments = {parameter.name: options[parameter.name] for parameter in job_parameters(options["job"])}
 

@@ -1,7 +1,7 @@
 """Applying stored models to readings: validation, operating regimes, normalization and prediction.
 
 A model is one row: the statistics that its inputs are normalized by, and either the `weights` and
-`bias` of a linear model, as in the checkpoints table, or the `parameters` of a trained network.
+`bias` of a linear model, as in the checkpoints table, or the `parameters` of a trained regression.
 
 Sensors depend far more on the operating condition than on wear. So the settings are standardized
 and matched to the nearest regime center, and each sensor is standardized within that regime.
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import from_tensor, is_finite_vector, rows_by_value, to_tensor, usable_scale
 from wearline.operators.histories import WINDOWS_PER_CALL, map_windows
-from wearline.operators.networks import NETWORKS
+from wearline.operators.regressor import ARCHITECTURE, estimate, summarize_windows
 from wearline.schema import CHANNELS, CYCLE, ENGINE, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
 
-# Most models, and so most datasets, that one job fits or serves. Each has a few kilobytes of statistics.
+# Most models, and so most datasets, that are fitted or served at a time, and most bytes that they may hold.
 MAX_MODELS = 4096
+MAX_MODEL_BYTES = 128 << 20
 # An engine as seen by one model; `file_path` names the model.
 MODEL_WINDOW = [*SERVICE_ENGINE, "file_path", "run_tag", "context_length"]
 
@@ -46,7 +47,7 @@ def validate_models(checkpoints: DataFrame) -> DataFrame:
         "sensor_stds": is_matrix("sensor_stds", "n_regimes", len(SENSORS)),
     }
     if "parameters" in checkpoints.columns:
-        rules |= {"architecture": F.col("architecture").isin(*NETWORKS), "parameters": F.length("parameters") > 0}
+        rules |= {"architecture": F.col("architecture") == ARCHITECTURE, "parameters": F.length("parameters") > 0}
     else:
         rules |= {"weights": is_matrix("weights", "context_length", len(CHANNELS)), "bias": F.abs("bias") < math.inf}
     require_columns(checkpoints.columns, ["file_path", "dataset", "run_tag", *rules], "checkpoints")
@@ -59,15 +60,25 @@ def serving_models(checkpoints: DataFrame, all_versions: bool = False) -> DataFr
     """Each dataset's current model: the valid one with the greatest run tag, then the greatest file path.
 
     With `all_versions`, every valid model; `is_current` tells them apart. The models are counted and
-    then held in the plan, so whatever uses them may broadcast or collect them.
+    measured, then held in the plan, so whatever uses them may broadcast or collect them.
     """
     newest_first = Window.partitionBy("dataset").orderBy(F.desc("run_tag"), F.desc("file_path"))
     valid = (
         validate_models(checkpoints)
         .where(F.col("valid"))
-        .select(*checkpoints.columns, (F.row_number().over(newest_first) == 1).alias("is_current"))
+        .withColumn("is_current", F.row_number().over(newest_first) == 1)
+    )
+    row_bytes = 8 * len(CHANNELS)
+    own_bytes = F.length("parameters") if "parameters" in checkpoints.columns else F.size("weights") * row_bytes
+    total_bytes = F.sum(own_bytes + F.col("n_regimes") * 2 * row_bytes).over(Window.partitionBy("valid"))
+    too_large = F.raise_error(f"the models hold more than {MAX_MODEL_BYTES} bytes; serve fewer at a time")
+    models = (
+        (valid if all_versions else valid.where(F.col("is_current")))
+        .limit(MAX_MODELS + 1)
+        .withColumn("is_current", F.when(total_bytes <= MAX_MODEL_BYTES, F.col("is_current")).otherwise(too_large))
+        .select(*checkpoints.columns, "is_current")
+        .toArrow()
     )
-    models = (valid if all_versions else valid.where(F.col("is_current"))).limit(MAX_MODELS + 1).toArrow()
     if models.num_rows > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} models; run the job on fewer datasets at a time")
     return checkpoints.sparkSession.createDataFrame(models)
@@ -169,16 +180,15 @@ def predict(model: Row, windows: np.ndarray) -> np.ndarray:
     A row has one value, or ascending quantiles if the model was trained for those.
     """
     if "parameters" in model:
-        network = NETWORKS[model.architecture](model.context_length, max(1, len(model.quantiles)))
-        return network.predict(np.frombuffer(model.parameters, np.float32), network.inputs(windows))
+        return estimate(np.frombuffer(model.parameters, np.float32), summarize_windows(windows))
     return windows.reshape(len(windows), -1) @ np.reshape(model.weights, (-1, 1)) + model.bias
 
 
 def score_latest(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Score each in-service engine's latest, padded window with every given model of its dataset.
 
-    Gives `latest_cycle`, `operating_regime` and `predicted_rul`, floored at 0. Networks also give
-    all their `estimates`, of which `predicted_rul` is the middle one.
+    Gives `latest_cycle`, `operating_regime` and `predicted_rul`, floored at 0. Trained models also
+    give all their `estimates`, of which `predicted_rul` is the middle one.
     """
     if "parameters" in models.columns:
         by_path = {model.file_path: model for model in models.collect()}

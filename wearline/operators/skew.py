@@ -64,14 +64,18 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    most_per_key: float = math.inf,
 ) -> DataFrame:
     """Join `rows`, of which any share may ask for one key, to `entries`, which has few rows per key.
 
     Frequent keys are split by a hash of the `spread_by` columns, and their entries are repeated
     for each part. Other keys are left alone, so `entries` hardly grows. Rows with a null key match
-    nothing and are spread freely. Works for inner, left, semi and anti joins.
+    nothing and are spread freely. Works for inner, left, semi and anti joins. A caller who knows a
+    bound on the rows of one key passes it as `most_per_key`, which can save counting them.
     """
     on = list(on)
+    if most_per_key <= rows_per_salt:
+        return rows.join(entries, on, how)
     frequent = (
         rows.groupBy(*on)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))

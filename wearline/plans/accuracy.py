@@ -29,7 +29,6 @@ PREDICTION_FILE = r"predictions_(?P<dataset>.+)\.csv"
 
 ERROR_QUANTILES = {"error_p05": 0.05, "error_p50": 0.5, "error_p95": 0.95}
 BINS_PER_SLICE = 8192
-MAX_LOGGED_LINES = 200
 
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
@@ -108,10 +107,11 @@ def summarize_prediction_files(
     predictions = usable_predictions(read_predictions(spark, predictions_dir, datasets))
     summary = summarize_errors(predictions, ["dataset"], final_order=["cycle", "row_no", "file_order"]).checkpoint()
 
-    shown = summary.orderBy("dataset").limit(MAX_LOGGED_LINES).toPandas()
-    if shown.empty:
+    if summary.isEmpty():
         raise NoDataError(f"no valid prediction row was found in {predictions_dir}")
-    logger.info("Remaining-life errors\n%s", shown.to_string(index=False, float_format="%.2f"))
+    for row in summary.toLocalIterator():
+        shown = (f"{value:.2f}" if isinstance(value, float) else value for value in row)
+        logger.info("Remaining-life errors: %s", " | ".join(map("{} {}".format, summary.columns, shown)))
     summary.write.mode("overwrite").csv(f"{output_dir}/summary", header=True)
     return summary
 

@@ -8,7 +8,7 @@ line is the true remaining life of test unit n. The table `raw_lines` holds deli
 import logging
 import math
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +24,7 @@ from wearline.sources.storage import ensure_checkpoint_dir, list_paths, new_scra
 logger = logging.getLogger(__name__)
 
 FILE = ["drop_id", "dataset", "source"]
+FIELDS = ["status", "line_text", "unit_nr", CYCLE, "channels"]
 # Units count from 1 in every delivery, so the drop is part of an engine's name.
 DELIVERED_ENGINE = ["drop_id", *ENGINE]
 UNITS_PER_DROP = 1_000_000_000
@@ -38,11 +39,11 @@ DELIVERED_FILE = r"(?:/(?:drop_id=)?(-?\d+))?/(?:file_name=)?([^/]+\.txt)(?:/.+)
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Read `<input_dir>/<drop id>/<name>.txt` as `drop_id`, `file_name`, `line_no` and `line_text`.
+    """Read `<input_dir>/<drop id>/<name>.txt` as `drop_id`, `file_name`, `line_no` and the `parse_fields`.
 
     Files that lie directly in the folder are drop 0. A very large file may instead be a folder of
     parts that sort by name. Files are read in splits, side by side; a line's number is its place in
-    its split plus the lines of the splits before it.
+    its split plus the lines of the splits before it. Lines are parsed as they are read, and stored once.
     """
     ensure_checkpoint_dir(spark)
     lines = (
@@ -53,6 +54,7 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
+        .transform(parse_fields)
         .checkpoint()
     )
 
@@ -73,17 +75,16 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
 
     line_no = F.col("last_line") - (F.col("last_serial") - F.col("serial"))
     return lines.join(spark.read.schema(splits.schema).parquet(splits_dir), ["path", "split_start"]).select(
-        "drop_id", "file_name", line_no.alias("line_no"), "line_text"
+        "drop_id", "file_name", line_no.alias("line_no"), *FIELDS
     )
 
 
-def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
-    """Check each non-blank line of the sensor files: its `status` is 'ok', 'field_count' or 'bad_value'.
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """Check each `line_text` as a sensor line: its `status` is 'ok', 'field_count' or 'bad_value'.
 
-    Accepted lines get `unit_nr`, `time_in_cycles` and `channels`; rejected ones keep their
-    `line_text`. No line can fail the job.
+    Accepted lines get `unit_nr`, `time_in_cycles` and `channels`; only rejected ones keep their
+    text. No line can fail the job.
     """
-    file_names = [f"{source}_{dataset}.txt" for source in ("train", "test") for dataset in DATASETS]
     tokens = F.regexp_extract_all("line_text", F.lit(r"\S+"), 0)
     well_formed = F.col("line_text").rlike(SENSOR_LINE)
     numbers = F.when(well_formed, F.slice("tokens", 3, len(CHANNELS)).try_cast("array<double>"))
@@ -94,17 +95,12 @@ def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
     )
     accepted = F.col("status") == "ok"
     return (
-        raw_lines.where(F.col("file_name").isin(file_names) & F.col("line_text").rlike(r"\S"))
         # Exploding an array of one keeps Spark from copying these costly columns into later filters.
-        .withColumn("tokens", F.explode(F.array(tokens)))
+        lines.withColumn("tokens", F.explode(F.array(tokens)))
         .withColumn("numbers", F.explode(F.array(numbers)))
         .withColumn("status", status)
         .select(
-            "drop_id",
-            F.regexp_extract("file_name", r"_(.+)\.txt", 1).alias("dataset"),
-            F.substring_index("file_name", "_", 1).alias("source"),
-            "file_name",
-            "line_no",
+            *lines.drop("line_text").columns,
             "status",
             F.when(~accepted, F.col("line_text")).alias("line_text"),
             F.when(accepted, F.get("tokens", 0).try_cast("bigint")).alias("unit_nr"),
@@ -114,19 +110,30 @@ def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def filled_lines(lines: DataFrame, *sources: str) -> DataFrame:
+    """The non-blank lines, raw or parsed, of each dataset's files of these kinds, with `dataset` and `source`."""
+    file_names = [f"{source}_{dataset}.txt" for source in sources for dataset in DATASETS]
+    is_filled = F.col("line_text").rlike(r"\S")
+    if "status" in lines.columns:
+        is_filled |= F.col("status") == "ok"
+    return lines.where(F.col("file_name").isin(file_names) & is_filled).withColumns(
+        {"dataset": F.regexp_extract("file_name", r"_(.+)\.txt", 1), "source": F.substring_index("file_name", "_", 1)}
+    )
+
+
+def parse_sensor_lines(raw_lines: DataFrame) -> DataFrame:
+    """The `parse_fields` of each non-blank line of the sensor files."""
+    return parse_fields(filled_lines(raw_lines, "train", "test")).select(*FILE, "file_name", "line_no", *FIELDS)
+
+
 def parse_label_lines(raw_lines: DataFrame) -> DataFrame:
     """Turn the true-life files into `unit_nr` and `rul`.
 
     Blank lines take no position. An unreadable line gets a null `rul` but keeps its position,
     so that later units do not shift.
     """
-    file_names = [f"RUL_{dataset}.txt" for dataset in DATASETS]
-    labels = raw_lines.where(F.col("file_name").isin(file_names) & F.col("line_text").rlike(r"\S")).select(
-        "drop_id",
-        F.regexp_extract("file_name", r"_(.+)\.txt", 1).alias("dataset"),
-        "line_no",
-        F.regexp_extract("line_text", LABEL_LINE, 1).try_cast("int").alias("rul"),
-    )
+    rul = F.regexp_extract("line_text", LABEL_LINE, 1).try_cast("int")
+    labels = filled_lines(raw_lines, "RUL").select("drop_id", "dataset", "line_no", rul.alias("rul"))
     numbered = number_rows(labels, ["drop_id", "dataset"], ["line_no"], slice_by=F.shiftright("line_no", 13))
     return numbered.select("drop_id", "dataset", F.col("position").alias("unit_nr"), "line_no", "rul")
 
@@ -194,7 +201,7 @@ def preprocess_deliveries(spark: SparkSession, input_dir: str, output_dir: str,
     rejected lines with their file and reason. A rerun replaces both, also after a stop.
     """
     lines = read_deliveries(spark, input_dir)
-    parsed = parse_sensor_lines(lines).checkpoint()
+    parsed = filled_lines(lines, "train", "test")
     rejected = parsed.where(F.col("status") != "ok").select(
         *FILE, "file_name", "line_no", "line_text", F.col("status").alias("reason")
     )
@@ -230,7 +237,7 @@ def import_deliveries(
     numbers. Rejected lines go to `quarantine`. Returns the telemetry, received at `run_time` (UTC).
     """
     lines = read_deliveries(spark, input_dir)
-    parsed = parse_sensor_lines(lines).checkpoint()
+    parsed = filled_lines(lines, "train", "test")
     rejected = parsed.where(F.col("status") != "ok").select(
         *FILE, "file_name", "line_no", "line_text", F.col("status").alias("reason")
     )
@@ -242,14 +249,16 @@ def import_deliveries(
     sidecar = parse_label_lines(lines).select(fleet_unit.alias("unit_nr"), "dataset", "rul")
     sidecar.write.mode("overwrite").parquet(f"{output_dir}/rul_sidecar.parquet")
 
-    received_at = (run_time or datetime.now(UTC)).replace(tzinfo=None).isoformat()
+    # Ids count on from the run time in nanoseconds, so a corrected delivery supersedes an earlier import.
+    received_at = (run_time or datetime.now(UTC)).replace(tzinfo=None)
+    first_id = (received_at - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
+    readings = delivered_readings(parsed).withColumns({"unit_nr": fleet_unit, "first_id": F.lit(first_id)})
     telemetry = (
-        delivered_readings(parsed)
-        .withColumn("unit_nr", fleet_unit)
+        number_rows(readings, ["first_id"], READING)
+        .withColumn("reading_id", F.col("first_id") + F.col("position"))
         .select(
-            # There is one row per reading, so an id only has to stay the same when a task is retried.
-            F.xxhash64(*READING).alias("reading_id"),
-            F.lit(received_at).cast("timestamp_ntz").alias("received_at"),
+            "reading_id",
+            F.lit(received_at.isoformat()).cast("timestamp_ntz").alias("received_at"),
             *READING,
             *[F.col("channels")[index].alias(name) for index, name in enumerate(CHANNELS)],
         )

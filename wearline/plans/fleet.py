@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import exact_mean, exact_std
-from wearline.operators.histories import BLOCK_BITS, clean, histories_of
+from wearline.operators.histories import BLOCK_BITS, clean, histories_of, is_complete
 from wearline.operators.scoring import score_latest, serving_models
 from wearline.operators.skew import salted_join
+from wearline.plans.manuals import build_text_index, search_index
 from wearline.plans.search import search_by_words
 from wearline.schema import (
     ALERT_THRESHOLD,
@@ -40,6 +41,10 @@ MIN_BASELINE_DEVIATION = 1e-6
 TREND_WEIGHT = 0.5
 TOP_SENSORS = 3
 MANUALS_PER_ENGINE = 2
+ENCODER_MATCHES_SCHEMA = (
+    "dataset string, unit_nr bigint, match_rank int, query_text string, entry_no bigint, id string, title string, "
+    "relevance_score double, query_encoding array<float>"
+)
 
 # The sensors that point to a failure, the hypothesis, and the words to search the manuals for.
 # In order of precedence: the first cause that lists one of an engine's top sensors applies.
@@ -242,6 +247,12 @@ def root_causes(scores: DataFrame) -> DataFrame:
     )
 
 
+def diagnose(in_service: DataFrame, engines: DataFrame) -> DataFrame:
+    """The `root_causes` of the listed engines. The telemetry of all others is dropped in the scan."""
+    readings = clean(histories_of(in_service, engines)).select(*SERVICE_ENGINE, CYCLE, "channels")
+    return root_causes(shift_scores(readings.checkpoint()))
+
+
 def sensor_shift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far each sensor's recent values stray from the engine's earlier history."""
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
@@ -263,12 +274,10 @@ def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFra
     `priority` and the columns of `root_causes` are null for the others, whose histories are not examined.
     """
     ensure_checkpoint_dir(telemetry.sparkSession)
-    readings = clean(telemetry.where(F.col("split") == "test")).select(*SERVICE_ENGINE, CYCLE, "channels").checkpoint()
-    rul = F.col("predicted_rul")
-    scores = score_latest(readings, models).withColumn("anomaly", rul < threshold).checkpoint()
+    in_service, rul = telemetry.where(F.col("split") == "test"), F.col("predicted_rul")
+    scores = score_latest(clean(in_service), models).withColumn("anomaly", rul < threshold).checkpoint()
 
-    flagged = scores.where(F.col("anomaly")).select(*SERVICE_ENGINE)
-    causes = root_causes(shift_scores(histories_of(readings, flagged)))
+    causes = diagnose(in_service, scores.where(F.col("anomaly")).select(*SERVICE_ENGINE))
     priority = F.when(F.col("anomaly"), order_priority(rul))
     return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
 
@@ -281,6 +290,25 @@ def manual_matches(assessed: DataFrame, manuals: DataFrame) -> DataFrame:
     return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
 
 
+def encoder_matches(assessed: DataFrame, index_dir: str, output_dir: str) -> DataFrame:
+    """Like `manual_matches`, through the encoder and the vectors of a stored index.
+
+    If the index cannot be opened or has nothing to offer, the engines go without manuals and are
+    recorded in `failed_lookups`, with the reason.
+    """
+    flagged = assessed.where(F.col("anomaly")).select(*SERVICE_ENGINE, "query_text")
+    matches, reason = assessed.sparkSession.createDataFrame([], ENCODER_MATCHES_SCHEMA), "the index has no entries"
+    try:
+        found = search_index(flagged.withColumn("top_k", F.lit(MANUALS_PER_ENGINE)), index_dir, SERVICE_ENGINE)
+        matches = found.select(*matches.columns).checkpoint()
+    except FileNotFoundError as error:
+        logger.error("Manuals could not be looked up: %s", error)
+        reason = str(error)
+    failed = flagged.join(matches, SERVICE_ENGINE, "left_anti").withColumn("reason", F.lit(reason))
+    failed.write.mode("overwrite").parquet(f"{output_dir}/failed_lookups")
+    return matches
+
+
 def draft_orders(assessed: DataFrame) -> DataFrame:
     """A work order for each flagged engine, with its priority and evidence. Drafts have id 0."""
     condition = F.format_string("%s. Evidence: %s.", "hypothesis", "evidence")
@@ -296,15 +324,10 @@ def draft_orders(assessed: DataFrame) -> DataFrame:
     )
 
 
-def decide(assessed: DataFrame, manuals: DataFrame, threshold: float) -> DataFrame:
-    """Add each assessed engine's `decision` in words and, if it is flagged, its best `manuals`."""
-    assessed = assessed.checkpoint()
+def decide(assessed: DataFrame, matches: DataFrame, threshold: float) -> DataFrame:
+    """Add each assessed engine's `decision` in words and, if it is flagged, its matches as `manuals`."""
     match = F.struct("match_rank", "id", "title", "relevance_score")
-    matches = (
-        manual_matches(assessed, manuals)
-        .groupBy(*SERVICE_ENGINE)
-        .agg(F.sort_array(F.collect_list(match)).alias("manuals"))
-    )
+    matches = matches.groupBy(*SERVICE_ENGINE).agg(F.sort_array(F.collect_list(match)).alias("manuals"))
 
     action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
     flagged = F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul")
@@ -327,6 +350,28 @@ def triage_manual_matches(
     return manual_matches(assess(telemetry, serving_models(checkpoints), threshold), manuals)
 
 
+def triage_encoder_matches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    threshold: float = ALERT_THRESHOLD,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Find the two best manuals for each flagged engine through the learned encoder and the stored index.
+
+    Without an `index_dir`, an index is built first, as `text_index` in the output folder.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    if not index_dir:
+        index_dir = f"{output_dir}/text_index"
+        build_text_index(spark, data_dir, index_dir)
+    assessed = assess(telemetry, serving_models(checkpoints), threshold).checkpoint()
+    return encoder_matches(assessed, index_dir, output_dir)
+
+
 def proposed_work_orders(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
 ) -> DataFrame:
@@ -343,21 +388,38 @@ def fleet_triage(
     datasets: Sequence[str] | None = None,
     threshold: float = ALERT_THRESHOLD,
     model_dir: str | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Decide for every engine in service: predict, flag, diagnose, attach manuals and set a priority.
 
     Replaces the triaged datasets in `decisions`. An engine that cannot be scored is recorded there
-    with the `error` 'no_model' or 'no_readings'. No work order is created.
+    with the `error` 'no_model' or 'no_readings'. No work order is created. Manuals are matched by
+    their words, or through the stored index in `index_dir`.
     """
     output_dir = output_dir or new_scratch_dir(spark)
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
-    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+    manuals = index_dir or spark.read.parquet(f"{data_dir}/manuals.parquet")
+    decisions = triage_fleet(telemetry, serving_models(checkpoints), manuals, threshold, output_dir, datasets)
+    return decisions.drop("run_tag", "latest_cycle")
+
+
+def triage_fleet(
+    telemetry: DataFrame,
+    models: DataFrame,
+    manuals: DataFrame | str,
+    threshold: float,
+    output_dir: str,
+    datasets: Sequence[str] | None,
+) -> DataFrame:
+    """Make and write the decisions of `fleet_triage` with the given models, and a table or an index of manuals."""
     if datasets:
         telemetry = telemetry.where(F.col("dataset").isin(*datasets))
-
-    models = serving_models(checkpoints)
-    decided = decide(assess(telemetry, models, threshold), manuals, threshold)
+    assessed = assess(telemetry, models, threshold).checkpoint()
+    if isinstance(manuals, str):
+        decided = decide(assessed, encoder_matches(assessed, manuals, output_dir), threshold)
+    else:
+        decided = decide(assessed, manual_matches(assessed, manuals), threshold)
 
     in_service = telemetry.where((F.col("split") == "test") & F.col("unit_nr").isNotNull())
     has_model = F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()])
@@ -368,6 +430,8 @@ def fleet_triage(
         .withColumn("error", F.when(~has_model, "no_model").when(F.col("decision").isNull(), "no_readings"))
         .select(
             *SERVICE_ENGINE,
+            "run_tag",
+            "latest_cycle",
             "predicted_rul",
             "anomaly",
             "hypothesis",
@@ -395,7 +459,7 @@ def fleet_triage(
 def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the triage calls, each with its own engine, dataset and threshold.
 
-    However often an engine is asked for, it is scored once and diagnosed at most once.
+    Only the engines that are asked for are scored, each once, and diagnosed at most once.
     """
     ensure_checkpoint_dir(spark)
     tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
@@ -417,17 +481,20 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     models = serving_models(checkpoints)
     supported = F.col("dataset").isin(DATASETS)
     in_service = telemetry.where((F.col("split") == "test") & supported)
-    readings = clean(in_service).select(*SERVICE_ENGINE, CYCLE, "channels").checkpoint()
+    rul, threshold = F.col("predicted_rul"), F.col("threshold")
+    asked_for = calls.groupBy(*SERVICE_ENGINE).agg(F.max(threshold).alias("threshold")).checkpoint()
+    readings = clean(histories_of(in_service, asked_for.select(*SERVICE_ENGINE)))
     scores = score_latest(readings, models).select(*SERVICE_ENGINE, "predicted_rul").checkpoint()
 
-    rul, threshold = F.col("predicted_rul"), F.col("threshold")
-    highest_thresholds = calls.groupBy(*SERVICE_ENGINE).agg(F.max(threshold).alias("threshold"))
-    flagged = scores.join(highest_thresholds, SERVICE_ENGINE).where(rul < threshold).select(*SERVICE_ENGINE)
-    findings = scores.join(root_causes(shift_scores(histories_of(readings, flagged))), SERVICE_ENGINE, "left")
+    flagged = scores.join(asked_for, SERVICE_ENGINE).where(rul < threshold).select(*SERVICE_ENGINE)
+    findings = scores.join(diagnose(in_service, flagged), SERVICE_ENGINE, "left")
 
     # Ten unit numbers for each of the four supported datasets.
     suggestions = (
-        scores.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("unit_nr")))
+        in_service.where(is_complete())
+        .select(*SERVICE_ENGINE)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("unit_nr")))
         .where(F.col("rank") <= SUGGESTED_ENGINES)
         .groupBy("dataset")
         .agg(F.sort_array(F.collect_list("unit_nr")).alias("lowest_units"))
@@ -484,7 +551,7 @@ def latest_readings_requests(spark: SparkSession, data_dir: str, output_dir: str
     depths = questions.groupBy(*SERVICE_ENGINE).agg(F.max("num_cycles").alias("depth"))
     deepest = questions.agg(F.max("num_cycles")).first()[0] or 1
 
-    readings = clean(telemetry.where(F.col("split") == "test"))
+    readings = clean(histories_of(telemetry.where(F.col("split") == "test"), questions.select(*SERVICE_ENGINE)))
     history = Window.partitionBy(*SERVICE_ENGINE)
     if deepest > WINDOW_GROUP_LIMIT:
         # Spark would gather whole histories for the ranking, so the blocks that are out of reach are dropped first.

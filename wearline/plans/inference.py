@@ -3,6 +3,7 @@
 `model_dir` names a folder that training has published to; without it the checkpoints table serves.
 """
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import asymmetric_penalty, smooth_l1
 from wearline.operators.histories import clean, cut_segments, label_readings
 from wearline.operators.scoring import (
+    MAX_MODEL_BYTES,
     MAX_MODELS,
     longest_context,
     predict,
@@ -26,6 +28,9 @@ from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
+# A backtest scores about so many model versions in one pass over the fleet.
+VERSIONS_PER_PASS = 1000
+
 
 def checkpoint_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every stored model for missing statistics, wrong shapes and unusable numbers."""
@@ -128,9 +133,10 @@ def sequence_model_inference(
     Executors need the `onnxruntime` package.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.onnx").load(onnx_dir)
-    networks = dict(files.select(F.regexp_extract("path", r"([^/]*)\.onnx$", 1), "content").take(MAX_MODELS + 1))
-    if not 0 < len(networks) <= MAX_MODELS:
-        raise ValueError(f"{onnx_dir} must hold between 1 and {MAX_MODELS} files named <dataset>.onnx")
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    if not 0 < count <= MAX_MODELS or size > MAX_MODEL_BYTES:
+        raise ValueError(f"{onnx_dir} must hold 1 to {MAX_MODELS} .onnx files of at most {MAX_MODEL_BYTES} bytes in all")
+    networks = dict(files.select(F.regexp_extract("path", r"([^/]*)\.onnx$", 1), "content").collect())
     graphs = spark.sparkContext.broadcast(networks)
     sessions = {}
 
@@ -157,7 +163,8 @@ def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None =
 
     models = serving_models(checkpoints)
     run_tags = F.broadcast(models.select("dataset", "run_tag"))
-    for (dataset,) in telemetry.select("dataset").distinct().join(run_tags, "dataset", "left_anti").take(MAX_MODELS):
+    unserved = telemetry.select("dataset").distinct().join(run_tags, "dataset", "left_anti")
+    for (dataset,) in unserved.toLocalIterator():
         logger.warning("%s has no valid checkpoint and is skipped", dataset)
 
     readings = clean(telemetry.where(F.col("split") == "test"))
@@ -180,23 +187,31 @@ def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def checkpoint_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the labelled fleet with every valid model version, to see whether the current one is the best."""
+    ensure_checkpoint_dir(spark)
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
 
-    models = serving_models(checkpoints, all_versions=True)
-    scores = score_latest(clean(telemetry.where(F.col("split") == "test")), models)
+    readings = clean(telemetry.where(F.col("split") == "test"))
     error = F.col("predicted_rul") - F.least("rul", F.lit(RUL_CAP))
-    best_first = Window.partitionBy("dataset").orderBy(F.round("mae", 6), F.desc("file_path"))
-    return (
-        scores.join(sidecar.where(F.col("rul").isNotNull()), SERVICE_ENGINE)
-        .groupBy("file_path", "dataset")
-        .agg(
-            F.count("*").alias("engines"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.sum(asymmetric_penalty(error)).alias("score"),
+    passes, errors = checkpoints.count() // VERSIONS_PER_PASS + 1, []
+    for number in range(passes):
+        versions = checkpoints.where(F.pmod(F.xxhash64("file_path"), F.lit(passes)) == number)
+        errors.append(
+            score_latest(readings, serving_models(versions, all_versions=True))
+            .join(sidecar.where(F.col("rul").isNotNull()), SERVICE_ENGINE)
+            .groupBy("file_path", "dataset")
+            .agg(
+                F.count("*").alias("engines"),
+                F.avg(F.abs(error)).alias("mae"),
+                F.sqrt(F.avg(error * error)).alias("rmse"),
+                F.sum(asymmetric_penalty(error)).alias("score"),
+            )
+            .checkpoint()
         )
-        .join(F.broadcast(models.select("file_path", "is_current")), "file_path")
-        .withColumn("mae_rank", F.row_number().over(best_first))
+
+    current = [model.file_path for model in serving_models(checkpoints).select("file_path").collect()]
+    best_first = Window.partitionBy("dataset").orderBy(F.round("mae", 6), F.desc("file_path"))
+    return functools.reduce(DataFrame.union, errors).withColumns(
+        {"is_current": F.col("file_path").isin(current), "mae_rank": F.row_number().over(best_first)}
     )

@@ -1,19 +1,29 @@
 """Jobs on the maintenance system: its work orders, its spares inventory, and what it shows and exports.
 
 The stored order table and inventory grow version by version (see `wearline.sources.storage`), so a
-change is there whole or not at all, and every job here can be repeated safely.
+change is there whole or not at all, and every job here can be repeated safely. Jobs that only read
+take the folder that the others write to as `store_dir`; without it they see the data folder's tables.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearline.operators.histories import clean
 from wearline.operators.scoring import score_latest, serving_models
 from wearline.operators.skew import number_rows, salted_join
-from wearline.plans.fleet import assess, decide, draft_orders, gauge_percent, proposed_work_orders, risk_band
+from wearline.plans.fleet import (
+    assess,
+    decide,
+    draft_orders,
+    gauge_percent,
+    manual_matches,
+    proposed_work_orders,
+    risk_band,
+)
 from wearline.schema import ALERT_THRESHOLD, CYCLE, DEFAULT_RUN_TIME, SENSORS, SERVICE_ENGINE, SETTINGS
 from wearline.sources.storage import (
     compact_versions,
@@ -30,7 +40,7 @@ ORDERS_SCHEMA = (
     "id bigint, engine_id bigint, priority string, description string, status string, created_at string, "
     "failure_mode_id string, call_id bigint"
 )
-STOCK_SCHEMA = "part_id string, part_name string, quantity int, min_stock int, load_id bigint"
+STOCK_SCHEMA = "part_id string, part_name string, quantity int, min_stock int, load_id bigint, loaded_at timestamp_ntz"
 
 REQUIRED_IN_LOAD = ["part_id", "part_name", "quantity"]
 DEFAULT_MIN_STOCK = 10
@@ -42,6 +52,14 @@ COMPRESSOR_BLADE = "HPC-BLADE-001"
 # Work orders
 
 
+def read_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored work orders, one row per id, each with the `call_id` that asked for it."""
+    versions = finished_versions(spark, f"{store_dir}/work_orders")
+    if not versions:
+        raise FileNotFoundError(f"{store_dir} holds no table of work orders")
+    return spark.read.schema(ORDERS_SCHEMA).parquet(*versions)
+
+
 def order_table(existing: DataFrame, table_dir: str) -> DataFrame:
     """The stored orders, after creating their table from the `existing` ones if it is absent."""
     spark = existing.sparkSession
@@ -129,11 +147,12 @@ def dispatch_work_orders(
     return orders.select("id", "dataset", *REQUIRED_ARGUMENTS, "failure_mode_id", "status", "created_at")
 
 
-def work_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_lookup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer each call that asks for a work order by its id with that order, or with an `error`."""
     tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
-    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet").withColumn("work_order_id", F.col("id"))
+    orders = read_orders(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/work_orders.parquet")
 
+    orders = orders.select("id", F.col("id").alias("work_order_id"), *ORDER_DETAILS)
     calls = tool_calls.where(F.col("tool") == "get_work_order").select("call_id", "work_order_id").distinct()
     return salted_join(calls, orders, ["work_order_id"], spread_by=["call_id"], how="left").select(
         "call_id", "work_order_id", *ORDER_DETAILS, F.when(F.isnull("id"), "Work order not found").alias("error")
@@ -149,17 +168,30 @@ def stock_status() -> Column:
     return F.when(adequate, "ADEQUATE").otherwise("LOW")
 
 
-def latest_stock(rows: DataFrame) -> DataFrame:
+def latest_stock(rows: DataFrame, key: Sequence[str] = ("part_id",)) -> DataFrame:
     """Per part, the row with the highest load id. A row that no load has set has a null id, which sorts first."""
     newest = F.max_by(F.struct("part_name", "quantity", "min_stock", "load_id"), F.struct("load_id"))
-    return rows.groupBy("part_id").agg(newest.alias("row")).select("part_id", "row.*")
+    return rows.groupBy(*key).agg(newest.alias("row")).select(*key, "row.*")
+
+
+def stock_ledger(rows: DataFrame) -> DataFrame:
+    """What the stored inventory keeps: a row per part and load time, so that past levels can be looked up."""
+    return latest_stock(rows, ["part_id", "loaded_at"])
+
+
+def read_stock(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored inventory, one row per part, each with the `load_id` that set it."""
+    versions = finished_versions(spark, f"{store_dir}/spare_stock")
+    if not versions:
+        raise FileNotFoundError(f"{store_dir} holds no inventory")
+    return latest_stock(spark.read.schema(STOCK_SCHEMA).parquet(*versions))
 
 
 def stock_table(existing: DataFrame, table_dir: str) -> DataFrame:
     """The stored inventory, after creating its table from the `existing` rows if it is absent."""
     spark = existing.sparkSession
     if not finished_versions(spark, table_dir):
-        opening = existing.withColumn("load_id", F.lit(None).cast("bigint"))
+        opening = existing.to(StructType.fromDDL(STOCK_SCHEMA))
         opening.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
     return latest_stock(spark.read.schema(STOCK_SCHEMA).parquet(*finished_versions(spark, table_dir)))
 
@@ -177,10 +209,11 @@ def take_loads(loads: DataFrame, existing: DataFrame, table_dir: str, quarantine
     rejected.write.parquet(f"{quarantine_dir}/version={next_version(spark, quarantine_dir)}")
     compact_versions(spark, quarantine_dir)
 
-    stored = stock_table(existing, table_dir)
+    stock_table(existing, table_dir)
     valid = loads.dropna(subset=REQUIRED_IN_LOAD).fillna({"min_stock": DEFAULT_MIN_STOCK})
-    latest_stock(valid).to(stored.schema).write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
-    compact_versions(spark, table_dir, latest_stock)
+    entries = stock_ledger(valid).to(StructType.fromDDL(STOCK_SCHEMA))
+    entries.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    compact_versions(spark, table_dir, stock_ledger)
 
 
 def spare_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -195,10 +228,10 @@ def spare_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stock_table(existing, f"{output_dir}/spare_stock")
 
 
-def spare_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def spare_availability(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer each call that checks the stock of a spare. Pending loads do not count."""
     tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
-    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+    stock = read_stock(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/spare_stock.parquet")
 
     calls = tool_calls.where(F.col("tool") == "check_parts_inventory").select("call_id", "part_id").distinct()
     parts = stock.fillna({"min_stock": DEFAULT_MIN_STOCK}).withColumn("stock_status", stock_status())
@@ -231,18 +264,94 @@ def check_compressor_spares(orders: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def order_spare_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_spare_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check the stock of compressor blades for every order that concerns the high pressure compressor."""
-    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet")
-    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+    orders = read_orders(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/work_orders.parquet")
+    stock = read_stock(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/spare_stock.parquet")
     return check_compressor_spares(orders.select("id", "engine_id", "failure_mode_id"), stock)
 
 
+# The whole system, call by call
+
+
+def stock_at(moments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For distinct pairs of `part_id` and `called_at`, the row of the highest load that had arrived by then.
+
+    This is an as-of join by a running maximum. It runs hour by hour, with what earlier hours left
+    carried in, so that no task gets all the loads and checks of a busy part.
+    """
+    level = F.struct("load_id", "part_name", "quantity", "min_stock").alias("level")
+    events = (
+        ledger.select("part_id", F.col("loaded_at").alias("called_at"), level)
+        .unionByName(moments, allowMissingColumns=True)
+        # Opening levels have no time, so they sort first, into an hour of their own.
+        .withColumn("hour", F.struct(F.to_date("called_at").alias("day"), F.hour("called_at").alias("hour")))
+    )
+    earlier_hours = Window.partitionBy("part_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("part_id", "hour").agg(F.max(F.max("level")).over(earlier_hours).alias("carried"))
+    so_far = F.max("level").over(Window.partitionBy("part_id", "hour").orderBy("called_at"))
+    return (
+        events.join(carried, ["part_id", "hour"])
+        .withColumn("known", F.greatest("carried", so_far))
+        .where(F.col("level").isNull() & F.col("known").isNotNull())
+        .select("part_id", "called_at", "known.*")
+    )
+
+
+def maintenance_call_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the maintenance system over its call log: create orders, look them up and check stock.
+
+    All orders and loads are stored first, in the tables that the other jobs use, and every answer is
+    read from there. A lookup sees the orders of lower call ids, and a stock check the loads up to its
+    time, so a rerun gives the same answers. `outcome` is 'ok', 'not_found' or 'rejected'.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    tool_calls = spark.read.parquet(f"{data_dir}/tool_calls.parquet")
+    orders = create_work_orders(spark, data_dir, output_dir).select(
+        F.col("id").alias("work_order_id"),
+        F.col("call_id").alias("created_by"),
+        F.struct("id", *ORDER_DETAILS).alias("work_order"),
+    )
+    spare_stock_upsert(spark, data_dir, output_dir)
+    ledger = spark.read.schema(STOCK_SCHEMA).parquet(*finished_versions(spark, f"{output_dir}/spare_stock"))
+
+    tool, call = F.col("tool"), ["call_id", "tool"]
+    new_ids = orders.select(F.col("created_by").alias("call_id"), "work_order_id").dropna()
+    creates = tool_calls.where(tool == "create_work_order").select(*call).distinct().join(new_ids, "call_id", "left")
+    gets = tool_calls.where(tool == "get_work_order").select(*call, "work_order_id").distinct()
+    existed = F.col("created_by").isNull() | (F.col("created_by") <= F.col("call_id"))
+    order_answers = salted_join(creates.union(gets), orders, ["work_order_id"], ["call_id"], how="left").select(
+        *call, F.when(existed, F.col("work_order")).alias("work_order")
+    )
+
+    moment = ["part_id", "called_at"]
+    checks = tool_calls.where(tool == "check_parts_inventory").select(*call, *moment).distinct()
+    spare = F.struct("part_id", "part_name", "quantity", "min_stock", "load_id", stock_status().alias("stock_status"))
+    levels = (
+        stock_at(checks.select(*moment).dropna().distinct(), ledger)
+        .fillna({"min_stock": DEFAULT_MIN_STOCK})
+        .select(*moment, spare.alias("spare"))
+    )
+    stock_answers = salted_join(checks, levels, moment, ["call_id"], how="left").select(*call, "spare")
+
+    outcome = (
+        F.when(F.col("work_order").isNotNull() | F.col("spare").isNotNull(), "ok")
+        .when(tool == "create_work_order", "rejected")
+        .otherwise("not_found")
+    )
+    answers = order_answers.unionByName(stock_answers, allowMissingColumns=True)
+    return answers.select(*call, outcome.alias("outcome"), "work_order", "spare")
+
+
 # What planners and outside systems get to see
 
 
 def maintenance_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Write each engine's prediction and open orders to `export`, as CSV by dataset, for outside systems.
 
@@ -252,7 +361,7 @@ def maintenance_export(
     output_dir = output_dir or new_scratch_dir(spark)
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
-    orders = spark.read.parquet(f"{data_dir}/work_orders.parquet")
+    orders = read_orders(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/work_orders.parquet")
 
     scores = score_latest(clean(telemetry.where(F.col("split") == "test")), serving_models(checkpoints))
     still_open = (
@@ -280,7 +389,11 @@ def maintenance_export(
 
 
 def engine_dashboard(
-    spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = ALERT_THRESHOLD,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Gather all that a dashboard shows about an engine into one row, so that picking one is just a filter.
 
@@ -290,9 +403,10 @@ def engine_dashboard(
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
     manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
-    stock = spark.read.parquet(f"{data_dir}/spare_stock.parquet")
+    stock = read_stock(spark, store_dir) if store_dir else spark.read.parquet(f"{data_dir}/spare_stock.parquet")
 
-    decided = decide(assess(telemetry, serving_models(checkpoints), threshold), manuals, threshold).checkpoint()
+    assessed = assess(telemetry, serving_models(checkpoints), threshold).checkpoint()
+    decided = decide(assessed, manual_matches(assessed, manuals), threshold).checkpoint()
     latest = (
         clean(telemetry.where(F.col("split") == "test"))
         .groupBy(*SERVICE_ENGINE)

@@ -5,6 +5,8 @@ depends on the session's time zone. Windows by job run over one row per calendar
 points have been aggregated, so a busy job costs them nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ TRIGGER_BUCKET = "60 seconds"
 MILLISECONDS_PER_DAY = 86_400_000
 
 
-def finished_attempts(points: DataFrame) -> DataFrame:
-    """The points, of a table or a stream, that count finished attempts; each once, as a repeat is an identical row."""
+def finished_attempts(points: DataFrame, key: Sequence[str] = ("point_id",)) -> DataFrame:
+    """The points, of a table or a stream, that count finished attempts; each once. A stream remembers their `key`."""
     return points.where(
         (F.col("resource_type") == "run_job")
         & (F.col("metric_type") == "completed_task_attempt_count")
         & F.col("point_value").isNotNull()
-    ).distinct()
+    ).dropDuplicates(list(key))
 
 
 def schedule_triggers(points: DataFrame) -> DataFrame:

@@ -1,34 +1,37 @@
 """Jobs on operating regimes and normalization statistics: fitting them, refining them and applying them.
 
 Regimes are found by k-means on the standardized settings. All datasets and all random starts advance
-together, so one Spark job does a Lloyd iteration for every one of them. Fitting them one by one with
-Spark ML would take about eighty times as many jobs.
+together, so one Spark job over all points draws the next k-means++ center, or does a Lloyd iteration,
+for every one of them. Fitting them one by one with Spark ML would take about eighty times as many jobs.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.numeric import exact_mean, exact_std, rows_by_value, to_tensor, usable_scale
+from wearline.functions.numeric import exact_mean, exact_std, from_tensor, rows_by_value, to_tensor, usable_scale
 from wearline.operators.histories import clean
 from wearline.operators.scoring import MAX_MODELS, serving_models, with_features, with_regimes
 from wearline.operators.skew import sum_arrays
 from wearline.schema import READING, SEED, SENSORS, SETTINGS, require_columns
 from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
+logger = logging.getLogger(__name__)
+
 REGIMES = 6
 STARTS = 20
 # A start has converged once no center would move further than this, in standardized units, and
 # moving them would lower the cost by less than this share.
 MAX_MOVE, MAX_GAIN = 0.02, 0.001
 MAX_ITERATIONS = 300
-# Distinct settings per dataset from which starting centers are drawn. Iterations use all readings.
-SEEDING_POINTS = 1000
+# Centers move so many times the way to their points' mean. Below 2 the cost still falls, in fewer passes.
+OVERSHOOT = 1.5
 POINTS_PER_STEP = 512
 # Centers are rounded to so many decimals, so that the order in which a cluster adds numbers leaves no trace.
 DECIMALS = 10
@@ -76,7 +79,7 @@ def weighted_points(readings: DataFrame, scalings: DataFrame) -> DataFrame:
         readings.groupBy("dataset", F.slice("channels", 1, len(SETTINGS)).alias("settings"))
         .agg(F.count("*").alias("readings"))
         .join(F.broadcast(scalings), "dataset")
-        .select("dataset", "settings", point.alias("point"), "readings")
+        .select("dataset", F.xxhash64("settings").alias("point_id"), point.alias("point"), "readings")
     )
 
 
@@ -115,44 +118,40 @@ def lloyd_pass(points: DataFrame, centers: Mapping[str, np.ndarray]) -> dict[str
     return {dataset: total.reshape(*centers[dataset].shape[:2], -1) for dataset, total in totals.items()}
 
 
-def seeding_samples(points: DataFrame, seed: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per dataset, at most `SEEDING_POINTS` points and weights from which starting centers can be drawn.
+def draw_centers(points: DataFrame, centers: Mapping[str, np.ndarray], random: np.random.Generator) -> dict:
+    """One Spark job over all `weighted_points`: a further k-means++ center for each of a dataset's starts.
 
-    This is priority sampling with the importance of lightweight coresets (Bachem, Lucic and Krause,
-    2018): frequent and far-off points are the most likely to be kept, so rare regimes are not missed.
+    Every point runs an exponential clock at a rate of its weight times its squared distance from the
+    start's centers, and the first to ring is drawn. Datasets without a point left to draw are omitted.
     """
-    from_mean = sum(F.col("point")[axis] ** 2 for axis in range(len(SETTINGS)))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "settings"), 11) + 1) / 2.0**53
-    sample = (
-        points.withColumn("importance", F.col("readings") * (len(SETTINGS) + from_mean))
-        .withColumn("priority", F.col("importance") / uniform)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("priority"))))
-        .where(F.col("rank") <= SEEDING_POINTS)
-        .toArrow()
-        .sort_by("rank")
-    )
-    samples = {}
-    for dataset, indices in rows_by_value(sample["dataset"].combine_chunks()):
-        rows = sample.take(indices)
-        cutoff = to_tensor(rows["priority"]).min() if rows.num_rows == SEEDING_POINTS else 0.0
-        weights = to_tensor(rows["readings"]) * np.maximum(1.0, cutoff / to_tensor(rows["importance"]))
-        samples[dataset] = to_tensor(rows["point"]), weights
-    return samples
-
-
-def starting_centers(points: np.ndarray, weights: np.ndarray, regimes: int, starts: int, seed: int) -> np.ndarray:
-    """Draw k-means++ centers from a sample and settle them on it, which saves passes over the table."""
-    random = np.random.default_rng(seed)
-    centers = np.empty((starts, min(regimes, len(np.unique(points.round(DECIMALS), axis=0))), len(SETTINGS)))
-    for start in centers:
-        for index in range(len(start)):
-            chances = weights * squared_distances(points, start[:index]).min(axis=0) if index else weights
-            start[index] = points[random.choice(len(points), p=chances / chances.sum())]
-    for _ in range(MAX_ITERATIONS):
-        previous, centers = centers, moved_centers(centers, center_totals(points, weights, centers))
-        if np.array_equal(previous, centers):
-            break
-    return np.unique([sorted(start.round(DECIMALS).tolist()) for start in centers], axis=0)
+    seed = random.integers(1 << 62)
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates, weights, ids = (to_tensor(batch[name]) for name in ("point", "readings", "point_id"))
+            for dataset, rows in rows_by_value(batch["dataset"]):
+                if dataset not in centers:
+                    continue
+                chosen, starts = centers[dataset], np.arange(len(centers[dataset]))
+                gaps = squared_distances(coordinates[rows], chosen).min(axis=1) if chosen.size else np.ones(1)
+                # Multiply-shift hashing gives each start its own uniform number for each point.
+                factors = np.random.default_rng(seed).integers(1 << 64, size=(len(starts), 1), dtype=np.uint64) | 1
+                uniform = ((ids[rows].view(np.uint64) * factors >> 12) + 0.5) / 2**52
+                speeds = weights[rows] * gaps.round(2 * DECIMALS - 2) / -np.log(uniform)
+                first = speeds.argmax(axis=1)
+                winners = {"speed": speeds[starts, first], "point": from_tensor(coordinates[rows[first]])}
+                yield pa.record_batch({"dataset": [dataset] * len(starts), "start": starts, **winners})
+
+    drawn = defaultdict(list)
+    for dataset, _, point in sorted(
+        points.mapInArrow(race, "dataset string, start bigint, speed double, point array<double>")
+        .where(F.col("speed") > 0)
+        .groupBy("dataset", "start")
+        .agg(F.max(F.struct("speed", "point"))["point"])
+        .collect()
+    ):
+        drawn[dataset].append(point)
+    return {dataset: np.array(found) for dataset, found in drawn.items() if len(found) == len(centers[dataset])}
 
 
 def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = STARTS, seed: int = SEED) -> DataFrame:
@@ -165,6 +164,9 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
     ensure_checkpoint_dir(spark)
     scalings = (
         setting_moments(readings)
+        # A setting whose moments overflow is scaled down to nothing, rather than to NaN.
+        .withColumn("mean", F.when(F.abs("mean") < math.inf, F.col("mean")).otherwise(0.0))
+        .withColumn("std", F.least("std", F.lit(1e300)))
         .groupBy("dataset")
         .agg(F.sort_array(F.collect_list(F.struct("setting", "mean", "std"))).alias("moments"))
         .select("dataset", F.col("moments.mean").alias("op_mean"), F.col("moments.std").alias("op_std"))
@@ -175,29 +177,40 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
         raise ValueError(f"more than {MAX_MODELS} datasets; run the job on fewer of them at a time")
     points = weighted_points(readings, spark.createDataFrame(scalings)).checkpoint()
 
-    samples = seeding_samples(points, seed)
-    moving = {dataset: starting_centers(*sample, regimes, starts, seed) for dataset, sample in samples.items()}
+    datasets, random = scalings["dataset"].to_pylist(), np.random.default_rng(seed)
+    moving = dict.fromkeys(datasets, np.empty((starts, 0, len(SETTINGS))))
+    for _ in range(regimes):
+        for dataset, drawn in draw_centers(points, moving, random).items():
+            moving[dataset] = np.hstack([moving[dataset], drawn.round(DECIMALS)[:, None]])
+
     converged = defaultdict(list)
     for iteration in range(1, MAX_ITERATIONS + 1):
         if not moving:
             break
+        moving = {dataset: np.array([sorted(start.tolist()) for start in runs]) for dataset, runs in moving.items()}
         still_moving = defaultdict(list)
         for dataset, totals in lloyd_pass(points, moving).items():
-            for centers, total in zip(moving[dataset], totals):
+            # A center without readings is drawn anew.
+            spare = {}
+            if not totals[..., 0].all():
+                spare = draw_centers(points, {dataset: moving[dataset]}, np.random.default_rng([seed, iteration]))
+            for start, (centers, total) in enumerate(zip(moving[dataset], totals)):
                 counts, costs, means = total[:, 0], total[:, 1], moved_centers(centers, total)
                 moves = np.linalg.norm(means - centers, axis=1).round(DECIMALS - 1)
-                settled = counts.all() and moves.max() <= MAX_MOVE and counts @ moves**2 <= MAX_GAIN * costs.sum()
+                gain = counts @ moves**2
+                settled = counts.all() and moves.max() <= MAX_MOVE and gain <= MAX_GAIN * costs.sum()
                 if settled or iteration == MAX_ITERATIONS:
+                    if not settled:
+                        logger.warning("A k-means start of %s has not converged in %d passes", dataset, iteration)
                     converged[dataset].append((centers.tolist(), counts.astype(int).tolist(), costs.tolist()))
                     continue
-                # A center without readings moves to the sampled point that is furthest from all centers.
-                sampled = samples[dataset][0]
-                for index in np.flatnonzero(counts == 0):
-                    means[index] = sampled[squared_distances(sampled, means).min(axis=0).argmax()]
-                still_moving[dataset].append(sorted(means.round(DECIMALS).tolist()))
-        moving = {dataset: np.array(centers) for dataset, centers in still_moving.items()}
-
-    datasets = scalings["dataset"].to_pylist()
+                if iteration > 1:
+                    means = centers + OVERSHOOT * (means - centers)
+                if dataset in spare and not counts.all():
+                    means[counts.argmin()] = spare[dataset][start]
+                still_moving[dataset].append(means.round(DECIMALS))
+        moving = still_moving
+
     best = [min(converged[dataset], key=lambda run: np.float32(sum(run[2]))) for dataset in datasets]
     return spark.createDataFrame(
         scalings.append_column("regime_centers", pa.array([run[0] for run in best], pa.list_(pa.list_(pa.float64()))))
@@ -265,7 +278,7 @@ def refine_operating_regimes(spark: SparkSession, data_dir: str, iterations: int
     readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
     models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
 
-    points = weighted_points(readings, models).drop("settings").checkpoint()
+    points = weighted_points(readings, models).drop("point_id").checkpoint()
     deployed = dict(models.select("dataset", "regime_centers").collect())
     centers, totals = {dataset: np.array([start]) for dataset, start in deployed.items()}, {}
     for _ in range(iterations):

@@ -25,16 +25,17 @@ from wearline.sources.storage import (
     compact_versions,
     ensure_checkpoint_dir,
     find_csv_sets,
-    finished_versions,
     new_scratch_dir,
     next_version,
+    read_by_engine,
+    write_by_engine,
 )
 
 logger = logging.getLogger(__name__)
 
 FLEET = ["dataset", "split"]
-# The profile logs so many rows and conditions per dataset, and never more than so many lines.
-SHOWN_ROWS, SHOWN_CONDITIONS, MAX_LOGGED_LINES = 3, 10, 200
+# The profile logs so many rows and conditions per dataset.
+SHOWN_ROWS, SHOWN_CONDITIONS = 3, 10
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -47,6 +48,10 @@ PROCESSED_TYPES = {
     "RUL_capped": "bigint",
 }
 PROCESSED_FILE = r"(?P<split>[^_]+)_(?P<dataset>.+)_processed\.csv"
+LABELS_SCHEMA = (
+    "dataset string, split string, unit_nr bigint, time_in_cycles bigint, reading_id bigint, channels array<double>, "
+    "rul bigint, rul_capped bigint, revision int"
+)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +65,18 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     floating = [name for name, data_type in telemetry.dtypes if data_type in ("double", "float")]
     without_nan = telemetry.withColumns({name: F.nanvl(name, F.lit(None)) for name in floating})
 
-    # The lowest ids are found first, so that no wide rows are sorted just to show three of them.
-    lowest_ids = (
-        telemetry.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("reading_id")))
-        .where(F.col("rank") <= SHOWN_ROWS)
-        .select("reading_id")
-        .take(MAX_LOGGED_LINES)
-    )
-    first_rows = telemetry.where(F.col("reading_id").isin([row.reading_id for row in lowest_ids])).distinct()
-    logger.info("First rows\n%s", first_rows.toPandas().sort_values("dataset").to_string(index=False))
+    rank = F.row_number().over(Window.partitionBy("dataset").orderBy("reading_id"))
+    for row in telemetry.withColumn("rank", rank).where(F.col("rank") <= SHOWN_ROWS).toLocalIterator():
+        logger.info("First rows: %s", row.asDict())
     first_conditions = (
         without_nan.select("dataset", *settings)
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy("dataset", *settings)))
         .where(F.col("rank") <= SHOWN_CONDITIONS)
         .orderBy("dataset", "rank")
-        .limit(MAX_LOGGED_LINES)
     )
-    logger.info("Operating conditions\n%s", first_conditions.toPandas().to_string(index=False))
+    for row in first_conditions.toLocalIterator():
+        logger.info("Operating conditions: %s", row.asDict())
 
     missing_cells = sum(F.isnull(name).cast("int") for name in telemetry.columns)
     sizes = without_nan.groupBy(*FLEET).agg(
@@ -279,16 +278,21 @@ def latest_revisions(labelled: DataFrame) -> DataFrame:
     return newest.select(*READING, *values)
 
 
+def read_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored table of labelled readings, with one row per engine and cycle."""
+    return latest_revisions(read_by_engine(spark, table_dir, LABELS_SCHEMA)).drop("revision")
+
+
 def merge_labelled_batch(batch: DataFrame, sidecar: DataFrame, table_dir: str) -> DataFrame:
     """Bring a stored table of labelled readings up to date with a batch of telemetry, and return its content.
 
     A higher reading id replaces a stored row, and a new last cycle relabels the engine's earlier rows.
-    Only the engines in the batch are looked at, and only rows whose reading or label changes are
+    Only the buckets of the batch's engines are read, and only rows whose reading or label changes are
     written. Batches may come in any order or twice; a stop leaves the table as it was.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    versions, revision = finished_versions(spark, table_dir), next_version(spark, table_dir)
+    revision = next_version(spark, table_dir)
 
     candidates = batch.where(is_complete()).select(
         *READING,
@@ -297,9 +301,10 @@ def merge_labelled_batch(batch: DataFrame, sidecar: DataFrame, table_dir: str) -
         F.lit(None).cast("bigint").alias("stored_rul"),
         F.lit(None).cast("int").alias("revision"),
     )
-    if versions:
-        stored = spark.read.parquet(*versions).withColumnRenamed("rul", "stored_rul").drop("rul_capped")
-        candidates = candidates.unionByName(histories_of(stored, batch.select(*ENGINE).distinct()))
+    if revision:
+        engines = batch.select(*ENGINE).distinct().checkpoint()
+        stored = read_by_engine(spark, table_dir, LABELS_SCHEMA, engines).withColumnRenamed("rul", "stored_rul")
+        candidates = candidates.unionByName(histories_of(stored.drop("rul_capped"), engines))
 
     # Under equal ids a stored row beats its repeat, whose null revision sorts first.
     newest = F.max_by(F.struct("reading_id", "channels", "stored_rul", "revision"), F.struct("reading_id", "revision"))
@@ -309,11 +314,9 @@ def merge_labelled_batch(batch: DataFrame, sidecar: DataFrame, table_dir: str) -
         .where(F.col("revision").isNull() | ~F.col("rul").eqNullSafe(F.col("stored_rul")))
         .select(*READING, "reading_id", "channels", "rul", "rul_capped", F.lit(revision).alias("revision"))
     )
-    changed.write.parquet(f"{table_dir}/version={revision}")
-    compact_versions(spark, table_dir, latest_revisions)
-
-    labelled = spark.read.schema(changed.schema).parquet(*finished_versions(spark, table_dir))
-    return latest_revisions(labelled).drop("revision")
+    write_by_engine(changed, f"{table_dir}/version={revision}")
+    compact_versions(spark, table_dir, latest_revisions, LABELS_SCHEMA)
+    return read_labels(spark, table_dir)
 
 
 def update_labels(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

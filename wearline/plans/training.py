@@ -1,13 +1,14 @@
 """Jobs that train remaining-life models, one per dataset.
 
-Training is data-parallel. Spark cuts the windows and deals them into shards of bounded size by a hash,
-so a long history is spread like any other. An epoch is one Spark job for all datasets: every shard
-improves the current parameters by local gradient steps, and the outcomes are averaged (local SGD).
-Only parameters and error sums leave the executors. Shards depend on a dataset's own training windows
-alone, so neither the cluster's size nor other data changes a model.
-
-A job publishes its models under `models` in its output folder, from where `model_dir` serves them,
-and appends to the run log in `experiments`, which is a data folder for the experiment reports.
+Spark cuts the windows and deals them into shards of bounded size by a hash, so a long history is
+spread like any other. An epoch is one Spark job for all datasets: it sums the errors and the
+Gauss-Newton system of every shard, from which one damped step is solved (Levenberg-Marquardt). Every
+step uses all windows, so more data needs no more epochs. Only sums leave the executors. Shards depend
+on a dataset's own training windows alone, so neither the cluster's size nor other data changes a model.
+
+In its output folder a job records every epoch and every new best model under `progress`, publishes
+each dataset's model under `models` as its training ends, from where `model_dir` serves it, and
+appends to the run log in `experiments`, which is a data folder for the experiment reports.
 """
 
 import functools
@@ -15,7 +16,7 @@ import itertools
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -23,22 +24,56 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.functions.numeric import rows_by_value, smooth_l1, to_tensor
+from wearline.operators import regressor
 from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
-from wearline.operators.networks import WEIGHT_DECAY, TrainingSettings, error_totals, train_on_shard
 from wearline.operators.scoring import longest_context, score_latest, score_windows, serving_models, with_features
 from wearline.operators.skew import sum_arrays
+from wearline.plans.fleet import triage_fleet
 from wearline.plans.regimes import fit_statistics
 from wearline.plans.telemetry import PROCESSED_FILE, read_processed
-from wearline.schema import CHANNELS, CONTEXT_LENGTH, DEFAULT_RUN_TIME, ENGINE, READING, RUL_CAP, SERVICE_ENGINE
-from wearline.sources.storage import ensure_checkpoint_dir, find_csv_sets, list_paths, new_scratch_dir
+from wearline.schema import (
+    ALERT_THRESHOLD,
+    CHANNELS,
+    CONTEXT_LENGTH,
+    DEFAULT_RUN_TIME,
+    ENGINE,
+    READING,
+    RUL_CAP,
+    SEED,
+    SERVICE_ENGINE,
+)
+from wearline.sources.storage import add_small_file, ensure_checkpoint_dir, find_csv_sets, list_paths, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How to train. With `quantiles` the model learns those quantiles of the remaining life."""
+
+    context_length: int = CONTEXT_LENGTH
+    epochs: int = 150
+    patience: int = 25
+    # The damping of the first step is the inverse of this rate.
+    lr: float = 0.01
+    weight_decay: float = 0.3
+    seed: int = SEED
+    quantiles: tuple[float, ...] = ()
+
+    def __post_init__(self):
+        if min(self.context_length, self.epochs, self.patience) < 1 or self.lr <= 0:
+            raise ValueError("context length, epochs and patience must be at least 1, and lr must be positive")
+
+
 DEFAULT_SETTINGS = TrainingSettings()
-# On CPUs an epoch of the transformer costs some thousand times one of the default network.
-TRANSFORMER_SETTINGS = TrainingSettings(architecture="patch_transformer", epochs=4)
+# The rate grows by this factor after a step that lowers the loss, and shrinks by that after one that does not.
+SPEED_UP, SLOW_DOWN = 2, 8
+# A fit has converged when a step changes its objective by no more than this share.
+CONVERGED = 1e-4
+SHARD_WINDOWS = 4096
 INTERVAL_QUANTILES = (0.1, 0.5, 0.9)
 CONTEXT_CHOICES = (36, 56)
 PARTITION_BYTES = 128 << 20
@@ -47,10 +82,10 @@ PARTITION_BYTES = 128 << 20
 RUN_TAG_FORMAT = "%Y%m%d_%H%M%S"
 TRIALS_PER_RUN = 1000
 MODEL_PATH = "models/{dataset}/best_model_{dataset}_{run_tag}"
-LOGGED_SETTINGS = ["context_length", "batch_size", "epochs", "weight_decay", "patience", "seed"]
+STATISTICS = ["op_mean", "op_std", "regime_centers", "sensor_means", "sensor_stds"]
 FINAL_METRICS = ["best_epoch", "best_val_mae", "test_windows", "test_loss", "test_mae", "test_rmse"]
 
-# A published model: what a checkpoint has, with a network's parameters for weights, and how it was trained.
+# A published model: what a checkpoint has, with the regression's parameters for weights, and how it was trained.
 MODEL_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -73,7 +108,18 @@ MODEL_SCHEMA = pa.schema(
         "history": pa.list_(pa.map_(pa.string(), pa.float64())),
     }
 )
+# An epoch of a dataset: its metrics, the model if it is a new best, or why the training failed.
+PROGRESS_SCHEMA = pa.schema(
+    {
+        "dataset": pa.string(),
+        "epoch": pa.int32(),
+        "metrics": pa.map_(pa.string(), pa.float64()),
+        "best_model": pa.struct(MODEL_SCHEMA),
+        "failure": pa.string(),
+    }
+)
 
+LINEAR_WEIGHT_DECAY = 5e-5
 # The robust linear fit tries these multiples of each step. It ends when a pass lowers the objective
 # by less than this share of it, plus as much again in absolute terms.
 STEP_LENGTHS = (1.0, 2.0, 4.0)
@@ -97,8 +143,9 @@ def train_rul_model(
         telemetry = telemetry.where(F.col("dataset").isin(*datasets))
 
     labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
-    trained = train_models(labelled, training_statistics(labelled, settings.seed), settings, datetime.now(UTC))
-    models = serving_models(spark.read.schema(trained.schema).parquet(*publish_models(trained, output_dir)))
+    statistics = training_statistics(labelled, settings.seed)
+    published = train_models(labelled, statistics, settings, datetime.now(UTC), output_dir)
+    models = published_models(spark, published)
 
     test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=settings.context_length - 1)
     predictions = score_windows(test_segments, models).checkpoint()
@@ -106,17 +153,6 @@ def train_rul_model(
     return predictions.select(*SERVICE_ENGINE, "cycle", "predicted_rul", "actual_rul")
 
 
-def patch_transformer_training(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    datasets: Sequence[str] | None = None,
-    settings: TrainingSettings = TRANSFORMER_SETTINGS,
-) -> DataFrame:
-    """Like `train_rul_model`, with the patch transformer: width 256, four layers, eight heads."""
-    return train_rul_model(spark, data_dir, output_dir, datasets, settings)
-
-
 def scheduled_retrain(
     spark: SparkSession,
     data_dir: str,
@@ -181,10 +217,9 @@ def retrain(
 
     labelled = read_processed(spark, f"{storage_dir}/processed", sets).withColumn("role", F.col("split")).checkpoint()
     untrained = labelled.where(F.col("dataset").isin(pending))
-    trained = train_models(untrained, training_statistics(untrained, settings.seed), settings, run_time)
-    published += publish_models(trained, storage_dir)
+    statistics = training_statistics(untrained, settings.seed)
+    models = published_models(spark, published + train_models(untrained, statistics, settings, run_time, storage_dir))
 
-    models = serving_models(spark.read.schema(trained.schema).parquet(*published))
     test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest_context(models) - 1)
     runs = measure_runs(models, score_windows(test_segments, models))
     log_runs(runs, f"{storage_dir}/experiments/run_log.parquet")
@@ -210,6 +245,29 @@ def retrain(
     )
 
 
+def retrained_fleet_triage(
+    spark: SparkSession,
+    data_dir: str,
+    storage_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    datasets: Sequence[str] | None = None,
+    threshold: float = ALERT_THRESHOLD,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Retrain and publish every dataset, then triage the fleet with the newest models in the storage folder.
+
+    A dataset whose training fails is named in the log and served by its previous model, if it has one.
+    """
+    storage_dir = storage_dir or new_scratch_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+
+    scheduled_retrain(spark, data_dir, storage_dir, run_time, datasets, settings)
+    model_files = list_paths(spark, f"{storage_dir}/models/*/*/*.parquet")
+    models = serving_models(spark.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*model_files))
+    return triage_fleet(telemetry, models, manuals, threshold, storage_dir, datasets)
+
+
 def context_length_search(
     spark: SparkSession,
     data_dir: str,
@@ -220,7 +278,7 @@ def context_length_search(
     """Choose each dataset's lookback by validation error; ties go to the shorter one.
 
     All trials share their held-out engines and statistics, and are judged only on windows that the
-    longest lookback also has, so that their errors are comparable.
+    longest lookback also has, so that their errors are comparable. Their models go to `trials`.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_scratch_dir(spark)
@@ -233,7 +291,8 @@ def context_length_search(
     test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest - 1)
     trials = []
     for trial, length in enumerate(lengths):
-        models = train_models(labelled, statistics, replace(settings, context_length=length), run_time, longest)
+        tried, trial_dir = replace(settings, context_length=length), f"{output_dir}/trials/context_{length}"
+        models = published_models(spark, train_models(labelled, statistics, tried, run_time, trial_dir, longest))
         trials.append(measure_runs(models, score_windows(test_segments, models, first_end=longest)))
         log_runs(trials[-1], f"{output_dir}/experiments/run_log.parquet", trial)
 
@@ -262,8 +321,9 @@ def rul_interval_model(
 
     settings = replace(settings, quantiles=INTERVAL_QUANTILES)
     labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
-    models = train_models(labelled, training_statistics(labelled, settings.seed), settings, datetime.now(UTC))
-    publish_models(models, f"{output_dir}/intervals")
+    statistics = training_statistics(labelled, settings.seed)
+    published = train_models(labelled, statistics, settings, datetime.now(UTC), f"{output_dir}/intervals")
+    models = published_models(spark, published)
 
     actual_rul = F.when(F.col("rul") > RUL_CAP, RUL_CAP).otherwise(F.col("rul")).cast("bigint")
     return (
@@ -294,13 +354,17 @@ def readings_with_roles(telemetry: DataFrame, sidecar: DataFrame, settings: Trai
 def training_statistics(labelled: DataFrame, seed: int) -> DataFrame:
     """Regimes and statistics of the role 'train' alone.
 
-    They are rounded to single precision, so that the order in which a cluster happened to add
-    numbers leaves no trace in a model.
+    They stay doubles but keep only 24 significant bits, so that the order in which a cluster happened
+    to add numbers leaves no trace in a model. A channel whose moments overflow gets the widest finite
+    scale, which silences it.
     """
-    statistics = fit_statistics(labelled.where(F.col("role") == "train"), seed)
-    return statistics.withColumns(
-        {name: F.col(name).cast(kind.replace("double", "float")).cast(kind) for name, kind in statistics.dtypes}
-    )
+    statistics = fit_statistics(labelled.where(F.col("role") == "train"), seed).toArrow()
+    rows = statistics.to_pylist()
+    for row, name in itertools.product(rows, STATISTICS):
+        finite = np.nan_to_num(row[name], nan=1e300, posinf=1e300, neginf=-1e300).clip(-1e300, 1e300)
+        mantissas, exponents = np.frexp(finite)
+        row[name] = np.ldexp(mantissas.astype(np.float32).astype(np.float64), exponents).tolist()
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(rows, statistics.schema))
 
 
 def deal_shards(
@@ -308,16 +372,16 @@ def deal_shards(
 ) -> tuple[list[str], DataFrame]:
     """The datasets that have both training and validation windows, and one row per shard of those windows.
 
-    A shard's `examples` are a packed single-precision matrix with a row of network inputs and target per window.
+    A shard's `examples` are a packed single-precision matrix with a row of inputs and target per window.
     """
-    spark, network, length = labelled.sparkSession, settings.network, settings.context_length
+    spark, length = labelled.sparkSession, settings.context_length
     readings = labelled.where(F.col("role").isin("train", "val")).join(F.broadcast(statistics), "dataset", "left_semi")
     first_end = F.when(F.col("role") == "val", max(length, validate_from)).otherwise(length)
     sizes = (
         readings.groupBy(*ENGINE, "role")
         .agg(F.greatest(F.count("*") - first_end + 1, F.lit(0)).alias("windows"))
         .groupBy("dataset", "role")
-        .agg(F.ceil(F.sum("windows") / network.shard_size).cast("int").alias("shards"))
+        .agg(F.ceil(F.sum("windows") / SHARD_WINDOWS).cast("int").alias("shards"))
         .where(F.col("shards") > 0)
         .withColumn("roles", F.count("*").over(Window.partitionBy("dataset")))
         .where(F.col("roles") == 2)
@@ -328,7 +392,7 @@ def deal_shards(
     # Consecutive shard ids fill the partitions evenly, which a hash of so few keys would not.
     *offsets, total = itertools.accumulate(sizes["shards"].to_pylist(), initial=0)
     layout = spark.createDataFrame(sizes.append_column("shards_before", pa.array(offsets, pa.int32())))
-    shard_bytes = network.shard_size * network.inputs(np.zeros((1, length, len(CHANNELS)))).nbytes
+    shard_bytes = SHARD_WINDOWS * 4 * (regressor.INPUTS + 1)
     partitions = max(1, min(total, spark.sparkContext.defaultParallelism), total * shard_bytes // PARTITION_BYTES)
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -342,7 +406,7 @@ def deal_shards(
         with_features(segments, statistics),
         "features",
         length,
-        lambda _dataset, windows: [network.inputs(windows)],
+        lambda _dataset, windows: [regressor.summarize_windows(windows)],
         "inputs array<float>",
         keep=["role", "rul_capped"],
         first_end=first_end,
@@ -359,108 +423,139 @@ def deal_shards(
 
 
 def run_epoch(
-    shards: DataFrame, settings: TrainingSettings, step: int, parameters: dict[str, np.ndarray]
+    shards: DataFrame, parameters: dict[str, np.ndarray], quantiles: tuple[float, ...]
 ) -> dict[str, np.ndarray]:
-    """One Spark job that validates each dataset's parameters after `step` epochs while it trains the next epoch.
+    """One Spark job that measures each dataset's parameters on all its windows.
 
-    Returns error totals under `val:<dataset>` and `train:<dataset>`, and under `parameters:<dataset>`
-    the shards' new parameters, each multiplied by its number of windows and summed.
+    Returns error totals under `train:<dataset>` and `val:<dataset>`, and the summed normal equations
+    under `system:<dataset>`. A shard's terms have single precision, so they add up without rounding.
     """
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for shard in batch.to_pylist():
-            dataset = shard["dataset"]
-            if dataset not in parameters:
-                continue
+            dataset, role = shard["dataset"], shard["role"]
             examples = np.frombuffer(shard["examples"], np.float32).reshape(shard["windows"], -1)
-            if shard["role"] == "val" and step > 0:
-                estimates = settings.network.predict(parameters[dataset], examples[:, :-1])
-                yield f"val:{dataset}", error_totals(estimates, examples[:, -1], settings.quantiles)
-            if shard["role"] == "train" and step < settings.epochs:
-                trained, totals = train_on_shard(settings, parameters[dataset], examples, step, shard["shard"])
-                yield f"train:{dataset}", totals
-                yield f"parameters:{dataset}", trained * totals[0]
-
-    return sum_arrays(shards, measure, sum(values.size for values in parameters.values()))
+            inputs, targets = examples[:, :-1], examples[:, -1]
+            estimates = regressor.estimate(parameters[dataset], inputs)
+            yield f"{role}:{dataset}", regressor.error_totals(estimates, targets, quantiles)
+            if role == "train":
+                yield f"system:{dataset}", regressor.normal_equations(parameters[dataset], inputs, targets, quantiles)
+
+    running = shards.where(F.col("dataset").isin(list(parameters)))
+    return sum_arrays(running, measure, sum(values.size**2 for values in parameters.values()))
+
+
+class Descent:
+    """The training of one dataset: the parameters to measure next, and the best `model` so far."""
+
+    def __init__(self, model: dict, settings: TrainingSettings):
+        self.model, self.settings = {**model, "best_epoch": 0, "history": []}, settings
+        self.parameters = regressor.initial_parameters(max(1, len(settings.quantiles)), settings.seed)
+        self.rate, self.lowest_objective, self.lowest_error = settings.lr / SPEED_UP, math.inf, math.inf
+        self.accepted = self.system = None
+
+    def record(self, epoch: int, train: np.ndarray, val: np.ndarray) -> dict[str, float]:
+        """Note the metrics of the measured parameters, and keep these if they are the best on validation."""
+        metrics = {"learning_rate": self.rate}
+        for role, totals in (("train", train), ("val", val)):
+            loss, mae, mse = (totals[1:] / totals[0]).tolist()
+            metrics |= {f"{role}_loss": loss, f"{role}_mae": mae, f"{role}_rmse": math.sqrt(mse)}
+        self.model["history"].append(metrics)
+        error = metrics["val_loss" if self.settings.quantiles else "val_mae"]
+        if error < self.lowest_error:
+            self.lowest_error = error
+            self.model |= {**metrics, "best_epoch": epoch, "parameters": self.parameters.tobytes()}
+        return metrics
+
+    def step(self, train: np.ndarray, system: np.ndarray) -> bool:
+        """Step on from the measured parameters, or take a shorter step instead; False once they have converged."""
+        decay, weights = self.settings.weight_decay, self.parameters.astype(np.float64)
+        objective = train[1] / train[0] + decay * weights @ weights / 2
+        if not np.isfinite(system).all() or not math.isfinite(objective):
+            raise ArithmeticError("the loss is not finite")
+        if abs(self.lowest_objective - objective) <= CONVERGED * objective:
+            return False
+        if objective < self.lowest_objective:
+            self.accepted, self.system = weights, system.reshape(-1, len(weights)) / train[0]
+            self.lowest_objective, self.rate = objective, self.rate * SPEED_UP
+        else:
+            self.rate /= SLOW_DOWN
+        damped = self.system[:-1] + (1 / self.rate + decay) * np.eye(len(weights))
+        change = np.linalg.solve(damped, self.system[-1] + decay * self.accepted)
+        self.parameters = (self.accepted - change).astype(np.float32)
+        return True
 
 
 def train_models(
-    labelled: DataFrame, statistics: DataFrame, settings: TrainingSettings, run_time: datetime, validate_from: int = 0
-) -> DataFrame:
-    """Train until validation has not improved for `patience` epochs, and keep each dataset's best epoch.
-
-    Datasets without both training and validation windows get no model. Validation can be limited
-    to windows that end at reading `validate_from` or later, to compare different context lengths.
+    labelled: DataFrame,
+    statistics: DataFrame,
+    settings: TrainingSettings,
+    run_time: datetime,
+    storage_dir: str,
+    validate_from: int = 0,
+) -> list[str]:
+    """Train each dataset, publish its best epoch as soon as it ends, and return the published folders.
+
+    A dataset ends when validation has not improved for `patience` epochs, after `epochs`, or when the
+    fit has converged and further epochs would only repeat the last. One that fails is named in the
+    log and in `progress`, and the others go on. Datasets without both training and validation windows
+    get no model. Validation can be limited to windows that end at reading `validate_from` or later.
     """
-
-    def metrics(role: str, totals: np.ndarray) -> dict[str, float]:
-        loss, mae, mse = (totals[1:] / totals[0]).tolist()
-        return {f"{role}_loss": loss, f"{role}_mae": mae, f"{role}_rmse": math.sqrt(mse)}
-
-    run_tag = run_time.strftime(RUN_TAG_FORMAT)
+    spark, run_tag = labelled.sparkSession, run_time.strftime(RUN_TAG_FORMAT)
     logger.info("Run %s trains with %s", run_tag, settings)
     datasets, shards = deal_shards(labelled, statistics, settings, validate_from)
-    running = dict.fromkeys(datasets, settings.network.initial_parameters(settings.seed))
-    histories = {dataset: [] for dataset in datasets}
-    best = {dataset: {"error": math.inf, "best_epoch": 0} for dataset in datasets}
-    judged_by = "val_loss" if settings.quantiles else "val_mae"
+    described = {
+        "run_tag": run_tag,
+        "context_length": settings.context_length,
+        "architecture": regressor.ARCHITECTURE,
+        "quantiles": settings.quantiles,
+        "hyperparameters": {name: float(value) for name, value in asdict(settings).items() if name != "quantiles"},
+    }
+    running, published = {}, []
+    for fitted in statistics.where(F.col("dataset").isin(datasets)).orderBy("dataset").collect():
+        file_path = MODEL_PATH.format(dataset=quote(fitted.dataset, safe=""), run_tag=run_tag)
+        running[fitted.dataset] = Descent({**fitted.asDict(), **described, "file_path": file_path}, settings)
 
     # The cache only saves time: the shards of a lost executor are computed again.
     shards.persist()
     try:
-        epoch = 0
-        while running:
-            totals = run_epoch(shards, settings, epoch, running)
-            for dataset, parameters in list(running.items()):
-                history = histories[dataset]
+        for epoch in itertools.takewhile(lambda _: running, itertools.count()):
+            totals = run_epoch(shards, {name: fit.parameters for name, fit in running.items()}, settings.quantiles)
+            progress, finished = [], []
+            for dataset, fit in list(running.items()):
+                progress.append(entry := {"dataset": dataset, "epoch": epoch})
                 if epoch > 0:
-                    history[-1] |= metrics("val", totals[f"val:{dataset}"])
-                    logger.info("%s epoch %d: %s", dataset, epoch, history[-1])
-                    if history[-1][judged_by] < best[dataset]["error"]:
-                        kept = {"error": history[-1][judged_by], "best_epoch": epoch}
-                        best[dataset] = {**history[-1], **kept, "parameters": parameters.tobytes()}
-                if epoch == settings.epochs or epoch - best[dataset]["best_epoch"] >= settings.patience:
+                    entry["metrics"] = fit.record(epoch, totals[f"train:{dataset}"], totals[f"val:{dataset}"])
+                    entry["best_model"] = fit.model if fit.model["best_epoch"] == epoch else None
+                    logger.info("%s epoch %d: %s", dataset, epoch, entry["metrics"])
+                try:
+                    moves = fit.step(totals[f"train:{dataset}"], totals[f"system:{dataset}"])
+                except (ArithmeticError, np.linalg.LinAlgError) as error:
+                    logger.error("Training of %s failed in epoch %d: %s", dataset, epoch, error)
+                    entry["failure"] = str(error)
                     del running[dataset]
                     continue
-                trained = totals[f"train:{dataset}"]
-                running[dataset] = (totals[f"parameters:{dataset}"] / trained[0]).astype(np.float32)
-                history.append({"learning_rate": settings.learning_rate(epoch), **metrics("train", trained)})
-            epoch += 1
+                if not moves or epoch == settings.epochs or epoch - fit.model["best_epoch"] >= settings.patience:
+                    finished.append(running.pop(dataset).model)
+
+            progress_file = f"{storage_dir}/progress/run_tag={run_tag}/epoch-{epoch:05d}.parquet"
+            add_small_file(spark, pa.Table.from_pylist(progress, PROGRESS_SCHEMA), progress_file)
+            for model in finished:
+                published.append(f"{storage_dir}/{model['file_path']}")
+                add_small_file(spark, pa.Table.from_pylist([model], MODEL_SCHEMA), f"{published[-1]}/model.parquet")
+                logger.info("Published %s", published[-1])
     finally:
         shards.unpersist()
-    if diverged := [dataset for dataset in datasets if not best[dataset]["best_epoch"]]:
-        raise ArithmeticError(f"training never reached a finite validation error on {', '.join(diverged)}")
-
-    hyperparameters = {name: float(getattr(settings, name)) for name in LOGGED_SETTINGS}
-    models = [
-        {
-            **fitted.asDict(),
-            **best[fitted.dataset],
-            "file_path": MODEL_PATH.format(dataset=quote(fitted.dataset, safe=""), run_tag=run_tag),
-            "run_tag": run_tag,
-            "context_length": settings.context_length,
-            "architecture": settings.architecture,
-            "quantiles": settings.quantiles,
-            "hyperparameters": {**hyperparameters, "lr": settings.initial_learning_rate},
-            "history": histories[fitted.dataset],
-        }
-        for fitted in statistics.where(F.col("dataset").isin(datasets)).collect()
-    ]
-    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL_SCHEMA))
-
-
-def publish_models(models: DataFrame, storage_dir: str) -> list[str]:
-    """Store each model with its statistics in a folder of its own, beside older versions, and return the folders.
-
-    A model is a single Parquet file, which Spark moves into place when it is complete, so readers
-    never see half of one.
-    """
-    folders = []
-    for (file_path,) in sorted(models.select("file_path").collect()):
-        folders.append(f"{storage_dir}/{file_path}")
-        models.where(F.col("file_path") == file_path).coalesce(1).write.mode("append").parquet(folders[-1])
-        logger.info("Published %s", folders[-1])
-    return folders
+    return published
+
+
+def published_models(session: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Reload one run's models for serving, and make sure that validation has let every one of them through."""
+    models = serving_models(session.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*folders))
+    served = tuple(model.file_path for model in models.select("file_path").collect())
+    if lost := [folder for folder in folders if not folder.endswith(served)]:
+        raise RuntimeError(f"published models cannot be served: {', '.join(lost)}")
+    return models
 
 
 def measure_runs(models: DataFrame, test_predictions: DataFrame) -> DataFrame:
@@ -517,7 +612,7 @@ def log_runs(runs: DataFrame, log_dir: str, trial: int = 0) -> None:
 
 
 def robust_linear_rul_fit(
-    spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, weight_decay: float = WEIGHT_DECAY
+    spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, weight_decay: float = LINEAR_WEIGHT_DECAY
 ) -> DataFrame:
     """Fit a linear model per dataset on each training window's channel means and last values.
 
@@ -582,6 +677,8 @@ def robust_linear_rul_fit(
                 "objective": objective,
                 "mae": float(means[winner, 2]),
             }
+    if candidates:
+        raise RuntimeError(f"the fit of {', '.join(sorted(candidates))} has not converged after {MAX_PASSES} passes")
     return spark.createDataFrame(
         list(fits.values()),
         "dataset string, examples bigint, coefficients array<double>, intercept double, objective double, mae double",

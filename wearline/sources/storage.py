@@ -4,6 +4,9 @@ A table that is merged into or appended to is a folder of plain Parquet folders
 `version=1` and so on, each holding what one change added. Spark marks a finished write with
 `_SUCCESS`, and only marked versions are read, so a stop midway leaves the table as it was.
 Such a table has one writer at a time. Nothing here deletes anything.
+
+The versions of a table of readings are divided into buckets of engines, so that a change to a few
+engines opens the files of their buckets only.
 """
 
 import csv
@@ -14,15 +17,21 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.schema import require_columns
+from wearline.schema import SERVICE_ENGINE, require_columns
 
 # A table's newest versions are rewritten as one when it has more than this many.
 MAX_VERSIONS = 12
 # `version=7`, or `version=0-7` for versions that have been rewritten as one.
 VERSION_FOLDER = re.compile(r"/version=(\d+)(?:-(\d+))?$")
+# Part of the stored layout: tables that exist cannot be read by engine under another number.
+ENGINE_BUCKETS = 16
+# Up to so many unit numbers are pushed into a scan, which then skips row groups and pages within a bucket.
+MAX_PUSHED_UNITS = 1000
 # What Spark writes into a folder name for an empty text.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +62,35 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in matches or [])
 
 
+def add_small_file(spark: SparkSession, rows: pa.Table, path: str) -> None:
+    """Store a few local rows as one Parquet file, unless it exists. It appears whole or not at all.
+
+    This takes no Spark job, so a loop can afford it in every iteration.
+    """
+    folder, _, name = path.rpartition("/")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}")
+    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.exists(target):
+        return
+    content = pa.BufferOutputStream()
+    pq.write_table(rows, content)
+    stream = file_system.create(draft)
+    try:
+        stream.write(content.getvalue().to_pybytes())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, target):
+        raise OSError(f"could not move {name} into {folder}")
+
+
+def move_folder(spark: SparkSession, staged_dir: str, target_dir: str) -> None:
+    """Publish a folder that this run has staged under a path that does not exist yet."""
+    staged, target = map(spark._jvm.org.apache.hadoop.fs.Path, (staged_dir, target_dir))
+    if not staged.getFileSystem(spark._jsc.hadoopConfiguration()).rename(staged, target):
+        raise OSError(f"could not move {staged_dir} to {target_dir}")
+
+
 def _version_range(folder: str) -> range:
     first, last = VERSION_FOLDER.search(folder).groups()
     return range(int(first), int(last or first) + 1)
@@ -74,13 +112,51 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
     return max((_version_range(folder).stop for folder in list_paths(spark, f"{table_dir}/version=*")), default=0)
 
 
+def engine_bucket() -> Column:
+    """The bucket in which an engine's readings are stored."""
+    return F.pmod(F.xxhash64(*SERVICE_ENGINE), F.lit(ENGINE_BUCKETS)).cast("int")
+
+
+def write_by_engine(readings: DataFrame, version_dir: str) -> None:
+    """Write a version by bucket, sorted by unit number. Spark splits a crowded bucket into several files."""
+    (
+        readings.withColumn("bucket", engine_bucket())
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", "unit_nr")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .parquet(version_dir)
+    )
+
+
+def read_by_engine(spark: SparkSession, table_dir: str, schema: str, engines: DataFrame | None = None) -> DataFrame:
+    """The rows of a bucketed table's versions: all, or just those files and pages that can hold the `engines`."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    versions = finished_versions(spark, table_dir)
+    if engines is None or not versions:
+        return reader.parquet(*versions)
+
+    touched = engines.select(engine_bucket().alias("bucket"), "unit_nr").dropna().distinct()
+    some = touched.take(MAX_PUSHED_UNITS + 1)
+    are_few = len(some) <= MAX_PUSHED_UNITS
+    buckets = {row.bucket for row in (some if are_few else touched.select("bucket").distinct().collect())}
+    # Files that lie directly in a version may hold any engine.
+    wanted = ",".join(["*.parquet", *(f"bucket={bucket}" for bucket in buckets)])
+    rows = reader.parquet(*[path for folder in versions for path in list_paths(spark, f"{folder}/{{{wanted}}}")])
+    return rows.where(F.col("unit_nr").isin([row.unit_nr for row in some])) if are_few else rows
+
+
 def compact_versions(
-    spark: SparkSession, table_dir: str, drop_superseded: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession,
+    table_dir: str,
+    drop_superseded: Callable[[DataFrame], DataFrame] | None = None,
+    bucketed_schema: str | None = None,
 ) -> None:
     """Keep a table at a few folders by rewriting its newest versions as one.
 
     An older folder joins in only when the newer ones together cover about as many versions, so a
     row is rewritten a logarithmic number of times. The replaced folders stay for running readers.
+    A table that is written by engine names its schema.
     """
     folders = finished_versions(spark, table_dir)
     if len(folders) <= MAX_VERSIONS:
@@ -90,10 +166,14 @@ def compact_versions(
     while first > 0 and len(ranges[first - 1]) <= 2 * (ranges[-1].stop - ranges[first].start):
         first -= 1
 
-    rows = spark.read.parquet(*folders[first:])
+    rows = spark.read.load(folders[first:], "parquet", bucketed_schema, recursiveFileLookup=True)
     if drop_superseded:
         rows = drop_superseded(rows).select(*rows.columns)
-    rows.write.mode("overwrite").parquet(f"{table_dir}/version={ranges[first].start}-{ranges[-1].stop - 1}")
+    merged_dir = f"{table_dir}/version={ranges[first].start}-{ranges[-1].stop - 1}"
+    if bucketed_schema:
+        write_by_engine(rows, merged_dir)
+    else:
+        rows.write.mode("overwrite").parquet(merged_dir)
 
 
 def find_csv_sets(

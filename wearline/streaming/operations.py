@@ -42,7 +42,7 @@ def stream_job_health(
     attempts, status = F.col("point_value"), F.col("status")
     succeeded = F.sum(F.when(status == "succeeded", attempts).otherwise(0))
     buckets = (
-        finished_attempts(points)
+        finished_attempts(points, ["point_id", "measured_at"] if max_lateness else ["point_id"])
         .groupBy(F.window("ts", ATTEMPT_BUCKET)["start"].alias("bucket_start"))
         .agg(
             succeeded.alias("succeeded"),

@@ -1,5 +1,6 @@
 """Streaming jobs on sensor data: ingesting delivered lines, and keeping readings and triage decisions current."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +9,16 @@ from wearline.operators.scoring import longest_context, score_latest, serving_mo
 from wearline.plans.deliveries import FILE, parse_sensor_lines
 from wearline.plans.fleet import DEFAULT_CYCLES, order_priority, risk_band, root_causes, shift_scores
 from wearline.schema import ALERT_THRESHOLD, CYCLE, RAW_LINES_SCHEMA, READING, SERVICE_ENGINE, TELEMETRY_SCHEMA
-from wearline.sources.storage import compact_versions, ensure_checkpoint_dir, finished_versions
+from wearline.sources.storage import (
+    add_small_file,
+    compact_versions,
+    engine_bucket,
+    ensure_checkpoint_dir,
+    finished_versions,
+    list_paths,
+    read_by_engine,
+    write_by_engine,
+)
 
 LINES_SCHEMA = (
     "drop_id bigint, dataset string, source string, line_no bigint, unit_nr bigint, time_in_cycles bigint, "
@@ -20,15 +30,15 @@ REJECTED_LINES_SCHEMA = (
 READINGS_SCHEMA = (
     "dataset string, split string, unit_nr bigint, time_in_cycles bigint, reading_id bigint, channels array<double>"
 )
-LATEST_SCHEMA = f"{READINGS_SCHEMA}, recency int, capacity int, snapshot bigint"
+LATEST_SCHEMA = f"{READINGS_SCHEMA}, recency int"
 DECISIONS_SCHEMA = (
     "dataset string, unit_nr bigint, latest_cycle bigint, operating_regime int, predicted_rul double, "
     "risk_band string, priority string, hypothesis string, batch_id bigint"
 )
 DECISION = ["latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis"]
 
-# Snapshots of the latest readings take turns in so many folders: one being written, the current one,
-# and the one before it for readers that are still at work.
+# The snapshots of a bucket of latest readings take turns in so many folders: one being written, the
+# current one, and the one before it for readers that are still at work.
 SNAPSHOT_SLOTS = 3
 
 
@@ -97,6 +107,11 @@ def newest_readings(versions: DataFrame) -> DataFrame:
     )
 
 
+def read_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A stored table of readings, with one row per engine and cycle."""
+    return newest_readings(read_by_engine(spark, table_dir, READINGS_SCHEMA))
+
+
 def stream_telemetry_merge(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1000, interval: str | None = None
 ) -> DataFrame:
@@ -122,32 +137,55 @@ def stream_telemetry_merge(
         .start()
         .awaitTermination()
     )
-    return newest_readings(spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, table_dir)))
+    return read_readings(spark, table_dir)
+
 
+def current_manifest(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, dict]]:
+    """How many manifests the latest readings have, and by the newest each bucket's `slot` and `capacity`."""
+    manifests = list_paths(spark, f"{table_dir}/manifests/*.parquet")
+    newest = spark.read.schema("bucket bigint, slot bigint, capacity bigint").parquet(*manifests[-1:])
+    return len(manifests), {row.bucket: row.asDict() for row in newest.collect()}
 
-def current_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, DataFrame]:
-    """The number and the rows of the newest finished snapshot of latest readings; -1 and none at first."""
-    snapshots = spark.read.schema(LATEST_SCHEMA).parquet(*finished_versions(spark, table_dir))
-    number = snapshots.agg(F.max("snapshot")).first()[0]
-    if number is None:
-        return -1, snapshots.limit(0)
-    return number, spark.read.schema(LATEST_SCHEMA).parquet(f"{table_dir}/version={number % SNAPSHOT_SLOTS}")
 
+def read_latest(spark: SparkSession, table_dir: str, buckets: list[dict] | None = None) -> DataFrame:
+    """The stored latest readings: all, or those of some entries of the manifest."""
+    if buckets is None:
+        buckets = current_manifest(spark, table_dir)[1].values()
+    folders = [f"{table_dir}/snapshots/bucket={entry['bucket']}/slot={entry['slot']}" for entry in buckets]
+    return spark.read.schema(LATEST_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
 
-def advance_snapshot(arrived: DataFrame, table_dir: str, count: int) -> DataFrame:
-    """Write and return the next snapshot: each engine's `count` highest cycles among the kept and the arrived."""
+
+def advance_latest(arrived: DataFrame, table_dir: str, count: int) -> DataFrame:
+    """Keep each engine's `count` highest cycles among the stored and the arrived; return the touched buckets' rows.
+
+    Only those buckets are read and written, each into its next slot. A new manifest then switches
+    them over together, so a stop midway leaves the table as it was.
+    """
     spark = arrived.sparkSession
-    number, kept = current_snapshot(spark, table_dir)
+    number, manifest = current_manifest(spark, table_dir)
+    touched = [bucket for (bucket,) in arrived.select(engine_bucket()).distinct().collect()]
+    kept = read_latest(spark, table_dir, [manifest[bucket] for bucket in touched if bucket in manifest])
+    if not touched:
+        return kept
+
+    slots = [(manifest[bucket]["slot"] + 1) % SNAPSHOT_SLOTS if bucket in manifest else 0 for bucket in touched]
     newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
-    latest = (
+    (
         newest_readings(arrived.unionByName(kept, allowMissingColumns=True))
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= count)
-        .withColumns({"capacity": F.lit(count), "snapshot": F.lit(number + 1).cast("bigint")})
+        .withColumn("bucket", engine_bucket())
+        .withColumn("slot", F.map_from_arrays(F.lit(touched), F.lit(slots))[F.col("bucket")])
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "slot")
+        .parquet(f"{table_dir}/snapshots")
     )
-    folder = f"{table_dir}/version={(number + 1) % SNAPSHOT_SLOTS}"
-    latest.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(LATEST_SCHEMA).parquet(folder)
+    manifest |= {bucket: {"bucket": bucket, "slot": slot, "capacity": count} for bucket, slot in zip(touched, slots)}
+    entries = pa.Table.from_pylist(list(manifest.values()))
+    add_small_file(spark, entries, f"{table_dir}/manifests/{number:012d}.parquet")
+    return read_latest(spark, table_dir, [manifest[bucket] for bucket in touched])
 
 
 def stream_latest_readings(
@@ -160,7 +198,8 @@ def stream_latest_readings(
 ) -> DataFrame:
     """Keep the most recent readings of every engine in service in `latest`, with their `recency` from 1.
 
-    What is kept does not grow with an engine's history, and `current_snapshot` reads it at any time.
+    What is kept does not grow with an engine's history, and `read_latest` reads it at any time.
+    A batch touches only the buckets of its own engines.
     """
     table_dir = f"{output_dir}/latest"
     (
@@ -168,14 +207,13 @@ def stream_latest_readings(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .where(F.col("split") == "test")
-        .writeStream.foreachBatch(lambda batch, _batch_id: advance_snapshot(clean(batch), table_dir, count))
+        .writeStream.foreachBatch(lambda batch, _batch_id: advance_latest(clean(batch), table_dir, count))
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
         .awaitTermination()
     )
-    _, latest = current_snapshot(spark, table_dir)
-    return latest.select(*SERVICE_ENGINE, CYCLE, "recency", "reading_id", "channels")
+    return read_latest(spark, table_dir).select(*SERVICE_ENGINE, CYCLE, "recency", "reading_id", "channels")
 
 
 def last_decisions(versions: DataFrame) -> DataFrame:
@@ -184,6 +222,12 @@ def last_decisions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*SERVICE_ENGINE).agg(last.alias("last")).select(*SERVICE_ENGINE, "last.*")
 
 
+def read_decisions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored decisions of the streamed triage, with one row per engine."""
+    stored = spark.read.schema(DECISIONS_SCHEMA).parquet(*finished_versions(spark, table_dir))
+    return last_decisions(stored).drop("batch_id")
+
+
 def stream_fleet_triage(
     spark: SparkSession,
     source_dir: str,
@@ -196,8 +240,9 @@ def stream_fleet_triage(
 ) -> DataFrame:
     """Rescore the engines whose readings change, and keep one current decision per engine in `decisions`.
 
-    Scoring needs only the bounded table `latest`. The whole `history` is consulted for two things:
-    its ids tell new readings from repeats, and the engines that get flagged are diagnosed on it.
+    Scoring needs only the bounded table `latest`. The `history` is consulted for two things: its ids
+    tell new readings from repeats, and the engines that get flagged are diagnosed on it. Of both
+    tables a batch opens only the buckets of the engines in question.
     """
     ensure_checkpoint_dir(spark)
     history_dir, latest_dir, decisions_dir = (f"{output_dir}/{name}" for name in ("history", "latest", "decisions"))
@@ -206,13 +251,11 @@ def stream_fleet_triage(
     lookback = longest_context(models)
 
     # If the job resumes with a model that looks further back, the latest readings are refilled first.
-    if versions := finished_versions(spark, history_dir):
-        _, kept = current_snapshot(spark, latest_dir)
-        if not kept.where(F.col("capacity") < lookback).isEmpty():
-            advance_snapshot(spark.read.schema(READINGS_SCHEMA).parquet(*versions), latest_dir, lookback)
+    if any(entry["capacity"] < lookback for entry in current_manifest(spark, latest_dir)[1].values()):
+        advance_latest(read_by_engine(spark, history_dir, READINGS_SCHEMA), latest_dir, lookback)
 
     def triage(batch: DataFrame, batch_id: int) -> None:
-        history = spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, history_dir))
+        history = read_by_engine(spark, history_dir, READINGS_SCHEMA, batch)
         arrived = clean(batch).drop("received_at")
 
         # Only stored rows with an id at least as high can supersede an arrival, so old files are skipped.
@@ -223,12 +266,13 @@ def stream_fleet_triage(
             return
 
         changed_engines = changes.select(*SERVICE_ENGINE).distinct()
-        latest = advance_snapshot(changes, latest_dir, lookback).join(changed_engines, SERVICE_ENGINE, "left_semi")
+        latest = advance_latest(changes, latest_dir, lookback).join(changed_engines, SERVICE_ENGINE, "left_semi")
         scores = score_latest(latest, models).checkpoint()
 
         rul = F.col("predicted_rul")
         flagged = scores.where(rul < threshold).select(*SERVICE_ENGINE)
-        histories = histories_of(changes.unionByName(history), flagged)
+        earlier = read_by_engine(spark, history_dir, READINGS_SCHEMA, flagged)
+        histories = histories_of(changes.unionByName(earlier), flagged)
         causes = root_causes(shift_scores(newest_readings(histories).checkpoint()))
         decisions = (
             scores.join(causes, SERVICE_ENGINE, "left")
@@ -239,8 +283,8 @@ def stream_fleet_triage(
         decisions.write.mode("overwrite").parquet(f"{decisions_dir}/version={batch_id}")
 
         # The history comes last, so that a repeated batch either finds the same changes or was complete.
-        changes.write.mode("overwrite").parquet(f"{history_dir}/version={batch_id}")
-        compact_versions(spark, history_dir, newest_readings)
+        write_by_engine(changes, f"{history_dir}/version={batch_id}")
+        compact_versions(spark, history_dir, newest_readings, READINGS_SCHEMA)
         compact_versions(spark, decisions_dir, last_decisions)
 
     (
@@ -254,5 +298,4 @@ def stream_fleet_triage(
         .start()
         .awaitTermination()
     )
-    stored = spark.read.schema(DECISIONS_SCHEMA).parquet(*finished_versions(spark, decisions_dir))
-    return last_decisions(stored).drop("batch_id")
+    return read_decisions(spark, decisions_dir)
