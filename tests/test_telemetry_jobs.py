@@ -112,4 +112,5 @@ def test_labels_are_right_after_every_batch_in_any_order(spark, tmp_path):
         seen += batch
         so_far = write_tables(tmp_path / str(number), telemetry=seen, rul_sidecar=tables["rul_sidecar"])
         assert_matches_sql(labelled.drop("reading_id"), so_far, sql.statement("processed_csv_reload"))
-    assert spark.read.parquet(f"{tmp_path}/labelled/version=2").count() == 0, "the replayed batch changed nothing"
+    assert (tmp_path / "labelled/version=2/_SUCCESS").exists()
+    assert not list(tmp_path.glob("labelled/version=2/**/*.parquet")), "the replayed batch changed nothing"

@@ -85,11 +85,11 @@ SPARK_SETTINGS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its subcommand. A job is a function from a session and options to a DataFrame."""
     return {
         name.replace("_", "-"): job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("read_")
         if "spark" in job.__annotations__ and job.__annotations__["return"] is DataFrame
@@ -129,11 +129,11 @@ def add_option(parser: argparse.ArgumentParser, name: str, kind: object, default
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="wearline", description=wearline.__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in commands().items():
+    for name, job in commands(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(name, help=summary, description=description)
@@ -148,9 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES) -> None:
     """Run one job, and show the top of its result or save all of it."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
     if "patience" in options:

@@ -135,7 +135,7 @@ def sequence_model_inference(
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.onnx").load(onnx_dir)
     count, size = files.agg(F.count("*"), F.sum("length")).first()
     if not 0 < count <= MAX_MODELS or size > MAX_MODEL_BYTES:
-        raise ValueError(f"{onnx_dir} must hold 1 to {MAX_MODELS} .onnx files of at most {MAX_MODEL_BYTES} bytes in all")
+        raise ValueError(f"{onnx_dir} must hold 1 to {MAX_MODELS} .onnx files of at most {MAX_MODEL_BYTES} bytes")
     networks = dict(files.select(F.regexp_extract("path", r"([^/]*)\.onnx$", 1), "content").collect())
     graphs = spark.sparkContext.broadcast(networks)
     sessions = {}

@@ -1,7 +1,7 @@
 """Jobs that cut model inputs from engine histories. Windows count readings, so gaps in the cycles are ignored."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
@@ -10,6 +10,7 @@ from wearline.plans.regimes import fit_statistics
 from wearline.schema import (
     CHANNELS,
     CONTEXT_LENGTH,
+    CYCLE,
     ENGINE,
     PATCH_LENGTH,
     PATCH_STRIDE,
@@ -26,19 +27,26 @@ def sliding_windows(spark: SparkSession, data_dir: str, length: int = CONTEXT_LE
 
     `window_values` holds `length` readings of 24 unchanged channels, oldest first.
     """
+    if length < 1 or stride < 1:
+        raise ValueError("the length and the stride of windows must be at least 1")
     readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
     sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
 
     segments, blocks = cut_segments(readings, lookback=length - 1)
-    labelled = label_readings(segments, blocks, sidecar).withColumnRenamed("rul_capped", "target")
-    return map_windows(
-        labelled,
-        "channels",
-        length,
-        lambda _dataset, windows: [windows],
-        "window_values array<array<double>>",
-        keep=["target"],
-        stride=stride,
+    in_segment = Window.partitionBy(*reversed(ENGINE), "block").orderBy(CYCLE)
+    past_first = F.col("rows_skipped") + F.row_number().over(in_segment) - length
+    return (
+        label_readings(segments, blocks, sidecar)
+        .select(
+            *ENGINE,
+            F.col(CYCLE).alias("end_cycle"),
+            F.lag(CYCLE, length - 1).over(in_segment).alias("start_cycle"),
+            F.col("rul_capped").alias("target"),
+            F.collect_list("channels").over(in_segment.rowsBetween(1 - length, 0)).alias("window_values"),
+            (~F.col("lead_in") & (past_first >= 0) & (past_first % stride == 0)).alias("ends_window"),
+        )
+        .where(F.col("ends_window"))
+        .drop("ends_window")
     )
 
 
