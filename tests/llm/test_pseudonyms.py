@@ -21,7 +21,7 @@ VALID = {
     "31.12.1999": "date",
     "Sam.Doe7@example.com": "email",
 }
-INVALID = ["4111 1111 1111 1112", "GB83WEST12345698765432", "000-12-3456", "2023-02-29", "1.2.3.999", "1.2.3.4.5", "2.0"]
+INVALID = ["4111111111111112", "GB83WEST12345698765432", "000-12-3456", "2023-02-29", "1.2.3.999", "1.2.3.4.5", "2.0"]
 
 
 @pytest.mark.parametrize("value", VALID)
