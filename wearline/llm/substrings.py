@@ -37,6 +37,8 @@ from wearline.llm.distributed import finish_step
 MIN_WORDS = 20
 # Suffixes in an average group, and the most under one prefix. Each takes some 200 bytes in a task.
 GROUP_SUFFIXES = 100_000
+# In a smaller corpus, groups shrink until there are about this many, so that tasks get even shares.
+EVEN_SHARES = 500
 # Up to this many crowded prefixes (8 bytes each) are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_PREFIXES = 1_000_000
 LEAVES_SCHEMA = "doc_id long, start int, source_doc_id long, source_start int"
@@ -133,6 +135,9 @@ def _repeated_leaves(suffixes: pa.Table) -> pa.Table:
     under_deep_node = branch_depth == paths.shape[1]
     first_leaf = np.maximum.accumulate(np.where(under_deep_node, 0, np.arange(len(leaves))))
     later, earliest = leaves[under_deep_node], leaves[first_leaf[under_deep_node]]
+    # Two parts of a dealt-out node may share a group, and then bring the same earliest leaf.
+    elsewhere = (doc_ids[later] != doc_ids[earliest]) | (starts[later] != starts[earliest])
+    later, earliest = later[elsewhere], earliest[elsewhere]
     return pa.table(
         {
             "doc_id": doc_ids[later],
@@ -158,42 +163,38 @@ def _search_subtrees(stretches: DataFrame, min_words: int, group_suffixes: int)
         .select("doc_id", "start", *names, F.col(names[0]).alias("prefix"), F.lit(1).alias("level"))
     )
 
-    crowded_leaves = None
-    for level in range(1, len(names) + 1):
+    n_suffixes = stretches.agg(F.sum(F.size("words") - min_words + 1)).first()[0] or 0
+    most_per_prefix = min(group_suffixes, max(n_suffixes // EVEN_SHARES, EVEN_SHARES))
+    for level, next_edge in enumerate([*names[1:], None], start=1):
+        # A prefix of full length cannot grow. It is a single deep node, whose leaves are dealt out instead.
+        first_leaf = [] if next_edge else [F.min(F.struct("doc_id", "start", *names)).alias("first_leaf")]
         crowded = finish_step(
-            suffixes.where(F.col("level") == level).groupBy("prefix").count().where(F.col("count") > group_suffixes)
+            suffixes.where(F.col("level") == level)
+            .groupBy("prefix")
+            .agg(F.ceil(F.count("*") / most_per_prefix).alias("parts"), *first_leaf)
+            .where(F.col("parts") > 1)
         )
-        n_crowded = crowded.count()
-        if n_crowded == 0:
-            break
-        if n_crowded <= MAX_BROADCAST_PREFIXES:
-            crowded = F.broadcast(crowded)
-        if level < len(names):
-            lengthen = F.col("count").isNotNull()
-            suffixes = (
-                suffixes.join(crowded, "prefix", "left")
-                .withColumn("prefix", F.when(lengthen, F.xxhash64("prefix", names[level])).otherwise(F.col("prefix")))
-                .withColumn("level", F.col("level") + lengthen.cast("int"))
-                .drop("count")
-            )
-        else:
-            # A prefix of full length is itself a deep node. Its leaves need not meet in one task.
-            leaves = suffixes.join(crowded, "prefix", "left_semi")
-            nodes = finish_step(leaves.groupBy("prefix").agg(F.min(F.struct("doc_id", "start")).alias("source")))
-            crowded_leaves = (
-                leaves.join(F.broadcast(nodes) if n_crowded <= MAX_BROADCAST_PREFIXES else nodes, "prefix")
-                .where(F.struct("doc_id", "start") != F.col("source"))
-                .select("doc_id", "start", "source.doc_id", "source.start")
-            )
-            suffixes = suffixes.join(crowded, "prefix", "left_anti")
-
-    n_groups = (stretches.agg(F.sum(F.size("words") - min_words + 1)).first()[0] or 0) // group_suffixes + 1
-    repeated = (
-        suffixes.select(F.pmod("prefix", F.lit(n_groups)).alias("group"), "doc_id", "start", *names)
+        parts = crowded.select("prefix", "parts")
+        is_crowded = F.col("parts").isNotNull()
+        extension = F.col(next_edge) if next_edge else F.pmod(F.xxhash64("doc_id", "start"), "parts")
+        suffixes = (
+            suffixes.join(F.broadcast(parts) if parts.count() <= MAX_BROADCAST_PREFIXES else parts, "prefix", "left")
+            .withColumn("prefix", F.when(is_crowded, F.xxhash64("prefix", extension)).otherwise(F.col("prefix")))
+            .withColumn("level", F.col("level") + is_crowded.cast("int"))
+            .drop("parts")
+        )
+
+    # Every part of such a node gets a copy of its earliest leaf, to which the others are referred.
+    first_leaves = crowded.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "first_leaf.*", F.xxhash64("prefix", "part").alias("prefix")
+    )
+    return (
+        suffixes.drop("level")
+        .unionByName(first_leaves)
+        .select(F.pmod("prefix", F.lit(n_suffixes // most_per_prefix + 1)).alias("group"), "doc_id", "start", *names)
         .groupBy("group")
         .applyInArrow(_repeated_leaves, LEAVES_SCHEMA)
     )
-    return repeated if crowded_leaves is None else repeated.union(crowded_leaves)
 
 
 def maximal_repeats(texts: DataFrame, min_words: int = MIN_WORDS, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
