@@ -39,7 +39,7 @@ def brute_force(text: str, items: list[str], rules: MatchRules) -> list[tuple[in
     leaks = []
     for item_id, item in enumerate(normalized(item).strip() for item in items):
         length = min(len(item), rules.passage_chars)
-        starts = [*range(0, len(item) - length, rules.passage_chars // 2), len(item) - length]
+        starts = [*range(0, len(item) - length, rules.stride), len(item) - length]
         edits = min(fewest_edits(item[start : start + length], normalized(text + " ")) for start in starts)
         if length >= rules.min_chars and edits <= rules.edit_budget(length):
             leaks.append((item_id, edits))

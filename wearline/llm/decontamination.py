@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm.arrays import SPACE, code_points, folding_table, offsets_of, ranges, run_bounds, text_chunks
+from wearline.llm.arrays import SPACE, code_points, folding_table, ranges, run_bounds, text_chunks
 
 # One index covers about this much benchmark text, at some 50 bytes a character. More text makes more indexes.
 INDEX_CHARS = 1_000_000
@@ -35,11 +35,12 @@ LEAKS_SCHEMA = "array<struct<item_id: long, start: long, end: long, edits: long>
 class MatchRules:
     """What counts as a leak: a passage of an item, with `error_percent` edits per 100 characters beyond `min_chars`.
 
-    Passages start every half `passage_chars`, so any excerpt of one and a half times that length holds
-    one. A shorter item is a single passage. One under `min_chars`, such as "Yes", proves nothing.
+    Passages start every `stride` characters, so any excerpt that is longer by that much holds one.
+    A shorter item is a single passage. One under `min_chars`, such as "Yes", proves nothing.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 96
+    stride: int = 32
     min_chars: int = 24
     error_percent: int = 10
     q: int = 10
@@ -87,7 +88,7 @@ class PassageIndex:
             begin, end = begin + int(self.letters[begin] == SPACE), end - 1
             length = min(end - begin, rules.passage_chars)
             if length >= rules.min_chars:
-                starts = [*range(begin, end - length, rules.passage_chars // 2), end - length]
+                starts = [*range(begin, end - length, rules.stride), end - length]
                 passages += [(item, start, length) for start in starts]
         self.items, self.starts, self.lengths = np.array(passages, np.int64).reshape(-1, 3).T
 
