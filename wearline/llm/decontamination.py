@@ -16,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,12 +184,14 @@ class PassageIndex:
         )
 
 
-def _leaks_column(index: Broadcast) -> Column:
+def _leaks_column(index: PassageIndex) -> Column:
+    """The leaks that one index finds. Spark broadcasts the function with the index in it."""
+
     @F.arrow_udf(LEAKS_SCHEMA)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = folding_table()
         for texts in batches:
-            yield pa.concat_arrays([index.value.leaks(texts[chunk], folding) for chunk in text_chunks(texts)])
+            yield pa.concat_arrays([index.leaks(texts[chunk], folding) for chunk in text_chunks(texts)])
 
     return leaks(F.make_valid_utf8("text"))
 
@@ -215,7 +216,7 @@ def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_c
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == number).toArrow()
         if part.num_rows:
             index = PassageIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), rules)
-            found.append(_leaks_column(benchmark.sparkSession.sparkContext.broadcast(index)))
+            found.append(_leaks_column(index))
     return F.sort_array(F.concat(*found))
 
 

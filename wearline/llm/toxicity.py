@@ -258,13 +258,13 @@ def classify_documents(docs: DataFrame, model: Classifier, calibration: DataFram
     Thresholds come from the `calibration` labels. A null language, or one with too few labels, has
     0.5. Repeated rows and rows without an id are scored like any other; other columns are ignored.
     """
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
 
+    # Spark broadcasts the function with the model in it, which has a fixed size of 5 MB.
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = folding_table()
         for texts in batches:
-            scores = [shared_model.value.score(texts[chunk], folding) for chunk in text_chunks(texts)]
+            scores = [model.score(texts[chunk], folding) for chunk in text_chunks(texts)]
             yield pa.array(np.concatenate(scores))
 
     scores = finish_step(
