@@ -4,10 +4,11 @@ The network follows Kim (2014): word embeddings, filters over one, two and three
 of each filter over the whole text, and a logistic output. A word's embedding is the sum of hashed
 ones for the word and for its first letters, so that inflected forms share what is learned.
 
-It is fitted with numpy on a bounded sample of labelled texts. Spark scores every document with it,
+One task fits it with numpy on a bounded sample of labelled texts. Spark scores every document with it,
 and picks each language's threshold from the scores of all labelled documents outside that sample.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -216,13 +217,20 @@ def fit_classifier(
         .where(F.octet_length("text") <= sample_bytes)
         .withColumn("bytes_so_far", bytes_so_far)
         .where(F.col("bytes_so_far") <= sample_bytes)
-        .toArrow()
-        .sort_by("draw")
     )
-    classes = sample["toxic"].to_numpy().astype(np.int64)
     class_sizes = np.array(labels.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
-    weights = class_sizes[classes] / np.bincount(classes)[classes] * len(classes) / max(class_sizes.sum(), 1)
-    model = _train(sample["text"].combine_chunks(), classes, weights, seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.concat_batches(parts).sort_by("draw")
+            classes = rows["toxic"].to_numpy().astype(np.int64)
+            weights = class_sizes[classes] / np.bincount(classes)[classes] * len(classes) / class_sizes.sum()
+            yield pa.record_batch({"arrays": [pickle.dumps(vars(_train(rows["text"], classes, weights, seed)))]})
+
+    if fitted := sample.repartition(1).mapInArrow(fit, "arrays binary").collect():
+        model = Classifier(**pickle.loads(fitted[0].arrays))
+    else:
+        model = _initial_classifier([], np.zeros(0, np.int64), np.random.default_rng(seed))
     return model, labels.join(chosen, "doc_id", "left_anti").drop("draw")
 
 
