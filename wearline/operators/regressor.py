@@ -63,7 +63,7 @@ def error_totals(estimates: np.ndarray, targets: np.ndarray, quantiles: tuple[fl
 def normal_equations(
     parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, quantiles: tuple[float, ...]
 ) -> np.ndarray:
-    """Some examples' part of the reweighted Gauss-Newton matrix, with the gradient of their loss as a last row."""
+    """Some examples' part of the loss gradient, followed by the lower triangle of the reweighted Gauss-Newton matrix."""
     units, readouts, outputs = _forward(parameters, inputs)
     estimates = OUTPUT_CENTER + OUTPUT_SPAN * outputs
     # Estimates are capped when served, so overshooting a capped target is no error.
@@ -81,4 +81,4 @@ def normal_equations(
         jacobian = np.hstack([part.reshape(len(inputs), -1) for part in parts])
         system[:-1] += jacobian.T @ jacobian
         system[-1] += (roots[:, index] * errors[:, index]) @ jacobian
-    return system
+    return np.append(system[-1], system[:-1][np.tri(len(parameters), dtype=bool)])

@@ -434,6 +434,8 @@ def run_epoch(
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for shard in batch.to_pylist():
             dataset, role = shard["dataset"], shard["role"]
+            if dataset not in parameters:
+                continue
             examples = np.frombuffer(shard["examples"], np.float32).reshape(shard["windows"], -1)
             inputs, targets = examples[:, :-1], examples[:, -1]
             estimates = regressor.estimate(parameters[dataset], inputs)
@@ -441,8 +443,7 @@ def run_epoch(
             if role == "train":
                 yield f"system:{dataset}", regressor.normal_equations(parameters[dataset], inputs, targets, quantiles)
 
-    running = shards.where(F.col("dataset").isin(list(parameters)))
-    return sum_arrays(running, measure, sum(values.size**2 for values in parameters.values()))
+    return sum_arrays(shards, measure, sum(values.size**2 // 2 for values in parameters.values()))
 
 
 class Descent:
@@ -476,12 +477,15 @@ class Descent:
         if abs(self.lowest_objective - objective) <= CONVERGED * objective:
             return False
         if objective < self.lowest_objective:
-            self.accepted, self.system = weights, system.reshape(-1, len(weights)) / train[0]
+            self.accepted, self.system = weights, system / train[0]
             self.lowest_objective, self.rate = objective, self.rate * SPEED_UP
         else:
             self.rate /= SLOW_DOWN
-        damped = self.system[:-1] + (1 / self.rate + decay) * np.eye(len(weights))
-        change = np.linalg.solve(damped, self.system[-1] + decay * self.accepted)
+        gradient, triangle = np.split(self.system, [len(weights)])
+        lower = np.zeros((len(weights), len(weights)))
+        lower[np.tri(len(weights), dtype=bool)] = triangle
+        damped = lower + np.tril(lower, -1).T + (1 / self.rate + decay) * np.eye(len(weights))
+        change = np.linalg.solve(damped, gradient + decay * self.accepted)
         self.parameters = (self.accepted - change).astype(np.float32)
         return True
 
