@@ -63,7 +63,7 @@ def error_totals(estimates: np.ndarray, targets: np.ndarray, quantiles: tuple[fl
 def normal_equations(
     parameters: np.ndarray, inputs: np.ndarray, targets: np.ndarray, quantiles: tuple[float, ...]
 ) -> np.ndarray:
-    """Some examples' part of the loss gradient, followed by the lower triangle of the reweighted Gauss-Newton matrix."""
+    """Some examples' part of the loss gradient, then the lower triangle of the reweighted Gauss-Newton matrix."""
     units, readouts, outputs = _forward(parameters, inputs)
     estimates = OUTPUT_CENTER + OUTPUT_SPAN * outputs
     # Estimates are capped when served, so overshooting a capped target is no error.
