@@ -48,6 +48,14 @@ def test_tiled_groups_chains_and_odd_rows_match_brute_force(spark):
     assert len(found) == len(by_id) and {row.doc_id: tuple(row[1:]) for row in found} == brute_force(by_id)
 
 
+def test_thousands_of_close_variants_are_counted_without_being_paired(spark, monkeypatch):
+    # Multiplying any tile would now fail.
+    monkeypatch.setattr("wearline.llm.jaccard._linked_pairs", None)
+    base = " ".join(f"w{index}" for index in range(60))
+    docs = spark.createDataFrame([(doc_id, f"{base} own{doc_id}") for doc_id in range(3000)], DOCS_SCHEMA)
+    assert {row[1:] for row in jaccard_components(docs).collect()} == {(57, 0, 2999)}
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(spark.createDataFrame([], DOCS_SCHEMA)).collect() == []
 

@@ -6,11 +6,13 @@ of it is too small to matter, and bounds that follow from the set sizes say wher
 1. A row with too many n-grams of its own reaches the threshold with nothing. Equal rows are merged.
 2. Columns are ordered from rare to frequent. Two rows can only link if they share a column near
    the front of both (the prefix filter), which splits the matrix into independent diagonal blocks.
-3. Blocks are cut into tiles of bounded size. Rows visit the tiles in which they have a candidate.
-4. A task multiplies two tiles, a band of columns at a time, and discards the pairs that can no longer
+3. In a crowded block, the rows near its typical row link with each other by their sizes alone: its core.
+4. Blocks are cut into tiles of bounded size. Rows visit the tiles in which they have a candidate.
+5. A task multiplies two tiles, a band of columns at a time, and discards the pairs that can no longer
    reach their required overlap. It returns link counts and a spanning forest, never the pairs.
 
-Work on a group of m different near copies grows with m², as its links do; no task or output row does.
+Copies and close variants of a text cost linear work however many they are. Only the looser variants
+are multiplied with their whole group, and no task or output row grows with it.
 N-grams are compared through 64-bit fingerprints.
 """
 
@@ -21,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import (
@@ -74,13 +76,20 @@ def _spare(size: Column, percent: int) -> Column:
 
 
 def _linked_pairs(
-    entry_rows: np.ndarray, entry_columns: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int
+    entry_rows: np.ndarray,
+    entry_columns: np.ndarray,
+    sizes: np.ndarray,
+    in_core: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    percent: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Multiply the rows `left` of a sparse 0/1 matrix by its rows `right`; return the pairs that link, once each."""
+    """Multiply the rows `left` of a sparse 0/1 matrix by its rows `right`; return each link outside the core once."""
     required = -(-percent * (sizes[left, None] + sizes[right]) // (100 + percent))
     overlap = np.zeros(required.shape, np.int32)
     unseen = np.bincount(entry_rows, minlength=len(sizes)).astype(np.int32)
     alive = (left[:, None] < right) & (np.minimum(unseen[left, None], unseen[right]) >= required)
+    alive &= ~(in_core[left, None] & in_core[right])
 
     by_column = np.argsort(entry_columns)
     entry_rows, column_bounds = entry_rows[by_column], run_bounds(entry_columns[by_column])
@@ -105,7 +114,7 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     """For each row that links within a pair of tiles: the documents it links to there, and its local root."""
     for rows, bounds in whole_groups(batches, "block", "low_tile", "high_tile"):
         set_ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
-        sizes = rows["size"].to_numpy().astype(np.int64)
+        sizes, in_core = rows["size"].to_numpy().astype(np.int64), rows["in_core"].to_numpy(zero_copy_only=False)
         in_low, in_high = (rows["tile"].to_numpy() == rows[side].to_numpy() for side in ("low_tile", "high_tile"))
         counts, columns = rows["columns"].value_lengths().to_numpy(), rows["columns"].flatten().to_numpy()
         offsets = offsets_of(counts)
@@ -116,6 +125,7 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
                 np.repeat(np.arange(end - begin), counts[begin:end]),
                 columns[offsets[begin] : offsets[end]],
                 sizes[begin:end],
+                in_core[begin:end],
                 np.flatnonzero(in_low[begin:end]),
                 np.flatnonzero(in_high[begin:end]),
                 percent,
@@ -126,6 +136,36 @@ def _multiply_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
         yield pa.record_batch({"set_id": set_ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
+def _link_cores(rows: DataFrame, percent: int, tile_rows: int) -> DataFrame:
+    """The links within the cores of the blocks that exceed a tile, in the form that `_multiply_tiles` gives.
+
+    A block's centre holds the columns that most of its rows have. Two rows overlap in at least the
+    centre less what either lacks of it, and together have at most the centre plus what either adds.
+    So all rows that use up no more than half of what the threshold allows link with each other.
+    """
+    crowded = finish_step(rows.groupBy("block").agg(F.count("*").alias("rows")).where(F.col("rows") > tile_rows))
+    if crowded.isEmpty():
+        return rows.limit(0).select("set_id", F.col("set_id").alias("root"), F.col("copies").alias("n_links"))
+
+    # The join is a step of its own. Otherwise the counting would inherit its partitioning, one task per block.
+    entries = finish_step(rows.join(crowded, "block")).withColumn("column", F.explode("columns"))
+    centres = finish_step(
+        entries.groupBy("block", "rows", "column")
+        .count()
+        .where(2 * F.col("count") > F.col("rows"))
+        .select("block", "column", F.count("*").over(Window.partitionBy("block")).alias("centre_size"))
+    )
+    lacking, added = F.col("centre_size") - F.col("count"), F.col("size") - F.col("count")
+    cores = finish_step(
+        entries.join(centres, ["block", "column"])
+        .groupBy("block", "set_id", "size", "copies", "centre_size")
+        .count()
+        .where(2 * (100 * lacking + percent * added) <= (100 - percent) * F.col("centre_size"))
+    )
+    totals = finish_step(cores.groupBy("block").agg(F.min("set_id").alias("root"), F.sum("copies").alias("members")))
+    return cores.join(totals, "block").select("set_id", "root", (F.col("members") - F.col("copies")).alias("n_links"))
+
+
 def _link_sets(sets: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     """For the distinct sets that link to another: `set_id`, `component_id` and the documents linked, `n_links`."""
     entries = sets.select("set_id", F.explode("shingles").alias("column"))
@@ -146,23 +186,29 @@ def _link_sets(sets: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     prefixes = matrix.select(F.col("set_id").alias("left"), prefix_column)
     first_rows = finish_step(prefixes.groupBy("column").agg(F.min("left").alias("right")))
     blocks = connected_components(prefixes.join(first_rows, "column")).toDF("set_id", "block")
+    blocked = finish_step(matrix.join(blocks, "set_id"))
+    core_links = _link_cores(blocked, percent, tile_rows)
 
-    weights = matrix.select("set_id", "size", F.greatest(F.size("columns"), F.lit(ROW_ENTRIES)).alias("weight"))
-    tiles = running_totals(weights.join(blocks, "set_id"), "block", ["size", "set_id"], "weight").select(
-        "set_id", "block", F.floor(F.col("total_before") / (tile_rows * ROW_ENTRIES)).alias("tile")
+    order, weight = ["in_core", "size", "set_id"], F.greatest(F.size("columns"), F.lit(ROW_ENTRIES))
+    weights = blocked.join(core_links, "set_id", "left").select(
+        "block", "set_id", "size", F.col("root").isNotNull().alias("in_core"), weight.alias("weight")
+    )
+    tiles = running_totals(weights, "block", order, "weight").select(
+        "set_id", "in_core", F.floor(F.col("total_before") / (tile_rows * ROW_ENTRIES)).alias("tile")
     )
-    tiled = finish_step(matrix.join(tiles, "set_id"))
+    tiled = finish_step(blocked.join(tiles, "set_id"))
 
-    prefixes = tiled.select("set_id", "tile", F.col("size").cast("long"), prefix_column)
+    prefixes = tiled.select("set_id", "tile", "in_core", F.col("size").cast("long"), prefix_column)
     tiles_by_column = finish_step(
         prefixes.groupBy("column", F.col("tile").alias("other_tile")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest")
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.bool_and("in_core").alias("all_core")
         )
     )
     visits = (
         prefixes.join(tiles_by_column, "column")
         .where(100 * F.col("largest") >= percent * F.col("size"))
         .where(100 * F.col("size") >= percent * F.col("smallest"))
+        .where(~(F.col("in_core") & F.col("all_core")))
         .select("set_id", "other_tile")
         .distinct()
     )
@@ -173,6 +219,7 @@ def _link_sets(sets: DataFrame, percent: int, tile_rows: int) -> DataFrame:
         .repartition(*tile_pair)
         .sortWithinPartitions(*tile_pair, "tile", "set_id")
         .mapInArrow(partial(_multiply_tiles, percent=percent), "set_id long, root long, n_links long")
+        .union(core_links)
     )
     components = connected_components(forest.select(F.col("set_id").alias("left"), F.col("root").alias("right")))
     link_counts = forest.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
