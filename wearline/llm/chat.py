@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,7 +40,8 @@ LONG_RUN = re.compile(r"(\S{1000}|\s{1000})")
 MAX_TOKENS = 16_384
 # The conversations of a large tree are shared out among tasks in slices of this many bytes.
 SLICE_BYTES = 1 << 20
-TURN_OVERHEAD = 32
+# What the role and the markers add to a turn, roughly.
+TURN_BYTES = 32
 ROWS_AT_ONCE = 128
 
 INTERVAL = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -175,20 +176,29 @@ def pack_conversations(
     A null text or role is empty. Turns without a number come last, and ties go by role, then text.
     A repeated row is a repeated turn. Rows without a `conv_id` are left out; other columns are ignored.
     """
-    turns = turns.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), "turn", "role", "text")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct("role", "text").alias("said"))))
-    conversations = turns.fillna("", ["role", "text"]).groupBy("conv_id").agg(in_order["said"].alias("turns"))
+    turns = (
+        turns.where(F.col("conv_id").isNotNull())
+        .fillna("", ["role", "text"])
+        .select(F.col("conv_id").cast("long"), "turn", F.struct("role", "text").alias("said"))
+    )
+
+    def by_turn(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", value.alias("value"))))["value"]
 
     # Sorting by the hashes of the turns brings conversations with a common beginning together.
-    paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    size = F.aggregate("turns", F.lit(0), lambda total, turn: total + F.octet_length(turn.text) + TURN_OVERHEAD)
-    outlines = finish_step(paths.select("conv_id", F.col("path")[0].alias("root"), "path", size.alias("size")))
+    outlines = finish_step(
+        turns.groupBy("conv_id")
+        .agg(by_turn(F.xxhash64("said")).alias("path"), F.sum(F.octet_length("said.text") + TURN_BYTES).alias("size"))
+        .withColumn("root", F.col("path")[0])
+    )
     parts = running_totals(outlines, "root", ["path", "conv_id"], "size").select(
-        "conv_id", "root", F.floor(F.col("total_before") / slice_bytes).alias("part")
+        "conv_id", "root", "path", F.floor(F.col("total_before") / slice_bytes).alias("part")
     )
     shared_vocabulary = turns.sparkSession.sparkContext.broadcast(vocabulary)
     return (
-        paths.join(parts, "conv_id")
+        turns.groupBy("conv_id")
+        .agg(by_turn(F.col("said")).alias("turns"))
+        .join(parts, "conv_id")
         .repartition("root", "part")
         .sortWithinPartitions("root", "part", "path", "conv_id")
         .drop("path")
