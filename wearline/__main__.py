@@ -63,6 +63,7 @@ HINTS = {
     "run_time": "ISO time of the run, UTC unless it names a zone; repeat it to retry",
     "interval": "keep running, with a batch every so often, such as '1 minute'",
     "index_dir": "folder of the stored manual index",
+    "word_index_dir": "folder of the stored word index of the manuals",
     "store_dir": "folder with the stored orders and inventory; without it, those of the data folder",
     "lr": "rate of the first step, the inverse of its damping",
 }

@@ -6,7 +6,8 @@ All limits on the remaining life are strict and apply to the unrounded predictio
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wearline.functions.numeric import exact_mean, exact_std
 from wearline.operators.histories import BLOCK_BITS, clean, histories_of, is_complete
 from wearline.operators.scoring import score_latest, serving_models
 from wearline.operators.skew import salted_join
-from wearline.plans.manuals import build_text_index, search_index
+from wearline.plans.manuals import build_text_index, search_index, search_postings
 from wearline.plans.search import search_by_words
 from wearline.schema import (
     ALERT_THRESHOLD,
@@ -282,11 +283,17 @@ def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFra
     return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
 
 
-def manual_matches(assessed: DataFrame, manuals: DataFrame) -> DataFrame:
-    """The manuals whose wording best fits each flagged engine's hypothesis and sensors."""
+def manual_matches(assessed: DataFrame, manuals: DataFrame | str) -> DataFrame:
+    """The manuals whose wording best fits each flagged engine's hypothesis and sensors.
+
+    `manuals` is their table, or the folder of a word index that was built from it.
+    """
     flagged = assessed.where(F.col("anomaly"))
     searches = flagged.select(*SERVICE_ENGINE, "query_text", F.lit(MANUALS_PER_ENGINE).alias("top_k"))
-    matches = search_by_words(searches, manuals, SERVICE_ENGINE, manuals.select("entry_no", "id", "title"))
+    if isinstance(manuals, str):
+        matches = search_postings(searches, manuals, SERVICE_ENGINE)
+    else:
+        matches = search_by_words(searches, manuals, SERVICE_ENGINE, manuals.select("entry_no", "id", "title"))
     return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
 
 
@@ -389,37 +396,42 @@ def fleet_triage(
     threshold: float = ALERT_THRESHOLD,
     model_dir: str | None = None,
     index_dir: str | None = None,
+    word_index_dir: str | None = None,
 ) -> DataFrame:
     """Decide for every engine in service: predict, flag, diagnose, attach manuals and set a priority.
 
     Replaces the triaged datasets in `decisions`. An engine that cannot be scored is recorded there
     with the `error` 'no_model' or 'no_readings'. No work order is created. Manuals are matched by
-    their words, or through the stored index in `index_dir`.
+    their words, which the index in `word_index_dir` saves counting again, or through the encoder of
+    the text index in `index_dir`.
     """
+    if index_dir and word_index_dir:
+        raise ValueError("name a text index or a word index, not both")
     output_dir = output_dir or new_scratch_dir(spark)
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
-    manuals = index_dir or spark.read.parquet(f"{data_dir}/manuals.parquet")
-    decisions = triage_fleet(telemetry, serving_models(checkpoints), manuals, threshold, output_dir, datasets)
+    if index_dir:
+        find_manuals = partial(encoder_matches, index_dir=index_dir, output_dir=output_dir)
+    else:
+        manuals = word_index_dir or spark.read.parquet(f"{data_dir}/manuals.parquet")
+        find_manuals = partial(manual_matches, manuals=manuals)
+    decisions = triage_fleet(telemetry, serving_models(checkpoints), find_manuals, threshold, output_dir, datasets)
     return decisions.drop("run_tag", "latest_cycle")
 
 
 def triage_fleet(
     telemetry: DataFrame,
     models: DataFrame,
-    manuals: DataFrame | str,
+    find_manuals: Callable[[DataFrame], DataFrame],
     threshold: float,
     output_dir: str,
     datasets: Sequence[str] | None,
 ) -> DataFrame:
-    """Make and write the decisions of `fleet_triage` with the given models, and a table or an index of manuals."""
+    """Make and write the decisions of `fleet_triage` with the given models and way of matching manuals."""
     if datasets:
         telemetry = telemetry.where(F.col("dataset").isin(*datasets))
     assessed = assess(telemetry, models, threshold).checkpoint()
-    if isinstance(manuals, str):
-        decided = decide(assessed, encoder_matches(assessed, manuals, output_dir), threshold)
-    else:
-        decided = decide(assessed, manual_matches(assessed, manuals), threshold)
+    decided = decide(assessed, find_manuals(assessed), threshold)
 
     in_service = telemetry.where((F.col("split") == "test") & F.col("unit_nr").isNotNull())
     has_model = F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()])

@@ -31,7 +31,7 @@ from wearline.operators import regressor
 from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
 from wearline.operators.scoring import longest_context, score_latest, score_windows, serving_models, with_features
 from wearline.operators.skew import sum_arrays
-from wearline.plans.fleet import triage_fleet
+from wearline.plans.fleet import manual_matches, triage_fleet
 from wearline.plans.regimes import fit_statistics
 from wearline.plans.telemetry import PROCESSED_FILE, read_processed
 from wearline.schema import (
@@ -265,7 +265,8 @@ def retrained_fleet_triage(
     scheduled_retrain(spark, data_dir, storage_dir, run_time, datasets, settings)
     model_files = list_paths(spark, f"{storage_dir}/models/*/*/*.parquet")
     models = serving_models(spark.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*model_files))
-    return triage_fleet(telemetry, models, manuals, threshold, storage_dir, datasets)
+    find_manuals = functools.partial(manual_matches, manuals=manuals)
+    return triage_fleet(telemetry, models, find_manuals, threshold, storage_dir, datasets)
 
 
 def context_length_search(
