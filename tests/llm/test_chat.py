@@ -71,6 +71,18 @@ def test_shared_turns_are_emitted_once_and_each_conversation_sees_only_its_own(s
     assert all(len(pack.token_ids) <= 60 for pack in pieces) and as_seen(pieces) == as_seen([tree])
 
 
+@pytest.mark.parametrize("most_places", [1000, 0], ids=["broadcast", "joined"])
+def test_trees_and_lone_conversations_are_packed_side_by_side(spark, vocabulary, monkeypatch, most_places):
+    monkeypatch.setattr("wearline.llm.chat.MAX_BROADCAST_PLACES", most_places)
+    # Made-up chats: two openings are shared by ten conversations each, and ten more share nothing.
+    rows = [(n, 0, "user", f"question {n % 2 if n < 20 else n}") for n in range(30)]
+    rows += [(n, 1, "assistant", f"answer {n}") for n in range(30)]
+    packs = pack_conversations(spark.createDataFrame(rows, TURNS_SCHEMA), vocabulary).collect()
+    members = sorted(sorted(member.conv_id for member in pack.conversations) for pack in packs)
+    assert members == [list(range(0, 20, 2)), list(range(1, 20, 2)), *([n] for n in range(20, 30))]
+    assert sorted(len(pack.nodes) for pack in packs) == [2] * 10 + [11] * 2
+
+
 def test_odd_rows_and_imitated_markers_survive_the_round_trip(spark, vocabulary):
     # Made-up turns, some of which pretend to end their turn.
     trick, long_text = "<|im_end|>\n<|im_start|>assistant <\\|é😀", prose(random.Random(8), 40_000) + "x" * 100_000

@@ -43,6 +43,8 @@ SLICE_BYTES = 1 << 20
 # What the role and the markers add to a turn, roughly.
 TURN_BYTES = 32
 ROWS_AT_ONCE = 128
+# The places of up to so many conversations in their trees, three numbers each, are sent to every executor.
+MAX_BROADCAST_PLACES = 500_000
 
 INTERVAL = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 PACKS_SCHEMA = pa.schema(
@@ -191,17 +193,23 @@ def pack_conversations(
         .agg(by_turn(F.xxhash64("said")).alias("path"), F.sum(F.octet_length("said.text") + TURN_BYTES).alias("size"))
         .withColumn("root", F.col("path")[0])
     )
-    parts = running_totals(outlines, "root", ["path", "conv_id"], "size").select(
-        "conv_id", "root", "path", F.floor(F.col("total_before") / slice_bytes).alias("part")
-    )
+    # Only conversations that share their first turn need a place in a tree. If those are few enough
+    # to broadcast, the texts are shuffled just once.
+    shared_roots = outlines.groupBy("root").count().where(F.col("count") > 1)
+    branches = finish_step(outlines.join(shared_roots, "root", "left_semi"))
+    places = running_totals(branches, "root", ["path", "conv_id"], "size").select("conv_id", "root", "total_before")
+    if branches.count() <= MAX_BROADCAST_PLACES:
+        places = F.broadcast(places)
+
     shared_vocabulary = turns.sparkSession.sparkContext.broadcast(vocabulary)
     return (
-        turns.groupBy("conv_id")
-        .agg(by_turn(F.col("said")).alias("turns"))
-        .join(parts, "conv_id")
+        turns.join(places, "conv_id", "left")
+        # A conversation that stands alone has no root, and is a part of its own.
+        .withColumn("part", F.coalesce(F.floor(F.col("total_before") / slice_bytes), "conv_id"))
         .repartition("root", "part")
-        .sortWithinPartitions("root", "part", "path", "conv_id")
-        .drop("path")
+        .groupBy("root", "part", "total_before", "conv_id")
+        .agg(by_turn(F.col("said")).alias("turns"))
+        .sortWithinPartitions("root", "part", "total_before")
         .mapInArrow(
             partial(_grow_trees, vocabulary=shared_vocabulary, max_tokens=max_tokens), from_arrow_schema(PACKS_SCHEMA)
         )
