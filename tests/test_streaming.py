@@ -174,6 +174,14 @@ def test_job_health_counts_each_point_once(data_dir, replay):
     assert_matches_sql(buckets, data_dir, sql.with_dependencies(statement))
 
 
+def test_job_health_knows_a_point_by_its_id_alone_after_a_restart(spark, tmp_path):
+    failure = awkward_tables.build()["monitor_points"][0]
+    feed = Feed(spark, tmp_path, operations.stream_job_health, "monitor_points")
+    feed.add([failure]).run()
+    counted = feed.add([{**failure, "job_name": "renamed"}, {**failure, "point_id": 1000}]).run()
+    assert [row.failed for row in counted.collect()] == [2]
+
+
 def test_job_health_can_give_up_on_very_late_points(spark, tmp_path):
     daily_failures = awkward_tables.build()["monitor_points"][:5]
     feed = Feed(spark, tmp_path, operations.stream_job_health, "monitor_points", "36 hours")
