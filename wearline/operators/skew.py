@@ -1,6 +1,5 @@
 """Numbering, joining and summing that stay balanced when one key holds much of the data."""
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -120,10 +119,6 @@ def sum_arrays(rows: DataFrame, measure: Measure, result_values: int) -> dict[st
             yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "key": [key], "total": [total.tobytes()]})
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A reused worker collects garbage after every task. Walking all of numpy, pandas and Arrow for
-        # that can outlast a pass, so what is loaded by the first pass is exempted, once.
-        if not gc.get_freeze_count():
-            gc.freeze()
         slot = TaskContext.get().partitionId()
         return as_batches(add(((slot, key), term) for batch in batches for key, term in measure(batch)))
 
