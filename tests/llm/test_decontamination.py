@@ -39,7 +39,7 @@ def brute_force(text: str, items: list[str], rules: MatchRules) -> list[tuple[in
     leaks = []
     for item_id, item in enumerate(normalized(item).strip() for item in items):
         length = min(len(item), rules.passage_chars)
-        starts = [*range(0, len(item) - length, rules.stride), len(item) - length]
+        starts = range(len(item) - length + 1)
         edits = min(fewest_edits(item[start : start + length], normalized(text + " ")) for start in starts)
         if length >= rules.min_chars and edits <= rules.edit_budget(length):
             leaks.append((item_id, edits))
@@ -65,6 +65,13 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(monkeypatch, hits_
     assert 30 < sum(map(bool, expected)) < 100
 
 
+def test_an_excerpt_is_found_wherever_it_starts_in_the_item():
+    item = prose(random.Random(7), 60)
+    excerpts = [item[start : start + 96] for start in range(len(item) - 95)]
+    found = PassageIndex([1], pa.array([item]), MatchRules()).leaks(pa.array(excerpts), folding_table())
+    assert [[leak["edits"] for leak in leaks] for leaks in found.to_pylist()] == [[0]] * len(excerpts)
+
+
 def test_supplied_documents_are_flagged_exactly_if_they_quote_an_item(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()

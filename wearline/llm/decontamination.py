@@ -1,10 +1,10 @@
 """Find documents that contain benchmark text, exactly or with a few edits, by q-gram filtering.
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a copy of a passage of n
+A passage may start at any character of an item. By the q-gram lemma, a copy of a passage of n
 characters with k edits keeps at least n + 1 - q(k + 1) of its q-grams, all within k + 1 neighbouring
-diagonals of the alignment matrix. As in SWIFT (Rasmussen et al. 2006), shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach this bound are aligned. Nothing within the
-edit budget is missed, and nothing beyond it is reported.
+diagonals of the alignment matrix. As in SWIFT (Rasmussen et al. 2006), a count of shared q-grams slides
+along overlapping bands of diagonals, and only starts that reach this bound are aligned. Nothing within
+the edit budget is missed, and nothing beyond it is reported.
 
 Texts are compared in lower case, with each run of punctuation and white space as one space. The
 benchmark goes to the documents, so the corpus is read in place and never shuffled.
@@ -16,16 +16,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm.arrays import SPACE, code_points, folding_table, ranges, run_bounds, text_chunks
+from wearline.llm.arrays import SPACE, code_points, folding_table, offsets_of, ranges, run_bounds, text_chunks
 
 # One index covers about this much benchmark text, at some 50 bytes a character. More text makes more indexes.
 INDEX_CHARS = 1_000_000
 # Shared q-grams that are counted at a time, and bands that are aligned at a time.
 HITS_AT_ONCE = 1 << 20
-BANDS_AT_ONCE = 1 << 13
+BANDS_AT_ONCE = 1 << 11
+# Where a band has enough q-grams, it is recounted with grams this short, in tiles of this many item characters.
+SHORT_Q = 4
+TILE_CHARS = 32
 LEAK_TYPE = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
 LEAKS_SCHEMA = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 
@@ -34,25 +38,29 @@ LEAKS_SCHEMA = "array<struct<item_id: long, start: long, end: long, edits: long>
 class MatchRules:
     """What counts as a leak: a passage of an item, with `error_percent` edits per 100 characters beyond `min_chars`.
 
-    Passages start every `stride` characters, so any excerpt that is longer by that much holds one.
+    Any `passage_chars` consecutive characters of an item are a passage.
     A shorter item is a single passage. One under `min_chars`, such as "Yes", proves nothing.
     """
 
     passage_chars: int = 96
-    stride: int = 32
     min_chars: int = 24
     error_percent: int = 10
     q: int = 10
 
     def __post_init__(self):
-        if self.shared_qgrams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.shared_qgrams(np.arange(self.min_chars, self.longest + 1), self.q).min() < 1:
             raise ValueError("so many edits could destroy every q-gram; lower q or error_percent")
 
+    @property
+    def longest(self) -> int:
+        """The longest passage that has to be aligned."""
+        return self.passage_chars
+
     def edit_budget(self, length):
         return (length - self.min_chars) * self.error_percent // 100
 
-    def shared_qgrams(self, length):
-        return length + 1 - self.q * (self.edit_budget(length) + 1)
+    def shared_qgrams(self, length, q: int):
+        return length + 1 - q * (self.edit_budget(length) + 1)
 
 
 def _normalize(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,105 +85,143 @@ def _hash_qgrams(letters: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, with the places at which each q-gram occurs in them."""
+    """The characters of some benchmark items, with the places at which each q-gram occurs in them."""
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, rules: MatchRules):
         self.rules, self.item_ids = rules, pa.array(item_ids, pa.int64())
-        self.letters, offsets, _ = _normalize(texts, folding_table())
-        passages = []
-        for item, (begin, end) in enumerate(pairwise(offsets.tolist())):
-            begin, end = begin + int(self.letters[begin] == SPACE), end - 1
-            length = min(end - begin, rules.passage_chars)
-            if length >= rules.min_chars:
-                starts = [*range(begin, end - length, rules.stride), end - length]
-                passages += [(item, start, length) for start in starts]
-        self.items, self.starts, self.lengths = np.array(passages, np.int64).reshape(-1, 3).T
-
-        counts = self.lengths - rules.q + 1
-        self.bits = min(int(counts.sum()).bit_length() + 5, 24)
-        keys = _hash_qgrams(self.letters, rules.q, self.bits)[ranges(self.starts, counts)]
-        order = np.argsort(keys)
-        self.hit_passages = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
-        self.hit_offsets = ranges(np.zeros_like(counts), counts)[order].astype(np.int32)
-        self.key_bounds = run_bounds(keys[order])
-        self.keys = keys[order][self.key_bounds[:-1]]
-        self.has_key = np.zeros(1 << self.bits, bool)
-        self.has_key[self.keys] = True
+        self.letters, self.offsets, _ = _normalize(texts, folding_table())
+        begins = self.offsets[:-1] + (self.letters[self.offsets[:-1]] == SPACE)
+        sizes = self.offsets[1:] - 1 - begins
+        begins, sizes = begins[sizes >= rules.min_chars], sizes[sizes >= rules.min_chars]
+
+        # For each place, the shortest and longest passage that start there, and the fewest q-grams that a copy keeps.
+        places = ranges(begins, sizes)
+        self.shortest, self.longest, self.needs = np.zeros((3, len(self.letters)), np.int16)
+        self.shortest[places] = np.repeat(np.minimum(sizes, rules.passage_chars), sizes)
+        self.longest[places] = np.minimum(np.repeat(begins + sizes, sizes) - places, rules.longest)
+        bounds = rules.shared_qgrams(np.arange(rules.longest + 1), rules.q)
+        self.needs[places] = np.minimum.accumulate(bounds[::-1])[::-1][self.shortest[places]]
+
+        places = np.flatnonzero(self.longest >= rules.q)
+        self.bits = min(len(places).bit_length() + 5, 22)
+        keys = _hash_qgrams(self.letters, rules.q, self.bits)[places]
+        self.places = places[np.argsort(keys)].astype(np.int32)
+        self.key_bounds = offsets_of(np.bincount(keys, minlength=1 << self.bits)).astype(np.int32)
+        self.has_key = np.diff(self.key_bounds) > 0
 
         # Bands start this many diagonals apart and are twice as wide, so every alignment lies inside one.
-        self.band_step = rules.edit_budget(rules.passage_chars) + 1
-
-    def dense_positions(self, keys: np.ndarray) -> np.ndarray:
-        """The positions of known q-grams, but for those in stretches too sparse to reach any bound."""
-        known = np.flatnonzero(self.has_key.take(keys))
-        lengths = np.unique(self.lengths)
-        needs, spans = self.rules.shared_qgrams(lengths), lengths + self.rules.edit_budget(lengths) - self.rules.q
-        opened, widest = np.zeros(len(known) + 1, np.int32), -1
-        for need, span in sorted(zip(needs.tolist(), spans.tolist()), key=lambda bound: (bound[0], -bound[1])):
-            if span > widest and need <= len(known):
-                dense = known[need - 1 :] - known[: len(known) - need + 1] <= span
-                opened[: len(dense)] += dense
-                opened[need:] -= dense
-                widest = span
-        return known[np.cumsum(opened[:-1]) > 0]
-
-    def promising_bands(self, letters: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield the bands that meet the q-gram bound, as rows of text, passage and lowest diagonal."""
+        self.band_step = rules.edit_budget(rules.longest) + 1
+
+    def promising_tiles(self, letters: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield the tiles of bands in which a q-gram is followed by enough others to meet the bound.
+
+        A row holds the text, the tile's first place in the items, and the band's lowest diagonal.
+        """
         keys = _hash_qgrams(letters, self.rules.q, self.bits)
-        positions = self.dense_positions(keys)
-        entries = np.searchsorted(self.keys, keys[positions])
-        n_hits = self.key_bounds[entries + 1] - self.key_bounds[entries]
-
-        # Texts are set apart by a margin, so that a band belongs to one text and its number is positive.
-        margin = self.rules.passage_chars + 2 * self.band_step
-        spaced = positions + margin * np.searchsorted(offsets, positions, side="right")
-        n_bands = (len(letters) + margin * len(offsets)) // self.band_step + 1
+        positions = np.flatnonzero(self.has_key.take(keys))
+        entries = self.key_bounds.take(keys[positions])
+        n_hits = self.key_bounds.take(keys[positions] + 1) - entries
+
+        # Texts are set apart by a band's width and moved past the items, so that at any place a band
+        # belongs to one text and its number is positive.
+        width, reach = 2 * self.band_step, self.rules.longest
+        shifts = len(self.letters) + width * np.arange(1, len(offsets))
+        spaced = positions + np.repeat(shifts, np.diff(np.searchsorted(positions, offsets)))
         for begin, end in pairwise(run_bounds(np.cumsum(n_hits) // HITS_AT_ONCE)):
-            part = slice(begin, np.searchsorted(spaced, spaced[end - 1] + margin))
-            hits = ranges(self.key_bounds[entries[part]], n_hits[part])
-            diagonals = np.repeat(spaced[part], n_hits[part]) - self.hit_offsets[hits]
-            upper = self.hit_passages[hits].astype(np.int64) * n_bands + diagonals // self.band_step
-            bands, counts = np.unique(np.concatenate([upper, upper - 1]), return_counts=True)
-            passages, lowest = bands // n_bands, bands % n_bands * self.band_step
-            enough = counts >= self.rules.shared_qgrams(self.lengths[passages])
-            passages, lowest = passages[enough], lowest[enough]
-            texts = np.searchsorted(offsets + margin * np.arange(len(offsets)), lowest, side="right") - 1
-            found = np.column_stack([texts, passages, lowest - margin * (texts + 1)])
+            part = slice(begin, np.searchsorted(spaced, spaced[end - 1] + reach + width))
+            places = self.places.take(ranges(entries[part], n_hits[part]))
+            upper = (np.repeat(spaced[part], n_hits[part]) - places) // self.band_step << 32 | places
+            hits = np.sort(np.concatenate([upper, upper - (1 << 32)]))
+            last_needed = np.arange(len(hits)) + (self.needs.take(hits & 0xFFFFFFFF) - 1)
+            hits = hits[(last_needed < len(hits)) & (hits.take(last_needed, mode="clip") - hits <= reach)]
+
+            lowest, places = (hits >> 32) * self.band_step, hits & 0xFFFFFFFF
+            texts = np.searchsorted(offsets[:-1] + shifts, lowest + places + width) - 1
+            tiles = np.column_stack([texts, places - places % TILE_CHARS, lowest - shifts[texts]])
+            tiles = tiles[run_bounds(*tiles.T)[:-1]]
+            for first in range(0, len(tiles), BANDS_AT_ONCE):
+                yield tiles[first : first + BANDS_AT_ONCE]
+
+    def promising_starts(self, letters: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield the passages worth aligning, as rows of text, start in the items and lowest diagonal.
+
+        One long word can meet the bound for the indexed q-grams. The lemma holds for shorter grams
+        too and asks for far more of them, so they are counted from every start that can reach a tile.
+        """
+        width, reach, q = 2 * self.band_step, self.rules.longest, min(SHORT_Q, self.rules.q)
+        n_starts, n_rows = reach + TILE_CHARS, 2 * reach + TILE_CHARS
+        padding = n_rows + width
+        text_windows = sliding_window_view(np.pad(letters, padding), n_rows + width)
+        item_windows = sliding_window_view(np.pad(self.letters, padding), n_rows)
+        # A passage can be shortened for as long as its budget stays the same, so a few lengths stand for all.
+        steps = np.flatnonzero(np.diff(self.rules.edit_budget(np.arange(reach + 1)))) + 1
+        lengths = np.union1d(self.shortest[self.shortest > 0], steps[steps > self.rules.passage_chars]).tolist()
+
+        for tiles in self.promising_tiles(letters, offsets):
+            texts, firsts, lowest = (tiles - [0, reach, 0]).T
+            patterns, regions = item_windows[firsts + padding], text_windows[firsts + lowest + padding]
+            shared = np.zeros((len(tiles), n_rows - q + 1), bool)
+            for diagonal in range(width):
+                equal = patterns == regions[:, diagonal : diagonal + n_rows]
+                for _ in range(q - 1):
+                    equal = equal[:, :-1] & equal[:, 1:]
+                shared |= equal
+
+            dense = np.flatnonzero(shared.sum(axis=1) >= self.rules.shared_qgrams(np.array(lengths), q).min())
+            totals = np.pad(shared[dense].cumsum(axis=1), [(0, 0), (1, 0)])
+            starts = firsts[dense, None] + np.arange(n_starts)
+            shortest, longest = self.shortest.take(starts, mode="clip"), self.longest.take(starts, mode="clip")
+            enough = np.zeros(starts.shape, bool)
+            for length in lengths:
+                counts = totals[:, length - q + 1 :][:, :n_starts] - totals[:, :n_starts]
+                enough |= (counts >= self.rules.shared_qgrams(length, q)) & (shortest <= length) & (length <= longest)
+            rows, columns = np.nonzero(enough & (starts >= 0))
+            found = np.column_stack([texts[dense[rows]], starts[rows, columns], lowest[dense[rows]]])
+            found = found[np.lexsort(found.T)]
+            found = found[run_bounds(*found.T)[:-1]]
             for first in range(0, len(found), BANDS_AT_ONCE):
                 yield found[first : first + BANDS_AT_ONCE]
 
-    def align(self, letters: np.ndarray, offsets: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits with which each passage fits inside its band, and where that alignment ends.
+    def align(self, letters: np.ndarray, offsets: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The closest passage within budget from each start, as rows of text, item, edits, start and end in the text.
 
         All bands advance together, one passage character a step. A cell is a diagonal of a band.
         """
-        texts, passages, lowest = bands.T
-        lengths, width = self.lengths[passages], 2 * self.band_step
-        columns = lowest + np.arange(lengths.max() + width)[:, None]
+        texts, starts, lowest = bands.T
+        shortest, longest, width = self.shortest[starts], self.longest[starts], 2 * self.band_step
+        columns = starts + lowest + np.arange(longest.max() + width)[:, None]
         inside = (columns >= offsets[texts]) & (columns < offsets[texts + 1])
         region = np.where(inside, letters.take(columns, mode="clip"), 0)
-        patterns = self.letters.take(self.starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-
-        ramp = np.arange(width, dtype=np.int16)[:, None]
-        costs = np.zeros((width, len(bands)), np.int16)
-        for row, characters in enumerate(patterns):
-            advanced = costs + (region[row : row + width] != characters)
-            np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(advanced - ramp) + ramp, costs)
-        return costs.min(axis=0), lowest + lengths + costs.argmin(axis=0)
+        patterns = self.letters.take(starts + np.arange(longest.max())[:, None], mode="clip")
+
+        costs, closest = np.zeros((2, width, len(bands)), np.int16)
+        edits, lengths = np.full(len(bands), self.band_step), np.zeros(len(bands), np.int64)
+        for length, characters in enumerate(patterns, 1):
+            previous, costs = costs, costs + (region[length - 1 : length - 1 + width] != characters)
+            np.minimum(costs[:-1], previous[1:] + 1, out=costs[:-1])
+            # Runs of inserted characters, by doubling.
+            for gap in (1 << power for power in range(self.band_step.bit_length())):
+                np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+            fewest, allowed = costs.min(axis=0), np.minimum(edits, self.rules.edit_budget(length))
+            better = (fewest <= allowed) & (shortest <= length) & (length <= longest)
+            edits[better], lengths[better] = fewest[better], length
+            np.copyto(closest, costs, where=better)
+
+        items = np.searchsorted(self.offsets, starts, side="right") - 1
+        ends = starts + lowest + lengths + closest.argmin(axis=0)
+        return np.column_stack([texts, items, edits, ends - lengths, ends])[lengths > 0]
 
     def leaks(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:
         """For each text, the closest passage of every item that it holds."""
         letters, offsets, origins = _normalize(texts, folding)
-        matches = [np.empty((0, 5), np.int64)]
-        for bands in self.promising_bands(letters, offsets):
-            edits, ends = self.align(letters, offsets, bands)
-            lengths = self.lengths[bands[:, 1]]
-            aligned = np.column_stack([bands[:, 0], self.items[bands[:, 1]], edits, ends - lengths, ends])
-            matches.append(aligned[edits <= self.rules.edit_budget(lengths)])
-
-        ranked = np.unique(np.concatenate(matches), axis=0)
-        owners, items, edits, starts, ends = ranked[run_bounds(ranked[:, 0], ranked[:, 1])[:-1]].T
+        matches = np.empty((0, 5), np.int64)
+        for bands in self.promising_starts(letters, offsets):
+            matches = np.concatenate([matches, self.align(letters, offsets, bands)])
+            owners, items, edits, starts, ends = matches.T
+            matches = matches[np.lexsort((starts, starts - ends, edits, items, owners))]
+            matches = matches[run_bounds(matches[:, 0], matches[:, 1])[:-1]]
+
+        owners, items, edits, starts, ends = matches.T
         first, last = offsets[owners], offsets[owners + 1] - 1
         starts, ends = (origins[np.clip(place, first, last)] - origins[first] for place in (starts, ends))
         return pa.ListArray.from_arrays(
