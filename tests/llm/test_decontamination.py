@@ -1,5 +1,6 @@
 import random
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +26,28 @@ def normalized(text: str) -> str:
     return re.sub(r"[\W_]+", " ", text.lower())
 
 
-def fewest_edits(pattern: str, text: str) -> int:
-    """The edit distance from a pattern to the closest part of a text, over the full matrix."""
-    characters, ramp = np.array(list(text)), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in pattern:
-        advanced = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (characters != character)))
-        costs = np.minimum.accumulate(advanced - ramp) + ramp
-    return int(costs.min())
+def fewest_edits(item: str, text: str) -> Iterator[tuple[int, int]]:
+    """Per length, the least edit distance from any such part of an item to any part of a text, over full matrices."""
+    differs, ramp = np.array(list(item))[:, None] != np.array(list(text)), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(item) + 1, len(text) + 1), np.int16)
+    for length in range(1, len(item) + 1):
+        advanced = costs[:-1] + 1
+        advanced[:, 1:] = np.minimum(advanced[:, 1:], costs[:-1, :-1] + differs[length - 1 :])
+        costs = np.minimum.accumulate(advanced - ramp, axis=1) + ramp
+        yield length, int(costs.min())
 
 
 def brute_force(text: str, items: list[str], rules: MatchRules) -> list[tuple[int, int]]:
     leaks = []
     for item_id, item in enumerate(normalized(item).strip() for item in items):
-        length = min(len(item), rules.passage_chars)
-        starts = range(len(item) - length + 1)
-        edits = min(fewest_edits(item[start : start + length], normalized(text + " ")) for start in starts)
-        if length >= rules.min_chars and edits <= rules.edit_budget(length):
-            leaks.append((item_id, edits))
+        shortest = max(min(len(item), rules.passage_chars), rules.min_chars)
+        within_budget = [
+            edits
+            for length, edits in fewest_edits(item, normalized(text + " "))
+            if length >= shortest and 100 * edits <= rules.error_percent * length
+        ]
+        if within_budget:
+            leaks.append((item_id, min(within_budget)))
     return leaks
 
 
@@ -72,6 +77,16 @@ def test_an_excerpt_is_found_wherever_it_starts_in_the_item():
     assert [[leak["edits"] for leak in leaks] for leaks in found.to_pylist()] == [[0]] * len(excerpts)
 
 
+def test_short_quotations_and_items_with_changed_words_are_found():
+    # A made-up question, with deliberately altered copies.
+    item = "Which river flows through the old capital before it reaches the northern sea in early spring"
+    leaks = [item.replace("before it", "until the"), item.replace("through", "beyond").replace("reaches", "joins")]
+    leaks += [item[:50], item[20:70]]
+    texts = pa.array([*leaks, item[:40], "The old capital lies by the northern sea, and a river flows through it"])
+    found = PassageIndex([1], pa.array([item]), MatchRules()).leaks(texts, folding_table())
+    assert [len(entry) for entry in found.to_pylist()] == [1, 1, 1, 1, 0, 0]
+
+
 def test_supplied_documents_are_flagged_exactly_if_they_quote_an_item(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
@@ -83,13 +98,15 @@ def test_odd_rows_against_a_benchmark_in_several_indexes(spark):
     rng = random.Random(6)
     first, second, filler = prose(rng, 12), prose(rng, 40), prose(rng, 150_000) + " 😀 "
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "Yes"), (6, "." * 99)]
-    texts = [None, "", "Yes", filler + first, second.upper().replace(" ", ",\n  "), first[:30], first[30:]]
+    texts = [None, "", "Yes", filler + first, second.upper().replace(" ", ",\n  "), first[:30], first[30:60]]
+    texts.append(first[30:])
     docs = spark.createDataFrame([*enumerate(texts), (2, "Yes"), (None, first)], DOCS_SCHEMA)
     docs, benchmark = docs.withColumn("leaks", F.lit(0)), spark.createDataFrame(items, ITEMS_SCHEMA)
 
     leaks = dict(docs.select("doc_id", leaked_items(benchmark, index_chars=150)).collect())
     assert [tuple(leak) for leak in leaks[3]] == [(1, len(filler), len(filler + first), 0)]
     assert [(leak.item_id, leak.edits) for leak in leaks[4]] == [(None, 0)]
+    assert [leak.item_id for leak in leaks[7]] == [1]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 2, 5, 6]
 

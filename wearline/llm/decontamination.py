@@ -36,16 +36,16 @@ LEAKS_SCHEMA = "array<struct<item_id: long, start: long, end: long, edits: long>
 
 @dataclass(frozen=True)
 class MatchRules:
-    """What counts as a leak: a passage of an item, with `error_percent` edits per 100 characters beyond `min_chars`.
+    """What counts as a leak: a passage of an item, with at most `error_percent` edits per 100 of its characters.
 
-    Any `passage_chars` consecutive characters of an item are a passage.
+    Any `passage_chars` or more consecutive characters of an item are a passage, up to the whole item.
     A shorter item is a single passage. One under `min_chars`, such as "Yes", proves nothing.
     """
 
-    passage_chars: int = 96
+    passage_chars: int = 50
     min_chars: int = 24
     error_percent: int = 10
-    q: int = 10
+    q: int = 7
 
     def __post_init__(self):
         if self.shared_qgrams(np.arange(self.min_chars, self.longest + 1), self.q).min() < 1:
@@ -53,11 +53,11 @@ class MatchRules:
 
     @property
     def longest(self) -> int:
-        """The longest passage that has to be aligned."""
-        return self.passage_chars
+        """The longest passage that has to be aligned: if a longer one is within budget, so is one of its halves."""
+        return 2 * self.passage_chars - 1
 
     def edit_budget(self, length):
-        return (length - self.min_chars) * self.error_percent // 100
+        return length * self.error_percent // 100
 
     def shared_qgrams(self, length, q: int):
         return length + 1 - q * (self.edit_budget(length) + 1)
@@ -246,7 +246,8 @@ def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_c
     """An expression for the items of `benchmark` (`item_id`, `text`) that a row's `text` holds.
 
     It is a sorted array with one entry per item: `item_id`, the `edits` of its closest passage, and
-    that passage's `start` and `end` in code points, exact but for the edits. Of ties the first counts.
+    that passage's `start` and `end` in code points, exact but for the edits. Of ties the longest counts,
+    up to `rules.longest` characters, and then the first.
 
     Texts of any length are searched whole. Null and empty texts hold nothing, null and short items
     match nothing, and repeated items count once. An item without an id is reported with a null one.
