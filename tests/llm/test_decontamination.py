@@ -111,6 +111,16 @@ def test_odd_rows_against_a_benchmark_in_several_indexes(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 2, 5, 6]
 
 
+def test_the_benchmark_is_indexed_only_in_the_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    benchmark = spark.createDataFrame([(number, prose(rng, 30)) for number in range(6)], ITEMS_SCHEMA).coalesce(1)
+    # Tasks get a copy of the list, so it records only the indexes built in this process.
+    built_here, build = [], PassageIndex.__init__
+    monkeypatch.setattr(PassageIndex, "__init__", lambda *args: built_here.append(build(*args)))
+    found = benchmark.select("item_id", leaked_items(benchmark, index_chars=300)["item_id"]).collect()
+    assert dict(found) == {number: [number] for number in range(6)} and not built_here
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text that is long enough to be an item")], DOCS_SCHEMA)
     assert drop_contaminated(docs, spark.createDataFrame([], ITEMS_SCHEMA)).count() == 1

@@ -7,22 +7,25 @@ along overlapping bands of diagonals, and only starts that reach this bound are
 the edit budget is missed, and nothing beyond it is reported.
 
 Texts are compared in lower case, with each run of punctuation and white space as one space. The
-benchmark goes to the documents, so the corpus is read in place and never shuffled.
+benchmark goes to the documents, a block at a time, so the corpus is read in place and never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import SPACE, code_points, folding_table, offsets_of, ranges, run_bounds, text_chunks
+from wearline.sources.storage import new_scratch_dir
 
-# One index covers about this much benchmark text, at some 50 bytes a character. More text makes more indexes.
+# One index covers a block of about this much benchmark text, in some 35 MB. More text makes more blocks.
 INDEX_CHARS = 1_000_000
 # Shared q-grams that are counted at a time, and bands that are aligned at a time.
 HITS_AT_ONCE = 1 << 20
@@ -230,18 +233,6 @@ class PassageIndex:
         )
 
 
-def _leaks_column(index: PassageIndex) -> Column:
-    """The leaks that one index finds. Spark broadcasts the function with the index in it."""
-
-    @F.arrow_udf(LEAKS_SCHEMA)
-    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        folding = folding_table()
-        for texts in batches:
-            yield pa.concat_arrays([index.leaks(texts[chunk], folding) for chunk in text_chunks(texts)])
-
-    return leaks(F.make_valid_utf8("text"))
-
-
 def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_chars: int = INDEX_CHARS) -> Column:
     """An expression for the items of `benchmark` (`item_id`, `text`) that a row's `text` holds.
 
@@ -251,20 +242,39 @@ def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_c
 
     Texts of any length are searched whole. Null and empty texts hold nothing, null and short items
     match nothing, and repeated items count once. An item without an id is reported with a null one.
+
+    The items are staged in `spark.checkpoint.dir`, which the tasks must be able to read with PyArrow.
     """
     items = (
         benchmark.where(F.length("text") >= rules.min_chars)
         .select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .distinct()
     )
-    n_indexes = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars)
-    found = [F.array().cast(LEAKS_SCHEMA)]
-    for number in range(n_indexes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == number).toArrow()
-        if part.num_rows:
-            index = PassageIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), rules)
-            found.append(_leaks_column(index))
-    return F.sort_array(F.concat(*found))
+    n_blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars)
+    if not n_blocks:
+        return F.array().cast(LEAKS_SCHEMA)
+
+    folder = new_scratch_dir(benchmark.sparkSession)
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    items.repartition("block").write.partitionBy("block").parquet(folder)
+    block_files = sorted(benchmark.sparkSession.read.parquet(folder).inputFiles())
+
+    @F.arrow_udf(f"array<{LEAKS_SCHEMA}>")
+    def leaks_by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def index_of(path: str) -> PassageIndex:
+            block = pq.read_table(path, columns=["item_id", "text"])
+            return PassageIndex(block["item_id"].to_pylist(), block["text"].combine_chunks(), rules)
+
+        folding = folding_table()
+        for texts in batches:
+            chunks = [texts[chunk] for chunk in text_chunks(texts)]
+            found = pa.concat_arrays([index_of(path).leaks(chunk, folding) for path in block_files for chunk in chunks])
+            by_text = np.arange(len(found)).reshape(len(block_files), len(texts)).T.ravel()
+            bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(block_files)
+            yield pa.ListArray.from_arrays(bounds, found.take(by_text))
+
+    return F.sort_array(F.flatten(leaks_by_block(F.make_valid_utf8("text"))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
