@@ -29,6 +29,22 @@ def test_pairs_and_groups_far_larger_than_a_list_match_brute_force(spark, monkey
     assert sorted(map(tuple, found)) == [(i, degree[i], component[i], component[i] == i, 1.0) for i in component]
 
 
+def test_rare_pairs_are_found_although_the_first_audit_sample_holds_none(spark, monkeypatch):
+    # Deep trees, a thin sample and several tiles, as on a far larger table.
+    monkeypatch.setattr(neighbours, "AUDIT_VECTORS", 5)
+    monkeypatch.setattr(neighbours, "AUDIT_SHARE", 0.005, raising=False)
+    monkeypatch.setattr(neighbours, "AUDIT_TILE", 400, raising=False)
+    rng, n_pairs = np.random.default_rng(12), 12
+    vectors = rng.normal(size=(1000, 64))
+    vectors = np.vstack([vectors, vectors[:n_pairs] + 0.3 * rng.normal(size=(n_pairs, 64))]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    pairs = np.argwhere(np.triu(unit @ unit.T >= 0.93, 1)).tolist()
+
+    rows = spark.createDataFrame([(index, vector, 0) for index, vector in enumerate(vectors.tolist())], VECTORS_SCHEMA)
+    dropped = deduplicate_vectors(rows, leaf_size=1).where(~F.col("kept")).collect()
+    assert pairs and sorted([row.component_id, row.vec_id] for row in dropped) == pairs
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(10 + index, vector, 0) for index, vector in enumerate(unusable)]

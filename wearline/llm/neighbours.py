@@ -8,12 +8,14 @@ neighbour too, so comparing the members of each neighbourhood with each other im
    links, which are the neighbours at or above the threshold, stops growing.
 3. A list that links would saturate is doubled until it has room, so no link is ever pushed out.
 4. A sample of vectors is compared with all others. If the lists hold too few of its true links,
-   the descent goes on with fresh trees.
+   the descent goes on with fresh trees. A sample with too few links to tell is widened, if need be
+   to the whole table, so a table with hardly any near copies costs a comparison of all pairs.
 
 Equal vectors are merged beforehand. A group of m different near copies has m² links, and costs that much.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,9 +40,14 @@ PART_SIZE = 1024
 # The descent has settled when a step adds less than this share to the links.
 SETTLED = 0.001
 MAX_STEPS = 30
-# The audit compares this many vectors with all others, and demands this share of their links.
+# The audit starts with about this many vectors or this share of them, whichever is more.
 AUDIT_VECTORS = 2000
+AUDIT_SHARE = 0.02
+# It compares them with all others in tiles of about this many vectors a side.
+AUDIT_TILE = 8192
+# The share of their links that it demands, and by how many standard errors a sample must exceed that.
 MIN_RECALL = 0.98
+STANDARD_ERRORS = 3
 LISTS_SCHEMA = "node long, neighbours array<long>, cosines array<double>"
 
 
@@ -174,41 +181,89 @@ def _refine(graph: DataFrame | None, cells: DataFrame, points: DataFrame, thresh
     )
 
 
-def _audit_recall(graph: DataFrame, points: DataFrame, threshold: float, seed: int) -> float:
-    """The share of its true links that a sampled vector has, on average; 1 if none has any.
+def _true_links(sample: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The number of `true_links` of each sampled `node` that has any, by comparing it with its whole space."""
 
-    The mean is over vectors, so that a few large groups cannot hide missed pairs.
-    """
-    sample = points.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDIT_VECTORS).select("space", "node", "vector")
-    shared_sample = points.sparkSession.sparkContext.broadcast(sample.toArrow())
+    def count_links(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        matches = np.zeros(len(queries), np.int64)
+        if len(queries) and len(rows):
+            query_units, units = (unit_rows(to_tensor(side["vector"].combine_chunks())) for side in (queries, rows))
+            for block in np.array_split(units, len(units) // PART_SIZE + 1):
+                matches += (query_units @ block.T >= threshold).sum(axis=1)
+        return pa.table({"node": queries["node"], "matches": matches})
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaces = shared_sample.value["space"].to_numpy()
-        for batch in batches:
-            for space in np.intersect1d(spaces, batch["space"].to_numpy()):
-                queries = shared_sample.value.filter(spaces == space)
-                rows = batch.filter(batch["space"].to_numpy() == space)
-                query_units, units = unit_rows(to_tensor(queries["vector"])), unit_rows(to_tensor(rows["vector"]))
-                blocks = np.array_split(units, len(units) // PART_SIZE + 1)
-                matches = sum((query_units @ block.T >= threshold).sum(axis=1) for block in blocks)
-                yield pa.record_batch({"node": queries["node"].to_numpy(), "matches": matches})
-
-    recall = (
-        points.mapInArrow(count_links, "node long, matches long")
+    n_blocks = F.ceil(F.count("*") / AUDIT_TILE)
+    blocks = finish_step(
+        sample.groupBy("space")
+        .agg(n_blocks.alias("query_blocks"))
+        .join(points.groupBy("space").agg(n_blocks.alias("row_blocks")), "space")
+    )
+    queries = sample.join(blocks, "space").select(
+        "space",
+        F.pmod(F.xxhash64("node"), "query_blocks"),
+        F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)),
+        "node",
+        "vector",
+    )
+    rows = points.join(blocks, "space").select(
+        "space",
+        F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)),
+        F.pmod(F.xxhash64("node"), "row_blocks"),
+        "node",
+        "vector",
+    )
+    tile = ["space", "query_block", "row_block"]
+    return finish_step(
+        queries.toDF(*tile, "node", "vector")
+        .groupBy(*tile)
+        .cogroup(rows.toDF(*tile, "node", "vector").groupBy(*tile))
+        .applyInArrow(count_links, "node long, matches long")
         .groupBy("node")
         .agg((F.sum("matches") - 1).alias("true_links"))
         .where(F.col("true_links") > 0)
-        .join(graph.select("node", "n_links"), "node", "left")
-        .agg(F.avg(F.coalesce("n_links", F.lit(0)) / F.col("true_links")))
-        .first()[0]
     )
-    return 1.0 if recall is None else recall
+
+
+class RecallAudit:
+    """The true links of a random sample of points, which grows as needed and is kept from audit to audit."""
+
+    def __init__(self, points: DataFrame, threshold: float, seed: int):
+        self.points, self.threshold = points, threshold
+        self.draw = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+        self.share = max(AUDIT_SHARE, AUDIT_VECTORS / max(points.count(), 1))
+        self.truth = _true_links(points.where(self.draw < self.share), points, threshold)
+
+    def recall(self, graph: DataFrame, min_recall: float) -> float:
+        """The share of its true links that a linked vector has in the graph, on average.
+
+        It reaches `min_recall` only if its lower confidence bound (Wilson's) does too, or if every vector
+        was audited. The mean is over vectors, so that a few large groups cannot hide missed pairs.
+        """
+        while True:
+            n_linked, recall = (
+                self.truth.join(graph.select("node", "n_links"), "node", "left")
+                .agg(F.count("*"), F.avg(F.coalesce("n_links", F.lit(0)) / F.col("true_links")))
+                .first()
+            )
+            log.info("Audit of %.1f%%: %d linked vectors, recall %s", 100 * min(self.share, 1), n_linked, recall)
+            if self.share >= 1:
+                return recall if n_linked else 1.0
+            if n_linked:
+                # Both ends of a pair may be in the sample, and then are one observation.
+                margin = STANDARD_ERRORS * math.sqrt(min_recall * (1 - min_recall) / (n_linked / 2))
+                if recall < min_recall or recall > min_recall + margin:
+                    return recall
+
+            added = self.points.where((self.draw >= self.share) & (self.draw < 4 * self.share))
+            self.truth = self.truth.union(_true_links(added, self.points, self.threshold))
+            self.share *= 4
 
 
 def descend(
     points: DataFrame, threshold: float, min_recall: float, leaf_size: int, part_size: int, seed: int
 ) -> tuple[DataFrame, float]:
     """The links (`node`, `other`, `cosine`) among distinct points of a `space`, both ways, and their audited recall."""
+    audit = RecallAudit(points, threshold, seed)
     graph, n_links, recall, needs_seeds = None, 0, 0.0, True
     for step in range(MAX_STEPS):
         if needs_seeds:
@@ -220,7 +275,7 @@ def descend(
         log.info("Step %d: %d links", step, n_links // 2)
 
         needs_seeds = not needs_seeds and n_links - before <= SETTLED * n_links
-        if needs_seeds and (recall := _audit_recall(graph, points, threshold, seed + step)) >= min_recall:
+        if needs_seeds and (recall := audit.recall(graph, min_recall)) >= min_recall:
             links = F.slice(F.arrays_zip("neighbours", "cosines"), 1, F.col("n_links"))
             return graph.select("node", F.inline(links).alias("other", "cosine")), recall
     raise RuntimeError(f"the descent did not settle at a recall of {min_recall}; the last audit found {recall:.3f}")
