@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -53,6 +54,35 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_directory(spar
     assert all(row.inherited == (row.declared_in not in (None, row.path)) for row in scanned)
 
 
+def test_bare_names_and_wrapped_notices_outside_comments_are_recognised(spark):
+    # Made-up files in a folder whose own licence they must not inherit.
+    notices = [("CC BY-SA 4.0", "CC-BY-SA-4.0"), ("A poem.\nReleased under CC BY-NC 4.0.", "CC-BY-NC-4.0")]
+    body = "\n".join(f"step{number} = run({number + 1000})" for number in range(400))
+    for spdx in ("AGPL-3.0", "LGPL-3.0", "BSD-3-Clause"):
+        grant = textwrap.fill(LICENSE_GRANTS[spdx], 78)
+        spaced = grant.replace("\n", "\n\n")
+        texts = [f"{grant}\n\n{body}", f'#!/bin/python\n"""{grant}"""\n{body}', f"{body}\n{grant}\n{body}"]
+        notices += [(text, spdx) for text in [*texts, f"Copyright 2020 Example Ltd.\n\n{spaced}\n{body}"]]
+
+    rows = [(f"a/{number}.txt", text) for number, (text, _) in enumerate(notices)]
+    files = spark.createDataFrame([*rows, ("a/LICENSE", LICENSE_GRANTS["MIT"])], FILES_SCHEMA)
+    found = dict(scan_licenses(files, common_templates(spark)).select("path", "license").collect())
+    assert [found[path] for path, _ in rows] == [spdx for _, spdx in notices]
+
+
+def test_the_cues_lose_nothing_that_scoring_every_passage_finds(spark, monkeypatch):
+    rng, templates, rows = random.Random(3), common_templates(spark), []
+    for words in [row.text.split() for row in templates.collect()] * 10:
+        # Deliberately cut fragments, on both sides of the threshold.
+        start = rng.randrange(len(words))
+        rows.append((str(len(rows)), " ".join(words[start : rng.randint(start + 1, len(words))])))
+    files = spark.createDataFrame(rows, FILES_SCHEMA)
+
+    filtered = sorted(declared_licenses(files, templates).collect())
+    monkeypatch.setattr("wearline.llm.licenses._can_match", lambda *_: F.lit(True))
+    assert filtered == sorted(declared_licenses(files, templates).collect()) and 50 < len(filtered) < len(rows)
+
+
 def test_the_similarity_is_the_tf_idf_cosine_and_ties_go_by_name(spark):
     templates = {"B": "red licence red terms", "A": "Red licence, red terms", "C": "blue licence 2.0"}
     notice = "the red licence, red terms 2.0"

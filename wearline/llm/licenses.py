@@ -1,11 +1,11 @@
 """Find the licence of every file in a collection, with built-in functions only.
 
-Licence files, comment headers and one-line notices are compared with templates by the cosine of their
+Licence files, headers and one-line notices are compared with templates by the cosine of their
 sparse TF-IDF vectors, which a join on terms computes. A file that declares nothing inherits the licence
 file of its nearest ancestor directory, which a join on path prefixes finds.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.distributed import finish_step
@@ -13,8 +13,15 @@ from wearline.llm.distributed import finish_step
 MIN_SIMILARITY = 0.5
 MAX_BROADCAST_TERMS = 500_000
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_.](mit|apache|bsd|l?gpl|lesser)[-\d.]*)?(\.(txt|md|rst))?$"
-# A header or line is compared if it holds one of these.
-CUES = ["licens", "licenc", "copyright", "rights reserved", "public domain", "creative commons", "permi"]
+# The comments at the start of a file, and the docstring or paragraph that follows any such comments.
+COMMENT = r"\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+)"
+LEADING_COMMENTS = rf"(?s)\A(?:{COMMENT})++"
+LEADING_BLOCK = rf"(?s)\A(?:{COMMENT})*+\s*+([ru]?(\"\"\"|''').*?\2|.*?(?:\n\s*\n|\z))"
+# A version number is one word.
+WORD = r"\p{L}+|\d+(?:\.\d+)?"
+# The openings of this many files show which terms are common. That affects the cost of a scan, never its result.
+SAMPLE_FILES = 1000
+SAMPLE_CHARS = 2000
 # It often precedes a real licence, so any grant in the same file counts for more.
 RESERVED = "all-rights-reserved"
 # A licence file that resembles no template. It still shields its directory from the licences above.
@@ -98,8 +105,8 @@ def common_templates(spark: SparkSession) -> DataFrame:
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
-    """The sublinear frequency `tf` of each word and pair of words. A version number is one word."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    """The sublinear frequency `tf` of each word and pair of words."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("index") + 1))
     return (
         passages.select(*key, words.alias("words"))
@@ -111,12 +118,53 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def _can_match(template_terms: DataFrame, files: DataFrame, min_similarity: float) -> Column:
+    """A test that every lower-case `text` passes whose cosine with some template reaches `min_similarity`.
+
+    This is prefix filtering (Bayardo, Ma and Srikant 2007). The cosine is at most the length of that
+    part of the template's unit vector which the text shares. Each template sets aside its most common
+    terms while their length stays below the threshold, so a match must hold one of the others, a cue.
+    """
+    sample = files.select("path", F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_FILES)
+    holders = _term_frequencies(sample, "path").groupBy("term").count()
+    common_first = Window.partitionBy("license", "template").orderBy(F.desc("count"), F.length("term"), "term")
+    cue_terms = (
+        template_terms.join(holders, "term", "left")
+        .select("term", "count", F.inline("postings"))
+        .withColumn("length", F.sqrt(F.sum(F.col("unit") * F.col("unit")).over(common_first)))
+        # Similarities are rounded before they are compared.
+        .where(F.col("length") >= min_similarity - 1e-9)
+        .select("term")
+        .distinct()
+    )
+    cues = {row.term for row in cue_terms.collect()}
+    cue_words = {cue for cue in cues if " " not in cue}
+    cue_pairs = {cue for cue in cues if cue_words.isdisjoint(cue.split(" "))}
+    openers = {pair.split(" ")[0] for pair in cue_pairs}
+
+    def holds_cue(words: Column) -> Column:
+        def is_cue(word: Column, index: Column) -> Column:
+            pair = F.concat(word, F.lit(" "), F.get(words, index + 1))
+            return word.isin(cue_words) | (word.isin(openers) & pair.isin(cue_pairs))
+
+        return F.size(F.filter(words, is_cue)) > 0
+
+    # As the element of an array, the words are extracted once rather than for every pair.
+    return F.exists(F.array(F.regexp_extract_all("text", F.lit(WORD), 0)), holds_cue)
+
+
 def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The `license` and `similarity` of each `path` whose own text matches a template.
 
-    A file's passages are its leading comments, or all of it if it is a licence file, and every line
-    that holds a cue, wherever it stands. A grant beats a mere reservation of rights, the header beats
-    a line, and then the higher similarity wins. Ties go to the first licence by name.
+    A file has three kinds of passages, in this order of precedence:
+
+    1. Its header: the leading comments, or all of it if it is a licence file.
+    2. Blocks: its leading docstring or paragraph, and every run of lines that consist mostly of the
+       templates' words, which finds a wrapped notice wherever it stands and whatever adjoins it.
+    3. Every single line.
+
+    A grant beats a mere reservation of rights, then the kind decides, and then the higher similarity.
+    Ties go to the first licence by name.
     """
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     # Rarity is measured among the templates, so a file's result does not depend on the other files.
@@ -129,21 +177,36 @@ def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: fl
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "unit")).alias("postings"))
     )
+    words = template_terms.where(~F.col("term").contains(" ")).select("term")
+    vocabulary = [row.term for row in words.collect()]
+    can_match = _can_match(template_terms, files, min_similarity)
     if (template_terms.agg(F.sum(F.size("postings"))).first()[0] or 0) <= MAX_BROADCAST_TERMS:
         template_terms = F.broadcast(template_terms)
 
-    comments = F.regexp_extract("text", r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+))++", 0)
+    def wording_or_break(line: Column) -> Column:
+        surplus = F.aggregate(
+            F.regexp_extract_all(line, F.lit(WORD), 0),
+            F.lit(0),
+            lambda total, word: total + F.when(word.isin(vocabulary), 1).otherwise(-1),
+        )
+        return F.when(surplus >= 0, line).otherwise("\n")
+
+    comments = F.regexp_extract("text", LEADING_COMMENTS, 0)
     header = F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")).otherwise(comments)
-    parts = F.array_prepend(F.split(F.lower("text"), "\n"), F.lower(header))
+    lines = F.split("text", "\n")
+    runs = F.split(F.array_join(F.transform(lines, wording_or_break), " "), r"\n\s*")
+    blocks = F.array_prepend(runs, F.regexp_extract("text", LEADING_BLOCK, 1))
     passages = (
-        files.select("path", F.posexplode(parts).alias("line", "text"))
-        .where(F.array_contains(F.array(*[F.col("text").contains(cue) for cue in CUES]), True))
-        .select("path", (F.col("line") > 0).alias("is_line"), F.xxhash64("text").alias("passage"), "text")
+        files.select("path", F.lower("text").alias("text"))
+        .select("path", F.posexplode(F.array(F.array(header), blocks, lines)).alias("kind", "texts"))
+        .select("path", "kind", F.explode("texts").alias("text"))
+        .where(can_match)
+        .select("path", "kind", F.xxhash64("text").alias("passage"), "text")
         .repartition("path")
         .distinct()
     )
-    passage = ["path", "is_line", "passage"]
-    rank = F.struct(F.col("license") == RESERVED, "is_line", -F.col("similarity"), "license", "similarity")
+    passage = ["path", "kind", "passage"]
+    rank = F.struct(F.col("license") == RESERVED, "kind", -F.col("similarity"), "license", "similarity")
     return (
         _term_frequencies(passages, *passage)
         .join(template_terms, "term", "left")
