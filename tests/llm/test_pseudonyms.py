@@ -15,10 +15,12 @@ VALID = {
     "GB82 WEST 1234 5698 7654 32": "iban",
     "123-45-6789": "ssn",
     "+1 (212) 555-0147": "phone",
+    "+1 (017) 555-0113": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
     "2024-02-29": "date",
     "31.12.1999": "date",
+    "25/12/2020": "date",
     "Sam.Doe7@example.com": "email",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "000-12-3456", "2023-02-29", "1.2.3.999", "1.2.3.4.5", "2.0"]
@@ -51,6 +53,14 @@ def test_equal_values_stay_linked_across_formats_and_different_ones_stay_apart()
     assert sorted(keyed.permute([value], [range(150)], "test")[0] for value in range(150)) == list(range(150))
 
 
+def test_slash_dates_in_both_orders_stay_linked_distinct_and_reversible():
+    keyed, reverse = Pseudonymizer(KEY), Pseudonymizer(KEY, reverse=True)
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(366)]
+    values = sorted({day.strftime(form) for day in days for form in ("%d/%m/%Y", "%m/%d/%Y")})
+    assert [reverse.date(keyed.date(value)) for value in values] == values
+    assert keyed.date("25/12/2020").split("/") == keyed.date("2020-12-25").split("-")[::-1]
+
+
 def test_odd_rows_keep_their_place_and_columns(spark):
     long_text = "word " * 200_000 + "7" * 50_000 + " "
     texts = [None, "", "plain", "on 2024-02-29", "on 2024-02-29", long_text + "2024-02-29"]

@@ -43,8 +43,8 @@ CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{form})" for kind,
 # Numbers that can be issued: North American telephone numbers, and US social security numbers.
 NORTH_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}")
 SOCIAL_SECURITY = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
-# The format of a date by its separator, and the days that are permuted among each other.
-DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%m/%d/%Y", ".": "%d.%m.%Y"}
+# The formats of a date, of which the first that fits counts, and the days that are permuted among each other.
+DATE_FORMATS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y"]
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The values of an IPv4 octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -139,12 +139,15 @@ class Pseudonymizer:
         return digits and _with_digits(value, digits)
 
     def phone(self, value: str) -> str | None:
-        """Keeps +1, or the first two digits of another country code."""
+        """Keeps +1, or the first two digits of another country code, and whether a +1 number can be issued."""
         digits = _digits(value)
         if value.startswith("+") and digits[0] != "1":
             return _with_digits(value, digits[:2] + self.permute_digits(digits[2:], f"phone {digits[:2]}"))
-        national = self.permute_digits(digits[-10:], "phone 1", NORTH_AMERICAN.fullmatch)
-        return national and _with_digits(value, digits[:-10] + national)
+        issuable = bool(NORTH_AMERICAN.fullmatch(digits[-10:]))
+        national = self.permute_digits(
+            digits[-10:], "phone 1", lambda number: bool(NORTH_AMERICAN.fullmatch(number)) == issuable
+        )
+        return _with_digits(value, digits[:-10] + national)
 
     def ip(self, value: str) -> str | None:
         """Keeps the number of digits of each octet."""
@@ -154,13 +157,22 @@ class Pseudonymizer:
         return ".".join(map(str, self.permute(octets, alphabets, "ip")))
 
     def date(self, value: str) -> str | None:
-        """A day has one pseudonym in all formats."""
-        form = DATE_FORMATS[re.search(r"\D", value)[0]]
-        try:
-            day = datetime.strptime(value, form).toordinal()
-        except ValueError:
-            return None
-        return date.fromordinal(self.permute([day], [DAYS], "date")[0]).strftime(form) if day in DAYS else None
+        """A day has one pseudonym in all formats.
+
+        Days after the 12th are permuted among themselves, so a day-first date cannot turn into a month-first one.
+        """
+        for form in DATE_FORMATS:
+            try:
+                original = day = datetime.strptime(value, form).date()
+            except ValueError:
+                continue
+            if day.toordinal() not in DAYS:
+                return None
+            while True:
+                day = date.fromordinal(self.permute([day.toordinal()], [DAYS], "date")[0])
+                if (day.day > 12) == (original.day > 12):
+                    return day.strftime(form)
+        return None
 
     def email(self, value: str) -> str:
         """Keeps the domain, and the places of capitals, digits and punctuation in the mailbox name."""
