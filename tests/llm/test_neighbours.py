@@ -31,12 +31,14 @@ def test_pairs_and_groups_far_larger_than_a_list_match_brute_force(spark, monkey
 
 def test_rare_pairs_are_found_although_the_first_audit_sample_holds_none(spark, monkeypatch):
     # Deep trees, a thin sample and several tiles, as on a far larger table.
-    monkeypatch.setattr(neighbours, "AUDIT_VECTORS", 5)
-    monkeypatch.setattr(neighbours, "AUDIT_SHARE", 0.005, raising=False)
+    monkeypatch.setattr(neighbours, "AUDIT_VECTORS", 2)
+    monkeypatch.setattr(neighbours, "AUDIT_SHARE", 0.002, raising=False)
     monkeypatch.setattr(neighbours, "AUDIT_TILE", 400, raising=False)
-    rng, n_pairs = np.random.default_rng(12), 12
+    rng, n_pairs = np.random.default_rng(12), 40
     vectors = rng.normal(size=(1000, 64))
-    vectors = np.vstack([vectors, vectors[:n_pairs] + 0.3 * rng.normal(size=(n_pairs, 64))]).astype(np.float32)
+    # A step at a right angle puts each partner just above the threshold, at a cosine of 0.935.
+    sideways = np.hstack([-vectors[:n_pairs, 32:], vectors[:n_pairs, :32]])
+    vectors = np.vstack([vectors, vectors[:n_pairs] + 0.38 * sideways]).astype(np.float32)
     unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     pairs = np.argwhere(np.triu(unit @ unit.T >= 0.93, 1)).tolist()
 
