@@ -27,10 +27,10 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about `CHUNK_BYTES` that cover a column. A text is never cut."""
+def text_chunks(texts: pa.Array, chunk_bytes: int | None = None) -> Iterator[slice]:
+    """Slices of about `chunk_bytes`, by default `CHUNK_BYTES`, that cover a column. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    bounds = run_bounds((np.cumsum(sizes) - sizes) // CHUNK_BYTES).tolist()
+    bounds = run_bounds((np.cumsum(sizes) - sizes) // (chunk_bytes or CHUNK_BYTES)).tolist()
     return map(slice, bounds, bounds[1:])
 
 
