@@ -1,9 +1,35 @@
 """The command line of the corpus jobs, for `python -m wearline.llm` and spark-submit."""
 
 from wearline.__main__ import main
-from wearline.llm import chat, decontamination, jaccard, licenses, mixture, neighbours, pseudonyms, substrings, toxicity
+from wearline.llm import (
+    alignment,
+    chat,
+    collisions,
+    decontamination,
+    jaccard,
+    licenses,
+    mixture,
+    neighbours,
+    pseudonyms,
+    spelling,
+    substrings,
+    toxicity,
+)
 
-JOB_MODULES = [substrings, jaccard, neighbours, decontamination, toxicity, pseudonyms, licenses, chat, mixture]
+JOB_MODULES = [
+    substrings,
+    jaccard,
+    neighbours,
+    collisions,
+    decontamination,
+    toxicity,
+    pseudonyms,
+    licenses,
+    spelling,
+    chat,
+    alignment,
+    mixture,
+]
 
 if __name__ == "__main__":
     main(modules=JOB_MODULES)
