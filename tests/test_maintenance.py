@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +11,35 @@ from tests.support import START, all_versions, assert_same_rows, write_tables
 from wearline.plans import maintenance
 
 
-def test_a_rerun_creates_no_order_twice(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize("probed_keys", [1000, 1], ids=["probed", "joined"])
+def test_a_rerun_creates_no_order_twice(spark, tmp_path, awkward_dir, monkeypatch, probed_keys):
+    monkeypatch.setattr("wearline.sources.storage.MAX_PROBED_KEYS", probed_keys)
     first = maintenance.create_work_orders(spark, awkward_dir, str(tmp_path)).collect()
     assert_same_rows(maintenance.create_work_orders(spark, awkward_dir, str(tmp_path)).collect(), first)
     assert [row.missing_values for row in all_versions(spark, f"{tmp_path}/rejected_calls").collect()] == [["priority"]]
 
 
+def test_a_small_batch_reads_only_the_orders_that_may_be_its_own(spark, tmp_path):
+    def take(call_ids):
+        order = {"called_at": START, "tool": "create_work_order", "engine_id": 1, "priority": "LOW", "description": ""}
+        data_dir = write_tables(tmp_path / "data", tool_calls=[{"call_id": call, **order} for call in call_ids])
+        maintenance.create_work_orders(spark, data_dir, str(tmp_path))
+
+    take(range(0, 20_000, 2))
+    take([7, 9])
+    # The first batch's values are deliberately wiped. Its footers and Bloom filters stay.
+    for path in tmp_path.glob("work_orders/version=1/*.parquet"):
+        content, group = bytearray(path.read_bytes()), pq.read_metadata(path).row_group(0)
+        size = sum(group.column(index).total_compressed_size for index in range(group.num_columns))
+        content[4 : 4 + size] = bytes(size)
+        path.write_bytes(content)
+        path.with_name(f".{path.name}.crc").unlink()
+
+    take(range(1, 200, 2))
+    added = spark.read.parquet(f"{tmp_path}/work_orders/version=3").select("id", "call_id").collect()
+    assert_same_rows(added, enumerate([call for call in range(1, 200, 2) if call not in (7, 9)], start=10_003))
+
+
 def test_ids_start_at_one_in_an_empty_table(spark, tmp_path):
     data_dir = write_tables(tmp_path, tool_calls=awkward_tables.build()["tool_calls"])
     orders = sorted(maintenance.create_work_orders(spark, data_dir).collect())

@@ -26,11 +26,13 @@ from wearline.plans.fleet import (
 )
 from wearline.schema import ALERT_THRESHOLD, CYCLE, DEFAULT_RUN_TIME, SENSORS, SERVICE_ENGINE, SETTINGS
 from wearline.sources.storage import (
+    bloom_filter_options,
     compact_versions,
     ensure_checkpoint_dir,
     finished_versions,
     new_scratch_dir,
     next_version,
+    not_yet_stored,
 )
 
 ORDER_DETAILS = ["engine_id", "priority", "description", "status", "created_at", "failure_mode_id"]
@@ -40,6 +42,8 @@ ORDERS_SCHEMA = (
     "id bigint, engine_id bigint, priority string, description string, status string, created_at string, "
     "failure_mode_id string, call_id bigint"
 )
+# Orders and rejected calls are stored so that a batch can tell its new calls without reading all earlier ones.
+BY_CALL = bloom_filter_options("call_id")
 STOCK_SCHEMA = "part_id string, part_name string, quantity int, min_stock int, load_id bigint, loaded_at timestamp_ntz"
 
 REQUIRED_IN_LOAD = ["part_id", "part_name", "quantity"]
@@ -69,13 +73,26 @@ def order_table(existing: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.schema(ORDERS_SCHEMA).parquet(*finished_versions(spark, table_dir))
 
 
-def open_orders(drafts: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Give drafts the status 'OPEN' and, in the given order, consecutive ids after the highest stored one."""
-    highest_id = stored.agg(F.max("id")).first()[0] or 0
+def open_orders(drafts: DataFrame, order: Sequence[str], table_dir: str) -> DataFrame:
+    """Give drafts the status 'OPEN' and, in the given order, consecutive ids after the highest stored one.
+
+    Ids rise from version to version, so only the newest one with any order is read.
+    """
+    spark = drafts.sparkSession
+    versions = map(spark.read.schema("id bigint").parquet, reversed(finished_versions(spark, table_dir)))
+    highest_ids = (version.agg(F.max("id")).first()[0] for version in versions)
+    highest_id = next((found for found in highest_ids if found is not None), 0)
     numbered = number_rows(drafts.withColumn("status", F.lit("OPEN")), ["status"], order)
     return numbered.withColumn("id", F.col("position") + highest_id)
 
 
+def append_by_call(rows: DataFrame, table_dir: str) -> None:
+    """Add a version to a table whose rows are looked up by their `call_id`."""
+    spark = rows.sparkSession
+    rows.write.options(**BY_CALL).parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
+    compact_versions(spark, table_dir, write_options=BY_CALL)
+
+
 def take_order_calls(tool_calls: DataFrame, existing: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Append an order for each valid create call that has none yet, numbered in the order of the calls.
 
@@ -88,24 +105,18 @@ def take_order_calls(tool_calls: DataFrame, existing: DataFrame, table_dir: str,
         .select("call_id", "called_at", *REQUIRED_ARGUMENTS, "failure_mode_id")
         .distinct()
     )
-    known = spark.read.schema("call_id bigint").parquet(*finished_versions(spark, quarantine_dir))
     rejected = calls.withColumn("missing_values", missing).where(F.size("missing_values") > 0)
-    rejected = rejected.join(known, "call_id", "left_anti")
-    rejected.write.parquet(f"{quarantine_dir}/version={next_version(spark, quarantine_dir)}")
-    compact_versions(spark, quarantine_dir)
+    if earlier := finished_versions(spark, quarantine_dir):
+        rejected = not_yet_stored(rejected, spark.read.schema("call_id bigint").parquet(*earlier), "call_id")
+    append_by_call(rejected, quarantine_dir)
 
     # ISO time with six fraction digits or none. `date_format` would go through the session's time zone.
     plain = F.replace(F.col("called_at").cast("string"), F.lit(" "), F.lit("T"))
     created_at = F.when(plain.contains("."), F.rpad(plain, F.instr(plain, ".") + 6, "0")).otherwise(plain)
     stored = order_table(existing, table_dir)
-    fresh = (
-        calls.dropna(subset=REQUIRED_ARGUMENTS)
-        .join(stored.where(F.col("call_id").isNotNull()), "call_id", "left_anti")
-        .withColumn("created_at", created_at)
-    )
-    orders = open_orders(fresh, ["call_id"], stored).select(*stored.columns)
-    orders.write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
-    compact_versions(spark, table_dir)
+    fresh = not_yet_stored(calls.dropna(subset=REQUIRED_ARGUMENTS), stored, "call_id")
+    orders = open_orders(fresh.withColumn("created_at", created_at), ["call_id"], table_dir)
+    append_by_call(orders.select(*stored.columns), table_dir)
 
 
 def create_work_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,9 +152,8 @@ def dispatch_work_orders(
         .join(stored.select("engine_id", "description").distinct(), ["engine_id", "description"], "left_anti")
         .withColumns({"created_at": F.lit(run_time.isoformat()), "call_id": F.lit(None).cast("bigint")})
     )
-    orders = open_orders(fresh, ["dataset", "engine_id"], stored).checkpoint()
-    orders.select(*stored.columns).write.parquet(f"{table_dir}/version={next_version(spark, table_dir)}")
-    compact_versions(spark, table_dir)
+    orders = open_orders(fresh, ["dataset", "engine_id"], table_dir).checkpoint()
+    append_by_call(orders.select(*stored.columns), table_dir)
     return orders.select("id", "dataset", *REQUIRED_ARGUMENTS, "failure_mode_id", "status", "created_at")
 
 

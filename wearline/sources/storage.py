@@ -5,7 +5,7 @@ A table that is merged into or appended to is a folder of plain Parquet folders
 `_SUCCESS`, and only marked versions are read, so a stop midway leaves the table as it was.
 Such a table has one writer at a time. Nothing here deletes anything.
 
-The versions of a table of readings are divided into buckets of engines, so that a change to a few
+The versions of the table of labels are divided into buckets of engines, so that a change to a few
 engines opens the files of their buckets only.
 """
 
@@ -14,7 +14,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -30,8 +30,8 @@ MAX_VERSIONS = 12
 VERSION_FOLDER = re.compile(r"/version=(\d+)(?:-(\d+))?$")
 # Part of the stored layout: tables that exist cannot be read by engine under another number.
 ENGINE_BUCKETS = 16
-# Up to so many unit numbers are pushed into a scan, which then skips row groups and pages within a bucket.
-MAX_PUSHED_UNITS = 1000
+# Up to so many keys are pushed into a scan, which tests them against the Bloom filter of each row group.
+MAX_PROBED_KEYS = 1000
 # What Spark writes into a folder name for an empty text.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -91,6 +91,26 @@ def move_folder(spark: SparkSession, staged_dir: str, target_dir: str) -> None:
         raise OSError(f"could not move {staged_dir} to {target_dir}")
 
 
+def publish_partitions(spark: SparkSession, staged_dir: str, table_dir: str, keep_others: bool) -> list[str]:
+    """Put the partition folders that this run has staged in the place of a table's, and return their paths.
+
+    As in a write of mode "overwrite", the table's other partitions go too, unless they are to be kept.
+    """
+    no_rows = spark.createDataFrame([], "key int, value int").write.mode("overwrite").partitionBy("key")
+    if not keep_others:
+        no_rows.parquet(table_dir)
+    published = []
+    for staged in list_paths(spark, f"{staged_dir}/*=*"):
+        published.append(f"{table_dir}/{staged.rpartition('/')[2]}")
+        if keep_others:
+            no_rows.parquet(published[-1])
+            for part in list_paths(spark, f"{staged}/part-*"):
+                move_folder(spark, part, f"{published[-1]}/{part.rpartition('/')[2]}")
+        else:
+            move_folder(spark, staged, published[-1])
+    return published
+
+
 def _version_range(folder: str) -> range:
     first, last = VERSION_FOLDER.search(folder).groups()
     return range(int(first), int(last or first) + 1)
@@ -130,20 +150,42 @@ def write_by_engine(readings: DataFrame, version_dir: str) -> None:
 
 
 def read_by_engine(spark: SparkSession, table_dir: str, schema: str, engines: DataFrame | None = None) -> DataFrame:
-    """The rows of a bucketed table's versions: all, or just those files and pages that can hold the `engines`."""
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    """The rows of a bucketed table's versions: all, or just those in the buckets of some `engines`."""
     versions = finished_versions(spark, table_dir)
-    if engines is None or not versions:
-        return reader.parquet(*versions)
-
-    touched = engines.select(engine_bucket().alias("bucket"), "unit_nr").dropna().distinct()
-    some = touched.take(MAX_PUSHED_UNITS + 1)
-    are_few = len(some) <= MAX_PUSHED_UNITS
-    buckets = {row.bucket for row in (some if are_few else touched.select("bucket").distinct().collect())}
-    # Files that lie directly in a version may hold any engine.
-    wanted = ",".join(["*.parquet", *(f"bucket={bucket}" for bucket in buckets)])
-    rows = reader.parquet(*[path for folder in versions for path in list_paths(spark, f"{folder}/{{{wanted}}}")])
-    return rows.where(F.col("unit_nr").isin([row.unit_nr for row in some])) if are_few else rows
+    reader = spark.read.schema(f"{schema}, bucket int")
+    rows = reader.option("basePath", table_dir).parquet(*versions) if versions else reader.parquet()
+    if engines is not None:
+        buckets = [bucket for (bucket,) in engines.select(engine_bucket()).distinct().collect()]
+        rows = rows.where(F.col("bucket").isin(buckets))
+    return rows.drop("version", "bucket")
+
+
+def bloom_filter_options(column: str) -> dict[str, str]:
+    """Options for a Parquet writer that give each row group a Bloom filter on a column, sized to its rows."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        # A row group is read if any one of a batch's keys seems to be in it, so errors must be very rare.
+        f"parquet.bloom.filter.fpp#{column}": "1e-7",
+        f"parquet.bloom.filter.candidates.number#{column}": "12",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(8 << 20),
+        "parquet.block.row.count.limit": "1000000",
+        # Parquet leaves the filter out where it has a dictionary.
+        f"parquet.enable.dictionary#{column}": "false",
+    }
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose whole-number `key` a Parquet table lacks.
+
+    The keys of a small batch are pushed into the scan. If the table has `bloom_filter_options` on the key,
+    only the row groups that may hold one of them are read. The join then confirms each match exactly.
+    """
+    keys = [int(value) for (value,) in rows.select(key).dropna().take(MAX_PROBED_KEYS + 1)]
+    if not keys:
+        return rows
+    is_asked = f"{key} IN ({', '.join(map(str, keys))})" if len(keys) <= MAX_PROBED_KEYS else f"{key} IS NOT NULL"
+    return rows.join(stored.where(is_asked).select(key), key, "left_anti")
 
 
 def compact_versions(
@@ -151,6 +193,7 @@ def compact_versions(
     table_dir: str,
     drop_superseded: Callable[[DataFrame], DataFrame] | None = None,
     bucketed_schema: str | None = None,
+    write_options: Mapping[str, str] | None = None,
 ) -> None:
     """Keep a table at a few folders by rewriting its newest versions as one.
 
@@ -173,7 +216,7 @@ def compact_versions(
     if bucketed_schema:
         write_by_engine(rows, merged_dir)
     else:
-        rows.write.mode("overwrite").parquet(merged_dir)
+        rows.write.mode("overwrite").options(**write_options or {}).parquet(merged_dir)
 
 
 def find_csv_sets(
