@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, checkpoint, history, reading, run_sql, write_tables
+from wearline.operators import kdtree
 from wearline.operators.histories import clean
 from wearline.operators.scoring import validate_models, with_features
 from wearline.plans import condition, regimes, sql, telemetry, windows
 from wearline.schema import MissingColumnsError, NoDataError
+from wearline.sources.storage import ensure_checkpoint_dir
 
 
 def distances(points, centers):
@@ -73,6 +75,29 @@ def test_few_distinct_settings_get_one_center_each_and_a_rare_regime_is_found(sp
     assert found == {"one": [30_000], "three": [10_000] * 3, "rare": [6000, 6000, 5999, 6000, 6000, 1]}
 
 
+def test_a_filtered_pass_equals_a_plain_one_and_opens_only_boundaries(spark, monkeypatch):
+    random, corners = np.random.default_rng(1), np.eye(3)
+    points = {
+        "blob": random.normal(size=(20_000, 3)) * [1, 1, 0],
+        "apart": corners[random.integers(3, size=3000)] + random.normal(0, 1e-4, (3000, 3)),
+    }
+    rows = [(name, point, 1 + index % 3) for name in points for index, point in enumerate(points[name].tolist())]
+    ensure_checkpoint_dir(spark)
+    tree = kdtree.build_tree(spark.createDataFrame(rows, "dataset string, point array<double>, readings bigint"), 2)
+
+    opened, sum_arrays = [], kdtree.sum_arrays
+    monkeypatch.setattr(kdtree, "sum_arrays", lambda rows, *rest: opened.append(rows) or sum_arrays(rows, *rest))
+    # The last start has two equal centers, of which the first must get all points.
+    passes = [("blob", [points["blob"][:3]]), ("apart", [corners]), ("apart", [corners, corners[[0, 0, 1]]])]
+    for name, starts in passes:
+        for centers, totals in zip(starts, tree.lloyd_pass({name: np.array(starts)})[name]):
+            squared, weights = distances(points[name], centers), 1 + np.arange(len(points[name])) % 3
+            terms = np.column_stack([np.ones(len(weights)), squared.min(axis=1), points[name]])
+            expected = [(weights * (squared.argmin(axis=1) == index)) @ terms for index in range(3)]
+            assert totals == pytest.approx(np.array(expected), rel=1e-8, abs=1e-12)
+    assert len(opened) == 2 and opened[0].count() < 20_000 / 4
+
+
 def test_a_large_constant_has_deviation_one(spark):
     channels = F.array(F.lit(1e15 / 7), F.lit(0.1), F.col("id"))
     readings = spark.range(0, 1001, numPartitions=7).select(F.lit("D").alias("dataset"), channels.alias("channels"))

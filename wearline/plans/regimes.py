@@ -1,8 +1,8 @@
 """Jobs on operating regimes and normalization statistics: fitting them, refining them and applying them.
 
-Regimes are found by k-means on the standardized settings. All datasets and all random starts advance
-together, so one Spark job over all points draws the next k-means++ center, or does a Lloyd iteration,
-for every one of them. Fitting them one by one with Spark ML would take about eighty times as many jobs.
+Regimes are found by k-means on the standardized settings, which are summed into the leaves of a kd-tree
+(see `wearline.operators.kdtree`). Every random start first settles on those sums, and is then finished
+by exact passes over the points. All datasets and starts advance together, so a pass is one Spark job.
 """
 
 import logging
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import exact_mean, exact_std, from_tensor, rows_by_value, to_tensor, usable_scale
 from wearline.operators.histories import clean
+from wearline.operators.kdtree import Leaves, build_tree, squared_distances
 from wearline.operators.scoring import MAX_MODELS, serving_models, with_features, with_regimes
-from wearline.operators.skew import sum_arrays
 from wearline.schema import READING, SEED, SENSORS, SETTINGS, require_columns
 from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
@@ -32,7 +32,6 @@ MAX_MOVE, MAX_GAIN = 0.02, 0.001
 MAX_ITERATIONS = 300
 # Centers move so many times the way to their points' mean. Below 2 the cost still falls, in fewer passes.
 OVERSHOOT = 1.5
-POINTS_PER_STEP = 512
 # Centers are rounded to so many decimals, so that the order in which a cluster adds numbers leaves no trace.
 DECIMALS = 10
 
@@ -83,39 +82,28 @@ def weighted_points(readings: DataFrame, scalings: DataFrame) -> DataFrame:
     )
 
 
-def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For centers of shape ... x 3, the distances to all points, of shape ... x points."""
-    return sum((centers[..., axis, None] - points[:, axis]) ** 2 for axis in range(len(SETTINGS)))
-
-
-def center_totals(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Per start and center, sums over the points nearest to it: weight, squared distance and coordinates."""
-    starts, regimes, _ = centers.shape
-    distances = squared_distances(points, centers)
-    cells = (distances.argmin(axis=1) + regimes * np.arange(starts)[:, None]).ravel()
-    terms = np.broadcast_arrays(1.0, distances.min(axis=1), *points.T)
-    sums = [np.bincount(cells, (term * weights).ravel(), starts * regimes) for term in terms]
-    return np.stack(sums, axis=-1).reshape(starts, regimes, -1)
-
-
 def moved_centers(centers: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Each center at the mean of its points; one without any stays where it is."""
     weights = totals[..., :1]
     return np.divide(totals[..., 2:], weights, out=centers.copy(), where=weights > 0)
 
 
-def lloyd_pass(points: DataFrame, centers: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """One Spark job over all `weighted_points`: the `center_totals` of every dataset's starts."""
-
-    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        coordinates, weights = to_tensor(batch["point"]), to_tensor(batch["readings"])
-        for dataset, rows in rows_by_value(batch["dataset"]):
-            if dataset in centers:
-                for step in np.array_split(rows, len(rows) // POINTS_PER_STEP + 1):
-                    yield dataset, center_totals(coordinates[step], weights[step], centers[dataset])
-
-    totals = sum_arrays(points, measure, sum(2 * starts.size for starts in centers.values()))
-    return {dataset: total.reshape(*centers[dataset].shape[:2], -1) for dataset, total in totals.items()}
+def first_centers(leaves: Leaves, regimes: int, starts: int, seed: int) -> np.ndarray:
+    """Per start, k-means++ centers among a dataset's leaves, one for each if those are fewer, settled on their sums."""
+    random, centers = np.random.default_rng(seed), np.empty((starts, 0, len(SETTINGS)))
+    for _ in range(min(regimes, len(leaves.ids))):
+        gaps = squared_distances(leaves.means, centers).min(axis=1) if centers.size else 1.0
+        drawn = (leaves.weights * gaps / random.exponential(size=(starts, len(leaves.ids)))).argmax(axis=1)
+        centers = np.hstack([centers, leaves.means[drawn, None]])
+
+    moving = np.arange(starts)
+    for _ in range(MAX_ITERATIONS):
+        before = centers[moving]
+        centers[moving] = moved_centers(before, leaves.totals(before)).round(DECIMALS)
+        moving = moving[(centers[moving] != before).any(axis=(1, 2))]
+        if not len(moving):
+            break
+    return centers
 
 
 def draw_centers(points: DataFrame, centers: Mapping[str, np.ndarray], random: np.random.Generator) -> dict:
@@ -175,12 +163,16 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
     )
     if scalings.num_rows > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} datasets; run the job on fewer of them at a time")
-    points = weighted_points(readings, spark.createDataFrame(scalings)).checkpoint()
-
-    datasets, random = scalings["dataset"].to_pylist(), np.random.default_rng(seed)
-    moving = dict.fromkeys(datasets, np.empty((starts, 0, len(SETTINGS))))
-    for _ in range(regimes):
-        for dataset, drawn in draw_centers(points, moving, random).items():
+    datasets = scalings["dataset"].to_pylist()
+    tree = build_tree(weighted_points(readings, spark.createDataFrame(scalings)), len(datasets))
+
+    points, random = tree.points, np.random.default_rng(seed)
+    moving = {dataset: first_centers(tree.leaves[dataset], regimes, starts, seed) for dataset in datasets}
+    # A dataset with fewer leaves than regimes draws its other centers from the points.
+    while short := {dataset: centers for dataset, centers in moving.items() if centers.shape[1] < regimes}:
+        if not (further := draw_centers(points, short, random)):
+            break
+        for dataset, drawn in further.items():
             moving[dataset] = np.hstack([moving[dataset], drawn.round(DECIMALS)[:, None]])
 
     converged = defaultdict(list)
@@ -189,7 +181,7 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
             break
         moving = {dataset: np.array([sorted(start.tolist()) for start in runs]) for dataset, runs in moving.items()}
         still_moving = defaultdict(list)
-        for dataset, totals in lloyd_pass(points, moving).items():
+        for dataset, totals in tree.lloyd_pass(moving).items():
             # A center without readings is drawn anew.
             spare = {}
             if not totals[..., 0].all():
@@ -219,9 +211,9 @@ def fit_regimes(readings: DataFrame, regimes: int = REGIMES, starts: int = START
     )
 
 
-def fit_statistics(readings: DataFrame, seed: int = SEED) -> DataFrame:
+def fit_statistics(readings: DataFrame, seed: int = SEED, n_regimes: int = REGIMES) -> DataFrame:
     """Fit setting statistics, regimes and the sensor statistics within them: one row per dataset, as in a model."""
-    regimes = fit_regimes(readings, seed=seed)
+    regimes = fit_regimes(readings, n_regimes, seed=seed)
     sensors = (
         sensor_moments(readings, regimes)
         .groupBy("dataset", "operating_regime")
@@ -278,11 +270,11 @@ def refine_operating_regimes(spark: SparkSession, data_dir: str, iterations: int
     readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
     models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
 
-    points = weighted_points(readings, models).drop("point_id").checkpoint()
     deployed = dict(models.select("dataset", "regime_centers").collect())
+    tree = build_tree(weighted_points(readings, models).drop("point_id"), len(deployed))
     centers, totals = {dataset: np.array([start]) for dataset, start in deployed.items()}, {}
     for _ in range(iterations):
-        totals = lloyd_pass(points, centers)
+        totals = tree.lloyd_pass(centers)
         centers = {dataset: moved_centers(centers[dataset], total) for dataset, total in totals.items()}
 
     refined = [
