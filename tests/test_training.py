@@ -50,7 +50,7 @@ def small_fleet(dataset, train_engines=6, test_engines=8):
     }
 
 
-def test_the_default_model_beats_the_mean_and_stops_within_its_patience(spark, tmp_path, sample_dir):
+def test_the_default_model_beats_the_mean_and_stops_when_its_patience_ends(spark, tmp_path, sample_dir):
     predictions = training.train_rul_model(spark, sample_dir, str(tmp_path))
     expected = windows_of(sample_dir).filter("split = 'test'").select("dataset, unit_nr, cycle, target").fetchall()
     assert_same_rows(predictions.drop("predicted_rul").collect(), expected)
@@ -60,9 +60,7 @@ def test_the_default_model_beats_the_mean_and_stops_within_its_patience(spark, t
     replayed = sorted(experiments.early_stopping_replay(spark, f"{tmp_path}/experiments", [25]).collect())
     for run, model in zip(replayed, models, strict=True):
         assert (run.best_epoch, run.best_val_mae) == (model.best_epoch, model.val_mae)
-        assert run.last_epoch == len(model.history) <= min(model.best_epoch + 25, 150)
-        if run.last_epoch < min(model.best_epoch + 25, 150):
-            assert model.history[-1]["train_loss"] <= 1.05 * min(epoch["train_loss"] for epoch in model.history)
+        assert run.last_epoch == len(model.history) == min(model.best_epoch + 25, 150)
     best_runs = experiments.best_run_per_dataset(spark, f"{tmp_path}/experiments").collect()
     assert sum(run.context_length == 56 and run.test_mae <= run.test_rmse for run in best_runs) == 4
 
@@ -100,7 +98,7 @@ def test_a_freshly_trained_model_flags_a_worn_engine_although_another_dataset_fa
     data_dir, step = write_tables(tmp_path / "data", **tables), training.Descent.step
 
     def diverge_on_second_dataset(fit, train, system):
-        return step(fit, train, system * np.nan if fit.model["dataset"] == "FD002" else system)
+        return step(fit, train, system * np.nan if fit.run.name == "FD002" else system)
 
     monkeypatch.setattr(training.Descent, "step", diverge_on_second_dataset)
     decisions = sorted(training.retrained_fleet_triage(spark, data_dir, str(tmp_path)).collect())

@@ -76,6 +76,16 @@ def rows_by_value(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
         yield value, np.flatnonzero(codes == code)
 
 
+def window_statistics(windows: np.ndarray) -> list[np.ndarray]:
+    """Per window and channel: the mean, the population deviation, the last value, and last minus first."""
+    # Measuring from the last reading makes the deviation of a constant channel exactly 0.
+    length, lasts = windows.shape[1], windows[:, -1]
+    offsets = windows - lasts[:, None]
+    mean_offsets = np.full(length, 1 / length) @ offsets
+    variances = np.einsum("wtc,wtc->wc", offsets, offsets) / length - mean_offsets**2
+    return [lasts + mean_offsets, np.sqrt(np.maximum(variances, 0)), lasts, lasts - windows[:, 0]]
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1 in double precision; a zero row stays zero."""
     vectors = vectors.astype(np.float64)

@@ -1,19 +1,19 @@
 """The remaining-life regression that training fits and scoring applies, as it runs inside a task.
 
-A window is summarized by each sensor's mean over its last eighth, its last third and all of it. Three
+A window is summarized by each channel's mean over its last eighth, its last third and all of it. Three
 tanh units turn the summaries into wear indicators, and those into remaining life. With some 200
 parameters, Spark can sum the whole Gauss-Newton system over all windows in a single pass.
 """
 
 import numpy as np
 
-from wearline.schema import RUL_CAP, SENSORS, SETTINGS
+from wearline.schema import CHANNELS, RUL_CAP
 
-ARCHITECTURE = "window_summary_tanh"
+ARCHITECTURE = "channel_summary_tanh"
 SPAN_DIVISORS = (8, 3, 1)
 # Normalized values are limited to this many deviations, so that one spike cannot dominate a window.
 INPUT_LIMIT = 5
-INPUTS, UNITS = len(SPAN_DIVISORS) * len(SENSORS) + 1, 3
+INPUTS, UNITS = len(SPAN_DIVISORS) * len(CHANNELS) + 1, 3
 # Outputs in (-1, 1) are stretched a little beyond 0..125, so that both ends can be reached.
 OUTPUT_CENTER, OUTPUT_SPAN = RUL_CAP / 2, 0.56 * RUL_CAP
 
@@ -23,7 +23,7 @@ def summarize_windows(windows: np.ndarray) -> np.ndarray:
     length = windows.shape[1]
     spans = np.ceil(length / np.array(SPAN_DIVISORS))[:, None]
     averaging = (np.arange(length, 0, -1) <= spans) / spans
-    means = (averaging @ windows.clip(-INPUT_LIMIT, INPUT_LIMIT))[:, :, len(SETTINGS) :]
+    means = averaging @ windows.clip(-INPUT_LIMIT, INPUT_LIMIT)
     return np.column_stack([means.reshape(len(windows), -1), np.ones(len(windows))]).astype(np.float32)
 
 
@@ -41,9 +41,9 @@ def _forward(parameters: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np
     return units, readouts, np.tanh(units @ readouts.T)
 
 
-def estimate(parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+def estimate(parameters: bytes | np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The estimates of remaining life for some input rows: ascending, and within 0..125."""
-    outputs = _forward(parameters, inputs.astype(np.float64))[2]
+    outputs = _forward(np.frombuffer(parameters, np.float32), inputs.astype(np.float64))[2]
     return np.sort((OUTPUT_CENTER + OUTPUT_SPAN * outputs).clip(0, RUL_CAP), axis=1)
 
 

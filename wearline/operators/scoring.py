@@ -1,7 +1,7 @@
 """Applying stored models to readings: validation, operating regimes, normalization and prediction.
 
 A model is one row: the statistics that its inputs are normalized by, and either the `weights` and
-`bias` of a linear model, as in the checkpoints table, or the `parameters` of a trained regression.
+`bias` of a linear model, as in the checkpoints table, or the `parameters` of a trained network or of trees.
 
 Sensors depend far more on the operating condition than on wear. So the settings are standardized
 and matched to the nearest regime center, and each sensor is standardized within that regime.
@@ -16,15 +16,20 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import from_tensor, is_finite_vector, rows_by_value, to_tensor, usable_scale
+from wearline.operators import boosting, regressor
 from wearline.operators.histories import WINDOWS_PER_CALL, map_windows
-from wearline.operators.regressor import ARCHITECTURE, estimate, summarize_windows
 from wearline.schema import CHANNELS, CYCLE, ENGINE, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
 
 # Most models, and so most datasets, that are fitted or served at a time, and most bytes that they may hold.
 MAX_MODELS = 4096
 MAX_MODEL_BYTES = 128 << 20
-# An engine as seen by one model; `file_path` names the model.
-MODEL_WINDOW = [*SERVICE_ENGINE, "file_path", "run_tag", "context_length"]
+# The columns that say by which model a window is seen; `file_path` names it.
+MODEL = ["file_path", "run_tag", "context_length"]
+# For each kind of trained model: how windows become its inputs, and how its parameters turn those into estimates.
+ARCHITECTURES = {
+    regressor.ARCHITECTURE: (regressor.summarize_windows, regressor.estimate),
+    boosting.ARCHITECTURE: (boosting.summarize_windows, boosting.estimate),
+}
 
 
 def validate_models(checkpoints: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def validate_models(checkpoints: DataFrame) -> DataFrame:
         "sensor_stds": is_matrix("sensor_stds", "n_regimes", len(SENSORS)),
     }
     if "parameters" in checkpoints.columns:
-        rules |= {"architecture": F.col("architecture") == ARCHITECTURE, "parameters": F.length("parameters") > 0}
+        rules |= {"architecture": F.col("architecture").isin(*ARCHITECTURES), "parameters": F.length("parameters") > 0}
     else:
         rules |= {"weights": is_matrix("weights", "context_length", len(CHANNELS)), "bias": F.abs("bias") < math.inf}
     require_columns(checkpoints.columns, ["file_path", "dataset", "run_tag", *rules], "checkpoints")
@@ -134,15 +139,16 @@ def with_features(readings: DataFrame, models: DataFrame) -> DataFrame:
     return with_regimes(readings, by_regime).withColumn("features", features).drop("shifts", "scales")
 
 
-def latest_window_rows(readings: DataFrame, models: DataFrame) -> DataFrame:
+def latest_window_rows(readings: DataFrame, models: DataFrame, key: Sequence[str] = SERVICE_ENGINE) -> DataFrame:
     """The normalized rows of each in-service engine's latest window, once per model of its dataset.
 
     `step` numbers them from 0 for the oldest. A short history repeats its first reading in front.
     Spark applies the limit on `recency` in every task before the shuffle, so no history is gathered.
+    A longer `key` tells several histories of one engine apart.
     """
-    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
+    newest_first = Window.partitionBy(*reversed(key)).orderBy(F.desc(CYCLE))
     latest = (
-        readings.select(*SERVICE_ENGINE, CYCLE, "channels")
+        readings.select(*key, CYCLE, "channels")
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= longest_context(models))
         .withColumn("is_oldest", F.lead(CYCLE).over(newest_first).isNull())
@@ -152,19 +158,19 @@ def latest_window_rows(readings: DataFrame, models: DataFrame) -> DataFrame:
     return (
         with_features(latest, models)
         .where(own_step >= 0)
-        .select(*MODEL_WINDOW, CYCLE, "operating_regime", "features", F.explode(steps).alias("step"))
+        .select(*key, *MODEL, CYCLE, "operating_regime", "features", F.explode(steps).alias("step"))
     )
 
 
-def latest_windows(readings: DataFrame, models: DataFrame) -> DataFrame:
-    """Assemble the `latest_window_rows` into one row per engine and model, with `cycles` and `window_values`."""
+def assemble_windows(window_rows: DataFrame, key: Sequence[str] = SERVICE_ENGINE) -> DataFrame:
+    """Assemble some `latest_window_rows` into one row per engine and model, with `cycles` and `window_values`."""
     cycles = F.col(f"steps.{CYCLE}")
     return (
-        latest_window_rows(readings, models)
-        .groupBy(*MODEL_WINDOW)
+        window_rows.groupBy(*key, *MODEL)
         .agg(F.sort_array(F.collect_list(F.struct("step", CYCLE, "operating_regime", "features"))).alias("steps"))
         .select(
-            *MODEL_WINDOW,
+            *key,
+            *MODEL,
             (F.size(cycles) - F.size(F.array_distinct(cycles))).alias("padded_rows"),
             F.array_max(cycles).alias("latest_cycle"),
             F.element_at("steps", -1)["operating_regime"].alias("operating_regime"),
@@ -180,19 +186,25 @@ def predict(model: Row, windows: np.ndarray) -> np.ndarray:
     A row has one value, or ascending quantiles if the model was trained for those.
     """
     if "parameters" in model:
-        return estimate(np.frombuffer(model.parameters, np.float32), summarize_windows(windows))
+        summarize, estimate = ARCHITECTURES[model.architecture]
+        return estimate(model.parameters, summarize(windows))
     return windows.reshape(len(windows), -1) @ np.reshape(model.weights, (-1, 1)) + model.bias
 
 
-def score_latest(readings: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each in-service engine's latest, padded window with every given model of its dataset.
+def score_latest(readings: DataFrame, models: DataFrame, key: Sequence[str] = SERVICE_ENGINE) -> DataFrame:
+    """Score each in-service engine's latest, padded window with every given model of its dataset."""
+    return score_window_rows(latest_window_rows(readings, models, key), models, key)
+
+
+def score_window_rows(window_rows: DataFrame, models: DataFrame, key: Sequence[str] = SERVICE_ENGINE) -> DataFrame:
+    """Score the windows that some `latest_window_rows` make up, each with its own model.
 
     Gives `latest_cycle`, `operating_regime` and `predicted_rul`, floored at 0. Trained models also
     give all their `estimates`, of which `predicted_rul` is the middle one.
     """
     if "parameters" in models.columns:
         by_path = {model.file_path: model for model in models.collect()}
-        windows = latest_windows(readings, models).drop("cycles")
+        windows = assemble_windows(window_rows, key).drop("cycles")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -209,10 +221,9 @@ def score_latest(readings: DataFrame, models: DataFrame) -> DataFrame:
         weights = models.select("file_path", "bias", F.posexplode("weights").alias("step", "weights"))
         products = F.zip_with("features", "weights", lambda value, weight: value * weight)
         scored = (
-            latest_window_rows(readings, models)
-            .join(F.broadcast(weights), ["file_path", "step"])
+            window_rows.join(F.broadcast(weights), ["file_path", "step"])
             .withColumn("term", F.aggregate(products, F.lit(0.0), lambda total, product: total + product))
-            .groupBy(*MODEL_WINDOW)
+            .groupBy(*key, *MODEL)
             .agg(
                 F.max(CYCLE).alias("latest_cycle"),
                 F.max_by("operating_regime", "step").alias("operating_regime"),

@@ -1,10 +1,13 @@
 """Jobs that train remaining-life models, one per dataset.
 
-Spark cuts the windows and deals them into shards of bounded size by a hash, so a long history is
-spread like any other. An epoch is one Spark job for all datasets: it sums the errors and the
-Gauss-Newton system of every shard, from which one damped step is solved (Levenberg-Marquardt). Every
-step uses all windows, so more data needs no more epochs. Only sums leave the executors. Shards depend
-on a dataset's own training windows alone, so neither the cluster's size nor other data changes a model.
+There are two kinds of model. For the `network`, Spark deals the windows into shards of bounded size by a
+hash, so a long history is spread like any other. An epoch is one Spark job for all datasets: it sums the
+errors and the Gauss-Newton system of every shard, from which one damped step is solved (Levenberg-Marquardt).
+Every step uses all windows, so more data needs no more epochs. For `trees`, Spark ML boosts each dataset in
+the JVM, and an epoch is one more tree. Either way the layout depends on a dataset's own training windows
+alone, so neither the cluster's size nor other data changes a model.
+
+A job that compares variants names each `<trial>/<dataset>`, and so trains them all like so many datasets.
 
 In its output folder a job records every epoch and every new best model under `progress`, publishes
 each dataset's model under `models` as its training ends, from where `model_dir` serves it, and
@@ -16,23 +19,35 @@ import itertools
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from urllib.parse import quote
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.functions.numeric import rows_by_value, smooth_l1, to_tensor
-from wearline.operators import regressor
+from wearline.operators import boosting, regressor
 from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
-from wearline.operators.scoring import longest_context, score_latest, score_windows, serving_models, with_features
+from wearline.operators.scoring import (
+    MAX_MODELS,
+    longest_context,
+    score_latest,
+    score_windows,
+    serving_models,
+    with_features,
+)
 from wearline.operators.skew import sum_arrays
 from wearline.plans.fleet import manual_matches, triage_fleet
-from wearline.plans.regimes import fit_statistics
+from wearline.plans.regimes import REGIMES, fit_statistics
 from wearline.plans.telemetry import PROCESSED_FILE, read_processed
 from wearline.schema import (
     ALERT_THRESHOLD,
@@ -43,37 +58,56 @@ from wearline.schema import (
     READING,
     RUL_CAP,
     SEED,
+    SENSORS,
     SERVICE_ENGINE,
+    SETTINGS,
 )
 from wearline.sources.storage import add_small_file, ensure_checkpoint_dir, find_csv_sets, list_paths, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
+# The kinds of model, by the name under which they are chosen.
+MODELS = {"network": regressor, "trees": boosting}
+# Sensors are standardized within their operating regime, or over the whole dataset, or all values are left raw.
+NORMALIZATIONS = ["regime", "global", "none"]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train. With `quantiles` the model learns those quantiles of the remaining life."""
+    """How to train. With `quantiles` the network learns those quantiles of the remaining life."""
 
     context_length: int = CONTEXT_LENGTH
     epochs: int = 150
     patience: int = 25
-    # The damping of the first step is the inverse of this rate.
+    # For the network: the damping of its first step is the inverse of this rate.
     lr: float = 0.01
     weight_decay: float = 0.3
     seed: int = SEED
     quantiles: tuple[float, ...] = ()
+    model: str = "network"
+    normalization: str = "regime"
+    # For trees: their depth, and the share of the remaining error that each takes on.
+    tree_depth: int = 2
+    shrinkage: float = 0.3
 
     def __post_init__(self):
         if min(self.context_length, self.epochs, self.patience) < 1 or self.lr <= 0:
             raise ValueError("context length, epochs and patience must be at least 1, and lr must be positive")
+        if self.model not in MODELS or self.normalization not in NORMALIZATIONS:
+            raise ValueError(f"the model must be one of {list(MODELS)}, and the normalization one of {NORMALIZATIONS}")
+        if self.model == "trees" and (self.quantiles or not 1 <= self.tree_depth <= 12 or not 0 < self.shrinkage <= 1):
+            raise ValueError("trees learn no quantiles, and need a depth from 1 to 12 and a shrinkage in (0, 1]")
 
 
 DEFAULT_SETTINGS = TrainingSettings()
 # The rate grows by this factor after a step that lowers the loss, and shrinks by that after one that does not.
 SPEED_UP, SLOW_DOWN = 2, 8
-# A fit has converged when a step changes its objective by no more than this share.
-CONVERGED = 1e-4
+MIN_RATE = 1e-30
+# So many datasets are boosted at a time, which fills the gaps between the short jobs of each.
+CONCURRENT_BOOSTERS = 8
 SHARD_WINDOWS = 4096
+# Starting a task costs about as much as measuring so many shards.
+MIN_SHARDS_PER_TASK = 4
 INTERVAL_QUANTILES = (0.1, 0.5, 0.9)
 CONTEXT_CHOICES = (36, 56)
 PARTITION_BYTES = 128 << 20
@@ -83,9 +117,11 @@ RUN_TAG_FORMAT = "%Y%m%d_%H%M%S"
 TRIALS_PER_RUN = 1000
 MODEL_PATH = "models/{dataset}/best_model_{dataset}_{run_tag}"
 STATISTICS = ["op_mean", "op_std", "regime_centers", "sensor_means", "sensor_stds"]
+# Deviations keep so many significant bits, and means as many bits of their deviation.
+STATISTICS_BITS = 22
 FINAL_METRICS = ["best_epoch", "best_val_mae", "test_windows", "test_loss", "test_mae", "test_rmse"]
 
-# A published model: what a checkpoint has, with the regression's parameters for weights, and how it was trained.
+# A published model: what a checkpoint has, with its own parameters for weights, and how it was trained.
 MODEL_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -100,9 +136,13 @@ MODEL_SCHEMA = pa.schema(
         "regime_centers": pa.list_(pa.list_(pa.float64())),
         "sensor_means": pa.list_(pa.list_(pa.float64())),
         "sensor_stds": pa.list_(pa.list_(pa.float64())),
+        "normalization": pa.string(),
+        "trial": pa.string(),
         "architecture": pa.string(),
         "quantiles": pa.list_(pa.float64()),
         "parameters": pa.binary(),
+        "input_means": pa.list_(pa.float64()),
+        "stages_path": pa.string(),
         "best_epoch": pa.int32(),
         "hyperparameters": pa.map_(pa.string(), pa.float64()),
         "history": pa.list_(pa.map_(pa.string(), pa.float64())),
@@ -143,7 +183,7 @@ def train_rul_model(
         telemetry = telemetry.where(F.col("dataset").isin(*datasets))
 
     labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
-    statistics = training_statistics(labelled, settings.seed)
+    statistics = training_statistics(labelled, settings)
     published = train_models(labelled, statistics, settings, datetime.now(UTC), output_dir)
     models = published_models(spark, published)
 
@@ -217,7 +257,7 @@ def retrain(
 
     labelled = read_processed(spark, f"{storage_dir}/processed", sets).withColumn("role", F.col("split")).checkpoint()
     untrained = labelled.where(F.col("dataset").isin(pending))
-    statistics = training_statistics(untrained, settings.seed)
+    statistics = training_statistics(untrained, settings)
     models = published_models(spark, published + train_models(untrained, statistics, settings, run_time, storage_dir))
 
     test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest_context(models) - 1)
@@ -263,10 +303,8 @@ def retrained_fleet_triage(
     manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
 
     scheduled_retrain(spark, data_dir, storage_dir, run_time, datasets, settings)
-    model_files = list_paths(spark, f"{storage_dir}/models/*/*/*.parquet")
-    models = serving_models(spark.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*model_files))
     find_manuals = functools.partial(manual_matches, manuals=manuals)
-    return triage_fleet(telemetry, models, find_manuals, threshold, storage_dir, datasets)
+    return triage_fleet(telemetry, newest_models(spark, storage_dir), find_manuals, threshold, storage_dir, datasets)
 
 
 def context_length_search(
@@ -288,7 +326,7 @@ def context_length_search(
 
     longest, run_time = max(lengths), datetime.now(UTC)
     labelled = readings_with_roles(telemetry, sidecar, replace(settings, context_length=longest)).checkpoint()
-    statistics = training_statistics(labelled, settings.seed)
+    statistics = training_statistics(labelled, settings)
     test_segments, _ = cut_segments(labelled.where(F.col("role") == "test"), lookback=longest - 1)
     trials = []
     for trial, length in enumerate(lengths):
@@ -322,7 +360,7 @@ def rul_interval_model(
 
     settings = replace(settings, quantiles=INTERVAL_QUANTILES)
     labelled = readings_with_roles(telemetry, sidecar, settings).checkpoint()
-    statistics = training_statistics(labelled, settings.seed)
+    statistics = training_statistics(labelled, settings)
     published = train_models(labelled, statistics, settings, datetime.now(UTC), f"{output_dir}/intervals")
     models = published_models(spark, published)
 
@@ -352,75 +390,206 @@ def readings_with_roles(telemetry: DataFrame, sidecar: DataFrame, settings: Trai
     return labelled.select(*READING, "channels", "rul", "rul_capped", "role")
 
 
-def training_statistics(labelled: DataFrame, seed: int) -> DataFrame:
-    """Regimes and statistics of the role 'train' alone.
+def as_trial(rows: DataFrame, trial: Column) -> DataFrame:
+    """Name each row's dataset `<trial>/<dataset>`. A trial's name has no slash."""
+    return rows.withColumn("dataset", F.concat_ws("/", trial, "dataset"))
+
+
+def from_trials(rows: DataFrame) -> DataFrame:
+    """Take the names of `as_trial` apart again, into `trial` and `dataset`."""
+    parts = F.split("dataset", "/", 2)
+    return rows.withColumns({"trial": parts[0], "dataset": parts[1]})
 
-    They stay doubles but keep only 24 significant bits, so that the order in which a cluster happened
+
+def training_statistics(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """The regimes and statistics of the settings' normalization, from the role 'train' alone.
+
+    They are rounded far below a millionth of a deviation, so that the order in which a cluster happened
     to add numbers leaves no trace in a model. A channel whose moments overflow gets the widest finite
     scale, which silences it.
     """
-    statistics = fit_statistics(labelled.where(F.col("role") == "train"), seed).toArrow()
-    rows = statistics.to_pylist()
-    for row, name in itertools.product(rows, STATISTICS):
-        finite = np.nan_to_num(row[name], nan=1e300, posinf=1e300, neginf=-1e300).clip(-1e300, 1e300)
-        mantissas, exponents = np.frexp(finite)
-        row[name] = np.ldexp(mantissas.astype(np.float32).astype(np.float64), exponents).tolist()
+    readings = labelled.where(F.col("role") == "train")
+    if settings.normalization == "none":
+        origin, sensors = [0.0] * len(SETTINGS), len(SENSORS)
+        identity = origin, [1.0] * len(SETTINGS), [origin], [[0.0] * sensors], [[1.0] * sensors]
+        columns = {"n_regimes": F.lit(1), **dict(zip(STATISTICS, map(F.lit, identity)))}
+        statistics = readings.select("dataset").distinct().withColumns(columns)
+    else:
+        statistics = fit_statistics(readings, settings.seed, REGIMES if settings.normalization == "regime" else 1)
+    statistics = statistics.withColumn("normalization", F.lit(settings.normalization)).limit(MAX_MODELS + 1).toArrow()
+    if statistics.num_rows > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} datasets; run the job on fewer of them at a time")
+
+    rows, scale_of = statistics.to_pylist(), {"op_mean": "op_std", "sensor_means": "sensor_stds"}
+    for row in rows:
+        finite = {name: np.nan_to_num(row[name], nan=1e300).clip(-1e300, 1e300) for name in STATISTICS}
+        for name, values in finite.items():
+            grain = np.ldexp(1.0, np.frexp(finite[scale_of.get(name, name)])[1] - STATISTICS_BITS)
+            row[name] = (np.rint(values / grain) * grain).tolist()
     return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(rows, statistics.schema))
 
 
-def deal_shards(
+def training_examples(
     labelled: DataFrame, statistics: DataFrame, settings: TrainingSettings, validate_from: int
-) -> tuple[list[str], DataFrame]:
-    """The datasets that have both training and validation windows, and one row per shard of those windows.
-
-    A shard's `examples` are a packed single-precision matrix with a row of inputs and target per window.
-    """
-    spark, length = labelled.sparkSession, settings.context_length
+) -> tuple[DataFrame, dict[str, dict[str, int]]]:
+    """The `role`, model `inputs` and target of each window; and their numbers, for the datasets with both roles."""
+    length, summarize = settings.context_length, MODELS[settings.model].summarize_windows
     readings = labelled.where(F.col("role").isin("train", "val")).join(F.broadcast(statistics), "dataset", "left_semi")
     first_end = F.when(F.col("role") == "val", max(length, validate_from)).otherwise(length)
     sizes = (
         readings.groupBy(*ENGINE, "role")
         .agg(F.greatest(F.count("*") - first_end + 1, F.lit(0)).alias("windows"))
-        .groupBy("dataset", "role")
-        .agg(F.ceil(F.sum("windows") / SHARD_WINDOWS).cast("int").alias("shards"))
-        .where(F.col("shards") > 0)
-        .withColumn("roles", F.count("*").over(Window.partitionBy("dataset")))
-        .where(F.col("roles") == 2)
-        .toArrow()
-        .sort_by([("role", "ascending"), ("dataset", "ascending")])
+        .groupBy("dataset")
+        .agg(*[F.sum(F.when(F.col("role") == role, F.col("windows"))) for role in ("train", "val")])
     )
-
-    # Consecutive shard ids fill the partitions evenly, which a hash of so few keys would not.
-    *offsets, total = itertools.accumulate(sizes["shards"].to_pylist(), initial=0)
-    layout = spark.createDataFrame(sizes.append_column("shards_before", pa.array(offsets, pa.int32())))
-    shard_bytes = SHARD_WINDOWS * 4 * (regressor.INPUTS + 1)
-    partitions = max(1, min(total, spark.sparkContext.defaultParallelism), total * shard_bytes // PARTITION_BYTES)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by([("unit_nr", "ascending"), ("end_cycle", "ascending")])
-        examples = np.column_stack([to_tensor(ordered["inputs"]), to_tensor(ordered["rul_capped"])]).astype(np.float32)
-        described = ordered.select(["dataset", "role", "shard"]).slice(0, 1)
-        return described.append_column("windows", [[len(examples)]]).append_column("examples", [[examples.tobytes()]])
+    windows = {name: {"train": train, "val": val} for name, train, val in sorted(sizes.collect()) if train and val}
 
     segments, _ = cut_segments(readings, lookback=length - 1)
     examples = map_windows(
         with_features(segments, statistics),
         "features",
         length,
-        lambda _dataset, windows: [regressor.summarize_windows(windows)],
+        lambda _dataset, some: [summarize(some)],
         "inputs array<float>",
         keep=["role", "rul_capped"],
         first_end=first_end,
     )
-    shards = (
-        examples.join(F.broadcast(layout), ["dataset", "role"])
-        .withColumn("shard", F.pmod(F.xxhash64(F.lit(settings.seed), "unit_nr", "end_cycle"), "shards").cast("int"))
-        .withColumn("shard_id", F.col("shards_before") + F.col("shard"))
+    return examples, windows
+
+
+class Run:
+    """The training of one dataset: its epochs so far, the best `model` among them, and where that will go."""
+
+    def __init__(self, name: str, model: dict, settings: TrainingSettings, storage_dir: str):
+        self.name, self.settings, self.storage_dir = name, settings, storage_dir
+        self.model, self.lowest_error = {**model, "best_epoch": 0, "history": []}, math.inf
+
+    @property
+    def epochs_left(self) -> int:
+        """How many more epochs there will be if none of them is a new best."""
+        last = min(self.model["best_epoch"] + self.settings.patience, self.settings.epochs)
+        return last - len(self.model["history"])
+
+    def record(self, metrics: dict[str, float], parameters: bytes) -> dict:
+        """Note an epoch, keep its parameters if they are the best on validation, and give its row of `progress`."""
+        self.model["history"].append(metrics)
+        epoch, error = len(self.model["history"]), metrics["val_loss" if self.settings.quantiles else "val_mae"]
+        logger.info("%s epoch %d: %s", self.name, epoch, metrics)
+        entry = {"dataset": self.name, "epoch": epoch, "metrics": metrics}
+        if error < self.lowest_error:
+            self.lowest_error = error
+            self.model |= {**metrics, "best_epoch": epoch, "parameters": parameters}
+            entry["best_model"] = {**self.model, "history": self.model["history"][:]}
+        return entry
+
+    def fail(self, error: Exception) -> dict:
+        """Name the dataset in the log, and give the row of `progress` that says why it ends without a model."""
+        epoch = len(self.model["history"])
+        logger.error("Training of %s failed in epoch %d: %s", self.name, epoch, error)
+        return {"dataset": self.name, "epoch": epoch, "failure": str(error)}
+
+    def publish(self, session: SparkSession) -> str:
+        """Store the best model, whole or not at all, and return its folder."""
+        folder = f"{self.storage_dir}/{self.model['file_path']}"
+        add_small_file(session, pa.Table.from_pylist([self.model], MODEL_SCHEMA), f"{folder}/model.parquet")
+        logger.info("Published %s", folder)
+        return folder
+
+
+def train_models(
+    labelled: DataFrame,
+    statistics: DataFrame,
+    settings: TrainingSettings,
+    run_time: datetime,
+    storage_dir: str,
+    validate_from: int = 0,
+    trials: bool = False,
+) -> list[str]:
+    """Train each dataset, publish its best epoch as soon as it ends, and return the published folders.
+
+    A dataset ends when validation has not improved for `patience` epochs, or after `epochs`. One that
+    fails is named in the log and in `progress`, and the others go on. Datasets without both training and
+    validation windows get no model. Validation can be limited to windows that end at reading
+    `validate_from` or later. With `trials`, datasets are named by `as_trial` and go to `trials/<trial>`.
+    """
+    run_tag = run_time.strftime(RUN_TAG_FORMAT)
+    logger.info("Run %s trains with %s", run_tag, settings)
+    examples, windows = training_examples(labelled, statistics, settings, validate_from)
+    numbers = {name: float(value) for name, value in asdict(settings).items() if isinstance(value, int | float)}
+
+    runs = []
+    for fitted in sorted(statistics.where(F.col("dataset").isin(list(windows))).collect()):
+        trial, dataset = fitted.dataset.split("/", 1) if trials else (None, fitted.dataset)
+        model = fitted.asDict() | {
+            "dataset": dataset,
+            "trial": trial,
+            "run_tag": run_tag,
+            "file_path": MODEL_PATH.format(dataset=quote(dataset, safe=""), run_tag=run_tag),
+            "context_length": settings.context_length,
+            "architecture": MODELS[settings.model].ARCHITECTURE,
+            "quantiles": settings.quantiles,
+            # The run log holds numbers only, so a choice is logged as a flag.
+            "hyperparameters": numbers | {f"model_{settings.model}": 1.0, f"normalization_{fitted.normalization}": 1.0},
+        }
+        runs.append(Run(fitted.dataset, model, settings, f"{storage_dir}/trials/{trial}" if trials else storage_dir))
+    fit = fit_trees if settings.model == "trees" else fit_networks
+    return fit(examples, windows, runs, f"{storage_dir}/progress/run_tag={run_tag}") if runs else []
+
+
+def fit_trees(examples: DataFrame, windows: dict[str, dict[str, int]], runs: list[Run], progress_dir: str) -> list[str]:
+    """Boost each dataset, several at a time. A stage is as long as the patience that is left, so no tree is spare."""
+    spark, examples = examples.sparkSession, examples.checkpoint()
+
+    def boost(run: Run) -> str | None:
+        def store(entries: list[dict]) -> None:
+            name = f"epoch-{entries[-1]['epoch']:05d}-{len(entries)}-{quote(run.name, safe='')}.parquet"
+            add_small_file(spark, pa.Table.from_pylist(entries, PROGRESS_SCHEMA), f"{progress_dir}/{name}")
+
+        settings, stages_path = run.settings, f"stages/{run.model['file_path'].rpartition('/')[2]}-{uuid4().hex}"
+        try:
+            own = examples.where(F.col("dataset") == run.name)
+            booster = boosting.Booster(own, windows[run.name], f"{run.storage_dir}/{stages_path}")
+            run.model |= {"input_means": booster.input_means(), "stages_path": stages_path}
+            while run.epochs_left:
+                stage = booster.grow(run.epochs_left, settings.tree_depth, settings.shrinkage, settings.seed)
+                numbered = enumerate(stage, start=len(run.model["history"]) + 1)
+                store([run.record(metrics, booster.parameters(trees)) for trees, metrics in numbered])
+        except (Py4JJavaError, PySparkException) as error:
+            store([run.fail(error)])
+            return None
+        return run.publish(spark)
+
+    with ThreadPoolExecutor(CONCURRENT_BOOSTERS) as pool:
+        boosted = [pool.submit(inheritable_thread_target(spark)(boost), run) for run in runs]
+    return [folder for outcome in boosted if (folder := outcome.result())]
+
+
+def deal_shards(examples: DataFrame, windows: dict[str, dict[str, int]], seed: int) -> DataFrame:
+    """One row per shard of the windows, whose `examples` are a packed matrix of inputs and targets."""
+    spark = examples.sparkSession
+    layout, total = [], 0
+    # Consecutive shard ids fill the partitions evenly, which a hash of so few keys would not.
+    for role, dataset in itertools.product(("train", "val"), windows):
+        shards = math.ceil(windows[dataset][role] / SHARD_WINDOWS)
+        layout.append({"dataset": dataset, "role": role, "shards": shards, "shards_before": total})
+        total += shards
+    shard_bytes = SHARD_WINDOWS * 4 * (regressor.INPUTS + 1)
+    busy = min(math.ceil(total / MIN_SHARDS_PER_TASK), spark.sparkContext.defaultParallelism)
+    partitions = max(busy, total * shard_bytes // PARTITION_BYTES)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        ordered = shard.sort_by([("unit_nr", "ascending"), ("end_cycle", "ascending")])
+        packed = np.column_stack([to_tensor(ordered["inputs"]), to_tensor(ordered["rul_capped"])]).astype(np.float32)
+        return ordered.select(["dataset", "role"]).slice(0, 1).append_column("examples", [[packed.tobytes()]])
+
+    shard = F.pmod(F.xxhash64(F.lit(seed), "unit_nr", "end_cycle"), "shards")
+    return (
+        examples.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(layout))), ["dataset", "role"])
+        .withColumn("shard_id", (F.col("shards_before") + shard).cast("int"))
         .repartitionById(partitions, "shard_id")
         .groupBy("shard_id")
-        .applyInArrow(pack, "dataset string, role string, shard int, windows bigint, examples binary")
+        .applyInArrow(pack, "dataset string, role string, examples binary")
     )
-    return sorted(set(sizes["dataset"].to_pylist())), shards
 
 
 def run_epoch(
@@ -433,11 +602,8 @@ def run_epoch(
     """
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        for shard in batch.to_pylist():
-            dataset, role = shard["dataset"], shard["role"]
-            if dataset not in parameters:
-                continue
-            examples = np.frombuffer(shard["examples"], np.float32).reshape(shard["windows"], -1)
+        for dataset, role, packed in zip(batch["dataset"].to_pylist(), batch["role"].to_pylist(), batch["examples"]):
+            examples = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, regressor.INPUTS + 1)
             inputs, targets = examples[:, :-1], examples[:, -1]
             estimates = regressor.estimate(parameters[dataset], inputs)
             yield f"{role}:{dataset}", regressor.error_totals(estimates, targets, quantiles)
@@ -448,115 +614,81 @@ def run_epoch(
 
 
 class Descent:
-    """The training of one dataset: the parameters to measure next, and the best `model` so far."""
+    """The search for the network of one run: the `parameters` to measure next, and the last ones accepted."""
 
-    def __init__(self, model: dict, settings: TrainingSettings):
-        self.model, self.settings = {**model, "best_epoch": 0, "history": []}, settings
-        self.parameters = regressor.initial_parameters(max(1, len(settings.quantiles)), settings.seed)
-        self.rate, self.lowest_objective, self.lowest_error = settings.lr / SPEED_UP, math.inf, math.inf
+    def __init__(self, run: Run):
+        self.run, self.rate, self.lowest_objective = run, run.settings.lr / SPEED_UP, math.inf
+        self.parameters = regressor.initial_parameters(max(1, len(run.settings.quantiles)), run.settings.seed)
         self.accepted = self.system = None
 
-    def record(self, epoch: int, train: np.ndarray, val: np.ndarray) -> dict[str, float]:
-        """Note the metrics of the measured parameters, and keep these if they are the best on validation."""
+    def record(self, train: np.ndarray, val: np.ndarray) -> dict:
+        """Note the error totals of the measured parameters as an epoch of the run."""
         metrics = {"learning_rate": self.rate}
         for role, totals in (("train", train), ("val", val)):
             loss, mae, mse = (totals[1:] / totals[0]).tolist()
             metrics |= {f"{role}_loss": loss, f"{role}_mae": mae, f"{role}_rmse": math.sqrt(mse)}
-        self.model["history"].append(metrics)
-        error = metrics["val_loss" if self.settings.quantiles else "val_mae"]
-        if error < self.lowest_error:
-            self.lowest_error = error
-            self.model |= {**metrics, "best_epoch": epoch, "parameters": self.parameters.tobytes()}
-        return metrics
+        return self.run.record(metrics, self.parameters.tobytes())
 
-    def step(self, train: np.ndarray, system: np.ndarray) -> bool:
-        """Step on from the measured parameters, or take a shorter step instead; False once they have converged."""
-        decay, weights = self.settings.weight_decay, self.parameters.astype(np.float64)
+    def step(self, train: np.ndarray, system: np.ndarray) -> None:
+        """Step on from the measured parameters, or take a shorter step instead."""
+        decay, weights = self.run.settings.weight_decay, self.parameters.astype(np.float64)
         objective = train[1] / train[0] + decay * weights @ weights / 2
         if not np.isfinite(system).all() or not math.isfinite(objective):
             raise ArithmeticError("the loss is not finite")
-        if abs(self.lowest_objective - objective) <= CONVERGED * objective:
-            return False
         if objective < self.lowest_objective:
             self.accepted, self.system = weights, system / train[0]
             self.lowest_objective, self.rate = objective, self.rate * SPEED_UP
         else:
-            self.rate /= SLOW_DOWN
+            self.rate = max(self.rate / SLOW_DOWN, MIN_RATE)
         gradient, triangle = np.split(self.system, [len(weights)])
         lower = np.zeros((len(weights), len(weights)))
         lower[np.tri(len(weights), dtype=bool)] = triangle
         damped = lower + np.tril(lower, -1).T + (1 / self.rate + decay) * np.eye(len(weights))
         change = np.linalg.solve(damped, gradient + decay * self.accepted)
         self.parameters = (self.accepted - change).astype(np.float32)
-        return True
 
 
-def train_models(
-    labelled: DataFrame,
-    statistics: DataFrame,
-    settings: TrainingSettings,
-    run_time: datetime,
-    storage_dir: str,
-    validate_from: int = 0,
+def fit_networks(
+    examples: DataFrame, windows: dict[str, dict[str, int]], runs: list[Run], progress_dir: str
 ) -> list[str]:
-    """Train each dataset, publish its best epoch as soon as it ends, and return the published folders.
-
-    A dataset ends when validation has not improved for `patience` epochs, after `epochs`, or when the
-    fit has converged and further epochs would only repeat the last. One that fails is named in the
-    log and in `progress`, and the others go on. Datasets without both training and validation windows
-    get no model. Validation can be limited to windows that end at reading `validate_from` or later.
-    """
-    spark, run_tag = labelled.sparkSession, run_time.strftime(RUN_TAG_FORMAT)
-    logger.info("Run %s trains with %s", run_tag, settings)
-    datasets, shards = deal_shards(labelled, statistics, settings, validate_from)
-    described = {
-        "run_tag": run_tag,
-        "context_length": settings.context_length,
-        "architecture": regressor.ARCHITECTURE,
-        "quantiles": settings.quantiles,
-        "hyperparameters": {name: float(value) for name, value in asdict(settings).items() if name != "quantiles"},
-    }
-    running, published = {}, []
-    for fitted in statistics.where(F.col("dataset").isin(datasets)).orderBy("dataset").collect():
-        file_path = MODEL_PATH.format(dataset=quote(fitted.dataset, safe=""), run_tag=run_tag)
-        running[fitted.dataset] = Descent({**fitted.asDict(), **described, "file_path": file_path}, settings)
-
-    # The cache only saves time: the shards of a lost executor are computed again.
-    shards.persist()
-    try:
-        for epoch in itertools.takewhile(lambda _: running, itertools.count()):
-            totals = run_epoch(shards, {name: fit.parameters for name, fit in running.items()}, settings.quantiles)
-            progress, finished = [], []
-            for dataset, fit in list(running.items()):
-                progress.append(entry := {"dataset": dataset, "epoch": epoch})
-                if epoch > 0:
-                    entry["metrics"] = fit.record(epoch, totals[f"train:{dataset}"], totals[f"val:{dataset}"])
-                    entry["best_model"] = fit.model if fit.model["best_epoch"] == epoch else None
-                    logger.info("%s epoch %d: %s", dataset, epoch, entry["metrics"])
-                try:
-                    moves = fit.step(totals[f"train:{dataset}"], totals[f"system:{dataset}"])
-                except (ArithmeticError, np.linalg.LinAlgError) as error:
-                    logger.error("Training of %s failed in epoch %d: %s", dataset, epoch, error)
-                    entry["failure"] = str(error)
-                    del running[dataset]
-                    continue
-                if not moves or epoch == settings.epochs or epoch - fit.model["best_epoch"] >= settings.patience:
-                    finished.append(running.pop(dataset).model)
-
-            progress_file = f"{storage_dir}/progress/run_tag={run_tag}/epoch-{epoch:05d}.parquet"
-            add_small_file(spark, pa.Table.from_pylist(progress, PROGRESS_SCHEMA), progress_file)
-            for model in finished:
-                published.append(f"{storage_dir}/{model['file_path']}")
-                add_small_file(spark, pa.Table.from_pylist([model], MODEL_SCHEMA), f"{published[-1]}/model.parquet")
-                logger.info("Published %s", published[-1])
-    finally:
-        shards.unpersist()
+    """Fit the networks of all datasets together, one Spark job per epoch."""
+    spark, settings = examples.sparkSession, runs[0].settings
+    running, published = {run.name: Descent(run) for run in runs}, []
+    shards = unfinished = deal_shards(examples, windows, settings.seed).checkpoint()
+    for epoch in itertools.takewhile(lambda _: running, itertools.count()):
+        totals = run_epoch(unfinished, {name: fit.parameters for name, fit in running.items()}, settings.quantiles)
+        progress, finished, measured = [], [], len(running)
+        for name, fit in list(running.items()):
+            # The first pass measures the random start, which is no epoch.
+            if epoch > 0:
+                progress.append(fit.record(totals[f"train:{name}"], totals[f"val:{name}"]))
+            try:
+                fit.step(totals[f"train:{name}"], totals[f"system:{name}"])
+            except (ArithmeticError, np.linalg.LinAlgError) as error:
+                progress.append(running.pop(name).run.fail(error))
+                continue
+            if not fit.run.epochs_left:
+                finished.append(running.pop(name).run)
+
+        entries = pa.Table.from_pylist(progress, PROGRESS_SCHEMA)
+        add_small_file(spark, entries, f"{progress_dir}/epoch-{epoch:05d}.parquet")
+        published += [run.publish(spark) for run in finished]
+        if len(running) < measured:
+            unfinished = shards.where(F.col("dataset").isin(list(running)))
     return published
 
 
+def newest_models(session: SparkSession, storage_dir: str) -> DataFrame:
+    """Each dataset's newest complete model in a storage folder, for serving. There may be none."""
+    model_files = list_paths(session, f"{storage_dir}/models/*/*/*.parquet")
+    return serving_models(session.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*model_files))
+
+
 def published_models(session: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Reload one run's models for serving, and make sure that validation has let every one of them through."""
-    models = serving_models(session.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*folders))
+    stored = session.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(*folders)
+    in_trial = F.concat_ws("/", "trial", "file_path")
+    models = serving_models(as_trial(stored, F.col("trial")).withColumn("file_path", in_trial))
     served = tuple(model.file_path for model in models.select("file_path").collect())
     if lost := [folder for folder in folders if not folder.endswith(served)]:
         raise RuntimeError(f"published models cannot be served: {', '.join(lost)}")
@@ -576,7 +708,7 @@ def measure_runs(models: DataFrame, test_predictions: DataFrame) -> DataFrame:
     return described.join(errors, "dataset", "left").fillna({"test_windows": 0}).checkpoint()
 
 
-def log_runs(runs: DataFrame, log_dir: str, trial: int = 0) -> None:
+def log_runs(runs: DataFrame, log_dir: str, trial: Column | int = 0) -> None:
     """Append the settings, epochs and final metrics of `measure_runs` to a run log, unless it has those runs."""
     spark = runs.sparkSession
     logger.info("Results\n%s", runs.select("dataset", *FINAL_METRICS).toPandas().to_string(index=False))
