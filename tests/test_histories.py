@@ -1,5 +1,7 @@
 """Segments give the same windows as whole histories, and stay bounded however long a history is."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -8,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import RIG_CYCLES
-from tests.support import START, reading, write_tables
-from wearline.operators.histories import cut_segments, histories_of, map_windows
+from tests.support import START, assert_matches_sql, reading, write_tables
+from wearline.operators.histories import cut_segments, histories_of, map_windows, strided_windows
+from wearline.plans import inference, sql, telemetry, windows
 from wearline.plans.fleet import latest_readings_requests
 
 GAPS = st.lists(st.sampled_from([1, 1, 1, 2, 1500, 4096, 10**12]), min_size=1, max_size=60)
@@ -32,12 +35,64 @@ def whole_windows(segments, length, stride=1):
 def test_windows_equal_slices_of_the_whole_history(spark, gaps, length, stride):
     histories = [np.cumsum(steps).tolist() for steps in gaps]
     segments, _ = cut_segments(readings_at(spark, histories), length - 1)
-    windows = whole_windows(segments, length, stride)
-    assert sorted((row.unit_nr, row.start_cycle, [values[0] for values in row.window_values]) for row in windows) == [
+    expected = [
         (unit, cycles[start], cycles[start : start + length])
         for unit, cycles in enumerate(histories)
         for start in range(0, len(cycles) - length + 1, stride)
     ]
+    from_panes = strided_windows(segments, "channels", length, stride).collect()
+    for found in (whole_windows(segments, length, stride), from_panes):
+        assert sorted((row.unit_nr, row.start_cycle, np.ravel(row.window_values).tolist()) for row in found) == expected
+
+
+@pytest.mark.parametrize(
+    ("length", "stride", "expected"),
+    [
+        (4, 2, [[1, 2, 4, 5], [4, 5, 4095, 4096], [4095, 4096, 4097, 4100]]),
+        (5, 3, [[1, 2, 4, 5, 4095], [5, 4095, 4096, 4097, 4100]]),
+        (2, 4, [[1, 2], [4095, 4096]]),
+        (10, 1, []),
+    ],
+    ids=["whole panes", "a part of the last pane", "gaps between windows", "too short"],
+)
+def test_sliding_windows_by_hand(spark, tmp_path, length, stride, expected):
+    rows = [reading("D", "train", 1, cycle, float(cycle)) for cycle in (1, 2, 4, 5, 4095, 4096, 4097, 4100, 4101)]
+    found = sorted(windows.sliding_windows(spark, write_tables(tmp_path, telemetry=rows * 2), length, stride).collect())
+    assert [row[3:] for row in found] == [
+        (cycles[-1], cycles[0], min(4101 - cycles[-1], 125), [[cycle] * 24 for cycle in cycles]) for cycles in expected
+    ]
+
+
+@pytest.fixture(scope="module")
+def histories_dir(spark, tmp_path_factory, awkward_dir):
+    """Stored histories, followed by a version whose writing was stopped."""
+    folder = tmp_path_factory.mktemp("it's stored")
+    telemetry.store_histories(spark, awkward_dir, str(folder))
+    (folder / "histories/version=000009/length=56/buckets=8").mkdir(parents=True)
+    return f"{folder}/histories"
+
+
+@pytest.mark.parametrize(
+    ("job", "absent"),
+    [
+        (telemetry.rul_labels, "Exchange|Sort"),
+        (windows.window_features, "Exchange|Sort"),
+        (windows.sliding_windows, "Exchange"),
+        (inference.evaluate_models, "Sort"),
+    ],
+)
+def test_stored_histories_give_the_same_rows_in_place(spark, awkward_dir, histories_dir, capsys, job, absent):
+    result = job(spark.newSession(), awkward_dir, histories_dir=histories_dir)
+    result.explain("formatted")
+    assert not re.search(rf"^\(\d+\) ({absent})\b", capsys.readouterr().out, re.MULTILINE)
+    assert_matches_sql(result, awkward_dir, sql.statement(job.__name__))
+
+
+def test_stored_histories_refuse_windows_that_are_too_long(spark, awkward_dir, histories_dir):
+    with pytest.raises(ValueError, match="56 readings, not 57"):
+        windows.window_features(spark, awkward_dir, 57, histories_dir)
+    with pytest.raises(FileNotFoundError):
+        telemetry.rul_labels(spark, awkward_dir, awkward_dir)
 
 
 def test_a_long_history_is_cut_into_bounded_segments(spark):

@@ -97,22 +97,36 @@ def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataF
     )
 
 
-def assign_roles(blocks: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED) -> DataFrame:
-    """Add each engine's `role` to its blocks: 'train', 'val' or 'test'. Other splits are dropped.
+def _draw_engines(blocks: DataFrame, engine: Sequence[str], seed: int) -> DataFrame:
+    """The blocks of train and test engines, with each engine's `position` in its fleet by a seeded hash.
 
-    Of a fleet's train engines exactly a fifth, rounded up, become 'val', but never all of them. They
-    are those with the lowest seeded hash, so the choice depends only on the set of engines and
-    gives each the same chance.
+    The order depends only on the set of engines, and gives each the same chance.
     """
     ensure_checkpoint_dir(blocks.sparkSession)
     blocks = blocks.where(F.col("split").isin("train", "test")).checkpoint()
     drawn = blocks.select(*engine).distinct().withColumn("draw", F.xxhash64(F.lit(seed), *engine))
     fleet = [name for name in engine if name != "unit_nr"]
     ranked = number_rows(drawn, fleet, ["draw", "unit_nr"], slice_by=F.shiftright("draw", 64 - DRAW_SLICE_BITS))
+    return blocks.join(ranked.drop("draw"), list(engine))
+
+
+def assign_roles(blocks: DataFrame, engine: Sequence[str] = ENGINE, seed: int = SEED) -> DataFrame:
+    """Add each engine's `role` to its blocks: 'train', 'val' or 'test'. Other splits are dropped.
 
+    Of a fleet's train engines exactly a fifth, rounded up, are drawn to be 'val', but never all of them.
+    """
     held_out = F.least(F.ceil(F.col("group_size") * VALIDATION_PERCENT / 100), F.col("group_size") - 1)
     role = F.when((F.col("split") == "train") & (F.col("position") <= held_out), "val").otherwise(F.col("split"))
-    return blocks.join(ranked.select(*engine, role.alias("role")), list(engine))
+    return _draw_engines(blocks, engine, seed).select(*blocks.columns, role.alias("role"))
+
+
+def assign_folds(blocks: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Deal each fleet's train engines into even folds, and add the `fold` to their blocks.
+
+    It is null for test engines, and where there are fewer engines than folds. Other splits are dropped.
+    """
+    fold = F.when((F.col("split") == "train") & (F.col("group_size") >= folds), (F.col("position") - 1) % folds)
+    return _draw_engines(blocks, ENGINE, seed).select(*blocks.columns, fold.cast("int").alias("fold"))
 
 
 def label_readings(
@@ -208,6 +222,39 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
     return segments, outline.select(*engine, "block", "first_cycle", "last_cycle", "readings")
 
 
+def strided_windows(segments: DataFrame, values: str, length: int, stride: int, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for the window at every `stride`-th reading, with `length` of its `values` as `window_values`.
+
+    A row also has the engine, `end_cycle`, `start_cycle` and the `keep` columns of the last reading. Readings
+    are first gathered into *panes*, one from each window's start to the next (Li et al. 2005). A window is
+    then a few successive panes, so none is built only to be dropped. The segments must look `length - 1` back.
+    """
+    if length < 1 or stride < 1:
+        raise ValueError("the length and the stride of windows must be at least 1")
+    earlier_panes, last_offset = divmod(length - 1, stride)
+    segment = [*reversed(ENGINE), "block"]
+    position = F.col("rows_skipped") + F.row_number().over(Window.partitionBy(*segment).orderBy(CYCLE)) - 1
+    offset = F.col("position") % stride
+    ending = F.when((offset == last_offset) & ~F.col("lead_in"), F.struct(F.col(CYCLE).alias("end_cycle"), *keep))
+    panes = (
+        segments.withColumn("position", position)
+        .where(offset < length)
+        .groupBy(*segment, (F.col("position") - offset).alias("pane_start"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(CYCLE, values)))[values].alias("pane"),
+            F.min(CYCLE).alias("first_cycle"),
+            F.first(ending, ignorenulls=True).alias("ending"),
+        )
+    )
+    in_order = Window.partitionBy(*segment).orderBy("pane_start")
+    joined = F.flatten(F.collect_list("pane").over(in_order.rowsBetween(-earlier_panes, 0)))
+    return (
+        panes.withColumns({"start_cycle": F.lag("first_cycle", earlier_panes).over(in_order), "joined": joined})
+        .where(F.col("ending").isNotNull() & F.col("start_cycle").isNotNull())
+        .select(*ENGINE, "ending.*", "start_cycle", F.slice("joined", 1, length).alias("window_values"))
+    )
+
+
 def map_windows(
     segments: DataFrame,
     values: str,

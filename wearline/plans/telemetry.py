@@ -3,15 +3,18 @@
 import functools
 import logging
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearline.operators.histories import (
     BLOCK_BITS,
     assign_roles,
     clean,
+    cut_segments,
     histories_of,
     history_blocks,
     incomplete_rows,
@@ -19,12 +22,14 @@ from wearline.operators.histories import (
     label_readings,
 )
 from wearline.operators.skew import number_rows
-from wearline.schema import CHANNELS, CYCLE, ENGINE, READING, SEED, SETTINGS
+from wearline.schema import CHANNELS, CONTEXT_LENGTH, CYCLE, ENGINE, READING, SEED, SETTINGS
+from wearline.sources.buckets import read_buckets, write_buckets
 from wearline.sources.storage import (
     checked_csv_headers,
     compact_versions,
     ensure_checkpoint_dir,
     find_csv_sets,
+    list_paths,
     new_scratch_dir,
     next_version,
     read_by_engine,
@@ -53,6 +58,14 @@ LABELS_SCHEMA = (
     "rul bigint, rul_capped bigint, revision int"
 )
 
+# Stored histories lie in buckets of segments, keyed and sorted just as the window operators want them.
+SEGMENT = [*reversed(ENGINE), "block"]
+HISTORIES_SCHEMA = (
+    "dataset string, split string, unit_nr bigint, time_in_cycles bigint, channels array<double>, rul bigint, "
+    "rul_capped bigint, readings bigint, block bigint, lead_in boolean, rows_skipped bigint"
+)
+READINGS_PER_BUCKET = 2_000_000
+
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each dataset and split before training, and log a few of its rows and conditions.
@@ -184,8 +197,41 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return readings
 
 
-def rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = CONTEXT_LENGTH
+) -> DataFrame:
+    """Clean, label, partition and sort the readings once, store them as `histories`, and return them as reloaded.
+
+    Jobs that are given that folder as `histories_dir` get labels, and windows of up to `length` readings,
+    straight from the scan, with no shuffle. Each run adds a version, which readers ignore until it is complete.
+    """
+    histories_dir = f"{output_dir or new_scratch_dir(spark)}/histories"
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+
+    segments = label_readings(*cut_segments(clean(telemetry), lookback=length - 1), sidecar)
+    buckets = max(math.ceil(telemetry.count() / READINGS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    version_dir = f"{histories_dir}/version={next_version(spark, histories_dir):06d}/length={length}"
+    write_buckets(segments.to(StructType.fromDDL(HISTORIES_SCHEMA)), version_dir, buckets, SEGMENT, [CYCLE])
+    stored = read_histories(spark, histories_dir).where(~F.col("lead_in"))
+    return stored.select(*READING, "channels", "rul", "rul_capped")
+
+
+def read_histories(spark: SparkSession, histories_dir: str, length: int = 1) -> DataFrame:
+    """The labelled segments of the newest stored histories, which must allow for windows of `length` readings."""
+    finished = list_paths(spark, f"{histories_dir}/version=*/length=*/buckets=*/_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"{histories_dir} holds no complete histories")
+    folder = finished[-1].removesuffix("/_SUCCESS")
+    if length > (longest := int(re.search(r"/length=(\d+)/[^/]+$", folder)[1])):
+        raise ValueError(f"the histories in {histories_dir} allow for windows of {longest} readings, not {length}")
+    return read_buckets(spark, folder, HISTORIES_SCHEMA, SEGMENT, [CYCLE])
+
+
+def rul_labels(spark: SparkSession, data_dir: str, histories_dir: str | None = None) -> DataFrame:
     """Label every reading with its remaining useful life, plain and capped."""
+    if histories_dir:
+        return read_histories(spark, histories_dir).where(~F.col("lead_in")).select(*READING, "rul", "rul_capped")
     ensure_checkpoint_dir(spark)
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")

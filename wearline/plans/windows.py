@@ -1,16 +1,28 @@
-"""Jobs that cut model inputs from engine histories. Windows count readings, so gaps in the cycles are ignored."""
+"""Jobs that cut model inputs from engine histories. Windows count readings, so gaps in the cycles are ignored.
+
+With a `histories_dir` from `store_histories`, the readings come from there and are not shuffled.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.histories import assign_roles, clean, cut_segments, history_blocks, label_readings, map_windows
-from wearline.operators.scoring import latest_windows, serving_models, with_features
+from wearline.functions.numeric import window_statistics
+from wearline.operators.histories import (
+    assign_roles,
+    clean,
+    cut_segments,
+    history_blocks,
+    label_readings,
+    map_windows,
+    strided_windows,
+)
+from wearline.operators.scoring import assemble_windows, latest_window_rows, serving_models, with_features
 from wearline.plans.regimes import fit_statistics
+from wearline.plans.telemetry import read_histories
 from wearline.schema import (
     CHANNELS,
     CONTEXT_LENGTH,
-    CYCLE,
     ENGINE,
     PATCH_LENGTH,
     PATCH_STRIDE,
@@ -22,54 +34,43 @@ from wearline.schema import (
 from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
 
 
-def sliding_windows(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, stride: int = 8) -> DataFrame:
+def sliding_windows(
+    spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, stride: int = 8, histories_dir: str | None = None
+) -> DataFrame:
     """Cut raw, strided windows with their targets, for users who bring their own sequence model.
 
     `window_values` holds `length` readings of 24 unchanged channels, oldest first.
     """
-    if length < 1 or stride < 1:
-        raise ValueError("the length and the stride of windows must be at least 1")
-    readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
-    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
-
-    segments, blocks = cut_segments(readings, lookback=length - 1)
-    in_segment = Window.partitionBy(*reversed(ENGINE), "block").orderBy(CYCLE)
-    past_first = F.col("rows_skipped") + F.row_number().over(in_segment) - length
-    return (
-        label_readings(segments, blocks, sidecar)
-        .select(
-            *ENGINE,
-            F.col(CYCLE).alias("end_cycle"),
-            F.lag(CYCLE, length - 1).over(in_segment).alias("start_cycle"),
-            F.col("rul_capped").alias("target"),
-            F.collect_list("channels").over(in_segment.rowsBetween(1 - length, 0)).alias("window_values"),
-            (~F.col("lead_in") & (past_first >= 0) & (past_first % stride == 0)).alias("ends_window"),
-        )
-        .where(F.col("ends_window"))
-        .drop("ends_window")
-    )
-
-
-def window_features(spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH) -> DataFrame:
+    if histories_dir:
+        segments = read_histories(spark, histories_dir, length)
+    else:
+        readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
+        sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
+        segments = label_readings(*cut_segments(readings, lookback=max(length - 1, 0)), sidecar)
+    windows = strided_windows(segments, "channels", length, stride, keep=["rul_capped"])
+    return windows.select(*ENGINE, "end_cycle", "start_cycle", F.col("rul_capped").alias("target"), "window_values")
+
+
+def window_features(
+    spark: SparkSession, data_dir: str, length: int = CONTEXT_LENGTH, histories_dir: str | None = None
+) -> DataFrame:
     """Compute rolling statistics of all normalized channels, as input for tabular models.
 
     Per full window and channel: mean, population deviation, last value, and last minus first.
     Spark's sliding frames would add up each of these 48 aggregates anew, row by row; arrays do it at once.
     """
-    readings = clean(spark.read.parquet(f"{data_dir}/telemetry.parquet"))
     models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
-
-    def statistics(_dataset: str, windows: np.ndarray) -> list[np.ndarray]:
-        # Measuring from the last reading makes the deviation of a constant channel exactly 0.
-        lasts = windows[:, -1]
-        offsets = windows - lasts[:, None]
-        mean_offsets = np.full(length, 1 / length) @ offsets
-        variances = np.einsum("wtc,wtc->wc", offsets, offsets) / length - mean_offsets**2
-        return [lasts + mean_offsets, np.sqrt(np.maximum(variances, 0)), lasts, lasts - windows[:, 0]]
-
-    segments, _ = cut_segments(readings, lookback=length - 1)
-    outputs = "means array<double>, stds array<double>, lasts array<double>, deltas array<double>"
-    return map_windows(with_features(segments, models), "features", length, statistics, outputs).drop("start_cycle")
+    if histories_dir:
+        segments = read_histories(spark, histories_dir, length)
+    else:
+        segments, _ = cut_segments(clean(spark.read.parquet(f"{data_dir}/telemetry.parquet")), lookback=length - 1)
+    return map_windows(
+        with_features(segments, models),
+        "features",
+        length,
+        lambda _dataset, windows: window_statistics(windows),
+        "means array<double>, stds array<double>, lasts array<double>, deltas array<double>",
+    ).drop("start_cycle")
 
 
 def latest_padded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def latest_padded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
-    windows = latest_windows(clean(telemetry.where(F.col("split") == "test")), models)
+    windows = assemble_windows(latest_window_rows(clean(telemetry.where(F.col("split") == "test")), models))
     return windows.select(*SERVICE_ENGINE, "padded_rows", "operating_regime", "cycles", "window_values")
 
 
