@@ -1,14 +1,16 @@
 """Jobs on the stored models: checking them, scoring every test window with them, and measuring them.
 
 `model_dir` names a folder that training has published to; without it the checkpoints table serves.
+With a `histories_dir` from `store_histories`, the readings come from there and are not shuffled.
 """
 
 import functools
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import asymmetric_penalty, smooth_l1
@@ -23,8 +25,9 @@ from wearline.operators.scoring import (
     serving_models,
     validate_models,
 )
+from wearline.plans.telemetry import read_histories
 from wearline.schema import RUL_CAP, SERVICE_ENGINE
-from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
+from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir, publish_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +53,20 @@ def current_checkpoints(spark: SparkSession, data_dir: str, model_dir: str | Non
     )
 
 
+def service_segments(
+    session: SparkSession, data_dir: str, histories_dir: str | None, length: int, datasets: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled segments of the test engines, for windows of some length; and each engine's number of `readings`."""
+    wanted = (F.col("split") == "test") & (F.col("dataset").isin(*datasets) if datasets else True)
+    if histories_dir:
+        segments = blocks = read_histories(session, histories_dir, length).where(wanted)
+    else:
+        telemetry = session.read.parquet(f"{data_dir}/telemetry.parquet")
+        segments, blocks = cut_segments(clean(telemetry.where(wanted)), lookback=length - 1)
+        segments = label_readings(segments, blocks, session.read.parquet(f"{data_dir}/rul_sidecar.parquet"))
+    return segments, blocks.select(*SERVICE_ENGINE, "readings").distinct()
+
+
 def batch_inference(
     spark: SparkSession,
     data_dir: str,
@@ -57,70 +74,62 @@ def batch_inference(
     checkpoints_path: str | None = None,
     model_dir: str | None = None,
     datasets: Sequence[str] | None = None,
+    histories_dir: str | None = None,
     *,
     run_model: Callable[[Row, np.ndarray], np.ndarray] = predict,
 ) -> DataFrame:
     """Score every window of every test engine and write `predictions` as CSV by dataset.
 
-    `checkpoints_path` names another table of checkpoints than the data folder's. The scored datasets
-    replace those of an earlier run, and nothing is written unless every window has its prediction.
+    `checkpoints_path` names another table of checkpoints than the data folder's. The predictions are
+    counted and measured as they are written to a staging folder. Only if every window has its prediction
+    do the scored datasets replace those of an earlier run. Returns what the files hold.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_scratch_dir(spark)
     checkpoints_path = checkpoints_path or f"{data_dir}/checkpoints.parquet"
-    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
-    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
-    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else checkpoints_path)
-    if datasets:
-        telemetry = telemetry.where(F.col("dataset").isin(*datasets))
-
-    models = serving_models(checkpoints)
-    readings = clean(telemetry.where(F.col("split") == "test"))
-    segments, blocks = cut_segments(readings, lookback=longest_context(models) - 1)
-    predictions = (
-        score_windows(label_readings(segments, blocks, sidecar), models, run_model=run_model)
-        .select(
-            "dataset",
-            F.col("unit_nr").alias("unit_number"),
-            "cycle",
-            "operating_regime",
-            "predicted_rul",
-            F.col("actual_rul").cast("double"),
-        )
-        .checkpoint()
+    models = serving_models(spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else checkpoints_path))
+
+    segments, engines = service_segments(spark, data_dir, histories_dir, longest_context(models), datasets)
+    predictions = score_windows(segments, models, run_model=run_model).select(
+        "dataset",
+        F.col("unit_nr").alias("unit_number"),
+        "cycle",
+        "operating_regime",
+        "predicted_rul",
+        F.col("actual_rul").cast("double"),
     )
 
     # The lengths of the histories alone say how many windows there must be.
-    expected = (
-        blocks.select(*SERVICE_ENGINE, "readings")
-        .distinct()
-        .join(F.broadcast(models.select("dataset", "context_length")), "dataset")
-        .agg(F.sum(F.greatest(F.col("readings") - F.col("context_length") + 1, F.lit(0))))
-        .first()[0]
-    )
-    error = F.col("predicted_rul") - F.col("actual_rul")
-    report = (
-        predictions.groupBy("dataset")
-        .agg(
-            F.count("*").alias("windows"),
-            F.count_distinct("unit_number").alias("engines"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
-        .toPandas()
-        .sort_values("dataset")
-    )
-    if report["windows"].sum() != (expected or 0):
-        raise RuntimeError(f"{report['windows'].sum()} predictions were made for {expected} windows")
-
-    (
-        predictions.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if datasets else "static")
-        .partitionBy("dataset")
-        .csv(f"{output_dir}/predictions", header=True)
+    expected = sorted(
+        engines.join(F.broadcast(models.select("dataset", "context_length")), "dataset")
+        .where(F.col("readings") >= F.col("context_length"))
+        .groupBy("dataset")
+        .agg(F.sum(F.col("readings") - F.col("context_length") + 1), F.count("*"))
+        .collect()
     )
-    logger.info("Predictions written\n%s", report.to_string(index=False, float_format="%.2f"))
-    return predictions
+
+    def measures(dataset: str) -> Column:
+        own = F.col("dataset") == dataset
+        error = F.when(own, F.col("predicted_rul") - F.col("actual_rul"))
+        return F.struct(F.count_if(own), F.round(F.avg(F.abs(error)), 2), F.round(F.sqrt(F.avg(error * error)), 2))
+
+    written, staging_dir = Observation(), f"{output_dir}/staging-{uuid.uuid4().hex}"
+    by_dataset = [measures(dataset).alias(f"dataset_{number}") for number, (dataset, *_) in enumerate(expected)]
+    observed = predictions.observe(written, F.count("*").alias("rows"), *by_dataset)
+    observed.write.partitionBy("dataset").csv(staging_dir, header=True)
+
+    counts = [written.get[f"dataset_{number}"] for number in range(len(expected))]
+    made, wanted = [rows for rows, *_ in counts], [windows for _, windows, _ in expected]
+    if made != wanted or written.get["rows"] != sum(wanted):
+        raise RuntimeError(f"{written.get['rows']} predictions {made} were made for {sum(wanted)} windows {wanted}")
+
+    published = publish_partitions(spark, staging_dir, f"{output_dir}/predictions", keep_others=bool(datasets))
+    for sizes, (_, *errors) in zip(expected, counts):
+        logger.info("Predictions written for %s: %d windows of %d engines, MAE %s, RMSE %s", *sizes, *errors)
+    if not published:
+        return spark.createDataFrame([], predictions.schema)
+    stored = spark.read.option("basePath", f"{output_dir}/predictions").csv(published, predictions.schema, header=True)
+    # Spark reads an empty partition value back as null.
+    return stored.fillna({"dataset": ""}).select(*predictions.columns)
 
 
 def sequence_model_inference(
@@ -155,10 +164,11 @@ def sequence_model_inference(
     return batch_inference(spark, data_dir, output_dir, datasets=list(networks), run_model=run_network)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, histories_dir: str | None = None
+) -> DataFrame:
     """Measure each dataset's current model on all labelled test windows; log the datasets that have none."""
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
-    sidecar = spark.read.parquet(f"{data_dir}/rul_sidecar.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
 
     models = serving_models(checkpoints)
@@ -167,11 +177,10 @@ def evaluate_models(spark: SparkSession, data_dir: str, model_dir: str | None =
     for (dataset,) in unserved.toLocalIterator():
         logger.warning("%s has no valid checkpoint and is skipped", dataset)
 
-    readings = clean(telemetry.where(F.col("split") == "test"))
-    segments, blocks = cut_segments(readings, lookback=longest_context(models) - 1)
+    segments, _ = service_segments(spark, data_dir, histories_dir, longest_context(models))
     error = F.col("predicted_rul") - F.col("actual_rul")
     errors = (
-        score_windows(label_readings(segments, blocks, sidecar), models)
+        score_windows(segments, models)
         .where(F.col("actual_rul").isNotNull())
         .groupBy("dataset")
         .agg(
