@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import exact_mean, exact_std
 from wearline.operators.histories import BLOCK_BITS, clean, histories_of, is_complete
-from wearline.operators.scoring import score_latest, serving_models
+from wearline.operators.scoring import longest_context, score_latest, serving_models
 from wearline.operators.skew import salted_join
+from wearline.operators.summaries import MAX_RECENT, MIN_RECENT, RECENT_DIVISOR, histories_as_of, history_changes
 from wearline.plans.manuals import build_text_index, search_index, search_postings
 from wearline.plans.search import search_by_words
 from wearline.schema import (
@@ -36,8 +37,6 @@ logger = logging.getLogger(__name__)
 # The alert thresholds that planners can choose between.
 THRESHOLD_CHOICES = tuple(range(10, 55, 5))
 
-# An engine's recent span is a quarter of its history, but between 5 and 20 readings.
-MIN_RECENT, MAX_RECENT, RECENT_DIVISOR = 5, 20, 4
 MIN_BASELINE_DEVIATION = 1e-6
 TREND_WEIGHT = 0.5
 TOP_SENSORS = 3
@@ -69,6 +68,8 @@ OTHER_CAUSE = ["Suspected multivariate engine-performance degradation", "multiva
 DEFAULT_DATASET = DATASETS[0]
 DEFAULT_CYCLES = 36
 SUGGESTED_ENGINES = 10
+# A call that is answered as of this time sees all telemetry.
+END_OF_TIME = "9999-12-31 23:59:59"
 # Spark applies a limit on a row number before the shuffle only up to this rank.
 WINDOW_GROUP_LIMIT = 1000
 
@@ -119,23 +120,26 @@ def fleet_risk_report(
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_scratch_dir(spark)
+    engines, key_figures = risk_overview(fleet_scoring(spark, data_dir, model_dir), threshold)
+    engines.orderBy(*SERVICE_ENGINE).write.mode("overwrite").partitionBy("dataset").parquet(f"{output_dir}/fleet")
+    key_figures.write.mode("overwrite").parquet(f"{output_dir}/key_figures")
+    # There is one row of key figures per serving model, and those have been counted.
+    return engines.join(F.broadcast(key_figures), "dataset")
+
+
+def risk_overview(scores: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The scored engines with their risk band and gauge, and the key figures of each dataset."""
     rul = F.col("predicted_rul")
     engines = (
-        fleet_scoring(spark, data_dir, model_dir)
-        .drop("context_length")
+        scores.select(*SERVICE_ENGINE, "latest_cycle", "operating_regime", "predicted_rul")
         .withColumns({"risk_band": risk_band(rul, threshold), "gauge_percent": gauge_percent(rul)})
         .checkpoint()
     )
-    engines.orderBy(*SERVICE_ENGINE).write.mode("overwrite").partitionBy("dataset").parquet(f"{output_dir}/fleet")
-
-    key_figures = engines.groupBy("dataset").agg(
+    return engines, engines.groupBy("dataset").agg(
         F.count("*").alias("fleet_engines"),
         F.count_if(rul < threshold).alias("fleet_high_risk"),
         F.avg(rul).alias("fleet_mean_rul"),
     )
-    key_figures.write.mode("overwrite").parquet(f"{output_dir}/key_figures")
-    # There is one row of key figures per serving model, and those have been counted.
-    return engines.join(F.broadcast(key_figures), "dataset")
 
 
 def fleet_kpis_by_threshold(
@@ -210,41 +214,50 @@ def shift_scores(readings: DataFrame) -> DataFrame:
             F.max(F.when(cycle == F.col("recent_to"), value)).alias("recent_last"),
         )
     )
-
-    scale = F.when(F.col("baseline_std") < MIN_BASELINE_DEVIATION, 1.0).otherwise(F.col("baseline_std"))
-    return (
-        moments.select(
-            *SERVICE_ENGINE,
-            "sensor_no",
-            "recent_rows",
-            "baseline_rows",
-            (F.abs(F.col("recent_mean") - F.col("baseline_mean")) / scale).alias("shift_score"),
-            (F.abs(F.col("recent_last") - F.col("recent_first")) / scale).alias("trend_score"),
-        )
-        .withColumn("score", F.col("shift_score") + TREND_WEIGHT * F.col("trend_score"))
-        .withColumn("sensor_rank", F.row_number().over(history.orderBy(F.round("score", 6).desc(), "sensor_no")))
-    )
+    shift, trend, score = shift_measures(F.col)
+    return moments.select(
+        *SERVICE_ENGINE,
+        "sensor_no",
+        "recent_rows",
+        "baseline_rows",
+        shift.alias("shift_score"),
+        trend.alias("trend_score"),
+        score.alias("score"),
+    ).withColumn("sensor_rank", F.row_number().over(history.orderBy(F.round("score", 6).desc(), "sensor_no")))
+
+
+def shift_measures(statistic: Callable[[str], Column]) -> tuple[Column, Column, Column]:
+    """A sensor's shift, trend and score, from a way to look up the statistics of its two spans."""
+    scale = F.when(statistic("baseline_std") < MIN_BASELINE_DEVIATION, 1.0).otherwise(statistic("baseline_std"))
+    shift = F.abs(statistic("recent_mean") - statistic("baseline_mean")) / scale
+    trend = F.abs(statistic("recent_last") - statistic("recent_first")) / scale
+    return shift, trend, shift + TREND_WEIGHT * trend
+
+
+def findings(top: Column) -> dict[str, Column]:
+    """What the `sensor_no` and `score` of the most shifted sensors point to, and how to ask the manuals about it."""
+    names = F.transform(top, lambda sensor: F.format_string("sensor_%d", sensor["sensor_no"]))
+    wording = "sensor_%d (anomaly score %.2f)"
+    evidence = F.transform(top, lambda sensor: F.format_string(wording, sensor["sensor_no"], F.round(sensor.score, 6)))
+    matching = [F.when(F.arrays_overlap(top["sensor_no"], F.lit(sensors)), F.lit(texts)) for sensors, *texts in CAUSES]
+    cause = F.coalesce(*matching, F.when(top.isNotNull(), F.lit(OTHER_CAUSE)))
+    query = F.lit("turbofan maintenance manual "), cause[1], F.lit(" evidence "), F.array_join(names, ", ")
+    return {
+        "top_sensors": names,
+        "hypothesis": cause[0],
+        "evidence": F.array_join(evidence, ", "),
+        "query_text": F.concat(*query),
+    }
 
 
 def root_causes(scores: DataFrame) -> DataFrame:
     """Per engine of `shift_scores`: `top_sensors`, `hypothesis`, `evidence` and a `query_text` for the manuals."""
-    name = F.format_string("sensor_%d", "sensor_no").alias("name")
-    finding = F.format_string("sensor_%d (anomaly score %.2f)", "sensor_no", F.round("score", 6)).alias("finding")
-    top = (
+    return (
         scores.where(F.col("sensor_rank") <= TOP_SENSORS)
         .groupBy(*SERVICE_ENGINE)
-        .agg(F.sort_array(F.collect_list(F.struct("sensor_rank", "sensor_no", name, finding))).alias("top"))
-    )
-
-    matching = [F.when(F.arrays_overlap("top.sensor_no", F.lit(sensors)), F.lit(texts)) for sensors, *texts in CAUSES]
-    cause = F.coalesce(*matching, F.lit(OTHER_CAUSE))
-    query_text = F.format_string("turbofan maintenance manual %s evidence %s", cause[1], F.array_join("top.name", ", "))
-    return top.select(
-        *SERVICE_ENGINE,
-        F.col("top.name").alias("top_sensors"),
-        cause[0].alias("hypothesis"),
-        F.array_join("top.finding", ", ").alias("evidence"),
-        query_text.alias("query_text"),
+        .agg(F.sort_array(F.collect_list(F.struct("sensor_rank", "sensor_no", "score"))).alias("top"))
+        .withColumns(findings(F.col("top")))
+        .drop("top")
     )
 
 
@@ -283,18 +296,35 @@ def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFra
     return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
 
 
-def manual_matches(assessed: DataFrame, manuals: DataFrame | str) -> DataFrame:
+def assess_summaries(histories: DataFrame, scores: DataFrame, key: list[str], threshold: Column | float) -> DataFrame:
+    """Like `assess`, for the scores of histories whose opened summaries hold all that a diagnosis needs."""
+
+    def ranked(span: Column, index: Column) -> Column:
+        score = shift_measures(span.getField)[2]
+        return F.struct((-F.round(score, 6)).alias("order"), (index + 1).alias("sensor_no"), score.alias("score"))
+
+    rul, top = F.col("predicted_rul"), F.slice(F.sort_array(F.transform("spans", ranked)), 1, TOP_SENSORS)
+    return (
+        scores.join(histories.select(*key, top.alias("top")), key)
+        .withColumn("anomaly", rul < threshold)
+        .withColumn("top", F.when(F.col("anomaly"), F.col("top")))
+        .withColumns({**findings(F.col("top")), "priority": F.when(F.col("anomaly"), order_priority(rul))})
+        .drop("top")
+    )
+
+
+def manual_matches(assessed: DataFrame, manuals: DataFrame | str, key: list[str] = SERVICE_ENGINE) -> DataFrame:
     """The manuals whose wording best fits each flagged engine's hypothesis and sensors.
 
     `manuals` is their table, or the folder of a word index that was built from it.
     """
     flagged = assessed.where(F.col("anomaly"))
-    searches = flagged.select(*SERVICE_ENGINE, "query_text", F.lit(MANUALS_PER_ENGINE).alias("top_k"))
+    searches = flagged.select(*key, "query_text", F.lit(MANUALS_PER_ENGINE).alias("top_k"))
     if isinstance(manuals, str):
-        matches = search_postings(searches, manuals, SERVICE_ENGINE)
+        matches = search_postings(searches, manuals, key)
     else:
-        matches = search_by_words(searches, manuals, SERVICE_ENGINE, manuals.select("entry_no", "id", "title"))
-    return matches.select(*SERVICE_ENGINE, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
+        matches = search_by_words(searches, manuals, key, manuals.select("entry_no", "id", "title"))
+    return matches.select(*key, "match_rank", "query_text", "entry_no", "id", "title", "relevance_score")
 
 
 def encoder_matches(assessed: DataFrame, index_dir: str, output_dir: str) -> DataFrame:
@@ -316,32 +346,40 @@ def encoder_matches(assessed: DataFrame, index_dir: str, output_dir: str) -> Dat
     return matches
 
 
-def draft_orders(assessed: DataFrame) -> DataFrame:
-    """A work order for each flagged engine, with its priority and evidence. Drafts have id 0."""
+def order_texts() -> list[Column]:
+    """The `failure_mode_id` and `description` of the order for an assessed engine; null unless it is flagged."""
     condition = F.format_string("%s. Evidence: %s.", "hypothesis", "evidence")
     wording = "PROPOSED WORK ORDER — %s engine %d. Predicted RUL: %.1f cycles. Suspected condition: %s."
+    description = F.format_string(wording, "dataset", "unit_nr", "predicted_rul", condition)
+    flagged = F.col("anomaly")
+    return [F.when(flagged, condition).alias("failure_mode_id"), F.when(flagged, description).alias("description")]
+
+
+def draft_orders(assessed: DataFrame) -> DataFrame:
+    """A work order for each flagged engine, with its priority and evidence. Drafts have id 0."""
     return assessed.where(F.col("anomaly")).select(
         "dataset",
         F.col("unit_nr").alias("engine_id"),
         F.lit(0).cast("bigint").alias("work_order_id"),
         F.lit("PROPOSED").alias("status"),
         "priority",
-        condition.alias("failure_mode_id"),
-        F.format_string(wording, "dataset", "unit_nr", "predicted_rul", condition).alias("description"),
+        *order_texts(),
     )
 
 
-def decide(assessed: DataFrame, matches: DataFrame, threshold: float) -> DataFrame:
+def decide(
+    assessed: DataFrame, matches: DataFrame, threshold: Column | float, key: list[str] = SERVICE_ENGINE
+) -> DataFrame:
     """Add each assessed engine's `decision` in words and, if it is flagged, its matches as `manuals`."""
     match = F.struct("match_rank", "id", "title", "relevance_score")
-    matches = matches.groupBy(*SERVICE_ENGINE).agg(F.sort_array(F.collect_list(match)).alias("manuals"))
+    matches = matches.groupBy(*key).agg(F.sort_array(F.collect_list(match)).alias("manuals"))
 
     action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
     flagged = F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul")
     reason = threshold_reason(F.col("predicted_rul"), threshold)
     healthy = F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason)
     return (
-        assessed.join(matches, SERVICE_ENGINE, "left")
+        assessed.join(matches, key, "left")
         .withColumn("manuals", F.when(F.col("anomaly"), F.coalesce("manuals", F.array())))
         .withColumn("decision", F.when(F.col("anomaly"), flagged).otherwise(healthy))
     )
@@ -468,6 +506,32 @@ def triage_fleet(
 # Requests about single engines. A bad request gets a status and fails alone.
 
 
+def triage_calls(tool_calls: DataFrame) -> DataFrame:
+    """Each triage call once, with the engine and the `threshold` that it means. A retried call is an identical row."""
+    threshold = F.when(F.abs("rul_threshold") < math.inf, F.col("rul_threshold")).otherwise(ALERT_THRESHOLD)
+    return (
+        tool_calls.where(F.col("tool") == "triage")
+        .select(
+            "call_id",
+            "called_at",
+            F.upper(F.coalesce("dataset", F.lit(DEFAULT_DATASET))).alias("dataset"),
+            F.col("engine_id").alias("unit_nr"),
+            threshold.alias("threshold"),
+        )
+        .distinct()
+    )
+
+
+def triage_status(models: DataFrame) -> Column:
+    """'ok' for a call that has got a `predicted_rul`, else the first reason why it has none."""
+    return (
+        F.when(~F.col("dataset").isin(DATASETS), "unsupported_dataset")
+        .when(~F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()]), "no_model")
+        .when(F.isnull("predicted_rul"), "engine_not_found")
+        .otherwise("ok")
+    )
+
+
 def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer the triage calls, each with its own engine, dataset and threshold.
 
@@ -478,18 +542,7 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
 
-    asked_threshold = F.when(F.abs("rul_threshold") < math.inf, F.col("rul_threshold")).otherwise(ALERT_THRESHOLD)
-    calls = (
-        tool_calls.where(F.col("tool") == "triage")
-        .select(
-            "call_id",
-            F.upper(F.coalesce("dataset", F.lit(DEFAULT_DATASET))).alias("dataset"),
-            F.col("engine_id").alias("unit_nr"),
-            asked_threshold.alias("threshold"),
-        )
-        .distinct()
-    )
-
+    calls = triage_calls(tool_calls).drop("called_at")
     models = serving_models(checkpoints)
     supported = F.col("dataset").isin(DATASETS)
     in_service = telemetry.where((F.col("split") == "test") & supported)
@@ -499,7 +552,7 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     scores = score_latest(readings, models).select(*SERVICE_ENGINE, "predicted_rul").checkpoint()
 
     flagged = scores.join(asked_for, SERVICE_ENGINE).where(rul < threshold).select(*SERVICE_ENGINE)
-    findings = scores.join(diagnose(in_service, flagged), SERVICE_ENGINE, "left")
+    diagnosed = scores.join(diagnose(in_service, flagged), SERVICE_ENGINE, "left")
 
     # Ten unit numbers for each of the four supported datasets.
     suggestions = (
@@ -511,14 +564,9 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
         .groupBy("dataset")
         .agg(F.sort_array(F.collect_list("unit_nr")).alias("lowest_units"))
     )
-    status = (
-        F.when(~supported, "unsupported_dataset")
-        .when(~F.col("dataset").isin([model.dataset for model in models.select("dataset").collect()]), "no_model")
-        .when(rul.isNull(), "engine_not_found")
-        .otherwise("ok")
-    )
+    status = triage_status(models)
     return (
-        salted_join(calls, findings, SERVICE_ENGINE, spread_by=["call_id"], how="left")
+        salted_join(calls, diagnosed, SERVICE_ENGINE, spread_by=["call_id"], how="left")
         .join(F.broadcast(suggestions), "dataset", "left")
         .select(
             "call_id",
@@ -536,6 +584,92 @@ def triage_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     )
 
 
+def triage_call_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    call_ids: Sequence[int] | None = None,
+    hindsight: bool = False,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Give the triage calls, all or those of `call_ids`, their full answer from the telemetry received by then.
+
+    An answer has the prediction, the latest sensors and the decision, and for a flagged engine also the
+    evidence, the manuals and a proposed order, which is not stored. With `hindsight`, calls see all
+    telemetry. The answers, those to failed calls included, replace `triage_answers`.
+    """
+    output_dir = output_dir or new_scratch_dir(spark)
+    calls = triage_calls(spark.read.parquet(f"{data_dir}/tool_calls.parquet"))
+    if call_ids:
+        calls = calls.where(F.col("call_id").isin(*call_ids))
+    as_of = F.lit(END_OF_TIME).cast("timestamp_ntz") if hindsight else F.col("called_at")
+    answers = answer_triage_calls(calls.withColumn("as_of", as_of), data_dir, model_dir).checkpoint()
+    answers.write.mode("overwrite").parquet(f"{output_dir}/triage_answers")
+    return answers
+
+
+def triage_engine(
+    spark: SparkSession,
+    data_dir: str,
+    engine_id: int,
+    dataset: str = DEFAULT_DATASET,
+    threshold: float = ALERT_THRESHOLD,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Triage one engine from all its telemetry, with the full answer of `triage_call_replay`."""
+    call = [(0, dataset.upper(), engine_id, float(threshold))]
+    calls = spark.createDataFrame(call, "call_id bigint, dataset string, unit_nr bigint, threshold double")
+    calls = calls.withColumn("as_of", F.lit(END_OF_TIME).cast("timestamp_ntz"))
+    return answer_triage_calls(calls, data_dir, model_dir).drop("call_id")
+
+
+def answer_triage_calls(calls: DataFrame, data_dir: str, model_dir: str | None) -> DataFrame:
+    """The full answer to each of some `triage_calls`, from the telemetry that was received up to its `as_of`.
+
+    An engine's history is gone through once, however many calls name it, and equal calls share their work.
+    """
+    spark = calls.sparkSession
+    ensure_checkpoint_dir(spark)
+    telemetry = spark.read.parquet(f"{data_dir}/telemetry.parquet")
+    checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
+    manuals = spark.read.parquet(f"{data_dir}/manuals.parquet")
+
+    models, threshold = serving_models(checkpoints), F.col("threshold")
+    moment, question = [*SERVICE_ENGINE, "as_of"], [*SERVICE_ENGINE, "as_of", "threshold"]
+    questions = calls.where(F.col("dataset").isin(DATASETS)).select(*question).dropna().distinct().checkpoint()
+    asked_for = histories_of(telemetry.where(F.col("split") == "test"), questions.select(*SERVICE_ENGINE).distinct())
+    changes = history_changes(asked_for, F.col("received_at"))
+    histories = histories_as_of(changes, questions.select(*moment).distinct(), longest_context(models)).checkpoint()
+
+    latest_sensors = F.slice(F.element_at("latest", -1)["channels"], len(SETTINGS) + 1, len(SENSORS))
+    scores = (
+        score_latest(histories.select(*moment, F.inline("latest")), models, moment)
+        .join(histories.select(*moment, latest_sensors.alias("latest_sensors")), moment)
+        .join(questions, moment)
+    )
+    assessed = assess_summaries(histories, scores, moment, threshold).checkpoint()
+    decided = decide(assessed, manual_matches(assessed, manuals, question), threshold, question)
+
+    status = triage_status(models)
+    return salted_join(calls, decided, question, spread_by=["call_id"], how="left").select(
+        "call_id",
+        "dataset",
+        F.col("unit_nr").alias("engine_id"),
+        status.alias("status"),
+        F.coalesce("decision", F.format_string("Prediction failed: %s", status)).alias("decision"),
+        "latest_cycle",
+        "operating_regime",
+        "latest_sensors",
+        "predicted_rul",
+        "anomaly",
+        "priority",
+        *order_texts(),
+        F.col("manuals.id").alias("manual_ids"),
+        F.col("manuals.title").alias("manual_titles"),
+        F.col("manuals.relevance_score").alias("manual_scores"),
+    )
+
+
 def latest_readings_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for an engine's most recent cycles, oldest first.
 
