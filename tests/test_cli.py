@@ -59,7 +59,7 @@ def test_a_mistyped_model_folder_is_an_error(spark, awkward_dir):
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "rows.parquet", "telemetry", history("FD001", "test", 1, range(9)))
     main(["stream-latest-readings", "--source-dir", f"{tmp_path}/inbox", "--output-dir", str(tmp_path), "--count", "4"])
-    assert read_latest(spark, f"{tmp_path}/latest").count() == 4
+    assert read_latest(spark, str(tmp_path)).count() == 4
 
 
 def write_lines(path, rows):

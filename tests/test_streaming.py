@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     checkpoint,
     history,
+    plain_checkpoint,
     reading,
     run_sql,
     write_rows,
@@ -44,6 +45,12 @@ class Feed:
     def stored(self, name):
         return all_versions(self.spark, f"{self.folder}/output/{name}")
 
+    def state_written(self, batch_id, name, operator=0):
+        """The keys for which one batch wrote a state variable."""
+        changes = {"readChangeFeed": True, "changeStartBatchId": batch_id, "changeEndBatchId": batch_id}
+        reader = self.spark.read.format("statestore").options(stateVarName=name, operatorId=operator, **changes)
+        return sorted(tuple(row.key) for row in reader.load(f"{self.folder}/output/_checkpoint").collect())
+
 
 @pytest.fixture
 def data_dir(tmp_path):
@@ -96,8 +103,18 @@ def test_telemetry_merge_equals_batch_cleaning(data_dir, replay, stop_after):
     assert feed.stored("quarantine").count() == 6
 
 
-def test_latest_readings_equal_the_end_of_each_history(data_dir, replay):
-    feed, latest = replay(telemetry.stream_latest_readings, "telemetry")
+def test_latest_readings_equal_the_end_of_each_history(spark, tmp_path, data_dir):
+    rows = [row.asDict() for row in spark.read.parquet(f"{data_dir}/telemetry.parquet").collect()]
+    random.Random(0).shuffle(rows)
+    feed = Feed(spark, tmp_path, telemetry.stream_latest_readings, "telemetry")
+    halfway = feed.add(rows[::2]).run().collect()
+    feed.add(rows[1::2]).run()
+
+    # As after a stop between writing the second batch's state and committing the batch.
+    for mark in tmp_path.glob("output/_checkpoint/commits/*1*"):
+        mark.unlink()
+    assert_same_rows(telemetry.read_latest(spark, f"{tmp_path}/output").collect(), halfway)
+    latest = feed.run()
     statement = """-- uses: clean_readings
         SELECT dataset, unit_nr, time_in_cycles,
                row_number() OVER (PARTITION BY dataset, unit_nr ORDER BY time_in_cycles DESC) AS recency,
@@ -105,36 +122,52 @@ def test_latest_readings_equal_the_end_of_each_history(data_dir, replay):
         FROM clean_readings WHERE split = 'test' QUALIFY recency <= 36"""
     assert_matches_sql(latest, data_dir, sql.with_dependencies(statement))
 
-    for first in (100, 150):
-        feed.add(history("FD001", "test", 81, range(first, first + 50))).run()
-    kept = feed.spark.read.parquet(f"{feed.folder}/output/latest/snapshots").where(F.col("unit_nr") == 81)
-    assert kept.count() == 36 * telemetry.SNAPSHOT_SLOTS
 
+def test_a_batch_writes_the_latest_readings_of_its_own_engines_only(spark, tmp_path):
+    rows = [reading("FD001", "test", unit, cycle) for unit in range(300) for cycle in (5, 6, 7)]
+    feed = Feed(spark, tmp_path, telemetry.stream_latest_readings, "telemetry", 3)
+    feed.add(rows).run()
+
+    repeats, too_old = rows[-30:], [reading("FD001", "test", unit, 1) for unit in range(150, 160)]
+    latest = feed.add([reading("FD001", "test", unit, 8) for unit in range(100)] + repeats + too_old).run()
+    assert feed.state_written(1, "latest") == [("FD001", unit) for unit in range(100)]
+    assert dict(latest.groupBy("time_in_cycles").count().collect()) == {5: 200, 6: 300, 7: 300, 8: 100}
+
+
+def test_correcting_an_old_spike_changes_the_diagnosis_and_touches_one_block(spark, tmp_path):
+    def drifting(unit, cycle):
+        drift = float(cycle >= 980)
+        return reading("FD001", "test", unit, cycle, sensor_2=9 * drift, **{f"sensor_{n}": drift for n in (7, 8, 9)})
 
-def test_a_batch_of_one_engine_neither_reads_nor_rewrites_the_buckets_of_others(spark, tmp_path):
+    rows = [drifting(unit, cycle) for unit in (1, 2) for cycle in range(1000)]
+    # The spike makes the baseline of the sensor that drifts most seem so noisy that the drift is lost in it.
+    rows[3]["sensor_2"] = 1e41
+    data_dir = write_tables(tmp_path / "tables", checkpoints=[plain_checkpoint()])
+    feed = Feed(spark, tmp_path, telemetry.stream_fleet_triage, "telemetry", data_dir)
+    spiked, clean = sorted(feed.add(rows).run().collect())
+    assert "compressor" in spiked.hypothesis and "core-temperature" in clean.hypothesis
+
+    assert {row.hypothesis for row in feed.add([drifting(1, 3)]).run().collect()} == {clean.hypothesis}
+    assert feed.state_written(1, "summary") == [("FD001", 1)]
+    assert feed.state_written(1, "block", operator=1) == [("FD001", 1, 0)]
+
+
+def test_labelling_one_engine_neither_reads_nor_rewrites_the_buckets_of_others(spark, tmp_path):
     rows = [row for unit in range(40) for row in history("FD001", "test", unit, range(12))]
-    worn_model = checkpoint("FD001", context_length=4, bias=-1e6)
-    feed = Feed(spark, tmp_path, telemetry.stream_fleet_triage, "telemetry", str(tmp_path / "tables"))
-    write_tables(tmp_path / "tables", checkpoints=[worn_model], telemetry=rows)
-    feed.add(rows).run()
-    update_labels(spark, f"{tmp_path}/tables", f"{tmp_path}/output")
+    update_labels(spark, write_tables(tmp_path / "tables", telemetry=rows), f"{tmp_path}/output")
 
     own = spark.createDataFrame([("FD001", 7)], "dataset string, unit_nr bigint").select(engine_bucket()).first()[0]
-    others = [path for path in tmp_path.glob("output/*/*/bucket=*/**/*.parquet") if f"bucket={own}" not in path.parts]
-    assert {path.relative_to(tmp_path).parts[1] for path in others} == {"history", "latest", "labelled"}
+    others = [path for path in tmp_path.glob("output/*/*/bucket=*/*.parquet") if f"bucket={own}" not in path.parts]
     for path in others:
         path.write_text("deliberately broken for this test")
 
     arrival = [reading("FD001", "test", 7, 99)]
-    decision = feed.add(arrival).run().where(F.col("unit_nr") == 7).first()
     update_labels(spark, write_tables(tmp_path / "later", telemetry=arrival), f"{tmp_path}/output")
-    assert decision.latest_cycle == 99 and decision.hypothesis
-    assert all(path.read_text() == "deliberately broken for this test" for path in others)
+    assert others and all(path.read_text() == "deliberately broken for this test" for path in others)
 
 
-@pytest.mark.parametrize("stop_after", [1, 2, 3], ids=["after the latest", "after the decisions", "after the history"])
-def test_streamed_triage_equals_batch_triage(spark, data_dir, replay, stop_after):
-    feed, decisions = replay(telemetry.stream_fleet_triage, "telemetry", data_dir, stop_after=stop_after)
+def test_streamed_triage_equals_batch_triage(spark, data_dir, replay):
+    feed, decisions = replay(telemetry.stream_fleet_triage, "telemetry", data_dir)
     models = serving_models(spark.read.parquet(f"{data_dir}/checkpoints.parquet"))
     assessed = fleet.assess(spark.read.parquet(f"{data_dir}/telemetry.parquet"), models, 30)
     expected = assessed.withColumn("risk_band", fleet.risk_band(F.col("predicted_rul"))).select(*decisions.columns)
@@ -162,6 +195,10 @@ def test_only_changed_engines_are_decided_again_also_under_a_longer_model(spark,
     rescored = f"SELECT predicted_rul FROM ({sql.statement('fleet_scoring')}) WHERE unit_nr = 3"
     assert_matches_sql(decisions.where(F.col("unit_nr") == 3).select("predicted_rul"), upgraded_dir, rescored)
 
+    feed.arguments = (write_tables(tmp_path / "c", checkpoints=[checkpoint("FD001", context_length=60)]),)
+    with pytest.raises(StreamingQueryException, match="fewer than 60 readings"):
+        feed.add([reading("FD001", "test", 1, 99)]).run()
+
 
 def test_job_health_counts_each_point_once(data_dir, replay):
     _, buckets = replay(operations.stream_job_health, "monitor_points")

@@ -1,24 +1,24 @@
 """Streaming jobs on sensor data: ingesting delivered lines, and keeping readings and triage decisions current."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.histories import clean, histories_of, incomplete_rows
+from wearline.operators.histories import clean, incomplete_rows
 from wearline.operators.scoring import longest_context, score_latest, serving_models
+from wearline.operators.summaries import MAX_RECENT, open_summaries
 from wearline.plans.deliveries import FILE, parse_sensor_lines
-from wearline.plans.fleet import DEFAULT_CYCLES, order_priority, risk_band, root_causes, shift_scores
-from wearline.schema import ALERT_THRESHOLD, CYCLE, RAW_LINES_SCHEMA, READING, SERVICE_ENGINE, TELEMETRY_SCHEMA
-from wearline.sources.storage import (
-    add_small_file,
-    compact_versions,
-    engine_bucket,
-    ensure_checkpoint_dir,
-    finished_versions,
-    list_paths,
-    read_by_engine,
-    write_by_engine,
+from wearline.plans.fleet import DEFAULT_CYCLES, assess_summaries, risk_band
+from wearline.schema import (
+    ALERT_THRESHOLD,
+    CONTEXT_LENGTH,
+    CYCLE,
+    RAW_LINES_SCHEMA,
+    READING,
+    SERVICE_ENGINE,
+    TELEMETRY_SCHEMA,
 )
+from wearline.sources.storage import compact_versions, ensure_checkpoint_dir, finished_versions
+from wearline.streaming.state import keep_latest, keep_summaries, kept_latest
 
 LINES_SCHEMA = (
     "drop_id bigint, dataset string, source string, line_no bigint, unit_nr bigint, time_in_cycles bigint, "
@@ -30,17 +30,12 @@ REJECTED_LINES_SCHEMA = (
 READINGS_SCHEMA = (
     "dataset string, split string, unit_nr bigint, time_in_cycles bigint, reading_id bigint, channels array<double>"
 )
-LATEST_SCHEMA = f"{READINGS_SCHEMA}, recency int"
 DECISIONS_SCHEMA = (
     "dataset string, unit_nr bigint, latest_cycle bigint, operating_regime int, predicted_rul double, "
     "risk_band string, priority string, hypothesis string, batch_id bigint"
 )
 DECISION = ["latest_cycle", "operating_regime", "predicted_rul", "risk_band", "priority", "hypothesis"]
 
-# The snapshots of a bucket of latest readings take turns in so many folders: one being written, the
-# current one, and the one before it for readers that are still at work.
-SNAPSHOT_SLOTS = 3
-
 
 def stream_raw_ingest(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1000, interval: str | None = None
@@ -109,7 +104,7 @@ def newest_readings(versions: DataFrame) -> DataFrame:
 
 def read_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """A stored table of readings, with one row per engine and cycle."""
-    return newest_readings(read_by_engine(spark, table_dir, READINGS_SCHEMA))
+    return newest_readings(spark.read.schema(READINGS_SCHEMA).parquet(*finished_versions(spark, table_dir)))
 
 
 def stream_telemetry_merge(
@@ -140,52 +135,9 @@ def stream_telemetry_merge(
     return read_readings(spark, table_dir)
 
 
-def current_manifest(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, dict]]:
-    """How many manifests the latest readings have, and by the newest each bucket's `slot` and `capacity`."""
-    manifests = list_paths(spark, f"{table_dir}/manifests/*.parquet")
-    newest = spark.read.schema("bucket bigint, slot bigint, capacity bigint").parquet(*manifests[-1:])
-    return len(manifests), {row.bucket: row.asDict() for row in newest.collect()}
-
-
-def read_latest(spark: SparkSession, table_dir: str, buckets: list[dict] | None = None) -> DataFrame:
-    """The stored latest readings: all, or those of some entries of the manifest."""
-    if buckets is None:
-        buckets = current_manifest(spark, table_dir)[1].values()
-    folders = [f"{table_dir}/snapshots/bucket={entry['bucket']}/slot={entry['slot']}" for entry in buckets]
-    return spark.read.schema(LATEST_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
-
-
-def advance_latest(arrived: DataFrame, table_dir: str, count: int) -> DataFrame:
-    """Keep each engine's `count` highest cycles among the stored and the arrived; return the touched buckets' rows.
-
-    Only those buckets are read and written, each into its next slot. A new manifest then switches
-    them over together, so a stop midway leaves the table as it was.
-    """
-    spark = arrived.sparkSession
-    number, manifest = current_manifest(spark, table_dir)
-    touched = [bucket for (bucket,) in arrived.select(engine_bucket()).distinct().collect()]
-    kept = read_latest(spark, table_dir, [manifest[bucket] for bucket in touched if bucket in manifest])
-    if not touched:
-        return kept
-
-    slots = [(manifest[bucket]["slot"] + 1) % SNAPSHOT_SLOTS if bucket in manifest else 0 for bucket in touched]
-    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
-    (
-        newest_readings(arrived.unionByName(kept, allowMissingColumns=True))
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= count)
-        .withColumn("bucket", engine_bucket())
-        .withColumn("slot", F.map_from_arrays(F.lit(touched), F.lit(slots))[F.col("bucket")])
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "slot")
-        .parquet(f"{table_dir}/snapshots")
-    )
-    manifest |= {bucket: {"bucket": bucket, "slot": slot, "capacity": count} for bucket, slot in zip(touched, slots)}
-    entries = pa.Table.from_pylist(list(manifest.values()))
-    add_small_file(spark, entries, f"{table_dir}/manifests/{number:012d}.parquet")
-    return read_latest(spark, table_dir, [manifest[bucket] for bucket in touched])
+def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The readings that `stream_latest_readings` keeps in an output folder, as of its last finished batch."""
+    return kept_latest(spark, f"{output_dir}/_checkpoint")
 
 
 def stream_latest_readings(
@@ -196,24 +148,21 @@ def stream_latest_readings(
     files_per_batch: int = 1000,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the most recent readings of every engine in service in `latest`, with their `recency` from 1.
+    """Keep the most recent readings of every engine in service current, with their `recency` from 1.
 
-    What is kept does not grow with an engine's history, and `read_latest` reads it at any time.
-    A batch touches only the buckets of its own engines.
+    They are the stream's state: one row per engine, which does not grow with its history. A batch writes
+    the rows of the engines that it changes and no others. `read_latest` queries them at any time.
     """
-    table_dir = f"{output_dir}/latest"
+    reader = spark.readStream.schema(TELEMETRY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     (
-        spark.readStream.schema(TELEMETRY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-        .where(F.col("split") == "test")
-        .writeStream.foreachBatch(lambda batch, _batch_id: advance_latest(clean(batch), table_dir, count))
+        keep_latest(reader.parquet(source_dir).where(F.col("split") == "test"), count)
+        .writeStream.format("noop")
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
         .awaitTermination()
     )
-    return read_latest(spark, table_dir).select(*SERVICE_ENGINE, CYCLE, "recency", "reading_id", "channels")
+    return read_latest(spark, output_dir)
 
 
 def last_decisions(versions: DataFrame) -> DataFrame:
@@ -235,63 +184,39 @@ def stream_fleet_triage(
     data_dir: str,
     threshold: float = ALERT_THRESHOLD,
     model_dir: str | None = None,
+    keep_readings: int = CONTEXT_LENGTH,
     files_per_batch: int = 1000,
     interval: str | None = None,
 ) -> DataFrame:
     """Rescore the engines whose readings change, and keep one current decision per engine in `decisions`.
 
-    Scoring needs only the bounded table `latest`. The `history` is consulted for two things: its ids
-    tell new readings from repeats, and the engines that get flagged are diagnosed on it. Of both
-    tables a batch opens only the buckets of the engines in question.
+    An engine is scored and diagnosed from its summary in the stream's state, so no batch reads a history.
+    A summary holds as many readings as the models look at, and at least `keep_readings`: the job can
+    later be resumed with models that look back that far.
     """
     ensure_checkpoint_dir(spark)
-    history_dir, latest_dir, decisions_dir = (f"{output_dir}/{name}" for name in ("history", "latest", "decisions"))
+    decisions_dir = f"{output_dir}/decisions"
     checkpoints = spark.read.parquet(f"{model_dir}/models/*/*" if model_dir else f"{data_dir}/checkpoints.parquet")
     models = serving_models(checkpoints)
     lookback = longest_context(models)
+    keep = max(keep_readings, lookback, MAX_RECENT)
+    too_few = F.raise_error(f"the stream has kept fewer than {lookback} readings; start it anew in another folder")
+    latest = F.when(F.size("latest") >= F.least("readings", F.lit(lookback)), F.col("latest")).otherwise(too_few)
 
-    # If the job resumes with a model that looks further back, the latest readings are refilled first.
-    if any(entry["capacity"] < lookback for entry in current_manifest(spark, latest_dir)[1].values()):
-        advance_latest(read_by_engine(spark, history_dir, READINGS_SCHEMA), latest_dir, lookback)
-
-    def triage(batch: DataFrame, batch_id: int) -> None:
-        history = read_by_engine(spark, history_dir, READINGS_SCHEMA, batch)
-        arrived = clean(batch).drop("received_at")
-
-        # Only stored rows with an id at least as high can supersede an arrival, so old files are skipped.
-        rivals = history.where(F.col("reading_id") >= batch.agg(F.min("reading_id")).first()[0])
-        superseded = [arrived[name] == rivals[name] for name in READING] + [arrived.reading_id <= rivals.reading_id]
-        changes = arrived.join(rivals, superseded, "left_anti").checkpoint()
-        if changes.isEmpty():
-            return
-
-        changed_engines = changes.select(*SERVICE_ENGINE).distinct()
-        latest = advance_latest(changes, latest_dir, lookback).join(changed_engines, SERVICE_ENGINE, "left_semi")
-        scores = score_latest(latest, models).checkpoint()
-
-        rul = F.col("predicted_rul")
-        flagged = scores.where(rul < threshold).select(*SERVICE_ENGINE)
-        earlier = read_by_engine(spark, history_dir, READINGS_SCHEMA, flagged)
-        histories = histories_of(changes.unionByName(earlier), flagged)
-        causes = root_causes(shift_scores(newest_readings(histories).checkpoint()))
+    def triage(changed: DataFrame, batch_id: int) -> None:
+        engines = open_summaries(changed.select(*SERVICE_ENGINE, F.array("summary").alias("parts")), keep).checkpoint()
+        scores = score_latest(engines.select(*SERVICE_ENGINE, F.inline(latest)), models)
         decisions = (
-            scores.join(causes, SERVICE_ENGINE, "left")
-            .withColumn("risk_band", risk_band(rul, threshold))
-            .withColumn("priority", F.when(rul < threshold, order_priority(rul)))
+            assess_summaries(engines, scores, SERVICE_ENGINE, threshold)
+            .withColumn("risk_band", risk_band(F.col("predicted_rul"), threshold))
             .select(*SERVICE_ENGINE, *DECISION, F.lit(batch_id).cast("bigint").alias("batch_id"))
         )
         decisions.write.mode("overwrite").parquet(f"{decisions_dir}/version={batch_id}")
-
-        # The history comes last, so that a repeated batch either finds the same changes or was complete.
-        write_by_engine(changes, f"{history_dir}/version={batch_id}")
-        compact_versions(spark, history_dir, newest_readings, READINGS_SCHEMA)
         compact_versions(spark, decisions_dir, last_decisions)
 
+    reader = spark.readStream.schema(TELEMETRY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     (
-        spark.readStream.schema(TELEMETRY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-        .where(F.col("split") == "test")
+        keep_summaries(reader.parquet(source_dir).where(F.col("split") == "test"), keep)
         .writeStream.foreachBatch(triage)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
