@@ -25,10 +25,12 @@ from wearline.plans import (
     manuals,
     monitoring,
     regimes,
+    rollout,
     scenarios,
     search,
     telemetry,
     training,
+    validation,
     windows,
 )
 from wearline.plans.training import TrainingSettings
@@ -39,6 +41,8 @@ JOB_MODULES = [
     regimes,
     windows,
     training,
+    validation,
+    rollout,
     inference,
     accuracy,
     condition,
@@ -65,7 +69,11 @@ HINTS = {
     "index_dir": "folder of the stored manual index",
     "word_index_dir": "folder of the stored word index of the manuals",
     "store_dir": "folder with the stored orders and inventory; without it, those of the data folder",
-    "lr": "rate of the first step, the inverse of its damping",
+    "histories_dir": "take the readings from this folder of store-histories, which saves their shuffle",
+    "hindsight": "let every call see all telemetry, also what was received after it",
+    "lr": "rate of the network's first step, the inverse of its damping",
+    "model": "'network' or 'trees'",
+    "normalization": "'regime', 'global' or 'none'",
 }
 TRAINING_OPTIONS = [field for field in dataclasses.fields(TrainingSettings) if field.name != "quantiles"]
 
@@ -111,6 +119,10 @@ def utc_time(text: str) -> datetime:
 
 def add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
     """Add the option for a parameter of the given type."""
+    flag = f"--{name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(flag, action="store_true", help=HINTS.get(name, ""))
+        return
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     several = typing.get_origin(kind) is collections.abc.Sequence
@@ -121,7 +133,7 @@ def add_option(parser: argparse.ArgumentParser, name: str, kind: object, default
     # Without a folder of its own, a job's output would be lost among the scratch data.
     required = default is inspect.Parameter.empty or name in ("output_dir", "storage_dir")
     parser.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=kind,
         nargs="+" if several else None,
         required=required,
