@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import prose
 from wearline.llm.chat import (
@@ -14,6 +16,7 @@ from wearline.llm.chat import (
     format_chats,
     load_vocabulary,
     pack_conversations,
+    text_encoder,
     unescape,
     unpack_conversations,
 )
@@ -42,6 +45,15 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
     assert "<|" not in escape(text) and unescape(escape(text)) == text
 
 
+def test_ids_equal_those_of_another_tokenizer_at_any_length(vocabulary):
+    other, encode = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), text_encoder(vocabulary)
+    filler = prose(random.Random(1), 3000)
+    runs = ["information" * 140, "\n" * 1501, " \xa0" * 700, "\x1c" * 1200, "\n" * 1000, "\n" * 1001]
+    texts = [text for run in runs for text in (run, f"{run}x", f"{filler}{run}\x1c{run} end")]
+    for text in ["", *texts, "\n" * 1_200_000 + "x"]:
+        assert encode(text).tolist() == other.encode(text).ids
+
+
 def test_supplied_conversations_come_back_from_the_written_sequences(spark, sample_dir, tmp_path):
     lines, answers = defaultdict(str), defaultdict(str)
     for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():

@@ -12,15 +12,14 @@ escaped so that not even their decoded form can pass for one.
 import base64
 import os
 import re
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from functools import cache, partial
+from itertools import cycle, groupby
 from pathlib import Path
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +33,8 @@ LEARNED_ROLE = "assistant"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging is quadratic in the length of a word, so endless runs are tokenized piece by piece.
-LONG_RUN = re.compile(r"(\S{1000}|\s{1000})")
+# A long run of white space, as far as the pattern makes it one word. Its look-ahead cannot cope with endless ones.
+LONG_BLANK = re.compile(r"([^\S\x1c-\x1f]{1000,}(?![\S\x1c-\x1f]))")
 
 MAX_TOKENS = 16_384
 # The conversations of a large tree are shared out among tasks in slices of this many bytes.
@@ -120,14 +119,27 @@ def visible_intervals(node: dict) -> list[dict]:
     return [*ancestors, {"start": node["start"], "end": node["end"]}]
 
 
-def _tokenize_turn(tokenizer: tiktoken.Encoding, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
+def text_encoder(vocabulary: list[bytes]) -> Callable[[str], np.ndarray]:
+    """A function from a text of any length to the ids that the vocabulary, without its markers, gives it."""
+    import tiktoken
+
+    ranks = dict(zip(vocabulary[:-2], range(len(vocabulary))))
+
+    @cache
+    def tokenizer(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        pieces = zip(cycle([SPLIT_PATTERN, r"\s+"]), LONG_BLANK.split(text))
+        return np.concatenate([tokenizer(pattern).encode_to_numpy(piece) for pattern, piece in pieces])
+
+    return encode
+
+
+def _tokenize_turn(encode: Callable, markers: range, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
     """A turn's tokens, and which of them the loss covers. No token straddles the edge of the text."""
-    start, end = tokenizer.n_vocab, tokenizer.n_vocab + 1
-    head = [start, *tokenizer.encode_ordinary(quote(role) + "\n")]
-    tail = [end, *tokenizer.encode_ordinary("\n")]
-    pieces = LONG_RUN.split(escape(text)) if len(text) > 10_000 else [escape(text)]
-    body = [tokenizer.encode_to_numpy(piece, disallowed_special=()) for piece in pieces if piece]
-    tokens = np.concatenate([head, *body, tail]).astype(np.int32)
+    head, tail = [markers[0], *encode(quote(role) + "\n")], [markers[1], *encode("\n")]
+    tokens = np.concatenate([head, encode(escape(text)), tail]).astype(np.int32)
     learned = np.zeros(len(tokens), bool)
     learned[len(head) : -len(tail)] = role == LEARNED_ROLE
     return tokens, learned
@@ -140,17 +152,16 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _grow_trees(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, max_tokens: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in _small_batches(batches) for row in batch.to_pylist())
-    tokenizer, packs = None, []
+    tokenize, packs = None, []
     for _, members in groupby(rows, key=lambda row: (row["root"], row["part"])):
-        if tokenizer is None:
-            ranks = dict(zip(vocabulary.value[:-2], range(len(vocabulary.value))))
-            tokenizer = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        if tokenize is None:
+            tokenize = partial(_tokenize_turn, text_encoder(vocabulary.value), range(len(vocabulary.value))[-2:])
         tree, previous, tokenized = _Tree(), [], []
         for row in members:
             turns, n_shared = row["turns"], 0
             while n_shared < min(len(turns), len(previous)) and turns[n_shared] == previous[n_shared]:
                 n_shared += 1
-            tokenized[n_shared:] = [_tokenize_turn(tokenizer, **turn) for turn in turns[n_shared:]]
+            tokenized[n_shared:] = [tokenize(**turn) for turn in turns[n_shared:]]
             n_new = sum(len(tokens) for tokens, _ in tokenized[n_shared:])
             if tree.n_tokens and n_new and tree.n_tokens + n_new > max_tokens:
                 packs.append(tree.as_row())
