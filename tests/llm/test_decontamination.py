@@ -111,6 +111,16 @@ def test_odd_rows_against_a_benchmark_in_several_indexes(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 2, 5, 6]
 
 
+def test_short_items_are_reported_apart_where_they_stand_as_whole_words(spark, tmp_path):
+    items = [(1, "Who wrote Emma?"), (2, "yes"), (3, "YES!"), (4, "?!"), (None, "who knows")]
+    texts = ["who wrote\nemma", "Eyes. Who wrote Emmanuel?", "Who wrote", "Emma? Yes, yes. Who knows", None]
+    spark.createDataFrame(items, ITEMS_SCHEMA).write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(enumerate(texts), DOCS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(benchmark_contamination(spark, str(tmp_path)).collect())
+    assert [row.short_items for row in report] == [[1], [], [], [None, 2, 3], []]
+    assert not any(row.contaminated for row in report)
+
+
 def test_the_benchmark_is_indexed_only_in_the_tasks(spark, monkeypatch):
     rng = random.Random(8)
     benchmark = spark.createDataFrame([(number, prose(rng, 30)) for number in range(6)], ITEMS_SCHEMA).coalesce(1)

@@ -10,6 +10,7 @@ Texts are compared in lower case, with each run of punctuation and white space a
 benchmark goes to the documents, a block at a time, so the corpus is read in place and never shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,16 +18,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import SPACE, code_points, folding_table, offsets_of, ranges, run_bounds, text_chunks
-from wearline.sources.storage import new_scratch_dir
 
 # One index covers a block of about this much benchmark text, in some 35 MB. More text makes more blocks.
 INDEX_CHARS = 1_000_000
+# A task keeps so many indexes from batch to batch. The blocks' texts are broadcast, up to this size in all.
+KEPT_INDEXES = 4
+MAX_BENCHMARK_BYTES = 256 << 20
 # Shared q-grams that are counted at a time, and bands that are aligned at a time.
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 11
@@ -34,7 +36,7 @@ BANDS_AT_ONCE = 1 << 11
 SHORT_Q = 4
 TILE_CHARS = 32
 LEAK_TYPE = pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
-LEAKS_SCHEMA = "array<struct<item_id: long, start: long, end: long, edits: long>>"
+FINDINGS_SCHEMA = "struct<leaks: array<struct<item_id: long, start: long, end: long, edits: long>>, short: array<long>>"
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class MatchRules:
     """What counts as a leak: a passage of an item, with at most `error_percent` edits per 100 of its characters.
 
     Any `passage_chars` or more consecutive characters of an item are a passage, up to the whole item.
-    A shorter item is a single passage. One under `min_chars`, such as "Yes", proves nothing.
+    A shorter item is a single passage. One under `min_chars`, such as "Yes", proves no leak. It is
+    looked for only as whole words without any edit, and reported apart.
     """
 
     passage_chars: int = 50
@@ -77,6 +80,10 @@ def _normalize(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.nda
     return letters.take(origins), np.searchsorted(origins, offsets), origins
 
 
+def _words(letters: np.ndarray) -> list[str]:
+    return letters.astype("<u4").tobytes().decode("utf-32-le").split()
+
+
 def _hash_qgrams(letters: np.ndarray, q: int, bits: int) -> np.ndarray:
     """A short hash of each q-gram, built by doubling. A collision can only add to a count, which is safe."""
     hashes, covered = letters, 1
@@ -95,6 +102,11 @@ class PassageIndex:
         self.letters, self.offsets, _ = _normalize(texts, folding_table())
         begins = self.offsets[:-1] + (self.letters[self.offsets[:-1]] == SPACE)
         sizes = self.offsets[1:] - 1 - begins
+        # The items that are too short for a passage, by their first word and then by all their words.
+        self.short = defaultdict(lambda: defaultdict(list))
+        for item in np.flatnonzero((sizes > 0) & (sizes < rules.min_chars)).tolist():
+            words = _words(self.letters[self.offsets[item] : self.offsets[item + 1]])
+            self.short[words[0]][tuple(words)].append(item)
         begins, sizes = begins[sizes >= rules.min_chars], sizes[sizes >= rules.min_chars]
 
         # For each place, the shortest and longest passage that start there, and the fewest q-grams that a copy keeps.
@@ -232,65 +244,94 @@ class PassageIndex:
             pa.StructArray.from_arrays([self.item_ids.take(items), starts, ends, edits], type=LEAK_TYPE),
         )
 
-
-def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_chars: int = INDEX_CHARS) -> Column:
-    """An expression for the items of `benchmark` (`item_id`, `text`) that a row's `text` holds.
-
-    It is a sorted array with one entry per item: `item_id`, the `edits` of its closest passage, and
+    def short_items(self, texts: pa.Array, folding: np.ndarray) -> pa.Array:
+        """For each text, the ids of the short items whose words it holds in a row."""
+        found = [[] for _ in range(len(texts))]
+        if self.short:
+            letters, offsets, _ = _normalize(texts, folding)
+            lengths = {len(words) for items in self.short.values() for words in items}
+            for text, words in enumerate(map(_words, np.split(letters, offsets[1:-1]))):
+                starts = [place for place, word in enumerate(words) if word in self.short]
+                runs = {tuple(words[start : start + length]) for start in starts for length in lengths}
+                found[text] = [item for run in runs for item in self.short[run[0]].get(run, [])]
+        found = pa.array(found, pa.list_(pa.int64()))
+        return pa.ListArray.from_arrays(found.offsets, self.item_ids.take(found.values))
+
+
+def benchmark_findings(
+    benchmark: DataFrame, rules: MatchRules = MatchRules(), index_chars: int = INDEX_CHARS
+) -> tuple[Column, Column]:
+    """Expressions for what a row's `text` holds of `benchmark` (`item_id`, `text`): its leaks, and its short items.
+
+    The first is a sorted array with one entry per item: `item_id`, the `edits` of its closest passage, and
     that passage's `start` and `end` in code points, exact but for the edits. Of ties the longest counts,
-    up to `rules.longest` characters, and then the first.
+    up to `rules.longest` characters, and then the first. The second is a sorted array of ids.
 
-    Texts of any length are searched whole. Null and empty texts hold nothing, null and short items
-    match nothing, and repeated items count once. An item without an id is reported with a null one.
-
-    The items are staged in `spark.checkpoint.dir`, which the tasks must be able to read with PyArrow.
+    Texts of any length are searched whole. Null and empty texts hold nothing, items without a letter or digit
+    match nothing, and repeated items count once. An item without an id is reported with a null one. With an
+    empty benchmark, all arrays are empty.
     """
     items = (
-        benchmark.where(F.length("text") >= rules.min_chars)
+        benchmark.where(F.length("text") > 0)
         .select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .distinct()
     )
-    n_blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars)
-    if not n_blocks:
-        return F.array().cast(LEAKS_SCHEMA)
-
-    folder = new_scratch_dir(benchmark.sparkSession)
-    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
-    items.repartition("block").write.partitionBy("block").parquet(folder)
-    block_files = sorted(benchmark.sparkSession.read.parquet(folder).inputFiles())
-
-    @F.arrow_udf(f"array<{LEAKS_SCHEMA}>")
-    def leaks_by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @lru_cache(maxsize=1)
-        def index_of(path: str) -> PassageIndex:
-            block = pq.read_table(path, columns=["item_id", "text"])
-            return PassageIndex(block["item_id"].to_pylist(), block["text"].combine_chunks(), rules)
+    n_chars, n_bytes = items.agg(F.sum(F.length("text")), F.sum(F.octet_length("text"))).first()
+    if not n_chars:
+        nothing = F.array().cast(f"array<{FINDINGS_SCHEMA}>")
+        return F.flatten(nothing["leaks"]), F.flatten(nothing["short"])
+    if n_bytes > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has over {MAX_BENCHMARK_BYTES} bytes of text; check it part by part")
+
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-n_chars // index_chars)))
+    gathered = items.groupBy(block).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    context = benchmark.sparkSession.sparkContext
+    blocks = [context.broadcast(tuple(row)) for row in gathered.select("items.item_id", "items.text").toLocalIterator()]
+
+    @F.arrow_udf(f"array<{FINDINGS_SCHEMA}>")
+    def findings_by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=KEPT_INDEXES)
+        def index_of(number: int) -> PassageIndex:
+            item_ids, item_texts = blocks[number].value
+            return PassageIndex(item_ids, pa.array(item_texts), rules)
+
+        def search(index: PassageIndex, chunk: pa.Array) -> pa.Array:
+            both = [index.leaks(chunk, folding), index.short_items(chunk, folding)]
+            return pa.StructArray.from_arrays(both, ["leaks", "short"])
 
         folding = folding_table()
         for texts in batches:
             chunks = [texts[chunk] for chunk in text_chunks(texts)]
-            found = pa.concat_arrays([index_of(path).leaks(chunk, folding) for path in block_files for chunk in chunks])
-            by_text = np.arange(len(found)).reshape(len(block_files), len(texts)).T.ravel()
-            bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(block_files)
+            found = pa.concat_arrays([search(index_of(n), chunk) for n in range(len(blocks)) for chunk in chunks])
+            by_text = np.arange(len(found)).reshape(len(blocks), len(texts)).T.ravel()
+            bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(blocks)
             yield pa.ListArray.from_arrays(bounds, found.take(by_text))
 
-    return F.sort_array(F.flatten(leaks_by_block(F.make_valid_utf8("text"))))
+    findings = findings_by_block(F.make_valid_utf8("text"))
+    return F.sort_array(F.flatten(findings["leaks"])), F.sort_array(F.flatten(findings["short"]))
+
+
+def leaked_items(benchmark: DataFrame, rules: MatchRules = MatchRules(), index_chars: int = INDEX_CHARS) -> Column:
+    """The leaks of `benchmark_findings` alone."""
+    return benchmark_findings(benchmark, rules, index_chars)[0]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold no benchmark item. Each row is judged alone."""
+    """The rows of `docs`, with all their columns, that hold no leak. Each row is judged alone."""
     return docs.where(F.size(leaked_items(benchmark, rules)) == 0)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for every document whether it is `contaminated`, by how many items, and where.
 
+    `short_items` lists the items that it holds but that are too short to prove a leak.
     With an output folder, the result is also written to `contamination` in it.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    report = docs.select("doc_id", leaked_items(benchmark).alias("leaks")).select(
-        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), "leaks"
+    leaks, short_items = benchmark_findings(benchmark)
+    report = docs.select("doc_id", leaks.alias("leaks"), short_items.alias("short_items")).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), "leaks", "short_items"
     )
     if output_dir:
         report.write.mode("overwrite").parquet(f"{output_dir}/contamination")
