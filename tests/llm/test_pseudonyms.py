@@ -1,7 +1,10 @@
+import hashlib
 import re
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS_SCHEMA
@@ -22,6 +25,13 @@ VALID = {
     "31.12.1999": "date",
     "25/12/2020": "date",
     "Sam.Doe7@example.com": "email",
+    "josé.garcía@example.com": "email",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
+    "+49 (0)30 1234567": "phone",
+    "3/4/1985": "date",
+    "1985/03/12": "date",
+    "12 MAR 1985": "date",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "000-12-3456", "2023-02-29", "1.2.3.999", "1.2.3.4.5", "2.0"]
 
@@ -29,7 +39,7 @@ INVALID = ["4111111111111112", "GB83WEST12345698765432", "000-12-3456", "2023-02
 @pytest.mark.parametrize("value", VALID)
 def test_a_pseudonym_is_another_valid_value_of_the_same_format(value):
     def shape(text: str) -> str:
-        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
+        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[ß-ÿ]", "é", re.sub(r"\d", "0", text))))
 
     text = f"é ({value})."
     result = Pseudonymizer(KEY).rewrite(text)
@@ -44,6 +54,36 @@ def test_a_value_that_fails_validation_is_left_alone(value):
     assert Pseudonymizer(KEY).rewrite(value) == {"text": value, "spans": []}
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.sampled_from(list(VALID)), st.permutations(["24", "100", "7034", "EUR", "A", "hours"]))
+def test_a_value_gets_the_same_pseudonym_whatever_follows_it(value, words):
+    keyed, rest = Pseudonymizer(KEY), " ".join(words)
+    rewritten = keyed.rewrite(f"pay {value} {rest}")["text"]
+    assert rewritten.startswith(f"pay {keyed.rewrite(value)['text']} ")
+    # A German number has no fixed length, so digits after it may belong to it.
+    assert rewritten.endswith(rest) or value.startswith("+49")
+
+
+def test_an_independent_feistel_network_agrees():
+    def encrypt(number):
+        halves = [number // 13, number % 13]
+        for step in range(10):
+            digest = hashlib.blake2b(f"t|13|{step}|{halves[-1]}".encode(), key=hashlib.sha256(KEY.encode()).digest())
+            halves.append((halves[-2] + int(digest.hexdigest(), 16)) % 13)
+        number = 13 * halves[-2] + halves[-1]
+        return number if number < 150 else encrypt(number)
+
+    assert [Pseudonymizer(KEY).permute([n], [range(150)], "t")[0] for n in range(150)] == list(map(encrypt, range(150)))
+
+
+def test_a_date_in_words_is_the_same_day_and_later_spans_follow_its_length():
+    keyed, text = Pseudonymizer(KEY), "12 March 1985, or March 12, 1985, or 1985-03-12"
+    day, result = date.fromisoformat(keyed.date("1985-03-12")), keyed.rewrite(text)
+    written = [result["text"][span["start"] : span["end"]] for span in result["spans"]]
+    assert written == [f"{day:%d %B %Y}", f"{day:%B %d, %Y}", str(day)]
+    assert Pseudonymizer(KEY, reverse=True).rewrite(result["text"])["text"] == text
+
+
 def test_equal_values_stay_linked_across_formats_and_different_ones_stay_apart():
     keyed = Pseudonymizer(KEY)
     assert keyed.card("4111-1111-1111-1111").replace("-", "") == keyed.card("4111111111111111")

@@ -13,8 +13,9 @@ import logging
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +29,58 @@ KEY_SETTING = "spark.wearline.pseudonyms.secret"
 TRIAL_KEY = "public trial key"
 FEISTEL_STEPS = 10
 
+# The letters of a mail address: Latin with its accents, Greek and Cyrillic.
+LETTERS = r"A-Za-zÀ-ÖØ-öø-ɏ̀-ԯḀ-ỿ"
+MONTHS = "January February March April May June July August September October November December".split()
+# The formats of a date, of which the first that fits counts, and their fields. N is a month's name.
+DATE_FORMATS = ["Y-M-D", "Y/M/D", "M/D/Y", "D/M/Y", r"D\.M\.Y", r"D\.? N\.?,? Y", r"N\.? D,? Y"]
+MONTH_NAME = "(?i:" + "|".join(f"{month[:3]}(?:{month[3:]})?" for month in MONTHS) + ")"
+DATE_FIELDS = {"Y": r"\d{4}", "M": r"\d\d?", "D": r"\d\d?", "N": MONTH_NAME}
+DATES = [re.compile(re.sub("[YMDN]", lambda f: f"(?P<{f[0]}>{DATE_FIELDS[f[0]]})", form)) for form in DATE_FORMATS]
+
 # What each kind of value looks like. `Pseudonymizer` has a method of the same name that validates it.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,63}\b",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b",
+    "email": rf"[{LETTERS}\d][{LETTERS}\d._%+-]{{0,63}}+@(?:[{LETTERS}\d-]{{1,63}}\.)+[{LETTERS}]{{2,63}}+(?!\w)",
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}\b",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})\b",
     "ssn": r"\d{3}-\d\d-\d{4}\b",
-    "date": r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
+    "date": "(?:" + re.sub("[YMDN]", lambda field: DATE_FIELDS[field[0]], "|".join(DATE_FORMATS)) + r")(?!\d)",
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)",
-    "phone": r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ .-]?\d){7,14})\b",
+    "phone": r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:\)?[ .-]?\(?\d){7,15})\b",
 }
+KINDS = {kind: re.compile(form, re.A) for kind, form in PATTERNS.items()}
 CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{form})" for kind, form in PATTERNS.items()) + ")", re.A)
 
 # Numbers that can be issued: North American telephone numbers, and US social security numbers.
 NORTH_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}")
 SOCIAL_SECURITY = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
-# The formats of a date, of which the first that fits counts, and the days that are permuted among each other.
-DATE_FORMATS = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y"]
+# The countries by the length of their IBANs (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+# The calling codes by the most digits that follow them, where that is also the usual number.
+CALLING_CODES = {8: "45 47 65", 9: "27 31 32 33 34 40 41 48 56 61", 10: "7 30 44 52 57 81 90 91", 11: "55 86"}
+PHONE_LENGTHS = {code: len(code) + length for length, codes in CALLING_CODES.items() for code in codes.split()}
+# So many leading digits every international number has.
+PHONE_STEM = 8
+# The days that are permuted among each other.
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The values of an IPv4 octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -73,6 +109,26 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+def _alphabet(character: str) -> Sequence[str]:
+    """What a character of a mailbox name may become: a digit, or a letter of the same kind and neighbourhood."""
+    if character.isascii():
+        return string.digits if character.isdigit() else string.ascii_lowercase if character.isalpha() else character
+    block = "".join(map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1)))
+    kind = unicodedata.category(character)
+    return [letter for letter in re.findall(f"[{LETTERS}]", block) if unicodedata.category(letter) == kind]
+
+
+def _readings(kind: str, match: str) -> list[str]:
+    """What the value may be, likeliest first, of a match that can have run on into the numbers after it."""
+    if kind not in ("iban", "phone"):
+        return [match]
+    prefixes = [match[: group.end()] for group in re.finditer(r"\w+", match)]
+    if kind == "iban":
+        return prefixes[::-1]
+    length = PHONE_LENGTHS.get(match[1], PHONE_LENGTHS.get(match[1:3], math.inf)) if match[0] == "+" else math.inf
+    return [prefix for prefix in prefixes if len(_digits(prefix.replace("(0)", ""))) >= length] or [match]
+
+
 class Pseudonymizer:
     """The keyed permutation of every format. A format's method returns None for a value that is not valid."""
 
@@ -129,6 +185,9 @@ class Pseudonymizer:
     def iban(self, value: str) -> str | None:
         """Keeps the country and any letters."""
         country, check, account = value[:2], value[2:4], value[4:]
+        length = len(value.replace(" ", ""))
+        if length != IBAN_LENGTHS.get(country, max(length, min(IBAN_COUNTRIES))):
+            return None
         if _iban_check(country, account) != check or not _digits(account):
             return None
         account = _with_digits(account, self.permute_digits(_digits(account), f"iban {country}"))
@@ -139,10 +198,22 @@ class Pseudonymizer:
         return digits and _with_digits(value, digits)
 
     def phone(self, value: str) -> str | None:
-        """Keeps +1, or the first two digits of another country code, and whether a +1 number can be issued."""
+        """Keeps +1, or the first two digits of another country code, and whether a +1 number can be issued.
+
+        Many countries have numbers of several lengths. So after a stem, each digit is permuted under
+        those before it, and a number's pseudonym is the same even if further digits are taken for part of it.
+        """
+        if "(0)" in value:
+            shielded = self.phone(value.replace("(0)", "(o)"))
+            return shielded and shielded.replace("(o)", "(0)")
         digits = _digits(value)
+        if len(digits) < PHONE_STEM:
+            return None
         if value.startswith("+") and digits[0] != "1":
-            return _with_digits(value, digits[:2] + self.permute_digits(digits[2:], f"phone {digits[:2]}"))
+            result = digits[:2] + self.permute_digits(digits[2:PHONE_STEM], f"phone {digits[:2]}")
+            for place in range(PHONE_STEM, len(digits)):
+                result += self.permute_digits(digits[place], f"phone {result if self.reverse else digits[:place]}")
+            return _with_digits(value, result)
         issuable = bool(NORTH_AMERICAN.fullmatch(digits[-10:]))
         national = self.permute_digits(
             digits[-10:], "phone 1", lambda number: bool(NORTH_AMERICAN.fullmatch(number)) == issuable
@@ -160,38 +231,57 @@ class Pseudonymizer:
         """A day has one pseudonym in all formats.
 
         Days after the 12th are permuted among themselves, so a day-first date cannot turn into a month-first one.
+        So are days and months of one digit. A month's name stays in full or cut to three letters, and in its case.
         """
-        for form in DATE_FORMATS:
+        for fields in filter(None, (form.fullmatch(value) for form in DATES)):
+            name = fields.groupdict().get("N", "")
+            month = [month[:3] for month in MONTHS].index(name[:3].title()) + 1 if name else int(fields["M"])
             try:
-                original = day = datetime.strptime(value, form).date()
+                original = day = date(int(fields["Y"]), month, int(fields["D"]))
             except ValueError:
                 continue
             if day.toordinal() not in DAYS:
                 return None
             while True:
                 day = date.fromordinal(self.permute([day.toordinal()], [DAYS], "date")[0])
-                if (day.day > 12) == (original.day > 12):
-                    return day.strftime(form)
+                if len({(one.day > 9, one.day > 12, one.month > 9) for one in (day, original)}) == 1:
+                    break
+            in_case = str.upper if name.isupper() else str.lower if name.islower() else str
+            new_name = in_case(MONTHS[day.month - 1][: None if name.title() in MONTHS else 3])
+            written = {"Y": day.year, "M": day.month, "D": day.day}
+            for field in sorted(fields.groupdict(), key=fields.start, reverse=True):
+                new = new_name if field == "N" else str(written[field]).zfill(len(fields[field]))
+                value = value[: fields.start(field)] + new + value[fields.end(field) :]
+            return value
         return None
 
     def email(self, value: str) -> str:
-        """Keeps the domain, and the places of capitals, digits and punctuation in the mailbox name."""
+        """Keeps the domain, and the places of capitals, digits, accents and punctuation in the mailbox name."""
         name, domain = value.split("@")
-        alphabets = [string.digits if c.isdigit() else string.ascii_lowercase if c.isalpha() else c for c in name]
-        permuted = self.permute(name.lower(), alphabets, f"email {domain.lower()}")
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(name, permuted)) + "@" + domain
+        folded = name.encode().lower().decode()
+        permuted = self.permute(folded, list(map(_alphabet, folded)), f"email {domain.lower()}")
+        return "".join(new if old in folded else new.upper() for old, new in zip(name, permuted)) + "@" + domain
+
+    def replacement(self, text: str, start: int) -> tuple[str, str, str] | None:
+        """The kind of the first valid value that starts at some place, the value, and its pseudonym."""
+        for kind, pattern in KINDS.items():
+            if found := pattern.match(text, start):
+                for value in _readings(kind, found[0]):
+                    if pseudonym := getattr(self, kind)(value):
+                        return kind, value, pseudonym
+        return None
 
     def rewrite(self, text: str) -> dict:
-        """The text with its valid values replaced, and their spans. Of overlapping ones the leftmost counts."""
-        pieces, spans, done, position = [], [], 0, 0
+        """The text with its valid values replaced, and their spans in it. Of overlapping ones the leftmost counts."""
+        pieces, spans, done, position, growth = [], [], 0, 0, 0
         while found := CANDIDATE.search(text, position):
-            pseudonym = getattr(self, found.lastgroup)(found[0])
-            if pseudonym is None:
-                position = found.start() + 1
-                continue
-            pieces += [text[done : found.start()], pseudonym]
-            spans.append({"kind": found.lastgroup, "start": found.start(), "end": found.end()})
-            done = position = found.end()
+            start, position = found.start(), found.start() + 1
+            if replacement := self.replacement(text, start):
+                kind, value, pseudonym = replacement
+                pieces += [text[done:start], pseudonym]
+                spans.append({"kind": kind, "start": start + growth, "end": start + growth + len(pseudonym)})
+                growth += len(pseudonym) - len(value)
+                done = position = start + len(value)
         return {"text": "".join(pieces) + text[done:], "spans": spans}
 
 
@@ -200,7 +290,7 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
     `reverse` restores the originals with the same key, provided no value ran into other digits.
     A null text stays null and, like an empty one, has no spans. Texts of any length are read whole.
-    Every row is kept, with its other columns; one already named `pii_spans` is replaced.
+    Every row is kept, with its other columns; one already named `pii_spans` is replaced. No rows give no rows.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
