@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. Its result is written as Parquet and read again, so a lost executor costs one stage at most.
 
 Every stage accepts nulls in any column, empty and very long texts, repeated rows and an empty table,
-and passes extra columns on unchanged, whatever their names. The last adds `shard` and `slot`.
+and passes extra columns on unchanged. Three names have a meaning: mixing takes a column `topic` for the
+documents' topics instead of learning them, and sharding adds `shard` and `slot`, in place of any such columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
