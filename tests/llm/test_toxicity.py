@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
 from wearline.llm.arrays import folding_table
-from wearline.llm.toxicity import classify_documents, drop_toxic, fit_classifier, language_thresholds, toxicity_scores
+from wearline.llm.toxicity import (
+    classify_documents,
+    drop_toxic,
+    fit_classifier,
+    hash_words,
+    language_thresholds,
+    toxicity_scores,
+)
 
 DOCS_SCHEMA = "doc_id long, text string, lang string"
 LABELS_SCHEMA = "doc_id long, toxic int"
@@ -25,7 +32,7 @@ def fitted(spark):
     return docs, *fit_classifier(docs, spark.createDataFrame(labels, LABELS_SCHEMA), sample_docs=100)
 
 
-def test_held_out_documents_are_classified_well(spark, sample_dir):
+def test_held_out_documents_are_classified_well_without_their_labels(spark, sample_dir, tmp_path):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     rows = toxicity_scores(spark, sample_dir).join(labels, "doc_id", "left").collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
@@ -33,6 +40,27 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     for label, least in ((0, 0.95), (1, 0.6)):
         assert np.mean([row.predicted == label for row in held_out if row.toxic == label]) >= least
 
+    is_held_out, toxic = F.col("doc_id").isin([row.doc_id for row in held_out]), F.col("toxic")
+    flipped = labels.withColumn("toxic", F.when(is_held_out, 1 - toxic).otherwise(toxic))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    rescored = toxicity_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(rescored.collect()) == {row.doc_id: row.score for row in rows}
+
+
+def test_a_score_equals_a_forward_pass_in_plain_loops(fitted):
+    model, texts, expected = fitted[1], ["ta ne zorgface ro", "ta", "", prose(random.Random(5), 40)], []
+    for text in texts:
+        slots = model.slots(hash_words(pa.array([text]), folding_table())[0])
+        words = [sum(model.embeddings[slot] for slot in of_word) for of_word in slots.T]
+        filters = [kernel[:, index] for kernel in model.kernels for index in range(kernel.shape[1])]
+        logit = model.output_bias[0]
+        for weights, bias, importance in zip(filters, model.filter_bias, model.output_weights):
+            starts = range(len(words) - len(weights) + 1)
+            logit += importance * max(max(sum(map(np.dot, weights, words[start:])) for start in starts) + bias, 0)
+        expected.append(1 / (1 + np.exp(-logit)))
+    assert model.score(pa.array(texts), folding_table()) == pytest.approx(expected, abs=1e-5)
+
 
 def test_documents_outside_the_bounded_sample_are_all_right(fitted):
     docs, model, calibration = fitted

@@ -297,7 +297,7 @@ def deduplicate_vectors(
 
     Vectors that are null, zero, not finite or without a label link with nothing. Rows that share an id
     are one vector, the greatest by label and embedding. Rows without an id are left out, and other
-    columns are ignored.
+    columns are ignored. Tied cosines need no rule, as every link counts. No rows give no rows.
     """
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda value: value != 0)

@@ -291,7 +291,7 @@ def remove_repeats(
 
     A null text stays null and has no words, like an empty one. Texts of any length are read whole.
     Rows that share an id are one document, with the greatest of their texts. Rows without an id
-    have no place in the order and are left out. Other columns are ignored.
+    have no place in the order and are left out. Other columns are ignored, and no rows give no rows.
     """
     texts = (
         docs.where(F.col("doc_id").isNotNull())

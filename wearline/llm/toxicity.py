@@ -265,6 +265,7 @@ def classify_documents(docs: DataFrame, model: Classifier, calibration: DataFram
     The score depends on the whole text and on nothing else; a null text is scored as an empty one.
     Thresholds come from the `calibration` labels. A null language, or one with too few labels, has
     0.5. Repeated rows and rows without an id are scored like any other; other columns are ignored.
+    No rows give no rows.
     """
 
     # Spark broadcasts the function with the model in it, which has a fixed size of 5 MB.
