@@ -44,6 +44,14 @@ def test_recall_and_scores_against_brute_force(spark, tmp_path, monkeypatch):
     assert found[0].audited_recall == recall_of(found, cosines) >= 0.95
 
 
+@pytest.mark.parametrize("n_bitmaps", [1, 2, 7, 128])
+def test_bitmaps_are_counted_like_numbers(n_bitmaps):
+    bits = np.random.default_rng(n_bitmaps).random((n_bitmaps, 256)) < np.linspace(0, 1, 256)
+    for threshold in range(n_bitmaps + 1):
+        reached = collisions.set_in_at_least(list(np.packbits(bits, axis=1)), threshold)
+        assert np.array_equal(np.unpackbits(reached), bits.sum(axis=0) >= threshold)
+
+
 def test_only_a_few_vectors_are_verified():
     vectors = made_up_vectors(6000, size=64)
     rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": from_tensor(vectors)})

@@ -3,8 +3,9 @@
 The index is a set of random projections, each kept as a sorted array. A vector *collides* with a query in
 a projection if it lies in a window centred on the query's own value, and one that collides in enough of
 them has its cosine computed. Windows are proportional to a search radius. Virtual rehashing widens them
-step by step, visiting only the entries that they newly cover, until the radius holds the wanted number
-of verified vectors. By then every nearer vector has reached the threshold with high probability.
+step by step on the same arrays, until the radius holds the wanted number of verified vectors. By then
+every nearer vector has reached the threshold with high probability. A window is read as a bitmap, so
+the collisions of 64 vectors are counted in one operation.
 
 Vectors are dealt into blocks of bounded size by a hash of their id, so a crowd of copies is spread like
 anything else. A task indexes one block and answers one block of queries, and only the best matches of
@@ -14,7 +15,7 @@ each go on. A sample of the queries is also answered exactly, which measures the
 import logging
 import math
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ QUERY_EVERY = 50
 PROJECTIONS = 128
 # A window reaches so many radii to either side. Here near and far vectors differ most in their counts.
 HALF_WIDTH = 1.5
-# The radius is a distance between unit vectors, so it never needs to exceed 2.
-FIRST_RADIUS, RADIUS_GROWTH, DIAMETER = 0.125, 1.25, 2.0
+# The radii that a search goes through, in units of the typical distance between two vectors of a block.
+RADII = (0.125, 0.5, 0.7, 0.8, 0.9, 1.0, 2.0, math.inf)
+# A sorted array is cut into so many runs, and a window is widened to whole runs.
+RUNS = 128
 # The share of the vectors right at the radius that may stay below the threshold. A search whose
 # audit fails is repeated with the next value; the last misses nothing.
 MISS_RATES = (0.1, 0.001, 0.0)
@@ -44,7 +47,7 @@ AUDIT_QUERIES = 200
 
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 32_768
-QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE = 128
 MATCHES_SCHEMA = "query_id long, vec_id long, score double, exact boolean"
 
 
@@ -69,15 +72,35 @@ def _measured(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return to_tensor(rows["vec_id"]), vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
+def set_in_at_least(bitmaps: list[np.ndarray], threshold: int) -> np.ndarray:
+    """The bits that are set in `threshold` or more of the bitmaps. Full adders sum them, lowest digit first."""
+    reached = ~np.zeros_like(bitmaps[0])
+    while bitmaps:
+        digit, carries = bitmaps[0], []
+        for left, right in zip_longest(bitmaps[1::2], bitmaps[2::2], fillvalue=0):
+            either = left ^ right
+            carries.append(left & right | digit & either)
+            digit = digit ^ either
+        reached = reached & digit if threshold & 1 else reached | digit
+        bitmaps, threshold = carries, threshold >> 1
+    return reached
+
+
 class ProjectionIndex:
-    """A block of vectors, with their values along every direction in sorted order."""
+    """A block of vectors, with their sorted values along every direction and a bitmap of those before each run."""
 
     def __init__(self, rows: pa.Table, seed: int):
         self.ids, self.vectors, self.lengths = _measured(rows)
         self.directions = random_directions(self.vectors.shape[1], seed)
         projected = self.directions @ self.vectors.T / self.lengths
+        self.radii = np.array(RADII) * max(math.sqrt(2 * projected.var(axis=1).mean()), 1e-6)
+
         order = projected.argsort(axis=1)
-        self.values, self.members = np.take_along_axis(projected, order, axis=1), order.ravel()
+        self.values, self.run_length = np.take_along_axis(projected, order, axis=1), math.ceil(len(self.ids) / RUNS)
+        runs = np.zeros((len(order), RUNS + 1, math.ceil(len(self.ids) / 64)), np.int64)
+        places = np.arange(len(order))[:, None], np.arange(len(self.ids)) // self.run_length + 1, order >> 6
+        np.add.at(runs.ravel(), np.ravel_multi_index(places, runs.shape).ravel(), (1 << (order & 63)).ravel())
+        self.before_run = runs.cumsum(axis=1, out=runs)
 
     def best(self, members: np.ndarray, query_id: int, query: np.ndarray, length: float, k: int) -> tuple:
         """The `k` nearest of some members to a query, and their cosines. Equal vectors get equal ones."""
@@ -86,41 +109,45 @@ class ProjectionIndex:
         nearest = np.lexsort((self.ids[members], -scores))[:k]
         return members[nearest], scores[nearest]
 
-    def windows(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """Per query and direction, where in `members` its window starts and ends."""
-        edges = centres[:, :, None] + reach[:, None, None] * [-1, 1]
-        found = [values.searchsorted(edges[:, row]) + row * len(values) for row, values in enumerate(self.values)]
-        return np.stack(found, axis=1)
+    def exactly_best(self, query_id: int, query: np.ndarray, length: float, k: int) -> tuple:
+        """The `best` of all members."""
+        scores = self.vectors @ query / (self.lengths * length)
+        dropped = max(len(scores) - k - 1, 0)
+        contenders = np.flatnonzero(scores >= np.partition(scores, dropped)[dropped] - 1e-9)
+        return self.best(contenders, query_id, query, length, k)
+
+    def windows(self, centres: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+        """Per direction, for each query the bitmap of the members in its window."""
+        bitmaps = []
+        for values, before_run, centre in zip(self.values, self.before_run, centres.T):
+            start, end = values.searchsorted(centre - reach), values.searchsorted(centre + reach, "right")
+            bitmaps.append(before_run[-(-end // self.run_length)] ^ before_run[start // self.run_length])
+        return bitmaps
 
     def search(self, queries: pa.Table, k: int, threshold: int) -> tuple[list[tuple], int]:
         """For each query the `best` of the members that reach the threshold; and how many were verified in all."""
         ids, vectors, lengths = _measured(queries)
         centres = vectors @ self.directions.T / lengths[:, None]
-        collisions = np.zeros((len(ids), len(self.ids)), np.int16)
-        verified = np.zeros(collisions.shape, bool)
+        verified = np.zeros((len(ids), self.before_run.shape[2]), np.int64)
         found = [(np.empty(0, np.int64), np.empty(0))] * len(ids)
 
-        active, radii = np.arange(len(ids)), np.full(len(ids), FIRST_RADIUS)
-        covered = self.windows(centres, np.zeros(len(ids)))
-        while len(active):
-            widened, unfinished = self.windows(centres[active], HALF_WIDTH * radii[active]), []
-            for query, old, new in zip(active, covered[active].tolist(), widened.tolist()):
-                gained = [self.members[start:before] for (start, _), (before, _) in zip(new, old)]
-                gained += [self.members[before:end] for (_, end), (_, before) in zip(new, old)]
-                collisions[query] += np.bincount(np.concatenate(gained), minlength=len(self.ids))
-                fresh = np.flatnonzero((collisions[query] >= threshold) & ~verified[query])
-                verified[query, fresh] = True
-                contenders = np.concatenate([found[query][0], fresh])
+        # No window is widened beyond the distance of its query's k-th match, as nothing there matters.
+        active, needed = np.arange(len(ids)), np.full(len(ids), np.inf)
+        for radius in self.radii:
+            reach = HALF_WIDTH * np.minimum(needed[active], radius)
+            fresh = set_in_at_least(self.windows(centres[active], reach), threshold) & ~verified[active]
+            verified[active] |= fresh
+            has_fresh = fresh.any(axis=1)
+            for query, bitmap in zip(active[has_fresh], fresh[has_fresh].astype("<i8").view(np.uint8)):
+                candidates = np.flatnonzero(np.unpackbits(bitmap, count=len(self.ids), bitorder="little").view(bool))
+                contenders = np.concatenate([found[query][0], candidates])
                 _, scores = found[query] = self.best(contenders, ids[query], vectors[query], lengths[query], k)
-
-                # The last step goes no farther than the k-th match, as nothing beyond it matters.
-                needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(scores) == k else math.inf
-                if needed > radii[query]:
-                    radii[query] = min(needed, RADIUS_GROWTH * radii[query] if radii[query] < DIAMETER else math.inf)
-                    unfinished.append(query)
-            covered[active] = widened
-            active = np.array(unfinished, np.int64)
-        return found, int(verified.sum())
+                if len(scores) == k:
+                    needed[query] = math.sqrt(max(2 - 2 * scores[-1], 0))
+            active = active[needed[active] > radius]
+            if not len(active):
+                break
+        return found, int(np.bitwise_count(verified.view(np.uint64)).sum())
 
 
 def _search_block(queries: pa.Table, vectors: pa.Table, *, k: int, threshold: int, seed: int) -> pa.Table:
@@ -134,7 +161,7 @@ def _search_block(queries: pa.Table, vectors: pa.Table, *, k: int, threshold: in
             for query, (members, scores), audited in zip(zip(*_measured(step)), found, step["audited"].to_pylist()):
                 answers.append((query[0], index.ids[members], scores, False))
                 if audited:
-                    members, scores = index.best(np.arange(len(index.ids)), *query, k)
+                    members, scores = index.exactly_best(*query, k)
                     answers.append((query[0], index.ids[members], scores, True))
 
     query_ids, vec_ids, scores, exact = zip(*answers, (0, np.empty(0, np.int64), np.empty(0), False))
