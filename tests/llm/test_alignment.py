@@ -55,7 +55,9 @@ def texts():
     return [None, "", " ", "a ▁ b", *texts, "", None]
 
 
-def test_ids_groups_and_links_equal_those_of_whole_texts(spark, files, plainly_aligned, texts):
+def test_ids_groups_and_links_equal_those_of_whole_texts(spark, files, plainly_aligned, texts, monkeypatch):
+    # Every batch is tokenized in several parts.
+    monkeypatch.setattr("wearline.llm.alignment.SHARED_BYTES", 1000)
     found = sorted(align_tokens(spark.createDataFrame(list(enumerate(texts)), DOCS_SCHEMA), files).collect())
     assert [row.doc_id for row in found] == list(range(len(texts)))
     for row, text in zip(found, texts):

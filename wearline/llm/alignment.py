@@ -132,13 +132,12 @@ class _Encoder:
 
 
 def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
-    """Each text after a leading space, cut into words; and the first word of each. Null and empty ones have none.
+    """Each text after a leading space, cut into words; and the first word of each. Null ones have none.
 
     A cut lies before a space that does not follow white space, which is where neither tokenizer merges.
     """
     space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
-    texts = pc.if_else(pc.greater(pc.binary_length(texts), 0), texts.cast(pa.large_binary()), None)
-    spaced = pc.binary_join_element_wise(space, texts, nothing).fill_null(nothing)
+    spaced = pc.binary_join_element_wise(space, texts.cast(pa.large_binary()), nothing).fill_null(nothing)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64, len(texts) + 1)
     content = spaced.buffers()[2]
     data = np.frombuffer(content, np.uint8, offsets[-1])
@@ -236,7 +235,7 @@ def map_alignments(
                 for chunk, views in _tokenize(batch["text"][shared], encoders):
                     yield pa.record_batch({"doc_id": doc_ids[chunk], **describe(align(*views))})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.try_validate_utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.try_validate_utf8(F.nullif("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(scan, f"doc_id long, {schema}")
 
 
