@@ -9,6 +9,7 @@ logarithmic number of steps.
 Texts are read in place and tokenized once. What is shuffled is a count per pair of token ids.
 """
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -25,15 +26,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.arrays import SPACE, offsets_of, ranges, run_bounds, text_chunks
+from wearline.llm.chat import SPLIT_PATTERN
 from wearline.llm.distributed import finish_step
 from wearline.operators.skew import salted_join
 from wearline.sources.storage import new_scratch_dir
 
 BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MAX_TOKENIZER_BYTES = 64 << 20
-# A word is tokenized once per so much text, and so many words go to a tokenizer in one call.
-SHARED_BYTES = 16 << 20
-WORDS_PER_CALL = 4096
+# A word is tokenized once per so much text, and so much text is aligned at a time.
+SHARED_BYTES, ALIGNED_BYTES = 16 << 20, 128 << 10
+WORDS_PER_CALL = 256
+# Plain words can go to a tokenizer as one text. They do not end in white space, and have only characters that
+# every version of Unicode classifies alike.
+PLAIN_CHARACTERS = r"!-~\x{A1}-\x{36F}\x{391}-\x{3C9}\x{400}-\x{4FF}"
+PLAIN_WORD = rf"^[ \n{PLAIN_CHARACTERS}]{{1,100}}[{PLAIN_CHARACTERS}]$"
 # Up to so many pairs of token ids, three numbers each, are sent to every executor.
 MAX_BROADCAST_PAIRS = 2_000_000
 
@@ -42,14 +48,17 @@ PIECE_SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# For each byte, whether the UTF-8 of some white space ends in it.
+ENDS_WHITE_SPACE = np.isin(range(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 ALIGNMENT_SCHEMA = (
     "ids_a array<int>, ids_b array<int>, groups_a array<int>, groups_b array<int>, "
     "links_a array<int>, links_b array<int>"
 )
-OUTLINE_SCHEMA = (
-    "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, pair_links array<int>"
-)
+OUTLINE_SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary"
+# A text has hundreds of pairs of ids. Packed, they are one value to Spark and Parquet.
+PAIR_TYPE = np.dtype([("pair", "<i8"), ("links", "<i4")])
+UNPACKED_BYTES = 4 << 20
 
 
 class TokenizerFiles(NamedTuple):
@@ -79,31 +88,43 @@ class Tokens(NamedTuple):
 
 
 class _Encoder:
-    """A tokenizer inside a task: the bytes of each id, and a function from some words to the ids of each."""
+    """A tokenizer inside a task: the bytes of each id, and a function from some words to the ids of each.
+
+    If it never merges across words, `encode_joined` is a faster function from a run of plain words to their ids.
+    """
 
-    def __init__(self, spellings: list[bytes], encode: Callable[[list[str]], list[list[int]]], respects_words: bool):
-        self.encode, self.respects_words = encode, respects_words
+    def __init__(self, spellings: list[bytes], encode: Callable, encode_joined: Callable | None):
+        self.encode, self.encode_joined = encode, encode_joined
         self.spellings = pa.array(spellings, pa.large_binary())
         self.sizes = pc.binary_length(self.spellings).to_numpy()
 
     @classmethod
     def byte_level(cls, content: bytes) -> "_Encoder":
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(content)
+        tokenizer, settings = Tokenizer.from_buffer(content), json.loads(content)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         byte_of = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)))}
-        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-        splitter = tokenizer.pre_tokenizer
-        return cls(
-            [entry.translate(byte_of).encode("latin-1", "replace") for entry in entries],
-            lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-            tokenizer.normalizer is None and isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex,
-        )
+        entries = list(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        spellings = [entry.translate(byte_of).encode("latin-1", "replace") for entry in entries]
+
+        def encode(words: list[str]) -> list[list[int]]:
+            return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+        # Where ids follow the order of the merges, merging by id gives the same tokens several times faster.
+        merged = ["".join(merge).replace(" ", "") for merge in settings["model"]["merges"]]
+        splitter = settings["pre_tokenizer"] or {}
+        splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        if settings["normalizer"] or not splits_as_usual or merged != entries[256 : 256 + len(merged)]:
+            return cls(spellings, encode, None)
+        ranks = dict(zip(spellings, range(256 + len(merged))))
+        by_id = tiktoken.Encoding("aligned", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return cls(spellings, encode, by_id.encode_to_numpy)
 
     @classmethod
     def pieces(cls, content: bytes) -> "_Encoder":
@@ -115,20 +136,33 @@ class _Encoder:
             [bytes.fromhex(byte[1]) if (byte := BYTE_PIECE.fullmatch(piece)) else piece.encode() for piece in pieces],
             # SentencePiece adds the leading space itself.
             lambda words: processor.encode([word[1:] for word in words], num_threads=1),
-            not any(" " in piece.lstrip(" ") for piece in pieces),
+            None if any(" " in piece.lstrip(" ") for piece in pieces) else lambda text: processor.encode(text[1:]),
         )
 
-    def tokenize(self, words: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
-        """The ids of each word, and whether their bytes spell it."""
-        counts, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            encoded = self.encode(words.slice(first, WORDS_PER_CALL).cast(pa.large_string()).to_pylist())
-            counts.append(np.fromiter(map(len, encoded), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-        offsets, ids = offsets_of(np.concatenate(counts)), np.concatenate(ids)
-        spelled = pa.LargeListArray.from_arrays(offsets, self.spellings.take(ids))
+    def _one_by_one(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        encoded = self.encode(words.cast(pa.large_string()).to_pylist())
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+
+    def _together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same from a single call, provided that the words can be told apart again by their sizes."""
+        bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, 8 * words.offset)
+        ids = np.array(self.encode_joined(words.buffers()[2][bounds[0] : bounds[-1]].to_pybytes().decode()), np.int32)
+        ends = bounds[0] + offsets_of(self.sizes[ids])
+        offsets = ends.searchsorted(bounds)
+        if offsets[-1] != len(ids) or (ends[offsets] != bounds).any():
+            return self._one_by_one(words)
+        return ids, np.diff(offsets)
+
+    def tokenize(self, words: pa.Array, n_plain: int) -> tuple[pa.LargeListArray, np.ndarray]:
+        """The ids of each word, of which the first so many are plain, and whether their bytes spell it."""
+        parts = [(np.empty(0, np.int32), np.empty(0, np.int64))]
+        for some, method in ((words[:n_plain], self._together), (words[n_plain:], self._one_by_one)):
+            parts += [method(some.slice(first, WORDS_PER_CALL)) for first in range(0, len(some), WORDS_PER_CALL)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        spelled = pa.LargeListArray.from_arrays(offsets_of(counts), self.spellings.take(ids))
         faithful = pc.equal(pc.binary_join(spelled, pa.scalar(b"", pa.large_binary())), words)
-        return pa.LargeListArray.from_arrays(offsets, ids), faithful.to_numpy(zero_copy_only=False)
+        return pa.LargeListArray.from_arrays(spelled.offsets, ids), faithful.to_numpy(zero_copy_only=False)
 
 
 def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
@@ -144,9 +178,8 @@ def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
 
     is_cut = np.zeros(len(data) + 1, bool)
     if at_spaces:
-        ends_white_space = np.zeros(256, bool)
-        ends_white_space[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
-        is_cut[1:-1] = (data[1:] == SPACE) & ~ends_white_space[data[:-1]]
+        before_spaces = np.flatnonzero(data[1:] == SPACE)
+        is_cut[before_spaces + 1] = ~ENDS_WHITE_SPACE[data[before_spaces]]
         # A space at the very end would make a word of which SentencePiece sees nothing.
         is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
@@ -157,15 +190,23 @@ def _cut_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
 
 def _tokenize(texts: pa.Array, encoders: list[_Encoder]) -> Iterator[tuple[slice, list[Tokens]]]:
     """Both tokenizations of some texts, a few texts at a time. Each distinct word is tokenized once."""
-    words, first_words = _cut_words(texts, all(encoder.respects_words for encoder in encoders))
-    words = words.dictionary_encode()
-    by_word, faithful = zip(*(encoder.tokenize(words.dictionary) for encoder in encoders))
-    faithful, numbered = np.logical_and(*faithful), words.indices.to_numpy()
-
-    for chunk in text_chunks(texts):
-        bounds = first_words[chunk.start : chunk.stop + 1]
-        chosen, n_words = numbered[bounds[0] : bounds[-1]], np.diff(bounds)
-        is_spelled = np.diff(offsets_of(~faithful[chosen])[bounds - bounds[0]]) == 0
+    at_spaces = all(encoder.encode_joined for encoder in encoders)
+    chunks = list(text_chunks(texts, ALIGNED_BYTES))
+    words, first_words = zip(*(_cut_words(texts[chunk], at_spaces) for chunk in chunks))
+    # The encoded chunks share one dictionary.
+    words = pa.chunked_array(words).dictionary_encode()
+    distinct = words.chunks[-1].dictionary if words.num_chunks else pa.array([], pa.large_binary())
+    is_plain = pc.match_substring_regex(distinct.cast(pa.large_string()), PLAIN_WORD)
+    is_plain = is_plain.to_numpy(zero_copy_only=False) & at_spaces
+    order = np.argsort(~is_plain, kind="stable")
+    by_word, faithful = zip(*(encoder.tokenize(distinct.take(order), is_plain.sum()) for encoder in encoders))
+    faithful, places = np.logical_and(*faithful), order.argsort(kind="stable")
+
+    numbered, done = pa.chunked_array([part.indices for part in words.chunks], pa.int32()), 0
+    for chunk, bounds in zip(chunks, first_words):
+        chosen, n_words = places[numbered.slice(done, bounds[-1]).to_numpy()], np.diff(bounds)
+        done += bounds[-1]
+        is_spelled = np.diff(offsets_of(~faithful[chosen])[bounds]) == 0
         chosen, bounds = chosen[np.repeat(is_spelled, n_words)], offsets_of(n_words * is_spelled)
         views = []
         for encoder, known in zip(encoders, by_word):
@@ -265,7 +306,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerFiles) -> DataFrame:
     return map_alignments(docs, tokenizers, describe, ALIGNMENT_SCHEMA)
 
 
-def _group_digests(found: Alignment) -> list[str]:
+def _group_digests(found: Alignment, written_entries: Callable[[int], pa.Array]) -> list[str]:
     """Per text, the SHA-256 of its groups written as `a1,a2|b1;a3|b2,b3`; empty if it has none."""
     before_a, before_b = offsets_of(np.bincount(found.groups_a)), offsets_of(np.bincount(found.groups_b))
     # An entry is an id times three, plus 0, 1 or 2 for the mark that follows it.
@@ -275,32 +316,93 @@ def _group_digests(found: Alignment) -> list[str]:
     entries[before_a[1:] + before_b[:-1] - 1] += 1
     entries[before_a[1:] + before_b[1:] - 1] += 2
 
-    distinct = pa.array(entries).dictionary_encode()
-    ids, marks = np.divmod(distinct.dictionary.to_numpy(), 3)
-    spellings = pc.binary_join_element_wise(pc.cast(ids, pa.string()), pc.take(list(",|;"), marks), "")
-    written = spellings.cast(pa.large_string()).take(distinct.indices)
+    written = written_entries(int(entries.max(initial=0)).bit_length()).take(entries)
     starts = np.frombuffer(written.buffers()[1], np.int64, len(written) + 1)[found.a.offsets + found.b.offsets]
     content = written.buffers()[2]
     return [sha256(content[start : end - 1]).hexdigest() if end > start else "" for start, end in pairwise(starts)]
 
 
-def _outline(found: Alignment) -> dict:
-    """Per text: its sizes, its digest, and how many `pair_links` each of its `pairs` of ids has."""
-    pairs = found.a.ids[found.links_a].astype(np.int64) << 32 | found.b.ids[found.links_b]
-    for start, end in pairwise(found.link_offsets):
-        pairs[start:end].sort()
-    n_links = np.diff(found.link_offsets)
-    runs = run_bounds(pairs, np.repeat(np.arange(len(n_links)), n_links))
-    run_offsets = np.searchsorted(runs, found.link_offsets)
-    return {
-        "n_a": np.diff(found.a.offsets),
-        "n_b": np.diff(found.b.offsets),
-        "n_groups": np.diff(found.group_offsets),
-        "n_links": n_links,
-        "groups_sha256": _group_digests(found),
-        "pairs": pa.ListArray.from_arrays(run_offsets.astype(np.int32), pairs[runs[:-1]]),
-        "pair_links": _by_text(np.diff(runs), run_offsets),
-    }
+class _Outliner:
+    """Describes each text by its sizes, its digest, and its distinct `pairs` of ids with their links."""
+
+    def __init__(self):
+        self.written = {}
+
+    def written_entries(self, bits: int) -> pa.Array:
+        """How each entry of `_group_digests` with at most so many bits is written."""
+        if bits not in self.written:
+            self.written[bits] = pa.array([f"{n // 3}{',|;'[n % 3]}" for n in range(1 << bits)], pa.large_string())
+        return self.written[bits]
+
+    def __call__(self, found: Alignment) -> dict:
+        pairs = found.a.ids[found.links_a].astype(np.int64) << 32 | found.b.ids[found.links_b]
+        for start, end in pairwise(found.link_offsets):
+            pairs[start:end].sort()
+        n_links = np.diff(found.link_offsets)
+        runs = run_bounds(pairs, np.repeat(np.arange(len(n_links)), n_links))
+        packed = np.empty(len(runs) - 1, PAIR_TYPE)
+        packed["pair"], packed["links"] = pairs[runs[:-1]], np.diff(runs)
+        return {
+            "n_a": np.diff(found.a.offsets),
+            "n_b": np.diff(found.b.offsets),
+            "n_groups": np.diff(found.group_offsets),
+            "n_links": n_links,
+            "groups_sha256": _group_digests(found, self.written_entries),
+            "pairs": [packed[start:end].tobytes() for start, end in pairwise(runs.searchsorted(found.link_offsets))],
+        }
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few outlines at a time: their other columns, all their pairs, and how many each has."""
+    for batch in batches:
+        for chunk in text_chunks(batch["pairs"], UNPACKED_BYTES):
+            packed = batch["pairs"][chunk].to_pylist()
+            n_pairs = np.fromiter(map(len, packed), np.int64) // PAIR_TYPE.itemsize
+            yield batch[chunk].drop_columns("pairs"), np.frombuffer(b"".join(packed), PAIR_TYPE), n_pairs
+
+
+def _add_up_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, pairs, _ in _unpacked(batches):
+        distinct = pa.array(pairs["pair"].copy()).dictionary_encode()
+        links = np.bincount(distinct.indices.to_numpy(), pairs["links"]).astype(np.int64)
+        yield pa.record_batch({"pair": distinct.dictionary, "links": links})
+
+
+def _fit_in_place(outlines: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `n_best` and `count_sum` to the outlines, from counts that are few enough for every task to hold."""
+    table = counts.toArrow().sort_by("pair")
+    known = outlines.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, pairs, n_pairs in _unpacked(batches):
+            all_pairs, totals, is_best = known.value
+            places = all_pairs.searchsorted(pairs["pair"])
+            for name, weights in (("n_best", is_best), ("count_sum", totals)):
+                running = offsets_of(pairs["links"] * weights[places])
+                rows = rows.append_column(name, np.diff(running[offsets_of(n_pairs)]))
+            yield rows
+
+    return outlines.mapInArrow(fit, f"{outlines.drop('pairs').schema.toDDL()}, n_best long, count_sum long")
+
+
+def _fit_by_join(outlines: DataFrame, counts: DataFrame) -> DataFrame:
+    """The same from any number of counts."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, pairs, n_pairs in _unpacked(batches):
+            columns = {name: pairs[name].astype(np.int64) for name in PAIR_TYPE.names}
+            yield pa.record_batch({"row": np.repeat(rows["row"].to_numpy(), n_pairs), **columns})
+
+    links = outlines.select("row", "pairs").mapInArrow(explode, "row long, pair long, links long")
+    fits = (
+        salted_join(links, counts, ["pair"], spread_by=["row"])
+        .groupBy("row")
+        .agg(
+            F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
+            F.sum(F.col("links") * F.col("count")).alias("count_sum"),
+        )
+    )
+    return outlines.join(fits, "row", "left").fillna(0, ["n_best", "count_sum"])
 
 
 def map_vocabularies(
@@ -315,33 +417,22 @@ def map_vocabularies(
     `n_best` of them in best pairs, the `count_sum` of its links' pairs, and a digest of its groups.
     """
     outlines_dir = new_scratch_dir(docs.sparkSession)
-    outlines = map_alignments(docs, tokenizers, _outline, OUTLINE_SCHEMA)
-    outlines.withColumn("row", F.monotonically_increasing_id()).write.parquet(outlines_dir)
+    outlines = map_alignments(docs, tokenizers, _Outliner(), OUTLINE_SCHEMA)
+    numbered = outlines.withColumn("row", F.monotonically_increasing_id())
+    numbered.write.option("parquet.enable.dictionary", False).parquet(outlines_dir)
     outlines = docs.sparkSession.read.parquet(outlines_dir)
 
-    links = outlines.select("row", "pair_links", F.posexplode("pairs").alias("place", "pair")).select(
-        "row", "pair", F.get("pair_links", "place").cast("long").alias("links")
-    )
     # The vocabulary of A bounds the pairs of one id of B.
     id_a, id_b = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
     counts = finish_step(
-        links.groupBy("pair")
+        outlines.select("pairs")
+        .mapInArrow(_add_up_links, "pair long, links long")
+        .groupBy("pair")
         .agg(F.sum("links").alias("count"))
         .withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy(id_b)))
     )
-    if counts.count() <= max_broadcast_pairs:
-        counted = links.join(F.broadcast(counts), "pair")
-    else:
-        counted = salted_join(links, counts, ["pair"], spread_by=["row"])
-    fits = counted.groupBy("row").agg(
-        F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
-        F.sum(F.col("links") * F.col("count")).alias("count_sum"),
-    )
-    report = (
-        outlines.join(fits, "row", "left")
-        .fillna(0, ["n_best", "count_sum"])
-        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
-    )
+    fitted = (_fit_in_place if counts.count() <= max_broadcast_pairs else _fit_by_join)(outlines, counts)
+    report = fitted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     return counts.select(id_a.cast("int").alias("id_a"), id_b.cast("int").alias("id_b"), "count", "is_best"), report
 
 
