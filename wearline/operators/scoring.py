@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import from_tensor, is_finite_vector, rows_by_value, to_tensor, usable_scale
 from wearline.operators import boosting, regressor
 from wearline.operators.histories import WINDOWS_PER_CALL, map_windows
-from wearline.schema import CHANNELS, CYCLE, ENGINE, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
+from wearline.schema import CHANNELS, CYCLE, ENGINE, RUL_CAP, SENSORS, SERVICE_ENGINE, SETTINGS, require_columns
 
 # Most models, and so most datasets, that are fitted or served at a time, and most bytes that they may hold.
 MAX_MODELS = 4096
@@ -187,7 +187,10 @@ def predict(model: Row, windows: np.ndarray) -> np.ndarray:
     """
     if "parameters" in model:
         summarize, estimate = ARCHITECTURES[model.architecture]
-        return estimate(model.parameters, summarize(windows))
+        estimates = estimate(model.parameters, summarize(windows))
+        if model.interval_margin:
+            estimates[:, [0, -1]] += -model.interval_margin, model.interval_margin
+        return estimates.clip(0, RUL_CAP)
     return windows.reshape(len(windows), -1) @ np.reshape(model.weights, (-1, 1)) + model.bias
 
 

@@ -109,6 +109,8 @@ SHARD_WINDOWS = 4096
 # Starting a task costs about as much as measuring so many shards.
 MIN_SHARDS_PER_TASK = 4
 INTERVAL_QUANTILES = (0.1, 0.5, 0.9)
+# The margin of an interval is found to within one of so many parts of a cycle.
+MARGIN_STEPS = 20
 CONTEXT_CHOICES = (36, 56)
 PARTITION_BYTES = 128 << 20
 
@@ -140,6 +142,7 @@ MODEL_SCHEMA = pa.schema(
         "trial": pa.string(),
         "architecture": pa.string(),
         "quantiles": pa.list_(pa.float64()),
+        "interval_margin": pa.float64(),
         "parameters": pa.binary(),
         "input_means": pa.list_(pa.float64()),
         "stages_path": pa.string(),
@@ -351,7 +354,8 @@ def rul_interval_model(
 ) -> DataFrame:
     """Learn the 10%, 50% and 90% quantiles of remaining life, and give each engine in service its interval.
 
-    The models go to the subfolder `intervals`, apart from those that serve predictions.
+    Intervals are widened until they cover 80% of the held-out windows. The models go to the subfolder
+    `intervals`, apart from those that serve predictions.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or new_scratch_dir(spark)
@@ -648,6 +652,26 @@ class Descent:
         self.parameters = (self.accepted - change).astype(np.float32)
 
 
+def interval_margin(shards: DataFrame, run: Run) -> float:
+    """By how much the outer quantiles of a run's best model must be moved apart to hold on unseen engines.
+
+    Quantiles fitted to the training windows are too narrow. This is the least margin with which they cover
+    their share of the validation windows (conformalized quantile regression, Romano et al. 2019).
+    """
+    parameters, quantiles, steps = run.model["parameters"], run.settings.quantiles, RUL_CAP * MARGIN_STEPS + 1
+
+    def count_misses(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for packed in batch["examples"]:
+            examples = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, regressor.INPUTS + 1)
+            estimates, targets = regressor.estimate(parameters, examples[:, :-1]), examples[:, -1]
+            misses = np.maximum(estimates[:, 0] - targets, targets - estimates[:, -1]).clip(0, RUL_CAP)
+            yield "misses", np.bincount(np.ceil(misses * MARGIN_STEPS).astype(int), minlength=steps)
+
+    held_out = shards.where((F.col("dataset") == run.name) & (F.col("role") == "val"))
+    covered = sum_arrays(held_out, count_misses, steps)["misses"].cumsum()
+    return float(covered.searchsorted((max(quantiles) - min(quantiles)) * covered[-1])) / MARGIN_STEPS
+
+
 def fit_networks(
     examples: DataFrame, windows: dict[str, dict[str, int]], runs: list[Run], progress_dir: str
 ) -> list[str]:
@@ -672,7 +696,10 @@ def fit_networks(
 
         entries = pa.Table.from_pylist(progress, PROGRESS_SCHEMA)
         add_small_file(spark, entries, f"{progress_dir}/epoch-{epoch:05d}.parquet")
-        published += [run.publish(spark) for run in finished]
+        for run in finished:
+            if settings.quantiles:
+                run.model["interval_margin"] = interval_margin(shards, run)
+            published.append(run.publish(spark))
         if len(running) < measured:
             unfinished = shards.where(F.col("dataset").isin(list(running)))
     return published
