@@ -38,9 +38,12 @@ from wearline.llm.arrays import (
     whole_groups,
 )
 from wearline.llm.distributed import connected_components, finish_step, running_totals, smallest_reachable
+from wearline.operators.skew import salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
+# Facts about up to so many crowded blocks, three numbers each, are sent to every executor.
+MAX_BROADCAST_BLOCKS = 500_000
 # A tile holds at most this many rows, and fewer if they have over `ROW_ENTRIES` entries on average.
 TILE_ROWS = 1024
 ROW_ENTRIES = 512
@@ -144,11 +147,16 @@ def _link_cores(rows: DataFrame, percent: int, tile_rows: int) -> DataFrame:
     So all rows that use up no more than half of what the threshold allows link with each other.
     """
     crowded = finish_step(rows.groupBy("block").agg(F.count("*").alias("rows")).where(F.col("rows") > tile_rows))
-    if crowded.isEmpty():
+    if not (n_crowded := crowded.count()):
         return rows.limit(0).select("set_id", F.col("set_id").alias("root"), F.col("copies").alias("n_links"))
 
-    # The join is a step of its own. Otherwise the counting would inherit its partitioning, one task per block.
-    entries = finish_step(rows.join(crowded, "block")).withColumn("column", F.explode("columns"))
+    def by_block(members: DataFrame, facts: DataFrame) -> DataFrame:
+        """A plain join would bring all members of a block into one task."""
+        if n_crowded <= MAX_BROADCAST_BLOCKS:
+            return members.join(F.broadcast(facts), "block")
+        return salted_join(members, facts, ["block"], spread_by=["set_id"])
+
+    entries = finish_step(by_block(rows, crowded)).withColumn("column", F.explode("columns"))
     centres = finish_step(
         entries.groupBy("block", "rows", "column")
         .count()
@@ -163,7 +171,7 @@ def _link_cores(rows: DataFrame, percent: int, tile_rows: int) -> DataFrame:
         .where(2 * (100 * lacking + percent * added) <= (100 - percent) * F.col("centre_size"))
     )
     totals = finish_step(cores.groupBy("block").agg(F.min("set_id").alias("root"), F.sum("copies").alias("members")))
-    return cores.join(totals, "block").select("set_id", "root", (F.col("members") - F.col("copies")).alias("n_links"))
+    return by_block(cores, totals).select("set_id", "root", (F.col("members") - F.col("copies")).alias("n_links"))
 
 
 def _link_sets(sets: DataFrame, percent: int, tile_rows: int) -> DataFrame:
@@ -237,7 +245,7 @@ def jaccard_components(
 
     A text of fewer words is one shingle. A null or blank text has none and links with nothing. Texts
     of any length are read whole. Rows that share an id are one document, with the greatest of their
-    texts. Rows without an id are left out, and other columns are ignored.
+    texts. Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("the threshold is a percentage from 1 to 100")
