@@ -13,6 +13,7 @@ from wearline.llm.licenses import (
     declared_licenses,
     license_report,
     scan_licenses,
+    template_rows,
 )
 
 FILES_SCHEMA = "path string, text string"
@@ -43,6 +44,7 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_directory(spar
         "b/notes.py": ("# note\n" * 100_000, None, None),
         "b/tag.rs": ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "b/tag.rs"),
         "b/essay.txt": ("Her driving licence had expired, and the copyright debate bored her.", None, None),
+        "b/german.txt": ("Komm mit", None, None),
         "top": ("Some prose.\nAll rights reserved.", "all-rights-reserved", "top"),
     }
     rows = [(path, text) for path, (text, *_) in tree.items()]
@@ -70,6 +72,73 @@ def test_bare_names_and_wrapped_notices_outside_comments_are_recognised(spark):
     assert [found[path] for path, _ in rows] == [spdx for _, spdx in notices]
 
 
+def test_a_licence_is_never_taken_for_a_similar_one(spark):
+    # Made-up files and licence texts in a folder under the MIT licence.
+    tags = dict.fromkeys(["LicenseRef-Proprietary", "UNLICENSED", "BUSL-1.1", "MIT-0", "MIT AND BUSL-1.1"], "unknown")
+    tags |= {"EPL-2.0": "EPL-2.0", "GPL-2.0-or-later": "GPL-2.0", "ISC": "ISC"}
+    texts = {f"/* SPDX-License-Identifier: {tag} */\n// Copyright Example\nrun()": spdx for tag, spdx in tags.items()}
+    texts |= {
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC 3.0": "unknown",
+        "Licensed under the Apache License, Version 1.1": "unknown",
+        "// All rights reserved. Use of this code is governed by the license in the LICENSE file.": "MIT",
+    }
+    clauses = "".join(f"\nClause {number} binds party{number} and heirs." for number in range(60))
+    mention = f"{clauses}\nLicensed under the GNU General Public License, version 3"
+    license_files = {
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008": "GFDL-1.3",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL-2.1",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "LGPL-2.0",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
+        "Example Ltd. End User Agreement": "unknown",
+    }
+    rows = [(f"a/{number}.c", text, spdx) for number, (text, spdx) in enumerate(texts.items())]
+    rows += [(f"a/{n}/COPYING", title + mention, spdx) for n, (title, spdx) in enumerate(license_files.items())]
+    files = spark.createDataFrame([*rows, ("a/LICENSE", LICENSE_GRANTS["MIT"], "MIT")], ["path", "text", "expected"])
+    found = dict(scan_licenses(files, common_templates(spark)).select("path", "license").collect())
+    assert found == dict(files.select("path", "expected").collect())
+
+
+def test_one_line_notices_match_a_plain_comparison_with_every_template(spark):
+    def words(text: str) -> list[str]:
+        return re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower())
+
+    def terms(text: str) -> Counter:
+        return Counter([*words(text), *zip(words(text), words(text)[1:])])
+
+    def wording(text: str) -> str:
+        return f" {' '.join(word.removesuffix('.0') for word in words(text))} " + "$" * text.endswith("$")
+
+    rng, templates = random.Random(4), template_rows()
+    holders = Counter(term for _, text, _ in templates for term in terms(text))
+    idf = {term: 1 + math.log((1 + len(templates)) / (1 + count)) for term, count in holders.items()}
+
+    def vector(text: str) -> dict:
+        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    # Deliberately damaged notices, on both sides of the threshold and with and without their marks.
+    notices = [
+        " ".join(word if rng.random() > damage else rng.choice(["other", "version", "2"]) for word in text.split())
+        for _, text, _ in templates
+        for damage in (0, 0.1, 0.4)
+    ]
+    units, expected = [vector(text) for _, text, _ in templates], {}
+    for path, notice in enumerate(notices):
+        matches, own = [], vector(notice)
+        for (spdx, text, marks), unit in zip(templates, units):
+            cosine = round(sum(weight * unit.get(term, 0) for term, weight in own.items()), 9)
+            if (cosine >= 0.5 or spdx == "unknown") and all(wording(mark) in wording(f"{notice}$") for mark in marks):
+                tier = 0 if text.startswith("SPDX") else {"unknown": 2, "all-rights-reserved": 3}.get(spdx, 1)
+                matches.append((tier, spdx == "unknown", -cosine, spdx))
+        if matches:
+            expected[str(path)] = min(matches)[3], pytest.approx(-min(matches)[2])
+    files = spark.createDataFrame([(str(path), notice) for path, notice in enumerate(notices)], FILES_SCHEMA)
+    found = {row.path: row[1:] for row in declared_licenses(files, common_templates(spark)).collect()}
+    assert found == expected and len(templates) < len(found) < len(notices)
+
+
 def test_the_cues_lose_nothing_that_scoring_every_passage_finds(spark, monkeypatch):
     rng, templates, rows = random.Random(3), common_templates(spark), []
     for words in [row.text.split() for row in templates.collect()] * 10:
@@ -79,7 +148,8 @@ def test_the_cues_lose_nothing_that_scoring_every_passage_finds(spark, monkeypat
     files = spark.createDataFrame(rows, FILES_SCHEMA)
 
     filtered = sorted(declared_licenses(files, templates).collect())
-    monkeypatch.setattr("wearline.llm.licenses._can_match", lambda *_: F.lit(True))
+    for test in ("_can_match", "_can_hold_marks"):
+        monkeypatch.setattr(f"wearline.llm.licenses.{test}", lambda *_: F.lit(True))
     assert filtered == sorted(declared_licenses(files, templates).collect()) and 50 < len(filtered) < len(rows)
 
 

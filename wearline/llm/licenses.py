@@ -1,10 +1,15 @@
 """Find the licence of every file in a collection, with built-in functions only.
 
 Licence files, headers and one-line notices are compared with templates by the cosine of their
-sparse TF-IDF vectors, which a join on terms computes. A file that declares nothing inherits the licence
-file of its nearest ancestor directory, which a join on path prefixes finds.
+sparse TF-IDF vectors, which a join on terms computes. Licences that differ in one word can differ in
+everything, so a passage must also hold a template's *marks*: the phrases with its name and version. A file
+that declares nothing inherits the licence file of its nearest ancestor directory, which a join on path
+prefixes finds.
 """
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +17,17 @@ from wearline.llm.distributed import finish_step
 
 MIN_SIMILARITY = 0.5
 MAX_BROADCAST_TERMS = 500_000
+# The templates' words and cues become part of the plan, so there may be only so many distinct terms.
+MAX_TEMPLATE_TERMS = 200_000
+# The openings of the marks are searched for one by one, if there are at most so many.
+MAX_OPENINGS = 100
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_.](mit|apache|bsd|l?gpl|lesser)[-\d.]*)?(\.(txt|md|rst))?$"
 # The comments at the start of a file, and the docstring or paragraph that follows any such comments.
 COMMENT = r"\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+)"
 LEADING_COMMENTS = rf"(?s)\A(?:{COMMENT})++"
 LEADING_BLOCK = rf"(?s)\A(?:{COMMENT})*+\s*+([ru]?(\"\"\"|''').*?\2|.*?(?:\n\s*\n|\z))"
+# The first two lines of a text that are not blank.
+TITLE = r"\A(?:\s*+[^\n]*+){2}"
 # A version number is one word.
 WORD = r"\p{L}+|\d+(?:\.\d+)?"
 # The openings of this many files show which terms are common. That affects the cost of a scan, never its result.
@@ -24,8 +35,10 @@ SAMPLE_FILES = 1000
 SAMPLE_CHARS = 2000
 # It often precedes a real licence, so any grant in the same file counts for more.
 RESERVED = "all-rights-reserved"
-# A licence file that resembles no template. It still shields its directory from the licences above.
+# A licence that is declared but resembles no template. It still shields from the licences above.
 UNKNOWN = "unknown"
+TAG = "SPDX-License-Identifier:"
+HEADER, BLOCK, LINE = range(3)
 
 # The names by which one-line notices refer to common licences, by SPDX identifier.
 LICENSE_NAMES = {
@@ -35,14 +48,21 @@ LICENSE_NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
 }
 # The standard headers and granting clauses of the same licences.
@@ -77,6 +97,7 @@ LICENSE_GRANTS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.1": GNU_GRANT.format("Lesser General", 2.1),
     "LGPL-3.0": GNU_GRANT.format("Lesser General", 3),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -93,15 +114,64 @@ LICENSE_GRANTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     RESERVED: "All rights reserved.",
 }
+# The phrases without which a text is not that grant.
+GRANT_MARKS = {
+    "AGPL-3.0": ["GNU Affero General Public License as published", "version 3"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "BSD-2-Clause": ["Redistribution and use", "are permitted"],
+    "BSD-3-Clause": ["Redistribution and use", "are permitted", "endorse or promote"],
+    "GPL-2.0": ["GNU General Public License as published", "version 2"],
+    "GPL-3.0": ["GNU General Public License as published", "version 3"],
+    "ISC": ["Permission to use, copy, modify", "for any purpose with or without fee"],
+    "LGPL-2.1": ["GNU Lesser General Public License as published", "version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License as published", "version 3"],
+    "MIT": ["Permission is hereby granted", "without restriction", "and/or sell"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0"],
+    "Unlicense": ["unencumbered software", "public domain"],
+    RESERVED: ["rights reserved"],
+}
+
+
+def template_rows() -> list[tuple[str, str, list[str]]]:
+    """The licence, text and marks of the notices, tags and grants listed above.
+
+    A tag's mark ends with the tag, so a longer identifier or an expression is not taken for its first part.
+    """
+    rows = [(spdx, grant, GRANT_MARKS[spdx]) for spdx, grant in LICENSE_GRANTS.items()]
+    rows += [(UNKNOWN, opening, [opening]) for opening in (TAG, "Licensed under")]
+    for spdx, names in LICENSE_NAMES.items():
+        for name in names:
+            # What follows a version or a number of clauses adds nothing. A bare "MIT" would be a German word.
+            marks = re.split("(?i), version ", re.sub(r"(\d|Clause) [A-Za-z ]+$", r"\1", name))
+            rows.append((spdx, f"Licensed under the {name}", marks))
+        for ending in ("", "-only", "-or-later") if names[0].startswith("GNU") else ("",):
+            rows.append((spdx, f"{TAG} {spdx}{ending}", [f"{TAG} {spdx}{ending}$"]))
+    return rows
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `license` and `text` for the notices, tags and grants of the licences listed above."""
-    templates = [(spdx, f"Licensed under the {name}") for spdx, names in LICENSE_NAMES.items() for name in names]
-    templates += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in LICENSE_NAMES]
-    templates += LICENSE_GRANTS.items()
-    licenses, texts = (F.lit(list(column)) for column in zip(*templates))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")
+    """The `template_rows`, as `license`, `text` and `marks`."""
+    columns = (F.lit(list(column)) for column in zip(*template_rows()))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF("license", "text", "marks")
+
+
+def _wording(text: Column) -> Column:
+    """A text's words in lower case, each between spaces. A version 2.0 is written 2."""
+    words = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), " ")
+    return F.replace(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(".0 "), F.lit(" "))
+
+
+def _can_hold_marks(templates: DataFrame) -> Column:
+    """A cheap test that every lower-case `text` passes which holds some template's marks: for their first two words."""
+    opening = F.regexp_extract(F.get("marks", 0), r"^ (\p{L}+(?: \p{L}+)?) ", 1)
+    openings = [words for (words,) in templates.select(opening).distinct().take(MAX_OPENINGS + 1)]
+    if len(openings) > MAX_OPENINGS or not all(openings):
+        return F.lit(True)
+    passes, text = F.lit(False), F.col("text")
+    for first, phrases in groupby(sorted(openings), lambda words: words.split()[0]):
+        pattern = "|".join(phrases).replace(" ", r"[^\p{L}\d]++")
+        passes |= text.contains(first) & text.rlike(rf"(?:{pattern})(?!\p{{L}})")
+    return passes
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
@@ -163,10 +233,23 @@ def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: fl
        templates' words, which finds a wrapped notice wherever it stands and whatever adjoins it.
     3. Every single line.
 
-    A grant beats a mere reservation of rights, then the kind decides, and then the higher similarity.
-    Ties go to the first licence by name.
+    A licence file often mentions other licences, so only its title has blocks and lines.
+
+    A passage must hold each of a template's optional `marks`, word for word; one that ends in "$" must
+    end the passage. An SPDX tag beats a grant, which beats the mention of an unknown licence, which beats
+    a mere reservation of rights. Then the kind decides, then the higher similarity, then the first name.
     """
-    templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
+
+    def as_wording(mark: Column) -> Column:
+        return F.concat(_wording(mark), F.when(mark.endswith("$"), "$").otherwise(""))
+
+    given = F.col("marks") if "marks" in templates.columns else F.lit(None).cast("array<string>")
+    templates = finish_step(
+        templates.select("license", "text", F.transform(F.coalesce(given, F.array()), as_wording).alias("marks"))
+        .dropna()
+        .distinct()
+        .withColumn("template", F.xxhash64("text", "marks"))
+    )
     # Rarity is measured among the templates, so a file's result does not depend on the other files.
     idf = 1 + F.log((1 + templates.count()) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weight = F.col("tf") * F.col("idf")
@@ -177,11 +260,14 @@ def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: fl
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "unit")).alias("postings"))
     )
-    words = template_terms.where(~F.col("term").contains(" ")).select("term")
-    vocabulary = [row.term for row in words.collect()]
-    can_match = _can_match(template_terms, files, min_similarity)
-    if (template_terms.agg(F.sum(F.size("postings"))).first()[0] or 0) <= MAX_BROADCAST_TERMS:
-        template_terms = F.broadcast(template_terms)
+    n_terms, n_postings = template_terms.agg(F.count("*"), F.sum(F.size("postings"))).first()
+    if n_terms > MAX_TEMPLATE_TERMS:
+        raise ValueError(f"the templates have over {MAX_TEMPLATE_TERMS} distinct words and pairs of words")
+    vocabulary = [row.term for row in template_terms.where(~F.col("term").contains(" ")).select("term").collect()]
+    can_hold_marks, can_match = _can_hold_marks(templates), _can_match(template_terms, files, min_similarity)
+    conditions = templates.select("license", "template", "marks", F.col("text").startswith(TAG).alias("is_tag"))
+    if (n_postings or 0) <= MAX_BROADCAST_TERMS:
+        template_terms, conditions = F.broadcast(template_terms), F.broadcast(conditions)
 
     def wording_or_break(line: Column) -> Column:
         surplus = F.aggregate(
@@ -191,24 +277,28 @@ def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: fl
         )
         return F.when(surplus >= 0, line).otherwise("\n")
 
-    comments = F.regexp_extract("text", LEADING_COMMENTS, 0)
-    header = F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")).otherwise(comments)
-    lines = F.split("text", "\n")
+    lines, title = F.split("text", "\n"), F.regexp_extract("text", TITLE, 0)
     runs = F.split(F.array_join(F.transform(lines, wording_or_break), " "), r"\n\s*")
     blocks = F.array_prepend(runs, F.regexp_extract("text", LEADING_BLOCK, 1))
-    passages = (
-        files.select("path", F.lower("text").alias("text"))
-        .select("path", F.posexplode(F.array(F.array(header), blocks, lines)).alias("kind", "texts"))
+    by_kind = F.when(
+        F.col("path").rlike(LICENSE_FILE), F.array(F.array("text"), F.array(title), F.split(title, "\n"))
+    ).otherwise(F.array(F.array(F.regexp_extract("text", LEADING_COMMENTS, 0)), blocks, lines))
+    passages = finish_step(
+        # A generator makes Spark lower each text once, rather than once for every word that it is searched for.
+        files.select("path", F.explode(F.array(F.lower("text"))).alias("text"))
+        .where(can_hold_marks)
+        .select("path", F.posexplode(by_kind).alias("kind", "texts"))
         .select("path", "kind", F.explode("texts").alias("text"))
-        .where(can_match)
+        .where(can_hold_marks & can_match)
         .select("path", "kind", F.xxhash64("text").alias("passage"), "text")
-        .repartition("path")
         .distinct()
     )
-    passage = ["path", "kind", "passage"]
-    rank = F.struct(F.col("license") == RESERVED, "kind", -F.col("similarity"), "license", "similarity")
+    passage, is_unknown = ["path", "kind", "passage"], F.col("license") == UNKNOWN
+    tier = F.when(F.col("is_tag"), 0).when(is_unknown, 2).when(F.col("license") == RESERVED, 3).otherwise(1)
+    rank = F.struct(tier, is_unknown, "kind", -F.col("similarity"), "license", "similarity")
     return (
-        _term_frequencies(passages, *passage)
+        # All steps up to the cosine share this partitioning, so texts are shuffled and not their terms.
+        _term_frequencies(passages.repartition("path"), *passage)
         .join(template_terms, "term", "left")
         # Words of no template, such as the holder's name, weigh as little as the most common ones.
         .fillna({"idf": 1.0})
@@ -216,7 +306,11 @@ def declared_licenses(files: DataFrame, templates: DataFrame, min_similarity: fl
         .select(*passage, (weight / F.col("length")).alias("weight"), F.inline("postings"))
         .groupBy(*passage, "license", "template")
         .agg(F.round(F.sum(F.col("weight") * F.col("unit")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .where(is_unknown | (F.col("similarity") >= min_similarity))
+        .join(conditions, ["license", "template"])
+        .where(~F.col("is_tag") | (F.col("kind") == LINE))
+        .join(passages.select(*passage, F.concat(_wording(F.col("text")), F.lit("$")).alias("wording")), passage)
+        .where(F.forall("marks", lambda mark: F.col("wording").contains(mark)))
         .groupBy("path")
         .agg(F.min(rank).alias("best"))
         .select("path", "best.license", "best.similarity")
@@ -228,10 +322,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
 
     Paths are separated by "/" and should begin with their repository or site. A file's own notice comes
     first. Otherwise it is `inherited` from the nearest directory with a licence file; of several there,
-    the most similar counts. Without either, the licence is null.
+    the most similar counts. Such a file also beats a mere reservation of rights. Without any, the licence is null.
 
     Null and empty texts declare nothing, and texts of any length are searched whole. Rows that share
     a path are one file with the notices of all. Rows without a path are left out; other columns are ignored.
+    No files give no rows.
     """
     files = files.where(F.col("path").isNotNull()).select("path", "text")
     is_license_file = F.col("path").rlike(LICENSE_FILE)
@@ -266,10 +361,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
         .groupBy("directory")
         .agg(F.max_by("offered", "depth").alias("offered"))
     )
+    is_overruled = (F.col("own.license") == RESERVED) & ~F.col("offered.license").isin(RESERVED, UNKNOWN)
     return (
         paths.join(nearest, "directory", "left")
-        .withColumn("found", F.coalesce("own", "offered"))
-        .withColumn("inherited", F.col("own").isNull() & F.col("offered").isNotNull())
+        .withColumn("inherited", F.col("offered").isNotNull() & (F.isnull("own") | is_overruled))
+        .withColumn("found", F.when(F.col("inherited"), F.col("offered")).otherwise(F.col("own")))
         .select("path", "found.license", "found.similarity", "found.declared_in", "inherited")
     )
 
