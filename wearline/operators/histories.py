@@ -44,11 +44,12 @@ def is_complete() -> Column:
     return F.col("unit_nr").isNotNull() & F.col(CYCLE).isNotNull() & all_finite
 
 
-def clean(telemetry: DataFrame) -> DataFrame:
+def clean(telemetry: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
     """The readings: per engine and cycle the complete row with the highest id, its values as `channels`.
 
     An incomplete correction displaces nothing. This is an aggregation and not a window, so every
-    task reduces its own copies of a reading to one row before the shuffle.
+    task reduces its own copies of a reading to one row before the shuffle. The columns of
+    `facts`, which must be the same throughout an engine, come along.
     """
     require_columns(telemetry.columns, ["reading_id", "received_at", *READING, *CHANNELS], "telemetry")
     return (
@@ -60,8 +61,9 @@ def clean(telemetry: DataFrame) -> DataFrame:
             F.max("reading_id").alias("reading_id"),
             F.max_by("received_at", "reading_id").alias("received_at"),
             F.max_by("channels", "reading_id").alias("channels"),
+            *[F.first(name).alias(name) for name in facts],
         )
-        .select(*READING, "reading_id", "received_at", "channels")
+        .select(*READING, "reading_id", "received_at", "channels", *facts)
     )
 
 
@@ -84,6 +86,13 @@ def histories_of(readings: DataFrame, engines: DataFrame) -> DataFrame:
     return salted_join(readings, engines, engines.columns, spread_by=[CYCLE], how="left_semi")
 
 
+def with_facts(readings: DataFrame, facts: DataFrame, engine: list[str], n_engines: int) -> DataFrame:
+    """Like `histories_of`, for a list that has been counted and whose other columns are added to the readings."""
+    if n_engines <= MAX_BROADCAST_ROWS:
+        return readings.join(F.broadcast(facts), engine)
+    return salted_join(readings, facts, engine, spread_by=[CYCLE])
+
+
 def history_blocks(readings: DataFrame, engine: Sequence[str] = ENGINE) -> DataFrame:
     """One row per engine and block, with the `first_cycle`, `last_cycle` and `readings` of the whole history.
 

@@ -79,6 +79,7 @@ def serving_models(checkpoints: DataFrame, all_versions: bool = False) -> DataFr
     too_large = F.raise_error(f"the models hold more than {MAX_MODEL_BYTES} bytes; serve fewer at a time")
     models = (
         (valid if all_versions else valid.where(F.col("is_current")))
+        .orderBy("dataset", "file_path")
         .limit(MAX_MODELS + 1)
         .withColumn("is_current", F.when(total_bytes <= MAX_MODEL_BYTES, F.col("is_current")).otherwise(too_large))
         .select(*checkpoints.columns, "is_current")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import exact_mean, exact_std
-from wearline.operators.histories import BLOCK_BITS, clean, histories_of, is_complete
+from wearline.operators.histories import BLOCK_BITS, clean, histories_of, is_complete, with_facts
 from wearline.operators.scoring import longest_context, score_latest, serving_models
 from wearline.operators.skew import salted_join
 from wearline.operators.summaries import MAX_RECENT, MIN_RECENT, RECENT_DIVISOR, histories_as_of, history_changes
@@ -30,13 +30,15 @@ from wearline.schema import (
     SERVICE_ENGINE,
     SETTINGS,
 )
-from wearline.sources.storage import ensure_checkpoint_dir, new_scratch_dir
+from wearline.sources.storage import checkpoint_and_measure, ensure_checkpoint_dir, new_scratch_dir
 
 logger = logging.getLogger(__name__)
 
 # The alert thresholds that planners can choose between.
 THRESHOLD_CHOICES = tuple(range(10, 55, 5))
 
+# The size of a history's recent span, and the cycles that bound it and the baseline.
+SPANS = ["recent_rows", "recent_to", "recent_from", "baseline_to"]
 MIN_BASELINE_DEVIATION = 1e-6
 TREND_WEIGHT = 0.5
 TOP_SENSORS = 3
@@ -166,6 +168,34 @@ def fleet_kpis_by_threshold(
 # Diagnosis
 
 
+def span_bounds(latest: Column, total: Column) -> dict[str, Column]:
+    """The `SPANS` of a history, from its last cycles, newest first, and its number of readings."""
+    quarter = F.greatest(F.floor(total / RECENT_DIVISOR), F.lit(MIN_RECENT))
+    recent = F.least(quarter, F.lit(MAX_RECENT), total)
+    return {
+        "recent_rows": recent,
+        "recent_to": F.get(latest, 0),
+        "recent_from": F.get(latest, recent.cast("int") - 1),
+        "baseline_to": F.get(latest, F.least(recent, total - recent).cast("int")),
+    }
+
+
+def latest_with_spans(readings: DataFrame, at_least: int) -> DataFrame:
+    """`at_least` so many of each in-service engine's last readings, with the `SPANS` of its whole history.
+
+    The recent span has its full size from 80 readings on, so nothing older can move the bounds.
+    """
+    newest_first = Window.partitionBy(*reversed(SERVICE_ENGINE)).orderBy(F.desc(CYCLE))
+    all_kept = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        readings.withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= max(at_least, MAX_RECENT * RECENT_DIVISOR))
+        .withColumn("latest", F.collect_list(CYCLE).over(all_kept))
+        .withColumns(span_bounds(F.col("latest"), F.size("latest")))
+        .drop("recency", "latest")
+    )
+
+
 def shift_scores(readings: DataFrame) -> DataFrame:
     """Score and rank how far each raw sensor of each in-service engine has left its earlier history.
 
@@ -182,28 +212,24 @@ def shift_scores(readings: DataFrame) -> DataFrame:
     # The length of a history and its last 21 cycles settle both spans, so every block can be told their bounds.
     history = Window.partitionBy(*SERVICE_ENGINE)
     near_end = F.row_number().over(history.orderBy(F.desc("block"))) <= MAX_RECENT + 1
-    total, recent = F.col("total"), F.col("recent_rows")
-    quarter = F.greatest(F.floor(total / RECENT_DIVISOR), F.lit(MIN_RECENT))
     spans = (
         blocks.withColumn("tail", F.when(near_end, F.col("tail")))
         .withColumn("total", F.sum("rows").over(history))
         .withColumn("latest", F.sort_array(F.flatten(F.collect_list("tail").over(history)), asc=False))
-        .withColumn("recent_rows", F.least(quarter, F.lit(MAX_RECENT), total))
-        .select(
-            *SERVICE_ENGINE,
-            "block",
-            "recent_rows",
-            F.get("latest", 0).alias("recent_to"),
-            F.get("latest", recent.cast("int") - 1).alias("recent_from"),
-            F.get("latest", F.least(recent, total - recent).cast("int")).alias("baseline_to"),
-        )
+        .withColumns(span_bounds(F.col("latest"), F.col("total")))
+        .select(*SERVICE_ENGINE, "block", *SPANS)
     )
+    scores = score_sensors(blocked.join(spans.hint("shuffle_hash"), [*SERVICE_ENGINE, "block"]))
+    most_shifted_first = history.orderBy(F.round("score", 6).desc(), "sensor_no")
+    return scores.withColumn("sensor_rank", F.row_number().over(most_shifted_first))
+
 
+def score_sensors(readings: DataFrame) -> DataFrame:
+    """The unranked `shift_scores` of readings that have their engine's `SPANS`. Only moments are shuffled."""
     cycle, value = F.col(CYCLE), F.col("value")
     in_baseline = F.when(cycle <= F.col("baseline_to"), value)
     moments = (
-        blocked.join(spans.hint("shuffle_hash"), [*SERVICE_ENGINE, "block"])
-        .select("*", F.posexplode(F.slice("channels", len(SETTINGS) + 1, len(SENSORS))).alias("index", "value"))
+        readings.select("*", F.posexplode(F.slice("channels", len(SETTINGS) + 1, len(SENSORS))).alias("index", "value"))
         .groupBy(*SERVICE_ENGINE, (F.col("index") + 1).alias("sensor_no"), "recent_rows")
         .agg(
             F.count(in_baseline).alias("baseline_rows"),
@@ -223,7 +249,7 @@ def shift_scores(readings: DataFrame) -> DataFrame:
         shift.alias("shift_score"),
         trend.alias("trend_score"),
         score.alias("score"),
-    ).withColumn("sensor_rank", F.row_number().over(history.orderBy(F.round("score", 6).desc(), "sensor_no")))
+    )
 
 
 def shift_measures(statistic: Callable[[str], Column]) -> tuple[Column, Column, Column]:
@@ -282,18 +308,39 @@ def root_cause_hypotheses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Triage
 
 
+def nest(parents: DataFrame, children: DataFrame, key: list[str], name: str, child: Column) -> DataFrame:
+    """Add to each parent the sorted array `name` of its few children, in one shuffle where a join takes two.
+
+    The `key` must be unique among the parents, and every child must have one.
+    """
+    own = [F.first(column, ignorenulls=True).alias(column) for column in parents.drop(*key).columns]
+    return (
+        parents.unionByName(children.select(*key, child.alias(name)), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*own, F.sort_array(F.collect_list(name)).alias(name))
+    )
+
+
 def assess(telemetry: DataFrame, models: DataFrame, threshold: float) -> DataFrame:
     """Score every engine in service, and diagnose and prioritize those below the threshold: the `anomaly`.
 
     `priority` and the columns of `root_causes` are null for the others, whose histories are not examined.
+    The pass that scores an engine also settles its spans, so the diagnosis reads a history just once.
     """
-    ensure_checkpoint_dir(telemetry.sparkSession)
-    in_service, rul = telemetry.where(F.col("split") == "test"), F.col("predicted_rul")
-    scores = score_latest(clean(in_service), models).withColumn("anomaly", rul < threshold).checkpoint()
-
-    causes = diagnose(in_service, scores.where(F.col("anomaly")).select(*SERVICE_ENGINE))
-    priority = F.when(F.col("anomaly"), order_priority(rul))
-    return scores.join(causes, SERVICE_ENGINE, "left").withColumn("priority", priority)
+    in_service, rul, flagged = telemetry.where(F.col("split") == "test"), F.col("predicted_rul"), F.col("anomaly")
+    latest = latest_with_spans(clean(in_service), longest_context(models))
+    scores = score_latest(latest, models, [*SERVICE_ENGINE, *SPANS]).withColumn("anomaly", rul < threshold)
+    scores, counted = checkpoint_and_measure(scores, flagged=F.count_if(flagged))
+
+    spans = scores.where(flagged).select(*SERVICE_ENGINE, *SPANS)
+    sensors = score_sensors(clean(with_facts(in_service, spans, SERVICE_ENGINE, counted["flagged"]), SPANS))
+    sensor = F.struct(F.round("score", 6), -F.col("sensor_no"), "sensor_no", "score")
+    top = F.when(flagged, F.slice(F.reverse("sensors"), 1, TOP_SENSORS))
+    return (
+        nest(scores.drop(*SPANS), sensors, SERVICE_ENGINE, "sensors", sensor)
+        .withColumns({**findings(top), "priority": F.when(flagged, order_priority(rul))})
+        .drop("sensors")
+    )
 
 
 def assess_summaries(histories: DataFrame, scores: DataFrame, key: list[str], threshold: Column | float) -> DataFrame:
@@ -372,14 +419,12 @@ def decide(
 ) -> DataFrame:
     """Add each assessed engine's `decision` in words and, if it is flagged, its matches as `manuals`."""
     match = F.struct("match_rank", "id", "title", "relevance_score")
-    matches = matches.groupBy(*key).agg(F.sort_array(F.collect_list(match)).alias("manuals"))
-
     action = "Maintenance action recommended for %s engine %d. Proposed priority: %s. Predicted RUL: %.1f cycles."
     flagged = F.format_string(action, "dataset", "unit_nr", "priority", "predicted_rul")
     reason = threshold_reason(F.col("predicted_rul"), threshold)
     healthy = F.format_string("Engine %d (%s) is healthy. %s", "unit_nr", "dataset", reason)
     return (
-        assessed.join(matches, key, "left")
+        nest(assessed, matches, key, "manuals", match)
         .withColumn("manuals", F.when(F.col("anomaly"), F.coalesce("manuals", F.array())))
         .withColumn("decision", F.when(F.col("anomaly"), flagged).otherwise(healthy))
     )
@@ -476,7 +521,7 @@ def triage_fleet(
     decisions = (
         in_service.select(*SERVICE_ENGINE)
         .distinct()
-        .join(decided, SERVICE_ENGINE, "left")
+        .join(decided.hint("merge"), SERVICE_ENGINE, "left")
         .withColumn("error", F.when(~has_model, "no_model").when(F.col("decision").isNull(), "no_readings"))
         .select(
             *SERVICE_ENGINE,
@@ -490,16 +535,16 @@ def triage_fleet(
             F.coalesce("decision", F.format_string("Prediction failed: %s", "error")).alias("decision"),
             "error",
         )
-        .checkpoint()
     )
+    counts = {"engines": F.count("*"), "flagged": F.count_if("anomaly"), "failed": F.count("error")}
+    decisions, counts = checkpoint_and_measure(decisions, **counts)
     (
         decisions.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if datasets else "static")
         .partitionBy("dataset")
         .parquet(f"{output_dir}/decisions")
     )
-    counts = decisions.agg(F.count("*"), F.count_if("anomaly"), F.count("error")).first()
-    logger.info("%d engines triaged: %d flagged, %d failed", *counts)
+    logger.info("%(engines)d engines triaged: %(flagged)d flagged, %(failed)d failed", counts)
     return decisions
 
 

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.schema import SERVICE_ENGINE, require_columns
@@ -50,6 +50,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint some rows, and take aggregates of them on the way, which saves a pass and its jobs.
+
+    They are observed in the last stage, where Spark counts a task once however often it is retried.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    observation = Observation()
+    observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+    return observed.checkpoint(), observation.get
+
+
 def new_scratch_dir(spark: SparkSession) -> str:
     """An unused path in the shared folder, for the output of a job that was given no folder."""
     return f"{ensure_checkpoint_dir(spark)}/wearline-{uuid.uuid4().hex}"
