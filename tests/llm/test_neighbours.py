@@ -47,6 +47,22 @@ def test_rare_pairs_are_found_although_the_first_audit_sample_holds_none(spark,
     assert pairs and sorted([row.component_id, row.vec_id] for row in dropped) == pairs
 
 
+def test_a_table_without_links_is_audited_by_planted_partners_and_not_in_full(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "AUDIT_VECTORS", 20)
+    vectors = np.random.default_rng(13).normal(size=(1000, 64)).astype(np.float32)
+    rows = [(0, index - 500, vector) for index, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "space long, node long, vector array<float>")
+    audit = neighbours.RecallAudit(points, threshold=0.93, min_recall=0.98, seed=1)
+
+    planted = audit.planted.collect()
+    assert audit.share == 0.02 and len({row.node for row in planted} - set(range(-500, 500))) == 1000
+    for row in planted:
+        origin = vectors[row.origin + 500].astype(float)
+        assert 0.93 <= origin @ row.vector / np.linalg.norm(origin) / np.linalg.norm(row.vector) < 0.9301
+    nothing_found = spark.createDataFrame([], f"{neighbours.LISTS_SCHEMA}, n_links int")
+    assert audit.measure(nothing_found) == (0.0, False)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(10 + index, vector, 0) for index, vector in enumerate(unusable)]

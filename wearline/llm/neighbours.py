@@ -8,8 +8,8 @@ neighbour too, so comparing the members of each neighbourhood with each other im
    links, which are the neighbours at or above the threshold, stops growing.
 3. A list that links would saturate is doubled until it has room, so no link is ever pushed out.
 4. A sample of vectors is compared with all others. If the lists hold too few of its true links,
-   the descent goes on with fresh trees. A sample with too few links to tell is widened, if need be
-   to the whole table, so a table with hardly any near copies costs a comparison of all pairs.
+   the descent goes on with fresh trees. Where the sample has too few links to tell, partners are planted
+   right at the threshold, where links are hardest to find, and the descent must find those as well.
 
 Equal vectors are merged beforehand. A group of m different near copies has m² links, and costs that much.
 """
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.numeric import rows_by_value, to_tensor, unit_rows
+from wearline.functions.numeric import from_tensor, rows_by_value, to_tensor, unit_rows
 from wearline.llm.arrays import offsets_of, ranges, run_bounds, whole_groups
 from wearline.llm.distributed import connected_components, finish_step
 from wearline.schema import SEED
@@ -40,7 +40,7 @@ PART_SIZE = 1024
 # The descent has settled when a step adds less than this share to the links.
 SETTLED = 0.001
 MAX_STEPS = 30
-# The audit starts with about this many vectors or this share of them, whichever is more.
+# The audit takes about this many vectors or this share of them, whichever is more.
 AUDIT_VECTORS = 2000
 AUDIT_SHARE = 0.02
 # It compares them with all others in tiles of about this many vectors a side.
@@ -48,6 +48,9 @@ AUDIT_TILE = 8192
 # The share of their links that it demands, and by how many standard errors a sample must exceed that.
 MIN_RECALL = 0.98
 STANDARD_ERRORS = 3
+# At most so many partners are planted, so far above the threshold that rounding cannot take them below it.
+PLANTED_PARTNERS = 4000
+PLANTED_SLACK = 1e-5
 LISTS_SCHEMA = "node long, neighbours array<long>, cosines array<double>"
 
 
@@ -224,60 +227,102 @@ def _true_links(sample: DataFrame, points: DataFrame, threshold: float) -> DataF
     )
 
 
-class RecallAudit:
-    """The true links of a random sample of points, which grows as needed and is kept from audit to audit."""
+def plant_partners(points: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """New points with unused ids, each turned away from a random `origin` as far as a link allows."""
+    cosine = min(threshold + PLANTED_SLACK, 1.0)
 
-    def __init__(self, points: DataFrame, threshold: float, seed: int):
-        self.points, self.threshold = points, threshold
-        self.draw = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
-        self.share = max(AUDIT_SHARE, AUDIT_VECTORS / max(points.count(), 1))
-        self.truth = _true_links(points.where(self.draw < self.share), points, threshold)
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dimensions, indices in rows_by_value(batch["vector"].value_lengths()):
+                rows = batch.take(indices)
+                units, origins = unit_rows(to_tensor(rows["vector"])), rows["node"].to_numpy().view(np.uint64)
+                drawn = np.array([np.random.default_rng([seed, origin]).normal(size=dimensions) for origin in origins])
+                sideways = unit_rows(drawn - units * (drawn * units).sum(axis=1, keepdims=True))
+                turned = (cosine * units + math.sqrt(1 - cosine**2) * sideways).astype(np.float32)
+                yield pa.record_batch({"space": rows["space"], "origin": rows["node"], "vector": from_tensor(turned)})
 
-    def recall(self, graph: DataFrame, min_recall: float) -> float:
-        """The share of its true links that a linked vector has in the graph, on average.
+    return finish_step(
+        points.orderBy(F.xxhash64(F.lit(seed), "node"))
+        .limit(PLANTED_PARTNERS)
+        .mapInArrow(turn, "space long, origin long, vector array<float>")
+        .withColumn("node", F.xxhash64("origin"))
+        .join(points.select("node"), "node", "left_anti")
+    )
 
-        It reaches `min_recall` only if its lower confidence bound (Wilson's) does too, or if every vector
-        was audited. The mean is over vectors, so that a few large groups cannot hide missed pairs.
-        """
-        while True:
-            n_linked, recall = (
-                self.truth.join(graph.select("node", "n_links"), "node", "left")
-                .agg(F.count("*"), F.avg(F.coalesce("n_links", F.lit(0)) / F.col("true_links")))
-                .first()
-            )
-            log.info("Audit of %.1f%%: %d linked vectors, recall %s", 100 * min(self.share, 1), n_linked, recall)
-            if self.share >= 1:
-                return recall if n_linked else 1.0
-            if n_linked:
-                # Both ends of a pair may be in the sample, and then are one observation.
-                margin = STANDARD_ERRORS * math.sqrt(min_recall * (1 - min_recall) / (n_linked / 2))
-                if recall < min_recall or recall > min_recall + margin:
-                    return recall
 
-            added = self.points.where((self.draw >= self.share) & (self.draw < 4 * self.share))
-            self.truth = self.truth.union(_true_links(added, self.points, self.threshold))
-            self.share *= 4
+class RecallAudit:
+    """What a graph is held against: the true links of a random sample and, if those are few, planted partners.
+
+    The graph must be built on its `points`, which include the partners. All pairs are compared only in a table
+    no larger than the sample, or for a `min_recall` so near to 1 that no sample could show it.
+    """
+
+    def __init__(self, points: DataFrame, threshold: float, min_recall: float, seed: int):
+        self.points, self.min_recall, self.planted = points, min_recall, None
+        n_points = max(points.count(), 1)
+        can_sample = self._is_certain(1.0, min(n_points, PLANTED_PARTNERS))
+        self.share = max(AUDIT_SHARE, AUDIT_VECTORS / n_points) if can_sample else 1.0
+        draw = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+        self.truth = _true_links(points.where(draw < self.share), points, threshold)
+        # Both ends of a pair may be in the sample, and then are one observation.
+        self.observations = self.truth.count() / 2
+        if self.share < 1 and not self._is_certain((1 + min_recall) / 2, self.observations):
+            self.planted = plant_partners(points, threshold, seed)
+            self.points = points.unionByName(self.planted.drop("origin"))
+
+    def _is_certain(self, recall: float, observations: float) -> bool:
+        """Whether the lower confidence bound (Wilson's) of a measured recall exceeds `min_recall`."""
+        deviation = math.sqrt(self.min_recall * (1 - self.min_recall))
+        return (recall - self.min_recall) * math.sqrt(observations) > STANDARD_ERRORS * deviation
+
+    def real_links(self, graph: DataFrame) -> DataFrame:
+        """The `node`, `other` and `cosine` of a graph's links, but for those of planted partners."""
+        links = F.slice(F.arrays_zip("neighbours", "cosines"), 1, F.col("n_links"))
+        links = graph.select("node", F.inline(links).alias("other", "cosine"))
+        for end in ("other", "node") if self.planted is not None else ():
+            links = links.join(F.broadcast(self.planted.select(F.col("node").alias(end))), end, "left_anti")
+        return links
+
+    def measure(self, graph: DataFrame) -> tuple[float, bool]:
+        """The recall of a graph, and whether that is enough. With planted partners it is the lower of the two.
+
+        A sample's recall is the mean over its linked vectors, so that a few large groups cannot hide missed pairs.
+        """
+        found = self.real_links(graph.join(self.truth, "node", "left_semi")).groupBy("node").count()
+        share_found = F.coalesce("count", F.lit(0)) / F.col("true_links")
+        (recall,) = self.truth.join(found, "node", "left").agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()
+        if self.planted is None:
+            return recall, recall >= self.min_recall if self.share >= 1 else self._is_certain(recall, self.observations)
+        n_planted, n_found = (
+            self.planted.join(graph, "node", "left")
+            .agg(F.count("*"), F.count_if(F.array_contains("neighbours", F.col("origin"))))
+            .first()
+        )
+        log.info("Audit: recall %.4f in the sample, %d of %d planted partners", recall, n_found, n_planted)
+        planted_recall = n_found / max(n_planted, 1)
+        return min(recall, planted_recall), recall >= self.min_recall and self._is_certain(planted_recall, n_planted)
 
 
 def descend(
     points: DataFrame, threshold: float, min_recall: float, leaf_size: int, part_size: int, seed: int
 ) -> tuple[DataFrame, float]:
     """The links (`node`, `other`, `cosine`) among distinct points of a `space`, both ways, and their audited recall."""
-    audit = RecallAudit(points, threshold, seed)
-    graph, n_links, recall, needs_seeds = None, 0, 0.0, True
+    audit = RecallAudit(points, threshold, min_recall, seed)
+    points, graph, n_links, recall, needs_seeds = audit.points, None, 0, 0.0, True
     for step in range(MAX_STEPS):
         if needs_seeds:
             cells = _tree_leaves(points, range(step * TREES, (step + 1) * TREES), leaf_size, part_size, seed)
         else:
             cells = _neighbourhoods(graph, part_size)
         graph = _refine(graph, cells, points, threshold)
-        before, n_links = n_links, graph.agg(F.sum("n_links")).first()[0] or 0
+        before, n_links = n_links, audit.real_links(graph).count()
         log.info("Step %d: %d links", step, n_links // 2)
 
         needs_seeds = not needs_seeds and n_links - before <= SETTLED * n_links
-        if needs_seeds and (recall := audit.recall(graph, min_recall)) >= min_recall:
-            links = F.slice(F.arrays_zip("neighbours", "cosines"), 1, F.col("n_links"))
-            return graph.select("node", F.inline(links).alias("other", "cosine")), recall
+        if needs_seeds:
+            recall, is_enough = audit.measure(graph)
+            if is_enough:
+                return audit.real_links(graph), recall
     raise RuntimeError(f"the descent did not settle at a recall of {min_recall}; the last audit found {recall:.3f}")
 
 
