@@ -10,6 +10,8 @@ both forwards and backwards and a walk starts below that half, where a trie hard
 only: by deleting from the longer word, or by replacing a letter with a greater one.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ DOMINANCE = 2
 MAX_LEVELS = 32
 # A node with more states than this is shared out among tasks.
 STATES_PER_TASK = 200_000
+# Corrections of up to this size are sent to every executor. A row is reckoned as its two words and some overhead.
+MAX_BROADCAST_BYTES, ROW_OVERHEAD = 64 << 20, 48
 
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -211,12 +215,61 @@ def group_variants(
     )
 
 
+def _apply_corrections(text: str | None, words: list[str], roots: list[str]) -> str | None:
+    """A text with the runs that spell one of `words` replaced by its root, in capitals or capitalized as they were."""
+    if text is None:
+        return None
+    root_of = dict(zip(words, roots))
+    to_lower, to_upper = str.maketrans(CAPITALS, CAPITALS.lower()), str.maketrans(CAPITALS.lower(), CAPITALS)
+
+    def corrected(match: re.Match) -> str:
+        run, word = match[0], match[0].translate(to_lower)
+        if word not in root_of:
+            return run
+        root = root_of[word]
+        if run != word and run == run.translate(to_upper):
+            return root.translate(to_upper)
+        return root[0].translate(to_upper) + root[1:] if run[0] in CAPITALS else root
+
+    return re.sub(f"{LETTER}+", corrected, text)
+
+
+def respell(docs: DataFrame, variants: DataFrame) -> DataFrame:
+    """The rows of `docs`, with every `word` of some `group_variants` replaced by its `root` in their `text`.
+
+    Each document is joined to just its own corrections, so their table may have any size. Texts of any length
+    are corrected whole; null and empty ones, and those without a variant, stay as they are. Every row gives a
+    row with all its other columns, also a repeated one or one without an id. No rows give no rows.
+    """
+    fingerprint = F.xxhash64("doc_id", "text").alias("doc_id")
+    roots = finish_step(variants.where(F.col("word") != F.col("root")).select("word", "root"))
+    size = F.sum(F.octet_length("word") + F.octet_length("root") + ROW_OVERHEAD)
+    size, shortest = roots.agg(size, F.min(F.length("word"))).first()
+    occurrences = word_occurrences(docs.select(fingerprint, "text"), shortest or 1)
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        misspelled = occurrences.join(F.broadcast(roots), "word")
+    else:
+        misspelled = salted_join(occurrences, roots, ["word"], ["doc_id"], rows_per_salt=STATES_PER_TASK)
+    corrections = misspelled.groupBy("doc_id").agg(F.collect_set(F.struct("word", "root")).alias("own"))
+
+    faulty = F.when(F.col("own").isNotNull(), F.make_valid_utf8("row.text"))
+    corrected = F.udf(_apply_corrections, "string", useArrow=True)(faulty, "own.word", "own.root")
+    return (
+        docs.select(F.struct("*").alias("row"), fingerprint)
+        .join(corrections, "doc_id", "left")
+        .select(F.col("row").withField("text", F.coalesce(corrected, "row.text")).alias("row"))
+        .select("row.*")
+    )
+
+
 def spelling_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map every word of the documents to its likely correct spelling, by `group_variants`.
 
-    With an output folder, the result is also written to `spellings` in it.
+    With an output folder, the result is also written to `spellings` in it, and the corrected documents to `respelled`.
     """
-    variants = group_variants(word_occurrences(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    variants = group_variants(word_occurrences(docs))
     if output_dir:
         variants.write.mode("overwrite").parquet(f"{output_dir}/spellings")
+        respell(docs, variants).write.mode("overwrite").parquet(f"{output_dir}/respelled")
     return variants
