@@ -30,7 +30,9 @@ def recall_of(found, cosines):
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
 
-def test_recall_and_scores_against_brute_force(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("max_tasks", [collisions.MAX_TASKS, 2])
+def test_recall_and_scores_against_brute_force(spark, tmp_path, monkeypatch, max_tasks):
+    monkeypatch.setattr(collisions, "MAX_TASKS", max_tasks)
     monkeypatch.setattr(collisions, "VECTORS_PER_BLOCK", 1200)
     monkeypatch.setattr(collisions, "QUERIES_PER_BLOCK", 40)
     vectors = made_up_vectors(3000)

@@ -48,6 +48,8 @@ AUDIT_QUERIES = 200
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 32_768
 QUERIES_AT_ONCE = 128
+# Beyond so many tasks, which Spark can still schedule with ease, each takes several tiles in turn.
+MAX_TASKS = 100_000
 MATCHES_SCHEMA = "query_id long, vec_id long, score double, exact boolean"
 
 
@@ -224,7 +226,8 @@ def nearest_neighbours(
 
     tile = ["size", "query_block", "vector_block"]
     # A tile is little data but much work, so Spark is not left to merge them by their bytes.
-    asked, indexed = (rows.repartition(2 * query_blocks * vector_blocks, *tile) for rows in (asked, indexed))
+    n_tasks = min(2 * query_blocks * vector_blocks, MAX_TASKS)
+    asked, indexed = (rows.repartition(n_tasks, *tile) for rows in (asked, indexed))
     nearest_first = Window.partitionBy("query_id", "exact").orderBy(F.desc("score"), "vec_id")
     for miss_rate in MISS_RATES:
         search = partial(_search_block, k=k, threshold=collision_threshold(miss_rate), seed=seed)
