@@ -1,12 +1,31 @@
 """What the heavy jobs store, shuffle and compute stays small, and their results stay those of the plain way."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.support import write_tables
+from tests.test_training import QUICK, small_fleet
 from wearline.operators import boosting
+from wearline.operators.histories import clean
+from wearline.operators.scoring import normalize, serving_models, with_features
+from wearline.plans import training
 from wearline.sources.storage import ensure_checkpoint_dir
 
 
+def shuffled_columns(rows, capsys):
+    """The columns of each shuffle in a plan."""
+    rows.explain("formatted")
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.MULTILINE)
+
+
+def labelled_fleet(spark, folder):
+    data_dir = write_tables(folder, **small_fleet("FD001", train_engines=3, test_engines=1))
+    tables = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("telemetry", "rul_sidecar"))
+    return training.readings_with_roles(*tables, QUICK)
+
+
 def test_boosting_stores_its_windows_once_and_masks_like_a_full_descent(spark, tmp_path, monkeypatch):
     ensure_checkpoint_dir(spark)
     number = F.col("id")
@@ -26,3 +45,28 @@ def test_boosting_stores_its_windows_once_and_masks_like_a_full_descent(spark, t
     inputs = np.float32([row.inputs for row in examples.collect()])
     plainly = [boosting.estimate(parameters, np.where(mask, np.float32(fill), inputs)) for mask in (False, *masks)]
     assert np.array_equal(boosting.estimate_masked(parameters, inputs, masks, fill), np.hstack(plainly))
+
+
+def test_trials_share_one_shuffle_of_the_raw_readings(spark, tmp_path, capsys):
+    def twice(rows):
+        return training.as_trial(rows.withColumn("name", F.explode(F.lit(["a", "b"]))), F.col("name"))
+
+    labelled = labelled_fleet(spark, tmp_path).checkpoint()
+    statistics = training.training_statistics(labelled, training.TrainingSettings(normalization="none"))
+    examples, windows = training.training_examples(labelled, twice(statistics), QUICK, 0, twice)
+    (shuffled,) = [columns for columns in shuffled_columns(examples, capsys) if re.search("channels|features", columns)]
+    assert "features" not in shuffled and "name" not in shuffled
+    assert dict(examples.groupBy("dataset").count().collect()) == {"a/FD001": 408, "b/FD001": 408}
+    assert sum(windows["b/FD001"].values()) == 408
+
+
+def test_tasks_normalize_exactly_as_columns_do(spark, awkward_dir):
+    models = serving_models(spark.read.parquet(f"{awkward_dir}/checkpoints.parquet"))
+    readings = with_features(clean(spark.read.parquet(f"{awkward_dir}/telemetry.parquet")), models)
+    rows = readings.select("dataset", "channels", "operating_regime", "features").collect()
+    assert rows
+    for model in models.collect():
+        if own := [row for row in rows if row.dataset == model.dataset]:
+            regimes, features = normalize(model, np.array([row.channels for row in own]))
+            assert regimes.tolist() == [row.operating_regime for row in own]
+            assert np.array_equal(features, [row.features for row in own])
