@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import write_tables
 from tests.test_training import QUICK, small_fleet
-from wearline.operators import boosting
+from wearline.operators import boosting, regressor
 from wearline.operators.histories import clean
 from wearline.operators.scoring import normalize, serving_models, with_features
 from wearline.plans import training
@@ -70,3 +70,17 @@ def test_tasks_normalize_exactly_as_columns_do(spark, awkward_dir):
             regimes, features = normalize(model, np.array([row.channels for row in own]))
             assert regimes.tolist() == [row.operating_regime for row in own]
             assert np.array_equal(features, [row.features for row in own])
+
+
+def test_an_epoch_takes_its_shards_one_at_a_time(spark, monkeypatch):
+    packed = np.ones((training.SHARD_WINDOWS, regressor.INPUTS + 1), np.float32).tobytes()
+    shards = spark.createDataFrame([("a", "val", packed)] * 4, "dataset string, role string, examples binary")
+    add_up, before = training.sum_arrays, [spark.conf.get(name) for name in training.SHARD_BY_SHARD]
+
+    def also_counting_batches(rows, measure, values):
+        return add_up(rows, lambda batch: [*measure(batch), ("batches", np.ones(1))], values)
+
+    monkeypatch.setattr(training, "sum_arrays", also_counting_batches)
+    totals = training.run_epoch(shards.coalesce(1), {"a": regressor.initial_parameters(1, 0)}, ())
+    assert (totals["batches"][0], totals["val:a"][0]) == (4, 4 * training.SHARD_WINDOWS)
+    assert [spark.conf.get(name) for name in training.SHARD_BY_SHARD] == before
