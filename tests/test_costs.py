@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import write_tables
@@ -84,3 +85,15 @@ def test_an_epoch_takes_its_shards_one_at_a_time(spark, monkeypatch):
     totals = training.run_epoch(shards.coalesce(1), {"a": regressor.initial_parameters(1, 0)}, ())
     assert (totals["batches"][0], totals["val:a"][0]) == (4, 4 * training.SHARD_WINDOWS)
     assert [spark.conf.get(name) for name in training.SHARD_BY_SHARD] == before
+
+
+def test_several_outputs_give_the_system_of_their_stacked_jacobians():
+    random, shapes = np.random.default_rng(0), [(regressor.INPUTS,), (3, regressor.UNITS), (3, 12), (3,)]
+    inputs, by_unit, by_readout, errors = (random.normal(size=(200, *shape)).astype(np.float32) for shape in shapes)
+    inputs[:, 5:20] = 0
+    by_weight = (by_unit[..., None] * inputs[:, None, None]).reshape(600, -1)
+    jacobian = np.hstack([by_weight, by_readout.reshape(600, -1)], dtype=np.float64)
+
+    system = regressor._shared_system(inputs, by_unit, by_readout, errors)
+    assert np.tril(system[:-1]) == pytest.approx(np.tril(jacobian.T @ jacobian), abs=1e-3)
+    assert system[-1] == pytest.approx(errors.ravel() @ jacobian, abs=1e-3)
