@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import write_tables
+from tests.support import assert_same_rows, write_tables
 from tests.test_training import QUICK, small_fleet
-from wearline.operators import boosting, regressor
+from wearline.operators import boosting, histories, regressor
 from wearline.operators.histories import clean
 from wearline.operators.scoring import normalize, serving_models, with_features
 from wearline.plans import training
@@ -97,3 +97,17 @@ def test_several_outputs_give_the_system_of_their_stacked_jacobians():
     system = regressor._shared_system(inputs, by_unit, by_readout, errors)
     assert np.tril(system[:-1]) == pytest.approx(np.tril(jacobian.T @ jacobian), abs=1e-3)
     assert system[-1] == pytest.approx(errors.ravel() @ jacobian, abs=1e-3)
+
+
+def test_readings_are_cleaned_and_labelled_in_one_shuffle(spark, tmp_path, capsys):
+    assert sum("channels" in columns for columns in shuffled_columns(labelled_fleet(spark, tmp_path), capsys)) == 1
+
+
+@pytest.mark.parametrize("most_rows", [histories.MAX_BLOCK_ROWS, 1])
+def test_cleaning_by_block_keeps_the_same_readings_and_thins_out_a_flood(spark, awkward_dir, monkeypatch, most_rows):
+    monkeypatch.setattr(histories, "MAX_BLOCK_ROWS", most_rows)
+    telemetry = spark.read.parquet(f"{awkward_dir}/telemetry.parquet")
+    rows = histories.complete_rows(telemetry.unionAll(telemetry))
+    expected = clean(telemetry).select(*rows.columns).collect()
+    assert_same_rows(histories.drop_superseded(rows).select(*rows.columns).collect(), expected)
+    assert (rows.count() == len(expected)) == (most_rows == 1)
