@@ -11,7 +11,7 @@ from tests.test_training import QUICK, small_fleet
 from wearline.operators import boosting, histories, regressor
 from wearline.operators.histories import clean
 from wearline.operators.scoring import normalize, serving_models, with_features
-from wearline.plans import training
+from wearline.plans import training, windows
 from wearline.sources.storage import ensure_checkpoint_dir
 
 
@@ -54,11 +54,11 @@ def test_trials_share_one_shuffle_of_the_raw_readings(spark, tmp_path, capsys):
 
     labelled = labelled_fleet(spark, tmp_path).checkpoint()
     statistics = training.training_statistics(labelled, training.TrainingSettings(normalization="none"))
-    examples, windows = training.training_examples(labelled, twice(statistics), QUICK, 0, twice)
+    examples, counts = training.training_examples(labelled, twice(statistics), QUICK, 0, twice)
     (shuffled,) = [columns for columns in shuffled_columns(examples, capsys) if re.search("channels|features", columns)]
     assert "features" not in shuffled and "name" not in shuffled
     assert dict(examples.groupBy("dataset").count().collect()) == {"a/FD001": 408, "b/FD001": 408}
-    assert sum(windows["b/FD001"].values()) == 408
+    assert sum(counts["b/FD001"].values()) == 408
 
 
 def test_tasks_normalize_exactly_as_columns_do(spark, awkward_dir):
@@ -111,3 +111,10 @@ def test_cleaning_by_block_keeps_the_same_readings_and_thins_out_a_flood(spark,
     expected = clean(telemetry).select(*rows.columns).collect()
     assert_same_rows(histories.drop_superseded(rows).select(*rows.columns).collect(), expected)
     assert (rows.count() == len(expected)) == (most_rows == 1)
+
+
+def test_stored_windows_take_a_small_part_of_their_bytes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **small_fleet("FD001", train_engines=15, test_engines=0))
+    count = windows.build_training_windows(spark, data_dir, str(tmp_path)).count()
+    assert count == 15 * 135 + 105
+    assert sum(file.stat().st_size for file in tmp_path.glob("windows/*/*/*.parquet")) < count * 56 * 24 * 4 / 10

@@ -257,6 +257,12 @@ def cut_segments(readings: DataFrame, lookback: int, engine: Sequence[str] = ENG
     return segments, outline.select(*engine, "block", "first_cycle", "last_cycle", "readings")
 
 
+def clean_segments(telemetry: DataFrame, lookback: int) -> tuple[DataFrame, DataFrame]:
+    """`cut_segments` of the `clean` readings, with one shuffle of the channels for both steps and all that follow."""
+    segments, blocks = cut_segments(complete_rows(telemetry), lookback)
+    return drop_superseded(segments), blocks
+
+
 def gather_segments(segments: DataFrame) -> DataFrame:
     """Shuffle segments regardless of their dataset, so that copies under other dataset names need no shuffle."""
     return segments.repartition("unit_nr", "split", "block")
