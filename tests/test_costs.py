@@ -11,7 +11,7 @@ from tests.test_training import QUICK, small_fleet
 from wearline.operators import boosting, histories, regressor
 from wearline.operators.histories import clean
 from wearline.operators.scoring import normalize, serving_models, with_features
-from wearline.plans import training, windows
+from wearline.plans import scenarios, training, windows
 from wearline.sources.storage import ensure_checkpoint_dir
 
 
@@ -118,3 +118,8 @@ def test_stored_windows_take_a_small_part_of_their_bytes(spark, tmp_path):
     count = windows.build_training_windows(spark, data_dir, str(tmp_path)).count()
     assert count == 15 * 135 + 105
     assert sum(file.stat().st_size for file in tmp_path.glob("windows/*/*/*.parquet")) < count * 56 * 24 * 4 / 10
+
+
+def test_the_risk_history_scores_each_day_where_its_window_lies(spark, awkward_dir, capsys):
+    shuffled = shuffled_columns(scenarios.fleet_risk_backfill(spark, awkward_dir), capsys)
+    assert not [columns for columns in shuffled if re.search("channels|features|latest#", columns)]
