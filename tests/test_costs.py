@@ -11,7 +11,7 @@ from tests.test_training import QUICK, small_fleet
 from wearline.operators import boosting, histories, regressor
 from wearline.operators.histories import clean
 from wearline.operators.scoring import normalize, serving_models, with_features
-from wearline.plans import scenarios, training, windows
+from wearline.plans import scenarios, telemetry, training, windows
 from wearline.sources.storage import ensure_checkpoint_dir
 
 
@@ -106,9 +106,9 @@ def test_readings_are_cleaned_and_labelled_in_one_shuffle(spark, tmp_path, capsy
 @pytest.mark.parametrize("most_rows", [histories.MAX_BLOCK_ROWS, 1])
 def test_cleaning_by_block_keeps_the_same_readings_and_thins_out_a_flood(spark, awkward_dir, monkeypatch, most_rows):
     monkeypatch.setattr(histories, "MAX_BLOCK_ROWS", most_rows)
-    telemetry = spark.read.parquet(f"{awkward_dir}/telemetry.parquet")
-    rows = histories.complete_rows(telemetry.unionAll(telemetry))
-    expected = clean(telemetry).select(*rows.columns).collect()
+    received = spark.read.parquet(f"{awkward_dir}/telemetry.parquet")
+    rows = histories.complete_rows(received.unionAll(received))
+    expected = clean(received).select(*rows.columns).collect()
     assert_same_rows(histories.drop_superseded(rows).select(*rows.columns).collect(), expected)
     assert (rows.count() == len(expected)) == (most_rows == 1)
 
@@ -123,3 +123,16 @@ def test_stored_windows_take_a_small_part_of_their_bytes(spark, tmp_path):
 def test_the_risk_history_scores_each_day_where_its_window_lies(spark, awkward_dir, capsys):
     shuffled = shuffled_columns(scenarios.fleet_risk_backfill(spark, awkward_dir), capsys)
     assert not [columns for columns in shuffled if re.search("channels|features|latest#", columns)]
+
+
+def test_a_merge_shuffles_its_readings_once_and_writes_a_file_per_bucket(spark, tmp_path, monkeypatch, capsys):
+    data_dir, write, shuffled = write_tables(tmp_path / "data", **small_fleet("FD001")), telemetry.write_by_engine, []
+
+    def explain_and_write(readings, version_dir, rebalance=True):
+        shuffled.append(rebalance + sum("channels" in columns for columns in shuffled_columns(readings, capsys)))
+        write(readings, version_dir, rebalance)
+
+    monkeypatch.setattr(telemetry, "write_by_engine", explain_and_write)
+    counts = [telemetry.update_labels(spark, data_dir, str(tmp_path)).count() for _ in range(2)]
+    assert shuffled == [1, 1] and counts == [6 * 190 + 15 + 8 * 60] * 2
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("labelled/version=*/bucket=*")} == {1}

@@ -165,14 +165,19 @@ def assign_folds(blocks: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 
 def label_readings(
-    readings: DataFrame, blocks: DataFrame, sidecar: DataFrame | None, engine: Sequence[str] = ENGINE
+    readings: DataFrame,
+    blocks: DataFrame,
+    sidecar: DataFrame | None,
+    engine: Sequence[str] = ENGINE,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add the remaining useful life, `rul` and `rul_capped`, to readings or segments.
 
     A train engine failed at its last cycle. A test engine is still running, and the `sidecar`, keyed
     like `engine` without the split, says how many cycles it had left after its last one. Without
     such a value, or in any other split, the label is null. The other columns of `blocks` come along,
-    and the readings of engines that it lacks are dropped.
+    and the readings of engines that it lacks are dropped. Columns that both sides have for
+    partitioning, named in `together`, join too.
     """
     cycles_left = F.when(F.col("split") == "train", 0)
     if sidecar is not None:
@@ -185,7 +190,7 @@ def label_readings(
 
     # The strategy is fixed because Spark underestimates rows with arrays and might broadcast the readings.
     return (
-        readings.join(blocks.hint("shuffle_hash"), [*engine, "block"])
+        readings.join(blocks.hint("shuffle_hash"), [*together, *engine, "block"])
         .withColumn("rul", F.col("last_cycle") - F.col(CYCLE) + cycles_left)
         .withColumn("rul_capped", F.when(F.col("rul") > RUL_CAP, RUL_CAP).otherwise(F.col("rul")))
     )
