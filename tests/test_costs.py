@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, session_settings, write_tables
 from tests.test_training import QUICK, small_fleet
 from wearline.operators import boosting, histories, regressor
 from wearline.operators.histories import clean
@@ -136,3 +136,10 @@ def test_a_merge_shuffles_its_readings_once_and_writes_a_file_per_bucket(spark,
     counts = [telemetry.update_labels(spark, data_dir, str(tmp_path)).count() for _ in range(2)]
     assert shuffled == [1, 1] and counts == [6 * 190 + 15 + 8 * 60] * 2
     assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("labelled/version=*/bucket=*")} == {1}
+
+
+def test_the_summaries_of_all_days_stay_in_their_slices(spark, awkward_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_columns(scenarios.fleet_risk_backfill(spark, awkward_dir), capsys)
+    # The one that is left moves two rows per slice.
+    assert sum("summary" in columns for columns in shuffled) == 1
