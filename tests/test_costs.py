@@ -143,3 +143,9 @@ def test_the_summaries_of_all_days_stay_in_their_slices(spark, awkward_dir, caps
         shuffled = shuffled_columns(scenarios.fleet_risk_backfill(spark, awkward_dir), capsys)
     # The one that is left moves two rows per slice.
     assert sum("summary" in columns for columns in shuffled) == 1
+
+
+def test_rolling_features_shuffle_the_raw_channels_once(spark, awkward_dir, capsys):
+    shuffled = shuffled_columns(windows.window_features(spark, awkward_dir), capsys)
+    (wide,) = [columns for columns in shuffled if re.search("channels|features|valueWithMax", columns)]
+    assert "channels" in wide and "features" not in wide
