@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCS_SCHEMA, prose
+from tests.support import session_settings
 from wearline.llm import decontamination
 from wearline.llm.arrays import folding_table
 from wearline.llm.decontamination import (
@@ -136,3 +137,18 @@ def test_empty_tables(spark):
     assert drop_contaminated(docs, spark.createDataFrame([], ITEMS_SCHEMA)).count() == 1
     assert drop_contaminated(docs, spark.createDataFrame([(1, "?" * 50)], ITEMS_SCHEMA)).count() == 1
     assert drop_contaminated(docs.limit(0), docs.toDF("item_id", "text")).count() == 0
+
+
+def test_a_small_benchmark_is_fetched_in_few_jobs_however_many_partitions_there_are(spark):
+    rng, context = random.Random(21), spark.sparkContext
+    items = [(item_id, prose(rng, 40)) for item_id in range(5)]
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    context.setLocalProperty("spark.jobGroup.id", "benchmark")
+    try:
+        with session_settings(spark, settings):
+            leaks = leaked_items(spark.createDataFrame(items, ITEMS_SCHEMA))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("benchmark")) <= 8
+    found = spark.createDataFrame(items, "doc_id long, text string").select("doc_id", leaks["item_id"])
+    assert dict(found.collect()) == {item_id: [item_id] for item_id, _ in items}

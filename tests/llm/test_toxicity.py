@@ -94,3 +94,28 @@ def test_without_labels_nothing_is_rejected_and_without_documents_nothing_is_ret
     untrained = fit_classifier(docs, spark.createDataFrame([], LABELS_SCHEMA))
     assert drop_toxic(docs, *untrained).count() == 1
     assert classify_documents(docs.limit(0), *untrained).collect() == []
+
+
+def test_the_model_reaches_the_driver_whole_but_in_small_values(spark, monkeypatch):
+    rows = [(doc_id, f"some words {INSULTS[0] * (doc_id % 2)}", "en") for doc_id in range(60)]
+    docs = spark.createDataFrame(rows, DOCS_SCHEMA)
+    labels = spark.createDataFrame([(doc_id, doc_id % 2) for doc_id in range(60)], LABELS_SCHEMA)
+    fetched, collect, to_arrow = [], type(docs).collect, type(docs).toArrow
+
+    def note_rows(frame):
+        found = collect(frame)
+        fetched.extend(value for row in found for value in row)
+        return found
+
+    def note_table(frame):
+        found = to_arrow(frame)
+        fetched.extend(value for column in found.columns for value in column.to_pylist())
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", note_rows)
+    monkeypatch.setattr(type(docs), "toArrow", note_table)
+    model, _ = fit_classifier(docs, labels)
+    sizes = [len(value) for value in fetched if isinstance(value, bytes | bytearray)]
+    assert sum(sizes) > model.embeddings.nbytes and max(sizes) < 100_000
+    clean, toxic = model.score(pa.array([text for _, text, _ in rows[:2]]), folding_table())
+    assert clean < 0.5 < toxic

@@ -283,8 +283,10 @@ def benchmark_findings(
     if n_bytes > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has over {MAX_BENCHMARK_BYTES} bytes of text; check it part by part")
 
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-n_chars // index_chars)))
-    gathered = items.groupBy(block).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    n_blocks = -(-n_chars // index_chars)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    # Fetching a partition takes a job, and megabytes of the driver's memory, even if it is empty.
+    gathered = items.groupBy(block).agg(F.collect_list(F.struct("item_id", "text")).alias("items")).coalesce(n_blocks)
     context = benchmark.sparkSession.sparkContext
     blocks = [context.broadcast(tuple(row)) for row in gathered.select("items.item_id", "items.text").toLocalIterator()]
 

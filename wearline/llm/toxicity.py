@@ -40,6 +40,10 @@ MIN_STEPS = 120
 BATCH_DOCS = 32
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.05
+# The fitted model reaches the driver in small pieces from several tasks. As one value, it would be
+# copied whole many times on its way, and the driver's heap would grow by far more than its size.
+PIECE_BYTES = 64 << 10
+PIECE_TASKS = 24
 
 # Thresholds are multiples of 0.01. A language needs this many examples of each class to get its own.
 THRESHOLD_STEPS = 100
@@ -225,10 +229,13 @@ def fit_classifier(
             rows = pa.concat_batches(parts).sort_by("draw")
             classes = rows["toxic"].to_numpy().astype(np.int64)
             weights = class_sizes[classes] / np.bincount(classes)[classes] * len(classes) / class_sizes.sum()
-            yield pa.record_batch({"arrays": [pickle.dumps(vars(_train(rows["text"], classes, weights, seed)))]})
+            arrays = pickle.dumps(vars(_train(rows["text"], classes, weights, seed)))
+            starts = range(0, len(arrays), PIECE_BYTES)
+            yield pa.record_batch({"start": list(starts), "piece": [arrays[at : at + PIECE_BYTES] for at in starts]})
 
-    if fitted := sample.repartition(1).mapInArrow(fit, "arrays binary").collect():
-        model = Classifier(**pickle.loads(fitted[0].arrays))
+    pieces = sample.repartition(1).mapInArrow(fit, "start long, piece binary").repartition(PIECE_TASKS).toArrow()
+    if pieces.num_rows:
+        model = Classifier(**pickle.loads(b"".join(pieces.sort_by("start")["piece"].to_pylist())))
     else:
         model = _initial_classifier([], np.zeros(0, np.int64), np.random.default_rng(seed))
     return model, labels.join(chosen, "doc_id", "left_anti").drop("draw")
