@@ -99,6 +99,16 @@ def test_several_outputs_give_the_system_of_their_stacked_jacobians():
     assert system[-1] == pytest.approx(errors.ravel() @ jacobian, abs=1e-3)
 
 
+def test_the_cycles_of_a_history_are_counted_once_each_without_collecting_them(spark, capsys):
+    cycles = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 4095, 4096, 2**63 - 1]
+    rows = [(1, cycle) for cycle in cycles * 2] + [(2, cycle) for cycle in range(200)] + [(3, None)]
+    blocks = histories.history_blocks(spark.createDataFrame(rows, "unit bigint, time_in_cycles bigint"), ["unit"])
+    blocks.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+    extremes = [(1, block, cycles[0], cycles[-1], len(cycles)) for block in (-(2**51), -1, 0, 1, 2**51 - 1)]
+    assert set(map(tuple, blocks.collect())) == {*extremes, (2, 0, 0, 199, 200), (3, None, None, None, 0)}
+
+
 def test_readings_are_cleaned_and_labelled_in_one_shuffle(spark, tmp_path, capsys):
     assert sum("channels" in columns for columns in shuffled_columns(labelled_fleet(spark, tmp_path), capsys)) == 1
 
