@@ -27,6 +27,30 @@ def labelled_fleet(spark, folder):
     return training.readings_with_roles(*tables, QUICK)
 
 
+def stored_roles(spark, monkeypatch):
+    """A list that gains the number of readings by role for every checkpoint of readings from now on."""
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def count_roles(rows):
+        rows = checkpoint(rows)
+        if {"role", "channels"} <= set(rows.columns):
+            stored.append(dict(rows.groupBy("role").count().collect()))
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", count_roles)
+    return stored
+
+
+def test_retraining_stores_each_processed_split_apart(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, **small_fleet("FD001", train_engines=3, test_engines=2))
+    stored = stored_roles(spark, monkeypatch)
+    summary = training.scheduled_retrain(spark, data_dir, settings=training.TrainingSettings(epochs=1)).first()
+    assert [list(counts) for counts in stored] == [["train"], ["val"], ["test"]]
+    assert (stored[0]["train"] + stored[1]["val"], stored[2]["test"]) == (190 + 191 + 192, 2 * 60)
+    assert (summary.fit_windows, summary.test_windows) == (135 + 136 + 137, 2 * 5)
+
+
 def test_boosting_stores_its_windows_once_and_masks_like_a_full_descent(spark, tmp_path, monkeypatch):
     ensure_checkpoint_dir(spark)
     number = F.col("id")
